@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordloom.functions import parsing
 from recordloom.functions.arrays import last_per_name
 from recordloom.functions.columns import ColumnOrName, bind, column
 
@@ -29,13 +30,14 @@ _ACCEPTED = {
     T.DoubleType: "BIGINT|DECIMAL|DOUBLE",
     T.VariantType: "(?!VOID)",
 }
+_FROM_STRING = {T.DateType: parsing.date, T.TimestampNTZType: parsing.iso_instant}
 
 
 def parse_object(text: ColumnOrName, schema: str | T.StructType) -> Column:
     """Decode an object with a declared schema; null if the text is not a well-formed object.
 
-    The schema may use structs, arrays, string, boolean, int, bigint and double. A field declared
-    as variant takes any value but JSON null.
+    The schema may use structs, arrays, string, boolean, int, bigint and double, and date and
+    timestamp_ntz for ISO strings. A field declared as variant takes any value but JSON null.
     """
     schema = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
     outline = _outline(schema)
@@ -105,6 +107,8 @@ def _typed(raw: Column, data_type: T.DataType) -> Column:
         return F.when(raw.isNotNull(), F.struct(*fields))
     if isinstance(data_type, T.ArrayType):
         return F.transform(raw, lambda element: _typed(element, data_type.elementType))
+    if type(data_type) in _FROM_STRING:
+        return bind(_typed(raw, T.StringType()), _FROM_STRING[type(data_type)])
     if type(data_type) not in _ACCEPTED:
         raise ValueError(f"JSON has no {data_type.simpleString()} values; decode a string instead")
     accepted = F.schema_of_variant(raw).rlike(rf"\A(?:{_ACCEPTED[type(data_type)]})")

@@ -13,8 +13,13 @@ _SLASHED_DATE = "([0-9]+)/([0-9]+)/([0-9]+)"
 
 def words(text: ColumnOrName) -> Column:
     """The maximal runs of Unicode letters and digits, lower-cased. Null text has none."""
-    runs = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.array_remove(F.split(F.lower(F.concat_ws(" ", runs)), " "), "")
+    return F.array_remove(F.split(spaced_words(text), " "), "")
+
+
+def spaced_words(text: ColumnOrName) -> Column:
+    """The `words` as one string, with a single space before and after each."""
+    padded = F.concat_ws(" ", F.lit(""), text, F.lit(""))
+    return F.lower(F.regexp_replace(padded, r"[^\p{L}\p{N}]+", " "))
 
 
 def query_words(query: str) -> list[str]:

@@ -48,7 +48,7 @@ def embed_many(
     document has to fit in one row. Where a parent may have too many children for that, set
     `page_size`: the parent is then repeated for each `page_nbr`, and no task holds all of them.
     """
-    pages = []
+    children, pages = children.where(F.col(child_key).isNotNull()), []
     if page_size is not None:
         children, pages = with_page_numbers(children, child_key, order, page_size), ["page_nbr"]
     lists = children.groupBy(F.col(child_key).alias(key), *pages).agg(
