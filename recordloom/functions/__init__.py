@@ -1 +1 @@
-"""Column expressions. All of them run in the JVM and give null, not an error, on bad input."""
+"""Column expressions. On bad input they give null, not an error."""

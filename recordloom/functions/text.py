@@ -61,3 +61,8 @@ def next_version(version: ColumnOrName) -> Column:
     """Raise the number after the dot: `1.9` becomes `1.10`."""
     minor = F.substring_index(version, ".", -1).try_cast("bigint") + 1
     return F.concat(F.substring_index(version, ".", 1), F.lit("."), minor.cast("string"))
+
+
+def collection_name(namespace: ColumnOrName) -> Column:
+    """The part of `database.collection` after the first dot; all of it if there is none."""
+    return F.substr(namespace, F.instr(namespace, ".") + 1)
