@@ -1,5 +1,6 @@
 """Small building blocks shared by the other column functions."""
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
@@ -19,6 +20,17 @@ def name_list(names: Names) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
+def column_names(names: Sequence[str]) -> list[str]:
+    """Turn names found in data into plain column names that differ even without case."""
+    taken: dict[str, str] = {}
+    for found in names:
+        name = re.sub(r"\W", "_", found) or "_"
+        while name.lower() in taken:
+            name += "_"
+        taken[name.lower()] = name
+    return list(taken.values())
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate a costly `value` once per row, however often `use` refers to it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

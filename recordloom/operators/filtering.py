@@ -1,31 +1,49 @@
 """Filters and pages asked for from outside, as values and never as SQL text."""
 
+import re
 from collections.abc import Sequence
-from urllib.parse import parse_qsl
+from urllib.parse import parse_qs
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordloom.functions import parsing
-
 
 def query_string_filter(query: str, schema: T.StructType) -> Column:
     """The condition of a URL query such as `a=1&b.c=x`: every named column equals its value.
 
-    Values are read as the column's type, and one that cannot be read matches nothing. Dots reach
-    into structs. An unknown column is an error, and the empty query matches everything.
+    Values are read as the column's type, and one that cannot be read matches nothing. A column
+    named several times may have any of its values. Dots reach into structs. An unknown column is
+    an error, and the empty query matches everything.
     """
     condition = F.lit(True)
-    for path, value in parse_qsl(query, keep_blank_values=True, strict_parsing=bool(query)):
+    for path, values in parse_qs(query, keep_blank_values=True, strict_parsing=bool(query)).items():
         data_type = _type_at(schema, path.split("."))
-        text = F.lit(value)
         if isinstance(data_type, T.IntegralType):
-            text = F.regexp_replace(parsing.matching(text, r"[+-]?[0-9]+(\.0*)?"), r"\.0*", "")
-        condition &= F.col(path) == text.try_cast(data_type)
+            values = [re.sub(r"\.0*\Z", "", value) for value in values]
+        condition &= F.col(path).isin([F.lit(value).try_cast(data_type) for value in values])
     return condition
 
 
+def find(
+    rows: DataFrame,
+    query: str = "",
+    fields: Sequence[str] = ("*",),
+    order: Sequence[str] = (),
+    skip: int = 0,
+    limit: int | None = None,
+) -> DataFrame:
+    """Some `fields` of a page of the rows that meet a query string. Order by `a` or `a:desc`."""
+    if skip and not (order and limit):
+        raise ValueError("skipping rows needs an order and a limit")
+    found = rows.where(query_string_filter(query, rows.schema))
+    if order:
+        keys = (key.partition(":") for key in order)
+        found = found.orderBy(*[F.desc(name) if way == "desc" else name for name, _, way in keys])
+    page = found if limit is None else found.offset(skip).limit(limit)
+    return page.select(*fields)
+
+
 def with_matches(rows: DataFrame, name: str, requests: dict[str, Column]) -> DataFrame:
     """Answer several requests in one scan: a row is repeated for each that it matches."""
     labels = [F.when(condition, label) for label, condition in requests.items()]

@@ -13,22 +13,23 @@ class MergeRule(NamedTuple):
     """How rows that share a `key` become one.
 
     The row with the greatest `order` columns wins, and among equals the one written later; with
-    `keep_first` it is the least and the earlier. `summed` columns are added up and `unioned`
-    array columns become one sorted set, over the losing rows too. The rule is associative, so
-    merging batch by batch gives the same table as merging everything at once.
+    `keep_first` it is the least and the earlier. Some columns draw on the losing rows too: `summed`
+    ones are added up, `greatest` ones keep their maximum, and `unioned` arrays become one sorted
+    set. The rule is associative, so merging batch by batch equals merging everything at once.
     """
 
     key: Sequence[str]
     order: Sequence[str] = ()
     keep_first: bool = False
     summed: Sequence[str] = ()
+    greatest: Sequence[str] = ()
     unioned: Sequence[str] = ()
 
 
 def merge_rows(rule: MergeRule, *writes: DataFrame) -> DataFrame:
     """Merge tables with the same columns, oldest first, in one partially aggregated shuffle."""
     columns = writes[0].columns
-    combined = {*rule.key, *rule.summed, *rule.unioned}
+    combined = {*rule.key, *rule.summed, *rule.greatest, *rule.unioned}
     chosen = [name for name in columns if name not in combined]
     pick = F.min_by if rule.keep_first else F.max_by
     merged = (
@@ -37,6 +38,7 @@ def merge_rows(rule: MergeRule, *writes: DataFrame) -> DataFrame:
         .agg(
             pick(F.struct(*chosen), F.struct(*rule.order, "_write")).alias("_winner"),
             *[F.sum(name).alias(name) for name in rule.summed],
+            *[F.max(name).alias(name) for name in rule.greatest],
             *[
                 F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
                 for name in rule.unioned

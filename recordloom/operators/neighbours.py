@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from recordloom.functions.arrays import ordered_list
@@ -154,15 +154,15 @@ def _search_cells(asking: DataFrame, members: DataFrame, limit: int, tile_size:
     # One row per cell, and there are no more cells than broadcast anchors.
     grid = F.broadcast(strips(asking, "rows").join(strips(members, "columns"), "cell"))
 
-    def tiled(side: DataFrame, own: str, other: str):
-        place = {
-            own: F.pmod(F.xxhash64("id"), own),
-            other: F.explode(F.sequence(F.lit(0), F.col(other) - 1)),
-        }
-        tiles = side.join(grid, "cell").select(
-            "id", "vector", "cell", *[place[axis].alias(axis) for axis in ("rows", "columns")]
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
+        tiles = (
+            side.join(grid, "cell")
+            .withColumn(own, F.pmod(F.xxhash64("id"), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         )
-        return tiles.groupBy("cell", "rows", "columns")
+        # Both sides may stem from one table; new aliases let the cogroup tell their columns apart.
+        tile = ["cell", "rows", "columns"]
+        return tiles.select(*[F.col(n).alias(n) for n in (*tile, "id", "vector")]).groupBy(*tile)
 
     def compare(searches: pa.Table, candidates: pa.Table) -> pa.Table:
         return _best_matches(_unit_vectors(searches), _unit_vectors(candidates), limit)

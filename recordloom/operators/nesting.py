@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordloom.functions.arrays import or_empty, ordered_list
-from recordloom.functions.columns import ColumnOrName, Names, floor_div
+from recordloom.functions.columns import ColumnOrName, Names, floor_div, name_list
 from recordloom.operators.joins import lookup
 from recordloom.operators.ordering import number_rows
 
@@ -118,6 +118,11 @@ def booleans_as_flags(rows: DataFrame) -> DataFrame:
     return rows.withColumns(flags)
 
 
+def flags_as_booleans(rows: DataFrame, names: Names) -> DataFrame:
+    """Read the named `T` and `F` columns as booleans again."""
+    return rows.withColumns({name: F.col(name) == "T" for name in name_list(names)})
+
+
 def nested_columns(rows: DataFrame) -> list[str]:
     """The names of the array and struct columns."""
     return [f.name for f in rows.schema if isinstance(f.dataType, T.ArrayType | T.StructType)]

@@ -99,8 +99,15 @@ def consecutive_parts(rows: DataFrame, order: Names, parts: int) -> list[DataFra
         return []
     picks = (sample[len(sample) * part // parts] for part in range(1, parts))
     cuts = [cut for cut in dict.fromkeys(picks) if cut != sample[-1]]
-    part_of_row = _cuts_below(rows, cuts, place)
-    return [rows.where(part_of_row == part) for part in range(len(cuts) + 1)]
+
+    # The bounds on the leading column follow from those on the place, but only they reach the scan.
+    leading, literal = name_list(order)[0], _literal_array(rows, cuts, place)
+    runs, rest = [], rows
+    for cut in (literal[index] for index in range(len(cuts))):
+        lead, bound = F.col(leading), cut[leading]
+        runs.append(rest.where((place <= cut) & (lead.isNull() | (lead <= bound))))
+        rest = rows.where((place > cut) & (bound.isNull() | (lead >= bound)))
+    return [*runs, rest]
 
 
 class _Scan(NamedTuple):

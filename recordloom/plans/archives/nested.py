@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from recordloom.catalog import job
 from recordloom.functions import parsing, xml
-from recordloom.functions.columns import bind
+from recordloom.functions.columns import bind, column_names
 from recordloom.operators.execution import collect_at_most, materialize
 from recordloom.plans.archives.records import RECORD_KEY, valid_records
 from recordloom.sources.store import Store
@@ -76,7 +76,7 @@ def as_document(element: Column, shape: Shape, tags: str = "") -> Column:
         members = [(NAMESPACE_FIELD, element["namespace"])]
         members += [(name, field(pairs, name, kind)) for name, kind in shape.fields[tags].items()]
         members += [(tag, child(tag, repeats)) for tag, repeats in shape.children[tags].items()]
-        names = _column_names([name for name, _ in members])
+        names = column_names([name for name, _ in members])
         return F.struct(*[value.alias(name) for name, (_, value) in zip(names, members)])
 
     return bind(xml.fields_of(element), assemble)
@@ -92,14 +92,3 @@ def xml_nested_documents(
     document = bind(F.get("elements", 0), lambda root: as_document(root, shape))
     documents = records.select(*RECORD_KEY, document.alias("document"))
     return Store(spark, output).replace("archive_documents", documents)
-
-
-def _column_names(names: list[str]) -> list[str]:
-    """Names that differ even without case, as Spark requires: a clash gets a trailing `_`."""
-    taken: dict[str, str] = {}
-    for name in names:
-        name = name.replace("-", "_")
-        while name.lower() in taken:
-            name += "_"
-        taken[name.lower()] = name
-    return list(taken.values())

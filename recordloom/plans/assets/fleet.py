@@ -1,5 +1,6 @@
 """Reports over the whole fleet."""
 
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,18 +9,54 @@ from pyspark.sql import functions as F
 from recordloom.catalog import job
 from recordloom.functions import parsing
 from recordloom.functions.arrays import or_empty
-from recordloom.functions.columns import or_unknown
+from recordloom.functions.columns import name_list, or_unknown
+from recordloom.functions.search import all_of
 from recordloom.functions.times import Moment, at, interval
+from recordloom.operators.filtering import query_string_filter, with_matches
 from recordloom.operators.graph import chain_roots
 from recordloom.plans.periods import NOW
 from recordloom.sources.tables import read_table
 
+TOLERANCE = 100
+
 
 def tags_of_type(*types: str) -> Column:
     """The elements of an asset's `parents` that have one of the types, in stored order."""
     return F.filter(or_empty("parents"), lambda tag: tag["rtype"].isin(*types))
 
 
+def is_selected(assets: DataFrame, where: str, tags: Mapping[str, str] | None = None) -> Column:
+    """Whether an asset meets a query like `tenant_id=T-1` and has tags like `{"floor": "4"}`."""
+    tagged = [
+        F.array_contains(tags_of_type(rtype)["rvalue"], str(rvalue))
+        for rtype, rvalue in (tags or {}).items()
+    ]
+    return all_of([query_string_filter(where, assets.schema), *tagged])
+
+
+def open_alarms() -> Column:
+    """An asset's alarms that are active."""
+    return F.filter(or_empty("alarms"), lambda alarm: alarm["is_active"])
+
+
+def fleet_questions(now: Moment, tolerance: float) -> dict[str, Column]:
+    """The standard yes-or-no questions about an asset."""
+    day_ago, month_ago = (at(now) - interval(timedelta(days=days)) for days in (1, 30))
+    return {
+        "active": F.col("is_active"),
+        "inactive": ~F.col("is_active"),
+        "unassigned": F.isnull("location_id"),
+        "new_24h": F.col("in_service_at") > day_ago,
+        "new_30d": F.col("in_service_at") > month_ago,
+        "heard_24h": F.col("updated_at") >= day_ago,
+        "out_of_tolerance": F.exists(
+            "current_state.field_value", lambda text: parsing.number(text) > tolerance
+        ),
+        "alarmed": F.size(open_alarms()) > 0,
+        "alarmed_24h": F.array_max(open_alarms()["last_active_at"]) >= day_ago,
+    }
+
+
 @job
 def asset_room_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count the assets of every building, and of each floor and room in it."""
@@ -37,32 +74,46 @@ def asset_room_counts(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def asset_fleet_status(
-    spark: SparkSession, source: str, *, now: Moment = NOW, tolerance: float = 100
+    spark: SparkSession, source: str, *, now: Moment = NOW, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """Per tenant and vendor, the assets that are active, new, unassigned, heard or in trouble."""
-    day_ago, month_ago = (at(now) - interval(timedelta(days=days)) for days in (1, 30))
-    open_alarms = F.filter(or_empty("alarms"), lambda alarm: alarm["is_active"])
-    questions = {
-        "active_count": F.col("is_active"),
-        "inactive_count": ~F.col("is_active"),
-        "unassigned": F.isnull("location_id"),
-        "new_24h": F.col("in_service_at") > day_ago,
-        "new_30d": F.col("in_service_at") > month_ago,
-        "heard_24h": F.col("updated_at") >= day_ago,
-        "out_of_tolerance": F.exists(
-            "current_state.field_value", lambda text: parsing.number(text) > tolerance
-        ),
-        "alarmed": F.size(open_alarms) > 0,
-        "alarmed_24h": F.array_max(open_alarms["last_active_at"]) >= day_ago,
-    }
+    answers = fleet_questions(now, tolerance)
     return (
         read_table(spark, source, "assets")
         .groupBy(*[or_unknown(name).alias(name) for name in ("tenant_id", "vendor")])
         .agg(
             F.count("*").alias("asset_count"),
-            *[F.count_if(answer).alias(name) for name, answer in questions.items()],
-            F.sum(F.size(open_alarms)).alias("open_alarms"),
+            *[F.count_if(answer).alias(question) for question, answer in answers.items()],
+            F.sum(F.size(open_alarms())).alias("open_alarms"),
         )
+        .withColumnsRenamed({"active": "active_count", "inactive": "inactive_count"})
+    )
+
+
+@job
+def asset_search(
+    spark: SparkSession,
+    source: str,
+    *,
+    questions: str | Sequence[str] | None = None,
+    where: str = "",
+    tags: Mapping[str, str] | None = None,
+    now: Moment = NOW,
+    tolerance: float = TOLERANCE,
+) -> DataFrame:
+    """List the assets behind each of the standard fleet questions, or behind the named ones.
+
+    `where` and `tags` narrow the fleet as in `is_selected`.
+    """
+    assets, answers = read_table(spark, source, "assets"), fleet_questions(now, tolerance)
+    asked = {question: answers[question] for question in name_list(questions or list(answers))}
+    return with_matches(assets.where(is_selected(assets, where, tags)), "question", asked).select(
+        "question",
+        "asset_id",
+        "asset_name",
+        "tenant_id",
+        "location_id",
+        open_alarms()["alarm_code"].alias("open_alarm_codes"),
     )
 
 

@@ -1,5 +1,7 @@
 """Where assets are: location files, move orders and distances."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from recordloom.operators.execution import materialize
 from recordloom.operators.joins import lookup
 from recordloom.operators.ordering import number_rows
 from recordloom.operators.proximity import count_nearby, within_radius
+from recordloom.plans.assets.fleet import is_selected
 from recordloom.sources.landing import csv_records, landed_files, newest_records
 from recordloom.sources.store import Store
 from recordloom.sources.tables import read_table
@@ -74,27 +77,38 @@ def asset_location_sync(spark: SparkSession, source: str, *, output: str | None
 
 
 @job
-def asset_relocation(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
+def asset_relocation(
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    where: str = "",
+    tags: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Apply move orders in bulk: all assets of a location go to another one, or to none.
 
-    Orders do not chain. Writes `assets`, and as `rejected_orders` those whose target is unknown
-    or has no coordinates.
+    Orders do not chain, and `where` and `tags` limit them to some assets as in `is_selected`.
+    Writes `assets`, and as `rejected_orders` those whose target is unknown or has no coordinates.
     """
     records = csv_records(landed_files(spark, source, "asset_move"), MOVE_FIELDS)
     orders = newest_records(records, "from_location_id")
     orders = materialize(judge_moves(orders, current_locations(spark, source)))
     assets = read_table(spark, source, "assets")
-    by_origin = orders.withColumnRenamed("from_location_id", "location_id")
-    leaves = F.col("outcome").isin("moved", "unassigned")
+    by_origin = orders.selectExpr("from_location_id AS location_id", "struct(*) AS move")
+    leaves = F.col("move.outcome").isin("moved", "unassigned")
     changes = {
-        "location_id": F.when(leaves, F.col("to_location_id")).otherwise(F.col("location_id")),
-        "geo": F.coalesce("site", "geo"),
-        "move_outcome": F.coalesce("outcome", F.lit("kept")),
+        "location_id": F.when(leaves, F.col("move.to_location_id")).otherwise(F.col("location_id")),
+        "geo": F.coalesce("move.site", "geo"),
+        "move_outcome": F.coalesce("move.outcome", F.lit("kept")),
     }
-    moved = lookup(assets, by_origin, "location_id", spread_by="asset_id").withColumns(changes)
+    moved = (
+        lookup(assets, by_origin, "location_id", spread_by="asset_id")
+        .withColumn("move", F.when(is_selected(assets, where, tags), F.col("move")))
+        .withColumns(changes)
+    )
     written = Store(spark, output).replace_all(
         {
-            "assets": moved.drop("to_location_id", "site", "outcome"),
+            "assets": moved.drop("move"),
             "rejected_orders": orders.where("outcome = 'rejected'").select(*MOVE_FIELDS),
         }
     )
@@ -110,9 +124,14 @@ def asset_radius_search(
     longitude: float = -76.72803,
     latitude: float = 39.00622,
     radius_m: float = 160_000,
+    where: str = "",
 ) -> DataFrame:
-    """All assets within a distance of a point, numbered from the nearest."""
+    """All assets within a distance of a point, numbered from the nearest.
+
+    `where` narrows the fleet as in `is_selected`.
+    """
     assets, place = read_table(spark, source, "assets"), geo.point_from_pair("geo.coordinates")
+    assets = assets.where(is_selected(assets, where))
     found = within_radius(assets, place, longitude, latitude, radius_m).select(
         "asset_id", "asset_name", "tenant_id", "distance_m"
     )

@@ -14,6 +14,7 @@ from recordloom.operators.nesting import (
     child_rows,
     embed_many,
     embed_one,
+    flags_as_booleans,
     nested_columns,
 )
 from recordloom.plans.entities import current
@@ -158,3 +159,28 @@ def claim_table_shred(spark: SparkSession, source: str, *, output: str | None =
         "paid_amount",
         "patient_paid_amount",
     )
+
+
+@job
+def claim_table_nest(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
+    """Turn relational claim tables into nested `claims` and `claim_lines`: shredding in reverse.
+
+    The source has the tables that `claim_table_shred` writes. No array comes back null.
+    """
+    parents = {flat: read_table(spark, source, flat) for flat in PARENT_TABLES}
+    parents["claim"] = flags_as_booleans(parents["claim"], "prior_authorization")
+    for name, (parent, column) in CHILD_TABLES.items():
+        children = read_table(spark, source, name)
+        fields = children.drop("parent_id", "claim_id", "child_nbr").columns
+        parents[parent] = embed_many(
+            parents[parent],
+            children,
+            column,
+            key="id",
+            child_key="parent_id",
+            item=column if fields == [column] else F.struct(*fields),
+            order="child_nbr",
+        )
+    parents["claim_claimline"] = parents["claim_claimline"].withColumn("payment", F.get("payment", 0))
+    nested = {PARENT_TABLES[flat]: rows for flat, rows in parents.items()}
+    return Store(spark, output).replace_all(nested)["claims"]

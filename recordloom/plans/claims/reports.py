@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recordloom.catalog import job
 from recordloom.functions.columns import name_list, or_unknown
 from recordloom.functions.times import Moment, at, days_crossed, years_crossed
-from recordloom.operators.execution import materialize
+from recordloom.operators.execution import materialize, union_all
 from recordloom.operators.filtering import query_string_filter, with_matches
 from recordloom.operators.integrity import KeyCheck, check_keys
 from recordloom.operators.joins import lookup
@@ -94,6 +94,21 @@ def claim_line_star(spark: SparkSession, source: str, *, view: str = "claim_line
     return star
 
 
+@job
+def claim_line_listing(spark: SparkSession, source: str) -> DataFrame:
+    """Claims with each of their lines; a claim without lines gets one row without line values."""
+    claims = current(spark, source, "claims").select("claim_id", "patient_id", "claim_status")
+    lines = materialize(
+        current(spark, source, "claim_lines").select(
+            "claim_id", "claimline_id", "procedure_code", "payment.paid_amount"
+        )
+    )
+    # An outer join cannot split the lines of a large claim; an inner join and an anti join can.
+    billed = lookup(lines, claims, "claim_id", spread_by="claimline_id", how="inner")
+    unbilled = claims.join(lines.select("claim_id").distinct(), "claim_id", "left_anti")
+    return union_all([unbilled, billed])
+
+
 @job
 def claim_api_search(
     spark: SparkSession,

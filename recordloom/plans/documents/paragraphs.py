@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.catalog import job
-from recordloom.functions import html
+from recordloom.functions import html, pdf
+from recordloom.functions.pdf import PdfReader
 from recordloom.functions.text import sentences
-from recordloom.operators.execution import spread
+from recordloom.operators.execution import materialize, spread
+from recordloom.sources.landing import read_folder
 from recordloom.sources.store import Store
 from recordloom.sources.tables import read_table
 
@@ -23,6 +25,48 @@ def with_sentences(paragraphs: Column) -> Column:
     )
 
 
+def extract_paragraphs(files: DataFrame, read_pdf: PdfReader = pdf.simple_text) -> DataFrame:
+    """Read each `(file_path, content)` with the reader for its suffix.
+
+    Gives `paragraphs`, or else the reason in `rejected`: `unsupported_type` or `unreadable`.
+    """
+    is_pdf = F.col("file_path").rlike(r"(?i)\.pdf\z")
+    is_page = F.col("file_path").rlike(r"(?i)\.html?\z")
+    # Each reader is given only its own files, because a UDF runs even where its branch does not.
+    from_pdf = pdf.paragraphs(F.when(is_pdf, F.col("content")), read_pdf)
+    from_page = html.paragraphs(F.when(is_page, F.make_valid_utf8(F.col("content").cast("string"))))
+    reason = F.when(~is_pdf & ~is_page, "unsupported_type").when(F.isnull("paragraphs"), "unreadable")
+    texts = F.when(is_pdf, from_pdf).when(is_page, from_page)
+    read = files.select("file_path", with_sentences(texts).alias("paragraphs"))
+    return read.withColumn("rejected", reason)
+
+
+def store_plan_documents(
+    files: DataFrame, store: Store, read_pdf: PdfReader = pdf.simple_text
+) -> DataFrame:
+    """Write the tables `plan_documents` and `rejected_files`, and list the paragraphs."""
+    read = materialize(extract_paragraphs(files, read_pdf))
+    written = store.replace_all(
+        {
+            "plan_documents": read.where("rejected IS NULL").drop("rejected"),
+            "rejected_files": read.where("rejected IS NOT NULL").drop("paragraphs"),
+        }
+    )
+    return written["plan_documents"].select("file_path", F.inline("paragraphs"))
+
+
+@job
+def plan_document_ingest(
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    read_pdf: PdfReader = pdf.simple_text,
+) -> DataFrame:
+    """Extract the paragraphs and sentences of the PDF and HTML files in the folder `source`."""
+    return store_plan_documents(read_folder(spark, source), Store(spark, output), read_pdf)
+
+
 @job
 def page_paragraph_sentences(
     spark: SparkSession, source: str, *, output: str | None = None

@@ -14,7 +14,7 @@ from recordloom.operators.execution import materialize
 from recordloom.operators.joins import lookup
 from recordloom.operators.ranking import top_per_key
 from recordloom.plans.entities import current
-from recordloom.plans.members.profiles import addresses
+from recordloom.plans.members.profiles import ADDRESS_FIELDS, addresses
 from recordloom.plans.periods import NOW
 from recordloom.sources.store import Store
 from recordloom.sources.tables import read_table
@@ -200,6 +200,20 @@ def party_recent_claims(
     )
 
 
+@job
+def party_address_book(
+    spark: SparkSession, source: str, *, output: str | None = None, now: Moment = NOW
+) -> DataFrame:
+    """Every address that any system has for a party, with the record it comes from."""
+    copies = F.array_compact(F.array(*[f"sources.{system}" for system in SYSTEMS]))
+    return (
+        _stored_or_new_parties(Store(spark, output), source, now)
+        .select("party_id", F.inline(copies))
+        .select("party_id", "source_system", F.col("id").alias("source_id"), F.inline(addresses()))
+        .dropna(how="all", subset=list(ADDRESS_FIELDS))
+    )
+
+
 def _with_recent_claims(parties: DataFrame, claims: DataFrame, limit: int, now: Moment) -> DataFrame:
     summary = F.struct("claim_id", "created_at", "claim_status")
     recent = (

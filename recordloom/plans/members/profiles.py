@@ -80,6 +80,23 @@ def member_profile_embed(
     )
 
 
+@job
+def member_primary_providers(spark: SparkSession, source: str) -> DataFrame:
+    """The members whose primary provider is known, each with that provider's name and fields."""
+    providers = read_table(spark, source, "providers").selectExpr(
+        "provider_id AS primary_provider_id", "npi", "last_name AS provider_last_name", "specialties"
+    )
+    members = current(spark, source, "members")
+    return lookup(
+        members.select("member_id", "first_name", "last_name", "primary_provider_id"),
+        providers,
+        "primary_provider_id",
+        spread_by="member_id",
+        how="inner",
+        sample_from=read_table(spark, source, "members"),
+    )
+
+
 @job
 def member_address_listing(spark: SparkSession, source: str) -> DataFrame:
     """Members with each of their addresses; one without any gets a row with `address_nbr` 0."""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.catalog import job
+from recordloom.functions.arrays import labels_that_hold
 from recordloom.functions.columns import name_list, or_unknown
 from recordloom.functions.search import (
     Compound,
@@ -14,9 +15,10 @@ from recordloom.functions.search import (
     has_phrase,
     has_word_matching,
     has_word_starting,
+    text_fields,
 )
 from recordloom.functions.times import Moment, at, epoch_micros, strictly_between
-from recordloom.operators.execution import materialize, union_all
+from recordloom.operators.execution import materialize, union_all, with_costly_column
 from recordloom.operators.filtering import with_matches
 from recordloom.operators.nesting import with_page_numbers
 from recordloom.operators.ranking import top_per_key
@@ -119,6 +121,22 @@ def comm_compound_search(
     )
 
 
+@job
+def comm_wildcard_search(
+    spark: SparkSession, source: str, *, query: str = "refill notice"
+) -> DataFrame:
+    """Messages with a word of the query in any text field, with the fields that have one."""
+    messages = read_table(spark, source, "comm_messages")
+    clauses = {
+        path.replace("`", ""): has_any_word(path, query) for path in text_fields(messages.schema)
+    }
+    return (
+        with_costly_column(messages, "matched_fields", labels_that_hold(clauses))
+        .select("message_id", F.size("matched_fields").alias("score"), "matched_fields")
+        .where("score > 0")
+    )
+
+
 def _in_spring_period() -> Column:
     return strictly_between("last_updated_at", at("2025-03-06 05:00"), at("2025-05-06 04:00"))
 

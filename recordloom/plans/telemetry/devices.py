@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from recordloom.catalog import job
 from recordloom.functions.arrays import sorted_set
+from recordloom.functions.columns import or_unknown
 from recordloom.functions.json import object_members
 from recordloom.functions.times import Moment, in_range
 from recordloom.operators.execution import spread, with_costly_column
@@ -12,6 +13,7 @@ from recordloom.plans.periods import PERIOD_END, PERIOD_START
 from recordloom.plans.telemetry.readings import device_readings
 from recordloom.session import shuffle_width
 from recordloom.sources.store import Store
+from recordloom.sources.tables import read_table
 
 
 def newest_measures(readings: DataFrame) -> DataFrame:
@@ -140,3 +142,32 @@ def device_reach_estimate(spark: SparkSession, source: str) -> DataFrame:
         for name, sketch in sketches.items()
     ]
     return daily.select("tenant_id", "reach_date", "readings", *estimates)
+
+
+@job
+def device_type_counts(spark: SparkSession, source: str) -> DataFrame:
+    """How many devices there are of each type and how much they send, busiest type first."""
+    return (
+        read_table(spark, source, "telemetry")
+        .groupBy(or_unknown("device_type").alias("device_type"))
+        .agg(F.count("*").alias("readings"), F.count_distinct("device_id").alias("devices"))
+        .orderBy(F.desc("readings"), "device_type")
+    )
+
+
+@job
+def device_current_values(
+    spark: SparkSession, source: str, *, output: str | None = None
+) -> DataFrame:
+    """Write `device_values`: per device, a map from each field to its newest value and its time."""
+    readings = device_readings(spark, source).select("device_id", "ts", "reading_id", "measures")
+    values = F.transform("measured", lambda entry: entry.dropFields("field_name"))
+    devices = newest_measures(spread(readings)).select(
+        "device_id", F.map_from_arrays("measured.field_name", values).alias("measures")
+    )
+    return (
+        Store(spark, output)
+        .replace("device_values", devices)
+        .select("device_id", F.explode("measures").alias("field_name", "newest"))
+        .select("device_id", "field_name", "newest.*")
+    )

@@ -59,6 +59,15 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
+    def move(self, name: str, target: "Folder") -> None:
+        """Move a file to another folder unless it is already gone. Nothing is overwritten."""
+        origin, destination = self._child(name), target._child(name)
+        if not self._files.exists(origin):
+            return
+        self._files.mkdirs(destination.getParent())
+        if self._files.exists(destination) or not self._files.rename(origin, destination):
+            raise OSError(f"cannot move {name} from {self.path} to {target.path}")
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

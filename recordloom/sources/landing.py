@@ -62,13 +62,16 @@ def landed_files(spark: SparkSession, source: str, *kinds: str) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Walk a folder tree. Contents are read only for the files whose `file_text` is used.
+    """Walk a folder tree. Besides the usual columns, each file has its binary `content`.
 
-    As everywhere in Spark, empty files and names that start with `.` or `_` are not listed.
+    Files are opened only if their text or content is used, and a filter on path or kind skips
+    them unopened. `file_text` is null unless a file is UTF-8. As everywhere in Spark, empty files
+    and names that start with `.` or `_` are not listed.
     """
     root = Folder(spark, folder).qualified_path().rstrip("/")
     found = prepare(spark).read.format("binaryFile").option("recursiveFileLookup", "true")
-    path = F.substr("path", F.lit(len(root) + 2))
+    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    path = F.substr(location, F.lit(len(root) + 2))
     kind = F.coalesce(
         F.nullif(F.regexp_extract(path, r"\Afeeds/([^/]+)/", 1), F.lit("")),
         *[F.when(path.rlike(pattern), kind) for kind, pattern in KIND_BY_PATH.items()],
@@ -80,6 +83,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
         from_epoch_micros(F.unix_micros("modificationTime")).alias("modified_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
         F.col("length").alias("size_bytes"),
+        "content",
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from recordloom.operators.execution import union_all
+from recordloom.operators.joins import lookup
 from recordloom.operators.merging import MergeRule, merge_rows
 from recordloom.session import scratch_folder
 from recordloom.sources.filesystem import Folder, glob_literal
@@ -70,6 +71,8 @@ class Store:
         `matching` holds distinct values of some key columns. Only their rows are returned, and
         the others are left out before increments are merged.
         """
+        if not self.has(name):
+            raise LookupError(f"{self.path} has no table {name}, only {self.tables()}")
         table = self._tables[name]
         return self._combine(table, table["folders"], matching)
 
@@ -172,7 +175,8 @@ class Store:
         reader = self.spark.read.format(layout.file_format).options(**layout.options).schema(schema)
         parts = [reader.load(f"{glob_literal(self.path)}/data/{f['name']}") for f in folders]
         if matching is not None:
-            parts = [part.join(matching, matching.columns, "left_semi") for part in parts]
+            wanted = {"on": matching.columns, "spread_by": schema.names, "how": "left_semi"}
+            parts = [lookup(part, matching, **wanted) for part in parts]
         if table["rule"] and len(parts) > 1:
             rows = merge_rows(MergeRule(**table["rule"]), *parts)
         else:

@@ -4,7 +4,9 @@ A *source* says where the tables of a job live:
 
 * a folder, in which table `t` is the Parquet file or folder `t.parquet`;
 * `catalog:NAME`, a database of the session's catalog;
-* a JDBC URL.
+* a JDBC URL;
+* `store:FOLDER`, the output of another job, or `store:FOLDER|SOURCE` to take the tables that the
+  store lacks from a second source. This is how jobs are chained.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +14,23 @@ from pyspark.sql import types as T
 
 from recordloom.session import prepare
 from recordloom.sources.filesystem import glob_literal
+from recordloom.sources.store import Store
 
 JDBC_CONNECTIONS_SETTING = "spark.recordloom.jdbc.connections"
 _CATALOG = "catalog:"
 _JDBC = "jdbc:"
+_STORE = "store:"
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The table `name` of a source."""
     prepare(spark)
+    if source.startswith(_STORE):
+        path, _, fallback = source.removeprefix(_STORE).partition("|")
+        store = Store(spark, path)
+        if fallback and not store.has(name):
+            return read_table(spark, fallback, name)
+        return store.read(name)
     if source.startswith(_CATALOG):
         return spark.table(f"{source.removeprefix(_CATALOG)}.{name}")
     if source.startswith(_JDBC):
@@ -38,8 +48,8 @@ def stream_table(
     if source.startswith(_CATALOG):
         table = reader.table(f"{source.removeprefix(_CATALOG)}.{name}")
         return table.select(*T.DataType.fromDDL(schema).names)
-    if source.startswith(_JDBC):
-        raise ValueError("a JDBC table cannot be streamed; poll it by its modification time")
+    if source.startswith((_JDBC, _STORE)):
+        raise ValueError("only folders and catalog tables can be streamed; poll other sources")
     # A file stream rejects the path of a single file, but takes a pattern that matches only it.
     return reader.schema(schema).parquet(f"{glob_literal(source)}/{{{name}.parquet}}")
 
