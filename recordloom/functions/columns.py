@@ -1,7 +1,9 @@
 """Small building blocks shared by the other column functions."""
 
+import operator
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,6 +49,16 @@ def holds(condition: Column) -> Column:
     return condition.eqNullSafe(True)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True if any condition is; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """True if all conditions are, or there are none."""
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
 def or_unknown(text: ColumnOrName) -> Column:
     """A grouping label that is never null."""
     return F.coalesce(text, F.lit("unknown"))

@@ -5,7 +5,7 @@ several fields holds if it holds for one of them. No clause is ever null.
 """
 
 import operator
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordloom.functions.columns import Names, holds, name_list
+from recordloom.functions.columns import Names, all_of, any_of, holds, name_list
 from recordloom.functions.text import query_words, spaced_words, words
 
 
@@ -36,16 +36,6 @@ class Compound(NamedTuple):
         return reduce(operator.add, met, F.lit(len(self.must)))
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """True if any condition is; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
-def all_of(conditions: Iterable[Column]) -> Column:
-    """True if all conditions are, or there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
 def has_any_word(fields: Names, query: str) -> Column:
     """A field holds at least one word of the query."""
     wanted = query_words(query)

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from recordloom.catalog import job
 from recordloom.functions import parsing
 from recordloom.functions.arrays import or_empty
-from recordloom.functions.columns import name_list, or_unknown
-from recordloom.functions.search import all_of
+from recordloom.functions.columns import all_of, name_list, or_unknown
 from recordloom.functions.times import Moment, at, interval
 from recordloom.operators.filtering import query_string_filter, with_matches
 from recordloom.operators.graph import chain_roots

@@ -35,7 +35,7 @@ def current_locations(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def judge_moves(orders: DataFrame, locations: DataFrame) -> DataFrame:
+def check_moves(orders: DataFrame, locations: DataFrame) -> DataFrame:
     """Give every move order its `outcome` and the `site` that it sends assets to."""
     targets = locations.selectExpr("location_id AS to_location_id", "site")
     outcome = (
@@ -92,7 +92,7 @@ def asset_relocation(
     """
     records = csv_records(landed_files(spark, source, "asset_move"), MOVE_FIELDS)
     orders = newest_records(records, "from_location_id")
-    orders = materialize(judge_moves(orders, current_locations(spark, source)))
+    orders = materialize(check_moves(orders, current_locations(spark, source)))
     assets = read_table(spark, source, "assets")
     by_origin = orders.selectExpr("from_location_id AS location_id", "struct(*) AS move")
     leaves = F.col("move.outcome").isin("moved", "unassigned")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from recordloom.catalog import job
 from recordloom.functions.arrays import or_empty
+from recordloom.functions.columns import any_of
 from recordloom.operators.execution import union_all
 from recordloom.operators.nesting import (
     booleans_as_flags,
@@ -165,20 +166,22 @@ def claim_table_shred(spark: SparkSession, source: str, *, output: str | None =
 def claim_table_nest(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Turn relational claim tables into nested `claims` and `claim_lines`: shredding in reverse.
 
-    The source has the tables that `claim_table_shred` writes. No array comes back null.
+    The source has the tables that `claim_table_shred` writes. No array comes back null, and a
+    child row without any value becomes a null element.
     """
     parents = {flat: read_table(spark, source, flat) for flat in PARENT_TABLES}
     parents["claim"] = flags_as_booleans(parents["claim"], "prior_authorization")
     for name, (parent, column) in CHILD_TABLES.items():
         children = read_table(spark, source, name)
         fields = children.drop("parent_id", "claim_id", "child_nbr").columns
+        has_value = any_of(map(F.isnotnull, fields))
         parents[parent] = embed_many(
             parents[parent],
             children,
             column,
             key="id",
             child_key="parent_id",
-            item=column if fields == [column] else F.struct(*fields),
+            item=column if fields == [column] else F.when(has_value, F.struct(*fields)),
             order="child_nbr",
         )
     parents["claim_claimline"] = parents["claim_claimline"].withColumn("payment", F.get("payment", 0))

@@ -13,7 +13,8 @@ from recordloom.functions.text import any_literal, slashed_date, strip
 from recordloom.functions.times import interval
 from recordloom.operators.execution import union_all, with_costly_column
 from recordloom.operators.nesting import with_page_numbers
-from recordloom.sources.landing import landed_files
+from recordloom.sources.landing import FOLDER_SOURCE, landed_files
+from recordloom.sources.listing import walk_folder
 from recordloom.sources.store import Store
 
 RULER = "#" + "-" * 33
@@ -96,9 +97,13 @@ def customer_notes_sections(
 @job
 def file_inventory(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Write the `inventory` of a folder tree: each file's name, place, depth, size and time."""
+    if source.startswith(FOLDER_SOURCE):
+        files = walk_folder(spark, source.removeprefix(FOLDER_SOURCE))
+    else:
+        files = landed_files(spark, source).withColumn("size_bytes", F.octet_length("file_text"))
     segments = F.split("file_path", "/")
     depth = F.size(segments) - 1
-    inventory = visible_files(landed_files(spark, source)).select(
+    inventory = visible_files(files).select(
         "file_path",
         "file_name",
         F.array_join(F.slice(segments, 1, depth), "/").alias("folder"),

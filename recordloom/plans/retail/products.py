@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from recordloom.catalog import job
 from recordloom.functions import parsing
-from recordloom.functions.search import all_of
+from recordloom.functions.columns import all_of
 from recordloom.functions.text import words
 from recordloom.operators.execution import materialize
 from recordloom.operators.ordering import number_rows

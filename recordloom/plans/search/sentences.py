@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.catalog import job
-from recordloom.functions.columns import or_zero
+from recordloom.functions.columns import any_of, or_zero
 from recordloom.functions.embedding import hashed_embedding
-from recordloom.functions.search import any_of
 from recordloom.functions.text import query_words, sentences, squeeze_spaces, words
 from recordloom.operators.execution import materialize, spread
 from recordloom.operators.joins import lookup

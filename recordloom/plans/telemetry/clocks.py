@@ -15,9 +15,11 @@ from recordloom.sources.tables import read_table
 EARLIEST_PLAUSIBLE = "2024-04-27 05:40:33"
 
 
-def judge_clocks(telemetry: DataFrame, cut_off: Moment, max_delay_s: int) -> DataFrame:
+def check_clocks(telemetry: DataFrame, cut_off: Moment, max_delay_s: int) -> DataFrame:
     """Repair reset gateway times, and name in `dropped_by` the rule that rejects a row, if any."""
     gateway_reset = holds(F.col("server_ts") < at(cut_off))
+    if "est_timestamp" in telemetry.columns:
+        gateway_reset |= holds(F.col("est_timestamp"))
     verdict = F.when(F.col("ts") < at(cut_off), "reset_device_clock").when(
         F.col("time_diff") > max_delay_s, "stale_delivery"
     )
@@ -42,14 +44,14 @@ def telemetry_cleanup(
 
     Writes `telemetry` and a `cleanup_report` with the number of rows that each rule touched.
     """
-    judged = judge_clocks(read_table(spark, source, "telemetry"), cut_off, max_delay_s)
-    report = judged.selectExpr(
+    checked = check_clocks(read_table(spark, source, "telemetry"), cut_off, max_delay_s)
+    report = checked.selectExpr(
         "count_if(dropped_by = 'reset_device_clock') AS dropped_reset_device_clock",
         "count_if(est_timestamp AND dropped_by IS NULL) AS repaired_gateway_clock",
         "count_if(dropped_by = 'stale_delivery') AS dropped_stale_delivery",
     ).unpivot([], None, "rule", "readings")
     written = Store(spark, output).replace_all(
-        {"telemetry": judged.where("dropped_by IS NULL").drop("dropped_by"), "cleanup_report": report}
+        {"telemetry": checked.where("dropped_by IS NULL").drop("dropped_by"), "cleanup_report": report}
     )
     return written["telemetry"].select(
         "reading_id", "device_id", "ts", "server_ts", "est_timestamp", "time_diff"

@@ -57,7 +57,6 @@ def landed_files(spark: SparkSession, source: str, *kinds: str) -> DataFrame:
         files = read_folder(spark, source.removeprefix(FOLDER_SOURCE))
     else:
         files = read_table(spark, source, "landing_files")
-        files = files.withColumn("size_bytes", F.octet_length("file_text").cast("bigint"))
     return files.where(F.col("file_kind").isin(*kinds)) if kinds else files
 
 
@@ -82,7 +81,6 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
         kind.alias("file_kind"),
         from_epoch_micros(F.unix_micros("modificationTime")).alias("modified_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
-        F.col("length").alias("size_bytes"),
         "content",
     )
 
