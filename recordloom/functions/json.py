@@ -1,8 +1,12 @@
 """Strict JSON decoding.
 
-`from_json` alone accepts text after the closing brace and turns `"12"` into 12, or 12 into
-`"12"`. Here a text counts only if all of it is one well-formed object, a field of the wrong type
-is null without harming its neighbours, and of a repeated name the last value counts.
+`from_json` alone accepts text after the closing brace and turns 12 into `"12"`. Here a text counts
+only if all of it is one well-formed object, a field of the wrong type is null without harming its
+neighbours, and of a repeated name the last value counts.
+
+Most device payloads are *plain*: flat, compact and free of escapes. One pattern proves that, and
+such a text is then cut up by string functions, which is much faster than parsing it. Any other
+text takes the general way to the same result.
 """
 
 from pyspark.sql import Column
@@ -18,8 +22,7 @@ MAX_MEMBER_DEPTH = 32
 # The text is parsed as the first element of an array whose second element is this marker. The
 # marker stays second only if the text was exactly one value.
 _END_NAME = "end_of_text"
-_END_MARKER = f'{{"{_END_NAME}":""}}'
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARKER = f'{{"{_END_NAME}":0}}'
 
 # The names that `schema_of_variant` gives the JSON values acceptable for each declared type.
 _ACCEPTED = {
@@ -32,6 +35,12 @@ _ACCEPTED = {
 }
 _FROM_STRING = {T.DateType: parsing.date, T.TimestampNTZType: parsing.iso_instant}
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_PLAIN_STRING = r'"[^"\\,:\x00-\x1f]*+"'
+_PLAIN_MEMBER = f"{_PLAIN_STRING}:(?:{_NUMBER}|{_PLAIN_STRING}|true|false|null)"
+_PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+\}}\z"
+
 
 def parse_object(text: ColumnOrName, schema: str | T.StructType) -> Column:
     """Decode an object with a declared schema; null if the text is not a well-formed object.
@@ -46,49 +55,92 @@ def parse_object(text: ColumnOrName, schema: str | T.StructType) -> Column:
         fields = F.when(_ends_with_marker(parsed), F.try_variant_get(parsed, "$[0]", outline))
         return bind(fields, lambda raw: _typed(raw, schema))
 
-    return bind(F.try_parse_json(_with_marker(text)), decode)
+    return bind(_parse_with_marker(text), decode)
 
 
 def is_object(text: ColumnOrName) -> Column:
     """Whether the text is one well-formed JSON object; never null."""
-    parsed = F.try_parse_json(_with_marker(text))
-    return _ends_with_marker(parsed) & column(text).rlike(r"\A\s*\{")
+    return _ends_with_marker(_parse_with_marker(text)) & column(text).rlike(r"\A\s*\{")
 
 
 def number_member(text: ColumnOrName, name: str) -> Column:
     """The top-level field `name` as a double, if it holds an unquoted number."""
-    return parse_object(text, T.StructType().add(name, T.DoubleType()))[name]
+    after_name = F.substring_index(text, f'"{name}":', -1)
+    written = F.regexp_extract_all(after_name, F.lit(rf"\A{_NUMBER}"), 0)
+    parsed = parse_object(text, T.StructType().add(name, T.DoubleType()))[name]
+    return F.when(_is_plain(text), F.get(written, 0).cast("double")).otherwise(parsed)
 
 
 def object_members(text: ColumnOrName) -> Column:
-    """The top-level fields of an object whose names are not known in advance.
+    """The top-level members of an object whose names are not known in advance.
 
-    Gives `array<struct<field_name, field_type, field_value>>`, or null if the text is not a
-    well-formed object or nests deeper than `MAX_MEMBER_DEPTH`. `field_type` is array, boolean,
-    null, number, object or string. `field_value` is a string's content, or any other value
-    exactly as written (`1.50` stays `1.50`), and null for JSON null.
+    Gives an array, or null if the text is not a well-formed object or nests deeper than
+    `MAX_MEMBER_DEPTH`. Read its elements with `member_name` and `member_fields`: each is a name
+    and a value as they were written, with a line break between them.
     """
 
-    def members(parsed: Column) -> Column:
-        decoded = F.get(parsed, 0)
-        written = F.regexp_extract_all(text, F.lit(_member_pattern()), 1)
-        complete = F.map_contains_key(F.get(parsed, 1), _END_NAME)
+    def unrepeated(written: Column) -> Column:
+        members = F.transform(written, lambda m: F.regexp_replace(m, rf"\A({_STRING})\s*:\s*", "$1\n"))
+        named = F.transform(members, lambda m: F.struct(member_name(m).alias("name"), m.alias("text")))
+        return last_per_name(named, "name")["text"]
+
+    nested = _nested_pattern(MAX_MEMBER_DEPTH)
+    member = rf"\G\s*[{{,]\s*({_STRING}\s*:\s*(?:{_STRING}|[\w.+-]++|{nested}))"
+    shallow = column(text).rlike(rf"\A\s*{_nested_pattern(MAX_MEMBER_DEPTH + 1)}")
+    inside = F.substr(text, F.lit(2), F.char_length(text) - 2)
+    plain = F.split(F.replace(inside, F.lit(":"), F.lit("\n")), ",")
+    general = unrepeated(F.regexp_extract_all(text, F.lit(member), 1))
+    names = F.split(F.regexp_replace(inside, ":[^,]*+", ""), ",")
+    is_simple = _is_plain(text) & (F.size(F.array_distinct(names)) == F.size(plain))
+    return F.when(is_simple, plain).when(is_object(text) & shallow, general)
+
+
+def member_name(member: ColumnOrName) -> Column:
+    """The name of one of the `object_members`."""
+    return _unquoted(F.substring_index(member, "\n", 1))
+
+
+def member_fields(member: ColumnOrName) -> dict[str, Column]:
+    """The `field_name`, `field_type` and `field_value` of one of the `object_members`.
+
+    The type is array, boolean, null, number, object or string. The value is a string's content, or
+    anything else exactly as written (`1.50` stays `1.50`), and null for JSON null.
+    """
+    start = F.instr(member, "\n") + 1
+    written, first = F.substr(member, start), F.substr(member, start, F.lit(1))
+    field_type = (
+        F.when(first == '"', "string")
+        .when(first <= "9", "number")
+        .when(first == "n", "null")
+        .when(first == "[", "array")
+        .when(first == "{", "object")
+        .otherwise("boolean")
+    )
+    value = F.when(first == '"', _unquoted(written)).when(first != "n", written)
+    return {"field_name": member_name(member), "field_type": field_type, "field_value": value}
 
-        def describe_all(tokens: Column) -> Column:
-            described = F.zip_with(F.map_entries(decoded), tokens, _describe_member)
-            return F.when(F.size(tokens) == F.size(decoded), described)
 
-        return F.when(complete, last_per_name(bind(written, describe_all), "field_name"))
+def _is_plain(text: ColumnOrName) -> Column:
+    return column(text).rlike(_PLAIN_OBJECT)
 
-    return bind(F.from_json(_with_marker(text), "array<map<string,string>>", _STRICT), members)
 
+def _unquoted(string: Column) -> Column:
+    unescaped = F.try_parse_json(string).cast("string")
+    return F.when(string.contains("\\"), unescaped).otherwise(F.replace(string, F.lit('"')))
 
-def _with_marker(text: ColumnOrName) -> Column:
-    return F.concat(F.lit("["), text, F.lit(f",{_END_MARKER}]"))
+
+def _nested_pattern(depth: int) -> str:
+    """Matches a well-formed array or object that is at most `depth` levels deep."""
+    inner = _nested_pattern(depth - 1) if depth > 1 else "(?!)"
+    return rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{inner})*+[\]}}]'
+
+
+def _parse_with_marker(text: ColumnOrName) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARKER}]")))
 
 
 def _ends_with_marker(parsed: Column) -> Column:
-    return F.try_variant_get(parsed, f"$[1].{_END_NAME}", "string").isNotNull()
+    return F.try_variant_get(parsed, f"$[1].{_END_NAME}", "variant").isNotNull()
 
 
 def _outline(data_type: T.DataType) -> str:
@@ -113,28 +165,3 @@ def _typed(raw: Column, data_type: T.DataType) -> Column:
         raise ValueError(f"JSON has no {data_type.simpleString()} values; decode a string instead")
     accepted = F.schema_of_variant(raw).rlike(rf"\A(?:{_ACCEPTED[type(data_type)]})")
     return F.when(accepted, raw.try_cast(data_type))
-
-
-def _member_pattern() -> str:
-    """Matches one member after another in a well-formed object, capturing the value's text."""
-    string = r'"(?:[^"\\]++|\\.)*+"'
-    nested = "(?!)"
-    for _ in range(MAX_MEMBER_DEPTH):
-        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{string}|{nested})*+[\]}}]'
-    return rf"\G\s*[{{,]\s*{string}\s*:\s*({string}|[\w.+-]++|{nested})"
-
-
-def _describe_member(entry: Column, token: Column) -> Column:
-    first = F.substring(token, 1, 1)
-    field_type = (
-        F.when(first == '"', "string")
-        .when(first <= "9", "number")
-        .when(first == "n", "null")
-        .when(first == "[", "array")
-        .when(first == "{", "object")
-        .otherwise("boolean")
-    )
-    value = F.when(first.isin('"', "n"), entry["value"]).otherwise(token)
-    return F.struct(
-        entry["key"].alias("field_name"), field_type.alias("field_type"), value.alias("field_value")
-    )

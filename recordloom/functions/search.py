@@ -5,7 +5,7 @@ several fields holds if it holds for one of them. No clause is ever null.
 """
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -39,30 +39,30 @@ class Compound(NamedTuple):
 def has_any_word(fields: Names, query: str) -> Column:
     """A field holds at least one word of the query."""
     wanted = query_words(query)
-    return _in_any_field(fields, lambda text: any_of(text.contains(f" {w} ") for w in wanted))
+    return any_of(_has(field, f" {word} ") for field in name_list(fields) for word in wanted)
 
 
 def has_all_words(fields: Names, query: str) -> Column:
     """One single field holds every word of the query. The empty query always holds."""
     wanted = query_words(query)
-    return _in_any_field(fields, lambda text: all_of(text.contains(f" {w} ") for w in wanted))
+    return any_of(all_of(_has(field, f" {w} ") for w in wanted) for field in name_list(fields))
 
 
 def has_phrase(fields: Names, query: str) -> Column:
     """A field holds the words of the query one directly after another."""
     phrase = " ".join(["", *query_words(query), ""])
-    return _in_any_field(fields, lambda text: text.contains(phrase))
+    return any_of(_has(field, phrase) for field in name_list(fields))
 
 
 def has_word_starting(fields: Names, prefix: str) -> Column:
     """A word of a field starts with the prefix."""
-    return _in_any_field(fields, lambda text: text.contains(f" {prefix.lower()}"))
+    return any_of(_has(field, f" {prefix.lower()}") for field in name_list(fields))
 
 
 def has_word_matching(fields: Names, pattern: str) -> Column:
     """The regular expression matches all of one lower-cased word of a field."""
-    whole = rf"\A(?:{pattern})\z"
-    return any_of(F.exists(words(name), lambda word: word.rlike(whole)) for name in name_list(fields))
+    all_words = F.concat(*map(words, name_list(fields)))
+    return F.exists(all_words, lambda word: word.rlike(rf"\A(?:{pattern})\z"))
 
 
 def text_fields(schema: T.StructType) -> list[str]:
@@ -76,5 +76,7 @@ def text_fields(schema: T.StructType) -> list[str]:
     return paths
 
 
-def _in_any_field(fields: Names, test: Callable[[Column], Column]) -> Column:
-    return any_of(test(spaced_words(name)) for name in name_list(fields))
+def _has(field: str, spaced: str) -> Column:
+    # A plain substring test rules out most texts before they are cut into words.
+    hint = holds(F.contains(F.lower(field), F.lit(spaced.split(" ")[1])))
+    return hint & F.contains(spaced_words(field), F.lit(spaced))

@@ -34,7 +34,7 @@ def strip(text: ColumnOrName) -> Column:
 
 def squeeze_spaces(text: ColumnOrName) -> Column:
     """Turn every run of ASCII white space into one space, and trim."""
-    return F.trim(F.regexp_replace(text, r"\s{2,}|[^\S ]", " "))
+    return F.trim(F.regexp_replace(text, r"\s(?:\s++|(?<! ))", " "))
 
 
 def sentences(text: ColumnOrName) -> Column:

@@ -14,7 +14,9 @@ from recordloom.session import shuffle_width
 WORK_PER_BLOCK = 20_000_000
 
 
-def top_companions(baskets: DataFrame, limit: int, work_per_block: int = WORK_PER_BLOCK) -> DataFrame:
+def top_companions(
+    baskets: DataFrame, limit: int, work_per_block: int = WORK_PER_BLOCK
+) -> DataFrame:
     """Per item, the `limit` others that share the most baskets with it; ties go to the least.
 
     `baskets` has a `basket_id` and `items`, an array of distinct non-null ints. The result has
@@ -35,7 +37,7 @@ def top_companions(baskets: DataFrame, limit: int, work_per_block: int = WORK_PE
     popular = [row.item for row in heavy.select("item").take(blocks)]
 
     def block_of(item: Column) -> Column:
-        owner = F.when(item.isin(popular), F.xxhash64("basket_id")).otherwise(F.xxhash64(item))
+        owner = F.when(item.isin(popular), F.hash("basket_id")).otherwise(F.hash(item))
         return F.pmod(owner, F.lit(blocks))
 
     owned = F.filter("items", lambda _, index: F.get("item_blocks", index) == F.col("block"))
@@ -43,6 +45,7 @@ def top_companions(baskets: DataFrame, limit: int, work_per_block: int = WORK_PE
         baskets.withColumn("item_blocks", F.transform("items", block_of))
         .withColumn("block", F.explode(F.array_distinct("item_blocks")))
         .select("block", "items", owned.alias("owned"))
+        .repartitionById(blocks, "block")
         .groupBy("block")
         .applyInArrow(
             lambda block: _count_block(block, limit, frozenset(popular)),

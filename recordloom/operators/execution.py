@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from recordloom.session import scratch_folder
 
-_SPREAD_LIMIT_BYTES = 1 << 30
-_SPREAD_TASK_BYTES = 1 << 17
+# The least input worth a task, one so small that moving it costs less than a look at it, and one
+# so large that it has many partitions.
+_TASK_BYTES = 1 << 17
+_SMALL_BYTES = 1 << 23
+_LARGE_BYTES = 1 << 30
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -28,12 +31,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def spread(rows: DataFrame) -> DataFrame:
     """Share a small input among the cores before costly per-row work such as parsing.
 
-    A few small files give the scan a single task. Larger inputs split by themselves and are
-    returned without a shuffle.
+    A file with a single row group gives the scan a single task. Inputs that split by themselves,
+    as all large ones do, are returned without a shuffle.
     """
     size = estimated_bytes(rows)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _SPREAD_TASK_BYTES)
-    if size > _SPREAD_LIMIT_BYTES or tasks <= max(len(rows.inputFiles()), 1):
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _TASK_BYTES)
+    if tasks < 2 or size > _LARGE_BYTES:
+        return rows
+    if size > _SMALL_BYTES and 2 * rows.select(F.spark_partition_id()).distinct().count() > tasks:
         return rows
     return rows.repartition(tasks)
 
@@ -64,13 +69,14 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
     The optimiser copies a projected expression into every filter on it, but not a generated one.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def sample_about(rows: DataFrame, size: int) -> DataFrame:
     """A uniform sample of about `size` rows. It steers plans and never feeds a result."""
-    fraction = min(1.0, size / max(rows.count(), 1))
-    return rows.sample(fraction, seed=0)
+    if estimated_bytes(rows) <= _SMALL_BYTES:
+        return rows.orderBy(F.rand(0)).limit(size)
+    return rows.sample(min(1.0, size / max(rows.count(), 1)), seed=0)
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 
 from recordloom.functions.arrays import or_empty, ordered_list
 from recordloom.functions.columns import ColumnOrName, Names, floor_div, name_list
+from recordloom.functions.json import member_fields, object_members
+from recordloom.operators.execution import with_costly_column
 from recordloom.operators.joins import lookup
 from recordloom.operators.ordering import number_rows
 
@@ -96,6 +98,22 @@ def child_rows(rows: DataFrame, nested: str, carried: Sequence[ColumnOrName]) ->
     )
 
 
+def member_rows(rows: DataFrame, text: str, keep_empty: bool = False) -> DataFrame:
+    """Replace a column of JSON objects by a row per member, with `member_fields` as columns.
+
+    `member_index` counts from 0. With `keep_empty`, an object without members leaves a row of
+    nulls. A text that is no object never leaves any.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    members = with_costly_column(rows, "_members", object_members(text)).drop(text)
+    return (
+        members.where("_members IS NOT NULL")
+        .select("*", explode("_members").alias("member_index", "_member"))
+        .withColumns(member_fields("_member"))
+        .drop("_members", "_member")
+    )
+
+
 def shred(documents: DataFrame, table: str, row_id: Column) -> dict[str, DataFrame]:
     """Split documents of any depth into flat tables, named by their path: `a`, `a_b`, `a_b_c`.
 

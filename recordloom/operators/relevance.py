@@ -1,19 +1,30 @@
 """Full-text ranking by BM25."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordloom.functions.columns import or_zero
 from recordloom.functions.text import words
-from recordloom.operators.execution import fits_broadcast, materialize, spread, with_costly_column
+from recordloom.operators.execution import (
+    fits_broadcast,
+    materialize,
+    parts_for,
+    spread,
+    with_costly_column,
+)
 from recordloom.operators.joins import lookup
 from recordloom.operators.ranking import top_per_key
+from recordloom.session import shuffle_width
 
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 SCORE_DECIMALS = 6
+ROWS_PER_TASK = 2_000_000
 
 # Scores this close to a cut-off are kept, since they may tie with it at the precision of ranking.
 _SLACK = 2 * 10**-SCORE_DECIMALS
@@ -22,7 +33,7 @@ _EVERY_DOCUMENT = ""
 
 
 def score_documents(documents: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """The `score` of each `(doc_id, text)` that holds any of a few terms, without a word shuffle."""
+    """The `score` of each `(doc_id, text)` that holds any of a few terms. No word is shuffled."""
     terms = list(dict.fromkeys(terms))
     length = F.size("words")
     counts = F.array(*[length - F.size(F.array_remove("words", term)) for term in terms])
@@ -43,51 +54,35 @@ def score_documents(documents: DataFrame, terms: Sequence[str]) -> DataFrame:
     return counted.where(F.array_max("counts") > 0).select("doc_id", score.alias("score"))
 
 
-def best_documents(documents: DataFrame, prompts: DataFrame, limit: int) -> DataFrame:
-    """The best `(doc_id, text)` for each of any number of `(prompt_id, text)`.
+def best_documents(
+    documents: DataFrame, prompts: DataFrame, limit: int, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """The best `(doc_id, text)` for each of any number of `(prompt_id, text)`, exactly.
 
     Returns `prompt_id, doc_id, score, hit_nbr`. Joining prompts to documents by word would pair
-    nearly all of them through words like "the". MaxScore (Turtle and Flood, 1995) avoids that and
-    stays exact: scoring a few promising documents gives each prompt a cut-off, and common words
-    that together cannot reach it are only looked up for documents that the other words found.
+    nearly all of them through words like "the". Instead the inverted index is cut into shards by
+    document, so that no word is hot, and every shard emits just its own best hits per prompt.
+    Prompts too many for one task are worked off in lots.
     """
-    terms = materialize(
-        prompts.select("prompt_id", F.explode(F.array_distinct(words("text"))).alias("word"))
-    )
-    postings, corpus_size = _postings(documents, terms.select("word"))
-    rarity = _rarity(F.count("*"), corpus_size)
-    vocabulary = postings.groupBy("word").agg(
-        rarity.alias("rarity"), (rarity * F.max("prominence")).alias("ceiling")
-    )
-    terms = materialize(lookup(terms, vocabulary, "word", spread_by="prompt_id", how="inner"))
-    contribution = F.col("rarity") * F.col("prominence")
-
-    def best_of(candidates: DataFrame) -> DataFrame:
-        scores = (
-            candidates.select("prompt_id", "doc_id")
-            .join(terms, "prompt_id")
-            .join(postings, ["doc_id", "word"])
-            .groupBy("prompt_id", "doc_id")
-            .agg(F.sum(contribution).alias("score"))
+    asked = prompts.select("prompt_id", F.explode(F.array_distinct(words("text"))).alias("word"))
+    postings, corpus_size = _postings(documents, asked.select("word"))
+    rarities = postings.groupBy("word").agg(_rarity(F.count("*"), corpus_size).alias("rarity"))
+    terms = materialize(lookup(asked, rarities, "word", spread_by="prompt_id", how="inner"))
+
+    shards = max(shuffle_width(terms.sparkSession), parts_for(postings.count(), rows_per_task))
+    lots = parts_for(terms.count(), rows_per_task)
+    indexes = postings.withColumns({"shard": _one_of(shards, "doc_id"), "lot": _each_of(lots)})
+    searches = terms.withColumns({"shard": _each_of(shards), "lot": _one_of(lots, "prompt_id")})
+    hits = (
+        indexes.groupBy("shard", "lot")
+        .cogroup(searches.groupBy("shard", "lot"))
+        .applyInArrow(
+            lambda index, lot: _search_shard(index, lot, limit),
+            "prompt_id bigint, doc_id bigint, score double",
         )
-        order = [F.round("score", SCORE_DECIMALS).desc(), "doc_id"]
-        return top_per_key(scores, "prompt_id", order, limit, "hit_nbr")
-
-    champions = top_per_key(postings, "word", [F.desc("prominence"), "doc_id"], limit, "place")
-    promising = terms.join(champions, "word").select("prompt_id", "doc_id").distinct()
-    cut_offs = (
-        best_of(promising)
-        .where(F.col("hit_nbr") == limit)
-        .select("prompt_id", (F.col("score") - _SLACK).alias("cut_off"))
-    )
-    contenders = (
-        materialize(_essential_terms(terms.join(cut_offs, "prompt_id", "left")))
-        .join(postings, "word")
-        .groupBy("prompt_id", "doc_id")
-        .agg(F.sum(contribution).alias("found"), F.max("needed").alias("needed"))
-        .where("found >= needed")
     )
-    return best_of(contenders)
+    order = [F.round("score", SCORE_DECIMALS).desc(), "doc_id"]
+    return top_per_key(hits, "prompt_id", order, limit, "hit_nbr")
 
 
 def _with_words(documents: DataFrame) -> DataFrame:
@@ -98,11 +93,14 @@ def _with_words(documents: DataFrame) -> DataFrame:
 def _postings(documents: DataFrame, wanted: DataFrame) -> tuple[DataFrame, int]:
     """The `prominence` of each `word` in each `doc_id`, and the number of documents."""
     occurrences = _with_words(documents).select(
-        "doc_id", F.size("words").alias("length"), F.array_append("words", _EVERY_DOCUMENT).alias("all")
-    ).selectExpr("doc_id", "length", "explode(all) AS word")
+        "doc_id",
+        F.size("words").alias("length"),
+        F.array_append("words", _EVERY_DOCUMENT).alias("words"),
+    )
+    occurrences = occurrences.select("doc_id", "length", F.explode("words").alias("word"))
     if fits_broadcast(wanted):
         marker = documents.sparkSession.range(1, numPartitions=1).select(F.lit(_EVERY_DOCUMENT))
-        occurrences = occurrences.join(F.broadcast(wanted.union(marker)), "word", "left_semi")
+        occurrences = occurrences.join(wanted.union(marker), "word", "left_semi")
     counts = materialize(occurrences.groupBy("doc_id", "length", "word").count())
 
     is_marker = F.col("word") == _EVERY_DOCUMENT
@@ -111,24 +109,80 @@ def _postings(documents: DataFrame, wanted: DataFrame) -> tuple[DataFrame, int]:
     return counts.where(~is_marker).select("doc_id", "word", prominence), corpus_size
 
 
-def _essential_terms(terms: DataFrame) -> DataFrame:
-    """The terms of which a hit must hold one, with the score that is `needed` from them."""
-    prompt = Window.partitionBy("prompt_id")
-    weakest_first = prompt.orderBy("ceiling", "word").rowsBetween(Window.unboundedPreceding, 0)
-    cut_off = or_zero("cut_off")
-    from_optional = F.sum(F.expr("if(essential, 0, ceiling)")).over(prompt)
-    return (
-        terms.withColumn("essential", F.sum("ceiling").over(weakest_first) >= cut_off)
-        .withColumn("needed", cut_off - from_optional)
-        .where("essential")
-        .select("prompt_id", "word", "rarity", "needed")
-    )
-
-
 def _rarity(holders: Column, corpus_size: int) -> Column:
     return F.log1p((corpus_size - holders + 0.5) / (holders + 0.5))
 
 
 def _prominence(frequency: Column, mean_length: float | None) -> Column:
-    relative_length = F.col("length") / (mean_length or 1.0)
-    return frequency / (frequency + SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length))
+    verbosity = 1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / (mean_length or 1.0)
+    return frequency / (frequency + SATURATION * verbosity)
+
+
+def _one_of(parts: int, key: str) -> Column:
+    return F.pmod(F.hash(key), F.lit(parts))
+
+
+def _each_of(parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+
+class _Term(NamedTuple):
+    """A word in one shard: the sorted slots of its documents, and its weights in them."""
+
+    holders: np.ndarray
+    prominence: np.ndarray
+    peak: float
+    rarity: float = 0.0
+
+    def ceiling(self) -> float:
+        """The most that the word adds to any score."""
+        return self.rarity * self.peak
+
+
+def _search_shard(postings: pa.Table, terms: pa.Table, limit: int) -> pa.Table:
+    doc_ids, index = _index_shard(postings)
+    prompts = defaultdict(list)
+    for term in terms.select(["prompt_id", "word", "rarity"]).to_pylist():
+        if term["word"] in index:
+            prompts[term["prompt_id"]].append(index[term["word"]]._replace(rarity=term["rarity"]))
+
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for prompt_id, prompt_terms in prompts.items():
+        slots, scores = _best_slots(prompt_terms, len(doc_ids), limit)
+        found.append((np.full(len(slots), prompt_id), doc_ids[slots], scores))
+    columns = [np.concatenate(column) for column in zip(*found)]
+    return pa.table(columns, names=["prompt_id", "doc_id", "score"])
+
+
+def _index_shard(postings: pa.Table) -> tuple[np.ndarray, dict[str, _Term]]:
+    doc_ids, slots = np.unique(postings["doc_id"].to_numpy(), return_inverse=True)
+    coded = postings["word"].combine_chunks().dictionary_encode()
+    codes, prominence = coded.indices.to_numpy(), postings["prominence"].to_numpy()
+    rows_by_word = np.split(np.lexsort((slots, codes)), np.cumsum(np.bincount(codes)))
+    return doc_ids, {
+        word: _Term(slots[rows], prominence[rows], prominence[rows].max())
+        for word, rows in zip(coded.dictionary.to_pylist(), rows_by_word)
+    }
+
+
+def _best_slots(terms: list[_Term], size: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """One prompt's best documents and their scores, by MaxScore (Turtle and Flood, 1995).
+
+    Strong terms are scored first. Once the weak ones together could not lift a new document among
+    the best, they are only looked up for the documents that are still in the running.
+    """
+    weak = sorted(terms, key=_Term.ceiling)
+    scores, cut_off = np.zeros(size), 0.0
+    while weak and sum(map(_Term.ceiling, weak)) >= cut_off:
+        term = weak.pop()
+        scores[term.holders] += term.rarity * term.prominence
+        if len(term.holders) >= limit:
+            cut_off = max(cut_off, np.partition(scores[term.holders], -limit)[-limit] - _SLACK)
+
+    running = np.flatnonzero(scores > cut_off - sum(map(_Term.ceiling, weak)))
+    totals = scores[running]
+    for term in weak:
+        places = np.minimum(np.searchsorted(term.holders, running), len(term.holders) - 1)
+        totals += term.rarity * term.prominence[places] * (term.holders[places] == running)
+    best = np.argsort(-totals.round(SCORE_DECIMALS), kind="stable")[:limit]
+    return running[best], totals[best]

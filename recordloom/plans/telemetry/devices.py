@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from recordloom.catalog import job
 from recordloom.functions.arrays import sorted_set
 from recordloom.functions.columns import or_unknown
-from recordloom.functions.json import object_members
 from recordloom.functions.times import Moment, in_range
-from recordloom.operators.execution import spread, with_costly_column
+from recordloom.operators.execution import spread
+from recordloom.operators.nesting import member_rows
 from recordloom.plans.periods import PERIOD_END, PERIOD_START
 from recordloom.plans.telemetry.readings import device_readings
 from recordloom.session import shuffle_width
@@ -22,7 +22,7 @@ def newest_measures(readings: DataFrame) -> DataFrame:
     Its elements are `struct<field_name, field_value, ts>`, sorted by name.
     """
     return (
-        readings.select("device_id", "ts", "reading_id", F.inline(object_members("measures")))
+        member_rows(readings, "measures")
         .where("field_value IS NOT NULL")
         .groupBy("device_id", "field_name")
         .agg(F.max(F.struct("ts", "reading_id", "field_value")).alias("newest"))
@@ -41,15 +41,13 @@ def profile_fields(readings: DataFrame, samples: int) -> DataFrame:
     Sample values are chosen per hash lane before they are gathered, so a field with billions of
     distinct values never brings more than `samples` per lane to one task.
     """
-    parsed = with_costly_column(readings, "members", object_members("measures"))
     # An empty object leaves a row without a field, so that it still counts as a reading.
     values = (
-        parsed.where("members IS NOT NULL")
-        .select("device_id", "ts", "reading_id", F.posexplode_outer("members").alias("at", "member"))
-        .groupBy("device_id", "member.field_name", "member.field_type", "member.field_value")
+        member_rows(readings, "measures", keep_empty=True)
+        .groupBy("device_id", "field_name", "field_type", "field_value")
         .agg(
             F.count("*").alias("occurrences"),
-            F.expr("count_if(coalesce(at, 0) = 0) AS readings"),
+            F.expr("count_if(coalesce(member_index, 0) = 0) AS readings"),
             F.max(F.struct("ts", "reading_id")).alias("last_seen"),
         )
     )

@@ -9,10 +9,11 @@ from recordloom.catalog import job
 from recordloom.functions import parsing
 from recordloom.functions.arrays import ordered_list
 from recordloom.functions.columns import floor_div, or_unknown, translate_code
-from recordloom.functions.json import number_member, object_members
+from recordloom.functions.json import number_member
 from recordloom.functions.times import floor_time, interval
 from recordloom.operators.execution import materialize, spread, with_costly_column
 from recordloom.operators.joins import lookup
+from recordloom.operators.nesting import member_rows
 from recordloom.operators.ordering import number_rows
 from recordloom.operators.ranking import first_per_key
 from recordloom.operators.timeseries import trailing_average
@@ -149,7 +150,7 @@ def telemetry_trend(spark: SparkSession, source: str) -> DataFrame:
     day, value = F.col("ts").cast("date").alias("trend_date"), F.col("field_value").cast("double")
     # Aggregating by both groupings first means that only their totals are counted twice.
     totals = (
-        owned.select(*groupings, day, F.inline(object_members("measures")))
+        member_rows(owned.select(*groupings, day, "measures"), "measures")
         .where("field_type = 'number'")
         .groupBy(*groupings, *series)
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.catalog import job
-from recordloom.functions.json import object_members
+from recordloom.functions.json import member_name, object_members
 from recordloom.functions.text import collection_name
 from recordloom.operators.execution import cached, with_costly_column
 from recordloom.operators.filtering import with_matches
@@ -146,7 +146,8 @@ def source_firings(events: DataFrame) -> DataFrame:
     )
     keyed = events.where("document_key IS NOT NULL")
     updates = changed_documents(keyed, "master.party", ["update"], f"sources struct<{copies}>")
-    updates = with_costly_column(updates, "paths", object_members("updated_fields")["field_name"])
+    paths = F.transform(object_members("updated_fields"), lambda member: member_name(member))
+    updates = with_costly_column(updates, "paths", paths)
     touched = {
         system: F.expr(f"exists(paths, path -> startswith(path, 'sources.{system}.'))")
         for system in PROMOTED_FIELDS

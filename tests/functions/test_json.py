@@ -1,4 +1,5 @@
 import json
+import random
 from datetime import date
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from recordloom.functions.json import (
     MAX_MEMBER_DEPTH,
     is_object,
+    member_fields,
     number_member,
     object_members,
     parse_object,
@@ -54,6 +56,13 @@ VALUES = st.recursive(
 )
 
 
+def described(text):
+    def as_struct(member):
+        return F.struct(*[value.alias(name) for name, value in member_fields(member).items()])
+
+    return F.transform(object_members(text), as_struct)
+
+
 def test_anything_but_one_whole_object_is_rejected(spark):
     def verdicts(text):
         return F.array(
@@ -66,7 +75,7 @@ def test_anything_but_one_whole_object_is_rejected(spark):
 
 def test_members_keep_their_spelling_and_the_last_of_a_name(spark):
     text = r'{"a":1,"b.c":1.50,"B":1e3,"s":"é\"","q":"7","n":null,"o":{"x": ["]"]},"a":false}'
-    (members,) = evaluate(spark, object_members, [text])
+    (members,) = evaluate(spark, described, [text])
     assert [tuple(member.values()) for member in members] == [
         ("b.c", "number", "1.50"),
         ("B", "number", "1e3"),
@@ -84,7 +93,7 @@ def test_members_agree_with_the_standard_library(spark, objects, ascii_only):
     def spelled(value):
         return json.dumps(value, ensure_ascii=ascii_only)
 
-    found = evaluate(spark, object_members, list(map(spelled, objects)))
+    found = evaluate(spark, described, list(map(spelled, objects)))
     assert [[tuple(member.values()) for member in members] for members in found] == [
         [
             (name, TYPE_NAMES[type(v)], v if v is None or isinstance(v, str) else spelled(v))
@@ -94,6 +103,22 @@ def test_members_agree_with_the_standard_library(spark, objects, ascii_only):
     ]
 
 
+def test_compact_texts_read_like_spaced_ones(spark):
+    names = ['"a"', '"a"', '"b"', '"\\u0061"', '""', '"a,"', '"}"', "a"]
+    values = ["1", "-0.50", "1e3", "01", "1.", "null", "true", '"}"', '"a"', '":"', '","', "[1]", ""]
+    chance = random.Random(0)
+    objects = [
+        [(chance.choice(names), chance.choice(values)) for _ in range(chance.randrange(4))]
+        for _ in range(2000)
+    ]
+
+    def read(colon):
+        texts = ["{" + ",".join(map(colon.join, members)) + "}" for members in objects]
+        return evaluate(spark, lambda text: F.struct(described(text), number_member(text, "a")), texts)
+
+    assert read(":") == read(" : ")
+
+
 def test_long_and_deep_values(spark):
     long_text = json.dumps({"a": 'x"\\' * 100_000, "b": list(range(50_000))})
     deep, too_deep = (f'{{"a":{"[" * n}{"]" * n}}}' for n in (MAX_MEMBER_DEPTH, MAX_MEMBER_DEPTH + 1))

@@ -11,7 +11,7 @@ import pytest
 from recordloom.operators.cooccurrence import WORK_PER_BLOCK, top_companions
 from recordloom.operators.neighbours import MAX_BROADCAST_VECTORS, approximate_neighbours, nearest
 from recordloom.operators.proximity import count_nearby
-from recordloom.operators.relevance import best_documents, score_documents
+from recordloom.operators.relevance import ROWS_PER_TASK, best_documents, score_documents
 from tests.brute_force import great_circle_m
 from tests.comparison import assert_same_rows
 from tests.tables import frame, tuples
@@ -77,7 +77,8 @@ def bm25(texts: list[str | None], prompt: str) -> dict[int, float]:
     return scores
 
 
-def test_pruned_ranking_equals_scoring_every_document(spark):
+@pytest.mark.parametrize("rows_per_task", [150, ROWS_PER_TASK])
+def test_pruned_ranking_equals_scoring_every_document(spark, rows_per_task):
     chance, vocabulary = random.Random(5), [f"w{n}" for n in range(300)]
 
     def prose(length):
@@ -92,7 +93,7 @@ def test_pruned_ranking_equals_scoring_every_document(spark):
         expected += [(prompt_id, *hit, n) for n, hit in enumerate(ranked[:5], start=1)]
     documents = frame(spark, list(enumerate(texts)), "doc_id bigint, text string")
     asked = frame(spark, list(enumerate(prompts)), "prompt_id bigint, text string")
-    assert_same_rows(tuples(best_documents(documents, asked, 5)), expected)
+    assert_same_rows(tuples(best_documents(documents, asked, 5, rows_per_task)), expected)
     scored = score_documents(documents, ["w3", "absent", "lonely"])
     assert_same_rows(tuples(scored), list(bm25(texts, "w3 absent lonely").items()))
 
