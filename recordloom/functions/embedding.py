@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recordloom.functions.columns import ColumnOrName
+from recordloom.functions.columns import ColumnOrName, bind
 from recordloom.functions.text import words
 
 DIMENSIONS = 64
@@ -18,20 +18,22 @@ def hashed_embedding(text: ColumnOrName) -> Column:
     length is its weight, since short words tend to be common ones. The vector depends on the text
     alone, so vectors made at different times can be compared. A text without words is one word.
     """
-    distinct = F.nullif(F.array_distinct(words(text)), F.array().cast("array<string>"))
-    features = F.transform(
-        F.coalesce(distinct, F.array(text)),
-        lambda word: F.struct(
-            F.xxhash64(word).alias("bits"), F.greatest(F.char_length(word), F.lit(1)).alias("weight")
-        ),
-    )
+    distinct = bind(F.array_distinct(words(text)), lambda found: F.when(F.size(found) > 0, found))
+    features = F.transform(F.coalesce(distinct, F.array(text)), _feature)
     return F.arrow_udf(_project, "array<float>")(features)
 
 
+def _feature(word: Column) -> Column:
+    weight = F.greatest(F.char_length(word), F.lit(1))
+    return F.struct(F.xxhash64(word).alias("bits"), weight.alias("weight"))
+
+
 def _project(features: pa.Array) -> pa.Array:
     flat, offsets = features.flatten(), features.offsets.to_numpy()
     bits = np.unpackbits(flat.field("bits").to_numpy().view(np.uint8)).reshape(-1, DIMENSIONS)
     weights = flat.field("weight").to_numpy().astype(np.float32)[:, None]
     sums = np.add.reduceat((bits - np.float32(0.5)) * weights, offsets[:-1] - offsets[0])
     unit = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return pa.ListArray.from_arrays(np.arange(len(unit) + 1, dtype=np.int32) * DIMENSIONS, unit.ravel())
+    return pa.ListArray.from_arrays(
+        np.arange(len(unit) + 1, dtype=np.int32) * DIMENSIONS, unit.ravel()
+    )

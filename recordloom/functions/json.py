@@ -80,8 +80,12 @@ def object_members(text: ColumnOrName) -> Column:
     """
 
     def unrepeated(written: Column) -> Column:
-        members = F.transform(written, lambda m: F.regexp_replace(m, rf"\A({_STRING})\s*:\s*", "$1\n"))
-        named = F.transform(members, lambda m: F.struct(member_name(m).alias("name"), m.alias("text")))
+        members = F.transform(
+            written, lambda m: F.regexp_replace(m, rf"\A({_STRING})\s*:\s*", "$1\n")
+        )
+        named = F.transform(
+            members, lambda m: F.struct(member_name(m).alias("name"), m.alias("text"))
+        )
         return last_per_name(named, "name")["text"]
 
     nested = _nested_pattern(MAX_MEMBER_DEPTH)

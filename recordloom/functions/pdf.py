@@ -16,6 +16,8 @@ from recordloom.functions.text import squeeze_spaces
 PdfReader = Callable[[bytes], str]
 
 _STREAM = re.compile(rb"obj\s*(<<(?:(?!endobj).)*?>>)\s*stream\r?\n(.*?)endstream", re.S)
+_BEYOND_SIMPLE = re.compile(rb"/(Encrypt|Type0|ObjStm|Differences|ASCII\w+|LZWDecode)\b")
+_NOT_PAGE_CONTENT = re.compile(rb"/(Subtype|Type|Length1|N)\b")
 _STRING = rb"\((?:[^\\()]++|\\.|\([^\\()]*+\))*+\)|<[0-9A-Fa-f\s]*+>"
 _TOKEN = re.compile(rb"(%s)|(-[0-9.]+)|(?<![\w/])(ET|T[dDm*]|['\"])" % _STRING, re.S)
 # A step to the right between two strings is a space from this many thousandths of the font size.
@@ -46,11 +48,11 @@ def simple_text(file: bytes) -> str:
     """
     if not file.startswith(b"%PDF-") or b"%%EOF" not in file[-1024:]:
         raise ValueError("not a complete PDF file")
-    if re.search(rb"/(Encrypt|Type0|ObjStm|Differences|ASCII\w+|LZWDecode)\b", _STREAM.sub(rb"\1", file)):
+    if _BEYOND_SIMPLE.search(_STREAM.sub(rb"\1", file)):
         raise ValueError("needs a full PDF reader")
     pieces = []
     for header, data in _STREAM.findall(file):
-        if not re.search(rb"/(Subtype|Type|Length1|N)\b", header):
+        if not _NOT_PAGE_CONTENT.search(header):
             pieces += map(_shown, _TOKEN.findall(_inflated(data) if b"/Flate" in header else data))
     return b"".join(pieces).decode("cp1252", errors="replace")
 

@@ -47,7 +47,9 @@ def fields_of(element: Column) -> Column:
         element["attributes"], lambda a: a.withField("name", F.translate(a["name"], "-", "_"))
     )
     text = F.struct(F.lit(TEXT_FIELD).alias("name"), element["text"].alias("value"))
-    return F.concat(attributes, F.when(element["text"].isNotNull(), F.array(text)).otherwise(F.array()))
+    return F.concat(
+        attributes, F.when(element["text"].isNotNull(), F.array(text)).otherwise(F.array())
+    )
 
 
 def attribute(element: Column, name: str) -> Column:

@@ -80,7 +80,10 @@ def _materialize_counting(state: DataFrame) -> tuple[DataFrame, int, int]:
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     # Of an edge's two ends, both are offered the one with the smaller hash.
     offer = F.least(
-        *[F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("id")) for end in "ab"]
+        *[
+            F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("id"))
+            for end in "ab"
+        ]
     )
     return (
         edges.select(F.explode(F.array("a", "b")).alias("vertex"), offer.alias("offer"))

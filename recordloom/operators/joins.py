@@ -1,7 +1,6 @@
 """Many-to-one joins that withstand hot keys."""
 
-import json
-import math
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,9 +55,8 @@ def _salts_per_key(rows: DataFrame, keys: list[str]) -> Column | None:
     all_salts = _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
     sample = sample_about(rows.select(key_hash.alias("key_hash")), all_salts * _SAMPLES_PER_SALT)
     hot = sample.groupBy("key_hash").count().where(F.col("count") > _SAMPLES_PER_SALT)
-    salts = {key: math.ceil(count / _SAMPLES_PER_SALT) for key, count in hot.take(all_salts)}
-    if not salts:
-        return None
-    table = F.from_json(F.lit(json.dumps(salts)), "map<string,bigint>")
-    by_hash = F.map_from_arrays(F.map_keys(table).cast("array<bigint>"), F.map_values(table))
-    return F.coalesce(F.try_element_at(by_hash, key_hash), F.lit(1))
+    keys_by_salts = defaultdict(list)
+    for hot_key, drawn in hot.take(all_salts):
+        keys_by_salts[1 << (drawn // _SAMPLES_PER_SALT).bit_length()].append(hot_key)
+    choices = [F.when(key_hash.isin(hashes), salts) for salts, hashes in keys_by_salts.items()]
+    return F.coalesce(*choices, F.lit(1)) if choices else None

@@ -45,8 +45,7 @@ def nearest(
     """
     few = searches.select("id", "vector").limit(max_broadcast + 1).toArrow()
     if few.num_rows > max_broadcast:
-        one_cell = F.lit(0)
-        asking, members = searches.withColumn("cell", one_cell), vectors.withColumn("cell", one_cell)
+        asking, members = (side.withColumn("cell", F.lit(0)) for side in (searches, vectors))
         return rank_matches(_search_cells(asking, members, limit, tile_size), limit)
     shared = vectors.sparkSession.sparkContext.broadcast(_unit_vectors(few))
 
@@ -82,11 +81,12 @@ def approximate_neighbours(
     # Each vector finds itself too, hence one match more than asked for.
     matches = _search_inverted_file(distinct, limit + 1, recall, seed, tile_size)
     copies = distinct.selectExpr("id AS neighbour_id", "twins")
+    nearest_first = ordered_list(F.struct("neighbour_id", "score"), ["distance", "neighbour_id"])
     lists = (
         lookup(matches, copies, "neighbour_id", spread_by="id", sample_from=copies)
         .selectExpr("id", "explode(twins) AS neighbour_id", "score", "-score AS distance")
         .groupBy("id")
-        .agg(ordered_list(F.struct("neighbour_id", "score"), ["distance", "neighbour_id"]).alias("near"))
+        .agg(nearest_first.alias("near"))
         .join(distinct, "id")
         .select("vector", "near")
     )
@@ -123,7 +123,8 @@ def _search_inverted_file(
     asking = assigned.selectExpr("id", "vector", "explode(cells) AS cell")
     homes = F.explode(F.slice("cells", 1, _CELLS_PER_VECTOR)).alias("cell")
     found = _search_cells(asking, assigned.select("id", "vector", homes), limit, tile_size)
-    return rank_matches(found.groupBy("id", "neighbour_id").agg(F.max("score").alias("score")), limit)
+    unrepeated = found.groupBy("id", "neighbour_id").agg(F.max("score").alias("score"))
+    return rank_matches(unrepeated, limit)
 
 
 def _probes_for_recall(
@@ -195,7 +196,8 @@ def _best_matches(searches: Vectors, candidates: Vectors, limit: int) -> pa.Tabl
     for rows, cosines in _cosine_blocks(searches[1], candidates[1][by_id]):
         scores = (1 + cosines) / 2
         # One integer that orders by score at the precision of ranking, and then by id.
-        merit = np.rint(scores * 10**SCORE_DECIMALS).astype(np.int64) * len(ids) - np.arange(len(ids))
+        coarse = np.rint(scores * 10**SCORE_DECIMALS).astype(np.int64)
+        merit = coarse * len(ids) - np.arange(len(ids))
         best = np.argpartition(merit, -keep, axis=1)[:, -keep:]
         best_scores = np.take_along_axis(scores, best, axis=1)
         found.append((np.repeat(searches[0][rows], keep), ids[best].ravel(), best_scores.ravel()))

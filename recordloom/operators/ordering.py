@@ -94,7 +94,7 @@ def with_running_sums(
 def consecutive_parts(rows: DataFrame, order: Names, parts: int) -> list[DataFrame]:
     """Split a table into at most `parts` non-empty runs of about equal size, first rows first."""
     place = F.struct(*name_list(order))
-    sample = [text for _, text in _sorted_sample(rows, F.struct(F.lit(0)), place, parts * 8)]
+    sample = [text for _, text in _sorted_sample(rows, F.lit(0), place, parts * 8)]
     if not sample:
         return []
     picks = (sample[len(sample) * part // parts] for part in range(1, parts))
@@ -119,7 +119,7 @@ class _Scan(NamedTuple):
     combine: Callable[[Column, Column], Column]
     backwards: bool = False
 
-    def window(self, keys: list[str], order: list[str]) -> WindowSpec:
+    def window(self, keys: list[ColumnOrName], order: list[str]) -> WindowSpec:
         direction = F.desc if self.backwards else F.asc
         return Window.partitionBy(*keys).orderBy(*map(direction, order))
 
@@ -136,64 +136,60 @@ def _run(rows: DataFrame, key: Names, order: Names, scans: Mapping[str, _Scan])
             {name: scan.within_slice(scan.window(groups, order)) for name, scan in scans.items()}
         )
 
-    sliced = _slice_large_groups(rows, keys, order)
-    if sliced is None:
+    slice_number = _slice_number(rows, keys, order)
+    if slice_number is None:
         return scan_within(rows, keys)
 
+    sliced, is_cut = rows.withColumn("_slice", slice_number), F.col("_slice") > 0
     summaries = (
-        sliced.where("_large_group > 0")
-        .groupBy("_slice")
-        .agg(
-            F.max("_large_group").alias("_large_group"),
-            *[scan.summary.alias(name) for name, scan in scans.items()],
-        )
+        sliced.where(is_cut)
+        .groupBy(*keys, "_slice")
+        .agg(*[scan.summary.alias(name) for name, scan in scans.items()])
     )
     carried = [
-        scan.across_slices(name, scan.window(["_large_group"], ["_slice"])).alias(name)
+        scan.across_slices(name, scan.window([*keys, is_cut], ["_slice"])).alias(name)
         for name, scan in scans.items()
     ]
+    # As a struct, keys with nulls find each other too.
+    part = F.struct(*keys, "_slice").alias("_part")
     # One row per slice: a small multiple of the shuffle width, whatever the size of the data.
-    carries = F.broadcast(summaries.select("_slice", F.struct(*carried).alias("_carry")))
+    carries = F.broadcast(summaries.select(part, F.struct(*carried).alias("_carry")))
     totals = {
         name: scan.combine(F.col(name), F.col("_carry")[name]) for name, scan in scans.items()
     }
     return (
         scan_within(sliced, [*keys, "_slice"])
-        .join(carries, "_slice", "left")
+        .select("*", part)
+        .join(carries, "_part", "left")
         .withColumns(totals)
-        .drop("_slice", "_large_group", "_carry")
+        .drop("_slice", "_part", "_carry")
     )
 
 
-def _slice_large_groups(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame | None:
-    """Add `_large_group` and `_slice`, both 0 in ordinary groups; None if all are ordinary."""
-    group = F.struct(*keys) if keys else F.struct(F.lit(0))
-    place = F.struct(*keys, *order)
+def _slice_number(rows: DataFrame, keys: list[str], order: list[str]) -> Column | None:
+    """Rises through a large group and is 0 in all others; None if no group is large."""
+    group, place = F.xxhash64(*keys) if keys else F.lit(0), F.struct(*keys, *order)
     sample = _sorted_sample(rows, group, place, _SLICES_PER_TASK * shuffle_width(rows.sparkSession))
 
     large_groups, cuts = [], []
-    for group_text, members in groupby(sample, key=lambda drawn: drawn[0]):
+    for group_hash, members in groupby(sample, key=lambda drawn: drawn[0]):
         picks = [place_text for _, place_text in members][::_SAMPLES_PER_SLICE]
         if len(picks) > 1 or not keys:
-            large_groups.append(group_text)
+            large_groups.append(group_hash)
             cuts += picks
-    if not large_groups:
+    if not cuts:
         return None
-
-    group_number = F.array_position(_literal_array(rows, large_groups, group), group)
-    large = F.col("_large_group")
-    slice_number = F.when(large > 0, large + _cuts_below(rows, cuts, place)).otherwise(0)
-    return rows.withColumn("_large_group", group_number).withColumn("_slice", slice_number)
+    return F.when(group.isin(large_groups), _cuts_below(rows, cuts, place) + 1).otherwise(0)
 
 
 def _sorted_sample(
     rows: DataFrame, group: Column, place: Column, slices: int
-) -> list[tuple[str, str]]:
-    """The group and place of a few rows per slice, as JSON, in Spark's own sort order."""
+) -> list[tuple[int, str]]:
+    """The group and, as JSON, the place of a few rows per slice, in Spark's own sort order."""
     size = slices * _SAMPLES_PER_SLICE
     drawn = sample_about(rows.select(group.alias("group"), place.alias("place")), size)
-    as_text = [F.to_json(name, _JSON_OPTIONS) for name in ("group", "place")]
-    return [tuple(row) for row in drawn.orderBy("place").select(*as_text).take(4 * size)]
+    ordered = drawn.orderBy("place").select("group", F.to_json("place", _JSON_OPTIONS))
+    return [tuple(row) for row in ordered.take(2 * size)]
 
 
 def _literal_array(rows: DataFrame, texts: list[str], like: Column) -> Column:

@@ -12,6 +12,7 @@ _AXES = "xyz"
 _SPLIT = 8
 _DEEPEST_LEVEL = 8
 _POINTS_PER_LEAF = 256
+_SAMPLED_SHARE = 1 / 16
 # Boxes closer than this to a limit are opened, so that only true distances decide the result.
 _MARGIN_M = 1e-3
 
@@ -53,7 +54,9 @@ def count_nearby(centres: DataFrame, points: DataFrame, radius_m: float) -> Data
     for level in range(1, depth + 1):
         frontier = _descend(frontier, _boxes(spots, top_size, level), chord)
 
-    leaves = spots.select(_cell(top_size / _SPLIT**depth).alias("cell"), "spot", "weight", "point_id")
+    leaves = spots.select(
+        _cell(top_size / _SPLIT**depth).alias("cell"), "spot", "weight", "point_id"
+    )
     found = (
         frontier.join(leaves, "cell")
         .withColumn("metres", geo.distance_m("place", "spot"))
@@ -73,13 +76,14 @@ def _cell(size: float) -> Column:
 
 
 def _depth_needed(spots: DataFrame, top_size: float) -> int:
-    """The first grid level on which no cell holds many distinct points."""
+    """The first grid level on which no cell holds many distinct points, by a sample of them."""
     cells = F.array(*[_cell(top_size / _SPLIT**level) for level in range(1, _DEEPEST_LEVEL)])
     crowded_levels = (
-        spots.select(F.posexplode(cells).alias("index", "cell"))
+        spots.sample(_SAMPLED_SHARE, seed=0)
+        .select(F.posexplode(cells).alias("index", "cell"))
         .groupBy("index", "cell")
         .count()
-        .where(F.col("count") > _POINTS_PER_LEAF)
+        .where(F.col("count") > _POINTS_PER_LEAF * _SAMPLED_SHARE)
         .agg(F.max("index") + 1)
         .first()[0]
     )

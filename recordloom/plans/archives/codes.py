@@ -40,7 +40,9 @@ def with_definitions(records: DataFrame) -> DataFrame:
 
     defining = F.filter("elements", lambda e: e["name"].isin(*DEFINING_ELEMENTS.values()))
     entries = F.filter(F.transform(defining, entry), lambda pair: pair["key"].isNotNull())
-    return with_costly_column(records, "definitions", F.map_from_entries(last_per_name(entries, "key")))
+    return with_costly_column(
+        records, "definitions", F.map_from_entries(last_per_name(entries, "key"))
+    )
 
 
 def replace_codes(records: DataFrame, strategy: str) -> DataFrame:
@@ -53,10 +55,7 @@ def replace_codes(records: DataFrame, strategy: str) -> DataFrame:
 
     def resolved(value: Column) -> Column:
         definition = F.try_element_at("definitions", parsing.matching(value, _CODE))
-        return bind(
-            definition,
-            lambda found: F.when(found.isNull(), value).otherwise(_spelling(value, found, strategy)),
-        )
+        return bind(definition, lambda found: _replacement(value, found, strategy))
 
     def rewritten(element: Column) -> Column:
         attributes = F.transform(
@@ -88,14 +87,13 @@ def code_uses(records: DataFrame) -> DataFrame:
         )
 
     code, definition = F.col("ref_code"), F.col("definition")
-    displayed = F.when(definition.isNull(), code).otherwise(_spelling(code, definition, "display_name"))
     return records.select(*RECORD_KEY, F.inline(bind(codes, tally))).select(
         *RECORD_KEY,
         "ref_code",
         "uses",
         definition.isNotNull().alias("is_defined"),
-        displayed.alias("display_value"),
-        _spelling(code, definition, "code").alias("code_value"),
+        _replacement(code, definition, "display_name").alias("display_value"),
+        _replacement(code, definition, "code").alias("code_value"),
         _short_type(definition).alias("short_type"),
     )
 
@@ -132,6 +130,10 @@ def _short_type(definition: Column) -> Column:
     return F.substring_index(definition["type"], ".", -1)
 
 
+def _replacement(code: Column, definition: Column, strategy: str) -> Column:
+    return F.when(definition.isNull(), code).otherwise(_spelling(code, definition, strategy))
+
+
 def _spelling(code: Column, definition: Column, strategy: str) -> Column:
     if strategy == "code":
         return F.coalesce(definition["code"], code)
@@ -139,5 +141,6 @@ def _spelling(code: Column, definition: Column, strategy: str) -> Column:
         name = F.coalesce(definition["display_name"], code)
         return F.concat_ws("|", name, F.when(code.startswith("o"), code))
     if strategy == "simple":
-        definition = definition.withField("type", _short_type(definition)).dropFields("public_id", "ns")
+        brief = definition.dropFields("public_id", "ns")
+        definition = brief.withField("type", _short_type(definition))
     return F.to_json(definition.withField("original_code", code))

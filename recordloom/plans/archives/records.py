@@ -20,9 +20,8 @@ SQL_TAIL = r"'\s*,\s*\d+\s*,\s*'[^']*'"
 def split_records(files: DataFrame) -> DataFrame:
     """Every record with its `source_xml`, and its `elements`, which are null if it is malformed."""
     texts = F.regexp_extract_all("file_text", F.lit(RECORD), 0)
-    records = files.select("file_path", F.posexplode(texts).alias("index", "source_xml")).selectExpr(
-        "file_path", "index + 1 AS record_nbr", "source_xml"
-    )
+    pieces = files.select("file_path", F.posexplode(texts).alias("index", "source_xml"))
+    records = pieces.selectExpr("file_path", "index + 1 AS record_nbr", "source_xml")
     return with_costly_column(spread(records), "elements", xml.elements_of("source_xml"))
 
 

@@ -48,7 +48,9 @@ def check_moves(orders: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 @job
-def asset_location_sync(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
+def asset_location_sync(
+    spark: SparkSession, source: str, *, output: str | None = None
+) -> DataFrame:
     """Copy each location's address and coordinates onto its assets, in the table `assets`."""
     outcome = (
         F.when(F.isnull("location_id"), "unassigned")

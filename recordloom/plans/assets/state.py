@@ -39,7 +39,9 @@ def apply_measures(assets: DataFrame, measures: DataFrame) -> DataFrame:
 
 
 @job
-def asset_state_refresh(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
+def asset_state_refresh(
+    spark: SparkSession, source: str, *, output: str | None = None
+) -> DataFrame:
     """Update the table `assets` with the newest value of every measure, and list the new states."""
     readings = device_readings(spark, source).select("device_id", "ts", "reading_id", "measures")
     assets = apply_measures(read_table(spark, source, "assets"), newest_measures(spread(readings)))

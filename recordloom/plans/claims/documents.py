@@ -184,6 +184,8 @@ def claim_table_nest(spark: SparkSession, source: str, *, output: str | None = N
             item=column if fields == [column] else F.when(has_value, F.struct(*fields)),
             order="child_nbr",
         )
-    parents["claim_claimline"] = parents["claim_claimline"].withColumn("payment", F.get("payment", 0))
+    parents["claim_claimline"] = parents["claim_claimline"].withColumn(
+        "payment", F.get("payment", 0)
+    )
     nested = {PARENT_TABLES[flat]: rows for flat, rows in parents.items()}
     return Store(spark, output).replace_all(nested)["claims"]

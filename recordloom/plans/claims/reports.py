@@ -68,7 +68,9 @@ def with_provider_names(
 
 
 @job
-def claim_line_star(spark: SparkSession, source: str, *, view: str = "claim_line_star") -> DataFrame:
+def claim_line_star(
+    spark: SparkSession, source: str, *, view: str = "claim_line_star"
+) -> DataFrame:
     """Every claim line with its claim, patient and four providers, also as a temporary view."""
     lines = read_table(spark, source, "claim_lines")
     header = ["claim_status", "place_of_service", "patient_last_name", "patient_birth_date"]

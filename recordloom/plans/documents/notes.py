@@ -40,7 +40,7 @@ def visible_files(files: DataFrame) -> DataFrame:
 
 
 def note_sections(files: DataFrame) -> DataFrame:
-    """Cut notes at their ruler lines. Up to three `# ` lines after a ruler give subject and date."""
+    """Cut notes at their rulers. Up to three `# ` lines after one give the subject and date."""
     pieces = F.split(F.replace("file_text", F.lit("\r\n"), F.lit("\n")), _RULER_LINE)
     sections = files.select("file_path", F.posexplode(pieces).alias("section_nbr", "text"))
     header = F.when(F.col("section_nbr") > 0, F.regexp_extract("text", _HEADER_LINES, 0))

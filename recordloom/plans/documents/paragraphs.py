@@ -35,10 +35,10 @@ def extract_paragraphs(files: DataFrame, read_pdf: PdfReader = pdf.simple_text)
     # Each reader is given only its own files, because a UDF runs even where its branch does not.
     from_pdf = pdf.paragraphs(F.when(is_pdf, F.col("content")), read_pdf)
     from_page = html.paragraphs(F.when(is_page, F.make_valid_utf8(F.col("content").cast("string"))))
-    reason = F.when(~is_pdf & ~is_page, "unsupported_type").when(F.isnull("paragraphs"), "unreadable")
+    reason = F.when(is_pdf, "unreadable").otherwise("unsupported_type")
     texts = F.when(is_pdf, from_pdf).when(is_page, from_page)
     read = files.select("file_path", with_sentences(texts).alias("paragraphs"))
-    return read.withColumn("rejected", reason)
+    return read.withColumn("rejected", F.when(F.isnull("paragraphs"), reason))
 
 
 def store_plan_documents(

@@ -214,7 +214,9 @@ def party_address_book(
     )
 
 
-def _with_recent_claims(parties: DataFrame, claims: DataFrame, limit: int, now: Moment) -> DataFrame:
+def _with_recent_claims(
+    parties: DataFrame, claims: DataFrame, limit: int, now: Moment
+) -> DataFrame:
     summary = F.struct("claim_id", "created_at", "claim_status")
     recent = (
         top_per_key(claims, "patient_id", [F.desc("created_at"), F.desc("id")], limit, "recency")

@@ -82,9 +82,12 @@ def member_profile_embed(
 
 @job
 def member_primary_providers(spark: SparkSession, source: str) -> DataFrame:
-    """The members whose primary provider is known, each with that provider's name and fields."""
+    """The members whose primary provider is known, with the provider's name and specialties."""
     providers = read_table(spark, source, "providers").selectExpr(
-        "provider_id AS primary_provider_id", "npi", "last_name AS provider_last_name", "specialties"
+        "provider_id AS primary_provider_id",
+        "npi",
+        "last_name AS provider_last_name",
+        "specialties",
     )
     members = current(spark, source, "members")
     return lookup(
@@ -130,7 +133,9 @@ def member_name_age_stats(
 ) -> DataFrame:
     """The number and mean age of the members of each last name that starts with a prefix."""
     name = F.col("last_name")
-    first_prefix = F.get(labels_that_hold({prefix: name.startswith(prefix) for prefix in prefixes}), 0)
+    first_prefix = F.get(
+        labels_that_hold({prefix: name.startswith(prefix) for prefix in prefixes}), 0
+    )
     return (
         current(spark, source, "members")
         .withColumn("name_prefix", first_prefix)
@@ -187,7 +192,8 @@ def member_id_rekey(
     members = read_table(spark, source, "members").withColumns(
         {"member_id": renumbered.otherwise(old_id), "old_member_id": old_id}
     )
-    ids = Store(spark, output).replace("members", members).select("id", "old_member_id", "member_id")
+    written = Store(spark, output).replace("members", members)
+    ids = written.select("id", "old_member_id", "member_id")
     claim_counts = (
         read_table(spark, source, "claims")
         .groupBy(F.col("patient_id").alias("old_member_id"))

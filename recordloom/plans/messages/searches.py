@@ -26,7 +26,14 @@ from recordloom.plans.periods import NOW
 from recordloom.sources.tables import read_table
 
 HISTORY_FIELDS = ("vendor_name", "campaign_name", "content_topic", "activity", "job_id")
-CAMPAIGN_FIELDS = ("campaign_name", "content_topic", "vendor_name", "channel", "job_id", "campaign_id")
+CAMPAIGN_FIELDS = (
+    "campaign_name",
+    "content_topic",
+    "vendor_name",
+    "channel",
+    "job_id",
+    "campaign_id",
+)
 
 
 def refill_notice_search() -> Compound:
@@ -167,7 +174,10 @@ DELIVERY_COUNTS: dict[str, Callable[[], Column]] = {
 
 @job
 def comm_query_batch(
-    spark: SparkSession, source: str, *, names: str | Sequence[str] = (*MESSAGE_COUNTS, *DELIVERY_COUNTS)
+    spark: SparkSession,
+    source: str,
+    *,
+    names: str | Sequence[str] = (*MESSAGE_COUNTS, *DELIVERY_COUNTS),
 ) -> DataFrame:
     """Run named counts of messages and deliveries, all in one scan."""
     groups = {}

@@ -59,7 +59,12 @@ def comm_non_medicaid_view(
 
 @job
 def comm_retention(
-    spark: SparkSession, source: str, *, output: str | None = None, now: Moment = NOW, days: int = 180
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    now: Moment = NOW,
+    days: int = 180,
 ) -> DataFrame:
     """Keep in the table `messages` only what was archived recently, and report what stays and goes.
 

@@ -79,10 +79,9 @@ def fit_affinity(
         by_shard = F.map_from_entries(F.collect_list(F.struct("shard", value)))
         return rows.groupBy(*skus.columns).agg(by_shard.alias(name))
 
+    items = per_sku(shards, "item", "items")
     ratings = lookup(scores, cards, "card_nbr", spread_by="sku_nbr")
-    ratings = lookup(
-        ratings, per_sku(shards, "item", "items"), "sku_nbr", spread_by="card_nbr", sample_from=scores
-    ).select(
+    ratings = lookup(ratings, items, "sku_nbr", spread_by="card_nbr", sample_from=scores).select(
         "user",
         F.element_at("items", _shard()).alias("item"),
         ((F.col("score") - mean) / deviation + _CENTRE).alias("rating"),
@@ -97,7 +96,9 @@ def fit_affinity(
             F.lit(mean).alias("mean"), F.lit(deviation).alias("deviation")
         ),
         cards=cards.join(user_factors.toDF("user", "card_factors"), "user").drop("user"),
-        skus=per_sku(shards.join(item_factors.toDF("item", "factors"), "item"), "factors", "sku_factors"),
+        skus=per_sku(
+            shards.join(item_factors.toDF("item", "factors"), "item"), "factors", "sku_factors"
+        ),
     )
 
 

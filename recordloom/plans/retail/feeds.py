@@ -83,15 +83,22 @@ def apply_feeds(cards: DataFrame, lines: DataFrame, now: Moment) -> DataFrame:
         "card_nbr", F.struct(*SEGMENT_FIELDS).alias("new_segment")
     )
     ranks = valid_lines(lines, "sku_rank").withColumn("rank", F.struct(*RANK_FIELDS))
+    # A join, since comparing a card's two arrays would take quadratic time on a very long list.
+    pair = ["card_nbr", "rank"]
+    held = (
+        cards.join(ranks.select("card_nbr").distinct(), "card_nbr", "left_semi")
+        .selectExpr("card_nbr", "explode(sku_ranks) AS rank", "true AS held")
+        .distinct()
+    )
     offered = embed_many(
         cards.join(segments, "card_nbr", "left"),
-        first_per_key(ranks, ["card_nbr", "rank"], FILE_ORDER),
+        first_per_key(ranks, pair, FILE_ORDER).join(held, pair, "left"),
         "offered",
         key="card_nbr",
         child_key="card_nbr",
-        item="rank",
+        item=F.expr("if(held, NULL, rank)"),
         order=FILE_ORDER,
-    ).withColumn("added", F.array_except("offered", or_empty("sku_ranks")))
+    ).withColumn("added", F.array_compact("offered"))
     has_ranks = F.size("offered") > 0
     longer = F.concat(or_empty("sku_ranks"), "added")
     named = has_ranks | F.col("new_segment").isNotNull()

@@ -81,7 +81,9 @@ def catalog_sku_load(
     products = (
         records.withColumn("product_id", F.concat(F.lit("SKU"), number))
         .withColumn("short_name", F.concat_ws("_", name_start, "product_id"))
-        .withColumn("sku_code", F.concat_ws("-", F.substring("short_name", 1, 2), model, "product_id"))
+        .withColumn(
+            "sku_code", F.concat_ws("-", F.substring("short_name", 1, 2), model, "product_id")
+        )
         .drop("number")
     )
     return (

@@ -20,7 +20,9 @@ _EXPORT = Layout("csv", LOSSLESS_CSV, partition_by=["chunk_nbr"])
 def ranked_skus(cards: DataFrame) -> DataFrame:
     """Each stored rank that names a SKU, with its `position`, its card and the card's segment."""
     return (
-        cards.select("card_nbr", "market_segment", F.posexplode("sku_ranks").alias("position", "rank"))
+        cards.select(
+            "card_nbr", "market_segment", F.posexplode("sku_ranks").alias("position", "rank")
+        )
         .select("card_nbr", "position", "market_segment.*", "rank.*")
         .where("sku_nbr IS NOT NULL")
     )
@@ -30,9 +32,11 @@ def ranked_skus(cards: DataFrame) -> DataFrame:
 def sku_market_ranks(
     spark: SparkSession, source: str, *, output: str | None = None, markets: int = 100
 ) -> DataFrame:
-    """Build `sku_master`: every SKU on any card, with its first rank in each of its first markets."""
+    """Build `sku_master`: every SKU on any card, with one rank from each of its markets."""
     ranks, card_order = ranked_skus(read_table(spark, source, "cards")), ["card_nbr", "position"]
-    firsts = first_per_key(ranks.where("market_cd IS NOT NULL"), ["sku_nbr", "market_cd"], card_order)
+    firsts = first_per_key(
+        ranks.where("market_cd IS NOT NULL"), ["sku_nbr", "market_cd"], card_order
+    )
     market_rank = F.struct(
         "market_cd",
         "market_nbr",

@@ -13,6 +13,8 @@ from recordloom.operators.relevance import best_documents, score_documents
 from recordloom.plans.search.vectors import DIMENSIONS, label_centres, usable_vectors
 from recordloom.sources.tables import read_table
 
+STANDARD_QUERY = "thanea attion erble"
+
 # Each branch's share of a hybrid search, over the scale that its raw scores are taken to have.
 TEXT_WEIGHT = 0.1 / 10
 VECTOR_WEIGHT = 0.9 / 40
@@ -33,7 +35,7 @@ def hybrid_search(
     spark: SparkSession,
     source: str,
     *,
-    query: str = "thanea attion erble",
+    query: str = STANDARD_QUERY,
     like_label: int = 0,
     limit: int = 5,
     text_weight: float = TEXT_WEIGHT,
@@ -67,7 +69,10 @@ def hybrid_search(
         return hits.orderBy("deficit", "doc_id").limit(limit)
 
     hit = F.struct("branch", "doc_id", "raw_score", "score")
-    branches = [best("textSearch", by_text, text_weight), best("vectorSearch", by_vector, vector_weight)]
+    branches = [
+        best("textSearch", by_text, text_weight),
+        best("vectorSearch", by_vector, vector_weight),
+    ]
     return (
         union_all(branches)
         .agg(ordered_list(hit, ["deficit", "doc_id", "branch"]).alias("hits"))

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.catalog import job
-from recordloom.functions.columns import any_of, or_zero
+from recordloom.functions.columns import any_of
 from recordloom.functions.embedding import hashed_embedding
 from recordloom.functions.text import query_words, sentences, squeeze_spaces, words
-from recordloom.operators.execution import materialize, spread
-from recordloom.operators.joins import lookup
-from recordloom.operators.neighbours import nearest
+from recordloom.functions.vectors import similarity
+from recordloom.operators.execution import spread
+from recordloom.plans.search.fulltext import STANDARD_QUERY
 from recordloom.sources.store import Store
 from recordloom.sources.tables import read_table
 
@@ -33,7 +33,7 @@ def document_sentences(documents: DataFrame) -> DataFrame:
 
 @job
 def sentence_search_collapse(
-    spark: SparkSession, source: str, *, query: str = "thanea attion erble", min_length: int = 25
+    spark: SparkSession, source: str, *, query: str = STANDARD_QUERY, min_length: int = 25
 ) -> DataFrame:
     """Sentences scored by the keywords they hold, equal ones folded and short ones dropped."""
     keywords = query_words(query)
@@ -69,15 +69,9 @@ def sentence_vector_backfill(
         .groupBy("sentence")
         .agg(F.min("doc_id").alias("first_doc_id"))
     )
-    next_id = 0
     if store.has("sentence_vectors"):
-        stored = store.read("sentence_vectors")
-        waiting = waiting.join(stored, "sentence", "left_anti")
-        next_id = stored.agg(or_zero(F.max("sentence_id") + 1)).first()[0]
-    # Ids are unique but have gaps. They are drawn in the stage that writes, so retries cannot clash.
-    sentence_id = (F.monotonically_increasing_id() + next_id).alias("sentence_id")
-    encoded = waiting.select(sentence_id, "*", encoder("sentence").alias("embedding"))
-    store.append("sentence_vectors", encoded)
+        waiting = waiting.join(store.read("sentence_vectors"), "sentence", "left_anti")
+    store.append("sentence_vectors", waiting.withColumn("embedding", encoder("sentence")))
     return store.read("sentence_vectors")
 
 
@@ -87,22 +81,21 @@ def sentence_vector_search(
     source: str,
     *,
     output: str | None = None,
-    prompts_table: str = "benchmark",
+    prompt: str = STANDARD_QUERY,
     limit: int = 5,
     min_length: int = 25,
     encoder: Callable[[str], Column] = hashed_embedding,
 ) -> DataFrame:
-    """The distinct sentences whose vectors are closest to each prompt, leaving out very short ones.
+    """The distinct sentences whose vectors are closest to a prompt's, leaving out very short ones.
 
     Sentences that have no vector in `output` yet are given one first.
     """
-    stored = sentence_vector_backfill(spark, source, output=output, encoder=encoder)
-    candidates = stored.where(F.char_length("sentence") >= min_length)
-    prompts = read_table(spark, source, prompts_table).where("text IS NOT NULL")
-    hits = nearest(
-        materialize(prompts.select(F.col("item_id").alias("id"), encoder("text").alias("vector"))),
-        candidates.selectExpr("sentence_id AS id", "embedding AS vector"),
-        limit,
-    ).selectExpr("id AS item_id", "hit_nbr", "neighbour_id AS sentence_id", "score")
-    texts = candidates.select("sentence_id", "sentence", "first_doc_id")
-    return lookup(materialize(hits), texts, "sentence_id", spread_by="item_id", how="inner")
+    asked = spark.range(1, numPartitions=1).select(F.lit(prompt).alias("prompt"))
+    wanted = F.lit(asked.select(encoder("prompt")).first()[0])
+    return (
+        sentence_vector_backfill(spark, source, output=output, encoder=encoder)
+        .where(F.char_length("sentence") >= min_length)
+        .select("sentence", "first_doc_id", similarity(wanted, "embedding").alias("score"))
+        .orderBy(F.desc("score"), "sentence")
+        .limit(limit)
+    )

@@ -22,7 +22,7 @@ def usable_vectors(spark: SparkSession, source: str, dimensions: int) -> DataFra
 
 
 def label_centres(vectors: DataFrame, dimensions: int) -> DataFrame:
-    """One search per label, with the label as `id`: the mean of its vectors, unless that is zero."""
+    """A search per label, with the label as `id`: the mean of its vectors, unless it is zero."""
     return (
         vectors.where("label IS NOT NULL")
         .select("label", F.posexplode("vector").alias("axis", "element"))

@@ -51,7 +51,10 @@ def telemetry_cleanup(
         "count_if(dropped_by = 'stale_delivery') AS dropped_stale_delivery",
     ).unpivot([], None, "rule", "readings")
     written = Store(spark, output).replace_all(
-        {"telemetry": checked.where("dropped_by IS NULL").drop("dropped_by"), "cleanup_report": report}
+        {
+            "telemetry": checked.where("dropped_by IS NULL").drop("dropped_by"),
+            "cleanup_report": report,
+        }
     )
     return written["telemetry"].select(
         "reading_id", "device_id", "ts", "server_ts", "est_timestamp", "time_diff"

@@ -55,8 +55,9 @@ def pack_days(points: DataFrame, capacity: int) -> DataFrame:
     """
     day = ["device_id", "bucket_date"]
     dated = points.withColumn("bucket_date", F.col("ts").cast("date"))
-    numbered = number_rows(dated, day, ["ts", "reading_id"], "pos").withColumn("pos", F.col("pos") - 1)
-    lowest, highest = F.min(F.struct("value", "pos", "ts")), F.min(F.expr("struct(-value, pos, ts)"))
+    numbered = number_rows(dated, day, ["ts", "reading_id"], "n").selectExpr("*", "n - 1 AS pos")
+    lowest = F.expr("min(struct(value, pos, ts))")
+    highest = F.expr("min(struct(-value, pos, ts))")
     return numbered.groupBy(*day, floor_div(F.col("pos"), capacity).alias("segment_nbr")).agg(
         F.count("*").alias("point_count"),
         F.sum("value").alias("total_value"),

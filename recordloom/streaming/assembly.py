@@ -44,7 +44,9 @@ CLAIMS = Assembly(
 
 def raw_rows(events: DataFrame, plan: Assembly) -> DataFrame:
     """The parent and child rows among the events, each with its `seq` and typed fields."""
-    names = dict.fromkeys([plan.parent_key, plan.child_key, *plan.parent_fields, *plan.child_fields])
+    names = dict.fromkeys(
+        [plan.parent_key, plan.child_key, *plan.parent_fields, *plan.child_fields]
+    )
     times = [name for name in names if name.endswith(TIME_SUFFIXES)]
     schema = ", ".join(f"`{name}` {'bigint' if name in times else 'string'}" for name in names)
     return (
@@ -80,7 +82,9 @@ def assemble(store: Store, rows: DataFrame, plan: Assembly) -> None:
     if store.has("raw_records"):
         earlier = store.read("raw_records", matching=touched).where("NOT processed")
         waiting = waiting.union(earlier.select(key, "seq"))
-    marked = lookup(waiting, built.select(key, F.lit(True).alias("processed")), key, spread_by="seq")
+    marked = lookup(
+        waiting, built.select(key, F.lit(True).alias("processed")), key, spread_by="seq"
+    )
     store.merge("raw_records", marked.fillna(False), MergeRule([key, "seq"]))
 
 

@@ -76,9 +76,8 @@ def log_changes(store: Store, entries: DataFrame) -> None:
         oldest = entries.agg(F.min("seq")).first()[0]
     with cached(known.where("is_delete OR has_document").dropDuplicates(["seq"])) as states:
         chained = with_previous(states, DOCUMENT, "seq", ["is_delete", "logged_document"], "before")
-        deletes = chained.where("is_delete").withColumn(
-            "logged_document", F.expr("if(NOT before.is_delete, before.logged_document, document_key)")
-        )
+        removed = F.expr("if(NOT before.is_delete, before.logged_document, document_key)")
+        deletes = chained.where("is_delete").withColumn("logged_document", removed)
         if oldest is not None:
             deletes = deletes.where(F.col("seq") >= oldest)
         logged = entries.where("NOT is_delete").unionByName(deletes.drop("before"))
@@ -181,7 +180,9 @@ def party_source_change_stream(
         store.merge("parties", changes, newest_per_system)
 
     run_stream(live_changes(spark, source, pace), store, promote, pace)
-    fields = [f"{system}.fields.{name}" for system, names in PROMOTED_FIELDS.items() for name in names]
+    fields = [
+        f"{system}.fields.{name}" for system, names in PROMOTED_FIELDS.items() for name in names
+    ]
     return store.read("parties").select("document_key", *fields, "history_entries")
 
 
@@ -192,5 +193,7 @@ def wellness_activity_upsert(
     """Split incoming wellness batches, and upsert each activity into `activities` by its id."""
     store = Store(spark, output)
     versions = activity_versions(live_changes(spark, source, pace))
-    run_stream(versions, store, lambda batch: store.merge("activities", batch, LATEST_ACTIVITY), pace)
+    run_stream(
+        versions, store, lambda batch: store.merge("activities", batch, LATEST_ACTIVITY), pace
+    )
     return store.read("activities").drop("position")

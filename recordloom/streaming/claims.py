@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from recordloom.catalog import job
 from recordloom.functions.times import time_text
+from recordloom.operators.execution import cached
 from recordloom.operators.joins import lookup
 from recordloom.operators.merging import MergeRule
 from recordloom.operators.ordering import with_previous
@@ -39,7 +40,7 @@ MAX_FILES = 10_000
 
 
 def field_changes(old: Column) -> Column:
-    """The tracked fields in which the row differs from the struct `old`, with both values as text."""
+    """The tracked fields that differ from the struct `old`, each with both values as text."""
 
     def text(value: Column, data_type: str) -> Column:
         return time_text(value) if data_type == "timestamp_ntz" else value.cast("string")
@@ -58,43 +59,44 @@ def field_changes(old: Column) -> Column:
     return F.array_compact(F.array(*changes))
 
 
-def record_history(store: Store, batch: DataFrame) -> None:
-    """Compare a batch of updates with their claims, and note the differences in `claim_history`.
+def history_entries(updates: DataFrame, claims: DataFrame) -> DataFrame:
+    """Compare each claim's updates, from its `first_fresh` one on, with the claim as it then was.
 
-    The only field that an update changes is the sequence number, so each entry depends on just the
-    update before it. Entries that follow a late update are worked out again.
+    The only field that an update changes is the sequence number, so an entry depends on just the
+    update before it.
     """
-    fresh = first_deliveries(store, "updates", batch, "update_id")
-    touched = fresh.groupBy("claim_id").agg(F.min("update_id").alias("first_fresh"))
-    claims = store.read("claims", matching=touched.select("claim_id"))
-    updates = store.read("updates", matching=touched.select("claim_id"))
-
-    stored = claims.select("claim_id", F.struct(*TRACKED_FIELDS, "loaded_sequence_id").alias("claim"))
+    as_loaded = F.struct(*TRACKED_FIELDS, "loaded_sequence_id").alias("claim")
+    stored = claims.select("claim_id", "first_fresh", as_loaded)
     chained = with_previous(updates, "claim_id", "update_id", "sequence_id", "before")
     sequence = F.expr("nvl2(before, before.sequence_id + 1L, claim.loaded_sequence_id)")
+    changes = field_changes(F.col("claim").withField("sequence_id", sequence))
     # All entries of a claim that is still being set up share one slot, so only the last one stays.
     slot = F.expr("if(claim.claim_status_text = 'initiating', NULL, update_id) AS slot")
-    changes = field_changes(F.col("claim").withField("sequence_id", sequence))
-    entries = (
-        lookup(
-            chained,
-            stored.join(touched, "claim_id"),
-            "claim_id",
-            spread_by="update_id",
-            how="inner",
-            sample_from=updates,
-        )
+    return (
+        lookup(chained, stored, "claim_id", spread_by="update_id", how="inner", sample_from=updates)
         .where("update_id >= first_fresh")
         .select("claim_id", slot, "update_id", "updated_at", changes.alias("changes"))
     )
-    store.merge("claim_history", entries, MergeRule(["claim_id", "slot"], order=["update_id"]))
 
-    last = updates.groupBy("claim_id").agg(
-        F.expr("try_add(max_by(sequence_id, update_id), 1) AS sequence_id"),
-        F.expr("max_by(updated_at, update_id) AS updated_at"),
-    )
-    advanced = claims.drop("sequence_id", "updated_at").join(last, "claim_id")
-    store.merge("claims", advanced.select(*claims.columns), MergeRule(["claim_id"]))
+
+def record_history(store: Store, batch: DataFrame) -> None:
+    """Apply a batch of updates. Entries that follow a late update are worked out again."""
+    fresh = first_deliveries(store, "updates", batch, "update_id")
+    per_claim = fresh.groupBy("claim_id").agg(F.min("update_id").alias("first_fresh"))
+    with cached(per_claim) as touched:
+        claims = store.read("claims", matching=touched.select("claim_id"))
+        updates = fresh
+        if store.has("claim_history"):
+            updates = store.read("updates", matching=touched.select("claim_id"))
+        entries = history_entries(updates, claims.join(touched, "claim_id"))
+        store.merge("claim_history", entries, MergeRule(["claim_id", "slot"], order=["update_id"]))
+
+        last = updates.groupBy("claim_id").agg(
+            F.expr("try_add(max_by(sequence_id, update_id), 1) AS sequence_id"),
+            F.expr("max_by(updated_at, update_id) AS updated_at"),
+        )
+        advanced = claims.drop("sequence_id", "updated_at").join(last, "claim_id")
+        store.merge("claims", advanced.select(*claims.columns), MergeRule(["claim_id"]))
 
 
 @job

@@ -75,7 +75,7 @@ def first_deliveries(store: Store, log: str, batch: DataFrame, id_column: str) -
 
     Ids grow over time, so file statistics spare the look at all but the recent part of the log.
     """
-    fresh = batch.distinct()
+    fresh = batch.dropDuplicates([id_column])
     if store.has(log):
         lowest = batch.agg(F.min(id_column)).first()[0]
         seen = store.read(log).where(F.col(id_column) >= F.lit(lowest)).select(id_column)

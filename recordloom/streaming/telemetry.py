@@ -155,7 +155,9 @@ def advance_assets(store: Store, readings: DataFrame) -> None:
             ]
         )
         # At equal times readings, which have no asset_id, come first and so are not counted.
-        later = with_running_sums(timeline, "device_id", ["ts", "asset_id"], onward={"taken": "reading"})
+        later = with_running_sums(
+            timeline, "device_id", ["ts", "asset_id"], onward={"taken": "reading"}
+        )
         counts = {
             "updated_at": F.greatest("updated_at", "newest_ts"),
             "applied": F.expr("applied + taken"),
@@ -166,7 +168,9 @@ def advance_assets(store: Store, readings: DataFrame) -> None:
             .join(later.select("asset_id", "taken"), "asset_id")
             .withColumns(counts)
         )
-        store.merge("assets", advanced.select(*assets.columns), MergeRule(["device_id", "asset_id"]))
+        store.merge(
+            "assets", advanced.select(*assets.columns), MergeRule(["device_id", "asset_id"])
+        )
 
 
 @job

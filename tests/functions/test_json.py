@@ -65,9 +65,8 @@ def described(text):
 
 def test_anything_but_one_whole_object_is_rejected(spark):
     def verdicts(text):
-        return F.array(
-            is_object(text), object_members(text).isNotNull(), parse_object(text, "a int").isNotNull()
-        )
+        decoded = [object_members(text), parse_object(text, "a int")]
+        return F.array(is_object(text), *map(F.isnotnull, decoded))
 
     assert evaluate(spark, verdicts, NOT_OBJECTS) == [[False] * 3] * len(NOT_OBJECTS)
     assert evaluate(spark, verdicts, ["{}", ' {"a" : 1}\r\n']) == [[True] * 3] * 2
@@ -105,7 +104,7 @@ def test_members_agree_with_the_standard_library(spark, objects, ascii_only):
 
 def test_compact_texts_read_like_spaced_ones(spark):
     names = ['"a"', '"a"', '"b"', '"\\u0061"', '""', '"a,"', '"}"', "a"]
-    values = ["1", "-0.50", "1e3", "01", "1.", "null", "true", '"}"', '"a"', '":"', '","', "[1]", ""]
+    values = ["", *'1 -0.50 1e3 01 1. null true "}" "a" ":" "," [1]'.split()]
     chance = random.Random(0)
     objects = [
         [(chance.choice(names), chance.choice(values)) for _ in range(chance.randrange(4))]
@@ -114,15 +113,21 @@ def test_compact_texts_read_like_spaced_ones(spark):
 
     def read(colon):
         texts = ["{" + ",".join(map(colon.join, members)) + "}" for members in objects]
-        return evaluate(spark, lambda text: F.struct(described(text), number_member(text, "a")), texts)
+        return evaluate(
+            spark, lambda text: F.struct(described(text), number_member(text, "a")), texts
+        )
 
     assert read(":") == read(" : ")
 
 
 def test_long_and_deep_values(spark):
     long_text = json.dumps({"a": 'x"\\' * 100_000, "b": list(range(50_000))})
-    deep, too_deep = (f'{{"a":{"[" * n}{"]" * n}}}' for n in (MAX_MEMBER_DEPTH, MAX_MEMBER_DEPTH + 1))
-    counts = evaluate(spark, lambda text: F.array_size(object_members(text)), [long_text, deep, too_deep])
+    deep, too_deep = (
+        f'{{"a":{"[" * n}{"]" * n}}}' for n in (MAX_MEMBER_DEPTH, MAX_MEMBER_DEPTH + 1)
+    )
+    counts = evaluate(
+        spark, lambda text: F.array_size(object_members(text)), [long_text, deep, too_deep]
+    )
     assert counts == [2, 1, None]
 
 
@@ -139,7 +144,8 @@ def test_a_field_of_the_wrong_type_is_null_alone(spark):
         '{"s":12,"n":"3","d":"2025-02-29","t":5,"items":[7,{"ok":"true"},null,{"ok":false}]}',
         '{"s":{"a":1},"n":1.0,"items":{"ok":true}}',
     ]
-    assert [list(row.values()) for row in evaluate(spark, lambda t: parse_object(t, schema), texts)] == [
+    decoded = evaluate(spark, lambda text: parse_object(text, schema), texts)
+    assert [list(row.values()) for row in decoded] == [
         ["x", 3, date(2024, 2, 29), when("2025-03-09 02:30"), [{"ok": True}]],
         [None, None, None, None, [None, {"ok": None}, None, {"ok": False}]],
         [None] * 5,

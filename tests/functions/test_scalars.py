@@ -11,8 +11,14 @@ from tests.tables import evaluate, frame, tuples, when
 SKIPPED_HOUR = when("2025-03-09 02:30:00.000001")
 
 TEXT_CASES = {
-    "integer": (parsing.integer, {"-7": -7, " 7": None, "7\n": None, "7.0": None, "3000000000": None}),
-    "number": (parsing.number, {"1.5": 1.5, ".5": 0.5, "2e2": 200.0, "NaN": None, "1d": None, "": None}),
+    "integer": (
+        parsing.integer,
+        {"-7": -7, " 7": None, "7\n": None, "7.0": None, "3000000000": None},
+    ),
+    "number": (
+        parsing.number,
+        {"1.5": 1.5, ".5": 0.5, "2e2": 200.0, "NaN": None, "1d": None, "": None},
+    ),
     "key": (parsing.key_number, {"007": 7, "9" * 18: 10**18 - 1, "1" * 19: None, "٣": None}),
     "date": (parsing.date, {"2024-02-29": date(2024, 2, 29), "2025-02-29": None, "2025-1-1": None}),
     "timestamp": (
@@ -35,7 +41,12 @@ TEXT_CASES = {
     "sentences": (text.sentences, {"A. B? c.d! e": ["A.", "B?", "c.d!", "e"], "": []}),
     "slashed": (
         text.slashed_date,
-        {"on 2/29/24 or 1/1/25": date(2024, 2, 29), "14/31/24 1/1/25": None, "1/1/99999": None, "x": None},
+        {
+            "on 2/29/24 or 1/1/25": date(2024, 2, 29),
+            "14/31/24 1/1/25": None,
+            "1/1/99999": None,
+            "x": None,
+        },
     ),
     "version": (text.next_version, {"1.0": "1.1", "1.9": "1.10"}),
     "collection": (text.collection_name, {"db.system.views": "system.views", "plain": "plain"}),
@@ -49,7 +60,10 @@ TEXT_CASES = {
         lambda field: search.has_phrase(field, "follow up"),
         {"Follow-up": True, "up follow": False, "follow upward": False},
     ),
-    "prefix": (lambda field: search.has_word_starting(field, "P02"), {"x^p021": True, "cp02": False}),
+    "prefix": (
+        lambda field: search.has_word_starting(field, "P02"),
+        {"x^p021": True, "cp02": False},
+    ),
     "pattern": (
         lambda field: search.has_word_matching(field, "ab.*d"),
         {"x ABcd": True, "ab d": False, "abde": False},
@@ -81,7 +95,7 @@ def test_times_ignore_the_session_zone(spark):
 def test_differences_count_boundaries(spark):
     start, end = times.at("2024-12-31 23:59:59.9"), times.at("2025-01-01 00:00:00.1")
     crossed = (times.seconds_crossed, times.days_crossed, times.years_crossed)
-    assert tuple(spark.range(1).select(*[count(start, end) for count in crossed]).first()) == (1, 1, 1)
+    assert spark.range(1).select(*[count(start, end) for count in crossed]).first() == (1, 1, 1)
 
 
 def test_floor_division_is_exact(spark):
@@ -94,7 +108,15 @@ def test_points_and_distances(spark):
     def from_date_line(pair):
         return geo.distance_m(geo.point(F.lit(179.5), F.lit(0.0)), geo.point_from_pair(pair))
 
-    pairs = [[-179.5, 0.0], [0.0, 91.0], [1.0], [1.0, 2.0, 3.0], [None, 1.0], [float("nan"), 0.0], None]
+    pairs = [
+        [-179.5, 0.0],
+        [0.0, 91.0],
+        [1.0],
+        [1.0, 2.0, 3.0],
+        [None, 1.0],
+        [float("nan"), 0.0],
+        None,
+    ]
     found = evaluate(spark, from_date_line, pairs, "array<double>")
     assert found == [pytest.approx(111_318.845), *[None] * 6]
 

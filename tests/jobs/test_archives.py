@@ -46,7 +46,14 @@ def test_values_with_paths_and_types(spark, archives):
     assert tuples(values.drop("file_path")) == [
         (1, "", "schema_version", "08", "integer", None),
         (1, "Claim[1]", "_text", "t0", "string", None),
-        (1, "Claim[1]", "at", "2020-01-01T23:30:00.5-01:00", "timestamp", when("2020-01-02 00:30:00.5")),
+        (
+            1,
+            "Claim[1]",
+            "at",
+            "2020-01-01T23:30:00.5-01:00",
+            "timestamp",
+            when("2020-01-02 00:30:00.5"),
+        ),
         (1, "Claim[1]", "closed", "TRUE", "boolean", None),
         (1, "Claim[1]", "n", "-1", "string", None),
         (1, "Claim[1]", "owner", "o1", "string", None),
@@ -73,7 +80,10 @@ REPLACEMENTS = {
     "display_name": ("Ren|o1", "t0"),
     "code": ("o1", "open"),
     "simple": (SIMPLE, OPEN_KEY),
-    "full": (SIMPLE | {"type": "a.b.User", "public_id": "u:1", "ns": "urn:ar"}, OPEN_KEY | {"ns": "urn:ar"}),
+    "full": (
+        SIMPLE | {"type": "a.b.User", "public_id": "u:1", "ns": "urn:ar"},
+        OPEN_KEY | {"ns": "urn:ar"},
+    ),
 }
 
 
@@ -85,15 +95,22 @@ def test_codes_are_replaced_outside_their_definitions(spark, archives, output, s
         for name in ("original_records", "resolved_records")
     )
     _, claim, first_note, second_note, *rest = resolved["elements"]
-    found = [claim["attributes"][1]["value"], second_note["text"], first_note["attributes"][0]["value"]]
+    found = [
+        claim["attributes"][1]["value"],
+        second_note["text"],
+        first_note["attributes"][0]["value"],
+    ]
     entity, typekey = REPLACEMENTS[strategy]
     assert [json.loads(v) if v.startswith("{") else v for v in found] == [entity, entity, typekey]
     assert claim["text"] == "t0" and rest == original["elements"][4:]
-    assert (resolved["version"], resolved["entity_count"], resolved["typekey_count"]) == ("1.0r", 3, 1)
+    assert (resolved["entity_count"], resolved["typekey_count"]) == (3, 1)
+    assert (original["version"], resolved["version"]) == ("1.0", "1.0r")
 
 
 def test_documents_take_the_shape_of_all_records(spark, archives):
-    full, bare = (row["document"] for row in dicts(xml_nested_documents(spark, archives).sort("record_nbr")))
+    full, bare = (
+        row["document"] for row in dicts(xml_nested_documents(spark, archives).sort("record_nbr"))
+    )
     assert full["Claim"] == {
         "_ns": "urn:cc",
         "_text": "t0",
@@ -109,4 +126,8 @@ def test_documents_take_the_shape_of_all_records(spark, archives):
         ],
     }
     assert [entity["id"] for entity in full["referenced_entity"]] == ["o1", "o1", "t9"]
-    assert (bare["Claim"], bare["referenced_entity"], bare["schema_version"]) == (None, [], "9" * 20)
+    assert (bare["Claim"], bare["referenced_entity"], bare["schema_version"]) == (
+        None,
+        [],
+        "9" * 20,
+    )

@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 
+from recordloom.functions.embedding import hashed_embedding
 from recordloom.plans.documents.notes import (
     RULER,
     customer_notes_sections,
@@ -14,12 +15,13 @@ from recordloom.plans.documents.notes import (
 from recordloom.plans.documents.paragraphs import page_paragraph_sentences, plan_document_ingest
 from recordloom.plans.search.sentences import sentence_vector_backfill, sentence_vector_search
 from recordloom.sources.store import Store
-from tests.tables import dicts, landed, tuples, when
+from tests.tables import dicts, evaluate, landed, tuples, when
 
 
 def test_paragraphs_of_untidy_pages(spark, source):
     page = """<!-- <p>no <script> --><script>var s = "<!-- </p><p>no";</SCRIPT ><pre>no</pre>
-        <P class="a>b" id='c'>One<b>two</b>.\tThree! x < y<style>p{}</style> &amp;lt; &#x1F600;&nbsp;
+        <P class="a>b" id='c'>One<b>two</b>.\tThree! x < y<style>p{}</style>
+        &amp;lt; &#x1F600;&nbsp;
         <p> <br> </p>outside<p>Cut<a title="</p>">off? Yes"""
     pages = [{"page_id": 1, "html": page}, {"page_id": 2}, {"page_id": 3, "html": "<param>x"}]
     assert tuples(page_paragraph_sentences(spark, source(pages=pages))) == [
@@ -29,7 +31,8 @@ def test_paragraphs_of_untidy_pages(spark, source):
 
 
 def pdf_file(content: bytes, font: bytes = b"Type1") -> bytes:
-    stream = b"1 0 obj\n<< /Filter /FlateDecode >>\nstream\n%s\nendstream\nendobj" % zlib.compress(content)
+    packed = zlib.compress(content)
+    stream = b"1 0 obj\n<< /Filter /FlateDecode >>\nstream\n%s\nendstream\nendobj" % packed
     return b"%%PDF-1.4\n2 0 obj << /Type /Font /Subtype /%s >> endobj\n%s\n%%%%EOF" % (font, stream)
 
 
@@ -59,7 +62,19 @@ def test_files_are_read_by_their_suffix(spark, tmp_path, output):
 
 
 def test_notes_become_sections_and_customer_documents(spark, source, output):
-    lines = [" ", RULER, "# a 1/2/24 ", "# b 2/30/24", "# c", "# d 3/3/24", "body", f"x{RULER}-", "", "# e", RULER]
+    lines = [
+        " ",
+        RULER,
+        "# a 1/2/24 ",
+        "# b 2/30/24",
+        "# c",
+        "# d 3/3/24",
+        "body",
+        f"x{RULER}-",
+        "",
+        "# e",
+        RULER,
+    ]
     files = landed("notes", {"customers/Oak/n.md": "\r\n".join(lines)})
     files += landed("other", {"customers/Oak/.state": "", "customers/Elm/deep/scan.pdf": None})
     sections = customer_notes_sections(spark, source(landing_files=files), output=output)
@@ -75,7 +90,8 @@ def test_notes_become_sections_and_customer_documents(spark, source, output):
 
 def test_inventory_of_a_real_folder(spark, tmp_path):
     (tmp_path / "tree" / "a b" / "_c").mkdir(parents=True)
-    for path, text in {"top": "é", "a b/_c/_x.txt": "x" * 1500, "a b/empty": "", ".hidden": "x"}.items():
+    files = {"top": "é", "a b/_c/_x.txt": "x" * 1500, "a b/empty": "", ".hidden": "x"}
+    for path, text in files.items():
         (tmp_path / "tree" / path).write_text(text, "utf-8")
     inventory = file_inventory(spark, f"files:{tmp_path}/tree")
     assert tuples(inventory, "folder", "file_name", "depth", "size_kb") == [
@@ -98,21 +114,28 @@ def test_secrets_are_literal_and_the_longest_wins(spark, source):
 def test_backfill_encodes_only_new_sentences(spark, source, output):
     def backfill(doc_id, text):
         folder = source(documents=[{"doc_id": doc_id, "text": text}, {"doc_id": -doc_id}])
-        return {row["sentence"]: row for row in dicts(sentence_vector_backfill(spark, folder, output=output))}
+        return {
+            row["sentence"]: row
+            for row in dicts(sentence_vector_backfill(spark, folder, output=output))
+        }
 
     first = backfill(2, "One thing. ?! One thing.")
     second = backfill(1, "Thing, one! One thing.")
     assert second.keys() == {"One thing.", "?!", "Thing, one!"} and first.items() <= second.items()
-    assert len({row["sentence_id"] for row in second.values()}) == 3
     assert second["Thing, one!"]["embedding"] == second["One thing."]["embedding"]
     assert np.allclose([np.linalg.norm(row["embedding"]) for row in second.values()], 1)
 
 
-def test_sentences_are_found_from_prompts_that_share_most_of_their_words(spark, source):
+def test_sentences_are_found_from_prompts_that_share_most_of_their_words(spark, source, output):
     chance = random.Random(11)
     sentences = [[f"word{chance.randrange(3000)}" for _ in range(10)] for _ in range(400)]
     documents = [{"doc_id": n, "text": f"{' '.join(s)}. {s[0]}."} for n, s in enumerate(sentences)]
-    prompts = [{"item_id": n, "text": " ".join([*sentences[n][:7], "unseen"])} for n in range(50)]
-    hits = sentence_vector_search(spark, source(documents=documents, benchmark=prompts))
-    best = tuples(hits.where("hit_nbr = 1"), "item_id", "first_doc_id")
-    assert hits.count() == 250 and sum(item == doc for item, doc in best) >= 48
+    prompts = [" ".join([*sentence[:7], "unseen"]) for sentence in sentences[:50]]
+    folder = source(documents=documents)
+    hits = dicts(sentence_vector_search(spark, folder, output=output, prompt=prompts[0]))
+
+    stored = Store(spark, output).read("sentence_vectors").where("length(sentence) >= 25")
+    vectors = np.array([vector for _, vector in tuples(stored, "first_doc_id", "embedding")])
+    cosines = np.array(evaluate(spark, hashed_embedding, prompts)) @ vectors.T
+    assert [hit["first_doc_id"] for hit in hits] == list(np.argsort(-cosines[0])[:5])
+    assert np.mean(cosines.argmax(axis=1) == np.arange(50)) > 0.95

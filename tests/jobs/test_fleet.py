@@ -25,11 +25,15 @@ def readings(*rows: dict) -> list[dict]:
 
 def test_latest_records_options(spark, source):
     later = NOON + timedelta(hours=1)
-    rows = readings({"arrival_ts": later}, {}, {"ts": later}, {"device_id": "2"}, {"device_id": None})
+    rows = readings(
+        {"arrival_ts": later}, {}, {"ts": later}, {"device_id": "2"}, {"device_id": None}
+    )
     folder = source(telemetry=rows)
 
     def ids(**options):
-        return [n for (n,) in tuples(telemetry_latest_records(spark, folder, **options), "reading_id")]
+        return [
+            n for (n,) in tuples(telemetry_latest_records(spark, folder, **options), "reading_id")
+        ]
 
     assert ids() == [0, 2, 3]
     assert ids(limit=1) == [2, 3]
@@ -44,9 +48,8 @@ def test_latest_records_reads_only_what_it_needs(spark, tiny):
 
 def test_cleanup_reports_each_rule_and_has_nothing_left_to_do(spark, source, output):
     edge = NOON + timedelta(seconds=10_000, microseconds=999_999)
-    rows = readings(
-        {"ts": RESET}, {"server_ts": RESET}, {"server_ts": edge}, {"server_ts": edge + edge.resolution}, {}
-    )
+    gateway_times = [RESET, edge, edge + edge.resolution, None]
+    rows = readings({"ts": RESET}, *[{"server_ts": time} for time in gateway_times])
     cleaned = telemetry_cleanup(spark, source(telemetry=rows), output=output)
     assert tuples(cleaned, "reading_id", "time_diff") == [(1, 0), (2, 10_000), (4, None)]
     assert tuples(Store(spark, output).read("cleanup_report"), "readings") == [(1,)] * 3
@@ -54,7 +57,9 @@ def test_cleanup_reports_each_rule_and_has_nothing_left_to_do(spark, source, out
 
 
 def test_audit_of_nothing(spark, source):
-    assert tuples(telemetry_clock_audit(spark, source(telemetry=[]))) == [(0, 0, 0, 0, 0, None, 0, [])]
+    assert tuples(telemetry_clock_audit(spark, source(telemetry=[]))) == [
+        (0, 0, 0, 0, 0, None, 0, [])
+    ]
 
 
 def test_profile_counts_empty_objects_and_breaks_ties_to_even(spark, source):
@@ -74,8 +79,16 @@ def test_full_buckets_continue_in_segments(spark, source, output):
 
 def test_reach_is_close_and_ignores_repeats(spark, source):
     chance = random.Random(9)
-    heard = [("big", chance.choice([0, 1, 6, 7]), str(chance.randrange(20_000))) for _ in range(30_000)]
-    heard += [("small", 0, ""), ("small", 6, "x"), ("small", 7, "x"), (None, 0, "x"), ("none", 0, None)]
+    heard = [
+        ("big", chance.choice([0, 1, 6, 7]), str(chance.randrange(20_000))) for _ in range(30_000)
+    ]
+    heard += [
+        ("small", 0, ""),
+        ("small", 6, "x"),
+        ("small", 7, "x"),
+        (None, 0, "x"),
+        ("none", 0, None),
+    ]
     rows = readings(
         *[
             {"metadata": {"tenant_id": tenant}, "ts": NOON + timedelta(day), "device_id": device}
@@ -102,7 +115,12 @@ def test_a_second_state_refresh_changes_nothing(spark, tiny, tmp_path):
 
 
 def test_assigned_devices_are_written_to_the_assets(spark, source, output):
-    assets = [{"asset_id": "b"}, {"asset_id": "a"}, {"asset_id": "c", "device_id": "1"}, {"asset_id": "d"}]
+    assets = [
+        {"asset_id": "b"},
+        {"asset_id": "a"},
+        {"asset_id": "c", "device_id": "1"},
+        {"asset_id": "d"},
+    ]
     folder = source(assets=assets, telemetry=readings({}, {"device_id": "9"}, {"device_id": "10"}))
     asset_identifier_assignment(spark, folder, output=output)
     stored = tuples(Store(spark, output).read("assets"), "asset_id", "device_id")

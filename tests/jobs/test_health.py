@@ -37,7 +37,13 @@ def people(*rows: dict) -> list[dict]:
 
 def insert(seq: int, ns: str, key: str, document: dict | None) -> dict:
     text = json.dumps(document)
-    return {"seq": seq, "ns": ns, "operation_type": "insert", "document_key": key, "full_document": text}
+    return {
+        "seq": seq,
+        "ns": ns,
+        "operation_type": "insert",
+        "document_key": key,
+        "full_document": text,
+    }
 
 
 def test_shredding_and_nesting_give_the_tables_back(spark, source, tmp_path):
@@ -81,9 +87,13 @@ def test_payments_are_posted_once_and_the_rest_set_aside(spark, source, output):
         insert(3, "health.payments", "q", payment | {"claim_id": "unknown"}),
         insert(4, "health.payments", "r", None),
     ]
-    claims = [{"id": 1, "claim_id": "c", "patient_id": "m", "payments": [{"patient_paid_amount": 2}]}]
+    claims = [
+        {"id": 1, "claim_id": "c", "patient_id": "m", "payments": [{"patient_paid_amount": 2}]}
+    ]
     folder = source(claims=claims, change_events=events)
-    assert tuples(claim_payment_posting(spark, folder, output=output)) == [("c", "m", 1, 2, 7.0, 7.0)]
+    assert tuples(claim_payment_posting(spark, folder, output=output)) == [
+        ("c", "m", 1, 2, 7.0, 7.0)
+    ]
     again = claim_payment_posting(spark, f"store:{output}|{folder}", output=output)
     assert tuples(again) == [("c", "m", 0, 2, 7.0, 7.0)]
     unposted = tuples(Store(spark, output).read("unposted_payments"), "seq", "reason")
@@ -91,9 +101,13 @@ def test_payments_are_posted_once_and_the_rest_set_aside(spark, source, output):
 
 
 def test_offending_keys_are_written_and_empty_tables_reported(spark, source, output):
-    claims = [{"id": n, "claim_id": "c", "patient_id": patient} for n, patient in enumerate(["x", None])]
+    claims = [
+        {"id": n, "claim_id": "c", "patient_id": patient} for n, patient in enumerate(["x", None])
+    ]
     folder = source(claims=claims, claim_lines=[], claim_updates=[], members=[], providers=[])
-    report = {row[:2]: row[2:] for row in tuples(claim_integrity_report(spark, folder, output=output))}
+    report = {
+        row[:2]: row[2:] for row in tuples(claim_integrity_report(spark, folder, output=output))
+    }
     assert len(report) == 8 and report["repeated", "members.member_id"] == (0, 0, 0, 0)
     assert tuples(Store(spark, output).read("offending_keys")) == [
         ("orphan", "claims.patient_id", "x", 1),
@@ -113,7 +127,12 @@ def test_identity_follows_chains_but_not_blanks(spark, source):
     members = people(
         {"email": " A@mail.example"},
         {"email": "a@mail.example ", "phone": "+999 (12) 3", "birth_date": born},
-        {"phone": "999123", "birth_date": born, "first_name": "Zoë", "source_system": "rx_customers"},
+        {
+            "phone": "999123",
+            "birth_date": born,
+            "first_name": "Zoë",
+            "source_system": "rx_customers",
+        },
         {"first_name": " ZOË", "birth_date": born},
         {"member_id": "M-3"},
         {"first_name": "Zoe", "birth_date": born, "email": " ", "phone": "-"},
@@ -132,7 +151,9 @@ def test_sources_can_be_added_one_run_at_a_time(spark, tiny, output):
     assert tuples(stepwise) == tuples(party_single_view(spark, tiny))
 
     store, members = Store(spark, output), sample_rows("members")
-    copies = [copy for row in dicts(store.read("parties")) for copy in row["sources"].values() if copy]
+    copies = [
+        copy for row in dicts(store.read("parties")) for copy in row["sources"].values() if copy
+    ]
     assert all(copy in members for copy in copies)
     names = {(copy["first_name"], copy["last_name"]) for copy in copies}
     strangers = [row for row in members if (row["first_name"], row["last_name"]) not in names]
@@ -144,7 +165,9 @@ def test_promotions_build_on_the_stored_parties(spark, source, output):
     rx = {"first_name": "F0", "source_system": "rx_customers", "title": "Dr."}
     folder = source(members=people({"gender": "F"}, rx))
     party_field_promotion(spark, folder, output=output)
-    again = party_field_promotion(spark, folder, output=output, promotions={"rx_customers": ["gender"]})
+    again = party_field_promotion(
+        spark, folder, output=output, promotions={"rx_customers": ["gender"]}
+    )
     assert tuples(again, "gender", "party_version") == [(None, "1.2")]
     stored = Store(spark, output).read("parties").select("title", "sources.provider_info.gender")
     assert tuples(stored) == [("Dr.", "F")]
@@ -162,7 +185,9 @@ def test_backfill_goes_on_from_the_last_id(spark, source, output):
     def backfill(path, *products):
         lines = "\n".join(json.dumps({"product_id": product}) for product in products)
         folder = source(landing_files=landed("product", {path: lines}))
-        return tuples(product_version_backfill(spark, folder, output=output), "product_id", "row_id")
+        return tuples(
+            product_version_backfill(spark, folder, output=output), "product_id", "row_id"
+        )
 
     assert backfill("1", "c", "b", "c", None) == [("b", 1), ("c", 2)]
     assert backfill("2", "a", "b") == [("a", 3), ("b", 1), ("c", 2)]
@@ -184,7 +209,14 @@ def test_the_template_decides_the_tables(spark, source, output):
 
 def test_metric_types_become_columns(spark, source):
     pairs = [("steps", 1), ("steps", 2), ("heart rate", 60), ("category", 7), (None, 9)]
-    batch = {"data": [{"id": "a", "metrics": [{"type": t, "value": v} for t, v in pairs]}, {"id": "b"}]}
-    table = wellness_metric_table(spark, source(change_events=[insert(1, "wellness.batches", "k", batch)]))
+    batch = {
+        "data": [{"id": "a", "metrics": [{"type": t, "value": v} for t, v in pairs]}, {"id": "b"}]
+    }
+    table = wellness_metric_table(
+        spark, source(change_events=[insert(1, "wellness.batches", "k", batch)])
+    )
     assert table.columns[4:] == ["category_", "heart_rate", "steps"]
-    assert [(row[0], *row[4:]) for row in tuples(table)] == [("a", 7, 60, 2), ("b", None, None, None)]
+    assert [(row[0], *row[4:]) for row in tuples(table)] == [
+        ("a", 7, 60, 2),
+        ("b", None, None, None),
+    ]

@@ -30,7 +30,9 @@ def event(seq: int, operation: str, document=None, ns: str = "shop.raw") -> dict
 def test_a_late_write_corrects_the_log_but_revives_nothing(spark, source, tmp_path):
     def catch_up(*events):
         folder = source(change_events=list(events))
-        replica = change_replica_stream(spark, folder, output=str(tmp_path / "replica"), excluded=["x.y"])
+        replica = change_replica_stream(
+            spark, folder, output=str(tmp_path / "replica"), excluded=["x.y"]
+        )
         log = change_audit_log(spark, folder, output=str(tmp_path / "log"), excluded=["x.y"])
         return replica.count(), dict(tuples(log, "seq", "logged_document"))
 
@@ -44,13 +46,17 @@ def test_children_wait_for_their_parent(spark, source, output):
     plan = Assembly("shop.raw", "order_id", ["placed_at"], "items", "item_id", ["colour"])
 
     def catch_up(*events):
-        built = claim_cdc_assembly(spark, source(change_events=list(events)), output=output, plan=plan)
+        built = claim_cdc_assembly(
+            spark, source(change_events=list(events)), output=output, plan=plan
+        )
         return tuples(built), tuples(Store(spark, output).read("raw_records"), "seq", "processed")
 
     item = {"order_id": "o", "item_id": "i", "colour": "red"}
     assert catch_up(event(1, "insert", item)) == ([], [(1, False)])
     documents, marks = catch_up(event(2, "insert", {"order_id": "o", "placed_at": 1_000_001}))
-    assert documents == [("o", when("1970-01-01 00:00:01.000001"), [{"item_id": "i", "colour": "red"}])]
+    assert documents == [
+        ("o", when("1970-01-01 00:00:01.000001"), [{"item_id": "i", "colour": "red"}])
+    ]
     assert marks == [(1, True), (2, True)]
 
 
@@ -58,10 +64,16 @@ def test_dropped_files_are_loaded_once_and_put_away(spark, source, tmp_path, out
     # Awkward notes, made up for this test.
     notes = [' "a", b\\ ', "x\ny\r\nz\r", "é\t", '"', "\\", " ", "#", "null", "\n", "", None]
     rows = [
-        {"update_id": n, "claim_id": "c", "updated_at": when("2025-03-09 02:30:00.000001"), "notes": text}
+        {
+            "update_id": n,
+            "claim_id": "c",
+            "updated_at": when("2025-03-09 02:30:00.000001"),
+            "notes": text,
+        }
         for n, text in enumerate(notes)
     ]
-    updates, inbox = read_table(spark, source(claim_updates=rows), "claim_updates"), tmp_path / "in box"
+    updates = read_table(spark, source(claim_updates=rows), "claim_updates")
+    inbox = tmp_path / "in box"
 
     def drop(condition: str):
         updates.where(condition).write.mode("append").options(**LOSSLESS_CSV).csv(str(inbox))
@@ -81,7 +93,8 @@ def test_unusable_messages_are_quarantined_once(spark, source, output):
     text = '{"taxonomy_identifier":"a","_id":"1"}\n{"taxonomy_identifier":7}\n{"taxo\n'
     folder = source(landing_files=landed("comm_topic", {"f": text + '{"taxonomy_identifier":"a"}'}))
     comm_topic_ingest(spark, folder, output=output)
-    assert tuples(comm_topic_ingest(spark, folder, output=output), "message_key", "old_id") == [("a", "1")]
+    stored = comm_topic_ingest(spark, folder, output=output)
+    assert tuples(stored, "message_key", "old_id") == [("a", "1")]
     assert tuples(Store(spark, output).read("quarantine"), "line_nbr") == [(2,), (3,)]
 
 
@@ -96,7 +109,9 @@ def test_polling_loses_no_tie_and_repeats_nothing(spark, source, output):
     assert poll({"id": 0, "modified_at": NOON, "claim_id": "late"}) == list(range(10))
     assert poll() == list(range(10))
     store = Store(spark, output)
-    assert tuples(store.read("poll_log"), "cycle", "mark") == [(cycle, NOON) for cycle in (1, 2, 3, 4)]
+    assert tuples(store.read("poll_log"), "cycle", "mark") == [
+        (cycle, NOON) for cycle in (1, 2, 3, 4)
+    ]
     assert tuples(store.read("change_log").select("claims.claim_id").dropna()) == [("late",)]
 
 

@@ -25,9 +25,14 @@ def checks(request, spark, unbroadcast, data_dir, tmp_path_factory):
     for table in REQUIRED:
         write_table(rough, table, roughened(table))
     setups = {"sample": (spark, str(data_dir / "sf0.01")), "rough": (unbroadcast, str(rough))}
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(4)
-    yield {(p["tables"], p["name"]): pool.submit(check, *setups[p["tables"]], p["name"]) for p in selected}
+    yield {
+        (p["tables"], p["name"]): pool.submit(check, *setups[p["tables"]], p["name"])
+        for p in selected
+    }
     pool.shutdown(cancel_futures=True)
 
 

@@ -30,7 +30,9 @@ def test_file_updates_go_on_after_a_stop(spark, tiny, output, monkeypatch):
     monkeypatch.setattr(feeds, "apply_feeds", stop_in_second_step)
     with pytest.raises(RuntimeError, match="stopped"):
         feeds.card_file_update(spark, tiny, output=output, files_per_step=3)
-    files = sorted((f["file_path"],) for f in sample_rows("landing_files") if f["file_kind"] in feeds.LAYOUTS)
+    files = sorted(
+        (f["file_path"],) for f in sample_rows("landing_files") if f["file_kind"] in feeds.LAYOUTS
+    )
     done = tuples(Store(spark, output).read("applied_files"), "file_path")
     assert 0 < len(done) < len(files) and done == files[: len(done)]
 
@@ -44,38 +46,64 @@ def test_file_updates_go_on_after_a_stop(spark, tiny, output, monkeypatch):
 def test_bad_feed_lines_are_quarantined_with_their_text(spark, source, output):
     # Deliberately broken lines, made up for this test.
     good = "7,geo,1,2,0.5,2025-06-28 05:00:00"
-    bad = [good + ",", good[:-9], f" {good}", good.replace("06-28", "02-30"), good.replace("0.5", "NaN")]
+    bad = [
+        good + ",",
+        good[:-9],
+        f" {good}",
+        good.replace("06-28", "02-30"),
+        good.replace("0.5", "NaN"),
+    ]
     files = landed("sku_rank", {"f": "\r\n".join([good, "", *bad])})
     feeds.card_feed_load(spark, source(landing_files=files), output=output)
     store = Store(spark, output)
     assert tuples(store.read("quarantine"), "line_nbr", "line") == list(enumerate(bad, start=2))
-    assert tuples(store.read("sku_rank")) == [("f", 1, "7", "geo", 1, 2, 0.5, when("2025-06-28 05:00"))]
+    assert tuples(store.read("sku_rank")) == [
+        ("f", 1, "7", "geo", 1, 2, 0.5, when("2025-06-28 05:00"))
+    ]
 
 
 def test_profiles_are_replaced_or_inserted(spark, tiny, source, output):
     before = tuples(feeds.card_profile_merge(spark, tiny, output=output))
     cards = [{"card_nbr": before[0][0], "card_status": "closed"}, {"card_nbr": "new"}]
-    after = tuples(feeds.card_profile_merge(spark, source(cards=cards, landing_files=[]), output=output))
-    assert after == [(before[0][0], "closed", None, [], "1.1"), *before[1:], ("new", None, None, [], "1.1")]
+    after = tuples(
+        feeds.card_profile_merge(spark, source(cards=cards, landing_files=[]), output=output)
+    )
+    assert after == [
+        (before[0][0], "closed", None, [], "1.1"),
+        *before[1:],
+        ("new", None, None, [], "1.1"),
+    ]
 
 
 def test_the_export_gives_every_value_back(spark, source, output):
     ranks = [(' "a",\\\r\nb ', -1, None, 0.1 + 0.2, when("2025-03-09 02:30:00.000001")), None]
     ranks += [("", None, 2, math.inf, None), (None,) * 5]
-    cards = [{"card_nbr": number, "sku_ranks": ranks} for number in ("007", "9" * 18, "x", "1" * 19)]
+    cards = [
+        {"card_nbr": number, "sku_ranks": ranks} for number in ("007", "9" * 18, "x", "1" * 19)
+    ]
     folder = source(cards=cards)
     sku_rank_export(spark, folder, output=output)
     exported = sku_rank_export(spark, folder, output=output)
     assert assert_matches_sql(exported, sql_for(sku_rank_export), folder) == 6
-    assert tuples(Store(spark, output).read("export_log"), "chunk_nbr", "records") == [(0, 3), (19, 3)]
+    assert tuples(Store(spark, output).read("export_log"), "chunk_nbr", "records") == [
+        (0, 3),
+        (19, 3),
+    ]
 
 
 @pytest.mark.parametrize("products", [0, 7, 200])
 def test_default_shelves(spark, source, products):
-    catalog = "\n".join(["header", "x,no number", *[f"{n},old\n{n},name {n}" for n in range(products)]])
-    folder = source(cards=[{"card_nbr": "1"}, {"card_nbr": "2"}], landing_files=landed("catalog", {"c": catalog}))
+    catalog = "\n".join(
+        ["header", "x,no number", *[f"{n},old\n{n},name {n}" for n in range(products)]]
+    )
+    folder = source(
+        cards=[{"card_nbr": "1"}, {"card_nbr": "2"}],
+        landing_files=landed("catalog", {"c": catalog}),
+    )
     items, size = tuples(card_shelf_build(spark, folder)), min(products, 60)
-    assert {item[:3] for item in items} == {(f"SH-{c}-{n}", c, n) for c in "12" for n in range(size)}
+    assert {item[:3] for item in items} == {
+        (f"SH-{c}-{n}", c, n) for c in "12" for n in range(size)
+    }
     assert len({(card, sku) for _, card, _, sku, _ in items}) == len(items) == 2 * size
     assert all(name == f"name {sku}" for *_, sku, name in items)
     assert tuples(card_shelf_build(spark, folder)) == items
@@ -83,7 +111,12 @@ def test_default_shelves(spark, source, products):
 
 def test_sampled_cards_show_one_type_in_stored_order(spark, source):
     early, late = when("2025-06-01"), when("2025-06-02")
-    ranks = [("affinity", 9, 2, 0.5, late), ("geo", 5, 1, 0.5, None), None, ("affinity", 3, 1, 0.5, early)]
+    ranks = [
+        ("affinity", 9, 2, 0.5, late),
+        ("geo", 5, 1, 0.5, None),
+        None,
+        ("affinity", 3, 1, 0.5, early),
+    ]
     cards = [{"card_nbr": str(n), "sku_ranks": ranks if n % 2 else None} for n in range(50)]
     drawn = tuples(card_sample_recommendations(spark, source(cards=cards)))
     assert len({card for card, *_ in drawn}) == len(drawn) == 20
@@ -96,7 +129,9 @@ def test_the_affinity_model_predicts_held_out_scores_it_never_saw(spark, source,
     scores = {}
     for card in range(1500):
         taste = chance.uniform(-1, 1)
-        scores |= {(card, sku): 50 + 10 * taste * appeal[sku] for sku in [0, *chance.sample(range(40), 12)]}
+        scores |= {
+            (card, sku): 50 + 10 * taste * appeal[sku] for sku in [0, *chance.sample(range(40), 12)]
+        }
     scores[7000, 700] = 50.0
 
     # The stored scores of held-out pairs are nonsense, which would ruin a model that used them.
@@ -105,13 +140,15 @@ def test_the_affinity_model_predicts_held_out_scores_it_never_saw(spark, source,
         rank = {"sku_nbr": sku, "sku_rank_score": score if (card + sku) % 7 else 1e6}
         cards.setdefault(str(card), [None, {"sku_nbr": 1}]).append(rank)
     folder = source(cards=[{"card_nbr": card, "sku_ranks": ranks} for card, ranks in cards.items()])
-    found = {(int(c), s): p for c, s, _, p in tuples(sku_affinity_model(spark, folder, output=output))}
+    found = {
+        (int(c), s): p for c, s, _, p in tuples(sku_affinity_model(spark, folder, output=output))
+    }
 
     assert found.keys() == {pair for pair in scores if sum(pair) % 7 == 0}
     true = [scores[pair] for pair in found]
     assert math.dist(found.values(), true) < 0.5 * math.dist([50] * len(true), true)
     model = AffinityModel.load(Store(spark, output))
-    assert tuples(model.skus.where("shards > 1"), "sku_nbr") in ([], [(0,)])
+    assert tuples(model.skus.where("shards > 1"), "sku_nbr") == [(0,)]
     rescored = model.score(frame(spark, [("7", 0)], "card_nbr string, sku_nbr int"))
     assert tuples(rescored) == [("7", 0, found[7, 0])]
 
@@ -155,4 +192,6 @@ def test_alerts_carry_a_message(spark, source, output):
     ]
     options = {"output": output, "now": "2025-01-08 12:00", "min_size": 10, "min_growth": 0.4}
     collection_growth_alerts(spark, source(monitor_samples=samples), **options)
-    assert tuples(Store(spark, output).read("alerts"), "message") == [("db.a grew by 50.0% to 150 bytes",)]
+    assert tuples(Store(spark, output).read("alerts"), "message") == [
+        ("db.a grew by 50.0% to 150 bytes",)
+    ]

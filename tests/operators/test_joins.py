@@ -27,7 +27,9 @@ def test_hot_and_null_keys_reach_every_task(unbroadcast):
     session = unbroadcast.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    joined = lookup(*skewed(session), "key", spread_by="id").withColumn("task", F.spark_partition_id())
+    joined = lookup(*skewed(session), "key", spread_by="id").withColumn(
+        "task", F.spark_partition_id()
+    )
     for key in (7, None):
         tasks = [task for found, task in tuples(joined, "key", "task") if found == key]
         assert max(map(tasks.count, set(tasks))) < 0.7 * len(tasks)
@@ -56,14 +58,24 @@ def test_merging_in_steps_equals_merging_at_once(spark):
 
 def test_children_can_be_embedded_in_pages(spark):
     parents = frame(spark, [("big",), ("none",)], "key string")
-    children = frame(spark, [*[("big", n) for n in (4, 2, 5, 1, 3)], ("lost", 1)], "of string, n int")
-    paged = embed_many(parents, children, "ns", key="key", child_key="of", item="n", order="n", page_size=2)
-    assert tuples(paged) == [("big", 1, [1, 2]), ("big", 2, [3, 4]), ("big", 3, [5]), ("none", 1, [])]
+    children = frame(
+        spark, [*[("big", n) for n in (4, 2, 5, 1, 3)], ("lost", 1)], "of string, n int"
+    )
+    paged = embed_many(
+        parents, children, "ns", key="key", child_key="of", item="n", order="n", page_size=2
+    )
+    assert tuples(paged) == [
+        ("big", 1, [1, 2]),
+        ("big", 2, [3, 4]),
+        ("big", 3, [5]),
+        ("none", 1, []),
+    ]
 
 
 def test_shredding_reaches_every_level(spark):
     document = ("d", {"name": "o"}, [{"n": 1, "tags": ["x", None]}, None, {"n": 3, "tags": []}])
-    schema = "id string, owner struct<name: string>, parts array<struct<n: int, tags: array<string>>>"
+    parts = "array<struct<n: int, tags: array<string>>>"
+    schema = f"id string, owner struct<name: string>, parts {parts}"
     tables = shred(frame(spark, [document, ("e", None, None)], schema), "doc", F.col("id"))
     assert {name: tuples(rows) for name, rows in tables.items()} == {
         "doc": [("d", None, "d"), ("e", None, "e")],

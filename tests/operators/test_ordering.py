@@ -109,7 +109,9 @@ def test_trailing_average_includes_both_ends(rows, values):
     span = timedelta(minutes=33)
 
     def mean(key, time):
-        inside = known([row[3] for row in values if row[0] == key and time - span <= row[1] <= time])
+        inside = known(
+            [row[3] for row in values if row[0] == key and time - span <= row[1] <= time]
+        )
         return sum(inside) / len(inside) if inside else None
 
     smoothed = trailing_average(rows, "key", "time", "value", span, row_id="id", name="mean")

@@ -8,7 +8,7 @@ from recordloom.sources.store import Store
 from recordloom.sources.tables import read_table, stream_table
 from recordloom.sources.templates import schema_from_paths
 from recordloom.sources.topics import kafka_options
-from tests.tables import landed, tuples
+from tests.tables import landed, sample_rows, tuples
 
 
 def test_csv_records_may_span_lines(spark, source):
@@ -47,7 +47,7 @@ def test_a_store_can_be_the_source_of_the_next_job(spark, tiny, output):
     Store(spark, output).replace("claims", spark.range(2))
     chained = f"store:{output}|{tiny}"
     assert read_table(spark, chained, "claims").count() == 2
-    assert read_table(spark, chained, "members").count() == read_table(spark, tiny, "members").count()
+    assert read_table(spark, chained, "members").count() == len(sample_rows("members"))
 
 
 def test_tables_of_the_catalog(spark):

@@ -40,7 +40,10 @@ def test_increments_are_merged_and_consolidated(spark, output):
         rows = [("all", batch, 1), (f"only{batch}", batch, 1)]
         store.merge("t", frame(spark, rows, "key string, batch int, n bigint"), rule)
     table = Store(spark, output).read("t")
-    assert tuples(table) == [("all", batches - 1, batches), *[(f"only{b}", b, 1) for b in range(batches)]]
+    assert tuples(table) == [
+        ("all", batches - 1, batches),
+        *[(f"only{b}", b, 1) for b in range(batches)],
+    ]
     assert len({Path(file).parent for file in table.inputFiles()}) == 2
     wanted = frame(spark, [("all",)], "key string")
     assert tuples(store.read("t", matching=wanted)) == [("all", batches - 1, batches)]

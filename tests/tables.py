@@ -130,7 +130,9 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 def evaluate(spark: SparkSession, function, values: list, data_type: str = "string") -> list:
     """Apply a column function to each value."""
     rows = frame(spark, list(enumerate(values)), f"n int, value {data_type}").repartition(1)
-    return [row["result"] for row in dicts(rows.sort("n").select(function("value").alias("result")))]
+    return [
+        row["result"] for row in dicts(rows.sort("n").select(function("value").alias("result")))
+    ]
 
 
 def physical_plan(rows: DataFrame) -> str:

@@ -22,11 +22,24 @@ def test_every_job_is_listed_and_described(run):
 
 def test_running_a_job_and_looking_into_its_output(run, spark, tiny, output, tmp_path):
     saved = str(tmp_path / "result")
-    run("run", "comm_retention", "--source", tiny, "--output", output, "--set", "days=0", "--save", saved)
+    run(
+        "run",
+        "comm_retention",
+        "--source",
+        tiny,
+        "--output",
+        output,
+        "--set",
+        "days=0",
+        "--save",
+        saved,
+    )
     assert spark.read.parquet(saved).where("expired_rows > 0").count() > 0
     assert run("tables", output).split() == ["messages"]
     assert run("unused", output).split() == []
-    found = run("find", "claims", "--source", tiny, "--where", "claim_type=Dental", "--fields", "claim_type")
+    found = run(
+        "find", "claims", "--source", tiny, "--where", "claim_type=Dental", "--fields", "claim_type"
+    )
     assert "Dental" in found and "Medical" not in found
 
 
@@ -44,7 +57,11 @@ def test_settings_are_json_unless_the_option_is_text():
 
 @pytest.mark.parametrize(
     "arguments",
-    [["no_such_job"], ["claim_timeline", "--set", "spark=1"], ["claim_timeline", "--every", "1 second"]],
+    [
+        ["no_such_job"],
+        ["claim_timeline", "--set", "spark=1"],
+        ["claim_timeline", "--every", "1 second"],
+    ],
 )
 def test_mistakes_end_with_a_message(run, arguments):
     with pytest.raises(SystemExit, match="no job|no option"):
