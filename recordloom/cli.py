@@ -63,8 +63,9 @@ def _parser() -> argparse.ArgumentParser:
     look.add_argument("--where", default="", help="column=value pairs joined by &")
     look.add_argument("--fields", nargs="+", default=["*"], help="columns or dotted paths")
     look.add_argument("--order", nargs="+", default=[], help="columns, as NAME or NAME:desc")
-    look.add_argument("--skip", type=int, default=0)
-    look.add_argument("--rows", type=int, default=20)
+    look.add_argument("--skip", type=int, default=0, help="how many rows to leave out")
+    look.add_argument("--after", help="start after this value of the first order column")
+    look.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
     command("tables", _tables).add_argument("store")
     command("unused", _unused).add_argument("store")
@@ -113,7 +114,8 @@ def _run(parsed: argparse.Namespace) -> None:
 def _find(parsed: argparse.Namespace) -> None:
     """Print a page of the rows of a table."""
     table = read_table(build_session(), parsed.source, parsed.table)
-    page = find(table, parsed.where, parsed.fields, parsed.order, parsed.skip, parsed.rows)
+    paging = {"skip": parsed.skip, "limit": parsed.rows, "start_after": parsed.after}
+    page = find(table, parsed.where, parsed.fields, parsed.order, **paging)
     page.show(parsed.rows, truncate=60)
 
 

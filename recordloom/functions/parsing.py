@@ -11,7 +11,7 @@ from recordloom.functions.columns import ColumnOrName, column, or_zero
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
-_NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]{1,2})?"
+_NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _ISO_TIME = rf"\A({_DATE}T{_CLOCK}(?:\.[0-9]+)?)(?:Z|([+-])([01][0-9]|2[0-3]):?([0-5][0-9]))?\z"
 
 

@@ -32,14 +32,22 @@ def find(
     order: Sequence[str] = (),
     skip: int = 0,
     limit: int | None = None,
+    start_after: str | None = None,
 ) -> DataFrame:
-    """Some `fields` of a page of the rows that meet a query string. Order by `a` or `a:desc`."""
-    if skip and not (order and limit):
-        raise ValueError("skipping rows needs an order and a limit")
+    """Some `fields` of a page of the rows that meet a query string. Order by `a` or `a:desc`.
+
+    A page starts `skip` rows in. Deep pages are cheaper with `start_after`, the value that the
+    first order column had at the end of the page before.
+    """
+    if (skip or start_after is not None) and not (order and limit):
+        raise ValueError("a later page needs an order and a limit")
     found = rows.where(query_string_filter(query, rows.schema))
-    if order:
-        keys = (key.partition(":") for key in order)
-        found = found.orderBy(*[F.desc(name) if way == "desc" else name for name, _, way in keys])
+    keys = [(F.col(key.removesuffix(":desc")), key.endswith(":desc")) for key in order]
+    if start_after is not None:
+        first, descending = keys[0]
+        found = found.where(first < start_after if descending else first > start_after)
+    if keys:
+        found = found.orderBy(*[key.desc() if descending else key for key, descending in keys])
     page = found if limit is None else found.offset(skip).limit(limit)
     return page.select(*fields)
 

@@ -12,7 +12,7 @@ from recordloom.functions.text import next_version
 from recordloom.functions.times import Moment, at
 from recordloom.operators.execution import materialize
 from recordloom.operators.joins import lookup
-from recordloom.operators.ranking import top_per_key
+from recordloom.operators.ranking import last_per_key, top_per_key
 from recordloom.plans.entities import current
 from recordloom.plans.members.profiles import ADDRESS_FIELDS, addresses
 from recordloom.plans.periods import NOW
@@ -29,11 +29,11 @@ PROMOTED_FIELDS = {"claim_customers": ("is_active",), "rx_customers": ("title",
 CLAIM_LISTS = {"claim_customers": "medical_claims", "rx_customers": "rx_claims"}
 
 
-def seed_parties(members: DataFrame, now: Moment) -> DataFrame:
-    """Start a party from every record of the seed system."""
+def seed_parties(members: DataFrame, now: Moment, system: str = SEED_SYSTEM) -> DataFrame:
+    """Start a party from every record of one system."""
     record = F.struct(*members.columns)
-    copies = [F.when(F.lit(system == SEED_SYSTEM), record).alias(system) for system in SYSTEMS]
-    return members.where(F.col("source_system") == SEED_SYSTEM).select(
+    copies = [F.when(F.lit(name == system), record).alias(name) for name in SYSTEMS]
+    return members.where(F.col("source_system") == system).select(
         F.col("id").alias("party_id"),
         "first_name",
         "last_name",
@@ -43,7 +43,7 @@ def seed_parties(members: DataFrame, now: Moment) -> DataFrame:
         "email",
         addresses().alias("addresses"),
         F.struct(*copies).alias("sources"),
-        F.array(_history_entry(SEED_SYSTEM, "load", now)).alias("history"),
+        F.array(_history_entry(system, "load", now)).alias("history"),
         F.lit("1.0").alias("party_version"),
     )
 
@@ -75,6 +75,12 @@ def attach_sources(
     return attached.drop(*systems)
 
 
+def unmatched_records(parties: DataFrame, members: DataFrame, system: str) -> DataFrame:
+    """The records of a system whose name no party has."""
+    records = members.where(F.col("source_system") == system)
+    return lookup(records, parties.select(*NAME).distinct(), NAME, spread_by="id", how="left_anti")
+
+
 def promote(parties: DataFrame, system: str, fields: Sequence[str], now: Moment) -> DataFrame:
     """Copy fields, nulls included, from a source copy to the master record, as a new version.
 
@@ -106,12 +112,14 @@ def party_single_view(
     *,
     output: str | None = None,
     systems: str | Sequence[str] = SYSTEMS,
+    insert_unmatched: bool = False,
     now: Moment = NOW,
 ) -> DataFrame:
     """Merge the customers of several systems into `parties`, one master record per person.
 
     A run whose `systems` include the seed system starts afresh; any other adds to the stored
-    parties. Records that match no party are listed in `unmatched_<system>`.
+    parties. Records that match no party are listed in `unmatched_<system>`; with
+    `insert_unmatched`, the newest of each such name also starts a party of its own.
     """
     store, members = Store(spark, output), read_table(spark, source, "members")
     systems = name_list(systems)
@@ -120,11 +128,12 @@ def party_single_view(
     parties = seed_parties(members, now) if SEED_SYSTEM in systems else store.read("parties")
     attaching = [system for system in systems if system != SEED_SYSTEM]
 
-    tables = {"parties": attach_sources(parties, members, attaching, now)}
-    names = parties.select(*NAME).distinct()
-    unmatched = lookup(members, names, NAME, spread_by="id", how="left_anti")
+    tables = {}
     for system in attaching:
-        tables[f"unmatched_{system}"] = unmatched.where(F.col("source_system") == system)
+        strangers = tables[f"unmatched_{system}"] = unmatched_records(parties, members, system)
+        if insert_unmatched:
+            parties = parties.union(seed_parties(last_per_key(strangers, NAME, "id"), now, system))
+    tables["parties"] = attach_sources(parties, members, attaching, now)
     return store.replace_all(tables)["parties"].select(
         "party_id",
         "first_name",

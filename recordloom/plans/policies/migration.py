@@ -15,7 +15,7 @@ from recordloom.operators.joins import lookup
 from recordloom.operators.nesting import booleans_as_flags, shred
 from recordloom.operators.ordering import number_rows
 from recordloom.plans.periods import NOW
-from recordloom.sources.landing import json_records, landed_files, newest_records
+from recordloom.sources.landing import json_records, landed_files, landed_lines, newest_records
 from recordloom.sources.store import Store
 from recordloom.sources.templates import read_template
 
@@ -38,7 +38,7 @@ def newest_documents(
     spark: SparkSession, source: str, kind: str, schema: str | T.StructType
 ) -> DataFrame:
     """The last record of each `<kind>_id` in the files of that kind."""
-    return newest_records(json_records(landed_files(spark, source, kind), schema), f"{kind}_id")
+    return newest_records(json_records(landed_lines(spark, source, kind), schema), f"{kind}_id")
 
 
 def open_version(start: Moment) -> Column:
@@ -97,7 +97,7 @@ def product_version_backfill(
 ) -> DataFrame:
     """Append an open first version to `product_versions` for every product that has none yet."""
     store = Store(spark, output)
-    records = json_records(landed_files(spark, source, "product"), "product_id string")
+    records = json_records(landed_lines(spark, source, "product"), "product_id string")
     products = records.select("product_id").dropna().distinct()
     last_id = 0
     if store.has("product_versions"):

@@ -9,12 +9,13 @@ from recordloom.functions.arrays import length_of, or_empty
 from recordloom.functions.columns import floor_to, or_zero
 from recordloom.functions.times import Moment, at
 from recordloom.operators.execution import materialize, parts_for, union_all
+from recordloom.operators.joins import lookup
 from recordloom.operators.merging import MergeRule
 from recordloom.operators.nesting import embed_many
 from recordloom.operators.ordering import consecutive_parts
 from recordloom.operators.ranking import first_per_key
 from recordloom.plans.periods import NOW
-from recordloom.sources.landing import FILE_ORDER, delimited_records, landed_files, newest_records
+from recordloom.sources.landing import FILE_ORDER, delimited_records, landed_lines, newest_records
 from recordloom.sources.store import Store
 from recordloom.sources.tables import read_table
 
@@ -53,19 +54,15 @@ RANK_FIELDS = list(LAYOUTS["sku_rank"])[1:]
 SEGMENT_FIELDS = list(LAYOUTS["market_segment"])[1:]
 
 
-def feed_lines(files: DataFrame) -> DataFrame:
+def feed_lines(spark: SparkSession, source: str) -> DataFrame:
     """All lines of the feed files, with one struct column per layout that is set if they fit it."""
-    return union_all(
-        delimited_records(files.where(F.col("file_kind") == kind), layout).withColumnRenamed(
-            "record", kind
-        )
-        for kind, layout in LAYOUTS.items()
-    )
+    return delimited_records(landed_lines(spark, source, *LAYOUTS), LAYOUTS)
 
 
 def valid_lines(lines: DataFrame, kind: str) -> DataFrame:
     """The lines that fit one layout, with its fields as columns."""
-    return lines.where(F.col(kind).isNotNull()).select(*FILE_ORDER, f"{kind}.*")
+    fitting = lines.where((F.col("file_kind") == kind) & F.isnotnull(kind))
+    return fitting.select(*FILE_ORDER, f"{kind}.*")
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:
@@ -114,7 +111,7 @@ def apply_feeds(cards: DataFrame, lines: DataFrame, now: Moment) -> DataFrame:
 @job
 def card_feed_load(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Load the feed files into `sku_rank` and `market_segment`, bad lines into `quarantine`."""
-    lines = materialize(feed_lines(landed_files(spark, source, *LAYOUTS)))
+    lines = materialize(feed_lines(spark, source))
     tables = {kind: valid_lines(lines, kind) for kind in LAYOUTS}
     written = Store(spark, output).replace_all({**tables, "quarantine": invalid_lines(lines)})
     return union_all(written.values()).select(
@@ -134,7 +131,7 @@ def card_feed_load(spark: SparkSession, source: str, *, output: str | None = Non
 @job
 def card_profile_merge(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Merge cards with their fed segments and ranks into `card_profiles`, replacing older ones."""
-    lines = feed_lines(landed_files(spark, source, *LAYOUTS))
+    lines = feed_lines(spark, source)
     segment = F.struct("market_cd", "seg_id", "home_store_nbr", "tgt_geo_mkt_cd")
     segments = newest_records(valid_lines(lines, "market_segment"), "card_nbr").select(
         "card_nbr", segment.alias("market_segment")
@@ -161,30 +158,32 @@ def card_file_update(
     *,
     output: str | None = None,
     now: Moment = NOW,
-    files_per_step: int | None = None,
+    lines_per_step: int | None = None,
 ) -> DataFrame:
     """Apply the feed files that are not yet in `applied_files` to the stored `cards`.
 
     Each step commits its cards, its `quarantine` and its progress together, so a stopped run goes
-    on where it was. By default all waiting files are one step.
+    on where it was. A step takes whole files, and by default all that are waiting.
     """
-    store, files = Store(spark, output), landed_files(spark, source, *LAYOUTS)
+    store, waiting = Store(spark, output), landed_lines(spark, source, *LAYOUTS)
     if store.has("applied_files"):
-        files = files.join(store.read("applied_files"), "file_path", "left_anti")
+        applied = store.read("applied_files")
+        waiting = lookup(waiting, applied, "file_path", spread_by="line_nbr", how="left_anti")
         cards = store.read("cards")
     else:
         stamps = {"ranks_added": F.lit(0), "updated_at": F.lit(None).cast("timestamp_ntz")}
         cards = read_table(spark, source, "cards").withColumns(stamps)
 
-    steps = [files]
-    if files_per_step:
-        steps = consecutive_parts(files, "file_path", parts_for(files.count(), files_per_step))
+    steps = [waiting]
+    if lines_per_step:
+        steps = consecutive_parts(waiting, "file_path", parts_for(waiting.count(), lines_per_step))
     for step in steps:
-        lines = materialize(feed_lines(step))
+        lines = materialize(delimited_records(step, LAYOUTS))
+        progress = lines.groupBy("file_path").agg(F.count("*").alias("lines"))
         with store.transaction():
             cards = store.replace("cards", apply_feeds(cards, lines, now))
             store.append("quarantine", invalid_lines(lines))
-            store.append("applied_files", step.select("file_path", at(now).alias("applied_at")))
+            store.append("applied_files", progress.withColumn("applied_at", at(now)))
     return cards.select(
         "card_nbr",
         "market_segment.market_cd",
@@ -199,7 +198,7 @@ def card_file_update(
 def card_range_fanout(spark: SparkSession, source: str, *, width: int = 1_000_000) -> DataFrame:
     """Size a card merge per range of card numbers. Its rows are multiplied out, not made."""
     per_card = (
-        feed_lines(landed_files(spark, source, *LAYOUTS))
+        feed_lines(spark, source)
         .groupBy(F.coalesce("sku_rank.card_nbr", "market_segment.card_nbr").alias("card_nbr"))
         .agg(F.count("market_segment").alias("segments"), F.count("sku_rank").alias("ranks"))
     )

@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 
 from recordloom.functions.json import parse_object
 from recordloom.functions.times import from_epoch_micros
-from recordloom.operators.execution import spread, with_costly_column
+from recordloom.operators.execution import materialize, spread, with_costly_column
+from recordloom.operators.ordering import number_rows
 from recordloom.operators.ranking import last_per_key
 from recordloom.session import prepare
 from recordloom.sources.filesystem import Folder, glob_literal
@@ -45,7 +46,7 @@ LOSSLESS_CSV = {
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)'
 _CSV_RECORD = rf"({_CSV_FIELD}(?:,{_CSV_FIELD})*+)(?:\r?\n|\z)"
 
-FieldParser = Callable[[Column], Column]
+FieldLayout = Mapping[str, Callable[[Column], Column]]
 
 
 def landed_files(spark: SparkSession, source: str, *kinds: str) -> DataFrame:
@@ -60,36 +61,39 @@ def landed_files(spark: SparkSession, source: str, *kinds: str) -> DataFrame:
     return files.where(F.col("file_kind").isin(*kinds)) if kinds else files
 
 
+def landed_lines(spark: SparkSession, source: str, *kinds: str) -> DataFrame:
+    """The non-empty lines of files: `file_path, file_kind`, `line_nbr` from 1, and `line`.
+
+    Files in a real folder are read in splits, so they can be of any size.
+    """
+    if not source.startswith(FOLDER_SOURCE):
+        return _numbered_pieces(landed_files(spark, source, *kinds), F.split("file_text", r"\r?\n"))
+    # The id counts up within a split, but is only stable once it has been written.
+    lines = materialize(
+        _scan_folder(spark, source.removeprefix(FOLDER_SOURCE), "text")
+        .where(F.col("file_kind").isin(*kinds) & (F.col("value") != ""))
+        .withColumn("line_id", F.monotonically_increasing_id())
+    )
+    numbered = number_rows(lines, "file_path", ["split_start", "line_id"], "n")
+    return numbered.selectExpr("file_path", "file_kind", "int(n) AS line_nbr", "value AS line")
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Walk a folder tree. Besides the usual columns, each file has its binary `content`.
+    """The files of a folder tree. Besides the usual columns, each has its binary `content`.
 
     Files are opened only if their text or content is used, and a filter on path or kind skips
     them unopened. `file_text` is null unless a file is UTF-8. As everywhere in Spark, empty files
     and names that start with `.` or `_` are not listed.
     """
-    root = Folder(spark, folder).qualified_path().rstrip("/")
-    found = prepare(spark).read.format("binaryFile").option("recursiveFileLookup", "true")
-    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    path = F.substr(location, F.lit(len(root) + 2))
-    kind = F.coalesce(
-        F.nullif(F.regexp_extract(path, r"\Afeeds/([^/]+)/", 1), F.lit("")),
-        *[F.when(path.rlike(pattern), kind) for kind, pattern in KIND_BY_PATH.items()],
-        F.lit("other"),
-    )
-    return found.load(glob_literal(folder)).select(
-        path.alias("file_path"),
-        kind.alias("file_kind"),
+    return _scan_folder(spark, folder, "binaryFile").select(
+        "file_path",
+        "file_kind",
         from_epoch_micros(F.unix_micros("modificationTime")).alias("modified_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
         "content",
     )
 
 
-def text_lines(files: DataFrame) -> DataFrame:
-    """The non-empty lines: `file_path`, `line_nbr` from 1, and `line` without its LF or CRLF."""
-    return _numbered_pieces(files, F.split("file_text", r"\r?\n"))
-
-
 def csv_records(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The records of CSV files with a header, as the declared text `fields`; empty ones are null.
 
@@ -103,28 +107,29 @@ def csv_records(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
-def json_records(files: DataFrame, schema: str | T.StructType) -> DataFrame:
-    """The well-formed objects of JSON-lines files, with the fields of the declared schema."""
-    parsed = with_costly_column(text_lines(files), "record", parse_object("line", schema))
+def json_records(lines: DataFrame, schema: str | T.StructType) -> DataFrame:
+    """The lines that are well-formed JSON objects, with the fields of the declared schema."""
+    parsed = with_costly_column(lines, "record", parse_object("line", schema))
     return parsed.where("record IS NOT NULL").select(*FILE_ORDER, "record.*")
 
 
-def delimited_records(files: DataFrame, layout: Mapping[str, FieldParser]) -> DataFrame:
-    """The lines of headerless comma-separated files, each with its typed `record`.
+def delimited_records(lines: DataFrame, layouts: Mapping[str, FieldLayout]) -> DataFrame:
+    """Add to headerless comma-separated lines one typed struct column per kind of file.
 
-    The layout names the fields in order, each with a parser that gives null for a bad value.
-    `record` is null unless the line has that many fields and all of them are good.
+    A layout names its fields in order, each with a parser that gives null for a bad value. The
+    struct is null unless the line is of that kind, has that many fields, and all of them are good.
     """
-    lines = with_costly_column(text_lines(files), "pieces", F.split("line", ","))
-    values = [
-        parse(F.get("pieces", index)).alias(name)
-        for index, (name, parse) in enumerate(layout.items())
-    ]
-    checks = [f"size(pieces) = {len(layout)}", *[f"parsed.`{name}` IS NOT NULL" for name in layout]]
-    record = F.when(F.expr(" AND ".join(checks)), F.col("parsed"))
-    return with_costly_column(lines, "parsed", F.struct(*values)).select(
-        *FILE_ORDER, "line", record.alias("record")
-    )
+    records = with_costly_column(lines, "pieces", F.split("line", ","))
+    for kind, layout in layouts.items():
+        values = [
+            parse(F.get("pieces", index)).alias(name)
+            for index, (name, parse) in enumerate(layout.items())
+        ]
+        fits = (F.col("file_kind") == kind) & (F.size("pieces") == len(layout))
+        all_good = F.expr(" AND ".join(f"`{kind}`.`{name}` IS NOT NULL" for name in layout))
+        records = with_costly_column(records, kind, F.when(fits, F.struct(*values)))
+        records = records.withColumn(kind, F.when(all_good, F.col(kind)))
+    return records.drop("pieces")
 
 
 def newest_records(records: DataFrame, key: str) -> DataFrame:
@@ -132,9 +137,23 @@ def newest_records(records: DataFrame, key: str) -> DataFrame:
     return last_per_key(records.where(F.col(key).isNotNull()), key, FILE_ORDER).drop(*FILE_ORDER)
 
 
-def _numbered_pieces(files: DataFrame, pieces: Column) -> DataFrame:
-    return (
-        spread(files.select("file_path", "file_text"))
-        .select("file_path", F.posexplode(F.array_remove(pieces, "")).alias("index", "line"))
-        .selectExpr("file_path", "index + 1 AS line_nbr", "line")
+def _scan_folder(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
+    """Scan a tree, adding each row's relative `file_path`, `file_kind` and `split_start`."""
+    root = Folder(spark, folder).qualified_path().rstrip("/")
+    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    path = F.substr(location, F.lit(len(root) + 2))
+    kind = F.coalesce(
+        F.nullif(F.regexp_extract(path, r"\Afeeds/([^/]+)/", 1), F.lit("")),
+        *[F.when(path.rlike(pattern), kind) for kind, pattern in KIND_BY_PATH.items()],
+        F.lit("other"),
+    )
+    reader = prepare(spark).read.format(file_format).option("recursiveFileLookup", "true")
+    return reader.load(glob_literal(folder)).withColumns(
+        {"file_path": path, "file_kind": kind, "split_start": F.col("_metadata.file_block_start")}
     )
+
+
+def _numbered_pieces(files: DataFrame, pieces: Column) -> DataFrame:
+    numbered = F.posexplode(F.array_remove(pieces, "")).alias("index", "line")
+    lines = files.select("file_path", "file_kind", numbered)
+    return spread(lines.selectExpr("file_path", "file_kind", "index + 1 AS line_nbr", "line"))

@@ -8,8 +8,9 @@ from recordloom.functions import parsing
 from recordloom.functions.arrays import length_of
 from recordloom.functions.json import parse_object
 from recordloom.operators.execution import cached, with_costly_column
+from recordloom.operators.joins import lookup
 from recordloom.operators.merging import MergeRule
-from recordloom.sources.landing import FILE_ORDER, landed_files, text_lines
+from recordloom.sources.landing import FILE_ORDER, landed_lines
 from recordloom.sources.store import Store
 from recordloom.sources.topics import publish, subscribe
 from recordloom.streaming.runner import CATCH_UP, Pace, run_stream
@@ -21,13 +22,14 @@ MESSAGE_SCHEMA = """
 FIRST_MESSAGE = MergeRule(["message_key"], order=FILE_ORDER, keep_first=True)
 
 
-def publish_new_files(store: Store, files: DataFrame, topic: str) -> None:
-    """Publish each line of the files not yet in `published_files`, keyed by where it stood."""
+def publish_new_files(store: Store, lines: DataFrame, topic: str) -> None:
+    """Publish the lines of files that are not yet in `published_files`, keyed by their place."""
     if store.has("published_files"):
-        files = files.join(store.read("published_files"), "file_path", "left_anti")
+        published = store.read("published_files")
+        lines = lookup(lines, published, "file_path", spread_by="line_nbr", how="left_anti")
     origin = F.to_json(F.struct(*FILE_ORDER)).alias("key")
-    publish(text_lines(files).select(origin, F.col("line").alias("value")), topic)
-    store.append("published_files", files.select("file_path"))
+    publish(lines.select(origin, F.col("line").alias("value")), topic)
+    store.append("published_files", lines.where("line_nbr = 1").select("file_path"))
 
 
 def consume_messages(store: Store, topic: str, pace: Pace = CATCH_UP) -> None:
@@ -74,7 +76,7 @@ def comm_topic_ingest(
     """
     store = Store(spark, output)
     topic = topic or f"{store.path}/topic"
-    publish_new_files(store, landed_files(spark, source, "comm_topic"), topic)
+    publish_new_files(store, landed_lines(spark, source, "comm_topic"), topic)
     consume_messages(store, topic, pace)
     counted = store.read("messages").withColumn("distribution_count", length_of("distribution"))
     return counted.drop("distribution", *FILE_ORDER)

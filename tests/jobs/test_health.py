@@ -161,6 +161,16 @@ def test_sources_can_be_added_one_run_at_a_time(spark, tiny, output):
     assert_same_rows(dicts(unmatched), strangers)
 
 
+def test_unmatched_records_can_start_parties(spark, source):
+    systems = ["claim_customers", "claim_customers", "rx_customers"]
+    members = people({}, *[{"first_name": "New", "source_system": system} for system in systems])
+    parties = party_single_view(spark, source(members=members), insert_unmatched=True)
+    assert tuples(parties, "party_id", "claim_source_id", "rx_source_id", "history_sources") == [
+        (0, None, None, ["provider_info"]),
+        (2, 2, 3, ["claim_customers", "rx_customers"]),
+    ]
+
+
 def test_promotions_build_on_the_stored_parties(spark, source, output):
     rx = {"first_name": "F0", "source_system": "rx_customers", "title": "Dr."}
     folder = source(members=people({"gender": "F"}, rx))

@@ -29,7 +29,7 @@ def test_file_updates_go_on_after_a_stop(spark, tiny, output, monkeypatch):
 
     monkeypatch.setattr(feeds, "apply_feeds", stop_in_second_step)
     with pytest.raises(RuntimeError, match="stopped"):
-        feeds.card_file_update(spark, tiny, output=output, files_per_step=3)
+        feeds.card_file_update(spark, tiny, output=output, lines_per_step=100)
     files = sorted(
         (f["file_path"],) for f in sample_rows("landing_files") if f["file_kind"] in feeds.LAYOUTS
     )

@@ -88,6 +88,7 @@ def test_shredding_reaches_every_level(spark):
 def test_find_filters_orders_and_pages(spark):
     rows = spark.range(10).selectExpr("id", "struct(if(id < 6, 'a b', NULL) AS kind) AS meta")
     assert tuples(find(rows, "meta.kind=a+b", ["id"], ["id:desc"], skip=1, limit=2)) == [(3,), (4,)]
+    assert tuples(find(rows, "", ["id"], ["id"], limit=2, start_after="7")) == [(8,), (9,)]
     assert tuples(find(rows, "id=01&id=7.0&id=x&id=2.5", ["id"])) == [(1,), (7,)]
     assert find(rows, "meta.kind=' OR '1'='1").count() == 0
     for query in ("missing=1", "meta=1", "id"):

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from recordloom.session import CHECKPOINT_SETTING, scratch_folder
-from recordloom.sources.landing import csv_records, landed_files, text_lines
+from recordloom.sources.landing import csv_records, landed_files, landed_lines
 from recordloom.sources.store import Store
 from recordloom.sources.tables import read_table, stream_table
 from recordloom.sources.templates import schema_from_paths
@@ -39,10 +39,19 @@ def test_a_real_folder_reads_like_the_table(spark, tmp_path):
         ("customers/Café 100%/x_notes.md", "notes", "é"),
         ("feeds/sku_rank/1.csv", "sku_rank", "a\r\n\nb"),
     ]
-    lines = text_lines(landed_files(spark, f"files:{root}", "sku_rank"))
+    lines = landed_lines(spark, f"files:{root}", "sku_rank")
     assert tuples(lines, "line_nbr", "line") == [(1, "a"), (2, "b")]
 
 
+def test_a_large_file_is_read_in_splits_and_numbered_in_order(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    (tmp_path / "feeds" / "policy").mkdir(parents=True)
+    (tmp_path / "feeds" / "policy" / "f").write_text("\n\n".join(map(str, range(1, 3000))))
+    lines = landed_lines(session, f"files:{tmp_path}", "policy")
+    assert tuples(lines, "line_nbr", "line") == [(n, str(n)) for n in range(1, 3000)]
+
+
 def test_a_store_can_be_the_source_of_the_next_job(spark, tiny, output):
     Store(spark, output).replace("claims", spark.range(2))
     chained = f"store:{output}|{tiny}"
