@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recordloom.functions.columns import ColumnOrName, Names, bind, column, name_list
+from recordloom.functions.columns import ColumnOrName, Names, bind, column, holds, name_list
 
 
 def or_empty(array: ColumnOrName) -> Column:
@@ -31,20 +31,22 @@ def ordered_list(item: ColumnOrName, order: Names) -> Column:
 
 def labels_that_hold(conditions: Mapping[str, Column]) -> Column:
     """The labels whose condition is true, in the order given."""
-    labels = [F.when(condition, label) for label, condition in conditions.items()]
-    return F.array_compact(F.array(*labels).cast("array<string>"))
+    none = F.array().cast("array<string>")
+    picks = [F.when(met, F.lit([label])).otherwise(none) for label, met in conditions.items()]
+    return F.concat(none, *picks)
 
 
 def last_per_name(entries: Column, name: str) -> Column:
     """Of the struct elements that agree in the non-null field `name`, keep only the last."""
 
-    def keep_last(all_entries: Column) -> Column:
-        names = all_entries[name]
-        count = F.size(names)
-        unrepeated = F.filter(
-            all_entries,
-            lambda entry, index: ~F.array_contains(F.slice(names, index + 2, count), entry[name]),
+    def ends_of_runs(by_name: Column) -> Column:
+        ends = F.filter(
+            by_name, lambda tag, at: ~holds(tag["name"] == F.get(by_name, at + 1)["name"])
         )
-        return F.when(F.size(F.array_distinct(names)) == count, all_entries).otherwise(unrepeated)
+        return F.sort_array(ends["index"])
+
+    def keep_last(stored: Column) -> Column:
+        tags = F.transform(stored[name], lambda n, at: F.struct(n.alias("name"), at.alias("index")))
+        return F.transform(bind(F.sort_array(tags), ends_of_runs), lambda at: F.get(stored, at))
 
     return bind(entries, keep_last)

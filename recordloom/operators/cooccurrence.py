@@ -6,12 +6,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordloom.operators.execution import parts_for
+from recordloom.operators.execution import parts_for, with_costly_column
 from recordloom.operators.ranking import top_per_key
 from recordloom.session import shuffle_width
 
-# How many basket entries one task reads while counting.
+# How many basket entries one task reads while counting, and the most that one basket is taken to
+# add to that for each of its items.
 WORK_PER_BLOCK = 20_000_000
+_WORK_PER_BASKET = 2_000
 
 
 def top_companions(
@@ -27,9 +29,9 @@ def top_companions(
     in memory and emits only the winners. An item too popular for one block is counted a share of
     its baskets at a time, and those counts are added up.
     """
-    baskets = baskets.where(F.size("items") > 1)
-    work = F.size("items").cast("bigint")
-    total = baskets.agg(F.sum(work * work)).first()[0] or 0
+    baskets = with_costly_column(baskets, "items", F.sort_array("items")).where("size(items) > 1")
+    work = F.least(F.size("items"), F.lit(_WORK_PER_BASKET)).cast("bigint")
+    total = baskets.agg(F.sum(work * F.size("items"))).first()[0] or 0
     blocks = max(shuffle_width(baskets.sparkSession), parts_for(total, work_per_block))
     loads = baskets.select(F.explode("items").alias("item"), work.alias("work")).groupBy("item")
     # Fewer than `blocks` items can each have more than a block's share of the work.
@@ -64,11 +66,29 @@ def _count_block(block: pa.Table, limit: int, popular: frozenset[int]) -> pa.Tab
     items, starts = np.unique(owners[by_owner], return_index=True)
     baskets_of = np.split(pc.list_parent_indices(owned).to_numpy()[by_owner], starts[1:])
 
-    found = []
+    found, lengths = [], baskets.value_lengths().to_numpy()
     for item, holding in zip(items, baskets_of):
-        others = baskets.take(holding).flatten().to_numpy()
-        companions, shared = np.unique(others[others != item], return_counts=True)
-        best = np.argsort(-shared, kind="stable")[: None if item in popular else limit]
-        found.append((np.full(len(best), item), companions[best], shared[best]))
+        longest = holding[lengths[holding].argmax()]
+        others = baskets.take(holding[holding != longest]).flatten().to_numpy()
+        keep = None if item in popular else limit
+        companions, shared = _companions(item, baskets[longest].values.to_numpy(), others, keep)
+        found.append((np.full(len(shared), item), companions, shared))
     columns = [np.concatenate(column) for column in zip(*found)]
     return pa.table(columns, names=["item", "companion", "shared"])
+
+
+def _companions(
+    item: int, longest: np.ndarray, others: np.ndarray, keep: int | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best `keep` companions, or all, from an item's sorted longest basket and its others.
+
+    Of the items found only in the longest basket just the least can win, so the rest of it is
+    searched and not read. One huge basket thus costs each of its items next to nothing.
+    """
+    head = len(longest) if keep is None else keep + 1
+    read = np.concatenate([others, longest[:head]])
+    companions, shared = np.unique(read[read != item], return_counts=True)
+    places = np.minimum(np.searchsorted(longest, companions), len(longest) - 1)
+    shared += (places >= head) & (longest[places] == companions)
+    best = np.argsort(-shared, kind="stable")[:keep]
+    return companions[best], shared[best]

@@ -31,15 +31,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def spread(rows: DataFrame) -> DataFrame:
     """Share a small input among the cores before costly per-row work such as parsing.
 
-    A file with a single row group gives the scan a single task. Inputs that split by themselves,
-    as all large ones do, are returned without a shuffle.
+    A file with a single row group, or one long file cut into lines, would leave that work to a
+    single task. Inputs that are large or already well shared are returned without a shuffle.
     """
     size = estimated_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _TASK_BYTES)
     if tasks < 2 or size > _LARGE_BYTES:
         return rows
-    if size > _SMALL_BYTES and 2 * rows.select(F.spark_partition_id()).distinct().count() > tasks:
-        return rows
+    if size > _SMALL_BYTES:
+        loads = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        if loads.selectExpr(f"max(count) <= 2 * sum(count) / {tasks}").first()[0]:
+            return rows
     return rows.repartition(tasks)
 
 

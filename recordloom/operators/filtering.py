@@ -1,13 +1,15 @@
 """Filters and pages asked for from outside, as values and never as SQL text."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from urllib.parse import parse_qs
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordloom.functions.arrays import labels_that_hold
+
 
 def query_string_filter(query: str, schema: T.StructType) -> Column:
     """The condition of a URL query such as `a=1&b.c=x`: every named column equals its value.
@@ -52,11 +54,9 @@ def find(
     return page.select(*fields)
 
 
-def with_matches(rows: DataFrame, name: str, requests: dict[str, Column]) -> DataFrame:
+def with_matches(rows: DataFrame, name: str, requests: Mapping[str, Column]) -> DataFrame:
     """Answer several requests in one scan: a row is repeated for each that it matches."""
-    labels = [F.when(condition, label) for label, condition in requests.items()]
-    answered = rows.withColumn(name, F.explode(F.array(*labels).cast("array<string>")))
-    return answered.where(F.col(name).isNotNull())
+    return rows.withColumn(name, F.explode(labels_that_hold(requests)))
 
 
 def _type_at(data_type: T.DataType, path: Sequence[str]) -> T.DataType:

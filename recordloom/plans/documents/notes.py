@@ -11,7 +11,7 @@ from recordloom.functions.arrays import ordered_list
 from recordloom.functions.columns import or_zero
 from recordloom.functions.text import any_literal, slashed_date, strip
 from recordloom.functions.times import interval
-from recordloom.operators.execution import union_all, with_costly_column
+from recordloom.operators.execution import spread, union_all, with_costly_column
 from recordloom.operators.nesting import with_page_numbers
 from recordloom.sources.landing import FOLDER_SOURCE, landed_files
 from recordloom.sources.listing import walk_folder
@@ -49,7 +49,7 @@ def note_sections(files: DataFrame) -> DataFrame:
     dates = F.array_compact(F.transform(header_lines, lambda line: slashed_date(line)))
     last_day = F.try_element_at(dates, F.lit(-1)).cast("timestamp_ntz")
     return (
-        with_costly_column(sections, "header", header.otherwise(""))
+        with_costly_column(spread(sections), "header", header.otherwise(""))
         .select(
             "file_path",
             "section_nbr",

@@ -8,20 +8,34 @@ from pyspark.sql import functions as F
 from recordloom.catalog import job
 from recordloom.functions.columns import holds
 from recordloom.functions.times import Moment, at, interval, time_text
+from recordloom.operators.execution import collect_at_most, union_all
 from recordloom.operators.merging import MergeRule
 from recordloom.operators.ordering import consecutive_parts
 from recordloom.plans.periods import NOW
-from recordloom.sources.store import Layout, Store
+from recordloom.sources.store import Store
 from recordloom.sources.tables import read_table
 
-_VIEW_RULE = MergeRule(["view", "doc_type", "taxonomy_identifier"], order=["message_id"])
-_FOLDER_PER_VIEW = Layout(partition_by=["view"])
+MAX_DOC_TYPES = 100
+NEWEST_VERSION = MergeRule(["taxonomy_identifier"], order=["message_id"])
 
 
-def refresh_views(store: Store, messages: DataFrame) -> None:
-    """Merge messages into `non_medicaid`, whose partition `view` is one table per `doc_type`."""
-    named = messages.withColumn("view", F.concat(F.lit("vw_"), "doc_type"))
-    store.merge("non_medicaid", named, _VIEW_RULE, _FOLDER_PER_VIEW)
+def view_name(doc_type: str) -> str:
+    """The stored view of one type of message."""
+    return f"vw_{doc_type}"
+
+
+def stored_views(store: Store, like: DataFrame) -> DataFrame:
+    """The rows of all stored views; before the first refresh, none of the shape of `like`."""
+    names = [name for name in store.tables() if name.startswith(view_name(""))]
+    return union_all([like.limit(0), *map(store.read, names)])
+
+
+def refresh_views(store: Store, messages: DataFrame, refreshes: int = 1) -> None:
+    """Merge messages into the view of their `doc_type`, in load order and in a few commits."""
+    found = collect_at_most(messages.select("doc_type").distinct(), MAX_DOC_TYPES, "message types")
+    for part in consecutive_parts(messages, "message_id", refreshes):
+        by_view = {view_name(kind): part.where(F.col("doc_type") == kind) for (kind,) in found}
+        store.merge_all(by_view, NEWEST_VERSION)
 
 
 @job
@@ -33,7 +47,7 @@ def comm_non_medicaid_view(
     refreshes: int = 3,
     view: str = "non_medicaid_messages",
 ) -> DataFrame:
-    """Bring the stored summary and detail views of messages that are not Medicaid up to date.
+    """Bring the stored views `vw_<doc_type>` of messages that are not Medicaid up to date.
 
     Only messages loaded since the last run are merged, in a few refreshes that each commit on
     their own. The filter itself is offered as a temporary view.
@@ -41,13 +55,11 @@ def comm_non_medicaid_view(
     waiting = read_table(spark, source, "comm_messages").where("is_medicaid = 'N'")
     waiting.createOrReplaceTempView(view)
     store = Store(spark, output)
-    if store.has("non_medicaid"):
-        merged_up_to = store.read("non_medicaid").agg(F.max("message_id")).first()[0]
-        if merged_up_to is not None:
-            waiting = waiting.where(F.col("message_id") > merged_up_to)
-    for messages in consecutive_parts(waiting, "message_id", refreshes) or [waiting]:
-        refresh_views(store, messages)
-    return store.read("non_medicaid").select(
+    merged_up_to = stored_views(store, waiting).agg(F.max("message_id")).first()[0]
+    if merged_up_to is not None:
+        waiting = waiting.where(F.col("message_id") > merged_up_to)
+    refresh_views(store, waiting, refreshes)
+    return stored_views(store, waiting).select(
         "doc_type",
         "taxonomy_identifier",
         "message_id",

@@ -10,6 +10,7 @@ from recordloom.functions import parsing
 from recordloom.functions.columns import translate_code
 from recordloom.functions.text import collection_name
 from recordloom.functions.times import Moment, at, interval, strictly_between
+from recordloom.operators.execution import spread
 from recordloom.operators.nesting import member_rows
 from recordloom.operators.timeseries import with_deltas
 from recordloom.plans.periods import NOW
@@ -112,7 +113,8 @@ def collection_size_comparison(
 def index_size_rows(spark: SparkSession, source: str) -> DataFrame:
     """Unfold the index sizes of each collection sample into one row per index."""
     size = F.when(F.col("field_type") == "number", parsing.integer("field_value", "bigint"))
-    return member_rows(samples_of(spark, source, "collection"), "index_sizes").select(
+    samples = samples_of(spark, source, "collection").select("sample_id", "ns", "ts", "index_sizes")
+    return member_rows(spread(samples), "index_sizes").select(
         "sample_id", F.col("field_name").alias("index_name"), "ns", "ts", size.alias("index_size")
     )
 

@@ -179,11 +179,10 @@ def card_file_update(
         steps = consecutive_parts(waiting, "file_path", parts_for(waiting.count(), lines_per_step))
     for step in steps:
         lines = materialize(delimited_records(step, LAYOUTS))
-        progress = lines.groupBy("file_path").agg(F.count("*").alias("lines"))
+        progress = lines.where("line_nbr = 1").select("file_path", at(now).alias("applied_at"))
         with store.transaction():
             cards = store.replace("cards", apply_feeds(cards, lines, now))
-            store.append("quarantine", invalid_lines(lines))
-            store.append("applied_files", progress.withColumn("applied_at", at(now)))
+            store.append_all({"quarantine": invalid_lines(lines), "applied_files": progress})
     return cards.select(
         "card_nbr",
         "market_segment.market_cd",

@@ -10,9 +10,10 @@ A store has one writer at a time and any number of readers.
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -40,6 +41,7 @@ class Layout(NamedTuple):
 
 
 PARQUET = Layout()
+Tables = Mapping[str, DataFrame]
 
 
 class Store:
@@ -82,28 +84,29 @@ class Store:
             self._tables[name] = self._describe(rows, layout, None, [self._write(rows, layout, 0)])
         return self.read(name)
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace independent tables in one commit, writing them side by side."""
-        with self.transaction(), ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self.replace), name, rows)
-                for name, rows in tables.items()
-            }
-            return {name: write.result() for name, write in writes.items()}
-
-    def append(self, name: str, rows: DataFrame, layout: Layout = PARQUET) -> DataFrame:
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table. Returns the added rows as written."""
-        return self._add(name, rows, layout, None)
+        return self._add(name, rows, None)
 
-    def merge(
-        self, name: str, rows: DataFrame, rule: MergeRule, layout: Layout = PARQUET
-    ) -> DataFrame:
+    def merge(self, name: str, rows: DataFrame, rule: MergeRule) -> DataFrame:
         """Upsert rows by the rule's key. Returns the increment as written.
 
         Only the increment is written, so the cost follows the batch and not the table. Reading
         applies the rule across increments.
         """
-        return self._add(name, merge_rows(rule, rows), layout, rule)
+        return self._add(name, merge_rows(rule, rows), rule)
+
+    def replace_all(self, tables: Tables) -> Tables:
+        """`replace` several independent tables in one commit, writing them side by side."""
+        return self._side_by_side(self.replace, tables)
+
+    def append_all(self, tables: Tables) -> Tables:
+        """`append` to several independent tables in one commit, writing them side by side."""
+        return self._side_by_side(self.append, tables)
+
+    def merge_all(self, tables: Tables, rule: MergeRule) -> Tables:
+        """`merge` into several independent tables in one commit, writing them side by side."""
+        return self._side_by_side(partial(self.merge, rule=rule), tables)
 
     @contextmanager
     def transaction(self, batch_id: int | None = None) -> Iterator[None]:
@@ -140,13 +143,21 @@ class Store:
         empty = {"version": 0, "last_batch": -1, "tables": {}}
         self._manifest = json.loads(self._manifests.read_text(newest)) if newest else empty
 
-    def _add(self, name: str, rows: DataFrame, layout: Layout, rule: MergeRule | None) -> DataFrame:
-        folders = []
+    def _side_by_side(self, write: Callable[[str, DataFrame], DataFrame], tables: Tables) -> Tables:
+        with self.transaction(), ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+            started = {
+                name: pool.submit(inheritable_thread_target(self.spark)(write), name, rows)
+                for name, rows in tables.items()
+            }
+            return {name: future.result() for name, future in started.items()}
+
+    def _add(self, name: str, rows: DataFrame, rule: MergeRule | None) -> DataFrame:
+        folders, layout = [], PARQUET
         if self.has(name):
             stored = T.StructType.fromJson(self._tables[name]["schema"]).simpleString()
             if stored != rows.schema.simpleString():
                 raise ValueError(f"table {name} holds {stored}, not {rows.schema.simpleString()}")
-            folders = self._tables[name]["folders"]
+            folders, layout = self._tables[name]["folders"], Layout(**self._tables[name]["layout"])
         with self.transaction():
             increment = self._write(rows, layout, 1)
             table = self._tables[name] = self._describe(rows, layout, rule, [*folders, increment])

@@ -148,8 +148,8 @@ def claim_notice_suppression(
     def notify(batch: DataFrame) -> None:
         decided = decide_notices(batch, current(spark, source, "members"))
         notices = first_deliveries(store, "notice_log", decided, "update_id")
-        for outcome in ("sent", "suppressed"):
-            store.append(outcome, notices.where(F.col("outcome") == outcome))
+        sent = F.col("outcome") == "sent"
+        store.append_all({"sent": notices.where(sent), "suppressed": notices.where(~sent)})
 
     updates = stream_table(spark, source, "claim_updates", NOTICE_SCHEMA, pace.files_per_batch)
     run_stream(updates, store, notify, pace)
