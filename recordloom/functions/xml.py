@@ -1,10 +1,14 @@
-"""XML records of any shape, as a flat array of their elements.
+"""XML records of any shape.
 
 `from_xml` needs a schema and forgets order, positions and namespaces, so a small helper lists the
-elements instead. Everything else is done to that list with Spark's own functions.
+elements instead, as a flat array for Spark's own functions to work on.
 """
 
-from collections import Counter
+import json
+from collections import defaultdict
+from dataclasses import dataclass, field
+from datetime import UTC, datetime
+from functools import cached_property
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -14,9 +18,10 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from recordloom.functions import parsing
-from recordloom.functions.columns import ColumnOrName, column
+from recordloom.functions.columns import ColumnOrName, column, column_names
 
 TEXT_FIELD = "_text"
+NAMESPACE_FIELD = "_ns"
 
 _ATTRIBUTE = T.StructType().add("name", "string").add("value", "string")
 ELEMENTS = T.ArrayType(
@@ -29,6 +34,34 @@ ELEMENTS = T.ArrayType(
     .add("children", T.ArrayType(T.IntegerType()))
 )
 _ARROW_ELEMENTS = to_arrow_type(ELEMENTS)
+_SPARK_TYPES = {
+    "boolean": T.BooleanType(),
+    "integer": T.LongType(),
+    "timestamp": T.TimestampNTZType(),
+    "string": T.StringType(),
+}
+
+
+@dataclass
+class Shape:
+    """What the elements at one path hold: each field's `value_type`, and each child tag's shape."""
+
+    repeats: bool = False
+    fields: dict[str, str] = field(default_factory=dict)
+    children: dict[str, "Shape"] = field(default_factory=dict)
+
+    @cached_property
+    def columns(self) -> list[str]:
+        """The names in the struct of such an element."""
+        return column_names([NAMESPACE_FIELD, *self.fields, *self.children])
+
+    def struct_type(self) -> T.StructType:
+        """The type of such an element; a child tag that ever repeats is an array."""
+        types = [T.StringType(), *[_SPARK_TYPES[kind] for kind in self.fields.values()]]
+        for child in self.children.values():
+            inner = child.struct_type()
+            types.append(T.ArrayType(inner) if child.repeats else inner)
+        return T.StructType(list(map(T.StructField, self.columns, types)))
 
 
 def elements_of(record: ColumnOrName) -> Column:
@@ -38,7 +71,7 @@ def elements_of(record: ColumnOrName) -> Column:
     what stands before the first child, trimmed, or null if that is blank. `children` holds
     positions in the array, from 0.
     """
-    return F.arrow_udf(_parse_all, ELEMENTS)(record)
+    return F.arrow_udf(_list_all, ELEMENTS)(record)
 
 
 def fields_of(element: Column) -> Column:
@@ -68,25 +101,70 @@ def value_type(name: ColumnOrName, value: ColumnOrName) -> Column:
     )
 
 
-def _parse_all(records: pa.Array) -> pa.Array:
-    return pa.array(map(_list_elements, records.to_pylist()), _ARROW_ELEMENTS)
+def as_document(record: ColumnOrName, shape: Shape) -> Column:
+    """A record as a struct of a shape that fits it; null unless it is well-formed."""
+
+    def convert(records: pa.Array) -> pa.Array:
+        roots = map(_root, records.to_pylist())
+        texts = [None if root is None else json.dumps(_nest(root, shape)) for root in roots]
+        return pa.array(texts, pa.string())
 
+    return F.from_json(F.arrow_udf(convert, "string")(record), shape.struct_type())
 
-def _list_elements(record: str | None) -> list[tuple] | None:
+
+def _root(record: str | None) -> ElementTree.Element | None:
     try:
-        nodes = list(ElementTree.fromstring(record or "").iter())
+        return ElementTree.fromstring(record or "")
     except ElementTree.ParseError:
         return None
-    position = {node: index for index, node in enumerate(nodes)}
-    paths, listed = {nodes[0]: ""}, []
-    for node in nodes:
-        seen = Counter() if len(node) else None
+
+
+def _local_name(name: str) -> str:
+    return name.rpartition("}")[2]
+
+
+def _namespace(node: ElementTree.Element) -> str | None:
+    return node.tag.rpartition("}")[0][1:] or None
+
+
+def _text(node: ElementTree.Element) -> str | None:
+    return (node.text or "").strip() or None
+
+
+def _list_all(records: pa.Array) -> pa.Array:
+    roots = map(_root, records.to_pylist())
+    return pa.array([None if root is None else _list(root) for root in roots], _ARROW_ELEMENTS)
+
+
+def _list(root: ElementTree.Element) -> list[tuple]:
+    position = {node: index for index, node in enumerate(root.iter())}
+    paths, listed = {root: ""}, []
+    for node in position:
+        seen = defaultdict(int)
         for child in node:
-            child_name = child.tag.rpartition("}")[2]
-            seen[child_name] += 1
-            paths[child] = f"{paths[node]}/{child_name}[{seen[child_name]}]"
-        namespace, _, name = node.tag.rpartition("}")
-        attributes = [(key.rpartition("}")[2], value) for key, value in node.items()]
-        text, children = (node.text or "").strip() or None, [position[child] for child in node]
-        listed.append((paths[node][1:], name, namespace[1:] or None, text, attributes, children))
+            name = _local_name(child.tag)
+            seen[name] += 1
+            paths[child] = f"{paths[node]}/{name}[{seen[name]}]"
+        attributes = [(_local_name(name), value) for name, value in node.items()]
+        content = (_text(node), attributes, [position[child] for child in node])
+        listed.append((paths[node][1:], _local_name(node.tag), _namespace(node), *content))
     return listed
+
+
+def _nest(node: ElementTree.Element, shape: Shape) -> dict:
+    texts = {_local_name(name).replace("-", "_"): value for name, value in node.items()}
+    texts[TEXT_FIELD] = _text(node)
+    values = [_namespace(node), *[_typed(texts.get(n), kind) for n, kind in shape.fields.items()]]
+    for tag, inner in shape.children.items():
+        found = [_nest(child, inner) for child in node if _local_name(child.tag) == tag]
+        values.append(found if inner.repeats else next(iter(found), None))
+    return dict(zip(shape.columns, values))
+
+
+def _typed(text: str | None, kind: str) -> str | bool | int | None:
+    if text is None or kind == "string":
+        return text
+    if kind == "timestamp":
+        time = datetime.fromisoformat(text)
+        return (time.astimezone(UTC) if time.tzinfo else time).replace(tzinfo=None).isoformat()
+    return int(text) if kind == "integer" else text.lower() == "true"

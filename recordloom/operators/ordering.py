@@ -17,12 +17,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordloom.functions.columns import ColumnOrName, Names, name_list, or_zero
+from recordloom.functions.columns import ColumnOrName, Names, bind, name_list, or_zero
 from recordloom.operators.execution import sample_about
 from recordloom.session import shuffle_width
 
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 16
+# The cuts become part of the plan, which has to stay small however wide the shuffle is.
+_MOST_SLICES = 8_192
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -136,23 +138,27 @@ def _run(rows: DataFrame, key: Names, order: Names, scans: Mapping[str, _Scan])
             {name: scan.within_slice(scan.window(groups, order)) for name, scan in scans.items()}
         )
 
-    slice_number = _slice_number(rows, keys, order)
-    if slice_number is None:
+    group, place = F.xxhash64(*keys) if keys else F.lit(0), F.struct(*keys, *order)
+    large_groups, cuts = _find_cuts(rows, group, place, always=not keys)
+    if not cuts:
         return scan_within(rows, keys)
 
-    sliced, is_cut = rows.withColumn("_slice", slice_number), F.col("_slice") > 0
+    is_large = group.isin(large_groups)
+    sliced = rows.withColumn("_slice", F.when(is_large, _cuts_below(rows, cuts, place)))
     summaries = (
-        sliced.where(is_cut)
+        sliced.where(is_large)
         .groupBy(*keys, "_slice")
         .agg(*[scan.summary.alias(name) for name, scan in scans.items()])
     )
+    # Spark warns about a window without any key, though this one has only the summaries to sort.
+    same_group = keys or [F.isnull("_slice")]
     carried = [
-        scan.across_slices(name, scan.window([*keys, is_cut], ["_slice"])).alias(name)
+        scan.across_slices(name, scan.window(same_group, ["_slice"])).alias(name)
         for name, scan in scans.items()
     ]
     # As a struct, keys with nulls find each other too.
     part = F.struct(*keys, "_slice").alias("_part")
-    # One row per slice: a small multiple of the shuffle width, whatever the size of the data.
+    # One row per slice, so a few thousand at most whatever the size of the data.
     carries = F.broadcast(summaries.select(part, F.struct(*carried).alias("_carry")))
     totals = {
         name: scan.combine(F.col(name), F.col("_carry")[name]) for name, scan in scans.items()
@@ -166,20 +172,19 @@ def _run(rows: DataFrame, key: Names, order: Names, scans: Mapping[str, _Scan])
     )
 
 
-def _slice_number(rows: DataFrame, keys: list[str], order: list[str]) -> Column | None:
-    """Rises through a large group and is 0 in all others; None if no group is large."""
-    group, place = F.xxhash64(*keys) if keys else F.lit(0), F.struct(*keys, *order)
-    sample = _sorted_sample(rows, group, place, _SLICES_PER_TASK * shuffle_width(rows.sparkSession))
-
+def _find_cuts(
+    rows: DataFrame, group: Column, place: Column, always: bool
+) -> tuple[list[int], list[str]]:
+    """The groups that fill more than a slice, and the sorted places at which to cut them."""
+    slices = min(_SLICES_PER_TASK * shuffle_width(rows.sparkSession), _MOST_SLICES)
+    sample = _sorted_sample(rows, group, place, slices)
     large_groups, cuts = [], []
     for group_hash, members in groupby(sample, key=lambda drawn: drawn[0]):
         picks = [place_text for _, place_text in members][::_SAMPLES_PER_SLICE]
-        if len(picks) > 1 or not keys:
+        if len(picks) > 1 or always:
             large_groups.append(group_hash)
             cuts += picks
-    if not cuts:
-        return None
-    return F.when(group.isin(large_groups), _cuts_below(rows, cuts, place) + 1).otherwise(0)
+    return large_groups, cuts
 
 
 def _sorted_sample(
@@ -200,9 +205,12 @@ def _literal_array(rows: DataFrame, texts: list[str], like: Column) -> Column:
 def _cuts_below(rows: DataFrame, cuts: list[str], place: Column) -> Column:
     """How many of the sorted cuts lie below a row's place, by binary search."""
     literal = _literal_array(rows, cuts, place)
-    steps = [1 << bit for bit in reversed(range(max(len(cuts), 1).bit_length()))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda below, step: below + or_zero(F.when(F.get(literal, below + step - 1) < place, step)),
-    )
+    steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+
+    def search(own: Column) -> Column:
+        def advance(below: Column, step: Column) -> Column:
+            return F.when(F.get(literal, below + step - 1) < own, below + step).otherwise(below)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    return bind(place, search)

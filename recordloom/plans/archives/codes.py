@@ -1,6 +1,6 @@
 """The short codes in archive records: `o12` for an entity, `t3` for a type key.
 
-Every record defines its own codes, so they are resolved inside its row, without a shuffle.
+Every record defines its own codes, so they are replaced inside its row, without a shuffle.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,24 +70,19 @@ def replace_codes(records: DataFrame, strategy: str) -> DataFrame:
 
 def code_uses(records: DataFrame) -> DataFrame:
     """Per record and `ref_code`: how often it is used, and what the record defines it as."""
-    values = F.transform(
-        F.filter("elements", _uses_codes),
-        lambda element: F.array_append(element["attributes"]["value"], _leaf_text(element)),
+    element, code, definition = F.col("element"), F.col("ref_code"), F.col("definition")
+    values = F.array_append(element["attributes"]["value"], _leaf_text(element))
+    used = (
+        records.select(*RECORD_KEY, F.explode("elements").alias("element"))
+        .where(_uses_codes(element))
+        .select(*RECORD_KEY, F.explode(values).alias("ref_code"))
+        .where(parsing.matching(code, _CODE).isNotNull())
+        .groupBy(*RECORD_KEY, "ref_code")
+        .agg(F.count("*").cast("int").alias("uses"))
     )
-    codes = F.filter(F.flatten(values), lambda value: parsing.matching(value, _CODE).isNotNull())
-
-    def tally(used: Column) -> Column:
-        return F.transform(
-            F.array_distinct(used),
-            lambda code: F.struct(
-                code.alias("ref_code"),
-                (F.size(used) - F.size(F.array_remove(used, code))).alias("uses"),
-                F.try_element_at("definitions", code).alias("definition"),
-            ),
-        )
-
-    code, definition = F.col("ref_code"), F.col("definition")
-    return records.select(*RECORD_KEY, F.inline(bind(codes, tally))).select(
+    # The size estimate of exploded rows is far too low, so the join must not go by it.
+    defined = records.select(*RECORD_KEY, F.explode("definitions").alias("ref_code", "definition"))
+    return used.join(defined.hint("merge"), [*RECORD_KEY, "ref_code"], "left").select(
         *RECORD_KEY,
         "ref_code",
         "uses",

@@ -1,38 +1,20 @@
 """Archive records as nested, typed columns, in a shape inferred from all of them."""
 
-from collections import defaultdict
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.catalog import job
-from recordloom.functions import parsing, xml
-from recordloom.functions.columns import bind, column_names
-from recordloom.operators.execution import collect_at_most, materialize
-from recordloom.plans.archives.records import RECORD_KEY, valid_records
+from recordloom.functions import xml
+from recordloom.operators.execution import collect_at_most, with_costly_column
+from recordloom.plans.archives.records import RECORD_KEY, parse_records, split_records
+from recordloom.sources.landing import landed_files
 from recordloom.sources.store import Store
 
 MAX_COLUMNS = 10_000
-NAMESPACE_FIELD = "_ns"
-
-_CONVERSIONS = {
-    "boolean": lambda text: text.cast("boolean"),
-    "integer": lambda text: text.cast("bigint"),
-    "timestamp": parsing.iso_instant,
-    "string": lambda text: text,
-}
-
-
-class Shape(NamedTuple):
-    """By tag path: the type of each field, and for each child tag whether it ever repeats."""
 
-    fields: dict[str, dict[str, str]]
-    children: dict[str, dict[str, bool]]
 
-
-def infer_shape(records: DataFrame) -> Shape:
-    """Find the shape that fits every record. A field whose values differ in type is a string."""
+def infer_shape(records: DataFrame) -> xml.Shape:
+    """Find the shape that fits all parsed records. A field of mixed types is a string."""
     too_long = (F.col("type") == "integer") & F.col("value").try_cast("bigint").isNull()
     observed = (
         records.select(F.explode("elements").alias("element"))
@@ -47,39 +29,15 @@ def infer_shape(records: DataFrame) -> Shape:
         .agg(F.max("repeats"), F.collect_set(F.when(too_long, "string").otherwise(F.col("type"))))
         .orderBy("tags", "name")
     )
-    shape = Shape(defaultdict(dict), defaultdict(dict))
+    root = xml.Shape()
     for tags, name, repeats, types in collect_at_most(observed, MAX_COLUMNS, "distinct XML fields"):
+        shape = root
+        for tag in filter(None, tags.split("/")):
+            shape = shape.children.setdefault(tag, xml.Shape())
+        shape.repeats |= repeats
         if name is not None:
-            shape.fields[tags][name] = types[0] if len(types) == 1 else "string"
-        if tags:
-            parent, _, tag = tags.rpartition("/")
-            shape.children[parent][tag] = repeats or shape.children[parent].get(tag, False)
-    return shape
-
-
-def as_document(element: Column, shape: Shape, tags: str = "") -> Column:
-    """The struct for one of a record's `elements`, which stands at the tag path `tags`."""
-
-    def field(pairs: Column, name: str, value_type: str) -> Column:
-        text = F.get(F.filter(pairs, lambda pair: pair["name"] == name), 0)["value"]
-        return bind(text, _CONVERSIONS[value_type])
-
-    def child(tag: str, repeats: bool) -> Column:
-        below = F.transform(element["children"], lambda index: F.get("elements", index))
-        documents = F.transform(
-            F.filter(below, lambda node: node["name"] == tag),
-            lambda node: as_document(node, shape, f"{tags}/{tag}".lstrip("/")),
-        )
-        return documents if repeats else F.get(documents, 0)
-
-    def assemble(pairs: Column) -> Column:
-        members = [(NAMESPACE_FIELD, element["namespace"])]
-        members += [(name, field(pairs, name, kind)) for name, kind in shape.fields[tags].items()]
-        members += [(tag, child(tag, repeats)) for tag, repeats in shape.children[tags].items()]
-        names = column_names([name for name, _ in members])
-        return F.struct(*[value.alias(name) for name, (_, value) in zip(names, members)])
-
-    return bind(xml.fields_of(element), assemble)
+            shape.fields[name] = types[0] if len(types) == 1 else "string"
+    return root
 
 
 @job
@@ -87,8 +45,9 @@ def xml_nested_documents(
     spark: SparkSession, source: str, *, output: str | None = None
 ) -> DataFrame:
     """Write `archive_documents`: tags as structs, repeated tags as arrays, attributes typed."""
-    records = materialize(valid_records(spark, source).drop("source_xml"))
-    shape = infer_shape(records)
-    document = bind(F.get("elements", 0), lambda root: as_document(root, shape))
-    documents = records.select(*RECORD_KEY, document.alias("document"))
-    return Store(spark, output).replace("archive_documents", documents)
+    records = split_records(landed_files(spark, source, "archive"))
+    document = xml.as_document("source_xml", infer_shape(parse_records(records)))
+    documents = with_costly_column(records, "document", document).where("document IS NOT NULL")
+    return Store(spark, output).replace(
+        "archive_documents", documents.select(*RECORD_KEY, "document")
+    )

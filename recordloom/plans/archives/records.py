@@ -18,16 +18,21 @@ SQL_TAIL = r"'\s*,\s*\d+\s*,\s*'[^']*'"
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """Every record with its `source_xml`, and its `elements`, which are null if it is malformed."""
+    """Every record of every file, with its `record_nbr` and `source_xml`."""
     texts = F.regexp_extract_all("file_text", F.lit(RECORD), 0)
     pieces = files.select("file_path", F.posexplode(texts).alias("index", "source_xml"))
-    records = pieces.selectExpr("file_path", "index + 1 AS record_nbr", "source_xml")
-    return with_costly_column(spread(records), "elements", xml.elements_of("source_xml"))
+    return spread(pieces.selectExpr("file_path", "index + 1 AS record_nbr", "source_xml"))
+
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """Add each record's `elements`, which are null if it is malformed."""
+    return with_costly_column(records, "elements", xml.elements_of("source_xml"))
 
 
 def valid_records(spark: SparkSession, source: str) -> DataFrame:
     """The well-formed records of all archive files."""
-    return split_records(landed_files(spark, source, "archive")).where("elements IS NOT NULL")
+    records = split_records(landed_files(spark, source, "archive"))
+    return parse_records(records).where("elements IS NOT NULL")
 
 
 @job
@@ -35,7 +40,7 @@ def xml_archive_import(spark: SparkSession, source: str, *, output: str | None =
     """Cut dumped files into parsed `archive_records`, with malformed ones in `quarantine`."""
     files = landed_files(spark, source, "archive")
     shorn = files.withColumn("file_text", F.split("file_text", SQL_TAIL, 2)[0])
-    records = materialize(split_records(shorn))
+    records = materialize(parse_records(split_records(shorn)))
     claim = F.get(F.filter("elements", lambda element: element["name"] == "Claim"), 0)
     summary = {
         "claim_public_id": xml.attribute(claim, "public-id"),

@@ -44,7 +44,13 @@ def device_class(device_id: str) -> Column:
 def measure_series(readings: DataFrame, measure: str) -> DataFrame:
     """Each reading's `value` of one measure; null where it has no such number."""
     needed = spread(readings.select("reading_id", "device_id", "ts", "measures"))
-    return with_costly_column(needed, "value", number_member("measures", measure)).drop("measures")
+    return needed.withColumn("value", number_member("measures", measure)).drop("measures")
+
+
+def measure_points(readings: DataFrame, measure: str) -> DataFrame:
+    """The readings that have a number in one measure, with it as `value`."""
+    series = measure_series(readings, measure)
+    return with_costly_column(series, "value", F.col("value")).where("value IS NOT NULL")
 
 
 def pack_days(points: DataFrame, capacity: int) -> DataFrame:
@@ -85,7 +91,7 @@ def telemetry_day_buckets(
 
     The default capacity holds a reading per second in a single row.
     """
-    points = measure_series(device_readings(spark, source), measure).where("value IS NOT NULL")
+    points = measure_points(device_readings(spark, source), measure)
     buckets = Store(spark, output).replace("day_buckets", pack_days(materialize(points), capacity))
     days = buckets.groupBy("device_id", "bucket_date").agg(
         F.sum("point_count").alias("point_count"),

@@ -28,7 +28,7 @@ from recordloom.plans.assets.state import apply_measures
 from recordloom.plans.periods import NOW
 from recordloom.plans.telemetry.devices import newest_measures
 from recordloom.plans.telemetry.readings import ARRIVAL_ORDER, READING_KEY
-from recordloom.plans.telemetry.series import measure_series
+from recordloom.plans.telemetry.series import measure_points
 from recordloom.sources.store import Store
 from recordloom.sources.tables import read_table, stream_table
 from recordloom.streaming.runner import CATCH_UP, Pace, run_stream
@@ -79,8 +79,7 @@ def telemetry_bucket_stream(
     store = Store(spark, output)
 
     def add_points(batch: DataFrame) -> None:
-        points = measure_series(batch, measure).where("value IS NOT NULL")
-        buckets = points.selectExpr(
+        buckets = measure_points(batch, measure).selectExpr(
             "device_id",
             "array(value) AS data_points",
             "1L AS point_count",

@@ -131,3 +131,10 @@ def test_documents_take_the_shape_of_all_records(spark, archives):
         [],
         "9" * 20,
     )
+
+
+def test_documents_can_be_deep(spark, source):
+    depth = 30
+    record = f"""{OPEN}>{'<a n="1">' * depth}{"</a>" * depth}</ar:archive>"""
+    nested = xml_nested_documents(spark, source(landing_files=landed("archive", {"f": record})))
+    assert tuples(nested.select(f"document{'.a' * depth}.n")) == [(1,)]
