@@ -56,7 +56,8 @@ def stream_table(
 
 def _read_jdbc(spark: SparkSession, url: str, name: str) -> DataFrame:
     """Read over several connections, split by ranges of the table's first integer column."""
-    table = spark.read.jdbc(url, name)
+    options = {"preferTimestampNTZ": "true"}
+    table = spark.read.jdbc(url, name, properties=options)
     split = next((f.name for f in table.schema if isinstance(f.dataType, T.IntegralType)), None)
     if split is None:
         return table
@@ -65,4 +66,4 @@ def _read_jdbc(spark: SparkSession, url: str, name: str) -> DataFrame:
     if low is None:
         return table
     connections = int(spark.conf.get(JDBC_CONNECTIONS_SETTING, "8"))
-    return spark.read.jdbc(url, name, split, low, high, connections)
+    return spark.read.jdbc(url, name, split, low, high, connections, properties=options)

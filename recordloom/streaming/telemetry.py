@@ -43,6 +43,8 @@ RUNNING_BUCKET = MergeRule(
     summed=["point_count"],
     unioned=["data_points"],
 )
+# The device is part of the key so that a batch can fetch the assets of just its devices.
+NEWEST_STATE = MergeRule(["device_id", "asset_id"])
 
 
 def live_readings(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
@@ -167,9 +169,7 @@ def advance_assets(store: Store, readings: DataFrame) -> None:
             .join(later.select("asset_id", "taken"), "asset_id")
             .withColumns(counts)
         )
-        store.merge(
-            "assets", advanced.select(*assets.columns), MergeRule(["device_id", "asset_id"])
-        )
+        store.merge("assets", advanced.select(*assets.columns), NEWEST_STATE)
 
 
 @job

@@ -28,7 +28,7 @@ def checks(request, spark, unbroadcast, data_dir, tmp_path_factory):
     selected = [
         item.callspec.params for item in request.session.items if item.module is request.module
     ]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (p["tables"], p["name"]): pool.submit(check, *setups[p["tables"]], p["name"])
         for p in selected

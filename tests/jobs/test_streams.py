@@ -1,6 +1,7 @@
 """Streams give the same tables however their input is cut up and wherever they are stopped."""
 
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -68,7 +69,7 @@ def run_in_pieces(spark, name: str, folder: Path) -> None:
 @pytest.fixture(scope="module")
 def runs(request, spark, tmp_path_factory):
     names = [i.callspec.params["name"] for i in request.session.items if "runs" in i.fixturenames]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {n: pool.submit(run_in_pieces, spark, n, tmp_path_factory.mktemp(n)) for n in names}
     pool.shutdown(cancel_futures=True)
 
@@ -99,6 +100,28 @@ def test_a_batch_that_fails_halfway_is_applied_once_after_a_restart(spark, sourc
     assert tuples(Store(spark, output).read("seen")) == [(1,), (2,), (3,)]
 
 
+def test_a_running_stream_picks_up_new_files(spark, source, output):
+    session, job = spark.newSession(), all_jobs()["telemetry_dedup_stream"]
+
+    def wait_for_batch(batch_id: int) -> None:
+        deadline = time.monotonic() + 120
+        while Store(spark, output).last_batch < batch_id:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    folder = source(telemetry=[{"reading_id": 1, "device_id": "a"}])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, session, folder, output=output, pace=Pace(every="1 second"))
+        try:
+            wait_for_batch(0)
+            source(telemetry=[{"reading_id": 2, "device_id": "a"}])
+            wait_for_batch(1)
+        finally:
+            for query in session.streams.active:
+                query.stop()
+    assert tuples(running.result(), "reading_id", "copies") == [(2, 2)]
+
+
 def test_a_stream_without_input_still_has_its_tables(spark, tmp_path):
     (tmp_path / "telemetry.parquet").mkdir()
     assert all_jobs()["telemetry_dedup_stream"](spark, str(tmp_path)).count() == 0

@@ -70,9 +70,11 @@ def write_table(folder: Path, table: str, rows: list[dict]) -> None:
     files = folder / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     number = len(list(files.iterdir()))
-    path = files / f"part-{number:03d}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, schema_of(table)), path)
-    os.utime(path, (time.time(), time.time() + number))
+    # The file is hidden until it is whole, in case a stream is watching.
+    draft = files / ".draft"
+    pq.write_table(pa.Table.from_pylist(rows, schema_of(table)), draft)
+    os.utime(draft, (time.time(), time.time() + number))
+    draft.rename(files / f"part-{number:03d}.parquet")
 
 
 def landed(kind: str, texts: dict[str, str | None]) -> list[dict]:
