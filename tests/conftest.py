@@ -20,7 +20,9 @@ def spark(tmp_path_factory):
         # Test queries are too short to repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "5000",
-        # Checksum files would double the number of tiny files that the tests write.
+        "spark.sql.ui.explainMode": "simple",
+        # Checksums and success markers would be most of the tiny files that the tests write.
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     session = build_session("local[*]", settings)
