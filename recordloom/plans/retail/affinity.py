@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from recordloom.catalog import job
 from recordloom.functions import parsing
 from recordloom.functions.vectors import dot, is_finite
-from recordloom.operators.execution import materialize
+from recordloom.operators.execution import materialize, parts_for
 from recordloom.operators.joins import lookup
 from recordloom.operators.ordering import number_rows
 from recordloom.plans.retail.ranks import ranked_skus
@@ -22,6 +22,7 @@ from recordloom.sources.tables import read_table
 _CENTRE = 3.0
 # A SKU is split only into shards of at least this many cards, enough to learn each on its own.
 _MIN_SHARD = 1_000
+_SCORES_PER_BLOCK = 5_000_000
 
 
 class AffinityModel(NamedTuple):
@@ -62,10 +63,12 @@ def fit_affinity(
     ALS solves each item in one task. A SKU on more cards than a task should hold is therefore
     split into shards, each with the factors for its share of the cards.
     """
-    spark, width = scores.sparkSession, shuffle_width(scores.sparkSession)
+    spark = scores.sparkSession
     count, mean, deviation = scores.selectExpr("count(*)", "avg(score)", "std(score)").first()
     mean, deviation = mean or 0.0, deviation or 1.0
-    per_shard = max(_MIN_SHARD, count / (4 * width))
+    # Every block sends factors to every other, so there should be no more of them than needed.
+    blocks = max(spark.sparkContext.defaultParallelism, parts_for(count, _SCORES_PER_BLOCK))
+    per_shard = max(_MIN_SHARD, count / (4 * max(blocks, shuffle_width(spark))))
 
     cards = scores.groupBy("card_nbr").agg(F.avg("score").alias("card_mean"))
     cards = _with_ids(cards, ["card_nbr"], "user")
@@ -88,8 +91,8 @@ def fit_affinity(
     )
     user_factors = item_factors = spark.createDataFrame([], "id int, features array<float>")
     if count:
-        solver = ALS(rank=rank, maxIter=iterations, regParam=penalty, seed=seed).setNumBlocks(width)
-        solved = solver.fit(materialize(ratings))
+        solver = ALS(rank=rank, maxIter=iterations, regParam=penalty, seed=seed)
+        solved = solver.setNumBlocks(blocks).fit(materialize(ratings))
         user_factors, item_factors = solved.userFactors, solved.itemFactors
     return AffinityModel(
         scale=spark.range(1, numPartitions=1).select(
