@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from recordloom.session import scratch_folder
@@ -52,10 +52,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     steps a true size, cheap counts and column pruning.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measuring(rows: DataFrame, *aggregates: str) -> tuple:
+    """Like `materialize`, followed by the values of SQL aggregates taken during the same write."""
+    tally = Observation()
+    measures = [F.expr(text).alias(f"measure_{n}") for n, text in enumerate(aggregates)]
+    written = materialize(rows.observe(tally, *measures))
+    return written, *(tally.get[f"measure_{n}"] for n in range(len(aggregates)))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in memory for the length of a block, as a stream does with each batch."""

@@ -1,36 +1,27 @@
 """Following links of any length, in a number of passes that grows with the logarithm of it."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordloom.operators.execution import materialize, union_all
+from recordloom.operators.execution import materialize, materialize_measuring, union_all
 from recordloom.operators.joins import lookup
 
-SINGLE_TASK_EDGES = 250_000
+_PROGRESS = ("count_if(arrived)", "count_if(NOT arrived)")
 
 
-def connected_components(edges: DataFrame, single_task_edges: int = SINGLE_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every `vertex` of the undirected bigint edges `(a, b)` with one of its `component`.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each pass merges every vertex into
     the neighbour with the least hash, which shrinks the graph by a constant factor whatever its
-    shape. Finished components drop out. Once no more than `single_task_edges` edges are left, one
-    task joins them, which saves the long tail of nearly empty passes.
+    shape. Finished components drop out, and the passes end when no edge is left. The first pass
+    goes by the vertices themselves, so stars around their least vertex need no second one.
     """
     edges = materialize(edges.where("a != b"))
-    mergers = []
-    while True:
+    mergers, remaining = [], True
+    while remaining:
         mergers.append(materialize(_merge_into_neighbours(edges, seed=len(mergers))))
-        edges = materialize(_contract(edges, mergers[-1]))
-        remaining = edges.count()
-        if remaining <= single_task_edges:
-            break
-    if remaining:
-        rest = edges.coalesce(1).mapInArrow(_union_find, "vertex bigint, component bigint")
-        mergers.append(materialize(rest))
+        edges, remaining = materialize_measuring(_contract(edges, mergers[-1]), "count(*)")
 
     labels = mergers.pop()
     for merger in reversed(mergers):
@@ -54,7 +45,7 @@ def chain_roots(links: DataFrame) -> DataFrame:
         "if(linked, 1L, 0L) AS hops",
         "linked IS NULL AS arrived",
     )
-    latest, arrivals, travelling = _materialize_counting(first)
+    latest, arrivals, travelling = materialize_measuring(first, *_PROGRESS)
     finished = [latest.where("arrived")]
     # A chain has a node at every depth, so a pass in which nobody arrives leaves only loops.
     while arrivals and travelling:
@@ -65,26 +56,15 @@ def chain_roots(links: DataFrame) -> DataFrame:
         jumped = lookup(moving, targets, "root", spread_by="node", how="inner").selectExpr(
             "node", "next_root AS root", "hops + further AS hops", "arrived"
         )
-        latest, arrivals, travelling = _materialize_counting(jumped)
+        latest, arrivals, travelling = materialize_measuring(jumped, *_PROGRESS)
         finished.append(latest.where("arrived"))
     return union_all([*finished, latest.where("NOT arrived").select("node")]).drop("arrived")
 
 
-def _materialize_counting(state: DataFrame) -> tuple[DataFrame, int, int]:
-    tally = Observation()
-    counts = [F.expr("count_if(arrived) AS arrivals"), F.expr("count_if(NOT arrived) AS others")]
-    written = materialize(state.observe(tally, *counts))
-    return written, tally.get["arrivals"], tally.get["others"]
-
-
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     # Of an edge's two ends, both are offered the one with the smaller hash.
-    offer = F.least(
-        *[
-            F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("id"))
-            for end in "ab"
-        ]
-    )
+    lots = {end: F.xxhash64(F.lit(seed), end) if seed else F.col(end) for end in "ab"}
+    offer = F.least(*[F.struct(lots[end].alias("lot"), F.col(end).alias("id")) for end in "ab"])
     return (
         edges.select(F.explode(F.array("a", "b")).alias("vertex"), offer.alias("offer"))
         .groupBy("vertex")
@@ -102,19 +82,3 @@ def _contract(edges: DataFrame, merger: DataFrame) -> DataFrame:
         .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         .distinct()
     )
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[int, int] = {}
-
-    def find(vertex: int) -> int:
-        while parent.setdefault(vertex, vertex) != vertex:
-            parent[vertex] = parent[parent[vertex]]
-            vertex = parent[vertex]
-        return vertex
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parent[find(a)] = find(b)
-    columns = [pa.array(values, pa.int64()) for values in (list(parent), list(map(find, parent)))]
-    yield pa.record_batch(columns, names=["vertex", "component"])

@@ -1,19 +1,16 @@
 import random
 from collections import defaultdict
 
-import pytest
-
-from recordloom.operators.graph import SINGLE_TASK_EDGES, chain_roots, connected_components
+from recordloom.operators.graph import chain_roots, connected_components
 from tests.brute_force import components_of
 from tests.tables import frame, tuples
 
 
-@pytest.mark.parametrize("single_task_edges", [0, SINGLE_TASK_EDGES])
-def test_components_of_paths_stars_and_loops(spark, single_task_edges):
+def test_components_of_paths_stars_and_loops(spark):
     chance = random.Random(2)
     edges = [(n, n + 1) for n in range(40)] + [(100, n) for n in range(101, 300)] + [(7, 8), (8, 7)]
     edges += [tuple(chance.sample(range(400, 520), 2)) for _ in range(60)]
-    labelled = connected_components(frame(spark, edges, "a bigint, b bigint"), single_task_edges)
+    labelled = connected_components(frame(spark, edges, "a bigint, b bigint"))
     found = defaultdict(list)
     for vertex, component in tuples(labelled):
         found[component].append(vertex)
