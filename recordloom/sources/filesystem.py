@@ -59,6 +59,12 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file another name in this folder. Nothing is overwritten."""
+        origin, destination = self._child(name), self._child(new_name)
+        if self._files.exists(destination) or not self._files.rename(origin, destination):
+            raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
+
     def move(self, name: str, target: "Folder") -> None:
         """Move a file to another folder unless it is already gone. Nothing is overwritten."""
         origin, destination = self._child(name), target._child(name)
