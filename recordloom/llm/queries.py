@@ -4,15 +4,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.llm.byte_pairs import decode_ids, encode_texts
+from recordloom.llm.embedding_duplicates import link_similar_vectors
+from recordloom.llm.language import identify_languages, page_evidence
+from recordloom.llm.language_model import train_text_model
 from recordloom.llm.packing import pack_documents
+from recordloom.llm.quality_classifier import score_documents, train_line_model
+from recordloom.llm.quality_rules import judge_documents
+from recordloom.llm.settings import (
+    BYTE_RANKS,
+    BYTE_TOKENIZER,
+    END_ID,
+    WORD_TOKENIZER,
+    surrogate_key,
+)
+from recordloom.llm.simhash import group_near_duplicates
+from recordloom.llm.surrogates import replace_entities
 from recordloom.llm.token_counts import count_tokens
 from recordloom.llm.vocabularies import vocabulary_path
+from recordloom.operators.execution import union_all
 from recordloom.sources.tables import read_table
 
-BYTE_RANKS = "byte_bpe_50k.tiktoken"
-BYTE_TOKENIZER = "byte_bpe_50k.json"
-WORD_TOKENIZER = "word_bpe_49k.json"
-END_ID = 1
+
+def document_quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document with a line model that never saw the labels of a `held_out` third."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    docs = read_table(spark, source, "documents")
+    model = train_line_model(docs, read_table(spark, source, "labels").where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size(F.filter("good_lines", lambda good: ~good)).alias("n_bad_lines"),
+    )
+
+
+def document_quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's statistics, and whether it passes the base rules and the outlier test."""
+    return judge_documents(read_table(spark, source, "documents")).drop("n_lines", "n_capitals")
+
+
+def surrogate_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's text with surrogates for its personal data, and what was put in."""
+    replaced = replace_entities(read_table(spark, source, "documents"), surrogate_key(spark))
+    return replaced.withColumn("n_replacements", F.size("replacements").cast("long"))
 
 
 def byte_pair_round_trip(
@@ -29,6 +64,17 @@ def byte_pair_round_trip(
     )
 
 
+def embedding_components(spark: SparkSession, source: str) -> DataFrame:
+    """Every embedding's number of links at a cosine of 0.95 or more, and its component."""
+    return link_similar_vectors(read_table(spark, source, "embeddings"), threshold=0.95)
+
+
+def simhash_components(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's fingerprint, and its component at up to three differing bits."""
+    docs = read_table(spark, source, "documents")
+    return group_near_duplicates(docs, shingle_words=3, max_distance=3)
+
+
 def packed_sequences(
     spark: SparkSession, source: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -41,6 +87,25 @@ def packed_sequences(
     )
 
 
+def corpus_languages(spark: SparkSession, source: str) -> DataFrame:
+    """The language of every page and every document; a row has a `page_id` or a `doc_id`.
+
+    Pages bring their markup and address. A document's source stands in for its host, and its
+    `lang` only trains the text model.
+    """
+    docs = read_table(spark, source, "documents")
+    pages = page_evidence(read_table(spark, source, "pages"))
+    rows = union_all(
+        [
+            docs.select("doc_id", "text", F.col("source").alias("host")),
+            pages.select("page_id", "text", "host", "declared"),
+        ]
+    )
+    shown = ["doc_id", "page_id", "host", "declared"]
+    model = train_text_model(docs)
+    return identify_languages(rows, model, host="host", declared="declared", carry=shown)
+
+
 def document_token_counts(
     spark: SparkSession, source: str, tokenizer_dir: str | None = None, limit: int = 1024
 ) -> DataFrame:
