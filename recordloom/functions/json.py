@@ -15,14 +15,10 @@ from pyspark.sql import types as T
 
 from recordloom.functions import parsing
 from recordloom.functions.arrays import last_per_name
-from recordloom.functions.columns import ColumnOrName, bind, column
+from recordloom.functions.columns import ColumnOrName, bind, column, holds
 
-MAX_MEMBER_DEPTH = 32
-
-# The text is parsed as the first element of an array whose second element is this marker. The
-# marker stays second only if the text was exactly one value.
-_END_NAME = "end_of_text"
-_END_MARKER = f'{{"{_END_NAME}":0}}'
+# A pattern cuts up objects of this depth or less. Deeper ones are cut by counting brackets.
+_PATTERN_DEPTH = 8
 
 # The names that `schema_of_variant` gives the JSON values acceptable for each declared type.
 _ACCEPTED = {
@@ -52,7 +48,7 @@ def parse_object(text: ColumnOrName, schema: str | T.StructType) -> Column:
     outline = _outline(schema)
 
     def decode(parsed: Column) -> Column:
-        fields = F.when(_ends_with_marker(parsed), F.try_variant_get(parsed, "$[0]", outline))
+        fields = F.when(_is_whole(parsed, text), F.try_variant_get(parsed, "$[0]", outline))
         return bind(fields, lambda raw: _typed(raw, schema))
 
     return bind(_parse_with_marker(text), decode)
@@ -60,7 +56,7 @@ def parse_object(text: ColumnOrName, schema: str | T.StructType) -> Column:
 
 def is_object(text: ColumnOrName) -> Column:
     """Whether the text is one well-formed JSON object; never null."""
-    return _ends_with_marker(_parse_with_marker(text)) & column(text).rlike(r"\A\s*\{")
+    return _is_whole(_parse_with_marker(text), text) & column(text).rlike(r"\A\s*\{")
 
 
 def number_member(text: ColumnOrName, name: str) -> Column:
@@ -74,9 +70,9 @@ def number_member(text: ColumnOrName, name: str) -> Column:
 def object_members(text: ColumnOrName) -> Column:
     """The top-level members of an object whose names are not known in advance.
 
-    Gives an array, or null if the text is not a well-formed object or nests deeper than
-    `MAX_MEMBER_DEPTH`. Read its elements with `member_name` and `member_fields`: each is a name
-    and a value as they were written, with a line break between them.
+    Gives an array, or null if the text is not a well-formed object. Read its elements with
+    `member_name` and `member_fields`: each is a name and a value as they were written, with a line
+    break between them.
     """
 
     def unrepeated(written: Column) -> Column:
@@ -88,15 +84,16 @@ def object_members(text: ColumnOrName) -> Column:
         )
         return last_per_name(named, "name")["text"]
 
-    nested = _nested_pattern(MAX_MEMBER_DEPTH)
+    nested = _nested_pattern(_PATTERN_DEPTH - 1)
     member = rf"\G\s*[{{,]\s*({_STRING}\s*:\s*(?:{_STRING}|[\w.+-]++|{nested}))"
-    shallow = column(text).rlike(rf"\A\s*{_nested_pattern(MAX_MEMBER_DEPTH + 1)}")
+    shallow = column(text).rlike(rf"\A\s*{_nested_pattern(_PATTERN_DEPTH)}")
     inside = F.substr(text, F.lit(2), F.char_length(text) - 2)
     plain = F.split(F.replace(inside, F.lit(":"), F.lit("\n")), ",")
-    general = unrepeated(F.regexp_extract_all(text, F.lit(member), 1))
+    matched = F.regexp_extract_all(text, F.lit(member), 1)
+    general = unrepeated(F.when(shallow, matched).otherwise(_counted_members(text)))
     names = F.split(F.regexp_replace(inside, ":[^,]*+", ""), ",")
     is_simple = _is_plain(text) & (F.size(F.array_distinct(names)) == F.size(plain))
-    return F.when(is_simple, plain).when(is_object(text) & shallow, general)
+    return F.when(is_simple, plain).when(is_object(text), general)
 
 
 def member_name(member: ColumnOrName) -> Column:
@@ -139,12 +136,44 @@ def _nested_pattern(depth: int) -> str:
     return rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{inner})*+[\]}}]'
 
 
+def _counted_members(text: ColumnOrName) -> Column:
+    """The members of a well-formed, non-empty object of any depth, as they were written."""
+
+    def step(state: Column, piece: Column) -> Column:
+        last, place = F.right(piece, F.lit(1)), state["place"] + 1
+        change = F.when(last == ",", 0).when(last.isin("[", "{"), 1).otherwise(-1)
+        is_border = (state["depth"] == 0) | ((state["depth"] == 1) & (change <= 0))
+        ends = F.when(is_border, F.array_append(state["ends"], place)).otherwise(state["ends"])
+        depth = state["depth"] + change
+        return F.struct(depth.alias("depth"), place.alias("place"), ends.alias("ends"))
+
+    def cut(pieces: Column) -> Column:
+        def between(before: Column, end: Column) -> Column:
+            written = F.array_join(F.slice(pieces, before + 1, end - before), "")
+            return F.btrim(F.left(written, F.length(written) - 1), F.lit(" \t\r\n"))
+
+        def members(state: Column) -> Column:
+            ends, count = state["ends"], F.size(state["ends"]) - 1
+            return F.zip_with(F.slice(ends, 1, count), F.slice(ends, 2, count), between)
+
+        start = F.expr("struct(0 AS depth, 0 AS place, CAST(array() AS array<int>) AS ends)")
+        return F.aggregate(pieces, start, step, members)
+
+    # Every piece ends with a bracket or a comma that stands outside all strings.
+    piece = rf'\G(?:[^"\[\]{{}},]++|{_STRING})*+[\[\]{{}},]'
+    return bind(F.regexp_extract_all(text, F.lit(piece), 0), cut)
+
+
 def _parse_with_marker(text: ColumnOrName) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARKER}]")))
+    """Parse the text as the first element of an array whose second is the text's own digest.
+
+    No text can hold its digest, so that stays second only if the text was exactly one value.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.sha2(text, 256), F.lit('"]')))
 
 
-def _ends_with_marker(parsed: Column) -> Column:
-    return F.try_variant_get(parsed, f"$[1].{_END_NAME}", "variant").isNotNull()
+def _is_whole(parsed: Column, text: ColumnOrName) -> Column:
+    return holds(F.try_variant_get(parsed, "$[1]", "string") == F.sha2(text, 256))
 
 
 def _outline(data_type: T.DataType) -> str:

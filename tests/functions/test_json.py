@@ -1,6 +1,7 @@
 import json
 import random
 from datetime import date
+from hashlib import sha256
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -8,7 +9,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from recordloom.functions.json import (
-    MAX_MEMBER_DEPTH,
     is_object,
     member_fields,
     number_member,
@@ -31,6 +31,8 @@ NOT_OBJECTS = [
     '{"a":1}}',
     '{"a":1}]',
     '{"a":1},{"a":2}',
+    '{"a":1},{"end_of_text":0}',
+    '{"a":1},"%s"]' % sha256(b'{"a":1}').hexdigest(),
     '{"a":1}{"a":2}',
     '{"a":1,}',
     "{'a':1}",
@@ -120,15 +122,19 @@ def test_compact_texts_read_like_spaced_ones(spark):
     assert read(":") == read(" : ")
 
 
-def test_long_and_deep_values(spark):
+def test_long_values(spark):
     long_text = json.dumps({"a": 'x"\\' * 100_000, "b": list(range(50_000))})
-    deep, too_deep = (
-        f'{{"a":{"[" * n}{"]" * n}}}' for n in (MAX_MEMBER_DEPTH, MAX_MEMBER_DEPTH + 1)
-    )
-    counts = evaluate(
-        spark, lambda text: F.array_size(object_members(text)), [long_text, deep, too_deep]
-    )
-    assert counts == [2, 1, None]
+    assert evaluate(spark, lambda text: F.array_size(object_members(text)), [long_text]) == [2]
+
+
+def test_deep_values_are_kept_as_written_beside_their_neighbours(spark):
+    values = ['[ {"k":' * n + '[1.50, "],\\""]' + "} ]" * n for n in (1, 3, 4, 16, 100, 400)]
+    texts = [f' {{ "t": 1, "x" : {value} ,\n"s":"a,}}", "t":5 }} ' for value in values]
+    found = evaluate(spark, described, [*texts, texts[-1].replace("} ]", "]}", 1)])
+    assert found.pop() is None
+    assert [[tuple(member.values()) for member in members] for members in found] == [
+        [("x", "array", value), ("s", "string", "a,}"), ("t", "number", "5")] for value in values
+    ]
 
 
 def test_only_unquoted_numbers_are_numbers(spark):
