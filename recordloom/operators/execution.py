@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from recordloom.session import scratch_folder
@@ -32,27 +32,23 @@ def spread(rows: DataFrame) -> DataFrame:
     """Share a small input among the cores before costly per-row work such as parsing.
 
     A file with a single row group, or one long file cut into lines, would leave that work to a
-    single task. Inputs that are large or already well shared are returned without a shuffle.
+    single task. Inputs that are large or come from a file per core are returned without a shuffle.
     """
     size = estimated_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _TASK_BYTES)
-    if tasks < 2 or size > _LARGE_BYTES:
+    if tasks < 2 or size > _LARGE_BYTES or len(rows.inputFiles()) >= tasks:
         return rows
-    if size > _SMALL_BYTES:
-        loads = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
-        if loads.selectExpr(f"max(count) <= 2 * sum(count) / {tasks}").first()[0]:
-            return rows
     return rows.repartition(tasks)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once, as a table in the shared folder.
 
     Unlike a cache the table survives the loss of executors. Unlike `checkpoint()` it gives later
-    steps a true size, cheap counts and column pruning.
+    steps a true size, cheap counts, column pruning and, with `partition_by`, a folder per value.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path, compression="zstd")
+    rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -89,14 +85,6 @@ def sample_about(rows: DataFrame, size: int) -> DataFrame:
     return rows.sample(min(1.0, size / max(rows.count(), 1)), seed=0)
 
 
-def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """Fetch rows that describe a job, such as a schema. Fails rather than cutting them short."""
-    fetched = rows.take(limit + 1)
-    if len(fetched) > limit:
-        raise ValueError(f"more than {limit} {what}")
-    return fetched
-
-
 def parts_for(total: int, per_part: int) -> int:
     """How many parts keep each at `per_part` or less; at least one."""
     return max(1, math.ceil(total / per_part))

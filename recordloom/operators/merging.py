@@ -28,21 +28,27 @@ class MergeRule(NamedTuple):
 
 def merge_rows(rule: MergeRule, *writes: DataFrame) -> DataFrame:
     """Merge tables with the same columns, oldest first, in one partially aggregated shuffle."""
-    columns = writes[0].columns
+    return merge_ordered(rule, in_write_order(writes))
+
+
+def in_write_order(writes: Sequence[DataFrame]) -> DataFrame:
+    """Stack tables, oldest first, with the number of each row's table in the column `_write`."""
+    return union_all(rows.withColumn("_write", F.lit(age)) for age, rows in enumerate(writes))
+
+
+def merge_ordered(rule: MergeRule, rows: DataFrame) -> DataFrame:
+    """Merge rows that were stacked `in_write_order`."""
+    columns = [name for name in rows.columns if name != "_write"]
     combined = {*rule.key, *rule.summed, *rule.greatest, *rule.unioned}
     chosen = [name for name in columns if name not in combined]
     pick = F.min_by if rule.keep_first else F.max_by
-    merged = (
-        union_all(rows.withColumn("_write", F.lit(age)) for age, rows in enumerate(writes))
-        .groupBy(*rule.key)
-        .agg(
-            pick(F.struct(*chosen), F.struct(*rule.order, "_write")).alias("_winner"),
-            *[F.sum(name).alias(name) for name in rule.summed],
-            *[F.max(name).alias(name) for name in rule.greatest],
-            *[
-                F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
-                for name in rule.unioned
-            ],
-        )
+    merged = rows.groupBy(*rule.key).agg(
+        pick(F.struct(*chosen), F.struct(*rule.order, "_write")).alias("_winner"),
+        *[F.sum(name).alias(name) for name in rule.summed],
+        *[F.max(name).alias(name) for name in rule.greatest],
+        *[
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
+            for name in rule.unioned
+        ],
     )
     return merged.select(*[name if name in combined else f"_winner.{name}" for name in columns])

@@ -3,8 +3,10 @@
 These tables are loaded by appending, so a business key may occur again under a greater `id`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from recordloom.operators.execution import materialize
+from recordloom.operators.joins import lookup
 from recordloom.operators.ranking import last_per_key
 from recordloom.sources.tables import read_table
 
@@ -12,7 +14,31 @@ from recordloom.sources.tables import read_table
 BUSINESS_KEYS = {"claims": "claim_id", "claim_lines": "claimline_id", "members": "member_id"}
 
 
-def current(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """The table with only the last loaded row of each business key; other tables as they are."""
+def current(
+    spark: SparkSession, source: str, table: str, among: DataFrame | Column | None = None
+) -> DataFrame:
+    """The table with only the last loaded row of each business key; other tables as they are.
+
+    `among` chooses business keys, as a condition on them or as a table of them. The rows of all
+    other keys are then left out before any is shuffled.
+    """
     rows = read_table(spark, source, table)
-    return last_per_key(rows, BUSINESS_KEYS[table], "id") if table in BUSINESS_KEYS else rows
+    if table not in BUSINESS_KEYS:
+        return rows
+    key = BUSINESS_KEYS[table]
+    if isinstance(among, DataFrame):
+        rows = lookup(rows, among.toDF(key), key, spread_by="id", how="left_semi")
+    elif among is not None:
+        rows = rows.where(among)
+    return last_per_key(rows, key, "id")
+
+
+def current_lines_of(spark: SparkSession, source: str, claims: DataFrame) -> DataFrame:
+    """The current lines of some claims, without shuffling the lines of any other.
+
+    A line may have moved to another claim in a later load, so all loads of it are looked at.
+    """
+    of_claims = {"on": "claim_id", "spread_by": "id", "how": "left_semi"}
+    lines, wanted = read_table(spark, source, "claim_lines"), claims.select("claim_id")
+    line_ids = materialize(lookup(lines, wanted, **of_claims).select("claimline_id"))
+    return lookup(current(spark, source, "claim_lines", line_ids), wanted, **of_claims)

@@ -8,34 +8,36 @@ from pyspark.sql import functions as F
 from recordloom.catalog import job
 from recordloom.functions.columns import holds
 from recordloom.functions.times import Moment, at, interval, time_text
-from recordloom.operators.execution import collect_at_most, union_all
 from recordloom.operators.merging import MergeRule
 from recordloom.operators.ordering import consecutive_parts
 from recordloom.plans.periods import NOW
-from recordloom.sources.store import Store
+from recordloom.sources.store import Layout, Store
 from recordloom.sources.tables import read_table
 
-MAX_DOC_TYPES = 100
-NEWEST_VERSION = MergeRule(["taxonomy_identifier"], order=["message_id"])
+NEWEST_VERSION = MergeRule(["view_name", "taxonomy_identifier"], order=["message_id"])
+FOLDER_PER_VIEW = Layout(partition_by=["view_name"])
 
 
-def view_name(doc_type: str) -> str:
-    """The stored view of one type of message."""
-    return f"vw_{doc_type}"
+def stored_view(store: Store, doc_type: str) -> DataFrame:
+    """The stored view of one type of message. The files of the other views are not opened."""
+    return store.read("views").where(F.col("view_name") == f"vw_{doc_type}").drop("view_name")
 
 
-def stored_views(store: Store, like: DataFrame) -> DataFrame:
-    """The rows of all stored views; before the first refresh, none of the shape of `like`."""
-    names = [name for name in store.tables() if name.startswith(view_name(""))]
-    return union_all([like.limit(0), *map(store.read, names)])
+def refresh_views(store: Store, messages: DataFrame, refreshes: int = 1) -> None:
+    """Merge messages into the view of their `doc_type`, in load order and in a few commits.
 
+    A refresh is one partitioned write, however many types there are.
+    """
+    named = messages.withColumn("view_name", F.concat(F.lit("vw_"), "doc_type"))
+    parts = consecutive_parts(named, "message_id", refreshes)
+    for part in parts if parts or store.has("views") else [named]:
+        store.merge("views", part, NEWEST_VERSION, FOLDER_PER_VIEW)
 
-def refresh_views(store: Store, messages: DataFrame, refreshes: int = 1) -> None:
-    """Merge messages into the view of their `doc_type`, in load order and in a few commits."""
-    found = collect_at_most(messages.select("doc_type").distinct(), MAX_DOC_TYPES, "message types")
-    for part in consecutive_parts(messages, "message_id", refreshes):
-        by_view = {view_name(kind): part.where(F.col("doc_type") == kind) for (kind,) in found}
-        store.merge_all(by_view, NEWEST_VERSION)
+
+def loaded_after(messages: DataFrame, seen: DataFrame) -> DataFrame:
+    """The messages that were loaded after all those `seen`."""
+    last_id = seen.agg(F.max("message_id")).first()[0]
+    return messages if last_id is None else messages.where(F.col("message_id") > last_id)
 
 
 @job
@@ -49,17 +51,17 @@ def comm_non_medicaid_view(
 ) -> DataFrame:
     """Bring the stored views `vw_<doc_type>` of messages that are not Medicaid up to date.
 
-    Only messages loaded since the last run are merged, in a few refreshes that each commit on
-    their own. The filter itself is offered as a temporary view.
+    They are the partitions of the table `views`; `stored_view` reads one. Only messages loaded
+    since the last run are merged, in a few refreshes that each commit on their own. The filter
+    itself is offered as a temporary view.
     """
     waiting = read_table(spark, source, "comm_messages").where("is_medicaid = 'N'")
     waiting.createOrReplaceTempView(view)
     store = Store(spark, output)
-    merged_up_to = stored_views(store, waiting).agg(F.max("message_id")).first()[0]
-    if merged_up_to is not None:
-        waiting = waiting.where(F.col("message_id") > merged_up_to)
+    if store.has("views"):
+        waiting = loaded_after(waiting, store.read("views"))
     refresh_views(store, waiting, refreshes)
-    return stored_views(store, waiting).select(
+    return store.read("views").select(
         "doc_type",
         "taxonomy_identifier",
         "message_id",
@@ -80,15 +82,16 @@ def comm_retention(
 ) -> DataFrame:
     """Keep in the table `messages` only what was archived recently, and report what stays and goes.
 
-    The first run takes the messages from the source; later runs work on the stored table.
+    A run judges the stored messages, and those that the source has loaded since the last run.
     """
-    store = Store(spark, output)
-    if store.has("messages"):
-        messages = store.read("messages")
-    else:
-        messages = read_table(spark, source, "comm_messages")
+    store, messages = Store(spark, output), read_table(spark, source, "comm_messages")
+    if store.has("intake"):
+        fresh = loaded_after(messages, store.read("intake"))
+        messages = store.read("messages").unionByName(fresh)
     expired = holds(F.col("archive_date") < at(now) - interval(timedelta(days=days)))
-    store.replace("messages", messages.where(~expired))
+    with store.transaction():
+        store.replace("messages", messages.where(~expired))
+        store.append("intake", messages.agg(F.max("message_id").alias("message_id")))
     month = F.coalesce(F.substring_index(time_text("archive_date"), "-", 2), F.lit("none"))
     return messages.groupBy("doc_type", month.alias("archive_month")).agg(
         F.count_if(expired).alias("expired_rows"),

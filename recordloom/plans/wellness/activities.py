@@ -1,12 +1,13 @@
 """Single activities out of uploaded batches, and what they say about each user."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.catalog import job
-from recordloom.functions.arrays import or_empty
-from recordloom.functions.columns import column_names
-from recordloom.operators.execution import collect_at_most, materialize
+from recordloom.functions.arrays import last_per_name, or_empty
+from recordloom.functions.columns import column_names, name_list
 from recordloom.operators.merging import MergeRule, merge_rows
 from recordloom.sources.changes import changed_documents
 from recordloom.sources.tables import read_table
@@ -17,7 +18,6 @@ BATCH_SCHEMA = """
         metrics: array<struct<type: string, unit: string, value: double>>
     >>
 """
-MAX_METRIC_TYPES = 1_000
 # An activity that is sent again replaces the earlier one as a whole.
 LATEST_ACTIVITY = MergeRule(["activity_id"], order=["seq", "position"])
 
@@ -66,17 +66,17 @@ def wellness_user_metrics(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def wellness_metric_table(spark: SparkSession, source: str) -> DataFrame:
-    """One row per activity, with a column for each metric type that holds its last value of it."""
-    versions = activity_versions(read_table(spark, source, "change_events"))
-    activities = materialize(merge_rows(LATEST_ACTIVITY, versions))
-    in_use = activities.select(F.explode("metrics.type")).dropna().distinct()
-    types = sorted(name for (name,) in collect_at_most(in_use, MAX_METRIC_TYPES, "metric types"))
+def wellness_metric_table(
+    spark: SparkSession, source: str, *, pivot: str | Sequence[str] = ()
+) -> DataFrame:
+    """One row per activity, with a map from each metric type to its last value of that type.
 
-    def last_value(metric_type: str) -> Column:
-        of_type = F.filter("metrics", lambda metric: metric["type"] == metric_type)
-        return F.try_element_at(of_type, F.lit(-1))["value"]
-
-    described = ["activity_id", "user_id", "category", "created_at"]
-    pivoted = activities.select(*described, *map(last_value, types))
-    return pivoted.toDF(*column_names([*described, *types]))
+    Type names are free-form, so only those named in `pivot` also get a column of their own.
+    """
+    versions = activity_versions(read_table(spark, source, "change_events"))
+    typed = F.filter("metrics", lambda metric: metric["type"].isNotNull())
+    pairs = F.transform(last_per_name(typed, "type"), lambda metric: metric.dropFields("unit"))
+    described = ["activity_id", "user_id", "category", "created_at", "metrics"]
+    mapped = merge_rows(LATEST_ACTIVITY, versions).withColumn("metrics", F.map_from_entries(pairs))
+    pivoted = mapped.select(*described, *[F.col("metrics")[name] for name in name_list(pivot)])
+    return pivoted.toDF(*column_names([*described, *name_list(pivot)]))

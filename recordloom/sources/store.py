@@ -13,23 +13,23 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import partial
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordloom.operators.execution import union_all
 from recordloom.operators.joins import lookup
-from recordloom.operators.merging import MergeRule, merge_rows
-from recordloom.session import scratch_folder
+from recordloom.operators.merging import MergeRule, in_write_order, merge_ordered, merge_rows
+from recordloom.session import scratch_folder, shuffle_width
 from recordloom.sources.filesystem import Folder, glob_literal
 
 # This many increments of one generation are rewritten as one of the next, so that a table fed by n
 # batches is read from O(log n) folders and no batch has to rewrite all of it.
 INCREMENTS_PER_GENERATION = 8
 _CONCURRENT_WRITES = 4
+_BUCKET = "key_bucket"
 
 
 class Layout(NamedTuple):
@@ -38,12 +38,19 @@ class Layout(NamedTuple):
     file_format: str = "parquet"
     options: Mapping[str, str] = {}
     partition_by: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
+    buckets: int = 1
 
 
 PARQUET = Layout()
 Tables = Mapping[str, DataFrame]
 
 
+def keyed_by(spark: SparkSession, *key: str) -> Layout:
+    """Parquet partitioned by a hash of the key, so that a read of a few keys skips most files."""
+    return Layout(bucket_by=key, buckets=shuffle_width(spark))
+
+
 class Store:
     """The tables under `path` as last committed. Without a path they go to a scratch folder."""
 
@@ -70,8 +77,8 @@ class Store:
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """The rows of a table. Later commits do not change what this DataFrame returns.
 
-        `matching` holds distinct values of some key columns. Only their rows are returned, and
-        the others are left out before increments are merged.
+        `matching` holds distinct values of some key columns, and only their rows are returned. In
+        a table that is `keyed_by` those columns, Spark prunes the partitions of all other keys.
         """
         if not self.has(name):
             raise LookupError(f"{self.path} has no table {name}, only {self.tables()}")
@@ -84,17 +91,19 @@ class Store:
             self._tables[name] = self._describe(rows, layout, None, [self._write(rows, layout, 0)])
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table. Returns the added rows as written."""
-        return self._add(name, rows, None)
+    def append(self, name: str, rows: DataFrame, layout: Layout = PARQUET) -> DataFrame:
+        """Add rows to a table, which keeps its first layout. Returns the added rows as written."""
+        return self._add(name, rows, None, layout)
 
-    def merge(self, name: str, rows: DataFrame, rule: MergeRule) -> DataFrame:
+    def merge(
+        self, name: str, rows: DataFrame, rule: MergeRule, layout: Layout = PARQUET
+    ) -> DataFrame:
         """Upsert rows by the rule's key. Returns the increment as written.
 
         Only the increment is written, so the cost follows the batch and not the table. Reading
         applies the rule across increments.
         """
-        return self._add(name, merge_rows(rule, rows), rule)
+        return self._add(name, merge_rows(rule, rows), rule, layout)
 
     def replace_all(self, tables: Tables) -> Tables:
         """`replace` several independent tables in one commit, writing them side by side."""
@@ -104,10 +113,6 @@ class Store:
         """`append` to several independent tables in one commit, writing them side by side."""
         return self._side_by_side(self.append, tables)
 
-    def merge_all(self, tables: Tables, rule: MergeRule) -> Tables:
-        """`merge` into several independent tables in one commit, writing them side by side."""
-        return self._side_by_side(partial(self.merge, rule=rule), tables)
-
     @contextmanager
     def transaction(self, batch_id: int | None = None) -> Iterator[None]:
         """Commit all writes in the block together, or none of them if it raises."""
@@ -151,8 +156,8 @@ class Store:
             }
             return {name: future.result() for name, future in started.items()}
 
-    def _add(self, name: str, rows: DataFrame, rule: MergeRule | None) -> DataFrame:
-        folders, layout = [], PARQUET
+    def _add(self, name: str, rows: DataFrame, rule: MergeRule | None, layout: Layout) -> DataFrame:
+        folders = []
         if self.has(name):
             stored = T.StructType.fromJson(self._tables[name]["schema"]).simpleString()
             if stored != rows.schema.simpleString():
@@ -174,25 +179,30 @@ class Store:
             table["folders"][-INCREMENTS_PER_GENERATION:] = [combined]
 
     def _write(self, rows: DataFrame, layout: Layout, generation: int) -> dict:
-        name = uuid.uuid4().hex
+        name, partitions = uuid.uuid4().hex, list(layout.partition_by)
+        if layout.bucket_by:
+            rows = rows.withColumn(_BUCKET, _bucket(layout, rows.schema)).hint("rebalance", _BUCKET)
+            partitions.append(_BUCKET)
         writer = rows.write.format(layout.file_format).options(**layout.options)
-        writer.partitionBy(*layout.partition_by).save(f"{self.path}/data/{name}")
+        writer.partitionBy(*partitions).save(f"{self.path}/data/{name}")
         return {"name": name, "generation": generation}
 
     def _combine(
         self, table: dict, folders: list[dict], matching: DataFrame | None = None
     ) -> DataFrame:
         layout, schema = Layout(**table["layout"]), T.StructType.fromJson(table["schema"])
-        reader = self.spark.read.format(layout.file_format).options(**layout.options).schema(schema)
+        stored = T.StructType([*schema]).add(_BUCKET, "long") if layout.bucket_by else schema
+        reader = self.spark.read.format(layout.file_format).options(**layout.options).schema(stored)
         parts = [reader.load(f"{glob_literal(self.path)}/data/{f['name']}") for f in folders]
+        rows = in_write_order(parts)
         if matching is not None:
-            wanted = {"on": matching.columns, "spread_by": schema.names, "how": "left_semi"}
-            parts = [lookup(part, matching, **wanted) for part in parts]
+            if layout.bucket_by and set(layout.bucket_by) <= set(matching.columns):
+                touched = matching.agg(F.collect_set(_bucket(layout, schema))).first()[0]
+                rows = rows.where(F.col(_BUCKET).isin(touched))
+            rows = lookup(rows, matching, matching.columns, spread_by=schema.names, how="left_semi")
         if table["rule"] and len(parts) > 1:
-            rows = merge_rows(MergeRule(**table["rule"]), *parts)
-        else:
-            rows = union_all(parts)
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
+            rows = merge_ordered(MergeRule(**table["rule"]), rows)
+        return rows.select(*[f"`{name}`" for name in schema.names])
 
     @staticmethod
     def _describe(
@@ -204,3 +214,8 @@ class Store:
             "rule": rule and rule._asdict(),
             "folders": folders,
         }
+
+
+def _bucket(layout: Layout, schema: T.StructType) -> Column:
+    key = [F.col(name).cast(schema[name].dataType) for name in layout.bucket_by]
+    return F.pmod(F.xxhash64(*key), F.lit(layout.buckets))

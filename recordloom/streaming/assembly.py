@@ -13,7 +13,7 @@ from recordloom.operators.joins import lookup
 from recordloom.operators.merging import MergeRule
 from recordloom.operators.nesting import embed_many
 from recordloom.sources.changes import changed_documents
-from recordloom.sources.store import Store
+from recordloom.sources.store import Store, keyed_by
 from recordloom.streaming.changes import live_changes
 from recordloom.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -64,8 +64,8 @@ def assemble(store: Store, rows: DataFrame, plan: Assembly) -> None:
     its parent. `raw_records` tells for each event whether it has been `processed` or still waits.
     """
     key = plan.parent_key
-    increment = store.merge("latest_rows", rows, MergeRule([key, plan.child_key], order=["seq"]))
-    touched = increment.select(key).distinct()
+    newest, by_parent = MergeRule([key, plan.child_key], order=["seq"]), keyed_by(store.spark, key)
+    touched = store.merge("latest_rows", rows, newest, by_parent).select(key).distinct()
     family, is_child = store.read("latest_rows", matching=touched), F.isnotnull(plan.child_key)
     documents = embed_many(
         family.where(~is_child).select(key, *plan.parent_fields),
@@ -85,7 +85,7 @@ def assemble(store: Store, rows: DataFrame, plan: Assembly) -> None:
     marked = lookup(
         waiting, built.select(key, F.lit(True).alias("processed")), key, spread_by="seq"
     )
-    store.merge("raw_records", marked.fillna(False), MergeRule([key, "seq"]))
+    store.merge("raw_records", marked.fillna(False), MergeRule([key, "seq"]), by_parent)
 
 
 @job

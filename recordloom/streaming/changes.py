@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recordloom.catalog import job
 from recordloom.functions.json import member_name, object_members
 from recordloom.functions.text import collection_name
-from recordloom.operators.execution import cached, with_costly_column
+from recordloom.operators.execution import cached, materialize, with_costly_column
 from recordloom.operators.filtering import with_matches
 from recordloom.operators.merging import MergeRule
 from recordloom.operators.ordering import with_previous
@@ -16,11 +16,12 @@ from recordloom.plans.members.parties import PROMOTED_FIELDS
 from recordloom.plans.replication.lag import EXCLUDED_NAMESPACES
 from recordloom.plans.wellness.activities import LATEST_ACTIVITY, activity_versions
 from recordloom.sources.changes import EVENT_SCHEMA, WRITES, changed_documents
-from recordloom.sources.store import Store
+from recordloom.sources.store import Store, keyed_by
 from recordloom.sources.tables import stream_table
-from recordloom.streaming.runner import CATCH_UP, Pace, first_deliveries, run_stream
+from recordloom.streaming.runner import CATCH_UP, Pace, first_deliveries, recent_history, run_stream
 
 DOCUMENT = ["ns", "document_key"]
+ONE_PER_CHANGE = MergeRule([*DOCUMENT, "seq"])
 STAMP_OFFSET = 100_000
 
 
@@ -67,21 +68,25 @@ def log_changes(store: Store, entries: DataFrame) -> None:
     """Add entries to `audit_log`, giving each delete the document as it was before.
 
     Logged deletes that follow the batch's oldest event are worked out again, because a late write
-    may have come between them and what they had taken for the document.
+    may have come between them and what they had taken for the document. Only the history of
+    documents with such a delete is read.
     """
-    known, oldest = entries, None
+    is_state, oldest = "is_delete OR has_document", None
+    known = entries.where(is_state)
     if store.has("audit_log"):
-        touched = entries.select(*DOCUMENT).distinct()
-        known = entries.unionByName(store.read("audit_log", matching=touched))
         oldest = entries.agg(F.min("seq")).first()[0]
-    with cached(known.where("is_delete OR has_document").dropDuplicates(["seq"])) as states:
+        recent = store.read("audit_log").where(F.col("seq") >= F.lit(oldest))
+        deleted = entries.unionByName(recent).where("is_delete").select(*DOCUMENT).distinct()
+        history = store.read("audit_log", matching=materialize(deleted)).where(is_state)
+        known = known.unionByName(recent_history(history, DOCUMENT, "seq", oldest))
+    with cached(known.dropDuplicates(["seq"])) as states:
         chained = with_previous(states, DOCUMENT, "seq", ["is_delete", "logged_document"], "before")
         removed = F.expr("if(NOT before.is_delete, before.logged_document, document_key)")
         deletes = chained.where("is_delete").withColumn("logged_document", removed)
         if oldest is not None:
             deletes = deletes.where(F.col("seq") >= oldest)
         logged = entries.where("NOT is_delete").unionByName(deletes.drop("before"))
-        store.merge("audit_log", logged, MergeRule([*DOCUMENT, "seq"]))
+        store.merge("audit_log", logged, ONE_PER_CHANGE, keyed_by(store.spark, *DOCUMENT))
 
 
 @job

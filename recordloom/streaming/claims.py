@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from recordloom.catalog import job
 from recordloom.functions.times import time_text
-from recordloom.operators.execution import cached
+from recordloom.operators.execution import cached, materialize, materialize_measuring
 from recordloom.operators.joins import lookup
 from recordloom.operators.merging import MergeRule
 from recordloom.operators.ordering import with_previous
 from recordloom.plans.entities import current
 from recordloom.sources.filesystem import Folder, glob_literal
 from recordloom.sources.landing import LOSSLESS_CSV
-from recordloom.sources.store import Store
+from recordloom.sources.store import Store, keyed_by
 from recordloom.sources.tables import stream_table
-from recordloom.streaming.runner import CATCH_UP, Pace, first_deliveries, run_stream
+from recordloom.streaming.runner import CATCH_UP, Pace, first_deliveries, recent_history, run_stream
 
 # The fields whose changes a claim's history records, with their types.
 TRACKED_FIELDS = {
@@ -81,22 +81,23 @@ def history_entries(updates: DataFrame, claims: DataFrame) -> DataFrame:
 
 def record_history(store: Store, batch: DataFrame) -> None:
     """Apply a batch of updates. Entries that follow a late update are worked out again."""
-    fresh = first_deliveries(store, "updates", batch, "update_id")
+    by_claim = keyed_by(store.spark, "claim_id")
+    fresh = first_deliveries(store, "updates", batch, "update_id", by_claim)
     per_claim = fresh.groupBy("claim_id").agg(F.min("update_id").alias("first_fresh"))
-    with cached(per_claim) as touched:
-        claims = store.read("claims", matching=touched.select("claim_id"))
-        updates = fresh
-        if store.has("claim_history"):
-            updates = store.read("updates", matching=touched.select("claim_id"))
-        entries = history_entries(updates, claims.join(touched, "claim_id"))
-        store.merge("claim_history", entries, MergeRule(["claim_id", "slot"], order=["update_id"]))
-
-        last = updates.groupBy("claim_id").agg(
-            F.expr("try_add(max_by(sequence_id, update_id), 1) AS sequence_id"),
-            F.expr("max_by(updated_at, update_id) AS updated_at"),
-        )
-        advanced = claims.drop("sequence_id", "updated_at").join(last, "claim_id")
-        store.merge("claims", advanced.select(*claims.columns), MergeRule(["claim_id"]))
+    touched, oldest = materialize_measuring(per_claim, "min(first_fresh)")
+    claims, updates = store.read("claims", matching=touched.select("claim_id")), fresh
+    if store.has("claim_history"):
+        history = store.read("updates", matching=touched.select("claim_id"))
+        updates = materialize(recent_history(history, ["claim_id"], "update_id", oldest))
+    entries = history_entries(updates, claims.join(touched, "claim_id"))
+    store.merge("claim_history", entries, MergeRule(["claim_id", "slot"], order=["update_id"]))
+
+    last = updates.groupBy("claim_id").agg(
+        F.expr("try_add(max_by(sequence_id, update_id), 1) AS sequence_id"),
+        F.expr("max_by(updated_at, update_id) AS updated_at"),
+    )
+    advanced = claims.drop("sequence_id", "updated_at").join(last, "claim_id")
+    store.merge("claims", advanced.select(*claims.columns), MergeRule(["claim_id"]))
 
 
 @job
@@ -111,7 +112,8 @@ def claim_change_history(
     store = Store(spark, output)
     if not store.has("claims"):
         added = ["sequence_id AS loaded_sequence_id", "cast(NULL AS timestamp_ntz) AS updated_at"]
-        store.replace("claims", current(spark, source, "claims").selectExpr("*", *added))
+        claims = current(spark, source, "claims").selectExpr("*", *added)
+        store.replace("claims", claims, keyed_by(spark, "claim_id"))
     updates = stream_table(spark, source, "claim_updates", TRACKED_SCHEMA, pace.files_per_batch)
     run_stream(updates, store, lambda batch: record_history(store, batch), pace)
     return (
@@ -146,8 +148,10 @@ def claim_notice_suppression(
     store = Store(spark, output)
 
     def notify(batch: DataFrame) -> None:
-        decided = decide_notices(batch, current(spark, source, "members"))
-        notices = first_deliveries(store, "notice_log", decided, "update_id")
+        with cached(batch) as updates:
+            members = current(spark, source, "members", updates.select("member_id").distinct())
+            decided = decide_notices(updates, members)
+            notices = first_deliveries(store, "notice_log", decided, "update_id")
         sent = F.col("outcome") == "sent"
         store.append_all({"sent": notices.where(sent), "suppressed": notices.where(~sent)})
 

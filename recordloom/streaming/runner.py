@@ -1,12 +1,13 @@
 """Applying each batch of a stream to a store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordloom.sources.store import Store
+from recordloom.operators.ranking import last_per_key
+from recordloom.sources.store import PARQUET, Layout, Store
 
 
 class Pace(NamedTuple):
@@ -30,14 +31,12 @@ def run_stream(
     pace: Pace = CATCH_UP,
     *,
     after_commit: Callable[[], None] | None = None,
-    aggregated: bool = False,
 ) -> None:
     """Call `apply_batch` for every batch, inside one transaction of the store.
 
     Spark saves its position only after a batch, so after a crash it offers the last one again.
     The store commits the batch's id with its writes, and a batch it already has is skipped.
-    `after_commit` runs in either case, and must do no harm when it is repeated. A stream that
-    is `aggregated` keeps state in Spark, and its batches hold the groups that changed.
+    `after_commit` runs in either case, and must do no harm when it is repeated.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -46,16 +45,12 @@ def run_stream(
         if batch_id > store.last_batch:
             with store.transaction(batch_id):
                 apply_batch(batch)
-        elif aggregated:
-            # Spark advances its state only by computing the batch.
-            batch.write.format("noop").mode("append").save()
         if after_commit:
             after_commit()
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
-        stream.writeStream.outputMode("update" if aggregated else "append")
-        .foreachBatch(apply_once)
+        stream.writeStream.foreachBatch(apply_once)
         .trigger(**trigger)
         .option("checkpointLocation", f"{store.path}/position")
         .start()
@@ -70,7 +65,9 @@ def run_stream(
             apply_batch(store.spark.createDataFrame([], stream.schema))
 
 
-def first_deliveries(store: Store, log: str, batch: DataFrame, id_column: str) -> DataFrame:
+def first_deliveries(
+    store: Store, log: str, batch: DataFrame, id_column: str, layout: Layout = PARQUET
+) -> DataFrame:
     """Append to the table `log` the rows whose id it has not seen, and return them.
 
     Ids grow over time, so file statistics spare the look at all but the recent part of the log.
@@ -80,4 +77,13 @@ def first_deliveries(store: Store, log: str, batch: DataFrame, id_column: str) -
         lowest = batch.agg(F.min(id_column)).first()[0]
         seen = store.read(log).where(F.col(id_column) >= F.lit(lowest)).select(id_column)
         fresh = fresh.join(seen, id_column, "left_anti").select(*batch.columns)
-    return store.append(log, fresh)
+    return store.append(log, fresh, layout)
+
+
+def recent_history(history: DataFrame, key: Sequence[str], order: str, oldest: int) -> DataFrame:
+    """All of a history that rows from `oldest` on can depend on, however long a key's history is.
+
+    That is the rows from there on, and each key's last row before them.
+    """
+    is_recent = F.col(order) >= F.lit(oldest)
+    return history.where(is_recent).union(last_per_key(history.where(~is_recent), key, order))

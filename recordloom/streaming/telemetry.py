@@ -1,7 +1,7 @@
 """Live telemetry.
 
-A device's clock can be off by years and a resend can be days late, so no watermark is ever put on
-the time of a reading. Only the time of arrival, which grows steadily, gets one.
+A device's clock can be off by years and a resend can be days late, so there is no watermark. Every
+reading counts, however late it comes and in whatever order the files are read.
 """
 
 from datetime import timedelta
@@ -10,17 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.catalog import job
+from recordloom.functions.arrays import sorted_set
 from recordloom.functions.columns import or_unknown
 from recordloom.functions.json import is_object
-from recordloom.functions.times import (
-    Moment,
-    at,
-    epoch_micros,
-    from_epoch_micros,
-    interval,
-    seconds_crossed,
+from recordloom.functions.times import Moment, at, interval, seconds_crossed
+from recordloom.operators.execution import (
+    materialize,
+    materialize_measuring,
+    spread,
+    union_all,
+    with_costly_column,
 )
-from recordloom.operators.execution import cached, spread, union_all, with_costly_column
 from recordloom.operators.joins import lookup
 from recordloom.operators.merging import MergeRule
 from recordloom.operators.ordering import with_earlier_max, with_running_sums
@@ -29,7 +29,7 @@ from recordloom.plans.periods import NOW
 from recordloom.plans.telemetry.devices import newest_measures
 from recordloom.plans.telemetry.readings import ARRIVAL_ORDER, READING_KEY
 from recordloom.plans.telemetry.series import measure_points
-from recordloom.sources.store import Store
+from recordloom.sources.store import Store, keyed_by
 from recordloom.sources.tables import read_table, stream_table
 from recordloom.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -43,6 +43,11 @@ RUNNING_BUCKET = MergeRule(
     summed=["point_count"],
     unioned=["data_points"],
 )
+WINDOW_TOTALS = MergeRule(
+    ["tenant_id", "window_start"], summed=["readings"], greatest=["worst_delay_s"]
+)
+# The columns of an asset that readings change.
+LIVE_FIELDS = ("updated_at", "current_state", "applied", "ignored")
 # The device is part of the key so that a batch can fetch the assets of just its devices.
 NEWEST_STATE = MergeRule(["device_id", "asset_id"])
 
@@ -81,13 +86,16 @@ def telemetry_bucket_stream(
     store = Store(spark, output)
 
     def add_points(batch: DataFrame) -> None:
-        buckets = measure_points(batch, measure).selectExpr(
-            "device_id",
-            "array(value) AS data_points",
-            "1L AS point_count",
-            "ts AS last_point_ts",
-            "value AS last_point_value",
-            "reading_id",
+        per_device = measure_points(batch, measure).groupBy("device_id")
+        buckets = per_device.agg(
+            sorted_set("value").alias("data_points"),
+            F.count("*").alias("point_count"),
+            F.max(F.struct("ts", "reading_id", "value")).alias("last"),
+        ).selectExpr(
+            "* EXCEPT (last)",
+            "last.ts AS last_point_ts",
+            "last.value AS last_point_value",
+            "last.reading_id",
         )
         store.merge("buckets", buckets, RUNNING_BUCKET)
 
@@ -104,72 +112,84 @@ def telemetry_activity_stream(
     output: str | None = None,
     pace: Pace = CATCH_UP,
     window: str = "1 hour",
-    open_for: str = "24 hours",
+    since: Moment | None = None,
 ) -> DataFrame:
     """Keep in `activity` how many readings each tenant delivered per window of arrival time.
 
-    Spark holds the counts of recent windows only: one that ended more than `open_for` before the
-    newest arrival is closed, and readings that claim to have arrived in it are no longer counted.
+    Each batch adds its own counts, so a late reading still counts in the window it belongs to.
+    With `since`, only the windows from then on are returned.
     """
     store = Store(spark, output)
     schema = "metadata struct<tenant_id: string>, ts timestamp_ntz, arrival_ts timestamp_ntz"
-    start = from_epoch_micros(F.unix_micros("window.start")).alias("window_start")
-    counts = (
-        stream_table(spark, source, "telemetry", schema, pace.files_per_batch)
-        .withColumn("arrived", F.timestamp_micros(epoch_micros("arrival_ts")))
-        .withWatermark("arrived", open_for)
-        .groupBy(F.window("arrived", window), or_unknown("metadata.tenant_id").alias("tenant_id"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.max(seconds_crossed("ts", "arrival_ts")).alias("worst_delay_s"),
-        )
-        .select("tenant_id", start, "readings", "worst_delay_s")
+    readings = stream_table(spark, source, "telemetry", schema, pace.files_per_batch).select(
+        or_unknown("metadata.tenant_id").alias("tenant_id"),
+        F.window("arrival_ts", window)["start"].alias("window_start"),
+        F.expr("1L AS readings"),
+        seconds_crossed("ts", "arrival_ts").alias("worst_delay_s"),
     )
+    run_stream(readings, store, lambda batch: store.merge("activity", batch, WINDOW_TOTALS), pace)
+    activity = store.read("activity")
+    return activity if since is None else activity.where(F.col("window_start") >= at(since))
 
-    def upsert(batch: DataFrame) -> None:
-        store.merge("activity", batch, MergeRule(["tenant_id", "window_start"]))
-
-    run_stream(counts, store, upsert, pace, aggregated=True)
-    return store.read("activity")
 
-
-def advance_assets(store: Store, readings: DataFrame) -> None:
-    """Apply a batch of readings to the stored assets as if one by one, in order of arrival.
+def advance_assets(assets: DataFrame, readings: DataFrame) -> DataFrame:
+    """Apply readings to the assets of their devices as if one by one, in order of arrival.
 
     A reading is applied if it is newer than the asset's state. That is the case exactly if it is
-    newer than everything its device sent before and newer than the state at the batch's start,
-    which is a running maximum and a running count: no task has to replay a device on its own.
+    newer than everything its device sent before and newer than the state at the start, which is a
+    running maximum and a running count: no task has to replay a device on its own.
     """
     heard = readings.groupBy("device_id").agg(
-        F.count("*").alias("received"), F.max("ts").alias("newest_ts")
+        F.count("*").alias("received"),
+        F.max("ts").alias("newest_ts"),
+        F.max(F.struct(*ARRIVAL_ORDER)).alias("newest_arrival"),
     )
-    assets = store.read("assets", matching=heard.select("device_id"))
     chained = with_earlier_max(readings, "device_id", ARRIVAL_ORDER, "ts", "earlier_ts")
-    with (
-        cached(chained.where("earlier_ts IS NULL OR ts > earlier_ts")) as advancing,
-        cached(lookup(assets, heard, "device_id", spread_by="asset_id", how="inner")) as reached,
-    ):
-        timeline = union_all(
-            [
-                advancing.selectExpr("device_id", "ts", "1 AS reading"),
-                reached.selectExpr("device_id", "updated_at AS ts", "asset_id"),
-            ]
-        )
-        # At equal times readings, which have no asset_id, come first and so are not counted.
-        later = with_running_sums(
-            timeline, "device_id", ["ts", "asset_id"], onward={"taken": "reading"}
-        )
-        counts = {
-            "updated_at": F.greatest("updated_at", "newest_ts"),
-            "applied": F.expr("applied + taken"),
-            "ignored": F.expr("ignored + received - taken"),
-        }
-        advanced = (
-            apply_measures(reached, newest_measures(advancing))
-            .join(later.select("asset_id", "taken"), "asset_id")
-            .withColumns(counts)
-        )
-        store.merge("assets", advanced.select(*assets.columns), NEWEST_STATE)
+    advancing = materialize(chained.where("earlier_ts IS NULL OR ts > earlier_ts"))
+    timeline = union_all(
+        [
+            advancing.selectExpr("device_id", "ts", "1 AS reading"),
+            assets.selectExpr("device_id", "updated_at AS ts", "asset_id"),
+        ]
+    )
+    # At equal times readings, which have no asset_id, come first and so are not counted.
+    in_time = ["ts", "asset_id"]
+    later = with_running_sums(timeline, "device_id", in_time, onward={"taken": "reading"})
+    changes = {
+        "updated_at": F.greatest("updated_at", "newest_ts"),
+        "last_arrival": F.col("newest_arrival"),
+        "applied": F.expr("applied + taken"),
+        "ignored": F.expr("ignored + received - taken"),
+    }
+    reached = lookup(assets, heard, "device_id", spread_by="asset_id", how="inner")
+    return (
+        apply_measures(reached, newest_measures(spread(advancing)))
+        .join(later.select("asset_id", "taken"), "asset_id")
+        .withColumns(changes)
+        .select(*assets.columns)
+    )
+
+
+def follow_readings(store: Store, batch: DataFrame) -> None:
+    """Log a batch in `readings` and apply it to the stored assets.
+
+    If a reading should have come before one that was already applied, the assets of its device
+    go back to their state as loaded, and get all logged readings of that device again.
+    """
+    readings = store.append("readings", batch, keyed_by(store.spark, "device_id"))
+    first = F.min(F.struct(*ARRIVAL_ORDER)).alias("first_arrival")
+    heard = materialize(readings.groupBy("device_id").agg(first))
+    stored = store.read("assets", matching=heard.select("device_id"))
+    compared = lookup(stored, heard, "device_id", spread_by="asset_id", how="inner")
+    overtaken = "first_arrival <= last_arrival"
+    assets, replays = materialize_measuring(compared, f"count_if({overtaken})")
+    if replays:
+        devices = assets.where(overtaken).select("device_id").distinct()
+        in_order = lookup(readings, devices, "device_id", spread_by="reading_id", how="left_anti")
+        readings = materialize(in_order.unionByName(store.read("readings", matching=devices)))
+        reset = {name: F.expr(f"if({overtaken}, as_loaded.{name}, {name})") for name in LIVE_FIELDS}
+        assets = assets.withColumns(reset)
+    store.merge("assets", advance_assets(assets.drop("first_arrival"), readings), NEWEST_STATE)
 
 
 @job
@@ -179,15 +199,20 @@ def asset_state_stream(
     """Keep the state in `assets` current, ignoring readings that are not newer than it."""
     store = Store(spark, output)
     if not store.has("assets"):
-        assets = read_table(spark, source, "assets")
-        store.replace("assets", assets.selectExpr("*", "0L AS applied", "0L AS ignored"))
+        assets = read_table(spark, source, "assets").selectExpr(
+            "*",
+            "0L AS applied",
+            "0L AS ignored",
+            f"struct({', '.join(LIVE_FIELDS)}) AS as_loaded",
+            "CAST(NULL AS struct<arrival_ts: timestamp_ntz, reading_id: bigint>) AS last_arrival",
+        )
+        store.replace("assets", assets, keyed_by(spark, "device_id"))
 
-    def advance(batch: DataFrame) -> None:
+    def follow(batch: DataFrame) -> None:
         checked = with_costly_column(spread(batch), "well_formed", is_object("measures"))
-        with cached(checked.where("well_formed").drop("well_formed")) as readings:
-            advance_assets(store, readings)
+        follow_readings(store, checked.where("well_formed").drop("well_formed"))
 
-    run_stream(live_readings(spark, source, pace), store, advance, pace)
+    run_stream(live_readings(spark, source, pace), store, follow, pace)
     return store.read("assets").select(
         "asset_id",
         "updated_at",

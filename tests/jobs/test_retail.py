@@ -2,6 +2,7 @@
 
 import math
 import random
+from pathlib import Path
 
 import pytest
 
@@ -161,7 +162,8 @@ def test_views_take_new_messages_and_repeats(spark, source, output):
     refresh_views(Store(spark, output), spark.table("latest"))
     view = comm_non_medicaid_view(spark, folder, output=output)
     assert_matches_sql(view, sql_for(comm_non_medicaid_view), folder)
-    assert Store(spark, output).tables() == ["vw_comm_detail", "vw_comm_summary"]
+    folders = {path.name for path in Path(output).glob("data/*/view_name=*")}
+    assert folders == {"view_name=vw_comm_detail", "view_name=vw_comm_summary"}
 
 
 def test_a_second_retention_run_removes_nothing(spark, tiny, output):

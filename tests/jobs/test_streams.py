@@ -13,23 +13,23 @@ from recordloom.sources.store import Store
 from recordloom.sources.tables import stream_table
 from recordloom.streaming.runner import Pace, run_stream
 from tests.comparison import assert_matches_sql
-from tests.tables import roughened, sample_rows, tuples, write_table
+from tests.tables import roughened, sample_rows, tuples, when, write_table
 
-# The streamed table of each job, and the order it must arrive in; None stands for any order.
+# The streamed table of each job.
 STREAMS = {
-    "asset_state_stream": ("telemetry", ("arrival_ts", "reading_id")),
-    "telemetry_activity_stream": ("telemetry", ("arrival_ts",)),
-    "telemetry_bucket_stream": ("telemetry", None),
-    "telemetry_dedup_stream": ("telemetry", None),
-    "change_audit_log": ("change_events", None),
-    "change_replica_stream": ("change_events", None),
-    "claim_cdc_assembly": ("change_events", None),
-    "counter_stamp_stream": ("change_events", None),
-    "party_source_change_stream": ("change_events", None),
-    "wellness_activity_upsert": ("change_events", None),
-    "claim_change_history": ("claim_updates", None),
-    "claim_notice_suppression": ("claim_updates", None),
-    "comm_topic_ingest": ("landing_files", None),
+    "asset_state_stream": "telemetry",
+    "telemetry_activity_stream": "telemetry",
+    "telemetry_bucket_stream": "telemetry",
+    "telemetry_dedup_stream": "telemetry",
+    "change_audit_log": "change_events",
+    "change_replica_stream": "change_events",
+    "claim_cdc_assembly": "change_events",
+    "counter_stamp_stream": "change_events",
+    "party_source_change_stream": "change_events",
+    "wellness_activity_upsert": "change_events",
+    "claim_change_history": "claim_updates",
+    "claim_notice_suppression": "claim_updates",
+    "comm_topic_ingest": "landing_files",
 }
 REDELIVERED = ("change_events", "claim_updates")
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -44,7 +44,7 @@ def forget_last_batch(output: str) -> None:
 
 
 def run_in_pieces(spark, name: str, folder: Path) -> None:
-    job, (table, order) = all_jobs()[name], STREAMS[name]
+    job, table = all_jobs()[name], STREAMS[name]
     source, output = folder / "source", str(folder / "output")
     for static in ("assets", "claims", "members"):
         write_table(source, static, sample_rows(static))
@@ -52,8 +52,6 @@ def run_in_pieces(spark, name: str, folder: Path) -> None:
     if table in REDELIVERED:
         rows += rows[::4]
     random.Random(8).shuffle(rows)
-    if order:
-        rows.sort(key=lambda row: [row[column] for column in order])
 
     third = len(rows) // 3
     write_table(source, table, rows[:third])
@@ -125,3 +123,27 @@ def test_a_running_stream_picks_up_new_files(spark, source, output):
 def test_a_stream_without_input_still_has_its_tables(spark, tmp_path):
     (tmp_path / "telemetry.parquet").mkdir()
     assert all_jobs()["telemetry_dedup_stream"](spark, str(tmp_path)).count() == 0
+
+
+def reading(number: int, arrived: str, taken: str, measures: str = "{}") -> dict:
+    times = {"arrival_ts": when(f"2025-06-{arrived}"), "ts": when(f"2025-06-{taken}")}
+    return {"reading_id": number, "device_id": "d", "measures": measures, **times}
+
+
+def test_a_file_that_is_overtaken_is_still_applied_in_order_of_arrival(spark, source):
+    deep = "[" * 200 + "]" * 200
+    source(assets=[{"asset_id": "a", "device_id": "d"}])
+    source(telemetry=[reading(2, "22", "21", f'{{"air_temp":5.0,"mode":{deep}}}')])
+    folder = source(telemetry=[reading(1, "21", "20", '{"power":1}'), reading(3, "23", "21")])
+    found = all_jobs()["asset_state_stream"](spark, folder, pace=FILE_BY_FILE)
+    assert tuples(found) == [("a", when("2025-06-21"), 2, 1, "5.0", "1", deep)]
+
+
+def test_readings_that_turn_up_days_late_count_in_their_window(spark, source):
+    for number, arrived in enumerate(["20 10:00", "29 00:00", "29 00:59", "20 10:30"]):
+        folder = source(telemetry=[reading(number, arrived, arrived[:2])])
+    found = all_jobs()["telemetry_activity_stream"](spark, folder, pace=FILE_BY_FILE)
+    assert tuples(found) == [
+        ("unknown", when("2025-06-20 10:00"), 2, 37_800),
+        ("unknown", when("2025-06-29 00:00"), 2, 3_540),
+    ]
