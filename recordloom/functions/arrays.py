@@ -50,3 +50,16 @@ def last_per_name(entries: Column, name: str) -> Column:
         return F.transform(bind(F.sort_array(tags), ends_of_runs), lambda at: F.get(stored, at))
 
     return bind(entries, keep_last)
+
+
+def count_below(ascending: Column, value: Column, longest: int = 2**31 - 1) -> Column:
+    """How many elements of a sorted array of at most `longest` lie below a value, by bisection."""
+    steps = F.lit([1 << bit for bit in reversed(range(longest.bit_length()))])
+
+    def search(own: Column) -> Column:
+        def advance(below: Column, step: Column) -> Column:
+            return F.when(F.get(ascending, below + step - 1) < own, below + step).otherwise(below)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    return bind(value, search)

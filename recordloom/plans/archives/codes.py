@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from recordloom.catalog import job
 from recordloom.functions import parsing
-from recordloom.functions.arrays import last_per_name
+from recordloom.functions.arrays import count_below, last_per_name
 from recordloom.functions.columns import bind
 from recordloom.functions.xml import attribute
 from recordloom.operators.execution import with_costly_column
@@ -48,14 +48,19 @@ def with_definitions(records: DataFrame) -> DataFrame:
 def replace_codes(records: DataFrame, strategy: str) -> DataFrame:
     """Replace the defined codes in `elements`, everywhere but in the definitions themselves.
 
-    `display_name` and `code` put in a text; `simple` and `full` put in a JSON object.
+    `display_name` and `code` put in a text; `simple` and `full` put in a JSON object. A map is
+    searched entry by entry, so the codes are sorted once per record and found by bisection.
     """
     if strategy not in STRATEGIES:
         raise ValueError(f"strategy must be one of {STRATEGIES}")
 
     def resolved(value: Column) -> Column:
-        definition = F.try_element_at("definitions", parsing.matching(value, _CODE))
-        return bind(definition, lambda found: _replacement(value, found, strategy))
+        def replaced(entry: Column) -> Column:
+            return _replacement(value, F.when(entry["key"] == value, entry["value"]), strategy)
+
+        entry = F.get("entries", count_below(F.col("codes"), value))
+        is_code = parsing.matching(value, _CODE).isNotNull()
+        return F.when(is_code, bind(entry, replaced)).otherwise(value)
 
     def rewritten(element: Column) -> Column:
         attributes = F.transform(
@@ -65,7 +70,10 @@ def replace_codes(records: DataFrame, strategy: str) -> DataFrame:
         changed = element.withField("attributes", attributes).withField("text", text)
         return F.when(_uses_codes(element), changed).otherwise(element)
 
-    return records.withColumn("elements", F.transform("elements", rewritten))
+    indexed = with_costly_column(records, "entries", F.sort_array(F.map_entries("definitions")))
+    indexed = with_costly_column(indexed, "codes", F.transform("entries", lambda pair: pair["key"]))
+    resolved_records = indexed.withColumn("elements", F.transform("elements", rewritten))
+    return resolved_records.select(records.columns)
 
 
 def code_uses(records: DataFrame) -> DataFrame:

@@ -1,53 +1,126 @@
-"""Archive records as nested, typed columns, in a shape inferred from all of them."""
+"""Archive records as nested, typed documents, in a shape inferred from all of them.
 
-from pyspark.sql import DataFrame, SparkSession
+The shape is a table and the documents are variants, so there can be any number of tags and fields.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.catalog import job
-from recordloom.functions import xml
-from recordloom.operators.execution import collect_at_most, with_costly_column
-from recordloom.plans.archives.records import RECORD_KEY, parse_records, split_records
-from recordloom.sources.landing import landed_files
+from recordloom.functions import parsing, xml
+from recordloom.operators.execution import materialize
+from recordloom.operators.joins import lookup
+from recordloom.plans.archives.records import RECORD_KEY, valid_records
 from recordloom.sources.store import Store
 
-MAX_COLUMNS = 10_000
-
-
-def infer_shape(records: DataFrame) -> xml.Shape:
-    """Find the shape that fits all parsed records. A field of mixed types is a string."""
-    too_long = (F.col("type") == "integer") & F.col("value").try_cast("bigint").isNull()
-    observed = (
-        records.select(F.explode("elements").alias("element"))
-        .select(
-            F.regexp_replace("element.path", r"\[\d+\]", "").alias("tags"),
-            (~F.col("element.path").endswith("[1]")).alias("repeats"),
-            xml.fields_of(F.col("element")).alias("fields"),
-        )
-        .select("tags", "repeats", F.inline_outer("fields"))
-        .withColumn("type", xml.value_type("name", "value"))
+# Stands where an array goes on with a further element. JSON text cannot hold it otherwise.
+_CONTINUES = "\x01"
+
+
+def listed_elements(records: DataFrame) -> DataFrame:
+    """A row per element, with its `fields`, its `path`, and as `tags` that path without positions.
+
+    A field that is named like a child gets a trailing underscore.
+    """
+
+    def described(element: Column) -> Column:
+        children = F.transform(element["children"], lambda at: F.get("elements", at)["name"])
+        return element.withField("children", F.array_distinct(children))
+
+    def renamed(field: Column) -> Column:
+        is_taken = F.array_contains("element.children", field["name"])
+        return field.withField("name", F.concat_ws("", field["name"], F.when(is_taken, "_")))
+
+    element = F.explode(F.transform("elements", described)).alias("element")
+    return records.select(*RECORD_KEY, element).select(
+        *RECORD_KEY,
+        "element.path",
+        "element.name",
+        "element.namespace",
+        F.regexp_replace("element.path", r"\[\d+\]", "").alias("tags"),
+        F.transform(xml.fields_of(F.col("element")), renamed).alias("fields"),
+    )
+
+
+def infer_shape(elements: DataFrame) -> DataFrame:
+    """Per `tags`: whether the element ever `repeats`, and a map of the `types` of its fields.
+
+    A field of mixed types is a string, and so is one with a number too long for a bigint.
+    """
+    kind = xml.value_type("name", "value")
+    too_long = (kind == "integer") & F.col("value").try_cast("bigint").isNull()
+    repeats = ((F.col("path") != "") & ~F.col("path").endswith("[1]")).alias("repeats")
+    field_type = F.expr("if(min(type) = max(type), min(type), 'string') AS type")
+    types = F.expr("map_from_entries(collect_list(nvl2(name, struct(name, type), NULL))) AS types")
+    return (
+        elements.select("tags", repeats, F.inline_outer("fields"))
+        .withColumn("type", F.when(too_long, "string").otherwise(kind))
         .groupBy("tags", "name")
-        .agg(F.max("repeats"), F.collect_set(F.when(too_long, "string").otherwise(F.col("type"))))
-        .orderBy("tags", "name")
+        .agg(F.max("repeats").alias("repeats"), field_type)
+        .groupBy("tags")
+        .agg(F.max("repeats").alias("repeats"), types)
+    )
+
+
+def nest_elements(elements: DataFrame, shape: DataFrame) -> DataFrame:
+    """The `document` of each record.
+
+    Every element gives the JSON text that opens it and the text that closes it. Sorted by path,
+    these enclose the element's descendants, and namesakes follow each other.
+    """
+    repeats, is_first = F.col("repeats"), F.col("path").endswith("[1]")
+    label = F.concat_ws("", F.lit(","), _quoted(F.col("name")), F.lit(":"), F.when(repeats, "["))
+    opening = F.concat_ws(
+        "",
+        F.when(is_first, label).when(repeats, _CONTINUES),
+        F.lit(f'{{"{xml.NAMESPACE_FIELD}":'),
+        _quoted(F.col("namespace")),
+        F.transform("fields", _member),
     )
-    root = xml.Shape()
-    for tags, name, repeats, types in collect_at_most(observed, MAX_COLUMNS, "distinct XML fields"):
-        shape = root
-        for tag in filter(None, tags.split("/")):
-            shape = shape.children.setdefault(tag, xml.Shape())
-        shape.repeats |= repeats
-        if name is not None:
-            shape.fields[name] = types[0] if len(types) == 1 else "string"
-    return root
+    closing = F.when(repeats, "}]").otherwise("}")
+    # Positions get ten digits, so that paths sort as text; "0" is the character after "/".
+    widened = F.replace("path", F.lit("["), F.lit("[" + "0" * 9))
+    padded = F.regexp_replace(widened, r"\[\d*(\d{10})", "[$1")
+    place = F.concat_ws("/", F.lit(""), F.nullif(padded, F.lit("")))
+    parts = [
+        F.struct(F.concat(place, F.lit(suffix)).alias("place"), text.alias("text"))
+        for suffix, text in (("/", opening), ("0", closing))
+    ]
+    text = F.array_join(F.sort_array(F.flatten(F.collect_list(F.array(*parts))))["text"], "")
+    document = F.try_parse_json(F.replace(text, F.lit(f"]{_CONTINUES}"), F.lit(",")))
+    shaped = lookup(elements, shape, "tags", spread_by=[*RECORD_KEY, "path"], how="inner")
+    return shaped.groupBy(*RECORD_KEY).agg(document.alias("document"))
 
 
 @job
 def xml_nested_documents(
-    spark: SparkSession, source: str, *, output: str | None = None
+    spark: SparkSession, source: str, *, output: str | None = None, schema: str | None = None
 ) -> DataFrame:
-    """Write `archive_documents`: tags as structs, repeated tags as arrays, attributes typed."""
-    records = split_records(landed_files(spark, source, "archive"))
-    document = xml.as_document("source_xml", infer_shape(parse_records(records)))
-    documents = with_costly_column(records, "document", document).where("document IS NOT NULL")
-    return Store(spark, output).replace(
-        "archive_documents", documents.select(*RECORD_KEY, "document")
+    """Write `archive_documents`: tags as objects, repeated tags as arrays, attributes typed.
+
+    A document is stored as a variant, with times in UTC, and returned as JSON text. With a
+    `schema` such as `struct<Claim: struct<at: timestamp_ntz>>`, it is such a struct in both places.
+    The inferred shape is written as `archive_shape`.
+    """
+    elements = materialize(listed_elements(valid_records(spark, source)))
+    store = Store(spark, output)
+    with store.transaction():
+        documents = nest_elements(elements, store.replace("archive_shape", infer_shape(elements)))
+        typed = documents.withColumn("document", F.col("document").try_cast(schema or "variant"))
+        written = store.replace("archive_documents", typed)
+    return written if schema else written.withColumn("document", F.to_json("document"))
+
+
+def _quoted(text: Column) -> Column:
+    return F.regexp_replace(F.to_json(F.array(text)), r"\A\[|\]\z", "")
+
+
+def _member(field: Column) -> Column:
+    kind, value = F.try_element_at("types", field["name"]), field["value"]
+    written = (
+        F.when(kind == "boolean", F.lower(value))
+        .when(kind == "integer", value.try_cast("bigint").cast("string"))
+        .when(kind == "timestamp", _quoted(parsing.iso_instant(value).cast("string")))
+        .otherwise(_quoted(value))
     )
+    return F.concat(F.lit(","), _quoted(field["name"]), F.lit(":"), written)

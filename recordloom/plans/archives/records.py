@@ -6,41 +6,63 @@ from pyspark.sql import functions as F
 from recordloom.catalog import job
 from recordloom.functions import parsing, xml
 from recordloom.operators.execution import materialize, spread, union_all, with_costly_column
-from recordloom.sources.landing import landed_files
+from recordloom.operators.ordering import with_running_sums
+from recordloom.sources.landing import FOLDER_SOURCE, PIECE_ORDER, folder_pieces, landed_files
 from recordloom.sources.store import Store
 
 RECORD_KEY = ("file_path", "record_nbr")
 IMPORT_VERSION = "1.0"
 
-RECORD = r"(?s)<ar:archive.*?</ar:archive>"
+RECORD_START, RECORD_END = "<ar:archive", "</ar:archive>"
+RECORD = f"(?s){RECORD_START}.*?{RECORD_END}"
 # Where the XML column of a dumped SQL row ends and its other values begin.
 SQL_TAIL = r"'\s*,\s*\d+\s*,\s*'[^']*'"
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """Every record of every file, with its `record_nbr` and `source_xml`."""
-    texts = F.regexp_extract_all("file_text", F.lit(RECORD), 0)
-    pieces = files.select("file_path", F.posexplode(texts).alias("index", "source_xml"))
-    return spread(pieces.selectExpr("file_path", "index + 1 AS record_nbr", "source_xml"))
+def archive_records(spark: SparkSession, source: str, shear: bool = False) -> DataFrame:
+    """Every record of every archive file, with its `record_nbr`, `source_xml` and `elements`.
 
-
-def parse_records(records: DataFrame) -> DataFrame:
-    """Add each record's `elements`, which are null if it is malformed."""
-    return with_costly_column(records, "elements", xml.elements_of("source_xml"))
+    The elements are null if the record is malformed or not UTF-8. With `shear`, a file ends where
+    its SQL tail begins.
+    """
+    if source.startswith(FOLDER_SOURCE):
+        records = _split_pieces(folder_pieces(spark, source, ["archive"], RECORD_END), shear)
+    else:
+        text = F.split("file_text", SQL_TAIL, 2)[0] if shear else F.col("file_text")
+        texts = F.posexplode(F.regexp_extract_all(text, F.lit(RECORD), 0)).alias("index", "xml")
+        pieces = landed_files(spark, source, "archive").select("file_path", texts)
+        records = spread(pieces.selectExpr("file_path", "index + 1 AS record_nbr", "xml"))
+    parsed = with_costly_column(records, "elements", xml.elements_of(F.try_validate_utf8("xml")))
+    return parsed.select(*RECORD_KEY, F.make_valid_utf8("xml").alias("source_xml"), "elements")
 
 
 def valid_records(spark: SparkSession, source: str) -> DataFrame:
     """The well-formed records of all archive files."""
-    records = split_records(landed_files(spark, source, "archive"))
-    return parse_records(records).where("elements IS NOT NULL")
+    return archive_records(spark, source).where("elements IS NOT NULL")
+
+
+def _split_pieces(pieces: DataFrame, shear: bool) -> DataFrame:
+    """Number the records of files that were cut at each closing tag. A last piece may lack one."""
+    raw = F.col("value").cast("binary")
+    # Read as Latin-1, characters are bytes, whether or not the piece is valid UTF-8.
+    start = F.instr(F.decode(raw, "ISO-8859-1"), RECORD_START)
+    sums = {
+        "record_nbr": (start > 0).cast("int"),
+        "bytes_read": F.length(raw) + len(RECORD_END),
+        "tails": (F.lit(shear) & F.col("value").rlike(SQL_TAIL)).cast("int"),
+    }
+    record = F.concat(F.substr(raw, start).cast("string"), F.lit(RECORD_END))
+    return (
+        with_running_sums(pieces, "file_path", PIECE_ORDER, up_to=sums)
+        .where((start > 0) & F.expr("tails = 0 AND bytes_read <= file_size"))
+        .select("file_path", F.col("record_nbr").cast("int"), record.alias("xml"))
+    )
 
 
 @job
 def xml_archive_import(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Cut dumped files into parsed `archive_records`, with malformed ones in `quarantine`."""
-    files = landed_files(spark, source, "archive")
-    shorn = files.withColumn("file_text", F.split("file_text", SQL_TAIL, 2)[0])
-    records = materialize(parse_records(split_records(shorn)))
+    records = materialize(archive_records(spark, source, shear=True))
     claim = F.get(F.filter("elements", lambda element: element["name"] == "Claim"), 0)
     summary = {
         "claim_public_id": xml.attribute(claim, "public-id"),

@@ -12,7 +12,7 @@ from recordloom.operators.joins import lookup
 from recordloom.operators.ordering import number_rows
 from recordloom.operators.proximity import count_nearby, within_radius
 from recordloom.plans.assets.fleet import is_selected
-from recordloom.sources.landing import csv_records, landed_files, newest_records
+from recordloom.sources.landing import landed_csv, newest_records
 from recordloom.sources.store import Store
 from recordloom.sources.tables import read_table
 
@@ -25,7 +25,7 @@ def current_locations(spark: SparkSession, source: str) -> DataFrame:
 
     `site` is null unless both coordinates are numbers.
     """
-    records = csv_records(landed_files(spark, source, "location"), LOCATION_FIELDS)
+    records = landed_csv(spark, source, "location", LOCATION_FIELDS)
     pair = F.array_compact(F.array(parsing.number("longitude"), parsing.number("latitude")))
     site = F.struct(F.lit("Point").alias("geo_type"), pair.alias("coordinates"))
     return newest_records(records, "location_id").select(
@@ -92,7 +92,7 @@ def asset_relocation(
     Orders do not chain, and `where` and `tags` limit them to some assets as in `is_selected`.
     Writes `assets`, and as `rejected_orders` those whose target is unknown or has no coordinates.
     """
-    records = csv_records(landed_files(spark, source, "asset_move"), MOVE_FIELDS)
+    records = landed_csv(spark, source, "asset_move", MOVE_FIELDS)
     orders = newest_records(records, "from_location_id")
     orders = materialize(check_moves(orders, current_locations(spark, source)))
     assets = read_table(spark, source, "assets")

@@ -15,7 +15,7 @@ from recordloom.operators.joins import lookup
 from recordloom.operators.nesting import booleans_as_flags, shred
 from recordloom.operators.ordering import number_rows
 from recordloom.plans.periods import NOW
-from recordloom.sources.landing import json_records, landed_files, landed_lines, newest_records
+from recordloom.sources.landing import json_records, landed_lines, newest_records
 from recordloom.sources.store import Store
 from recordloom.sources.templates import read_template
 
@@ -122,7 +122,7 @@ def product_template_shred(
 
     Returns all those tables as one row per table row and field.
     """
-    declared = read_template(landed_files(spark, source, "template"), "product")
+    declared = read_template(spark, source, "product")
     undeclared_key = [] if "product_id" in declared.names else ["product_id"]
     schema = T.StructType([*declared, *[T.StructField(n, T.StringType()) for n in undeclared_key]])
     products = materialize(newest_documents(spark, source, "product", schema))

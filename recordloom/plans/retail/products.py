@@ -12,7 +12,7 @@ from recordloom.functions.columns import all_of
 from recordloom.functions.text import words
 from recordloom.operators.execution import materialize
 from recordloom.operators.ordering import number_rows
-from recordloom.sources.landing import FILE_ORDER, csv_records, landed_files, newest_records
+from recordloom.sources.landing import FILE_ORDER, landed_csv, newest_records
 from recordloom.sources.store import Store
 
 CATALOG_FIELDS = ("sku_nbr", "product_name", "model_number", "category", "gender", "size", "price")
@@ -58,7 +58,7 @@ STANDARD_REQUESTS = (
 
 def catalog_records(spark: SparkSession, source: str) -> DataFrame:
     """Every record of the catalog files; `sku_nbr` and `price` are null unless numbers."""
-    records = csv_records(landed_files(spark, source, "catalog"), CATALOG_FIELDS)
+    records = landed_csv(spark, source, "catalog", CATALOG_FIELDS)
     return records.withColumns(
         {"sku_nbr": parsing.integer("sku_nbr"), "price": parsing.number("price")}
     )

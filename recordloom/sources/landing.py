@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordloom.functions.arrays import ordered_list
 from recordloom.functions.json import parse_object
 from recordloom.functions.times import from_epoch_micros
 from recordloom.operators.execution import materialize, spread, with_costly_column
-from recordloom.operators.ordering import number_rows
+from recordloom.operators.ordering import number_rows, with_earlier_max, with_running_sums
 from recordloom.operators.ranking import last_per_key
 from recordloom.session import prepare
 from recordloom.sources.filesystem import Folder, glob_literal
@@ -22,13 +23,14 @@ from recordloom.sources.tables import read_table
 
 FILE_ORDER = ("file_path", "line_nbr")
 FOLDER_SOURCE = "files:"
+PIECE_ORDER = ("split_start", "piece_id")
 
 # Where each kind of file lies in a real landing folder. A file in `feeds/KIND/` is of that kind,
 # and any file that matches nothing is of kind `other`.
 KIND_BY_PATH = {
-    "archive": r"\Aarchives/.*\.xml\z",
+    "archive": r"(?i)\A(?!customers/).*\.xml\z",
     "template": r"\Atemplates/[^/]*\.csv\z",
-    "notes": r"\Acustomers/[^/]+/(.*/)?[^/.][^/]*notes[^/]*\.(md|txt)\z",
+    "notes": r"\Acustomers/[^/]+/(.*/)?(?!\.)[^/]*notes[^/]*\.(md|txt)\z",
 }
 
 # CSV options under which every value comes back as it was written, empty text aside.
@@ -44,6 +46,8 @@ LOSSLESS_CSV = {
 }
 
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)'
+# A line that leaves a quoted field open if it is read from outside one, or just after one.
+_OPEN_QUOTE = r'(?:\A|,)"(?:[^"]++|"")*+\z'
 _CSV_RECORD = rf"({_CSV_FIELD}(?:,{_CSV_FIELD})*+)(?:\r?\n|\z)"
 
 FieldLayout = Mapping[str, Callable[[Column], Column]]
@@ -68,14 +72,48 @@ def landed_lines(spark: SparkSession, source: str, *kinds: str) -> DataFrame:
     """
     if not source.startswith(FOLDER_SOURCE):
         return _numbered_pieces(landed_files(spark, source, *kinds), F.split("file_text", r"\r?\n"))
+    lines = folder_pieces(spark, source, kinds).where("value != ''")
+    numbered = number_rows(lines, "file_path", PIECE_ORDER, "n")
+    return numbered.selectExpr("file_path", "file_kind", "int(n) AS line_nbr", "value AS line")
+
+
+def landed_csv(spark: SparkSession, source: str, kind: str, fields: Sequence[str]) -> DataFrame:
+    """The records of CSV files with a header, as the declared text `fields`; empty ones are null.
+
+    Quoted fields may hold commas, doubled quotes and line breaks. Files in a real folder are read
+    in splits, and a byte that is not UTF-8 becomes U+FFFD without harming anything else.
+    """
+    texts = F.regexp_extract_all("file_text", F.lit(_CSV_RECORD), 1)
+    if source.startswith(FOLDER_SOURCE):
+        runs = _runs_of_lines(folder_pieces(spark, source, [kind], "\n"))
+        pieces = F.posexplode(F.array_remove(texts, "")).alias("index", "line")
+        cut = materialize(runs.select("file_path", "run", pieces))
+        numbered = number_rows(cut, "file_path", ["run", "index"], "n")
+        records = numbered.selectExpr("file_path", "int(n) AS line_nbr", "line")
+    else:
+        records = _numbered_pieces(landed_files(spark, source, kind), texts)
+    schema = ", ".join(f"`{name}` string" for name in fields)
+    parsed = F.from_csv("line", schema, {"escape": '"'})
+    return with_costly_column(records.where("line_nbr > 1"), "record", parsed).select(
+        *FILE_ORDER, "record.*"
+    )
+
+
+def folder_pieces(
+    spark: SparkSession, source: str, kinds: Sequence[str], separator: str | None = None
+) -> DataFrame:
+    """Files of a real folder, read in splits and cut at line ends or at a separator.
+
+    A piece has its `value`, which may not be valid UTF-8, its place by PIECE_ORDER, and its file's
+    path, kind and size.
+    """
+    options = {"lineSep": separator} if separator else {}
     # The id counts up within a split, but is only stable once it has been written.
-    lines = materialize(
-        _scan_folder(spark, source.removeprefix(FOLDER_SOURCE), "text")
-        .where(F.col("file_kind").isin(*kinds) & (F.col("value") != ""))
-        .withColumn("line_id", F.monotonically_increasing_id())
+    return materialize(
+        _scan_folder(spark, source.removeprefix(FOLDER_SOURCE), "text", **options)
+        .where(F.col("file_kind").isin(*kinds))
+        .withColumn("piece_id", F.monotonically_increasing_id())
     )
-    numbered = number_rows(lines, "file_path", ["split_start", "line_id"], "n")
-    return numbered.selectExpr("file_path", "file_kind", "int(n) AS line_nbr", "value AS line")
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,19 +132,6 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def csv_records(files: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The records of CSV files with a header, as the declared text `fields`; empty ones are null.
-
-    Quoted fields may hold commas, doubled quotes and line breaks.
-    """
-    records = _numbered_pieces(files, F.regexp_extract_all("file_text", F.lit(_CSV_RECORD), 1))
-    schema = ", ".join(f"`{name}` string" for name in fields)
-    parsed = F.from_csv("line", schema, {"escape": '"'})
-    return with_costly_column(records.where("line_nbr > 1"), "record", parsed).select(
-        *FILE_ORDER, "record.*"
-    )
-
-
 def json_records(lines: DataFrame, schema: str | T.StructType) -> DataFrame:
     """The lines that are well-formed JSON objects, with the fields of the declared schema."""
     parsed = with_costly_column(lines, "record", parse_object("line", schema))
@@ -137,8 +162,8 @@ def newest_records(records: DataFrame, key: str) -> DataFrame:
     return last_per_key(records.where(F.col(key).isNotNull()), key, FILE_ORDER).drop(*FILE_ORDER)
 
 
-def _scan_folder(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
-    """Scan a tree, adding each row's relative `file_path`, `file_kind` and `split_start`."""
+def _scan_folder(spark: SparkSession, folder: str, file_format: str, **options: str) -> DataFrame:
+    """Scan a tree, adding the relative `file_path`, `file_kind`, `file_size` and `split_start`."""
     root = Folder(spark, folder).qualified_path().rstrip("/")
     location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     path = F.substr(location, F.lit(len(root) + 2))
@@ -148,11 +173,31 @@ def _scan_folder(spark: SparkSession, folder: str, file_format: str) -> DataFram
         F.lit("other"),
     )
     reader = prepare(spark).read.format(file_format).option("recursiveFileLookup", "true")
-    return reader.load(glob_literal(folder)).withColumns(
-        {"file_path": path, "file_kind": kind, "split_start": F.col("_metadata.file_block_start")}
+    return reader.load(glob_literal(folder), **options).withColumns(
+        {
+            "file_path": path,
+            "file_kind": kind,
+            "file_size": F.col("_metadata.file_size"),
+            "split_start": F.col("_metadata.file_block_start"),
+        }
     )
 
 
+def _runs_of_lines(lines: DataFrame) -> DataFrame:
+    """Put together, as `file_text`, each `run` of CSV lines that a quoted field may span.
+
+    Whether a field may be open is told by the last line before with a quote that is not doubled.
+    """
+    text = F.make_valid_utf8("value")
+    is_telling = F.replace(text, F.lit('""')).contains('"')
+    state = F.when(is_telling, F.struct(*PIECE_ORDER, text.rlike(_OPEN_QUOTE).alias("is_open")))
+    told = materialize(with_earlier_max(lines, "file_path", PIECE_ORDER, state, "before"))
+    starts = F.expr("if(before.is_open, 0, 1)")
+    runs = with_running_sums(told, "file_path", PIECE_ORDER, up_to={"run": starts})
+    joined = F.array_join(ordered_list(F.concat(text, F.lit("\n")), PIECE_ORDER), "")
+    return runs.groupBy("file_path", "run").agg(joined.alias("file_text"))
+
+
 def _numbered_pieces(files: DataFrame, pieces: Column) -> DataFrame:
     numbered = F.posexplode(F.array_remove(pieces, "")).alias("index", "line")
     lines = files.select("file_path", "file_kind", numbered)

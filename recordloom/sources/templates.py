@@ -3,13 +3,10 @@
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-from recordloom.operators.execution import collect_at_most
-from recordloom.sources.landing import FILE_ORDER, csv_records
-
-MAX_PROPERTIES = 10_000
+from recordloom.sources.landing import FILE_ORDER, landed_csv
 
 # The type names of a template, in any case.
 FIELD_TYPES = {
@@ -22,11 +19,11 @@ FIELD_TYPES = {
 }
 
 
-def read_template(files: DataFrame, root: str) -> T.StructType:
+def read_template(spark: SparkSession, source: str, root: str) -> T.StructType:
     """The schema that template files, CSV of `property,type`, declare for `root` documents."""
-    records = csv_records(files, ["property", "type"]).where("property IS NOT NULL")
-    ordered = records.orderBy(*FILE_ORDER).select("property", "type")
-    return schema_from_paths(collect_at_most(ordered, MAX_PROPERTIES, "template properties"), root)
+    records = landed_csv(spark, source, "template", ["property", "type"])
+    ordered = records.where("property IS NOT NULL").orderBy(*FILE_ORDER).select("property", "type")
+    return schema_from_paths(ordered.collect(), root)
 
 
 def schema_from_paths(properties: Iterable[tuple[str, str]], root: str) -> T.StructType:

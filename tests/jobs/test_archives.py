@@ -1,4 +1,5 @@
 import json
+from functools import reduce
 
 import pytest
 
@@ -107,34 +108,65 @@ def test_codes_are_replaced_outside_their_definitions(spark, archives, output, s
     assert (original["version"], resolved["version"]) == ("1.0", "1.0r")
 
 
-def test_documents_take_the_shape_of_all_records(spark, archives):
-    full, bare = (
-        row["document"] for row in dicts(xml_nested_documents(spark, archives).sort("record_nbr"))
-    )
+def test_documents_take_the_shape_of_all_records(spark, archives, output):
+    nested = xml_nested_documents(spark, archives, output=output)
+    full, bare = (json.loads(text) for _, text in tuples(nested, "record_nbr", "document"))
     assert full["Claim"] == {
         "_ns": "urn:cc",
         "_text": "t0",
-        "at": when("2020-01-02 00:30:00.5"),
+        "at": "2020-01-02 00:30:00.5",
         "closed": True,
         "n": "-1",
         "owner": "o1",
         "public_id": "c:1",
         "Note": [
-            {"_ns": None, "_text": "a & b", "by": "t0", "state": None},
-            {"_ns": "urn:cc", "_text": "o1", "by": None, "state": None},
-            {"_ns": None, "_text": None, "by": None, "state": "t9"},
+            {"_ns": None, "_text": "a & b", "by": "t0"},
+            {"_ns": "urn:cc", "_text": "o1"},
+            {"_ns": None, "state": "t9"},
         ],
     }
-    assert [entity["id"] for entity in full["referenced_entity"]] == ["o1", "o1", "t9"]
-    assert (bare["Claim"], bare["referenced_entity"], bare["schema_version"]) == (
-        None,
-        [],
-        "9" * 20,
-    )
+    assert [entity["id"] for entity in full["referenced-entity"]] == ["o1", "o1", "t9"]
+    assert full["schema_version"] == "08"
+    assert bare == {"_ns": "urn:ar", "schema_version": "9" * 20, "Other": {"_ns": None}}
+    store = Store(spark, output)
+    assert dict(store.read("archive_documents").dtypes)["document"] == "variant"
+    repeating = store.read("archive_shape").where("repeats")
+    assert tuples(repeating, "tags") == [("Claim/Note",), ("referenced-entity",)]
+
+
+def test_documents_can_be_read_with_a_schema(spark, archives):
+    schema = "struct<Claim: struct<at: timestamp_ntz, Note: array<struct<by: string>>>>"
+    claims = xml_nested_documents(spark, archives, schema=schema).select("document.Claim.*")
+    assert tuples(claims.select("at", "Note.by")) == [
+        (None, None),
+        (when("2020-01-02 00:30:00.5"), ["t0", None, None]),
+    ]
 
 
-def test_documents_can_be_deep(spark, source):
-    depth = 30
-    record = f"""{OPEN}>{'<a n="1">' * depth}{"</a>" * depth}</ar:archive>"""
-    nested = xml_nested_documents(spark, source(landing_files=landed("archive", {"f": record})))
-    assert tuples(nested.select(f"document{'.a' * depth}.n")) == [(1,)]
+def test_documents_can_be_deep_wide_and_long(spark, source):
+    deep = '<a a="01">' * 200 + "</a>" * 200
+    wide = "".join(f'<tag{n} n="{n}"/>' for n in range(10_001))
+    long = "".join(f'<b n="{n}"/><c/>' for n in range(12))
+    text = "".join(f"{OPEN}>{body}</ar:archive>" for body in (deep, wide, long, '<b n="0"/>'))
+    nested = xml_nested_documents(spark, source(landing_files=landed("archive", {"f": text})))
+    deep, wide, long, short = (json.loads(text) for *_, text in tuples(nested))
+    assert reduce(dict.get, "a" * 199, deep) == {"_ns": None, "a_": 1, "a": {"_ns": None, "a": 1}}
+    assert len(wide) == 10_002 and wide["tag10000"]["n"] == 10_000
+    assert [b["n"] for b in long["b"]] == list(range(12)) and short["b"] == long["b"][:1]
+
+
+def test_a_stray_byte_in_a_large_file_costs_only_its_own_record(spark, tmp_path, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    records = [f'{OPEN}><Claim public-id="é{n}"/></ar:archive>' for n in range(1, 201)]
+    parts = [text.encode("latin-1" if n == 77 else "utf-8") for n, text in enumerate(records, 1)]
+    (tmp_path / "plain").mkdir()
+    (tmp_path / "plain" / "a.xml").write_bytes(b"\xff\n".join(parts))
+    (tmp_path / "plain" / "b.xml").write_text(f"{BARE}{OPEN}/>")
+    imported = xml_archive_import(session, f"files:{tmp_path}/plain", output=output)
+    assert tuples(imported, "file_path", "record_nbr", "claim_public_id") == [
+        *[("a.xml", n, None if n == 77 else f"é{n}") for n in range(1, 201)],
+        ("b.xml", 1, None),
+    ]
+    spoilt = records[76].replace("é", "\ufffd")
+    assert tuples(Store(spark, output).read("quarantine")) == [("a.xml", 77, spoilt)]

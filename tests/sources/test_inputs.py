@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from recordloom.session import CHECKPOINT_SETTING, scratch_folder
-from recordloom.sources.landing import csv_records, landed_files, landed_lines
+from recordloom.sources.landing import landed_csv, landed_files, landed_lines
 from recordloom.sources.store import Store
 from recordloom.sources.tables import read_table, stream_table
 from recordloom.sources.templates import schema_from_paths
@@ -13,8 +13,8 @@ from tests.tables import landed, sample_rows, tuples
 
 def test_csv_records_may_span_lines(spark, source):
     text = '\r\na,b\r\n"x, ""y""\nz",\r\n\r\n 1 ,""\n5" nail,c\\\nshort'
-    files = landed_files(spark, source(landing_files=landed("k", {"f": text, "g": None, "h": ""})))
-    assert tuples(csv_records(files, ["a", "b"]), "line_nbr", "a", "b") == [
+    folder = source(landing_files=landed("k", {"f": text, "g": None, "h": ""}))
+    assert tuples(landed_csv(spark, folder, "k", ["a", "b"]), "line_nbr", "a", "b") == [
         (2, 'x, "y"\nz', None),
         (3, " 1 ", None),
         (4, '5" nail', "c\\"),
@@ -22,12 +22,26 @@ def test_csv_records_may_span_lines(spark, source):
     ]
 
 
+def test_a_large_csv_file_is_read_in_splits_and_survives_a_stray_byte(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    block = b'"x\r\n\n""y""\nz,","\n"\r\n5" nail,caf\xe9\n\n'
+    (tmp_path / "feeds" / "k").mkdir(parents=True)
+    (tmp_path / "feeds" / "k" / "f").write_bytes(b"a,b\n" + block * 200)
+    records = tuples(
+        landed_csv(session, f"files:{tmp_path}", "k", ["a", "b"]), "line_nbr", "a", "b"
+    )
+    expected = [('x\r\n\n"y"\nz,', "\n"), ('5" nail', "caf\ufffd")] * 200
+    assert records == [(number, *record) for number, record in enumerate(expected, start=2)]
+
+
 def test_a_real_folder_reads_like_the_table(spark, tmp_path):
     root = tmp_path / "lan ding+é"
     contents = {
         "feeds/sku_rank/1.csv": b"a\r\n\nb",
         "customers/Café 100%/x_notes.md": "é".encode(),
         "customers/Café 100%/scan+1.pdf": b"\xff\xfe",
+        "customers/Oak/notes.md": b"n",
         "archives/2020/c.xml": b"<a/>",
     }
     for path, content in contents.items():
@@ -37,6 +51,7 @@ def test_a_real_folder_reads_like_the_table(spark, tmp_path):
         ("archives/2020/c.xml", "archive", "<a/>"),
         ("customers/Café 100%/scan+1.pdf", "other", None),
         ("customers/Café 100%/x_notes.md", "notes", "é"),
+        ("customers/Oak/notes.md", "notes", "n"),
         ("feeds/sku_rank/1.csv", "sku_rank", "a\r\n\nb"),
     ]
     lines = landed_lines(spark, f"files:{root}", "sku_rank")
