@@ -1,94 +1,69 @@
 """The items most often found in the same baskets."""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordloom.operators.execution import parts_for, with_costly_column
+from recordloom.functions.arrays import length_of, sorted_set
+from recordloom.operators.execution import materialize, materialize_measuring, spread, union_all
+from recordloom.operators.joins import lookup
 from recordloom.operators.ranking import top_per_key
-from recordloom.session import shuffle_width
 
-# How many basket entries one task reads while counting, and the most that one basket is taken to
-# add to that for each of its items.
-WORK_PER_BLOCK = 20_000_000
-_WORK_PER_BASKET = 2_000
+SHORT_BASKET = 256
+_PAIR = ["item", "companion"]
+_BEST_FIRST = ("-shared", "companion")
 
 
-def top_companions(
-    baskets: DataFrame, limit: int, work_per_block: int = WORK_PER_BLOCK
-) -> DataFrame:
+def top_companions(baskets: DataFrame, limit: int, short_basket: int = SHORT_BASKET) -> DataFrame:
     """Per item, the `limit` others that share the most baskets with it; ties go to the least.
 
-    `baskets` has a `basket_id` and `items`, an array of distinct non-null ints. The result has
-    `item, companion, shared, place` and is exact.
+    `baskets` has `items`, an array of distinct non-null values. The result has `item, companion,
+    shared, place` and is exact.
 
-    No row per pair in a basket is ever made. Items are hashed into blocks of equal work, each
-    basket goes once to every block that owns some of its items, and the block counts companions
-    in memory and emits only the winners. An item too popular for one block is counted a share of
-    its baskets at a time, and those counts are added up.
+    Pairs are counted directly, and summed before the shuffle, only in baskets of `short_basket`
+    items or fewer, so each entry costs a bounded amount. In longer baskets, items that lie in the
+    very same ones are interchangeable, and only the least few of each such kind are paired.
     """
-    baskets = with_costly_column(baskets, "items", F.sort_array("items")).where("size(items) > 1")
-    work = F.least(F.size("items"), F.lit(_WORK_PER_BASKET)).cast("bigint")
-    total = baskets.agg(F.sum(work * F.size("items"))).first()[0] or 0
-    blocks = max(shuffle_width(baskets.sparkSession), parts_for(total, work_per_block))
-    loads = baskets.select(F.explode("items").alias("item"), work.alias("work")).groupBy("item")
-    # Fewer than `blocks` items can each have more than a block's share of the work.
-    heavy = loads.agg(F.sum("work").alias("work")).where(F.col("work") > total / blocks)
-    popular = [row.item for row in heavy.select("item").take(blocks)]
-
-    def block_of(item: Column) -> Column:
-        owner = F.when(item.isin(popular), F.hash("basket_id")).otherwise(F.hash(item))
-        return F.pmod(owner, F.lit(blocks))
-
-    owned = F.filter("items", lambda _, index: F.get("item_blocks", index) == F.col("block"))
-    counts = (
-        baskets.withColumn("item_blocks", F.transform("items", block_of))
-        .withColumn("block", F.explode(F.array_distinct("item_blocks")))
-        .select("block", "items", owned.alias("owned"))
-        .repartitionById(blocks, "block")
-        .groupBy("block")
-        .applyInArrow(
-            lambda block: _count_block(block, limit, frozenset(popular)),
-            "item int, companion int, shared bigint",
-        )
-        .groupBy("item", "companion")
-        .agg(F.sum("shared").alias("shared"))
+    numbered = baskets.select("items", F.monotonically_increasing_id().alias("basket"))
+    is_long = f"size(items) > {short_basket:d}"
+    baskets, long_baskets = materialize_measuring(numbered, f"count_if({is_long})")
+    pairs = (
+        spread(baskets.where(f"NOT {is_long}"))
+        .selectExpr("explode(items) AS item", "items")
+        .selectExpr("item", "explode(items) AS companion", "1L AS shared")
     )
-    return top_per_key(counts, "item", [F.desc("shared"), "companion"], limit, "place")
-
+    long_ones = baskets.where(is_long)
+    counts = _with_long_baskets(pairs, long_ones, limit) if long_baskets else _sum(pairs)
+    return top_per_key(counts, "item", list(map(F.expr, _BEST_FIRST)), limit, "place")
 
-def _count_block(block: pa.Table, limit: int, popular: frozenset[int]) -> pa.Table:
-    baskets, owned = block["items"].combine_chunks(), block["owned"].combine_chunks()
-    owners = owned.flatten().to_numpy()
-    by_owner = np.argsort(owners)
-    items, starts = np.unique(owners[by_owner], return_index=True)
-    baskets_of = np.split(pc.list_parent_indices(owned).to_numpy()[by_owner], starts[1:])
 
-    found, lengths = [], baskets.value_lengths().to_numpy()
-    for item, holding in zip(items, baskets_of):
-        longest = holding[lengths[holding].argmax()]
-        others = baskets.take(holding[holding != longest]).flatten().to_numpy()
-        keep = None if item in popular else limit
-        companions, shared = _companions(item, baskets[longest].values.to_numpy(), others, keep)
-        found.append((np.full(len(shared), item), companions, shared))
-    columns = [np.concatenate(column) for column in zip(*found)]
-    return pa.table(columns, names=["item", "companion", "shared"])
+def _sum(pairs: DataFrame) -> DataFrame:
+    return pairs.where("item != companion").groupBy(_PAIR).agg(F.sum("shared").alias("shared"))
 
 
-def _companions(
-    item: int, longest: np.ndarray, others: np.ndarray, keep: int | None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The best `keep` companions, or all, from an item's sorted longest basket and its others.
+def _with_long_baskets(pairs: DataFrame, baskets: DataFrame, limit: int) -> DataFrame:
+    """Whole counts of the pairs from short baskets and of the best pairs from long ones.
 
-    Of the items found only in the longest basket just the least can win, so the rest of it is
-    searched and not read. One huge basket thus costs each of its items next to nothing.
+    No other pair can win: it shares only long baskets, and `limit` companions do better in those.
     """
-    head = len(longest) if keep is None else keep + 1
-    read = np.concatenate([others, longest[:head]])
-    companions, shared = np.unique(read[read != item], return_counts=True)
-    places = np.minimum(np.searchsorted(longest, companions), len(longest) - 1)
-    shared += (places >= head) & (longest[places] == companions)
-    best = np.argsort(-shared, kind="stable")[:keep]
-    return companions[best], shared[best]
+    entries = baskets.selectExpr("basket", "explode(items) AS item")
+    kinds = materialize(entries.groupBy("item").agg(sorted_set("basket").alias("kind")))
+    counts = materialize(_sum(union_all([pairs, _best_by_kind(kinds, limit + 1)])))
+    with_kinds = counts
+    for end, other in (_PAIR, _PAIR[::-1]):
+        named = kinds.toDF(end, f"{end}_kind")
+        with_kinds = lookup(with_kinds, named, end, spread_by=other, sample_from=counts)
+    in_both = length_of(F.array_intersect("item_kind", "companion_kind"))
+    return with_kinds.select(*_PAIR, (F.col("shared") + in_both).alias("shared"))
+
+
+def _best_by_kind(kinds: DataFrame, wanted: int) -> DataFrame:
+    """For each item, the `wanted` items that share the most long baskets with it, itself too."""
+    least = materialize(top_per_key(kinds, "kind", ["item"], wanted, "place"))
+    leaders = least.where("place = 1").selectExpr("item AS leader", "kind")
+    asking = leaders.selectExpr("leader", "explode(kind) AS basket")
+    offered = least.selectExpr("item AS companion", "explode(kind) AS basket")
+    met = lookup(offered, asking, "basket", spread_by="companion", how="inner")
+    counts = met.groupBy("leader", "companion").agg(F.count("*").alias("shared"))
+    best = top_per_key(counts, "leader", list(map(F.expr, _BEST_FIRST)), wanted, "place")
+    per_item = lookup(kinds, best.join(leaders, "leader"), "kind", spread_by="item", how="inner")
+    return per_item.selectExpr(*_PAIR, "0L AS shared")

@@ -7,6 +7,7 @@ vectors meet; a task compares those it is given as one matrix product and emits
 
 import math
 from collections.abc import Iterator
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,17 +15,22 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from recordloom.functions.arrays import ordered_list
-from recordloom.operators.execution import materialize, spread
+from recordloom.operators.execution import materialize, materialize_measuring, parts_for, spread
 from recordloom.operators.joins import lookup
 from recordloom.operators.ranking import top_per_key
-from recordloom.operators.sampling import sample_fraction
+from recordloom.operators.sampling import sample_exactly
 
 SCORE_DECIMALS = 9
 MAX_BROADCAST_VECTORS = 65_536
 TILE_SIZE = 16_384
 
-_CELLS_PER_VECTOR = 4
-_CALIBRATION_SEARCHES = 256
+# In one round a vector is in a few cells, and a crowded cell is cut into runs of bounded size.
+_CELLS_PER_VECTOR = 8
+_CELL_SIZE = 20
+_RUN_SIZE = 48
+_MOST_DIRECTIONS = 256
+_TRIAL_SEARCHES = 256
+_ROWS_PER_TASK = 50_000
 _SCORES_IN_MEMORY = 4_000_000
 _MATCHES = "id bigint, neighbour_id bigint, score double"
 
@@ -45,8 +51,7 @@ def nearest(
     """
     few = searches.select("id", "vector").limit(max_broadcast + 1).toArrow()
     if few.num_rows > max_broadcast:
-        asking, members = (side.withColumn("cell", F.lit(0)) for side in (searches, vectors))
-        return rank_matches(_search_cells(asking, members, limit, tile_size), limit)
+        return rank_matches(_search_tiles(searches, vectors, limit, tile_size), limit)
     shared = vectors.sparkSession.sparkContext.broadcast(_unit_vectors(few))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,14 +68,15 @@ def rank_matches(matches: DataFrame, limit: int) -> DataFrame:
 
 
 def approximate_neighbours(
-    vectors: DataFrame, limit: int, recall: float = 0.8, seed: int = 0, tile_size: int = TILE_SIZE
+    vectors: DataFrame, limit: int, recall: float = 0.75, seed: int = 0
 ) -> DataFrame:
     """About the `limit` nearest others of every vector, with their true scores.
 
-    An inverted file: random vectors serve as anchors, every vector lives in the cells of its few
-    nearest anchors, and searches the cells of somewhat more. How many is measured, on exact
-    searches for a small sample, so that about `recall` of the true neighbours are found whatever
-    the data looks like. Equal vectors are searched for once.
+    Locality-sensitive filtering (Becker, Ducas, Gama and Laarhoven, 2016): a cell is a sum of a few
+    random directions, every vector enters the cells it agrees with most, and only the vectors of
+    one cell are compared. Cells grow in number with the vectors, so a round scores a bounded
+    number of candidates per vector. Rounds with new directions follow until exact searches for a
+    small sample show that `recall` of the true neighbours are found. Equal vectors count once.
     """
     twins = ordered_list("id", "id").alias("twins")
     distinct = materialize(
@@ -79,7 +85,7 @@ def approximate_neighbours(
         .agg(F.min("id").alias("id"), twins)
     )
     # Each vector finds itself too, hence one match more than asked for.
-    matches = _search_inverted_file(distinct, limit + 1, recall, seed, tile_size)
+    matches = _search_in_rounds(distinct.select("id", "vector"), limit + 1, recall, seed)
     copies = distinct.selectExpr("id AS neighbour_id", "twins")
     nearest_first = ordered_list(F.struct("neighbour_id", "score"), ["distance", "neighbour_id"])
     lists = (
@@ -98,77 +104,103 @@ def approximate_neighbours(
     )
 
 
-def _search_inverted_file(
-    vectors: DataFrame, limit: int, recall: float, seed: int, tile_size: int
-) -> DataFrame:
-    count = vectors.count()
-    wanted = min(max(2 * math.sqrt(count), 4 * limit), MAX_BROADCAST_VECTORS)
-    drawn = sample_fraction(vectors, "id", min(1.0, wanted / max(count, 1)), seed)
-    anchors = _unit_vectors(drawn.select("id", "vector").limit(MAX_BROADCAST_VECTORS).toArrow())
-    if len(anchors[0]) <= max(limit, _CELLS_PER_VECTOR):
-        return nearest(vectors, vectors, limit)
-
-    trials = sample_fraction(vectors, "id", min(0.1, _CALIBRATION_SEARCHES / count), seed + 1)
-    # Every cell holds its own anchor, so searching `limit` cells finds at least that many vectors.
-    probes = max(limit, _probes_for_recall(trials, vectors, anchors, limit, recall))
-    shared = vectors.sparkSession.sparkContext.broadcast(anchors)
+def _search_in_rounds(vectors: DataFrame, limit: int, recall: float, seed: int) -> DataFrame:
+    if not 0 <= recall < 1:
+        raise ValueError("recall must be below 1; `nearest` searches exactly")
+    total, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    trials = sample_exactly(vectors, "id", min(_TRIAL_SEARCHES, parts_for(total, 8)), seed)
+    truth = nearest(trials, vectors, limit).where("id != neighbour_id").groupBy("id")
+    bars = {trial: bar - 10**-SCORE_DECIMALS for trial, bar in truth.min("score").collect()}
+    bar = f"try_element_at(map({', '.join(f'{n}L, {v}D' for n, v in bars.items())}), id)"
+    reached = f"count_if(id != neighbour_id AND score >= {bar if bars else 'NULL'})"
+
+    best, listed = vectors.sparkSession.createDataFrame([], _MATCHES).limit(0), min(limit, total)
+    for round_nbr in count():
+        chance = np.random.default_rng([abs(seed), round_nbr])
+        directions = _directions(total / max(_CELL_SIZE, 3 * limit), dimensions or 1, chance)
+        found = _search_cells(vectors, total, directions, limit)
+        merged = best.union(found).groupBy("id", "neighbour_id").agg(F.max("score").alias("score"))
+        ranked = rank_matches(merged, limit).drop("hit_nbr")
+        best, rows, good = materialize_measuring(ranked, "count(*)", reached)
+        if rows == total * listed and good >= recall * len(bars) * (listed - 1):
+            return best
+
+
+def _directions(full_cells: float, dimensions: int, chance: np.random.Generator) -> np.ndarray:
+    """Sets of unit vectors. Each choice of one from every set is a cell."""
+    cells = max(1, full_cells * _CELLS_PER_VECTOR)
+    sets = max(2, math.ceil(math.log(cells, _MOST_DIRECTIONS)))
+    drawn = chance.standard_normal((sets, math.ceil(cells ** (1 / sets)), dimensions))
+    return drawn / np.linalg.norm(drawn, axis=2, keepdims=True)
+
+
+def _search_cells(vectors: DataFrame, total: int, directions: np.ndarray, limit: int) -> DataFrame:
+    """One round. The range shuffle splits a crowded cell, keeping alike vectors together."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = _nearest_cells(_unit_vectors(batch), shared.value, probes)
-            yield batch.append_column("cells", pa.array(list(cells), pa.list_(pa.int32())))
-
-    plain = spread(vectors.select("id", "vector"))
-    assigned = materialize(plain.mapInArrow(assign, f"{plain.schema.toDDL()}, cells array<int>"))
-    asking = assigned.selectExpr("id", "vector", "explode(cells) AS cell")
-    homes = F.explode(F.slice("cells", 1, _CELLS_PER_VECTOR)).alias("cell")
-    found = _search_cells(asking, assigned.select("id", "vector", homes), limit, tile_size)
-    unrepeated = found.groupBy("id", "neighbour_id").agg(F.max("score").alias("score"))
-    return rank_matches(unrepeated, limit)
-
-
-def _probes_for_recall(
-    trials: DataFrame, vectors: DataFrame, anchors: Vectors, limit: int, recall: float
-) -> int:
-    """How many cells the trial vectors have to search to meet `recall` of their true neighbours."""
-    truth = nearest(trials, vectors, limit).where("id != neighbour_id")
-    pairs = truth.select("id", "neighbour_id").take(2 * _CALIBRATION_SEARCHES * limit)
-    if not pairs:
-        return len(anchors[0])
-    involved = vectors.where(F.expr(f"id IN ({','.join(str(i) for pair in pairs for i in pair)})"))
-    ids, matrix = _unit_vectors(involved.select("id", "vector").toArrow())
-    position = {vector_id: row for row, vector_id in enumerate(ids.tolist())}
-    homes = _nearest_cells((ids, matrix), anchors, _CELLS_PER_VECTOR)
-    needed = []
-    for search, neighbour in pairs:
-        closeness = anchors[1] @ matrix[position[search]]
-        needed.append(np.count_nonzero(closeness >= closeness[homes[position[neighbour]]].max()))
-    return int(np.quantile(needed, recall, method="higher"))
-
-
-def _search_cells(asking: DataFrame, members: DataFrame, limit: int, tile_size: int) -> DataFrame:
-    """Match searches with the members of their `cell`. A large cell is cut into tiles."""
-
-    def strips(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias(name))
-
-    # One row per cell, and there are no more cells than broadcast anchors.
-    grid = F.broadcast(strips(asking, "rows").join(strips(members, "columns"), "cell"))
+            cells, agreement = _best_cells(_unit_vectors(batch)[1], directions)
+            copies = batch.take(np.repeat(np.arange(len(batch)), cells.shape[1]))
+            copies = copies.append_column("cell", pa.array(cells.ravel()))
+            yield copies.append_column("agreement", pa.array(agreement.ravel()))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (ids, matrix), found = _unit_vectors(batch), []
+            for start, stop in pairwise(_run_limits(batch["cell"].to_numpy(), limit)):
+                members, places = np.unique(ids[start:stop], return_index=True)
+                run = members, matrix[start + places]
+                found.append(_best_matches(run, run, limit))
+            yield from pa.concat_tables(found).combine_chunks().to_batches()
+
+    schema = f"{vectors.schema.toDDL()}, cell bigint, agreement double"
+    tasks, order = parts_for(total * _CELLS_PER_VECTOR, _ROWS_PER_TASK), ["cell", "agreement", "id"]
+    in_cells = spread(vectors).mapInArrow(assign, schema).repartitionByRange(tasks, *order)
+    return in_cells.sortWithinPartitions(*order).mapInArrow(compare, _MATCHES)
+
+
+def _best_cells(matrix: np.ndarray, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's cells with the greatest sums of dot products, and those sums."""
+    cells, sums = np.zeros((len(matrix), 1), np.int64), np.zeros((len(matrix), 1))
+    for choices in directions:
+        products = matrix @ choices.T
+        picks = np.argsort(-products, axis=1)[:, :_CELLS_PER_VECTOR]
+        gains = np.take_along_axis(products, picks, axis=1)
+        cells = (cells[:, :, None] * len(choices) + picks[:, None]).reshape(len(matrix), -1)
+        sums = (sums[:, :, None] + gains[:, None]).reshape(len(matrix), -1)
+        best = np.argsort(-sums, axis=1)[:, :_CELLS_PER_VECTOR]
+        cells, sums = (np.take_along_axis(values, best, axis=1) for values in (cells, sums))
+    return cells, sums
+
+
+def _run_limits(cells: np.ndarray, limit: int) -> list[int]:
+    """Cut sorted rows into their cells; long ones are cut again, and short ones join the next."""
+    starts = [0, *np.flatnonzero(np.diff(cells)) + 1, len(cells)]
+    limits = [0]
+    for start, stop in pairwise(starts):
+        for cut in range(start, stop, max(_RUN_SIZE, 2 * limit)):
+            if limits[-1] + limit <= cut <= len(cells) - limit:
+                limits.append(cut)
+    return [*limits, len(cells)]
+
+
+def _search_tiles(searches: DataFrame, vectors: DataFrame, limit: int, tile_size: int) -> DataFrame:
+    """Match every strip of the searches with every strip of the vectors."""
+    strips = {"row": searches.count(), "column": vectors.count()}
+    strips = {name: parts_for(rows, tile_size) for name, rows in strips.items()}
 
     def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
-        tiles = (
-            side.join(grid, "cell")
-            .withColumn(own, F.pmod(F.xxhash64("id"), own))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        )
         # Both sides may stem from one table; new aliases let the cogroup tell their columns apart.
-        tile = ["cell", "rows", "columns"]
-        return tiles.select(*[F.col(n).alias(n) for n in (*tile, "id", "vector")]).groupBy(*tile)
+        return side.select(
+            *[F.col(name).alias(name) for name in ("id", "vector")],
+            F.pmod(F.hash("id"), F.lit(strips[own])).alias(own),
+            F.explode(F.sequence(F.lit(0), F.lit(strips[other] - 1))).alias(other),
+        ).groupBy(*strips)
 
-    def compare(searches: pa.Table, candidates: pa.Table) -> pa.Table:
-        return _best_matches(_unit_vectors(searches), _unit_vectors(candidates), limit)
+    def compare(asking: pa.Table, candidates: pa.Table) -> pa.Table:
+        return _best_matches(_unit_vectors(asking), _unit_vectors(candidates), limit)
 
-    pairs = tiled(asking, "rows", "columns").cogroup(tiled(members, "columns", "rows"))
+    pairs = tiled(searches, "row", "column").cogroup(tiled(vectors, "column", "row"))
     return pairs.applyInArrow(compare, _MATCHES)
 
 
@@ -202,14 +234,3 @@ def _best_matches(searches: Vectors, candidates: Vectors, limit: int) -> pa.Tabl
         best_scores = np.take_along_axis(scores, best, axis=1)
         found.append((np.repeat(searches[0][rows], keep), ids[best].ravel(), best_scores.ravel()))
     return pa.table([np.concatenate(c) for c in zip(*found)], names=["id", "neighbour_id", "score"])
-
-
-def _nearest_cells(vectors: Vectors, anchors: Vectors, count: int) -> np.ndarray:
-    """Each vector's `count` nearest anchors, nearest first. An anchor is nearest to itself."""
-    cells = np.empty((len(vectors[0]), count), np.int32)
-    for rows, cosines in _cosine_blocks(vectors[1], anchors[1]):
-        cosines[vectors[0][rows, None] == anchors[0]] = np.inf
-        best = np.argpartition(cosines, -count, axis=1)[:, -count:]
-        order = np.argsort(-np.take_along_axis(cosines, best, axis=1), axis=1)
-        cells[rows] = np.take_along_axis(best, order, axis=1)
-    return cells

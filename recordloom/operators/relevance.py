@@ -1,35 +1,27 @@
 """Full-text ranking by BM25."""
 
-from collections import defaultdict
 from collections.abc import Sequence
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordloom.functions.text import words
-from recordloom.operators.execution import (
-    fits_broadcast,
-    materialize,
-    parts_for,
-    spread,
-    with_costly_column,
-)
+from recordloom.operators.execution import fits_broadcast, materialize, spread, with_costly_column
 from recordloom.operators.joins import lookup
 from recordloom.operators.ranking import top_per_key
-from recordloom.session import shuffle_width
 
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 SCORE_DECIMALS = 6
-ROWS_PER_TASK = 2_000_000
 
 # Scores this close to a cut-off are kept, since they may tie with it at the precision of ranking.
 _SLACK = 2 * 10**-SCORE_DECIMALS
+# The weak words of a prompt can together add at most this share of the score that a hit needs.
+_WEAK_SHARE = 0.4
 # Every document gets one posting under this non-word, from which the corpus size is read.
 _EVERY_DOCUMENT = ""
+_POSTING = ["doc_id", "word"]
+_HIT = ["prompt_id", "doc_id"]
 
 
 def score_documents(documents: DataFrame, terms: Sequence[str]) -> DataFrame:
@@ -54,37 +46,58 @@ def score_documents(documents: DataFrame, terms: Sequence[str]) -> DataFrame:
     return counted.where(F.array_max("counts") > 0).select("doc_id", score.alias("score"))
 
 
-def best_documents(
-    documents: DataFrame, prompts: DataFrame, limit: int, rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def best_documents(documents: DataFrame, prompts: DataFrame, limit: int) -> DataFrame:
     """The best `(doc_id, text)` for each of any number of `(prompt_id, text)`, exactly.
 
     Returns `prompt_id, doc_id, score, hit_nbr`. Joining prompts to documents by word would pair
-    nearly all of them through words like "the". Instead the inverted index is cut into shards by
-    document, so that no word is hot, and every shard emits just its own best hits per prompt.
-    Prompts too many for one task are worked off in lots.
+    nearly all of them through words like "the". So the few best documents of each word first give
+    a `bar` that a prompt's hits are sure to reach. Its weakest words, which together cannot lift a
+    document that far, then bring in no candidates: they are only looked up for the documents that
+    the strong words leave in the running. No word is left out of any score.
     """
     asked = prompts.select("prompt_id", F.explode(F.array_distinct(words("text"))).alias("word"))
     postings, corpus_size = _postings(documents, asked.select("word"))
-    rarities = postings.groupBy("word").agg(_rarity(F.count("*"), corpus_size).alias("rarity"))
-    terms = materialize(lookup(asked, rarities, "word", spread_by="prompt_id", how="inner"))
-
-    shards = max(shuffle_width(terms.sparkSession), parts_for(postings.count(), rows_per_task))
-    lots = parts_for(terms.count(), rows_per_task)
-    indexes = postings.withColumns({"shard": _one_of(shards, "doc_id"), "lot": _each_of(lots)})
-    searches = terms.withColumns({"shard": _each_of(shards), "lot": _one_of(lots, "prompt_id")})
-    hits = (
-        indexes.groupBy("shard", "lot")
-        .cogroup(searches.groupBy("shard", "lot"))
-        .applyInArrow(
-            lambda index, lot: _search_shard(index, lot, limit),
-            "prompt_id bigint, doc_id bigint, score double",
-        )
+    vocabulary = postings.groupBy("word").agg(
+        _rarity(F.count("*"), corpus_size).alias("rarity"), F.max("prominence").alias("peak")
     )
+    terms = materialize(lookup(asked, vocabulary, "word", spread_by="prompt_id", how="inner"))
+
+    champions = top_per_key(postings, "word", [F.desc("prominence"), "doc_id"], limit, "place")
+    bars = _bars(_partial_scores(materialize(champions), terms), limit)
+    ceiling = F.col("rarity") * F.col("peak")
+    weaker = F.sum(ceiling).over(Window.partitionBy("prompt_id").orderBy(ceiling, "word"))
+    graded = terms.join(bars, "prompt_id").withColumn("weak", weaker < _WEAK_SHARE * F.col("bar"))
+    terms = materialize(graded.drop("bar"))
+
+    weak = terms.where("weak")
+    strong = materialize(_partial_scores(postings, terms.where("NOT weak")))
+    reserves = weak.groupBy("prompt_id").agg(F.sum(ceiling).alias("reserve"))
+    margins = materialize(_bars(strong, limit).join(reserves, "prompt_id", "left"))
+    judged = lookup(strong, margins, "prompt_id", spread_by="doc_id", how="inner")
+    in_reach = judged.where("score + coalesce(reserve, 0) >= bar")
+    running = materialize(in_reach.select(strong.columns))
+
+    wanted = lookup(running, weak, "prompt_id", spread_by="doc_id", how="inner")
+    held = lookup(materialize(wanted), postings, _POSTING, spread_by="prompt_id", how="inner")
+    additions = held.selectExpr(*_HIT, "rarity * prominence AS score")
+    hits = running.union(additions).groupBy(_HIT).agg(F.sum("score").alias("score"))
     order = [F.round("score", SCORE_DECIMALS).desc(), "doc_id"]
     return top_per_key(hits, "prompt_id", order, limit, "hit_nbr")
 
 
+def _partial_scores(postings: DataFrame, terms: DataFrame) -> DataFrame:
+    """What the given terms add to the `score` of each prompt and document through the postings."""
+    matched = lookup(postings, terms, "word", spread_by="doc_id", how="inner")
+    return matched.groupBy(_HIT).agg(F.expr("sum(rarity * prominence) AS score"))
+
+
+def _bars(partial: DataFrame, limit: int) -> DataFrame:
+    """Per prompt, a score that `limit` documents are sure to reach; 0 if there are fewer."""
+    best = top_per_key(partial, "prompt_id", [F.desc("score")], limit, "place")
+    bar = F.expr(f"if(count(*) = {limit:d}, min(score) - {_SLACK}, 0) AS bar")
+    return best.groupBy("prompt_id").agg(bar)
+
+
 def _with_words(documents: DataFrame) -> DataFrame:
     worded = with_costly_column(spread(documents.select("doc_id", "text")), "words", words("text"))
     return worded.where(F.size("words") > 0)
@@ -116,73 +129,3 @@ def _rarity(holders: Column, corpus_size: int) -> Column:
 def _prominence(frequency: Column, mean_length: float | None) -> Column:
     verbosity = 1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / (mean_length or 1.0)
     return frequency / (frequency + SATURATION * verbosity)
-
-
-def _one_of(parts: int, key: str) -> Column:
-    return F.pmod(F.hash(key), F.lit(parts))
-
-
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-
-class _Term(NamedTuple):
-    """A word in one shard: the sorted slots of its documents, and its weights in them."""
-
-    holders: np.ndarray
-    prominence: np.ndarray
-    peak: float
-    rarity: float = 0.0
-
-    def ceiling(self) -> float:
-        """The most that the word adds to any score."""
-        return self.rarity * self.peak
-
-
-def _search_shard(postings: pa.Table, terms: pa.Table, limit: int) -> pa.Table:
-    doc_ids, index = _index_shard(postings)
-    prompts = defaultdict(list)
-    for term in terms.select(["prompt_id", "word", "rarity"]).to_pylist():
-        if term["word"] in index:
-            prompts[term["prompt_id"]].append(index[term["word"]]._replace(rarity=term["rarity"]))
-
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    for prompt_id, prompt_terms in prompts.items():
-        slots, scores = _best_slots(prompt_terms, len(doc_ids), limit)
-        found.append((np.full(len(slots), prompt_id), doc_ids[slots], scores))
-    columns = [np.concatenate(column) for column in zip(*found)]
-    return pa.table(columns, names=["prompt_id", "doc_id", "score"])
-
-
-def _index_shard(postings: pa.Table) -> tuple[np.ndarray, dict[str, _Term]]:
-    doc_ids, slots = np.unique(postings["doc_id"].to_numpy(), return_inverse=True)
-    coded = postings["word"].combine_chunks().dictionary_encode()
-    codes, prominence = coded.indices.to_numpy(), postings["prominence"].to_numpy()
-    rows_by_word = np.split(np.lexsort((slots, codes)), np.cumsum(np.bincount(codes)))
-    return doc_ids, {
-        word: _Term(slots[rows], prominence[rows], prominence[rows].max())
-        for word, rows in zip(coded.dictionary.to_pylist(), rows_by_word)
-    }
-
-
-def _best_slots(terms: list[_Term], size: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """One prompt's best documents and their scores, by MaxScore (Turtle and Flood, 1995).
-
-    Strong terms are scored first. Once the weak ones together could not lift a new document among
-    the best, they are only looked up for the documents that are still in the running.
-    """
-    weak = sorted(terms, key=_Term.ceiling)
-    scores, cut_off = np.zeros(size), 0.0
-    while weak and sum(map(_Term.ceiling, weak)) >= cut_off:
-        term = weak.pop()
-        scores[term.holders] += term.rarity * term.prominence
-        if len(term.holders) >= limit:
-            cut_off = max(cut_off, np.partition(scores[term.holders], -limit)[-limit] - _SLACK)
-
-    running = np.flatnonzero(scores > cut_off - sum(map(_Term.ceiling, weak)))
-    totals = scores[running]
-    for term in weak:
-        places = np.minimum(np.searchsorted(term.holders, running), len(term.holders) - 1)
-        totals += term.rarity * term.prominence[places] * (term.holders[places] == running)
-    best = np.argsort(-totals.round(SCORE_DECIMALS), kind="stable")[:limit]
-    return running[best], totals[best]

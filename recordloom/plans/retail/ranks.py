@@ -79,10 +79,8 @@ def market_top_skus(spark: SparkSession, source: str, *, limit: int = 50) -> Dat
 @job
 def sku_ranked_together(spark: SparkSession, source: str, *, limit: int = 10) -> DataFrame:
     """Each SKU's companion products: those most often recommended on the same cards."""
-    baskets = read_table(spark, source, "cards").select(
-        F.col("card_nbr").alias("basket_id"),
-        F.array_distinct(F.array_compact("sku_ranks.sku_nbr")).alias("items"),
-    )
+    items = F.array_distinct(F.array_compact("sku_ranks.sku_nbr")).alias("items")
+    baskets = read_table(spark, source, "cards").select(items)
     return top_companions(baskets, limit).selectExpr(
         "item AS sku_nbr",
         "place AS list_nbr",

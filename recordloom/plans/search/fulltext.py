@@ -1,16 +1,18 @@
 """Search by words, alone and together with vector search."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.catalog import job
 from recordloom.functions.arrays import ordered_list
 from recordloom.functions.text import query_words
-from recordloom.functions.vectors import similarity
 from recordloom.operators.execution import union_all
+from recordloom.operators.filtering import query_string_filter
 from recordloom.operators.neighbours import SCORE_DECIMALS
 from recordloom.operators.relevance import best_documents, score_documents
-from recordloom.plans.search.vectors import DIMENSIONS, label_centres, usable_vectors
+from recordloom.plans.search.vectors import DIMENSIONS, similar_documents, usable_vectors
 from recordloom.sources.tables import read_table
 
 STANDARD_QUERY = "thanea attion erble"
@@ -36,7 +38,9 @@ def hybrid_search(
     source: str,
     *,
     query: str = STANDARD_QUERY,
+    vector: Sequence[float] | None = None,
     like_label: int = 0,
+    where: str = "",
     limit: int = 5,
     text_weight: float = TEXT_WEIGHT,
     vector_weight: float = VECTOR_WEIGHT,
@@ -44,18 +48,14 @@ def hybrid_search(
 ) -> DataFrame:
     """The best documents by words and those most like a label's mean vector, in one weighted list.
 
-    A document that both branches find is listed twice.
+    A document that both branches find is listed twice. `vector` takes the place of the mean, and
+    a query in `where`, such as `lang=de`, narrows both branches before their best are chosen.
     """
     documents = read_table(spark, source, "documents")
+    allowed = documents.where(query_string_filter(where, documents.schema))
     vectors = usable_vectors(spark, source, dimensions)
-    centre = label_centres(vectors.where(F.col("label") == like_label), dimensions)
-    by_vector = (
-        vectors.withColumns({"doc_id": F.col("id"), "wanted": centre.select("vector").scalar()})
-        .join(documents.select("doc_id"), "doc_id", "left_semi")
-        .select("doc_id", similarity("wanted", "vector").alias("score"))
-        .dropna()
-    )
-    by_text = score_documents(documents, query_words(query))
+    by_vector = similar_documents(allowed, vectors, vector, like_label, dimensions)
+    by_text = score_documents(allowed, query_words(query))
 
     def best(branch: str, scored: DataFrame, weight: float) -> DataFrame:
         weighted = F.col("score") * weight

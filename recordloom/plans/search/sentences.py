@@ -11,6 +11,7 @@ from recordloom.functions.embedding import hashed_embedding
 from recordloom.functions.text import query_words, sentences, squeeze_spaces, words
 from recordloom.functions.vectors import similarity
 from recordloom.operators.execution import spread
+from recordloom.operators.filtering import query_string_filter
 from recordloom.plans.search.fulltext import STANDARD_QUERY
 from recordloom.sources.store import Store
 from recordloom.sources.tables import read_table
@@ -82,19 +83,25 @@ def sentence_vector_search(
     *,
     output: str | None = None,
     prompt: str = STANDARD_QUERY,
+    where: str = "",
     limit: int = 5,
     min_length: int = 25,
     encoder: Callable[[str], Column] = hashed_embedding,
 ) -> DataFrame:
     """The distinct sentences whose vectors are closest to a prompt's, leaving out very short ones.
 
-    Sentences that have no vector in `output` yet are given one first.
+    Sentences that have no vector in `output` yet are given one first. A query in `where`, such as
+    `lang=de&source=web`, admits only the sentences of such documents.
     """
     asked = spark.range(1, numPartitions=1).select(F.lit(prompt).alias("prompt"))
     wanted = F.lit(asked.select(encoder("prompt")).first()[0])
+    stored = sentence_vector_backfill(spark, source, output=output, encoder=encoder)
+    if where:
+        documents = read_table(spark, source, "documents")
+        allowed = document_sentences(documents.where(query_string_filter(where, documents.schema)))
+        stored = stored.join(allowed.select("sentence").distinct(), "sentence", "left_semi")
     return (
-        sentence_vector_backfill(spark, source, output=output, encoder=encoder)
-        .where(F.char_length("sentence") >= min_length)
+        stored.where(F.char_length("sentence") >= min_length)
         .select("sentence", "first_doc_id", similarity(wanted, "embedding").alias("score"))
         .orderBy(F.desc("score"), "sentence")
         .limit(limit)

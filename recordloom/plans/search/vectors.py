@@ -1,5 +1,7 @@
 """Similarity search over stored embeddings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +9,14 @@ from recordloom.catalog import job
 from recordloom.functions.arrays import ordered_list
 from recordloom.functions.vectors import has_direction, similarity
 from recordloom.operators.execution import materialize, union_all
+from recordloom.operators.filtering import query_string_filter
 from recordloom.operators.joins import lookup
-from recordloom.operators.neighbours import approximate_neighbours, nearest, rank_matches
+from recordloom.operators.neighbours import (
+    SCORE_DECIMALS,
+    approximate_neighbours,
+    nearest,
+    rank_matches,
+)
 from recordloom.sources.tables import read_table
 
 DIMENSIONS = 64
@@ -34,6 +42,52 @@ def label_centres(vectors: DataFrame, dimensions: int) -> DataFrame:
     )
 
 
+def similar_documents(
+    documents: DataFrame,
+    vectors: DataFrame,
+    vector: Sequence[float] | None,
+    like_label: int,
+    dimensions: int,
+) -> DataFrame:
+    """The `score` of each `doc_id` with an embedding, against a vector or else a label's mean."""
+    if vector is None:
+        centre = label_centres(vectors.where(F.col("label") == like_label), dimensions)
+        wanted = centre.select("vector").scalar()
+    elif len(vector) == dimensions:
+        wanted = F.lit([float(element) for element in vector])
+    else:
+        raise ValueError(f"the vector must have {dimensions} elements")
+    return (
+        vectors.withColumns({"doc_id": F.col("id"), "wanted": wanted})
+        .join(documents.select("doc_id"), "doc_id", "left_semi")
+        .select("doc_id", similarity("wanted", "vector").alias("score"))
+        .dropna()
+    )
+
+
+@job
+def document_vector_search(
+    spark: SparkSession,
+    source: str,
+    *,
+    vector: Sequence[float] | None = None,
+    like_label: int = 0,
+    where: str = "lang=de&lang=fr",
+    limit: int = 10,
+    dimensions: int = DIMENSIONS,
+) -> DataFrame:
+    """The documents closest to a vector, among those that meet a query such as `lang=de`.
+
+    The query is applied first, so it cannot thin out the hits. Without a `vector`, the mean of
+    the embeddings with `like_label` is searched for.
+    """
+    documents = read_table(spark, source, "documents")
+    allowed = documents.where(query_string_filter(where, documents.schema))
+    vectors = usable_vectors(spark, source, dimensions)
+    scored = similar_documents(allowed, vectors, vector, like_label, dimensions)
+    return scored.orderBy(F.round("score", SCORE_DECIMALS).desc(), "doc_id").limit(limit)
+
+
 @job
 def vector_search_exact(
     spark: SparkSession, source: str, *, limit: int = 5, dimensions: int = DIMENSIONS
@@ -61,7 +115,7 @@ def vector_search_approx(
     source: str,
     *,
     limit: int = 5,
-    recall: float = 0.8,
+    recall: float = 0.75,
     dimensions: int = DIMENSIONS,
 ) -> DataFrame:
     """About the nearest neighbours of every stored vector, without comparing all pairs."""

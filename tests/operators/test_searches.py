@@ -8,10 +8,10 @@ from itertools import permutations
 import numpy as np
 import pytest
 
-from recordloom.operators.cooccurrence import WORK_PER_BLOCK, top_companions
+from recordloom.operators.cooccurrence import SHORT_BASKET, top_companions
 from recordloom.operators.neighbours import MAX_BROADCAST_VECTORS, approximate_neighbours, nearest
 from recordloom.operators.proximity import count_nearby
-from recordloom.operators.relevance import ROWS_PER_TASK, best_documents, score_documents
+from recordloom.operators.relevance import best_documents, score_documents
 from tests.brute_force import great_circle_m
 from tests.comparison import assert_same_rows
 from tests.tables import frame, tuples
@@ -50,8 +50,8 @@ def test_points_near_centres_in_crowds_at_the_poles_and_on_the_date_line(spark):
     assert tuples(found) == [pytest.approx(row, abs=1e-5) for row in expected]
 
 
-@pytest.mark.parametrize("work_per_block", [500, WORK_PER_BLOCK])
-def test_companions_with_a_popular_item_and_a_long_basket(spark, work_per_block):
+@pytest.mark.parametrize("short_basket", [0, 4, SHORT_BASKET])
+def test_companions_with_a_popular_item_and_a_long_basket(spark, short_basket):
     chance = random.Random(4)
     baskets = [{0, *chance.sample(range(60), chance.randrange(6))} for _ in range(300)]
     baskets += [set(range(80)), set(), {99}]
@@ -61,7 +61,7 @@ def test_companions_with_a_popular_item_and_a_long_basket(spark, work_per_block)
         others = sorted((-count, other) for (one, other), count in shared.items() if one == item)
         expected += [(item, n, other, -count) for n, (count, other) in enumerate(others[:3], 1)]
     rows = frame(spark, list(enumerate(map(list, baskets))), "basket_id int, items array<int>")
-    found = top_companions(rows, 3, work_per_block)
+    found = top_companions(rows, 3, short_basket)
     assert tuples(found, "item", "place", "companion", "shared") == expected
 
 
@@ -77,8 +77,9 @@ def bm25(texts: list[str | None], prompt: str) -> dict[int, float]:
     return scores
 
 
-@pytest.mark.parametrize("rows_per_task", [150, ROWS_PER_TASK])
-def test_pruned_ranking_equals_scoring_every_document(spark, rows_per_task):
+@pytest.mark.parametrize("session", ["spark", "unbroadcast"])
+def test_pruned_ranking_equals_scoring_every_document(request, session):
+    spark = request.getfixturevalue(session)
     chance, vocabulary = random.Random(5), [f"w{n}" for n in range(300)]
 
     def prose(length):
@@ -93,7 +94,7 @@ def test_pruned_ranking_equals_scoring_every_document(spark, rows_per_task):
         expected += [(prompt_id, *hit, n) for n, hit in enumerate(ranked[:5], start=1)]
     documents = frame(spark, list(enumerate(texts)), "doc_id bigint, text string")
     asked = frame(spark, list(enumerate(prompts)), "prompt_id bigint, text string")
-    assert_same_rows(tuples(best_documents(documents, asked, 5, rows_per_task)), expected)
+    assert_same_rows(tuples(best_documents(documents, asked, 5)), expected)
     scored = score_documents(documents, ["w3", "absent", "lonely"])
     assert_same_rows(tuples(scored), list(bm25(texts, "w3 absent lonely").items()))
 
@@ -128,7 +129,7 @@ def test_approximate_neighbours_have_true_scores_and_good_recall(spark, count, c
     true = scores_between(matrix, matrix)
     np.fill_diagonal(true, -1)
     wanted = min(5, count - 1)
-    found = approximate_neighbours(vector_rows(spark, matrix), 5, tile_size=100)
+    found = approximate_neighbours(vector_rows(spark, matrix), 5)
     hits = tuples(found, "id", "hit_nbr", "neighbour_id", "score")
 
     assert [hit[:2] for hit in hits] == [(n, k + 1) for n in range(count) for k in range(wanted)]
