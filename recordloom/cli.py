@@ -64,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     look.add_argument("--fields", nargs="+", default=["*"], help="columns or dotted paths")
     look.add_argument("--order", nargs="+", default=[], help="columns, as NAME or NAME:desc")
     look.add_argument("--skip", type=int, default=0, help="how many rows to leave out")
-    look.add_argument("--after", help="start after this value of the first order column")
+    look.add_argument("--after", nargs="+", help="start after these values of the order columns")
     look.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
     command("tables", _tables).add_argument("store")

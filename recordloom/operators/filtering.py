@@ -34,22 +34,22 @@ def find(
     order: Sequence[str] = (),
     skip: int = 0,
     limit: int | None = None,
-    start_after: str | None = None,
+    start_after: str | Sequence | None = None,
 ) -> DataFrame:
     """Some `fields` of a page of the rows that meet a query string. Order by `a` or `a:desc`.
 
-    A page starts `skip` rows in. Deep pages are cheaper with `start_after`, the value that the
-    first order column had at the end of the page before.
+    A page starts `skip` rows in. Deep pages are cheaper with `start_after`, the values that the
+    order columns had at the end of the page before; the order should then identify a row.
     """
     if (skip or start_after is not None) and not (order and limit):
         raise ValueError("a later page needs an order and a limit")
     found = rows.where(query_string_filter(query, rows.schema))
-    keys = [(F.col(key.removesuffix(":desc")), key.endswith(":desc")) for key in order]
+    keys = [(key.removesuffix(":desc"), key.endswith(":desc")) for key in order]
     if start_after is not None:
-        first, descending = keys[0]
-        found = found.where(first < start_after if descending else first > start_after)
+        last = start_after if isinstance(start_after, list | tuple) else [start_after]
+        found = found.where(_comes_after(rows.schema, keys, last))
     if keys:
-        found = found.orderBy(*[key.desc() if descending else key for key, descending in keys])
+        found = found.orderBy(*[F.desc(key) if descending else key for key, descending in keys])
     page = found if limit is None else found.offset(skip).limit(limit)
     return page.select(*fields)
 
@@ -59,6 +59,20 @@ def with_matches(rows: DataFrame, name: str, requests: Mapping[str, Column]) ->
     return rows.withColumn(name, F.explode(labels_that_hold(requests)))
 
 
+def _comes_after(schema: T.StructType, keys: Sequence[tuple[str, bool]], last: Sequence) -> Column:
+    """Whether a row sorts after the one with these values. Nulls are least, as in Spark's sort."""
+    later = F.lit(False)
+    for (path, descending), given in reversed(list(zip(keys, last))):
+        key = F.col(path)
+        if given is None:
+            later = (key.isNull() & later) if descending else (key.isNotNull() | later)
+        else:
+            value = F.lit(str(given)).cast(_type_at(schema, path.split(".")))
+            beyond = (key < value) | key.isNull() if descending else key > value
+            later = beyond | ((key == value) & later)
+    return later
+
+
 def _type_at(data_type: T.DataType, path: Sequence[str]) -> T.DataType:
     for step in path:
         if not isinstance(data_type, T.StructType) or step not in data_type.names:

@@ -9,9 +9,9 @@ from pyspark.sql import types as T
 from recordloom.functions.arrays import or_empty, ordered_list
 from recordloom.functions.columns import ColumnOrName, Names, floor_div, name_list
 from recordloom.functions.json import member_fields, object_members
-from recordloom.operators.execution import with_costly_column
+from recordloom.operators.execution import fits_broadcast, materialize, with_costly_column
 from recordloom.operators.joins import lookup
-from recordloom.operators.ordering import number_rows
+from recordloom.operators.ordering import number_rows, slice_number
 
 
 def embed_one(
@@ -46,16 +46,26 @@ def embed_many(
 ) -> DataFrame:
     """Give every parent the array `name` of its children's `item`, empty if it has none.
 
-    Children are grouped before the join, which therefore has one row per key on both sides. A
-    document has to fit in one row. Where a parent may have too many children for that, set
-    `page_size`: the parent is then repeated for each `page_nbr`, and no task holds all of them.
+    Children are grouped before the join, which therefore has one row per key on both sides. Unless
+    they are few, those without a parent are dropped first, and a large family is sorted in slices
+    that are then only put end to end. A document still has to fit in one row. Where it may not,
+    set `page_size`: the parent is then repeated for each `page_nbr`, and no task holds all of them.
     """
-    children, pages = children.where(F.col(child_key).isNotNull()), []
+    places = [f"_order{n}" for n, _ in enumerate(name_list(order))]
+    children = children.select(child_key, item, *name_list(order)).toDF(key, "_item", *places)
+    children, pages, slice_nbr = children.where(F.isnotnull(key)), [], None
+    if not fits_broadcast(children):
+        known = parents.select(key).distinct()
+        children = materialize(lookup(children, known, key, spread_by=places, how="left_semi"))
+        slice_nbr = None if page_size else slice_number(children, key, places)
     if page_size is not None:
-        children, pages = with_page_numbers(children, child_key, order, page_size), ["page_nbr"]
-    lists = children.groupBy(F.col(child_key).alias(key), *pages).agg(
-        ordered_list(item, order).alias(name)
-    )
+        children, pages = with_page_numbers(children, key, places, page_size), ["page_nbr"]
+    items = ordered_list("_item", places).alias(name)
+    if slice_nbr is None:
+        lists = children.groupBy(key, *pages).agg(items)
+    else:
+        slices = children.groupBy(key, slice_nbr.alias("_slice")).agg(items)
+        lists = slices.groupBy(key).agg(F.flatten(ordered_list(name, "_slice")).alias(name))
     first_page = {page: F.coalesce(page, F.lit(1)) for page in pages}
     return parents.join(lists, key, "left").withColumns({name: or_empty(name), **first_page})
 

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordloom.functions.columns import ColumnOrName, Names, bind, name_list, or_zero
+from recordloom.functions.arrays import count_below
+from recordloom.functions.columns import ColumnOrName, Names, name_list, or_zero
 from recordloom.operators.execution import sample_about
 from recordloom.session import shuffle_width
 
@@ -93,6 +94,17 @@ def with_running_sums(
     return _run(rows, key, order, scans)
 
 
+def slice_number(rows: DataFrame, key: Names, order: Names) -> Column | None:
+    """A number that rises along each large group, null in all others; None if none is large."""
+    keys = name_list(key)
+    group, place = F.xxhash64(*keys) if keys else F.lit(0), F.struct(*keys, *name_list(order))
+    large_groups, cuts = _find_cuts(rows, group, place, always=not keys)
+    if not cuts:
+        return None
+    below = count_below(_literal_array(rows, cuts, place), place, len(cuts))
+    return F.when(group.isin(large_groups), below)
+
+
 def consecutive_parts(rows: DataFrame, order: Names, parts: int) -> list[DataFrame]:
     """Split a table into at most `parts` non-empty runs of about equal size, first rows first."""
     place = F.struct(*name_list(order))
@@ -138,15 +150,13 @@ def _run(rows: DataFrame, key: Names, order: Names, scans: Mapping[str, _Scan])
             {name: scan.within_slice(scan.window(groups, order)) for name, scan in scans.items()}
         )
 
-    group, place = F.xxhash64(*keys) if keys else F.lit(0), F.struct(*keys, *order)
-    large_groups, cuts = _find_cuts(rows, group, place, always=not keys)
-    if not cuts:
+    slice_nbr = slice_number(rows, keys, order)
+    if slice_nbr is None:
         return scan_within(rows, keys)
 
-    is_large = group.isin(large_groups)
-    sliced = rows.withColumn("_slice", F.when(is_large, _cuts_below(rows, cuts, place)))
+    sliced = rows.withColumn("_slice", slice_nbr)
     summaries = (
-        sliced.where(is_large)
+        sliced.where("_slice IS NOT NULL")
         .groupBy(*keys, "_slice")
         .agg(*[scan.summary.alias(name) for name, scan in scans.items()])
     )
@@ -200,17 +210,3 @@ def _sorted_sample(
 def _literal_array(rows: DataFrame, texts: list[str], like: Column) -> Column:
     element_type = rows.select(like).schema[0].dataType
     return F.from_json(F.lit(f"[{','.join(texts)}]"), T.ArrayType(element_type), _JSON_OPTIONS)
-
-
-def _cuts_below(rows: DataFrame, cuts: list[str], place: Column) -> Column:
-    """How many of the sorted cuts lie below a row's place, by binary search."""
-    literal = _literal_array(rows, cuts, place)
-    steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-
-    def search(own: Column) -> Column:
-        def advance(below: Column, step: Column) -> Column:
-            return F.when(F.get(literal, below + step - 1) < own, below + step).otherwise(below)
-
-        return F.aggregate(steps, F.lit(0), advance)
-
-    return bind(place, search)

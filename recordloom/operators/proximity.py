@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from recordloom.functions import geo
 from recordloom.operators.execution import materialize
+from recordloom.operators.joins import lookup
 
 _AXES = "xyz"
 _SPLIT = 8
@@ -39,7 +40,7 @@ def count_nearby(centres: DataFrame, points: DataFrame, radius_m: float) -> Data
     exact, but centres are not paired with all points around them. Points are summarised as boxes
     on ever finer grids. A box wholly in reach adds its count, one wholly out of reach is dropped,
     and only those on the rim or able to hold the nearest point are opened. The grids go as deep as
-    the densest spot needs.
+    the densest spot needs, and a cell that many centres reach is salted.
     """
     chord = 2 * geo.EARTH_RADIUS_M * math.sin(min(radius_m / geo.EARTH_RADIUS_M, math.pi) / 2)
     top_size = 2 * (chord + _MARGIN_M)
@@ -52,13 +53,13 @@ def count_nearby(centres: DataFrame, points: DataFrame, radius_m: float) -> Data
     depth = _depth_needed(spots, top_size)
     frontier = _cells_in_reach(centres, top_size)
     for level in range(1, depth + 1):
-        frontier = _descend(frontier, _boxes(spots, top_size, level), chord)
+        frontier = materialize(_descend(frontier, _boxes(spots, top_size, level), chord))
 
     leaves = spots.select(
         _cell(top_size / _SPLIT**depth).alias("cell"), "spot", "weight", "point_id"
     )
     found = (
-        frontier.join(leaves, "cell")
+        lookup(frontier, leaves, "cell", spread_by="centre_id", how="inner")
         .withColumn("metres", geo.distance_m("place", "spot"))
         .where(F.col("metres") <= radius_m)
         .groupBy("centre_id")
@@ -128,7 +129,7 @@ def _descend(frontier: DataFrame, boxes: DataFrame, chord: float) -> DataFrame:
     per_centre = Window.partitionBy("centre_id")
     newly_counted = F.sum(F.when(inside & ~F.col("counted"), F.col("weight")).otherwise(0))
     return (
-        frontier.join(boxes, "cell")
+        lookup(frontier, boxes, "cell", spread_by="centre_id", how="inner")
         .selectExpr("*", f"sqrt({gaps}) AS closest", f"sqrt({spans}) AS farthest")
         .where(closest <= chord + _MARGIN_M)
         .select(

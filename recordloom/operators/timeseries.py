@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from recordloom.functions.columns import Names, floor_to, name_list
 from recordloom.functions.times import epoch_micros, micros
+from recordloom.operators.execution import materialize
+from recordloom.operators.joins import lookup
 from recordloom.operators.ordering import with_previous, with_running_sums
 
-# The three parts a row plays in `trailing_average`, in the order they take at equal times.
-_IN_OWN_BLOCK, _ASKING, _IN_NEXT_BLOCK = 0, 1, 2
-
 
 def trailing_average(
     rows: DataFrame, key: Names, time: str, value: str, span: timedelta, *, row_id: str, name: str
@@ -22,30 +21,35 @@ def trailing_average(
     Both ends count. A range frame would sort a whole series in one task and add the frame up
     again for every row. Instead time is cut into blocks as long as the span, so that every frame
     is the end of one block plus the start of the next: two running sums, linear in the number of
-    rows however dense they are, and free of the error that subtracting totals would bring.
+    rows however dense they are, and free of the error that subtracting totals would bring. Only
+    the totals of each key and time take part in them; the rows are joined to the means afterwards.
     """
     width = micros(span)
     if width < 1:
         raise ValueError("span must be positive")
-    instant, role = epoch_micros(time), F.col("_role")
-    cast = rows.withColumn("_role", F.explode(F.lit([_IN_OWN_BLOCK, _ASKING, _IN_NEXT_BLOCK])))
-    blocks = cast.withColumns(
+    keys, instant, is_later = name_list(key), epoch_micros(time), F.col("_in_next_block")
+    totals = rows.groupBy(*keys, time).agg(F.sum(value).alias("_sum"), F.count(value).alias("_n"))
+    # A time that has values also stands in the next block, for the frames that reach back to it.
+    roles = F.when(F.col("_n") > 0, F.lit([False, True])).otherwise(F.lit([False]))
+    blocks = materialize(totals).withColumn("_in_next_block", F.explode(roles))
+    blocks = blocks.withColumns(
         {
-            "_block": floor_to(instant, width) + F.when(role == _IN_NEXT_BLOCK, width).otherwise(0),
+            "_block": floor_to(instant, width) + F.when(is_later, width).otherwise(0),
             "_offset": F.pmod(instant, F.lit(width)),
         }
     )
-    own = F.when(role == _IN_OWN_BLOCK, F.col(value))
-    earlier = F.when(role == _IN_NEXT_BLOCK, F.col(value))
     summed = with_running_sums(
         blocks,
-        [*name_list(key), "_block"],
-        ["_offset", "_role", row_id],
-        up_to={"_own_total": own, "_own_count": own.isNotNull().cast("int")},
-        onward={"_earlier_total": earlier, "_earlier_count": earlier.isNotNull().cast("int")},
+        [*keys, "_block"],
+        ["_offset", "_in_next_block"],
+        up_to={f"_own{part}": F.when(~is_later, F.col(part)) for part in ("_sum", "_n")},
+        onward={f"_earlier{part}": F.when(is_later, F.col(part)) for part in ("_sum", "_n")},
     )
-    mean = F.expr("try_divide(_own_total + _earlier_total, _own_count + _earlier_count)")
-    return summed.where(role == _ASKING).select(*rows.columns, mean.alias(name))
+    # As a struct, keys with nulls find each other too.
+    moment = F.struct(*keys, time).alias("_moment")
+    mean = F.expr("try_divide(_own_sum + _earlier_sum, _own_n + _earlier_n)").alias(name)
+    means = summed.where(~is_later).select(moment, mean)
+    return lookup(rows.select("*", moment), means, "_moment", spread_by=row_id).drop("_moment")
 
 
 def with_deltas(

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from recordloom.catalog import job
 from recordloom.functions.arrays import or_empty
-from recordloom.functions.columns import any_of
-from recordloom.operators.execution import union_all
+from recordloom.functions.columns import any_of, name_list
+from recordloom.operators.execution import materialize, union_all
 from recordloom.operators.nesting import (
     booleans_as_flags,
     child_rows,
@@ -18,7 +18,8 @@ from recordloom.operators.nesting import (
     flags_as_booleans,
     nested_columns,
 )
-from recordloom.plans.entities import current
+from recordloom.plans.entities import current, current_lines_of
+from recordloom.plans.members.profiles import known_addresses
 from recordloom.sources.store import Store
 from recordloom.sources.tables import read_table
 
@@ -33,6 +34,7 @@ class Thumbnail(NamedTuple):
     fields: Sequence[str]
 
 
+CLAIM_ARRAYS = ("diagnosis_codes", "notes", "payments")
 _PERSON = ("last_name", "first_name", "birth_date", "gender")
 THUMBNAILS = (
     Thumbnail(
@@ -56,10 +58,8 @@ def assemble_claims(
     claims: DataFrame, lines: DataFrame, members: DataFrame, lines_per_page: int | None = None
 ) -> DataFrame:
     """One document per claim, with its patient and its lines in load order. No array is null."""
-    arrays = ["diagnosis_codes", "notes", "payments"]
-    headers = claims.select(
-        "claim_id", "patient_id", "claim_status", *[or_empty(name).alias(name) for name in arrays]
-    )
+    arrays = [or_empty(name).alias(name) for name in CLAIM_ARRAYS]
+    headers = claims.select("claim_id", "patient_id", "claim_status", *arrays)
     line = F.struct(
         "claimline_id",
         "procedure_code",
@@ -89,7 +89,7 @@ def assemble_claims(
     )
     pages = ["page_nbr"] if lines_per_page else []
     return documents.select(
-        "claim_id", *pages, "claim_status", *arrays, "claim_lines", "member_detail"
+        "claim_id", *pages, "claim_status", *CLAIM_ARRAYS, "claim_lines", "member_detail"
     )
 
 
@@ -109,6 +109,47 @@ def claim_document_build(
     return Store(spark, output).replace("claim_documents", assemble_claims(*parts, lines_per_page))
 
 
+@job
+def claim_detail_lookup(
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    claim_ids: str | Sequence[str] | None = None,
+) -> DataFrame:
+    """Write `claim_details` for some claims: every field, all lines, the patient with addresses.
+
+    Without `claim_ids`, they are the claims that have had an update. Only the chosen claims, their
+    lines and their patients are shuffled.
+    """
+    if claim_ids is None:
+        chosen = read_table(spark, source, "claim_updates").select("claim_id").distinct()
+    else:
+        chosen = F.col("claim_id").isin(name_list(claim_ids))
+    claims = materialize(current(spark, source, "claims", chosen))
+    lines = current_lines_of(spark, source, claims)
+    with_patient = embed_one(
+        claims.withColumns({name: or_empty(name) for name in CLAIM_ARRAYS}),
+        current(spark, source, "members", claims.select("patient_id").distinct()),
+        "patient",
+        key="patient_id",
+        related_key="member_id",
+        fields=["member_id", *_PERSON, "phone", "email", known_addresses().alias("addresses")],
+        spread_by="claim_id",
+    )
+    line = F.struct(*lines.drop("id", "claim_id").columns)
+    documents = embed_many(
+        with_patient.drop("id"),
+        lines.withColumn("diagnosis_codes", or_empty("diagnosis_codes")),
+        "claim_lines",
+        key="claim_id",
+        child_key="claim_id",
+        item=line,
+        order="id",
+    )
+    return Store(spark, output).replace("claim_details", documents)
+
+
 @job
 def claim_thumbnail_embed(
     spark: SparkSession,

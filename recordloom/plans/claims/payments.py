@@ -46,8 +46,11 @@ def post_payments(claims: DataFrame, payments: DataFrame) -> DataFrame:
     else:
         claims = claims.withColumn("payment_keys", F.array().cast("array<string>"))
     entry = F.col("payment").dropFields("claim_id").withField("paid_date", F.col("cluster_time"))
+    sums = payments.groupBy("payment.claim_id").agg(
+        F.count("*").alias("added_count"), F.sum("payment.patient_paid_amount").alias("added_total")
+    )
     credited = embed_many(
-        claims,
+        claims.join(sums, "claim_id", "left"),
         payments,
         "added",
         key="claim_id",
@@ -55,15 +58,15 @@ def post_payments(claims: DataFrame, payments: DataFrame) -> DataFrame:
         item=F.struct("document_key", entry.alias("entry")),
         order="seq",
     )
-    total = F.aggregate(
-        "payments.patient_paid_amount", F.lit(0.0), lambda paid, amount: paid + or_zero(amount)
-    )
+    amounts = or_empty("payments.patient_paid_amount")
+    paid_before = F.aggregate(amounts, F.lit(0.0), lambda paid, amount: paid + or_zero(amount))
     changes = {
         "payments": F.concat(or_empty("payments"), "added.entry"),
         "payment_keys": F.concat(or_empty("payment_keys"), "added.document_key"),
-        "posted": F.size("added").cast("bigint"),
+        "posted": or_zero("added_count"),
+        "claim_total": paid_before + or_zero("added_total"),
     }
-    return credited.withColumns(changes).withColumn("claim_total", total).drop("added")
+    return credited.withColumns(changes).drop("added", "added_count", "added_total")
 
 
 @job

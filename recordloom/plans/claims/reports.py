@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.catalog import job
-from recordloom.functions.columns import name_list, or_unknown
+from recordloom.functions.columns import any_of, name_list, or_unknown
 from recordloom.functions.times import Moment, at, days_crossed, years_crossed
 from recordloom.operators.execution import materialize, union_all
 from recordloom.operators.filtering import query_string_filter, with_matches
@@ -15,7 +15,7 @@ from recordloom.operators.joins import lookup
 from recordloom.operators.nesting import embed_many
 from recordloom.operators.ranking import top_per_key
 from recordloom.operators.sampling import sample_fraction
-from recordloom.plans.entities import current
+from recordloom.plans.entities import current, current_lines_of
 from recordloom.plans.periods import NOW
 from recordloom.sources.store import Store
 from recordloom.sources.tables import read_table
@@ -41,19 +41,17 @@ KEY_CHECKS = (
 )
 
 
-def claims_with_patient(spark: SparkSession, source: str, *fields: str) -> DataFrame:
+def claims_with_patient(
+    spark: SparkSession, source: str, *fields: str, condition: Column | None = None
+) -> DataFrame:
     """The current claims of known members, with each member field as `patient_<field>`."""
     patients = current(spark, source, "members").selectExpr(
         "member_id AS patient_id", *[f"{field} AS patient_{field}" for field in fields]
     )
-    return lookup(
-        current(spark, source, "claims"),
-        patients,
-        "patient_id",
-        spread_by="id",
-        how="inner",
-        sample_from=read_table(spark, source, "claims"),
-    )
+    claims, loads = current(spark, source, "claims"), read_table(spark, source, "claims")
+    if condition is not None:
+        claims, loads = claims.where(condition), loads.where(condition)
+    return lookup(claims, patients, "patient_id", spread_by="id", how="inner", sample_from=loads)
 
 
 def with_provider_names(
@@ -67,6 +65,22 @@ def with_provider_names(
     return rows
 
 
+def matching_claims(spark: SparkSession, source: str, requests: Sequence[str]) -> DataFrame:
+    """Each `request` with the searchable claims that it matches. Only those are joined."""
+    claims = read_table(spark, source, "claims")
+    filters = {text: query_string_filter(text, claims.schema) for text in requests}
+    wanted = any_of(filters.values())
+    searchable = with_provider_names(
+        claims_with_patient(spark, source, "last_name", condition=wanted),
+        read_table(spark, source, "providers"),
+        ["attending"],
+        sample_from=claims.where(wanted),
+    )
+    return with_matches(searchable, "request", filters).select(
+        "request", "claim_id", "patient_last_name", "attending_last_name"
+    )
+
+
 @job
 def claim_line_star(
     spark: SparkSession, source: str, *, view: str = "claim_line_star"
@@ -120,26 +134,10 @@ def claim_api_search(
     limit: int = 200,
 ) -> DataFrame:
     """Answer `column=value&...` requests over claims: the match count and the first claims."""
-    claims = read_table(spark, source, "claims")
-    searchable = with_provider_names(
-        claims_with_patient(spark, source, "last_name"),
-        read_table(spark, source, "providers"),
-        ["attending"],
-        sample_from=claims,
-    )
-    filters = {text: query_string_filter(text, claims.schema) for text in name_list(requests)}
-    matches = materialize(
-        with_matches(searchable, "request", filters).select(
-            "request", "claim_id", "patient_last_name", "attending_last_name"
-        )
-    )
+    matches = materialize(matching_claims(spark, source, name_list(requests)))
     counts = matches.groupBy("request").agg(F.count("*").alias("record_count"))
     hits = materialize(top_per_key(matches, "request", ["claim_id"], limit, "hit_nbr"))
-    paid_lines = (
-        current(spark, source, "claim_lines")
-        .where("payment IS NOT NULL")
-        .join(hits.select("claim_id"), "claim_id", "left_semi")
-    )
+    paid_lines = current_lines_of(spark, source, hits).where("payment IS NOT NULL")
     return embed_many(
         hits.join(counts, "request"),
         paid_lines,

@@ -40,6 +40,14 @@ def addresses() -> Column:
     )
 
 
+def known_addresses() -> Column:
+    """Those of a member's `addresses` that have any value, each with its `nbr` from 1."""
+    numbered = F.transform(addresses(), lambda address, index: address.withField("nbr", index + 1))
+    return F.filter(
+        numbered, lambda address: F.coalesce(*[address[f] for f in ADDRESS_FIELDS]).isNotNull()
+    )
+
+
 @job
 def member_profile_embed(
     spark: SparkSession,
@@ -103,13 +111,9 @@ def member_primary_providers(spark: SparkSession, source: str) -> DataFrame:
 @job
 def member_address_listing(spark: SparkSession, source: str) -> DataFrame:
     """Members with each of their addresses; one without any gets a row with `address_nbr` 0."""
-    numbered = F.transform(addresses(), lambda address, index: address.withField("nbr", index + 1))
-    filled = F.filter(
-        numbered, lambda address: F.coalesce(*[address[f] for f in ADDRESS_FIELDS]).isNotNull()
-    )
     return (
         current(spark, source, "members")
-        .withColumn("address", F.explode_outer(filled))
+        .withColumn("address", F.explode_outer(known_addresses()))
         .selectExpr(
             "member_id",
             "coalesce(address.nbr, 0) AS address_nbr",

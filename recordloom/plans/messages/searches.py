@@ -19,13 +19,24 @@ from recordloom.functions.search import (
 )
 from recordloom.functions.times import Moment, at, epoch_micros, strictly_between
 from recordloom.operators.execution import materialize, union_all, with_costly_column
-from recordloom.operators.filtering import with_matches
+from recordloom.operators.filtering import find, with_matches
+from recordloom.operators.joins import lookup
 from recordloom.operators.nesting import with_page_numbers
 from recordloom.operators.ranking import top_per_key
 from recordloom.plans.periods import NOW
+from recordloom.sources.landing import json_records, landed_lines
 from recordloom.sources.tables import read_table
 
+RECENCY = ("activity_at", "message_id")
 HISTORY_FIELDS = ("vendor_name", "campaign_name", "content_topic", "activity", "job_id")
+LOOKUP_FIELDS = (
+    *RECENCY,
+    "taxonomy_identifier",
+    "constituent_identifier",
+    "channel",
+    "campaign_name",
+    "activity",
+)
 CAMPAIGN_FIELDS = (
     "campaign_name",
     "content_topic",
@@ -63,25 +74,61 @@ def comm_constituent_search(
     since: Moment = "2024-07-01",
     until: Moment = NOW,
     limit: int = 50,
+    recipients: str | Sequence[str] | None = None,
+    page: int = 1,
 ) -> DataFrame:
-    """Every recipient's history page for each search text: the newest hits, and how many exist."""
+    """Every recipient's history page for each search text: the newest hits, and how many exist.
+
+    Naming `recipients` narrows the scan to them. A later `page` holds the next `limit` hits.
+    """
+    recipient = F.col("constituent_identifier")
+    chosen = recipient.isNotNull() if recipients is None else recipient.isin(name_list(recipients))
     messages = read_table(spark, source, "comm_messages").where(
-        F.isnotnull("constituent_identifier")
+        chosen
         & F.col("activity_at").between(at(since), at(until))
         & has_any_word("channel", channel)
     )
-    page = ["search_text", "constituent_identifier"]
+    history = ["search_text", "constituent_identifier"]
     clauses = {text: has_all_words(HISTORY_FIELDS, text) for text in name_list(searches)}
-    hits = materialize(
-        with_matches(messages, "search_text", clauses).select(*page, "message_id", "activity_at")
-    )
+    hits = with_matches(messages, "search_text", clauses).select(*history, *RECENCY)
+    if recipients is None:
+        hits = materialize(hits)
     return (
-        top_per_key(hits, page, [F.desc("activity_at"), F.desc("message_id")], limit, "hit_nbr")
-        .join(hits.groupBy(*page).agg(F.count("*").alias("total_hits")), page)
-        .select(*page, "hit_nbr", "message_id", "activity_at", "total_hits")
+        top_per_key(hits, history, list(map(F.desc, RECENCY)), page * limit, "hit_nbr")
+        .where(F.col("hit_nbr") > (page - 1) * limit)
+        .join(hits.groupBy(*history).agg(F.count("*").alias("total_hits")), history)
+        .select(*history, "hit_nbr", "message_id", "activity_at", "total_hits")
     )
 
 
+@job
+def comm_key_lookup(
+    spark: SparkSession,
+    source: str,
+    *,
+    key: str = "constituent_identifier",
+    keys: str | Sequence[str] | DataFrame | None = None,
+    page_size: int | None = None,
+    after: Sequence | None = None,
+) -> DataFrame:
+    """The stored messages whose column `key` is among some keys, all of them or a page.
+
+    `keys` is a list, which becomes a filter of the scan, or a table of any size; by default it is
+    the keys that the landed topic files name. Pages are newest first, and the next one starts
+    `after` the `activity_at` and `message_id` of the last row, so a deep page costs no more.
+    """
+    messages = read_table(spark, source, "comm_messages")
+    if keys is None:
+        keys = json_records(landed_lines(spark, source, "comm_topic"), f"`{key}` string")
+    if isinstance(keys, DataFrame):
+        wanted = materialize(keys.select(key).distinct())
+        found = lookup(messages, wanted, key, spread_by="message_id", how="left_semi")
+    else:
+        found = messages.where(F.col(key).isin(name_list(keys)))
+    order = [f"{name}:desc" for name in RECENCY] if page_size else []
+    return find(found, fields=LOOKUP_FIELDS, order=order, limit=page_size, start_after=after)
+
+
 @job
 def comm_campaign_search(
     spark: SparkSession,
@@ -108,10 +155,12 @@ def comm_campaign_search(
     hits = hits.where(has_word_starting(CAMPAIGN_FIELDS, prefix)).select("message_id", *shown)
 
     newest_first = {"age": -epoch_micros("activity_at"), "load_age": F.bitwise_not("message_id")}
+    if page is not None:
+        hits = hits.orderBy(*map(F.desc, RECENCY)).offset((page - 1) * page_size).limit(page_size)
     aged = materialize(hits).withColumns(newest_first)
     paged = with_page_numbers(aged, [], list(newest_first), page_size)
     if page is not None:
-        paged = paged.where(F.col("page_nbr") == page)
+        paged = paged.withColumn("page_nbr", F.lit(page).cast("bigint"))
     return paged.selectExpr("message_id", "page_nbr", "page_row AS hit_nbr", *shown)
 
 

@@ -1,6 +1,6 @@
 """What the readings say about the devices that sent them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordloom.catalog import job
@@ -11,7 +11,6 @@ from recordloom.operators.execution import spread
 from recordloom.operators.nesting import member_rows
 from recordloom.plans.periods import PERIOD_END, PERIOD_START
 from recordloom.plans.telemetry.readings import device_readings
-from recordloom.session import shuffle_width
 from recordloom.sources.store import Store
 from recordloom.sources.tables import read_table
 
@@ -38,34 +37,32 @@ def newest_measures(readings: DataFrame) -> DataFrame:
 def profile_fields(readings: DataFrame, samples: int) -> DataFrame:
     """Describe each field of each device's measures, parsing every reading once.
 
-    Sample values are chosen per hash lane before they are gathered, so a field with billions of
-    distinct values never brings more than `samples` per lane to one task.
+    Each input partition is summed up by itself and cut to `samples` values per field, so a field
+    with billions of distinct values never brings more than that from each to one task.
     """
+    last_seen = "nvl2(field_value, struct(ts, reading_id, field_value), NULL)"
     # An empty object leaves a row without a field, so that it still counts as a reading.
-    values = (
+    parts = (
         member_rows(readings, "measures", keep_empty=True)
-        .groupBy("device_id", "field_name", "field_type", "field_value")
+        .groupBy("device_id", "field_name", F.spark_partition_id().alias("part"))
         .agg(
             F.count("*").alias("occurrences"),
             F.expr("count_if(coalesce(member_index, 0) = 0) AS readings"),
-            F.max(F.struct("ts", "reading_id")).alias("last_seen"),
+            F.collect_set("field_type").alias("types"),
+            F.expr(f"max({last_seen}) AS last_seen"),
+            F.slice(sorted_set("field_value"), 1, samples).alias("samples"),
         )
     )
-    lane = F.pmod(F.xxhash64("field_value"), F.lit(shuffle_width(readings.sparkSession)))
-    in_lane = Window.partitionBy("device_id", "field_name", lane).orderBy(
-        F.asc_nulls_last("field_value")
-    )
-    sample = F.when(F.dense_rank().over(in_lane) <= samples, F.col("field_value"))
-    fields = (
-        values.withColumn("sample", sample)
-        .groupBy("device_id", "field_name")
-        .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.sum("readings").alias("readings"),
-            sorted_set("field_type").alias("data_types"),
-            F.expr("max_by(field_value, nvl2(field_value, last_seen, NULL)) AS current_value"),
-            F.slice(sorted_set("sample"), 1, samples).alias("sample_values"),
-        )
+
+    def united(sets: str) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(sets))))
+
+    fields = parts.groupBy("device_id", "field_name").agg(
+        F.sum("occurrences").alias("occurrences"),
+        F.sum("readings").alias("readings"),
+        united("types").alias("data_types"),
+        F.max("last_seen")["field_value"].alias("current_value"),
+        F.slice(united("samples"), 1, samples).alias("sample_values"),
     )
     device_total = F.sum("readings").over(Window.partitionBy("device_id"))
     return fields.select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recordloom.catalog import job
 from recordloom.functions.arrays import ordered_list
 from recordloom.functions.times import Moment, in_range
+from recordloom.operators.joins import lookup
 from recordloom.operators.ranking import last_per_key, top_per_key
 from recordloom.plans.periods import PERIOD_END, PERIOD_START
 from recordloom.sources.tables import read_table
@@ -80,13 +81,13 @@ def telemetry_server_window(
 
 @job
 def telemetry_duplicate_report(spark: SparkSession, source: str) -> DataFrame:
-    """The readings that were stored more than once, with the ids of all their copies."""
-    return (
-        device_readings(spark, source)
-        .groupBy(*READING_KEY)
-        .agg(
-            F.count("*").alias("copies"),
-            F.sort_array(F.collect_list("reading_id")).alias("reading_ids"),
-        )
-        .where("copies > 1")
-    )
+    """The readings that were stored more than once, with the ids of all their copies.
+
+    Copies are counted first, so that ids are gathered only for the few readings that have any.
+    """
+    readings = device_readings(spark, source).select(*READING_KEY, "reading_id")
+    counted = readings.groupBy(*READING_KEY).agg(F.count("*").alias("copies"))
+    repeated = counted.where("copies > 1")
+    copies = lookup(readings, repeated, READING_KEY, spread_by="reading_id", how="inner")
+    ids = F.sort_array(F.collect_list("reading_id")).alias("reading_ids")
+    return copies.groupBy(*READING_KEY, "copies").agg(ids)
