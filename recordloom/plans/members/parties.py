@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from recordloom.catalog import job
 from recordloom.functions.arrays import or_empty, ordered_list, sorted_set
-from recordloom.functions.columns import name_list
+from recordloom.functions.columns import all_of, name_list
 from recordloom.functions.text import next_version
 from recordloom.functions.times import Moment, at
-from recordloom.operators.execution import materialize
+from recordloom.operators.execution import materialize, union_all
 from recordloom.operators.joins import lookup
 from recordloom.operators.ranking import last_per_key, top_per_key
 from recordloom.plans.entities import current
@@ -84,18 +84,20 @@ def unmatched_records(parties: DataFrame, members: DataFrame, system: str) -> Da
 def promote(parties: DataFrame, system: str, fields: Sequence[str], now: Moment) -> DataFrame:
     """Copy fields, nulls included, from a source copy to the master record, as a new version.
 
-    Parties without a record of that system stay as they are.
+    Parties without a record of that system stay as they are, and so do those that were promoted
+    from it before and already have its values.
     """
     copy = F.col("sources")[system]
+    held = {name: F.col(name) if name in parties.columns else F.lit(None) for name in fields}
+    unchanged = all_of(copy[name].eqNullSafe(value) for name, value in held.items())
+    repeated = F.array_contains(_systems_in_history("promotion"), system) & unchanged
+    due, version = F.col("is_due"), F.col("party_version")
 
-    def if_attached(value: Column, name: str) -> Column:
-        before = F.col(name) if name in parties.columns else None
-        return F.when(copy.isNotNull(), value).otherwise(before)
-
-    changes = {field: if_attached(copy[field], field) for field in fields}
-    changes["party_version"] = if_attached(next_version("party_version"), "party_version")
-    changes["history"] = _noted(copy.isNotNull(), system, "promotion", now)
-    return parties.withColumns(changes)
+    changes = {name: F.when(due, copy[name]).otherwise(value) for name, value in held.items()}
+    changes["party_version"] = F.when(due, next_version(version)).otherwise(version)
+    changes["history"] = _noted(due, system, "promotion", now)
+    judged = parties.withColumn("is_due", copy.isNotNull() & ~repeated)
+    return judged.withColumns(changes).drop("is_due")
 
 
 def fill_gaps(parties: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -159,7 +161,7 @@ def party_field_promotion(
 ) -> DataFrame:
     """Promote fields from source copies to the master records in `parties`, and fill their gaps."""
     store = Store(spark, output)
-    parties = _stored_or_new_parties(store, source, now)
+    parties = _updated_parties(store, source, now)
     for system, fields in promotions.items():
         parties = promote(parties, system, fields, now)
     promoted = [field for fields in promotions.values() for field in fields]
@@ -198,7 +200,7 @@ def party_recent_claims(
         spread_by="id",
         sample_from=read_table(spark, source, "claims"),
     ).withColumn("source_systems", or_empty("source_systems"))
-    parties = materialize(_stored_or_new_parties(store, source, now))
+    parties = materialize(_updated_parties(store, source, now))
     with store.transaction():
         claims = store.replace("party_claims", tagged)
         parties = store.replace("parties", _with_recent_claims(parties, claims, limit, now))
@@ -216,7 +218,7 @@ def party_address_book(
     """Every address that any system has for a party, with the record it comes from."""
     copies = F.array_compact(F.array(*[f"sources.{system}" for system in SYSTEMS]))
     return (
-        _stored_or_new_parties(Store(spark, output), source, now)
+        _updated_parties(Store(spark, output), source, now)
         .select("party_id", F.inline(copies))
         .select("party_id", "source_system", F.col("id").alias("source_id"), F.inline(addresses()))
         .dropna(how="all", subset=list(ADDRESS_FIELDS))
@@ -235,7 +237,7 @@ def _with_recent_claims(
     listed = parties
     for system, name in CLAIM_LISTS.items():
         patient_id = F.col("sources")[system]["member_id"]
-        before = F.col(name) if name in parties.columns else F.array()
+        before = or_empty(name) if name in parties.columns else F.array()
         changes = {
             name: or_empty("recent"),
             "history": _noted(or_empty("recent") != before, system, "claims", now),
@@ -251,11 +253,14 @@ def _with_recent_claims(
     return listed
 
 
-def _stored_or_new_parties(store: Store, source: str, now: Moment) -> DataFrame:
-    if store.has("parties"):
-        return store.read("parties")
+def _updated_parties(store: Store, source: str, now: Moment) -> DataFrame:
+    """The stored parties and those of new members, each with the newest records of its name."""
     members = read_table(store.spark, source, "members")
-    return attach_sources(seed_parties(members, now), members, ATTACHED_SYSTEMS, now)
+    parties = seed_parties(members, now)
+    if store.has("parties"):
+        stored = store.read("parties")
+        parties = union_all([stored, parties.join(stored, "party_id", "left_anti")])
+    return attach_sources(parties, members, ATTACHED_SYSTEMS, now)
 
 
 def _history_entry(system: str, action: str, now: Moment) -> Column:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.catalog import job
-from recordloom.functions.columns import translate_code
+from recordloom.functions.columns import floor_div, translate_code
 from recordloom.functions.times import Moment, at
-from recordloom.operators.execution import parts_for, union_all
-from recordloom.operators.ordering import consecutive_parts
+from recordloom.operators.execution import materialize, materialize_measuring, parts_for, union_all
+from recordloom.operators.ordering import number_rows
 from recordloom.plans.periods import PERIOD_START
 from recordloom.sources.store import Store
 from recordloom.sources.tables import read_table
@@ -49,6 +49,17 @@ def unlogged_changes(
     return changes.where(F.col("modified_at") >= at(mark)).join(at_mark, _CHANGE, "left_anti")
 
 
+def staged_parts(backlog: DataFrame, parts: int, most_rows: int) -> list[DataFrame]:
+    """Consecutive parts of a backlog, none above `most_rows`, each in a folder of its own."""
+    changes, total = materialize_measuring(backlog, "count(*)")
+    if not total:
+        return []
+    size = min(parts_for(total, parts), most_rows)
+    numbered = number_rows(changes, [], _CHANGE, "part")
+    staged = materialize(numbered.withColumn("part", floor_div(F.col("part") - 1, size)), "part")
+    return [staged.where(F.col("part") == n).drop("part") for n in range(parts_for(total, size))]
+
+
 @job
 def warehouse_incremental_poll(
     spark: SparkSession,
@@ -58,12 +69,13 @@ def warehouse_incremental_poll(
     tables: Mapping[str, str] = POLLED_TABLES,
     start: Moment = PERIOD_START,
     cycles: int = 3,
-    rows_per_cycle: int | None = None,
+    rows_per_cycle: int = 10_000_000,
 ) -> DataFrame:
     """Append every row changed since the last poll to `change_log`, oldest first.
 
-    The backlog is worked off in `cycles`, or in as many as give each about `rows_per_cycle`. A
-    cycle commits its rows together with its counts and marks in `poll_log`.
+    The tables are scanned once. The backlog is then worked off in `cycles`, or in more if one
+    would exceed `rows_per_cycle`. A cycle reads only its own part, and commits its rows together
+    with its counts and marks in `poll_log`.
     """
     store = Store(spark, output)
     marks, last_cycle = stored_marks(store)
@@ -73,9 +85,7 @@ def warehouse_incremental_poll(
         )
         for table, key in tables.items()
     )
-    if rows_per_cycle:
-        cycles = parts_for(backlog.count(), rows_per_cycle)
-    for cycle, changes in enumerate(consecutive_parts(backlog, _CHANGE, cycles), last_cycle + 1):
+    for cycle, changes in enumerate(staged_parts(backlog, cycles, rows_per_cycle), last_cycle + 1):
         with store.transaction():
             logged = store.append("change_log", changes).groupBy("doc_type")
             summary = logged.agg(F.count("*").alias("rows"), F.max("modified_at").alias("mark"))

@@ -183,6 +183,21 @@ def test_promotions_build_on_the_stored_parties(spark, source, output):
     assert tuples(stored) == [("Dr.", "F")]
 
 
+def test_later_promotions_see_new_members_and_repeat_nothing(spark, source, output):
+    rx = {"first_name": "F0", "source_system": "rx_customers"}
+    members = people({}, rx | {"title": "Dr."}, {}, rx | {"title": "Prof."})
+
+    def promoted(*added):
+        parties = party_field_promotion(spark, source(members=list(added)), output=output)
+        return tuples(parties, "party_id", "title", "party_version", "promoted_from")
+
+    assert promoted(*members[:2]) == promoted() == [(0, "Dr.", "1.1", ["rx_customers"])]
+    assert promoted(*members[2:]) == [
+        (0, "Prof.", "1.2", ["rx_customers"] * 2),
+        (2, None, "1.0", []),
+    ]
+
+
 def test_attaching_claims_again_adds_nothing(spark, tiny, output):
     def tables():
         party_recent_claims(spark, tiny, output=output)
@@ -217,16 +232,17 @@ def test_the_template_decides_the_tables(spark, source, output):
     assert tuples(Store(spark, output).read("product_parts"))[0] == ("p/1", "p", 2, False)
 
 
-def test_metric_types_become_columns(spark, source):
+def test_any_number_of_metric_types_form_a_map_and_chosen_ones_columns(spark, source):
+    rare = {f"type{n}": n for n in range(1_001)}
     pairs = [("steps", 1), ("steps", 2), ("heart rate", 60), ("category", 7), (None, 9)]
-    batch = {
-        "data": [{"id": "a", "metrics": [{"type": t, "value": v} for t, v in pairs]}, {"id": "b"}]
-    }
-    table = wellness_metric_table(
-        spark, source(change_events=[insert(1, "wellness.batches", "k", batch)])
-    )
-    assert table.columns[4:] == ["category_", "heart_rate", "steps"]
-    assert [(row[0], *row[4:]) for row in tuples(table)] == [
+    metrics = [{"type": name, "value": value} for name, value in [*pairs, *rare.items()]]
+    batch = {"data": [{"id": "a", "metrics": metrics}, {"id": "b"}]}
+    folder = source(change_events=[insert(1, "wellness.batches", "k", batch)])
+    table = wellness_metric_table(spark, folder, pivot=["category", "heart rate", "steps"])
+    assert table.columns[5:] == ["category_", "heart_rate", "steps"]
+    assert tuples(table, "activity_id", *table.columns[5:]) == [
         ("a", 7, 60, 2),
         ("b", None, None, None),
     ]
+    maps = [dict(row["metrics"]) for row in dicts(table.sort("activity_id"))]
+    assert maps == [dict(pairs[:-1]) | rare, {}]
