@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from recordloom.functions.arrays import or_empty
 from recordloom.functions.columns import ColumnOrName
 from recordloom.functions.text import squeeze_spaces
 
@@ -24,10 +25,13 @@ def paragraphs(page: ColumnOrName) -> Column:
     """
     marked_up = F.regexp_extract_all(F.regexp_replace(page, _HIDDEN, ""), F.lit(_PARAGRAPH), 1)
     encoded = F.transform(marked_up, lambda text: F.regexp_replace(text, _OTHER_TAG, ""))
-    decoded = F.arrow_udf(_decode_entities, "array<string>")(encoded)
-    return F.array_remove(F.transform(decoded, lambda text: squeeze_spaces(text)), "")
+    # Only paragraphs with an entity go through Python; the others stand as nulls there.
+    with_entities = F.transform(encoded, lambda text: F.when(text.contains("&"), text))
+    decoded = F.arrow_udf(_decode_entities, "array<string>")(with_entities)
+    texts = F.zip_with(decoded, encoded, lambda new, old: squeeze_spaces(F.coalesce(new, old)))
+    return F.array_remove(or_empty(texts), "")
 
 
 def _decode_entities(pages: pa.Array) -> pa.Array:
-    decoded = [[html.unescape(text) for text in texts or []] for texts in pages.to_pylist()]
+    decoded = [[text and html.unescape(text) for text in page or []] for page in pages.to_pylist()]
     return pa.array(decoded, pa.list_(pa.string()))

@@ -1,8 +1,5 @@
-"""The text of PDF files."""
+"""The text of PDF files, through a reader that the caller brings."""
 
-import codecs
-import re
-import zlib
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -12,17 +9,9 @@ from pyspark.sql import functions as F
 from recordloom.functions.columns import ColumnOrName
 from recordloom.functions.text import squeeze_spaces
 
-# Turns a file into text with blank lines between paragraphs, or raises ValueError.
+# Gives a file's text with blank lines between paragraphs, or raises ValueError.
 PdfReader = Callable[[bytes], str]
 
-_STREAM = re.compile(rb"obj\s*(<<(?:(?!endobj).)*?>>)\s*stream\r?\n(.*?)endstream", re.S)
-_BEYOND_SIMPLE = re.compile(rb"/(Encrypt|Type0|ObjStm|Differences|ASCII\w+|LZWDecode)\b")
-_NOT_PAGE_CONTENT = re.compile(rb"/(Subtype|Type|Length1|N)\b")
-_STRING = rb"\((?:[^\\()]++|\\.|\([^\\()]*+\))*+\)|<[0-9A-Fa-f\s]*+>"
-_TOKEN = re.compile(rb"(%s)|(-[0-9.]+)|(?<![\w/])(ET|T[dDm*]|['\"])" % _STRING, re.S)
-# A step to the right between two strings is a space from this many thousandths of the font size.
-_WORD_GAP = 200
-
 
 def paragraphs(content: ColumnOrName, read: PdfReader) -> Column:
     """The paragraphs of a PDF file with their spaces squeezed; null if it cannot be read."""
@@ -38,39 +27,3 @@ def paragraphs(content: ColumnOrName, read: PdfReader) -> Column:
 
     blocks = F.split(F.arrow_udf(read_all, "string")(content), r"\n\s*\n")
     return F.array_remove(F.transform(blocks, lambda block: squeeze_spaces(block)), "")
-
-
-def simple_text(file: bytes) -> str:
-    """Read a PDF as report writers make them: Western fonts, and one text object per paragraph.
-
-    Files that need more, such as composite fonts or a password, are refused and not guessed at.
-    For those, pass a reader built on a full PDF library in place of this one.
-    """
-    if not file.startswith(b"%PDF-") or b"%%EOF" not in file[-1024:]:
-        raise ValueError("not a complete PDF file")
-    if _BEYOND_SIMPLE.search(_STREAM.sub(rb"\1", file)):
-        raise ValueError("needs a full PDF reader")
-    pieces = []
-    for header, data in _STREAM.findall(file):
-        if not _NOT_PAGE_CONTENT.search(header):
-            pieces += map(_shown, _TOKEN.findall(_inflated(data) if b"/Flate" in header else data))
-    return b"".join(pieces).decode("cp1252", errors="replace")
-
-
-def _inflated(data: bytes) -> bytes:
-    try:
-        return zlib.decompress(data)
-    except zlib.error as error:
-        raise ValueError("damaged stream") from error
-
-
-def _shown(token: tuple[bytes, bytes, bytes]) -> bytes:
-    string, step, operator = token
-    if operator:
-        return b"\n\n" if operator == b"ET" else b" "
-    if step:
-        return b" " if float(step) <= -_WORD_GAP else b""
-    if string.startswith(b"<"):
-        return bytes.fromhex(string[1:-1].decode())
-    without_own_escapes = re.sub(rb"(\\[\\nrtbf0-7\n])|\\", rb"\1", string[1:-1])
-    return codecs.decode(without_own_escapes, "unicode_escape").encode("latin-1")

@@ -25,15 +25,15 @@ def with_sentences(paragraphs: Column) -> Column:
     )
 
 
-def extract_paragraphs(files: DataFrame, read_pdf: PdfReader = pdf.simple_text) -> DataFrame:
+def extract_paragraphs(files: DataFrame, read_pdf: PdfReader | None = None) -> DataFrame:
     """Read each `(file_path, content)` with the reader for its suffix.
 
     Gives `paragraphs`, or else the reason in `rejected`: `unsupported_type` or `unreadable`.
     """
-    is_pdf = F.col("file_path").rlike(r"(?i)\.pdf\z")
+    is_pdf = F.col("file_path").rlike(r"(?i)\.pdf\z") & F.lit(read_pdf is not None)
     is_page = F.col("file_path").rlike(r"(?i)\.html?\z")
     # Each reader is given only its own files, because a UDF runs even where its branch does not.
-    from_pdf = pdf.paragraphs(F.when(is_pdf, F.col("content")), read_pdf)
+    from_pdf = pdf.paragraphs(F.when(is_pdf, F.col("content")), read_pdf) if read_pdf else None
     from_page = html.paragraphs(F.when(is_page, F.make_valid_utf8(F.col("content").cast("string"))))
     reason = F.when(is_pdf, "unreadable").otherwise("unsupported_type")
     texts = F.when(is_pdf, from_pdf).when(is_page, from_page)
@@ -41,30 +41,27 @@ def extract_paragraphs(files: DataFrame, read_pdf: PdfReader = pdf.simple_text)
     return read.withColumn("rejected", F.when(F.isnull("paragraphs"), reason))
 
 
-def store_plan_documents(
-    files: DataFrame, store: Store, read_pdf: PdfReader = pdf.simple_text
-) -> DataFrame:
-    """Write the tables `plan_documents` and `rejected_files`, and list the paragraphs."""
-    read = materialize(extract_paragraphs(files, read_pdf))
-    written = store.replace_all(
-        {
-            "plan_documents": read.where("rejected IS NULL").drop("rejected"),
-            "rejected_files": read.where("rejected IS NOT NULL").drop("paragraphs"),
-        }
-    )
-    return written["plan_documents"].select("file_path", F.inline("paragraphs"))
-
-
 @job
 def plan_document_ingest(
     spark: SparkSession,
     source: str,
     *,
     output: str | None = None,
-    read_pdf: PdfReader = pdf.simple_text,
+    read_pdf: PdfReader | None = None,
 ) -> DataFrame:
-    """Extract the paragraphs and sentences of the PDF and HTML files in the folder `source`."""
-    return store_plan_documents(read_folder(spark, source), Store(spark, output), read_pdf)
+    """Extract the paragraphs and sentences of the PDF and HTML files in the folder `source`.
+
+    Writes `plan_documents` and `rejected_files`. PDF is an unsupported type unless `read_pdf`
+    wraps a PDF library.
+    """
+    read = materialize(extract_paragraphs(read_folder(spark, source), read_pdf))
+    written = Store(spark, output).replace_all(
+        {
+            "plan_documents": read.where("rejected IS NULL").drop("rejected"),
+            "rejected_files": read.where("rejected IS NOT NULL").drop("paragraphs"),
+        }
+    )
+    return written["plan_documents"].select("file_path", F.inline("paragraphs"))
 
 
 @job

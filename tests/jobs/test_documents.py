@@ -1,7 +1,6 @@
 """Notes, pages, PDF files and sentences. All texts are made up for these tests."""
 
 import random
-import zlib
 
 import numpy as np
 
@@ -30,36 +29,35 @@ def test_paragraphs_of_untidy_pages(spark, source):
     ]
 
 
-def pdf_file(content: bytes, font: bytes = b"Type1") -> bytes:
-    packed = zlib.compress(content)
-    stream = b"1 0 obj\n<< /Filter /FlateDecode >>\nstream\n%s\nendstream\nendobj" % packed
-    return b"%%PDF-1.4\n2 0 obj << /Type /Font /Subtype /%s >> endobj\n%s\n%%%%EOF" % (font, stream)
-
-
 def test_files_are_read_by_their_suffix(spark, tmp_path, output):
-    text = rb"BT (Caf\351 \(a\\b\).) Tj 0 -14 Td [(Wo) -20 (rd) -300 (gap)] TJ ET BT <4F4B21> Tj ET"
+    # A stand-in for a PDF library, with files made up to suit it.
+    def read_pdf(file: bytes) -> str:
+        return file.removeprefix(b"%PDF").decode()
+
     files = {
-        "a.PDF": pdf_file(text),
+        "a.PDF": "%PDFCafé.\nWord  gap\n \nOK!".encode(),
         "b.htm": b"<p>Page one. Page two.",
-        "composite.pdf": pdf_file(text, b"Type0"),
-        "cut.pdf": pdf_file(text)[:-20],
+        "broken.pdf": b"%PDF\xff",
         "sheet.xlsx": b"<p>x</p>",
     }
     (tmp_path / "plans").mkdir()
     for name, content in files.items():
         (tmp_path / "plans" / name).write_bytes(content)
-    found = plan_document_ingest(spark, str(tmp_path / "plans"), output=output)
+    found = plan_document_ingest(spark, str(tmp_path / "plans"), output=output, read_pdf=read_pdf)
     assert tuples(found, "file_path", "paragraph_nbr", "sentences") == [
-        ("a.PDF", 1, ["Café (a\\b).", "Word gap"]),
+        ("a.PDF", 1, ["Café.", "Word gap"]),
         ("a.PDF", 2, ["OK!"]),
         ("b.htm", 1, ["Page one.", "Page two."]),
     ]
     assert tuples(Store(spark, output).read("rejected_files")) == [
-        ("composite.pdf", "unreadable"),
-        ("cut.pdf", "unreadable"),
+        ("broken.pdf", "unreadable"),
         ("sheet.xlsx", "unsupported_type"),
     ]
 
+    plan_document_ingest(spark, str(tmp_path / "plans"), output=output)
+    rejected = Store(spark, output).read("rejected_files")
+    assert tuples(rejected, "rejected") == [("unsupported_type",)] * 3
+
 
 def test_notes_become_sections_and_customer_documents(spark, source, output):
     lines = [
