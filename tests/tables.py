@@ -139,3 +139,8 @@ def evaluate(spark: SparkSession, function, values: list, data_type: str = "stri
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_of(columns: str, *rows: tuple, **shared) -> list[dict]:
+    """Rows from tuples of the named columns, each also with the `shared` values."""
+    return [shared | dict(zip(columns.split(), row)) for row in rows]
