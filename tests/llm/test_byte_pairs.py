@@ -14,7 +14,15 @@ from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, scrambled_texts
 from tests.tables import frame, sample_rows, tuples
 
 RANKS = "byte_bpe_50k.tiktoken"
-RUNS = ["b" + "a" * 3001, "\n" * 1001 + "x", " " * 700, "=" * 1500, "語" * 500, "0" * 999, "'l" * 300]
+RUNS = [
+    "b" + "a" * 3001,
+    "\n" * 1001 + "x",
+    " " * 700,
+    "=" * 1500,
+    "語" * 500,
+    "0" * 999,
+    "'l" * 300,
+]
 
 
 def rank_file(name: str = RANKS) -> bytes:
@@ -76,6 +84,8 @@ def test_digests_of_the_sample_documents(spark, tiny):
     expected = []
     for row in sample_rows("documents"):
         ids = library().encode_ordinary(row["text"])
-        digests = [sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), row["text"])]
+        digests = [
+            sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), row["text"])
+        ]
         expected.append((row["doc_id"], len(ids), *digests))
     assert tuples(byte_pair_round_trip(spark, tiny)) == sorted(expected)

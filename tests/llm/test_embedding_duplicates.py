@@ -61,7 +61,9 @@ def test_a_large_group_is_counted_exactly_across_tiles(unbroadcast):
     found = link_similar_vectors(rows, recall=1.0, list_size=100, tile_rows=40)
 
     links = true_links(points)
-    least = {n: min(members) for members in components_of(np.argwhere(links).tolist()) for n in members}
+    least = {
+        n: min(members) for members in components_of(np.argwhere(links).tolist()) for n in members
+    }
     assert tuples(found) == [
         (n, count, least.get(n, n), least.get(n, n) == n) for n, count in enumerate(links.sum(1))
     ]

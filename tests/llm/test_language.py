@@ -7,7 +7,7 @@ from recordloom.llm.queries import corpus_languages
 from tests.llm.corpus import SYLLABLES, documents, prose, with_clashes
 from tests.tables import dicts, frame, sample_rows, tuples
 
-EVIDENCE = "doc_id long, text string, host string, declared string"
+EVIDENCE = "doc_id long, text string, site string, markup string"
 # Every training text ends in this word, so that it tells nothing about the language.
 NEUTRAL = "jyvjy"
 
@@ -37,7 +37,7 @@ def found(unbroadcast, model):
         "null": (None, "www.journal.com", None),
     }
     rows = [*enumerate(cases.values()), *[(None, row) for row in crawl + crawl[:2]]]
-    evidence = with_clashes(frame(unbroadcast, [(n, *row) for n, row in rows], EVIDENCE).toDF("doc_id", "text", "site", "markup"))
+    evidence = with_clashes(frame(unbroadcast, [(n, *row) for n, row in rows], EVIDENCE))
     result = dicts(identify_languages(evidence.coalesce(2), model, host="site", declared="markup"))
     assert len(result) == len(rows)
     return {list(cases)[row["doc_id"]]: row for row in result if row["doc_id"] is not None}
@@ -80,8 +80,14 @@ def test_empty_tables(spark, model):
 
 def test_evidence_is_read_from_markup_and_address(spark):
     pages = [
-        ("HTTP://me@A.Example.DE.:80/x", '<HTML class=a lang="de-AT"><script>"</p>"</script>Tag&amp;'),
-        ("//b.test?c", "<meta content='fr' http-equiv='Content-Language'><!-- <p>no -->Oui<style>x"),
+        (
+            "HTTP://me@A.Example.DE.:80/x",
+            '<HTML class=a lang="de-AT"><script>"</p>"</script>Tag&amp;',
+        ),
+        (
+            "//b.test?c",
+            "<meta content='fr' http-equiv='Content-Language'><!-- <p>no -->Oui<style>x",
+        ),
         ("nonsense", "a < b"),
         (None, None),
     ]

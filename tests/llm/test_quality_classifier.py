@@ -33,13 +33,18 @@ def test_marginals_and_loss_equal_those_of_all_labellings():
     expected, loss = [], 0.0
     for chain in map(slice, OFFSETS, OFFSETS[1:]):
         labellings = np.array(list(product([0, 1], repeat=len(labels[chain]))))
-        weights = np.exp([chain_score(each, evidence[chain], parameters[-1]) for each in labellings])
+        weights = np.exp(
+            [chain_score(each, evidence[chain], parameters[-1]) for each in labellings]
+        )
         expected += list(weights @ labellings / weights.sum())
         loss += np.log(weights.sum()) - chain_score(labels[chain], evidence[chain], parameters[-1])
     assert marginals(evidence, parameters[-1], OFFSETS) == pytest.approx(expected)
 
     value, gradient = negative_log_likelihood(parameters, design, labels, OFFSETS)
-    nudged = [negative_log_likelihood(p, design, labels, OFFSETS)[0] for p in parameters + 1e-6 * np.eye(4)]
+    nudged = [
+        negative_log_likelihood(p, design, labels, OFFSETS)[0]
+        for p in parameters + 1e-6 * np.eye(4)
+    ]
     assert value == pytest.approx(loss)
     assert gradient == pytest.approx((np.array(nudged) - value) / 1e-6, abs=1e-4)
 
@@ -53,7 +58,13 @@ def test_lines_are_labelled_and_weighted_by_length(spark, model):
     def line(text: str) -> str:
         return text.replace("\n", " ")
 
-    lines = [line(prose(200, 50)), line(prose(201, 40)), "", line(junk(202, 30)), line(junk(205, 30))]
+    lines = [
+        line(prose(200, 50)),
+        line(prose(201, 40)),
+        "",
+        line(junk(202, 30)),
+        line(junk(205, 30)),
+    ]
     [scored] = dicts(score_documents(documents(spark, ["\n".join(lines)]), model))
     assert scored["good_lines"] == [True, True, None, False, False]
     chances = [chance or 0 for chance in scored["line_scores"]]
@@ -63,7 +74,10 @@ def test_lines_are_labelled_and_weighted_by_length(spark, model):
 def test_odd_rows_get_defined_scores(spark, model):
     long_texts = [prose(7, 60_000), prose(8, 300) + "\n" + junk(7, 30_000), "x\n" * 50_000]
     rows = [*enumerate([*AWKWARD_TEXTS, *long_texts]), (None, prose(9)), (None, prose(9))]
-    scores = [score for _, score in tuples(score_documents(documents(spark, rows), model), "doc_id", "score")]
+    scores = [
+        score
+        for _, score in tuples(score_documents(documents(spark, rows), model), "doc_id", "score")
+    ]
     assert len(scores) == len(rows) and all(0 <= score <= 1 for score in scores)
     assert scores[0] == pytest.approx(scores[1]) and scores[2:5] == [0, 0, 0]
     assert scores[-3] > 0.5 > scores[-2]
@@ -79,7 +93,9 @@ def test_without_usable_training_lines_every_line_is_undecided(spark):
 
 def test_held_out_labels_are_predicted_and_never_learned(spark, tiny, source):
     labels = sample_rows("labels")
-    held_out = {r["doc_id"]: r["quality"] for r in labels if zlib.crc32(b"%d" % r["doc_id"]) % 3 == 1}
+    held_out = {
+        r["doc_id"]: r["quality"] for r in labels if zlib.crc32(b"%d" % r["doc_id"]) % 3 == 1
+    }
     scores = {row["doc_id"]: row for row in dicts(document_quality_scores(spark, tiny))}
     assert all(scores[row["doc_id"]]["held_out"] == (row["doc_id"] in held_out) for row in labels)
     assert np.mean([scores[n]["predicted"] == quality for n, quality in held_out.items()]) >= 0.9

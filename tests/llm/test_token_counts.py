@@ -28,7 +28,8 @@ def test_counts_are_those_of_the_library_for_whole_texts(spark, name):
     counted = count_tokens(documents(spark, rows), vocabulary_path(name), batch_bytes=100)
     expected = library_ids(vocabulary_path(name), [text for _, text in rows])
     assert tuples(counted) == [
-        (doc_id, len((text or "").encode()), len(ids)) for (doc_id, text), ids in zip(rows, expected)
+        (doc_id, len((text or "").encode()), len(ids))
+        for (doc_id, text), ids in zip(rows, expected)
     ]
 
 

@@ -30,7 +30,9 @@ FIRST = record(
     "filedesc://one.arc 0.0.0.0 19960923142103 text/plain",
     b"1 0 Test\nURL IP-address Archive-date Content-type Archive-length\n",
 )
-SECOND = record("filedesc://two.arc 0.0.0.0 19960923142103 text/plain 200 - - 0 two.arc", b"2 0 Test\n")
+SECOND = record(
+    "filedesc://two.arc 0.0.0.0 19960923142103 text/plain 200 - - 0 two.arc", b"2 0 Test\n"
+)
 
 
 def files(spark, *contents: bytes | None):
@@ -75,7 +77,9 @@ def test_a_converted_record_byte_for_byte(spark, tmp_path):
         return "sha1:" + base64.b32encode(sha1(data).digest()).decode()
 
     # This time does not exist in the session's zone, which must not matter.
-    arc = page("a b", b"hello", "20250309023000") + record("ftp://a.test/f - 19961104 no-type", b"f")
+    arc = page("a b", b"hello", "20250309023000") + record(
+        "ftp://a.test/f - 19961104 no-type", b"f"
+    )
     write_warc(to_warc_records(read_arc(files(spark, arc))), str(tmp_path / "out"))
     [written] = [file for file in tmp_path.glob("out/*.warc.gz") if file.stat().st_size]
     member = zlib.decompressobj(31)
@@ -123,7 +127,10 @@ def test_large_equal_payloads_are_stored_once_and_all_survive_the_files(unbroadc
         (b"WARC/1.0\r\ncontent-length: 2\r\n\r\nab\r\n\r\n", None),
         (b"WARC/1.0\r\nContent-Length: 9\r\n\r\nab", "truncated"),
         (b"WARC/1.0\r\nContent-Length: x\r\n\r\nab", "malformed header"),
-        (b"WARC/1.0\nWARC-Block-Digest: sha1:%s\nContent-Length: 0\n\n" % (b"A" * 32), "wrong digest"),
+        (
+            b"WARC/1.0\nWARC-Block-Digest: sha1:%s\nContent-Length: 0\n\n" % (b"A" * 32),
+            "wrong digest",
+        ),
     ],
 )
 def test_reading_reports_damaged_records(spark, content, problem):
