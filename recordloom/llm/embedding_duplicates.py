@@ -1,5 +1,6 @@
 """Near-duplicate vectors, found in a product-quantised index and confirmed by exact cosine."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,10 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordloom.functions.arrays import ordered_list
+from recordloom.functions.columns import holds
+from recordloom.functions.vectors import similarity
 from recordloom.llm.batches import limit_transfers, matrix_of, rows_of
 from recordloom.llm.clusters import Forest
 from recordloom.llm.quantisation import Quantiser, train_quantiser, unit_vectors
-from recordloom.operators.execution import materialize, parts_for, union_all
+from recordloom.operators.execution import materialize, materialize_measuring, parts_for, union_all
 from recordloom.operators.graph import connected_components
 from recordloom.operators.joins import lookup
 
@@ -40,7 +44,8 @@ def link_similar_vectors(
     `list_size`. Each vector probes enough lists to reach a share `recall` of partners right at the
     threshold, and more of closer ones. Table lookups lose no pair, because each code's own error
     is allowed for. Long lists are split into tiles of `tile_rows` by `tile_rows`, which return
-    counts and a spanning forest instead of pairs. Exact copies are merged first.
+    counts and a spanning forest instead of pairs. Exact copies are merged first, and the links
+    inside a tight crowd of near copies are counted without comparing its pairs.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing,
     and vectors of different lengths do not link. Repeated rows link with each other and are all
@@ -63,9 +68,12 @@ def link_similar_vectors(
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, quantiser, threshold)
 
-    tiles = _tiles(materialize(_indexed(nodes, quantiser)), tile_rows)
-    by_tile = tiles.groupBy(*_LIST, "member_slice", "query_slice")
-    found = materialize(by_tile.applyInArrow(compare, "node long, links long, root long"))
+    entries = materialize(_entries(materialize(_indexed(nodes, quantiser)), threshold, tile_rows))
+    sizes = materialize(_list_sizes(entries, tile_rows))
+    sized = lookup(entries, sizes, _LIST, spread_by="node", how="inner")
+    by_tile = _tiles(sized).groupBy(*_LIST, "member_slice", "query_slice")
+    compared = by_tile.applyInArrow(compare, "node long, links long, root long")
+    found = materialize(compared.union(_core_links(sized)))
 
     ids = rows.select("vec_id", "digest")
     component_id = F.coalesce("component_id", "vec_id")
@@ -117,27 +125,68 @@ def _indexed(nodes: DataFrame, quantiser: Quantiser) -> DataFrame:
     return inputs.mapInArrow(index, schema)
 
 
-def _tiles(index: DataFrame, tile_rows: int) -> DataFrame:
-    """Every slice of a list's members with every slice of the queries that probe it.
+def _entries(index: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """Each vector once for every `list` it probes, marked `at_home` there or `in_core`.
 
-    A pair from two lists is left to the vector in the lower one, so it is looked at only once.
+    A pair from two lists is left to the vector in the lower one, so it is looked at only once. The
+    core of a crowded list is what lies within half the threshold's angle of the list's mean. Any
+    two vectors of it are sure to link, so a huge group of near copies is never compared pairwise.
     """
-    probing = index.selectExpr(
+    entries = index.selectExpr(
         "*", "explode(filter(probes, list -> list >= probes[0])) AS list"
     ).selectExpr("* EXCEPT (probes)", "list = probes[0] AS at_home")
-    sizes = probing.groupBy(_LIST).agg(
-        F.ceil(F.count_if("at_home") / tile_rows).alias("member_slices"),
-        F.ceil(F.count("*") / tile_rows).alias("query_slices"),
+    counts = entries.groupBy(_LIST).count().where(F.col("count") > tile_rows)
+    crowded, any_crowded = materialize_measuring(counts.select(_LIST), "count(*) > 0")
+    if not any_crowded:
+        return entries.withColumn("in_core", F.lit(False))
+    means = materialize(
+        lookup(entries.where("at_home"), crowded, _LIST, spread_by="node", how="left_semi")
+        .select(*_LIST, F.posexplode("vector").alias("axis", "element"))
+        .groupBy(*_LIST, "axis")
+        .agg(F.avg("element").alias("element"))
+        .groupBy(_LIST)
+        .agg(ordered_list("element", "axis").alias("mean"))
     )
-    inhabited = materialize(sizes.where("member_slices > 0"))
-    sized = lookup(probing, inhabited, _LIST, spread_by="node", how="inner")
+    cosine = F.when(F.isnotnull("mean"), 2 * similarity("mean", "vector") - 1)
+    in_core = holds(cosine.between(math.sqrt((1 + threshold) / 2) + _SLACK, 1 + _SLACK))
+    centred = lookup(entries, means, _LIST, spread_by="node")
+    return centred.withColumn("in_core", in_core).drop("mean")
+
+
+def _list_sizes(entries: DataFrame, tile_rows: int) -> DataFrame:
+    """For each inhabited list: its slices outside the core and in all, and its `core`'s totals."""
+    slices = []
+    for role, counted in (("member", "at_home"), ("query", "true")):
+        outer, inner = (
+            F.ceil(F.expr(f"count_if({counted} AND {part})") / tile_rows)
+            for part in ("NOT in_core", "in_core")
+        )
+        slices.append(F.struct(outer.alias("outer"), (outer + inner).alias("all")).alias(role))
+    core = F.expr("""struct(
+        sum(if(in_core, copies, 0)) AS rows,
+        sum(if(in_core AND at_home, copies, 0)) AS rows_at_home,
+        min(if(in_core, node, NULL)) AS root
+    ) AS core""")
+    return entries.groupBy(_LIST).agg(*slices, core).where("member.all > 0")
+
+
+def _core_links(sized: DataFrame) -> DataFrame:
+    """What comparing the vectors of each core would give. Two visitors meet in another list."""
+    return sized.where("in_core AND core.rows_at_home > 0").selectExpr(
+        "node", "if(at_home, core.rows - copies, core.rows_at_home) AS links", "core.root"
+    )
+
+
+def _tiles(sized: DataFrame) -> DataFrame:
+    """Every slice of a list's members with every slice of its queries, unless both are core."""
 
     def copies_as(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.selectExpr(
-            "* EXCEPT (member_slices, query_slices)",
+        first, choices = f"if(in_core, {own}.outer, 0)", f"if(in_core, {own}.all, {own}.outer)"
+        return rows.where(f"NOT in_core OR {other}.outer > 0").selectExpr(
+            "* EXCEPT (in_core, member, query, core)",
             f"{own == 'member'} AS is_member",
-            f"pmod(xxhash64(node), {own}_slices) AS {own}_slice",
-            f"explode(sequence(0, {other}_slices - 1)) AS {other}_slice",
+            f"{first} + pmod(xxhash64(node), {choices} - {first}) AS {own}_slice",
+            f"explode(sequence(0, if(in_core, {other}.outer, {other}.all) - 1)) AS {other}_slice",
         )
 
     members = copies_as(sized.where("at_home"), "member", "query")

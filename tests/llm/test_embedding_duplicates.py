@@ -52,13 +52,14 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert (links <= expected).all() and links.sum() >= 0.95 * expected.sum() > 0
 
 
-def test_a_large_group_is_counted_exactly_across_tiles(unbroadcast):
+@pytest.mark.parametrize("tightness", [0.97, 0.989, 0.999])
+def test_a_large_group_is_counted_exactly_across_tiles(unbroadcast, tightness):
     chance = np.random.default_rng(2)
     others = chance.normal(size=(200, 20))
-    crowd = turned(unit_vectors(others[[0] * 100]), 0.97, chance)
+    crowd = turned(unit_vectors(others[[0] * 100]), tightness, chance)
     points = np.vstack([others, crowd, crowd[:10]])
     rows = vectors(unbroadcast, list(enumerate(points.tolist())))
-    found = link_similar_vectors(rows, recall=1.0, list_size=100, tile_rows=40)
+    found = link_similar_vectors(rows, recall=1.0, list_size=20, tile_rows=40)
 
     links = true_links(points)
     least = {
