@@ -16,7 +16,7 @@ from recordloom.operators.ordering import consecutive_parts
 from recordloom.operators.ranking import first_per_key
 from recordloom.plans.periods import NOW
 from recordloom.sources.landing import FILE_ORDER, delimited_records, landed_lines, newest_records
-from recordloom.sources.store import Store
+from recordloom.sources.store import Store, keyed_by
 from recordloom.sources.tables import read_table
 
 
@@ -52,6 +52,7 @@ LAYOUTS = {
 }
 RANK_FIELDS = list(LAYOUTS["sku_rank"])[1:]
 SEGMENT_FIELDS = list(LAYOUTS["market_segment"])[1:]
+ONE_PER_CARD = MergeRule(["card_nbr"])
 
 
 def feed_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -147,7 +148,7 @@ def card_profile_merge(spark: SparkSession, source: str, *, output: str | None =
         order=FILE_ORDER,
     ).withColumn("profile_version", F.lit("1.1"))
     store = Store(spark, output)
-    store.merge("card_profiles", profiles, MergeRule(["card_nbr"]))
+    store.merge("card_profiles", profiles, ONE_PER_CARD)
     return store.read("card_profiles")
 
 
@@ -163,16 +164,15 @@ def card_file_update(
     """Apply the feed files that are not yet in `applied_files` to the stored `cards`.
 
     Each step commits its cards, its `quarantine` and its progress together, so a stopped run goes
-    on where it was. A step takes whole files, and by default all that are waiting.
+    on where it was. A step takes whole files, and by default all that are waiting. After the
+    first, it reads and writes only the cards that its lines name.
     """
     store, waiting = Store(spark, output), landed_lines(spark, source, *LAYOUTS)
     if store.has("applied_files"):
         applied = store.read("applied_files")
         waiting = lookup(waiting, applied, "file_path", spread_by="line_nbr", how="left_anti")
-        cards = store.read("cards")
-    else:
-        stamps = {"ranks_added": F.lit(0), "updated_at": F.lit(None).cast("timestamp_ntz")}
-        cards = read_table(spark, source, "cards").withColumns(stamps)
+    stamps = {"ranks_added": F.lit(0), "updated_at": F.lit(None).cast("timestamp_ntz")}
+    cards = read_table(spark, source, "cards").withColumns(stamps)
 
     steps = [waiting]
     if lines_per_step:
@@ -181,9 +181,13 @@ def card_file_update(
         lines = materialize(delimited_records(step, LAYOUTS))
         progress = lines.where("line_nbr = 1").select("file_path", at(now).alias("applied_at"))
         with store.transaction():
-            cards = store.replace("cards", apply_feeds(cards, lines, now))
+            if store.has("cards"):
+                named = store.read("cards", matching=lines.select(_card_of_line()).distinct())
+                store.merge("cards", apply_feeds(materialize(named), lines, now), ONE_PER_CARD)
+            else:
+                store.replace("cards", apply_feeds(cards, lines, now), keyed_by(spark, "card_nbr"))
             store.append_all({"quarantine": invalid_lines(lines), "applied_files": progress})
-    return cards.select(
+    return (store.read("cards") if store.has("cards") else cards).select(
         "card_nbr",
         "market_segment.market_cd",
         "market_segment.home_store_nbr",
@@ -198,7 +202,7 @@ def card_range_fanout(spark: SparkSession, source: str, *, width: int = 1_000_00
     """Size a card merge per range of card numbers. Its rows are multiplied out, not made."""
     per_card = (
         feed_lines(spark, source)
-        .groupBy(F.coalesce("sku_rank.card_nbr", "market_segment.card_nbr").alias("card_nbr"))
+        .groupBy(_card_of_line())
         .agg(F.count("market_segment").alias("segments"), F.count("sku_rank").alias("ranks"))
     )
     range_start = floor_to(parsing.key_number("card_nbr") - 1, width)
@@ -215,3 +219,7 @@ def card_range_fanout(spark: SparkSession, source: str, *, width: int = 1_000_00
             or_zero(F.expr("sum(segments * ranks)")).alias("joined_rows"),
         )
     )
+
+
+def _card_of_line() -> Column:
+    return F.coalesce(*[f"{kind}.card_nbr" for kind in LAYOUTS]).alias("card_nbr")
