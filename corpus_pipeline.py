@@ -4,6 +4,8 @@ Every stage takes `(spark, docs, sf_dir)`: the documents that the stage before i
 source of tables. All but the last return the columns they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from recordloom.llm.simhash import group_near_duplicates
 from recordloom.llm.surrogates import replace_entities
 from recordloom.llm.vocabularies import vocabulary_path
 from recordloom.operators.execution import materialize
+from recordloom.session import build_session
 from recordloom.sources.tables import read_table
 
 _WHOLE = ["document"]
@@ -85,3 +88,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _beside_document(docs: DataFrame, *inputs: str) -> DataFrame:
     """An operator's inputs, and the whole row as one struct that no result can clash with."""
     return docs.select(F.struct(*named(docs.columns)).alias("document"), *inputs)
+
+
+def _main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="where the table of documents is")
+    parser.add_argument("output", help="a new folder for the packed pieces, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.source).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    _main()
