@@ -17,7 +17,7 @@ SCORE_DECIMALS = 6
 # Scores this close to a cut-off are kept, since they may tie with it at the precision of ranking.
 _SLACK = 2 * 10**-SCORE_DECIMALS
 # The weak words of a prompt can together add at most this share of the score that a hit needs.
-_WEAK_SHARE = 0.4
+_WEAK_SHARE = 0.6
 # Every document gets one posting under this non-word, from which the corpus size is read.
 _EVERY_DOCUMENT = ""
 _POSTING = ["doc_id", "word"]
