@@ -5,12 +5,15 @@ Inputs have a bigint `id` and a `vector` for which `has_direction` holds. Result
 vectors meet; a task compares those it is given as one matrix product and emits only the best.
 """
 
+import json
 import math
+from collections import Counter
 from collections.abc import Iterator
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.random import default_rng
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -30,6 +33,7 @@ _CELL_SIZE = 20
 _RUN_SIZE = 48
 _MOST_DIRECTIONS = 256
 _TRIAL_SEARCHES = 256
+_CROWDED_SCORE = 0.95
 _ROWS_PER_TASK = 50_000
 _SCORES_IN_MEMORY = 4_000_000
 _MATCHES = "id bigint, neighbour_id bigint, score double"
@@ -108,22 +112,30 @@ def _search_in_rounds(vectors: DataFrame, limit: int, recall: float, seed: int)
     if not 0 <= recall < 1:
         raise ValueError("recall must be below 1; `nearest` searches exactly")
     total, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    trials = sample_exactly(vectors, "id", min(_TRIAL_SEARCHES, parts_for(total, 8)), seed)
+    trials = materialize(
+        sample_exactly(vectors, "id", min(_TRIAL_SEARCHES, parts_for(total, 8)), seed)
+    )
+    units = dict(zip(*_unit_vectors(trials.toArrow())))
     truth = nearest(trials, vectors, limit).where("id != neighbour_id").groupBy("id")
     bars = {trial: bar - 10**-SCORE_DECIMALS for trial, bar in truth.min("score").collect()}
     bar = f"try_element_at(map({', '.join(f'{n}L, {v}D' for n, v in bars.items())}), id)"
-    reached = f"count_if(id != neighbour_id AND score >= {bar if bars else 'NULL'})"
+    is_true = f"id != neighbour_id AND score >= {bar if bars else 'NULL'}"
+    hits = f"to_json(collect_list(if({is_true}, id, NULL)))"
 
     best, listed = vectors.sparkSession.createDataFrame([], _MATCHES).limit(0), min(limit, total)
-    for round_nbr in count():
-        chance = np.random.default_rng([abs(seed), round_nbr])
+    wanted, chance, centre = Counter(dict.fromkeys(bars, listed - 1)), default_rng(abs(seed)), 0.0
+    while True:
         directions = _directions(total / max(_CELL_SIZE, 3 * limit), dimensions or 1, chance)
-        found = _search_cells(vectors, total, directions, limit)
+        found = _search_cells(vectors, total, centre, directions, limit)
         merged = best.union(found).groupBy("id", "neighbour_id").agg(F.max("score").alias("score"))
         ranked = rank_matches(merged, limit).drop("hit_nbr")
-        best, rows, good = materialize_measuring(ranked, "count(*)", reached)
-        if rows == total * listed and good >= recall * len(bars) * (listed - 1):
+        best, rows, reached = materialize_measuring(ranked, "count(*)", hits)
+        missing = sorted((wanted - Counter(json.loads(reached))).elements())
+        if rows == total * listed and len(missing) <= (1 - recall) * wanted.total():
             return best
+        # A tight crowd falls into the same cells in every round, unless it is seen from inside.
+        trial = chance.choice(missing) if missing else None
+        centre = units[trial] if bars.get(trial, 0) > _CROWDED_SCORE else 0.0
 
 
 def _directions(full_cells: float, dimensions: int, chance: np.random.Generator) -> np.ndarray:
@@ -134,12 +146,14 @@ def _directions(full_cells: float, dimensions: int, chance: np.random.Generator)
     return drawn / np.linalg.norm(drawn, axis=2, keepdims=True)
 
 
-def _search_cells(vectors: DataFrame, total: int, directions: np.ndarray, limit: int) -> DataFrame:
+def _search_cells(
+    vectors: DataFrame, total: int, centre: np.ndarray | float, directions: np.ndarray, limit: int
+) -> DataFrame:
     """One round. The range shuffle splits a crowded cell, keeping alike vectors together."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells, agreement = _best_cells(_unit_vectors(batch)[1], directions)
+            cells, agreement = _best_cells(_unit_vectors(batch)[1] - centre, directions)
             copies = batch.take(np.repeat(np.arange(len(batch)), cells.shape[1]))
             copies = copies.append_column("cell", pa.array(cells.ravel()))
             yield copies.append_column("agreement", pa.array(agreement.ravel()))

@@ -122,10 +122,12 @@ def test_exact_neighbours_break_ties_by_id(spark, max_broadcast):
     assert_same_rows(tuples(found), expected)
 
 
-@pytest.mark.parametrize("count, copies", [(900, 0), (900, 300), (4, 2), (1, 0)])
-def test_approximate_neighbours_have_true_scores_and_good_recall(spark, count, copies):
+@pytest.mark.parametrize(
+    "count, copies, noise", [(900, 0, 0), (900, 300, 0), (3000, 2500, 0.01), (4, 2, 0), (1, 0, 0)]
+)
+def test_approximate_neighbours_have_true_scores_and_good_recall(spark, count, copies, noise):
     matrix = np.random.default_rng(7).normal(size=(count, 64))
-    matrix[:copies] = matrix[0]
+    matrix[:copies] = matrix[0] + noise * matrix[:copies]
     true = scores_between(matrix, matrix)
     np.fill_diagonal(true, -1)
     wanted = min(5, count - 1)
