@@ -31,6 +31,8 @@ class Quantiser:
 
     def nearest_lists(self, points: np.ndarray) -> np.ndarray:
         """The lists that each point probes, nearest first. The first is the one it belongs to."""
+        if len(points) > _ROWS_PER_STEP:
+            return np.concatenate([self.nearest_lists(half) for half in np.array_split(points, 2)])
         centroids = self.coarse.shape[1]
         ranks = np.arange(1, min(centroids, self.probes) + 1)
         # The i-th nearest of one half with the j-th of the other is at best number i·j in all.

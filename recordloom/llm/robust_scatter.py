@@ -35,9 +35,10 @@ def fit_cohorts(
     model, gain = materialize(_starts(points, dimensions)), math.inf
     while gain > tolerance:
         moments = _central_moments(with_distances(points, model, dimensions), dimensions, support)
-        model, gain = materialize_measuring(
-            _factorised(moments, dimensions, inflation), "coalesce(max(previous - log_det), 0)"
-        )
+        # Only a new low counts as a gain, so ties between shells cannot keep the steps going.
+        lowest = F.least("log_det", "previous")
+        refitted = _factorised(moments, dimensions, inflation).withColumn("log_det", lowest)
+        model, gain = materialize_measuring(refitted, "coalesce(max(previous - log_det), 0)")
     best = F.min_by(F.struct("size", "centre", "factor"), F.struct("log_det", "start"))
     return materialize(model.groupBy("cohort").agg(best.alias("best")).select("cohort", "best.*"))
 
