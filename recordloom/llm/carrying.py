@@ -5,8 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordloom.operators.execution import materialize_measuring
+from recordloom.operators.joins import lookup
+
 Carry = Sequence[str]
 DOC_ID: Carry = ("doc_id",)
+# The most that `attach` broadcasts, measured as JSON text.
+_BROADCAST_BYTES = 32 << 20
 
 
 def whole_text() -> Column:
@@ -31,3 +36,18 @@ def unstow(rows: DataFrame, *results: Column | str) -> DataFrame:
     taken = {name.lower() for name in rows.select(*results).columns}
     names = [name for name in rows.schema["carried"].dataType.names if name.lower() not in taken]
     return rows.select(*[F.col("carried")[name].alias(name) for name in names], *results)
+
+
+def attach(rows: DataFrame, results: DataFrame, on: str, **salting) -> DataFrame:
+    """Left-join results, one for each value of `on`, to rows that may carry whole texts.
+
+    Shuffling such rows costs far more than Spark's usual broadcast limit allows for. So the
+    results are written and measured, and broadcast if they are small and the session permits any
+    broadcast. Otherwise this is a `lookup`, which takes the `salting` options.
+    """
+    as_text = f"to_json(struct({', '.join(results.columns)}))"
+    table, size = materialize_measuring(results, f"sum(octet_length({as_text}))")
+    session_limit = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    if not session_limit.startswith("-") and (size or 0) <= _BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), on, "left")
+    return lookup(rows, table, on, **salting)

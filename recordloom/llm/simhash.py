@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordloom.llm.batches import map_texts
-from recordloom.llm.carrying import DOC_ID, Carry, stow, unstow, whole_text
+from recordloom.llm.carrying import DOC_ID, Carry, attach, stow, unstow, whole_text
 from recordloom.llm.clusters import Forest
 from recordloom.operators.execution import materialize, materialize_measuring, parts_for
 from recordloom.operators.graph import connected_components
@@ -72,7 +72,7 @@ def group_near_duplicates(
         "vertex", "first.doc_id AS leader_id", "first.row AS leader_row"
     )
     return unstow(
-        lookup(rows, materialize(leaders), "vertex", spread_by="row"),
+        attach(rows, leaders, "vertex", spread_by="row"),
         F.lower(F.lpad(F.hex("vertex"), 16, "0")).alias("fingerprint"),
         F.coalesce("leader_id", "doc_id").alias("component_id"),
         (F.coalesce("leader_row", "row") == F.col("row")).alias("kept"),

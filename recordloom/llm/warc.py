@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from recordloom.llm.archive_files import header_text, parse_files, read_block
 from recordloom.llm.batches import limit_transfers
+from recordloom.llm.carrying import attach
 from recordloom.operators.execution import materialize
-from recordloom.operators.joins import lookup
 from recordloom.sources.filesystem import Folder
 
 # The header field that each column of a record stands for.
@@ -58,9 +58,9 @@ def mark_revisits(
     index = materialize(records.select(shared, original))
     summary = F.max("original").alias("original"), F.count("*").alias("copies")
     groups = index.groupBy("shared").agg(*summary)
-    originals = materialize(groups.where("copies > 1").drop("copies"))
+    originals = groups.where("copies > 1").drop("copies")
     keyed = records.select(*[name for name in records.columns if name in _COLUMNS], shared)
-    joined = lookup(keyed, originals, "shared", spread_by="record_id", sample_from=index)
+    joined = attach(keyed, originals, "shared", spread_by="record_id", sample_from=index)
 
     revisit = F.col("original.record_id") != F.col("record_id")
     changes = {
