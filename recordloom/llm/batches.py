@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_BYTES = 1 << 21
@@ -47,17 +48,20 @@ def map_texts(
     """Replace the column `text` by the declared `results`, computed batch by batch.
 
     `compute` gets the texts of a batch and returns one array per result, with a value per text.
+    Only the texts go to Python; the other columns wait in Spark.
     """
-    others = rows.drop("text").schema
-    schema = T.StructType([*others, *T.DataType.fromDDL(results)])
+    schema = T.DataType.fromDDL(results)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        batches = (pa.record_batch({"text": texts}) for texts in arrays)
         for batch in byte_balanced(batches, "text", batch_bytes):
-            columns = [*batch.drop_columns("text").columns, *compute(batch["text"])]
-            yield pa.record_batch(columns, names=schema.names)
+            yield pa.StructArray.from_arrays(compute(batch["text"]), schema.names)
 
+    # The mark keeps the optimiser from copying the call into every use of a result.
+    computed = F.arrow_udf(run, schema).asNondeterministic()("text").alias("computed")
     limit_transfers(rows.sparkSession)
-    return rows.mapInArrow(run, schema)
+    others = rows.drop("text").columns
+    return rows.select(*others, computed).select(*others, "computed.*")
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -7,14 +7,14 @@ level counts the text-only beliefs of its other rows and falls back on the level
 host inherits from its domain and an unknown domain from its suffix.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordloom.llm.batches import limit_transfers, rows_of
+from recordloom.llm.batches import map_texts, rows_of
 from recordloom.llm.carrying import DOC_ID, Carry, stow, unstow, whole_text
 from recordloom.llm.language_model import UNDETERMINED, TextModel, language_code
 from recordloom.operators.execution import materialize
@@ -121,14 +121,10 @@ def _with_text_beliefs(evidence: DataFrame, model: TextModel) -> DataFrame:
     """Replace the text by the `belief` in each language that it alone gives."""
     shipped = evidence.sparkSession.sparkContext.broadcast((model.languages, model.log_ratios))
 
-    @F.arrow_udf("array<double>")
-    def log_likelihoods(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield rows_of(TextModel(*shipped.value).log_likelihoods(texts))
+    def log_likelihoods(texts: pa.Array) -> list[pa.Array]:
+        return [rows_of(TextModel(*shipped.value).log_likelihoods(texts))]
 
-    limit_transfers(evidence.sparkSession)
-    # A generated column is computed once, however many filters come to depend on it.
-    scored = evidence.withColumn("scores", F.explode(F.array(log_likelihoods("text"))))
+    scored = map_texts(evidence, log_likelihoods, "scores array<double>")
     odds = F.transform("scores", lambda score: F.exp(score - F.col("best")))
     return scored.withColumn("best", F.array_max("scores")).select(
         *evidence.drop("text").columns,

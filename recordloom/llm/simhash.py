@@ -1,6 +1,6 @@
 """Near-duplicate texts by SimHash fingerprints, compared through a table of pivot distances.
 
-Each distinct fingerprint gets its Hamming distances to fixed reference fingerprints. By the
+Each distinct fingerprint gets its Hamming distances to fixed fingerprints, the pivots. By the
 triangle inequality two fingerprints are at least as far apart as any two of their coordinates, so
 a pair is discarded by its maximum coordinate difference, and only survivors are verified.
 
@@ -135,9 +135,9 @@ def routing_masks(total: int, max_distance: int) -> list[int]:
 
 
 def _pivot_distances(pivots: int) -> Column:
-    """One byte for each reference fingerprint."""
-    references = np.random.default_rng(HASH_SEED).integers(-(1 << 63), 1 << 63, pivots).tolist()
-    distances = [F.bit_count(F.col("vertex").bitwiseXOR(pivot)) for pivot in references]
+    """One byte for each pivot."""
+    fixed = np.random.default_rng(HASH_SEED).integers(-(1 << 63), 1 << 63, pivots).tolist()
+    distances = [F.bit_count(F.col("vertex").bitwiseXOR(pivot)) for pivot in fixed]
     return F.concat(*map(F.char, distances)).cast("binary")
 
 

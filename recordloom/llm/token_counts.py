@@ -18,7 +18,7 @@ def count_tokens(
     The count is the one that the tokenizer's library gives for the whole text, without added
     special tokens, truncation or padding. Rows are regrouped into Arrow batches of `batch_bytes`,
     texts are split at safe boundaries, and the distinct parts are batch-encoded, so a very long
-    text is never one call. Only lengths leave Python, and nothing is shuffled.
+    text takes many small calls. Only lengths leave Python, and nothing is shuffled.
 
     Null and empty texts count 0. Repeated rows are each counted; an empty table stays empty.
     """
