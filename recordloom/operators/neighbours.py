@@ -27,7 +27,7 @@ SCORE_DECIMALS = 9
 MAX_BROADCAST_VECTORS = 65_536
 TILE_SIZE = 16_384
 
-# In one round a vector is in a few cells, and a crowded cell is cut into runs of bounded size.
+# In one pass a vector is in a few cells, and a crowded cell is cut into runs of bounded size.
 _CELLS_PER_VECTOR = 8
 _CELL_SIZE = 20
 _RUN_SIZE = 48
@@ -78,8 +78,8 @@ def approximate_neighbours(
 
     Locality-sensitive filtering (Becker, Ducas, Gama and Laarhoven, 2016): a cell is a sum of a few
     random directions, every vector enters the cells it agrees with most, and only the vectors of
-    one cell are compared. Cells grow in number with the vectors, so a round scores a bounded
-    number of candidates per vector. Rounds with new directions follow until exact searches for a
+    one cell are compared. Cells grow in number with the vectors, so a pass scores a bounded
+    number of candidates per vector. Passes with new directions follow until exact searches for a
     small sample show that `recall` of the true neighbours are found. Equal vectors count once.
     """
     twins = ordered_list("id", "id").alias("twins")
@@ -89,7 +89,7 @@ def approximate_neighbours(
         .agg(F.min("id").alias("id"), twins)
     )
     # Each vector finds itself too, hence one match more than asked for.
-    matches = _search_in_rounds(distinct.select("id", "vector"), limit + 1, recall, seed)
+    matches = _search_in_passes(distinct.select("id", "vector"), limit + 1, recall, seed)
     copies = distinct.selectExpr("id AS neighbour_id", "twins")
     nearest_first = ordered_list(F.struct("neighbour_id", "score"), ["distance", "neighbour_id"])
     lists = (
@@ -108,7 +108,7 @@ def approximate_neighbours(
     )
 
 
-def _search_in_rounds(vectors: DataFrame, limit: int, recall: float, seed: int) -> DataFrame:
+def _search_in_passes(vectors: DataFrame, limit: int, recall: float, seed: int) -> DataFrame:
     if not 0 <= recall < 1:
         raise ValueError("recall must be below 1; `nearest` searches exactly")
     total, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
@@ -133,7 +133,7 @@ def _search_in_rounds(vectors: DataFrame, limit: int, recall: float, seed: int)
         missing = sorted((wanted - Counter(json.loads(reached))).elements())
         if rows == total * listed and len(missing) <= (1 - recall) * wanted.total():
             return best
-        # A tight crowd falls into the same cells in every round, unless it is seen from inside.
+        # A tight crowd falls into the same cells in every pass, unless it is seen from inside.
         trial = chance.choice(missing) if missing else None
         centre = units[trial] if bars.get(trial, 0) > _CROWDED_SCORE else 0.0
 
@@ -149,7 +149,7 @@ def _directions(full_cells: float, dimensions: int, chance: np.random.Generator)
 def _search_cells(
     vectors: DataFrame, total: int, centre: np.ndarray | float, directions: np.ndarray, limit: int
 ) -> DataFrame:
-    """One round. The range shuffle splits a crowded cell, keeping alike vectors together."""
+    """One pass. The range shuffle splits a crowded cell, keeping alike vectors together."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

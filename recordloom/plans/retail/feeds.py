@@ -130,8 +130,17 @@ def card_feed_load(spark: SparkSession, source: str, *, output: str | None = Non
 
 
 @job
-def card_profile_merge(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
-    """Merge cards with their fed segments and ranks into `card_profiles`, replacing older ones."""
+def card_profile_merge(
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    ranks_per_page: int | None = None,
+) -> DataFrame:
+    """Merge cards with their fed segments and ranks into `card_profiles`, replacing older ones.
+
+    With `ranks_per_page`, a card with more ranks than that continues in further rows.
+    """
     lines = feed_lines(spark, source)
     segment = F.struct("market_cd", "seg_id", "home_store_nbr", "tgt_geo_mkt_cd")
     segments = newest_records(valid_lines(lines, "market_segment"), "card_nbr").select(
@@ -146,10 +155,13 @@ def card_profile_merge(spark: SparkSession, source: str, *, output: str | None =
         child_key="card_nbr",
         item=F.struct("rank_type_cd", "sku_nbr", "sku_rank_nbr", "sku_rank_score"),
         order=FILE_ORDER,
+        page_size=ranks_per_page,
     ).withColumn("profile_version", F.lit("1.1"))
     store = Store(spark, output)
-    store.merge("card_profiles", profiles, ONE_PER_CARD)
-    return store.read("card_profiles")
+    if store.has("card_profiles"):
+        unmatched = store.read("card_profiles").join(cards, "card_nbr", "left_anti")
+        profiles = union_all([profiles, unmatched])
+    return store.replace("card_profiles", profiles)
 
 
 @job

@@ -9,6 +9,9 @@ A *source* says where the tables of a job live:
   store lacks from a second source. This is how jobs are chained.
 """
 
+from datetime import date
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -16,6 +19,8 @@ from recordloom.session import prepare
 from recordloom.sources.filesystem import glob_literal
 from recordloom.sources.store import Store
 
+Bound = int | date
+
 JDBC_CONNECTIONS_SETTING = "spark.recordloom.jdbc.connections"
 _CATALOG = "catalog:"
 _JDBC = "jdbc:"
@@ -54,16 +59,27 @@ def stream_table(
     return reader.schema(schema).parquet(f"{glob_literal(source)}/{{{name}.parquet}}")
 
 
+def range_conditions(column: str, low: Bound, high: Bound, parts: int) -> list[str]:
+    """SQL conditions for equal ranges. Every row meets exactly one, also a null or a new one."""
+    cuts = sorted({low + (high - low) * part // parts for part in range(1, parts)})
+    literals = [str(cut) if isinstance(cut, int) else f"'{cut}'" for cut in cuts]
+    if not literals:
+        return ["1 = 1"]
+    inner = [f"{column} > {start} AND {column} <= {end}" for start, end in pairwise(literals)]
+    return [f"{column} <= {literals[0]} OR {column} IS NULL", *inner, f"{column} > {literals[-1]}"]
+
+
 def _read_jdbc(spark: SparkSession, url: str, name: str) -> DataFrame:
-    """Read over several connections, split by ranges of the table's first integer column."""
+    """Read over several connections, split by the table's first integer, else time, else date."""
     options = {"preferTimestampNTZ": "true"}
     table = spark.read.jdbc(url, name, properties=options)
-    split = next((f.name for f in table.schema if isinstance(f.dataType, T.IntegralType)), None)
-    if split is None:
-        return table
-    bounds = f"(SELECT MIN({split}) AS low, MAX({split}) AS high FROM {name}) bounds"
-    low, high = spark.read.jdbc(url, bounds).first()
-    if low is None:
-        return table
-    connections = int(spark.conf.get(JDBC_CONNECTIONS_SETTING, "8"))
-    return spark.read.jdbc(url, name, split, low, high, connections, properties=options)
+    kinds = (T.IntegralType, T.TimestampNTZType | T.TimestampType, T.DateType)
+    usable = [f.name for kind in kinds for f in table.schema if isinstance(f.dataType, kind)]
+    for split in usable:
+        bounds = f"(SELECT MIN({split}) AS low, MAX({split}) AS high FROM {name}) bounds"
+        low, high = spark.read.jdbc(url, bounds, properties=options).first()
+        if low != high:
+            connections = int(spark.conf.get(JDBC_CONNECTIONS_SETTING, "8"))
+            ranges = range_conditions(split, low, high, connections)
+            return spark.read.jdbc(url, name, predicates=ranges, properties=options)
+    return table

@@ -22,7 +22,10 @@ TIME_SUFFIXES = ("date", "_at")
 
 
 class Assembly(NamedTuple):
-    """Where raw rows come from and how they nest. A row with a `child_key` is a child."""
+    """Where raw rows come from and how they nest. A row with a `child_key` is a child.
+
+    With `children_per_page`, a parent with more children than that continues in further rows.
+    """
 
     namespace: str
     parent_key: str
@@ -30,6 +33,7 @@ class Assembly(NamedTuple):
     children: str
     child_key: str
     child_fields: Sequence[str]
+    children_per_page: int | None = None
 
 
 CLAIMS = Assembly(
@@ -75,8 +79,10 @@ def assemble(store: Store, rows: DataFrame, plan: Assembly) -> None:
         child_key=key,
         item=F.struct(plan.child_key, *plan.child_fields),
         order=plan.child_key,
+        page_size=plan.children_per_page,
     )
-    built = store.merge("documents", documents, MergeRule([key]))
+    page = [key, "page_nbr"] if plan.children_per_page else [key]
+    built = store.merge("documents", documents, MergeRule(page)).select(key).distinct()
 
     waiting = rows.select(key, "seq")
     if store.has("raw_records"):

@@ -20,8 +20,10 @@ from recordloom.plans.members.parties import (
 )
 from recordloom.plans.members.profiles import member_profile_embed
 from recordloom.plans.policies.migration import product_template_shred, product_version_backfill
+from recordloom.plans.retail.feeds import card_profile_merge
 from recordloom.plans.wellness.activities import wellness_metric_table
 from recordloom.sources.store import Store
+from recordloom.streaming.assembly import CLAIMS, claim_cdc_assembly
 from tests.comparison import assert_same_rows
 from tests.tables import dicts, landed, roughened, sample_rows, tuples
 
@@ -60,7 +62,12 @@ def test_shredding_and_nesting_give_the_tables_back(spark, source, tmp_path):
 
 
 def test_pages_of_a_document_add_up_to_it(spark, tiny):
+    def assembled(spark, source, **paging):
+        return claim_cdc_assembly(spark, source, plan=CLAIMS._replace(**paging))
+
     cases = [
+        (assembled, "children_per_page", "claim_id", "claimlines"),
+        (card_profile_merge, "ranks_per_page", "card_nbr", "recommended_skus"),
         (claim_document_build, "lines_per_page", "claim_id", "claim_lines"),
         (member_profile_embed, "claims_per_page", "member_id", "claim_summaries"),
     ]

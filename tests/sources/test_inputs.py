@@ -5,7 +5,7 @@ import pytest
 from recordloom.session import CHECKPOINT_SETTING, scratch_folder
 from recordloom.sources.landing import landed_csv, landed_files, landed_lines
 from recordloom.sources.store import Store
-from recordloom.sources.tables import read_table, stream_table
+from recordloom.sources.tables import range_conditions, read_table, stream_table
 from recordloom.sources.templates import schema_from_paths
 from recordloom.sources.topics import kafka_options
 from tests.tables import landed, sample_rows, tuples
@@ -116,3 +116,13 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=cluster))
+
+
+@pytest.mark.parametrize("column", ["id", "birth_date", "modified_at"])
+def test_the_ranges_of_parallel_connections_hold_every_row_once(spark, tiny, column):
+    members = read_table(spark, tiny, "members")
+    values = sorted(row[column] for row in sample_rows("members") if row[column] is not None)
+    rows = members.select(column).union(members.selectExpr("NULL").limit(1))
+    conditions = range_conditions(column, values[1], values[-2], 4)
+    met = " + ".join(f"if({condition}, 1, 0)" for condition in conditions)
+    assert len(conditions) == 4 and tuples(rows.selectExpr(f"{met} AS met").distinct()) == [(1,)]
