@@ -1,7 +1,7 @@
 """Published tokenizer files, and encoding many texts with them a word at a time."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 from pathlib import Path
 from typing import TypeVar
@@ -16,18 +16,22 @@ from pyspark.sql import SparkSession
 from recordloom.llm.batches import lists_of, offsets_of, utf8_bytes
 
 Loaded = TypeVar("Loaded")
+BatchEncoder = Callable[[list[str]], list[list[int]]]
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 _WORDS_PER_STEP = 1 << 21
-_WORDS_PER_CALL = 1 << 11
+_WORDS_PER_CALL = 1 << 8
 _REMEMBERED_BYTES = 48 << 20
 
 # The white space beyond ASCII. The last two bytes of a character are enough to rule these out.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in _WIDE_SPACES]
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # Tokenizers whose tokens span words, or that mark the start of a text, encode this differently
 # once it is cut.
-_TRIAL_TEXT = "One of the 12 345 cases, isn't it?\n\nIn the end.\nYes  (é) 's\n x"
+_TRIAL_TEXT = "One of the 12 345 cases, isn't it?\n\nIn the end.\nYes!  (é) e.g. x.com 's\n x"
+# The bytes before which a text might be cut, from the most to the fewest.
+_CUT_CHOICES = (b" \t\r\n.,", b" \t\r\n", b" ", b"")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -64,19 +68,22 @@ def shared_encoder(spark: SparkSession, path: str) -> Callable[[], "WordEncoder"
 class WordEncoder:
     """Cuts texts where no token can span the cut, and batch-encodes each distinct word once.
 
-    A safe cut lies before a space or line feed that stands between two visible characters. Which
-    of the two a tokenizer allows is tried when it is loaded; if neither, texts are encoded whole.
-    The ids of recent words are remembered, up to a fixed amount of memory.
+    A safe cut lies before white space that follows a visible character, or before a full stop or
+    comma that follows an ASCII letter. Which of these a tokenizer and its `special` strings allow
+    is tried when it is loaded; if none, texts are encoded whole. The ids of recent words are
+    remembered, up to a fixed amount of memory.
     """
 
-    def __init__(self, encode_batch: Callable[[list[str]], list[list[int]]], adds_space: bool):
+    def __init__(self, encode_batch: BatchEncoder, adds_space: bool, special: Sequence[str] = ()):
         self._encode_batch = encode_batch
         self._adds_space = adds_space
         self._known = pa.array([], pa.large_string())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
-        [expected] = encode_batch([_TRIAL_TEXT])
-        for self._separators in (b" \n", b" ", b""):
-            words, _ = self.split(pa.array([_TRIAL_TEXT]))
+        trial = " ".join([_TRIAL_TEXT, *special, _TRIAL_TEXT])
+        [expected] = encode_batch([trial])
+        for choice in _CUT_CHOICES:
+            self._may_cut = np.isin(np.arange(256), list(choice))
+            words, _ = self.split(pa.array([trial]))
             if self._encode_new(words).flatten().to_pylist() == expected:
                 break
 
@@ -87,11 +94,13 @@ class WordEncoder:
         data, bounds = utf8_bytes(texts)
         starts = np.zeros(len(data) + 1, bool)
         starts[bounds] = True
-        cuts = np.flatnonzero(data[2:-1] <= 0x20) + 2
-        before = data[cuts - 1]
-        safe = (before > 0x20) & (data[cuts + 1] > 0x20) & ~starts[cuts + 1]
-        safe &= np.isin(data[cuts], list(self._separators))
-        safe &= ~np.isin(data[cuts - 2].astype(np.uint16) << 8 | before, _SPACE_ENDINGS)
+        cuts = np.flatnonzero(data[2:-1] < ord("0")) + 2
+        before, byte = data[cuts - 1], data[cuts]
+        ending = data[cuts - 2].astype(np.uint16) << 8 | before
+        after_visible = (before > 0x20) & ~np.isin(ending, _SPACE_ENDINGS)
+        safe = self._may_cut[byte] & np.where(byte > 0x20, _IS_LETTER[before], after_visible)
+        if self._adds_space:
+            safe &= (data[cuts + 1] > 0x20) & ~starts[cuts + 1]
         starts[cuts[safe]] = True
         edges = np.flatnonzero(starts)
         buffers = pa.py_buffer(edges), pa.py_buffer(data)
@@ -145,7 +154,8 @@ def _tokenizers_encoder(content: bytes) -> WordEncoder:
     def encode_batch(texts: list[str]) -> list[list[int]]:
         return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return WordEncoder(encode_batch, adds_space=False)
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return WordEncoder(encode_batch, adds_space=False, special=special)
 
 
 def _sentencepiece_encoder(content: bytes) -> WordEncoder:
