@@ -59,14 +59,18 @@ GIVEN_NAMES = {
 }
 # Forms of address that announce a name.
 TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra"
+# Small words that may stand before a surname.
+PARTICLES = "da de del der di la le van von"
 
 ALL_GIVEN_NAMES = " ".join(GIVEN_NAMES.values()).split()
 _GIVEN = f"(?:{'|'.join(ALL_GIVEN_NAMES)}) "
 _WORD_START, _WORD_END = r"(?=\p{Lu})(?<![\p{L}\d])", r"(?![\p{L}\d])"
 _SURNAME = rf"(?:Ma?c|O')?\p{{Lu}}\p{{Ll}}{{1,40}}{_WORD_END}"
+_TITLE = rf"(?:{TITLES.replace(' ', '|')})\.? "
+_FAMILY = rf"(?:(?:\p{{Lu}}\.|{PARTICLES.replace(' ', '|')}) ){{0,3}}{_SURNAME}(?:-{_SURNAME})?"
 _PERSON = (
-    rf"{_WORD_START}(?:(?:{TITLES.replace(' ', '|')})\.? |(?={_GIVEN}{_SURNAME})){{1,3}}"
-    rf"((?:{_GIVEN}){{0,2}}{_SURNAME}(?:-{_SURNAME})?)"
+    rf"{_WORD_START}(?:(?:{_TITLE}){{1,3}}+|(?={_GIVEN}{_FAMILY}))"
+    rf"((?:{_SURNAME} ){{0,2}}{_FAMILY})"
 )
 _ANY_SHAPE = "|".join(f"(?:{shape.cue})(?:{shape.value})" for shape in SHAPES)
 _STRUCTURED = f"(?<![A-Za-z0-9])(?:{_ANY_SHAPE})(?![A-Za-z0-9])"
@@ -82,11 +86,12 @@ def mention_pattern(text: Column) -> Column:
     """A pattern for all mentions in this text.
 
     A person is recognised by a title or a known given name before a capitalised word. Each word of
-    that name then counts wherever it stands in the text, also alone or in capitals.
+    that name then counts wherever it stands in the text, also alone or in capitals. Initials stay.
     """
     people = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 1), " ")
-    words = F.array_distinct(F.split(F.concat_ws(" ", people, F.upper(people)), "[ -]"))
-    names = F.concat(F.lit(f"|{_WORD_START}(?:"), F.array_join(words, "|"), F.lit(f"){_WORD_END}"))
+    words = F.array_join(F.array_distinct(F.regexp_extract_all(people, F.lit(_SURNAME), 0)), "|")
+    spellings = F.concat_ws("|", words, F.upper(words))
+    names = F.concat(F.lit(f"|{_WORD_START}(?:"), spellings, F.lit(f"){_WORD_END}"))
     return F.concat_ws("", F.lit(_STRUCTURED), F.when(people != "", names))
 
 
