@@ -1,5 +1,7 @@
 """The headerless feed files with SKU ranks and market segments, and what they do to cards."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,11 +10,11 @@ from recordloom.functions import parsing
 from recordloom.functions.arrays import length_of, or_empty
 from recordloom.functions.columns import floor_to, or_zero
 from recordloom.functions.times import Moment, at
-from recordloom.operators.execution import materialize, parts_for, union_all
+from recordloom.operators.execution import materialize, materialize_measuring, union_all
 from recordloom.operators.joins import lookup
 from recordloom.operators.merging import MergeRule
 from recordloom.operators.nesting import embed_many
-from recordloom.operators.ordering import consecutive_parts
+from recordloom.operators.ordering import with_running_sums
 from recordloom.operators.ranking import first_per_key
 from recordloom.plans.periods import NOW
 from recordloom.sources.landing import FILE_ORDER, delimited_records, landed_lines, newest_records
@@ -109,6 +111,17 @@ def apply_feeds(cards: DataFrame, lines: DataFrame, now: Moment) -> DataFrame:
     return offered.withColumns(changes).select(*cards.columns)
 
 
+def file_steps(lines: DataFrame, lines_per_step: int) -> Iterator[DataFrame]:
+    """Whole files in order, about so many lines at a time, each step from its own folder."""
+    sizes = materialize(lines.groupBy("file_path").count())
+    totals = with_running_sums(sizes, [], "file_path", up_to={"total": "count"})
+    steps = totals.selectExpr("file_path", f"(total - count) DIV {lines_per_step:d} AS step")
+    steps, last = materialize_measuring(steps, "coalesce(max(step), -1)")
+    staged = materialize(lookup(lines, steps, "file_path", spread_by="line_nbr"), "step")
+    parts = (staged.where(F.col("step") == step).drop("step") for step in range(last + 1))
+    return (part for part in parts if not part.isEmpty())
+
+
 @job
 def card_feed_load(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Load the feed files into `sku_rank` and `market_segment`, bad lines into `quarantine`."""
@@ -186,10 +199,7 @@ def card_file_update(
     stamps = {"ranks_added": F.lit(0), "updated_at": F.lit(None).cast("timestamp_ntz")}
     cards = read_table(spark, source, "cards").withColumns(stamps)
 
-    steps = [waiting]
-    if lines_per_step:
-        steps = consecutive_parts(waiting, "file_path", parts_for(waiting.count(), lines_per_step))
-    for step in steps:
+    for step in file_steps(waiting, lines_per_step) if lines_per_step else [waiting]:
         lines = materialize(delimited_records(step, LAYOUTS))
         progress = lines.where("line_nbr = 1").select("file_path", at(now).alias("applied_at"))
         with store.transaction():

@@ -114,7 +114,7 @@ def telemetry_day_buckets(
 @job
 def telemetry_moving_average(spark: SparkSession, source: str, *, minutes: float = 99) -> DataFrame:
     """Smooth each device's air temperature with its mean over the preceding minutes."""
-    series = measure_series(device_readings(spark, source), "air_temp")
+    series = materialize(measure_series(device_readings(spark, source), "air_temp"))
     span = timedelta(minutes=minutes)
     smoothed = trailing_average(
         series, "device_id", "ts", "value", span, row_id="reading_id", name="avg_temp"
