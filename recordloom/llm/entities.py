@@ -77,7 +77,7 @@ _STRUCTURED = f"(?<![A-Za-z0-9])(?:{_ANY_SHAPE})(?![A-Za-z0-9])"
 
 
 def has_entities(text: Column) -> Column:
-    """Whether a text mentions any entity. False for null."""
+    """Whether a text holds anything shaped like an entity. False for null."""
     found = (text.rlike(_HINT) & text.rlike(_STRUCTURED)) | text.rlike(_PERSON)
     return F.coalesce(found, F.lit(False))
 
@@ -96,7 +96,10 @@ def mention_pattern(text: Column) -> Column:
 
 
 def parsed_mention(mention: Column) -> Column:
-    """The `kind` of a mention, and its `cue`: the leading part that identifies nobody."""
+    """The `kind` of a mention, and its `cue`: the leading part that identifies nobody.
+
+    The kind is null for a number that has the shape of a card but not its check digit.
+    """
 
     def parsed(kind: Column, cue: Column) -> Column:
         return F.struct(kind.alias("kind"), cue.alias("cue"))
@@ -105,11 +108,20 @@ def parsed_mention(mention: Column) -> Column:
     for shape in SHAPES:
         whole = rf"\A({shape.cue})(?:{shape.value})\z"
         cue = F.regexp_extract(mention, whole, 1)
-        choices.append(F.when(mention.rlike(whole), parsed(F.lit(shape.kind), cue)))
+        is_genuine = luhn_remainder(mention) == 0 if shape.kind == "card" else F.lit(True)
+        choices.append(F.when(mention.rlike(whole), parsed(F.when(is_genuine, shape.kind), cue)))
     given = F.lower(mention).isin([name.lower() for name in ALL_GIVEN_NAMES])
     return F.coalesce(*choices, parsed(F.when(given, "given_name").otherwise("surname"), F.lit("")))
 
 
+def luhn_remainder(number: Column) -> Column:
+    """0 if the last digit of a card number is the right check digit."""
+    digits = F.regexp_extract_all(F.reverse(number), F.lit(r"\d"), 0).cast("array<int>")
+    doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
+    terms = F.transform(digits, lambda d, at: F.when(at % 2 == 1, F.get(doubled, d)).otherwise(d))
+    return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10
+
+
 def canonical(kind: Column, value: Column) -> Column:
     """The same for all spellings of an entity: no layout in numbers, no case except in secrets."""
     return (

@@ -6,7 +6,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recordloom.llm.entities import GIVEN_NAMES, NUMBERED_KINDS
+from recordloom.llm.entities import GIVEN_NAMES, NUMBERED_KINDS, luhn_remainder
 
 # After this many collisions a format is taken to be full, and each further attempt lengthens it.
 ATTEMPTS_IN_FORMAT = 8
@@ -64,7 +64,7 @@ def draw_surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Colu
     stem = F.left(grown, F.length(grown) - F.length(ending))
     return (
         F.when(kind == "email", _address(grown, seed, seed_of(F.substring_index(entity, "@", -1))))
-        .when(kind == "card", _with_luhn_remainder(number, _luhn_sum(entity)))
+        .when(kind == "card", _valid_card(number))
         .when(kind == "iban", _account(entity, seed, growth))
         .when(kind.isin("phone", "national_id"), number)
         .when(kind == "ipv4", _dotted_quad(seed, growth))
@@ -127,17 +127,9 @@ def _dotted_quad(seed: Column, growth: int) -> Column:
     return F.concat_ws(".", *octets)
 
 
-def _luhn_sum(number: Column) -> Column:
-    digits = F.split(F.reverse(number), "").cast("array<int>")
-    doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
-    terms = F.transform(digits, lambda d, at: F.when(at % 2 == 1, F.get(doubled, d)).otherwise(d))
-    return F.aggregate(terms, F.lit(0), lambda total, term: total + term)
-
-
-def _with_luhn_remainder(number: Column, target: Column) -> Column:
-    """Choose the last digit so that a valid card number stays valid, and an invalid one invalid."""
+def _valid_card(number: Column) -> Column:
     body = F.left(number, F.length(number) - 1)
-    last = F.pmod(target - _luhn_sum(F.concat(body, F.lit("0"))), F.lit(10))
+    last = F.pmod(-luhn_remainder(F.concat(body, F.lit("0"))), F.lit(10))
     return F.concat(body, last.cast("string"))
 
 

@@ -48,18 +48,20 @@ def replace_entities(docs: DataFrame, key: str, *, carry: Carry = DOC_ID) -> Dat
         )
     )
     mentions = materialize(_mentions(cut))
-    vault = assign_surrogates(mentions.select(_ENTITY).distinct(), key)
+    vault = assign_surrogates(mentions.select(_ENTITY).dropna().distinct(), key)
     replaced = lookup(mentions, vault, _ENTITY, spread_by=["row", "place"])
 
-    surrogate = spelled_like(F.col("kind"), F.col("surrogate"), F.col("value")).alias("surrogate")
+    spelled = spelled_like(F.col("kind"), F.col("surrogate"), F.col("value"))
+    surrogate = F.coalesce(spelled, "value").alias("surrogate")
     changes = F.sort_array(F.collect_list(F.struct("place", "kind", "cue", surrogate)))
     pieces = F.zip_with(
         "gaps", "changes", lambda gap, new: F.concat_ws("", gap, new["cue"], new["surrogate"])
     )
+    genuine = F.filter("changes", lambda new: new["kind"].isNotNull())
     rewritten = cut.join(replaced.groupBy("row").agg(changes.alias("changes")), "row").select(
         "carried",
         F.array_join(pieces, "").alias("text"),
-        F.transform("changes", lambda new: new.dropFields("place", "cue")).alias("replacements"),
+        F.transform(genuine, lambda new: new.dropFields("place", "cue")).alias("replacements"),
     )
     untouched = texts.where(~affected).withColumn("replacements", F.array().cast(_REPLACEMENTS))
     return unstow(untouched.unionByName(rewritten), "text", "replacements")
