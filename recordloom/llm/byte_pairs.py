@@ -32,21 +32,31 @@ _SLIDING_WIDTH = 256
 
 
 def encode_texts(
-    docs: DataFrame, ranks_path: str, *, carry: Carry = DOC_ID, leaf_size: int = LEAF_SIZE
+    docs: DataFrame,
+    ranks_path: str,
+    *,
+    carry: Carry = DOC_ID,
+    leaf_size: int = LEAF_SIZE,
+    round_trip: bool = False,
 ) -> DataFrame:
     """The token `ids` of every `text` under a `.tiktoken` rank file, without special tokens.
 
     Texts are halved, wherever the middle falls, down to `leaf_size` characters. The ids do not
     depend on that size, and a very long text or word takes near-linear time. Null and empty texts
     have no ids. Repeated rows are each encoded; an empty table stays empty. Nothing is shuffled.
+
+    `round_trip` adds the column that `decode_ids` would, without sending the ids to Python again.
     """
     loaded = shared_file(docs.sparkSession, ranks_path, lambda ranks: TreeCodec(ranks, leaf_size))
 
     def encode(texts: pa.Array) -> list[pa.Array]:
         ids = [np.array(loaded().encode(text), np.int32) for text in texts.to_pylist()]
-        return [pa.array(ids, pa.list_(pa.int32()))]
+        decoded = [pa.array(map(loaded().decode, ids), pa.binary())] if round_trip else []
+        return [pa.array(ids, pa.list_(pa.int32())), *decoded]
 
-    return unstow(map_texts(stow(docs, carry, whole_text()), encode, "ids array<int>"), "ids")
+    results = "ids array<int>, decoded binary" if round_trip else "ids array<int>"
+    encoded = map_texts(stow(docs, carry, whole_text()), encode, results)
+    return unstow(encoded, *encoded.drop("carried").columns)
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str, *, leaf_size: int = LEAF_SIZE) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordloom.llm.byte_pairs import decode_ids, encode_texts
+from recordloom.llm.byte_pairs import encode_texts
 from recordloom.llm.embedding_duplicates import link_similar_vectors
 from recordloom.llm.language import identify_languages, page_evidence
 from recordloom.llm.language_model import train_text_model
@@ -55,7 +55,7 @@ def byte_pair_round_trip(
 ) -> DataFrame:
     """Encode and decode every document; gives its token count and digests of ids and bytes."""
     ranks = vocabulary_path(BYTE_RANKS, tokenizer_dir)
-    decoded = decode_ids(encode_texts(read_table(spark, source, "documents"), ranks), ranks)
+    decoded = encode_texts(read_table(spark, source, "documents"), ranks, round_trip=True)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
