@@ -68,7 +68,7 @@ def link_similar_vectors(
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, quantiser, threshold)
 
-    entries = materialize(_entries(materialize(_indexed(nodes, quantiser)), threshold, tile_rows))
+    entries = _entries(materialize(_indexed(nodes, quantiser)), threshold, tile_rows)
     sizes = materialize(_list_sizes(entries, tile_rows))
     sized = lookup(entries, sizes, _LIST, spread_by="node", how="inner")
     by_tile = _tiles(sized).groupBy(*_LIST, "member_slice", "query_slice")
@@ -135,22 +135,26 @@ def _entries(index: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     entries = index.selectExpr(
         "*", "explode(filter(probes, list -> list >= probes[0])) AS list"
     ).selectExpr("* EXCEPT (probes)", "list = probes[0] AS at_home")
-    counts = entries.groupBy(_LIST).count().where(F.col("count") > tile_rows)
+    members = entries.where("at_home")
+    counts = members.groupBy(_LIST).count().where(F.col("count") > tile_rows)
     crowded, any_crowded = materialize_measuring(counts.select(_LIST), "count(*) > 0")
     if not any_crowded:
         return entries.withColumn("in_core", F.lit(False))
     means = materialize(
-        lookup(entries.where("at_home"), crowded, _LIST, spread_by="node", how="left_semi")
+        lookup(members, crowded, _LIST, spread_by="node", how="left_semi")
         .select(*_LIST, F.posexplode("vector").alias("axis", "element"))
         .groupBy(*_LIST, "axis")
         .agg(F.avg("element").alias("element"))
         .groupBy(_LIST)
         .agg(ordered_list("element", "axis").alias("mean"))
     )
-    cosine = F.when(F.isnotnull("mean"), 2 * similarity("mean", "vector") - 1)
+    cosine = 2 * similarity("mean", "vector") - 1
     in_core = holds(cosine.between(math.sqrt((1 + threshold) / 2) + _SLACK, 1 + _SLACK))
-    centred = lookup(entries, means, _LIST, spread_by="node")
-    return centred.withColumn("in_core", in_core).drop("mean")
+    calm, busy = (
+        lookup(entries, means, _LIST, spread_by="node", how=how) for how in ("left_anti", "inner")
+    )
+    cored = materialize(busy.withColumn("in_core", in_core).drop("mean"))
+    return calm.withColumn("in_core", F.lit(False)).union(cored)
 
 
 def _list_sizes(entries: DataFrame, tile_rows: int) -> DataFrame:

@@ -59,7 +59,7 @@ def test_a_large_group_is_counted_exactly_across_tiles(unbroadcast, tightness):
     crowd = turned(unit_vectors(others[[0] * 100]), tightness, chance)
     points = np.vstack([others, crowd, crowd[:10]])
     rows = vectors(unbroadcast, list(enumerate(points.tolist())))
-    found = link_similar_vectors(rows, recall=1.0, list_size=20, tile_rows=40)
+    found = link_similar_vectors(rows, recall=1.0, list_size=20, tile_rows=25)
 
     links = true_links(points)
     least = {
