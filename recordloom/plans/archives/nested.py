@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from recordloom.catalog import job
 from recordloom.functions import parsing, xml
+from recordloom.functions.arrays import sorted_set
 from recordloom.operators.execution import materialize
 from recordloom.operators.joins import lookup
 from recordloom.plans.archives.records import RECORD_KEY, valid_records
@@ -43,20 +44,14 @@ def listed_elements(records: DataFrame) -> DataFrame:
 
 
 def infer_shape(elements: DataFrame) -> DataFrame:
-    """Per `tags`: whether the element ever `repeats`, and a map of the `types` of its fields.
-
-    A field of mixed types is a string, and so is one with a number too long for a bigint.
-    """
-    kind = xml.value_type("name", "value")
-    too_long = (kind == "integer") & F.col("value").try_cast("bigint").isNull()
+    """Per `tags`: whether the element ever `repeats`, and a map of the `types` seen per field."""
     repeats = ((F.col("path") != "") & ~F.col("path").endswith("[1]")).alias("repeats")
-    field_type = F.expr("if(min(type) = max(type), min(type), 'string') AS type")
+    field_types = sorted_set(_type_of(F.col("name"), F.col("value"))).alias("type")
     types = F.expr("map_from_entries(collect_list(nvl2(name, struct(name, type), NULL))) AS types")
     return (
         elements.select("tags", repeats, F.inline_outer("fields"))
-        .withColumn("type", F.when(too_long, "string").otherwise(kind))
         .groupBy("tags", "name")
-        .agg(F.max("repeats").alias("repeats"), field_type)
+        .agg(F.max("repeats").alias("repeats"), field_types)
         .groupBy("tags")
         .agg(F.max("repeats").alias("repeats"), types)
     )
@@ -88,7 +83,8 @@ def nest_elements(elements: DataFrame, shape: DataFrame) -> DataFrame:
     ]
     text = F.array_join(F.sort_array(F.flatten(F.collect_list(F.array(*parts))))["text"], "")
     document = F.try_parse_json(F.replace(text, F.lit(f"]{_CONTINUES}"), F.lit(",")))
-    shaped = lookup(elements, shape, "tags", spread_by=[*RECORD_KEY, "path"], how="inner")
+    arrays = shape.select("tags", "repeats")
+    shaped = lookup(elements, arrays, "tags", spread_by=[*RECORD_KEY, "path"], how="inner")
     return shaped.groupBy(*RECORD_KEY).agg(document.alias("document"))
 
 
@@ -100,7 +96,8 @@ def xml_nested_documents(
 
     A document is stored as a variant, with times in UTC, and returned as JSON text. With a
     `schema` such as `struct<Claim: struct<at: timestamp_ntz>>`, it is such a struct in both places.
-    The inferred shape is written as `archive_shape`.
+    Each value is typed by itself, so one odd record changes no other's types. The inferred shape is
+    written as `archive_shape`.
     """
     elements = materialize(listed_elements(valid_records(spark, source)))
     store = Store(spark, output)
@@ -115,8 +112,13 @@ def _quoted(text: Column) -> Column:
     return F.regexp_replace(F.to_json(F.array(text)), r"\A\[|\]\z", "")
 
 
+def _type_of(name: Column, value: Column) -> Column:
+    kind = xml.value_type(name, value)
+    return F.when((kind == "integer") & value.try_cast("bigint").isNull(), "string").otherwise(kind)
+
+
 def _member(field: Column) -> Column:
-    kind, value = F.try_element_at("types", field["name"]), field["value"]
+    kind, value = _type_of(field["name"], field["value"]), field["value"]
     written = (
         F.when(kind == "boolean", F.lower(value))
         .when(kind == "integer", value.try_cast("bigint").cast("string"))

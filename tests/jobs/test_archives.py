@@ -126,12 +126,14 @@ def test_documents_take_the_shape_of_all_records(spark, archives, output):
         ],
     }
     assert [entity["id"] for entity in full["referenced-entity"]] == ["o1", "o1", "t9"]
-    assert full["schema_version"] == "08"
+    assert full["schema_version"] == 8
     assert bare == {"_ns": "urn:ar", "schema_version": "9" * 20, "Other": {"_ns": None}}
     store = Store(spark, output)
     assert dict(store.read("archive_documents").dtypes)["document"] == "variant"
     repeating = store.read("archive_shape").where("repeats")
     assert tuples(repeating, "tags") == [("Claim/Note",), ("referenced-entity",)]
+    root = store.read("archive_shape").where("tags = ''")
+    assert tuples(root, "types.schema_version") == [(["integer", "string"],)]
 
 
 def test_documents_can_be_read_with_a_schema(spark, archives):
