@@ -8,20 +8,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from recordloom.functions.arrays import ordered_list
 from recordloom.functions.columns import holds
 from recordloom.functions.vectors import similarity
 from recordloom.llm.batches import limit_transfers, matrix_of, rows_of
 from recordloom.llm.clusters import Forest
-from recordloom.llm.quantisation import Quantiser, train_quantiser, unit_vectors
+from recordloom.llm.quantisation import Quantiser, byte_sketches, train_quantiser, unit_vectors
 from recordloom.operators.execution import materialize, materialize_measuring, parts_for, union_all
 from recordloom.operators.graph import connected_components
 from recordloom.operators.joins import lookup
 
-_INDEX_COLUMNS = "probes array<long>, codes array<tinyint>, error float"
+_INDEX_SCHEMA = (
+    "node long, copies long, width int, probes array<long>, "
+    "codes array<tinyint>, error float, sketch array<tinyint>, blur float"
+)
 _LIST = ["width", "list"]
+_TILE = [*_LIST, "member_slice", "query_slice"]
+_SEAT = [*_TILE, "node", "is_member", "at_home"]
 # Covers the rounding of single-precision table lookups.
 _SLACK = 1e-4
 
@@ -42,14 +46,18 @@ def link_similar_vectors(
 
     The index is fitted on at most `training_rows` vectors and holds all of them, in lists of about
     `list_size`. Each vector probes enough lists to reach a share `recall` of partners right at the
-    threshold, and more of closer ones. Table lookups lose no pair, because each code's own error
-    is allowed for. Long lists are split into tiles of `tile_rows` by `tile_rows`, which return
-    counts and a spanning forest instead of pairs. Exact copies are merged first, and the links
-    inside a tight crowd of near copies are counted without comparing its pairs.
+    threshold, and more of closer ones. A list's members travel as codes and its queries as one
+    byte per axis. Table lookups lose no pair, because the errors of both are allowed for, and only
+    vectors that they leave with a candidate are fetched whole for the exact rerank.
+
+    Long lists are split into tiles of `tile_rows` by `tile_rows`, which return counts and a
+    spanning forest instead of pairs. Exact copies are merged first, and the links inside a tight
+    crowd of near copies are counted without comparing its pairs.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing,
     and vectors of different lengths do not link. Repeated rows link with each other and are all
-    returned. A row with a null id is never kept. An empty table stays empty.
+    returned. A row with a null id is never kept. Other columns are ignored, whatever their names,
+    and an empty table stays empty.
     """
     if not (0 < threshold <= 1 and 0 < recall <= 1):
         raise ValueError("threshold and recall must be above 0 and at most 1")
@@ -65,14 +73,20 @@ def link_similar_vectors(
     sample, total = _training_sample(nodes, training_rows)
     quantiser = train_quantiser(sample, parts_for(total, list_size), threshold, recall)
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, quantiser, threshold)
+    def screen(tile: pa.Table) -> pa.Table:
+        return _shortlist(tile, quantiser, threshold).select(_SEAT)
+
+    def rerank(tile: pa.Table) -> pa.Table:
+        return _exact_links(tile, threshold)
 
     entries = _entries(materialize(_indexed(nodes, quantiser)), threshold, tile_rows)
     sizes = materialize(_list_sizes(entries, tile_rows))
     sized = lookup(entries, sizes, _LIST, spread_by="node", how="inner")
-    by_tile = _tiles(sized).groupBy(*_LIST, "member_slice", "query_slice")
-    compared = by_tile.applyInArrow(compare, "node long, links long, root long")
+    tiles = _tiles(sized)
+    seats = materialize(tiles.groupBy(_TILE).applyInArrow(screen, tiles.select(_SEAT).schema))
+    whole = nodes.select("node", "copies", "vector")
+    fetched = lookup(seats, whole, "node", spread_by=_TILE, how="inner")
+    compared = fetched.groupBy(_TILE).applyInArrow(rerank, "node long, links long, root long")
     found = materialize(compared.union(_core_links(sized)))
 
     ids = rows.select("vec_id", "digest")
@@ -107,22 +121,33 @@ def _training_sample(nodes: DataFrame, size: int) -> tuple[np.ndarray, int]:
 
 
 def _indexed(nodes: DataFrame, quantiser: Quantiser) -> DataFrame:
-    """Add the lists that a vector `probes`, its residual's `codes` and their `error`."""
-    inputs = nodes.select("node", "copies", "width", "vector")
-    schema = T.StructType([*inputs.schema, *T.DataType.fromDDL(_INDEX_COLUMNS)])
+    """Replace each vector by the lists that it `probes`, and by its two short forms.
+
+    As a member it is its residual's `codes`, off by `error`; as a query a `sketch`, off by `blur`.
+    """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for width in batch["width"].unique():
                 rows = batch.filter(pc.equal(batch["width"], width))
-                points = quantiser.project(unit_vectors(matrix_of(rows["vector"])))
+                units = unit_vectors(matrix_of(rows["vector"]))
+                points = quantiser.project(units)
                 probes = quantiser.nearest_lists(points)
                 codes, errors = quantiser.encode(quantiser.residuals(points, probes[:, 0]))
-                added = [rows_of(probes), rows_of(codes.view(np.int8)), errors]
-                yield pa.record_batch([*rows.columns, *added], names=schema.names)
+                sketches, blurs = byte_sketches(units)
+                yield pa.record_batch(
+                    {
+                        **{name: rows[name] for name in ("node", "copies", "width")},
+                        "probes": rows_of(probes),
+                        "codes": rows_of(codes.view(np.int8)),
+                        "error": errors,
+                        "sketch": rows_of(sketches),
+                        "blur": blurs,
+                    }
+                )
 
     limit_transfers(nodes.sparkSession)
-    return inputs.mapInArrow(index, schema)
+    return nodes.select("node", "copies", "width", "vector").mapInArrow(index, _INDEX_SCHEMA)
 
 
 def _entries(index: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
@@ -142,14 +167,15 @@ def _entries(index: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
         return entries.withColumn("in_core", F.lit(False))
     means = materialize(
         lookup(members, crowded, _LIST, spread_by="node", how="left_semi")
-        .select(*_LIST, F.posexplode("vector").alias("axis", "element"))
+        .select(*_LIST, F.posexplode("sketch").alias("axis", "element"))
         .groupBy(*_LIST, "axis")
         .agg(F.avg("element").alias("element"))
         .groupBy(_LIST)
         .agg(ordered_list("element", "axis").alias("mean"))
     )
-    cosine = 2 * similarity("mean", "vector") - 1
-    in_core = holds(cosine.between(math.sqrt((1 + threshold) / 2) + _SLACK, 1 + _SLACK))
+    cosine = 2 * similarity("mean", "sketch") - 1
+    farthest = F.sqrt(F.abs(2 - 2 * cosine)) + F.col("blur") + _SLACK
+    in_core = holds(farthest <= _chord(math.sqrt((1 + threshold) / 2)))
     calm, busy = (
         lookup(entries, means, _LIST, spread_by="node", how=how) for how in ("left_anti", "inner")
     )
@@ -187,48 +213,57 @@ def _tiles(sized: DataFrame) -> DataFrame:
     def copies_as(rows: DataFrame, own: str, other: str) -> DataFrame:
         first, choices = f"if(in_core, {own}.outer, 0)", f"if(in_core, {own}.all, {own}.outer)"
         return rows.where(f"NOT in_core OR {other}.outer > 0").selectExpr(
-            "* EXCEPT (in_core, member, query, core)",
+            "* EXCEPT (copies, in_core, member, query, core)",
             f"{own == 'member'} AS is_member",
             f"{first} + pmod(xxhash64(node), {choices} - {first}) AS {own}_slice",
             f"explode(sequence(0, if(in_core, {other}.outer, {other}.all) - 1)) AS {other}_slice",
         )
 
-    members = copies_as(sized.where("at_home"), "member", "query")
-    return union_all([members, copies_as(sized, "query", "member")])
+    members = copies_as(sized.where("at_home").drop("sketch", "blur"), "member", "query")
+    return union_all([members, copies_as(sized.drop("codes", "error"), "query", "member")])
+
+
+def _chord(cosine: float) -> float:
+    """The distance between two unit vectors with that cosine."""
+    return math.sqrt(2 - 2 * cosine)
 
 
-def _compare_tile(tile: pa.Table, quantiser: Quantiser, threshold: float) -> pa.Table:
+def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table, np.ndarray]:
+    """A tile's members and queries, and which pairs count: two that are at home meet only once."""
+    members, queries = tile.filter(tile["is_member"]), tile.filter(pc.invert(tile["is_member"]))
+    rising = members["node"].to_numpy()[:, None] < queries["node"].to_numpy()
+    return members, queries, rising | ~queries["at_home"].to_numpy()
+
+
+def _shortlist(tile: pa.Table, quantiser: Quantiser, threshold: float) -> pa.Table:
+    """The rows of a tile that table lookups leave with at least one possible partner."""
+    members, queries, pairs = _sides(tile)
+    if not pairs.any():
+        return tile[:0]
+    points = quantiser.project(unit_vectors(matrix_of(queries["sketch"])))
+    residuals = quantiser.residuals(points, tile["list"].to_numpy()[:1])
+    codes = matrix_of(members["codes"]).view(np.uint8)
+    reach = _chord(threshold) + members["error"].to_numpy()[:, None] + queries["blur"].to_numpy()
+    near = pairs & (quantiser.asymmetric_distances(residuals, codes) <= np.square(reach) + _SLACK)
+    return pa.concat_tables([members.filter(near.any(1)), queries.filter(near.any(0))])
+
+
+def _exact_links(tile: pa.Table, threshold: float) -> pa.Table:
     """For each linked node of a tile: how many rows it links to, and the least node it reaches."""
-    nodes, places = np.unique(tile["node"].to_numpy(), return_inverse=True)
-    members, queries = _linked_rows(tile, places, quantiser, threshold)
-    copies, links = tile["copies"].to_numpy(), np.zeros(len(nodes), np.int64)
-    np.add.at(links, places[members], copies[queries])
-    np.add.at(links, places[queries], copies[members])
+    members, queries, pairs = _sides(tile)
+    left, right = (unit_vectors(matrix_of(side["vector"])) for side in (members, queries))
+    member, query = np.nonzero(pairs & (left @ right.T >= threshold))
+    both, query = pa.concat_tables([members, queries]), len(members) + query
+
+    nodes, places = np.unique(both["node"].to_numpy(), return_inverse=True)
+    copies, links = both["copies"].to_numpy(), np.zeros(len(nodes), np.int64)
+    np.add.at(links, places[member], copies[query])
+    np.add.at(links, places[query], copies[member])
     forest = Forest(len(nodes))
-    forest.join(places[members], places[queries])
+    forest.join(places[member], places[query])
     return pa.table({"node": nodes, "links": links, "root": forest.least(nodes)}).filter(links > 0)
 
 
-def _linked_rows(
-    tile: pa.Table, order: np.ndarray, quantiser: Quantiser, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers of the member and of the query of every link in a tile."""
-    is_member = tile["is_member"].to_numpy()
-    members, queries = np.flatnonzero(is_member), np.flatnonzero(~is_member)
-    units = unit_vectors(matrix_of(tile["vector"]))
-
-    residuals = quantiser.residuals(quantiser.project(units[queries]), tile["list"].to_numpy()[:1])
-    codes = matrix_of(tile["codes"]).view(np.uint8)[members]
-    reach = np.square(np.sqrt(2 - 2 * threshold) + tile["error"].to_numpy()[members]) + _SLACK
-    near = quantiser.asymmetric_distances(residuals, codes) <= reach[:, None]
-    near &= (order[members, None] < order[queries]) | ~tile["at_home"].to_numpy()[queries]
-
-    rows, columns = near.any(1), near.any(0)
-    members, queries, near = members[rows], queries[columns], near[np.ix_(rows, columns)]
-    member, query = np.nonzero(near & (units[members] @ units[queries].T >= threshold))
-    return members[member], queries[query]
-
-
 def _summarised(nodes: DataFrame, found: DataFrame) -> DataFrame:
     """`n_links` and `component_id` for each `digest` that has copies or links."""
     components = connected_components(found.selectExpr("root AS a", "node AS b"))

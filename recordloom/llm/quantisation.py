@@ -93,6 +93,12 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def byte_sketches(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The directions of unit vectors in one byte per axis, and how far that moves each of them."""
+    sketches = np.rint(127 * units / np.abs(units).max(1, keepdims=True)).astype(np.int8)
+    return sketches, np.linalg.norm(unit_vectors(sketches) - units, axis=1).astype(np.float32)
+
+
 def squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The squared distance of each row to each of the others."""
     return np.square(rows).sum(1)[:, None] - 2 * rows @ others.T + np.square(others).sum(1)

@@ -4,7 +4,12 @@ import numpy as np
 import pytest
 
 from recordloom.llm.embedding_duplicates import link_similar_vectors
-from recordloom.llm.quantisation import squared_distances, train_quantiser, unit_vectors
+from recordloom.llm.quantisation import (
+    byte_sketches,
+    squared_distances,
+    train_quantiser,
+    unit_vectors,
+)
 from tests.brute_force import components_of
 from tests.llm.corpus import with_clashes
 from tests.tables import frame, tuples
@@ -52,6 +57,18 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert (links <= expected).all() and links.sum() >= 0.95 * expected.sum() > 0
 
 
+def test_pairs_that_their_sketches_would_misjudge_are_decided_exactly(spark):
+    chance = np.random.default_rng(3)
+    originals = unit_vectors(chance.normal(size=(400, 16)))
+    partners = [turned(originals[:200], 0.95001, chance), turned(originals[200:], 0.94999, chance)]
+    points = np.vstack([originals, *partners])
+    links, sketched = true_links(points), true_links(byte_sketches(points)[0])
+    assert (links & ~sketched).any() and (sketched & ~links).any()
+
+    found = link_similar_vectors(vectors(spark, list(enumerate(points.tolist()))), list_size=800)
+    assert tuples(found, "vec_id", "n_links") == list(enumerate(links.sum(1)))
+
+
 @pytest.mark.parametrize("tightness", [0.97, 0.989, 0.999])
 def test_a_large_group_is_counted_exactly_across_tiles(unbroadcast, tightness):
     chance = np.random.default_rng(2)
