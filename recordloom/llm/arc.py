@@ -21,7 +21,7 @@ _HEADERS = {
 }
 _COLUMNS = (
     "arc_version int, url string, ip_address string, date string, content_type string, "
-    "result_code string, checksum string, location string"
+    "result_code string, checksum string, location string, file_offset long, file_date string"
 )
 _VERSION_BLOCK = "filedesc:"
 
@@ -29,11 +29,14 @@ _VERSION_BLOCK = "filedesc:"
 def read_arc(files: DataFrame) -> DataFrame:
     """A row for each record in the `content` of ARC files, plain or gzipped, with its fields.
 
-    A version block says how the header lines after it are laid out. Records are cut by their
-    declared lengths, so content that looks like a header does no harm. Nothing is dropped
-    silently: a record cut off by the end of its file has the `problem` "truncated", and each
-    stretch of unreadable lines gives a row with "malformed header", after which reading resumes.
-    Null and empty files give no rows, and repeated files are each read.
+    A version block says how the header lines after it are laid out, and lends them its offset and
+    date as `file_offset` and `file_date`. Records of any size are cut by their declared lengths,
+    so content that looks like a header does no harm.
+
+    Nothing is dropped silently: a record cut off by the end of its file has the `problem`
+    "truncated", and each stretch of unreadable lines gives a row with "malformed header", after
+    which reading resumes. Null and empty files and an empty table give no rows, repeated files are
+    each read, and columns other than `path` and `content` are ignored.
     """
     return parse_files(files, _arc_records, _COLUMNS)
 
@@ -42,14 +45,16 @@ def to_warc_records(arc_records: DataFrame) -> DataFrame:
     """The equivalent WARC record of each ARC record, in the columns that `write_warc` takes.
 
     The id is a name-based UUID of the file's path and the offset, so a rerun gives the same ids.
-    A version block becomes `warcinfo`, an HTTP or DNS answer `response`, and anything else
-    `resource`. The `payload_digest` is a hexadecimal SHA-1. Rows without a header or with an
-    impossible date have a null `record_id`, and their `problem` says why.
+    A version block becomes the `warcinfo` that the records after it name, an HTTP or DNS answer
+    `response`, and anything else `resource`. The `payload_digest` is a hexadecimal SHA-1.
+
+    A record with an impossible date takes that of its version block, so its content survives. Rows
+    without a header or without any usable date have a null `record_id`. `problem` reports them all.
     """
     url, is_http = F.col("url"), F.length("http_headers") > 0
-    parts = r"(....)(..)(..)(..)(..)(..)"
-    moment = F.regexp_replace(F.rpad("date", 14, "0"), parts, "$1-$2-$3T$4:$5:$6")
-    dated = moment.try_cast("timestamp_ntz").isNotNull()
+    date = F.coalesce(_warc_date("date"), _warc_date("file_date"))
+    dated, misdated = date.isNotNull(), _warc_date("date").isNull() & url.isNotNull()
+    described = (F.col("offset") > F.col("file_offset")) & _warc_date("file_date").isNotNull()
     record_type = (
         F.when(url.startswith(_VERSION_BLOCK), "warcinfo")
         .when(is_http | url.startswith("dns:"), "response")
@@ -61,9 +66,10 @@ def to_warc_records(arc_records: DataFrame) -> DataFrame:
         .otherwise("application/octet-stream")
     )
     return arc_records.select(
-        F.when(dated, _name_based_urn(F.concat_ws("#", "path", "offset"))).alias("record_id"),
+        F.when(dated, _record_id("offset")).alias("record_id"),
+        F.when(described, _record_id("file_offset")).alias("warcinfo_id"),
         F.when(dated, record_type).alias("record_type"),
-        F.when(dated, F.concat(moment, F.lit("Z"))).alias("date"),
+        date.alias("date"),
         F.when(record_type != "warcinfo", F.regexp_replace(url, " ", "%20")).alias("target_uri"),
         F.expr("if(ip_address IN ('-', '0.0.0.0'), NULL, ip_address) AS ip_address"),
         content_type.alias("content_type"),
@@ -71,12 +77,12 @@ def to_warc_records(arc_records: DataFrame) -> DataFrame:
         F.when(F.col("problem") == "truncated", "unspecified").alias("truncated"),
         "http_headers",
         "payload",
-        F.coalesce(F.when(~dated & url.isNotNull(), "impossible date"), "problem").alias("problem"),
+        F.coalesce(F.when(misdated, "impossible date"), "problem").alias("problem"),
     )
 
 
 def _arc_records(stream: BinaryIO) -> Iterator[dict]:
-    version, offset, lost = None, 0, False
+    version, file, offset, lost = None, {}, 0, False
     while line := stream.readline():
         start, offset = offset, offset + len(line)
         text = header_text(line)
@@ -89,15 +95,24 @@ def _arc_records(stream: BinaryIO) -> Iterator[dict]:
             offset += int(header["length"])
             if opens_file:
                 version = layout = {b"1 ": 1, b"2 ": 2}.get(block["payload"][:2], layout)
-            yield {"offset": start, "arc_version": layout, **header.groupdict(), **block}
+                file = {"file_offset": start, "file_date": header["date"]}
+            yield {"offset": start, "arc_version": layout, **file, **header.groupdict(), **block}
             lost = False
         elif text and not lost:
             yield {"offset": start, "problem": "malformed header"}
             lost = True
 
 
-def _name_based_urn(name: Column) -> Column:
-    """A version 5 UUID in the URL namespace (RFC 4122)."""
+def _warc_date(digits: str) -> Column:
+    """A column of ARC dates in ISO 8601, to the second; null where there is no such time."""
+    parts = r"(....)(..)(..)(..)(..)(..)"
+    moment = F.regexp_replace(F.rpad(digits, 14, "0"), parts, "$1-$2-$3T$4:$5:$6")
+    return F.when(moment.try_cast("timestamp_ntz").isNotNull(), F.concat(moment, F.lit("Z")))
+
+
+def _record_id(offset: str) -> Column:
+    """A version 5 UUID in the URL namespace (RFC 4122), of the path and a column of offsets."""
+    name = F.concat_ws("#", "path", offset)
     digest = F.sha1(F.concat(F.lit(uuid.NAMESPACE_URL.bytes), name.cast("binary")))
     variant = F.translate(F.substring(digest, 17, 1), "0123456789abcdef", "89ab" * 4)
     marked = F.overlay(F.overlay(digest, F.lit("5"), 13), variant, 17)

@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from recordloom.llm.archive_files import header_text, parse_files, read_block
 from recordloom.llm.batches import limit_transfers
-from recordloom.llm.carrying import attach
+from recordloom.llm.carrying import Carry, attach, stow, unstow
 from recordloom.operators.execution import materialize
+from recordloom.operators.joins import lookup
 from recordloom.sources.filesystem import Folder
 
 # The header field that each column of a record stands for.
 FIELDS = {
     "record_type": "WARC-Type",
     "record_id": "WARC-Record-ID",
+    "warcinfo_id": "WARC-Warcinfo-ID",
     "date": "WARC-Date",
     "target_uri": "WARC-Target-URI",
     "ip_address": "WARC-IP-Address",
@@ -107,6 +109,37 @@ def read_warc(files: DataFrame) -> DataFrame:
     return records.withColumn("problem", F.coalesce("problem", F.when(damaged, "wrong digest")))
 
 
+def resolve_revisits(records: DataFrame, *, carry: Carry = ("record_id",)) -> DataFrame:
+    """Each record's type, and the `payload_bytes` and `payload_digest` of what it stands for.
+
+    Both are measured on stored bytes and not taken from headers. A revisit gets those of the record
+    that it refers to, whose carried columns are its `original`; all three are null if that record
+    is not among `records`. Payloads are read once and never shuffled, and a much revisited record
+    is salted in the join.
+
+    A null payload is empty. Repeated rows are each returned and do not multiply their revisits.
+    Results replace carried columns of the same name, and an empty table stays empty.
+    """
+    payload = F.coalesce("payload", F.lit(b""))
+    content = F.struct(
+        F.length(payload).cast("long").alias("payload_bytes"),
+        F.sha1(payload).alias("payload_digest"),
+    )
+    index = materialize(
+        stow(records, carry, "record_type", "record_id", "refers_to", content.alias("content"))
+    )
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    stored = index.where(~is_revisit)
+    targets = stored.groupBy(F.col("record_id").alias("refers_to")).agg(
+        F.max_by(F.struct("content", F.col("carried").alias("original")), "content").alias("target")
+    )
+    followed = lookup(index.where(is_revisit), targets, "refers_to", spread_by="record_id")
+    resolved = followed.select("carried", "record_type", "target.*").unionByName(
+        stored.select("carried", "record_type", "content"), allowMissingColumns=True
+    )
+    return unstow(resolved, "record_type", "content.*", "original")
+
+
 def _serialised(records: DataFrame) -> DataFrame:
     block = F.concat(*[F.coalesce(part, F.lit(b"")) for part in ("http_headers", "payload")])
     given = [name for name in FIELDS if name in records.columns]

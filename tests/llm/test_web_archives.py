@@ -10,7 +10,7 @@ import pytest
 
 from recordloom.llm.arc import read_arc, to_warc_records
 from recordloom.llm.archive_files import archive_files
-from recordloom.llm.warc import mark_revisits, read_warc, write_warc
+from recordloom.llm.warc import mark_revisits, read_warc, resolve_revisits, write_warc
 from tests.llm.corpus import with_clashes
 from tests.tables import dicts, frame, tuples
 
@@ -65,13 +65,43 @@ def test_damage_is_reported_and_spares_its_neighbours(spark):
         (None, None, None, "broken compression"),
         (None, None, None, "malformed header"),
         (None, "warcinfo", None, None),
-        ("http://a.test/a", None, None, "impossible date"),
+        ("http://a.test/a", "response", None, "impossible date"),
         ("http://a.test/b", "response", None, None),
         ("http://a.test/c", "response", "unspecified", "truncated"),
         ("http://a.test/d", "response", None, None),
     ]
 
 
+def test_records_name_their_version_block_and_borrow_its_date_if_they_must(spark, tmp_path):
+    misdated = page("a", b"1", "19961332000000")
+    later = record("http://b.test/ - 19970101000000 text/html 200 - - 99 two.arc", HTTP + b"2")
+    records = to_warc_records(read_arc(files(spark, FIRST + misdated + SECOND + later, misdated)))
+    assert tuples(records.where("record_id IS NULL"), "problem") == [("impossible date",)]
+
+    write_warc(records, str(tmp_path / "out"))
+    read_back = read_warc(archive_files(spark, str(tmp_path / "out")))
+    first, a, second, b = dicts(read_back.orderBy("offset"))
+    assert (a["date"], a["payload"]) == ("1996-09-23T14:21:03Z", b"1")
+    assert (a["warcinfo_id"], b["warcinfo_id"]) == (first["record_id"], second["record_id"])
+    assert first["warcinfo_id"] is second["warcinfo_id"] is None
+
+
+def test_revisits_resolve_to_stored_bytes_even_among_nulls_and_repeats(unbroadcast):
+    rows = [("a", "response", None, b"abc")] * 2 + [("b", "revisit", "a", b"")] * 40
+    rows += [("c", "revisit", "gone", b""), ("d", "revisit", None, None), (None, None, None, None)]
+    schema = "record_id string, record_type string, refers_to string, payload binary"
+    records = with_clashes(frame(unbroadcast, rows, schema).coalesce(2))
+    digest = sha1(b"abc").hexdigest()
+    assert tuples(resolve_revisits(records)) == [
+        (None, None, 0, sha1().hexdigest(), None),
+        *[("a", "response", 3, digest, None)] * 2,
+        *[("b", "revisit", 3, digest, {"record_id": "a"})] * 40,
+        ("c", "revisit", None, None, None),
+        ("d", "revisit", None, None, None),
+    ]
+    assert resolve_revisits(frame(unbroadcast, [], schema)).count() == 0
+
+
 def test_a_converted_record_byte_for_byte(spark, tmp_path):
     def labelled(data: bytes) -> str:
         return "sha1:" + base64.b32encode(sha1(data).digest()).decode()
