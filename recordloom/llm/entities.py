@@ -21,6 +21,24 @@ _CALLING_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58
 _SECRET_CUE = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
 _MAILBOX = r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}"
 
+# Words for a street that end its name, as a word or a suffix, and those that open it.
+_STREET_AFTER = "Avenue|Boulevard|Drive|Lane|Road|Square|Street"
+_STREET_SUFFIX = "allee|gasse|platz|strasse|straße"
+_STREET_BEFORE = "Avenida|Calle|Paseo|Plaza|[Aa]venue|[Bb]oulevard|[Rr]ue"
+_STREET_LINK = "de|del|des|du|la|las|los"
+# The parts of an address that identify nobody.
+STREET_WORDS = (
+    rf"(?<![^ ])(?:{_STREET_AFTER}|{_STREET_BEFORE}|{_STREET_LINK})(?![^ ,])"
+    rf"|(?:{_STREET_SUFFIX})(?= \d)"
+)
+_PROPER, _HOUSE = r"\p{Lu}\p{Ll}{1,40}", r"[1-9]\d{0,4}"
+_OPENED = rf"(?:{_STREET_BEFORE})(?: (?:{_STREET_LINK})){{0,2}}(?: {_PROPER}+){{1,2}}"
+# A house number at the end must not be the start of a longer number or of a mailbox.
+_STREET = (
+    rf"{_HOUSE}(?:(?: {_PROPER}+){{1,3}} (?:{_STREET_AFTER})|,? {_OPENED})"
+    rf"|(?:{_OPENED},?|{_PROPER}+(?<={_STREET_SUFFIX})) {_HOUSE}(?![ .:-]\d|[\w.%+-]{{0,63}}@)"
+)
+
 # Where several shapes fit at one place, the first counts.
 SHAPES = (
     Shape("secret", _SECRET_CUE, r"""[^\s"',;]{5,}[A-Za-z0-9]"""),
@@ -34,6 +52,7 @@ SHAPES = (
     Shape("ipv6", "", rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}"),
     Shape("phone", f"(?:{_CALLING_CODE})?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
     Shape("phone", _CALLING_CODE, r"\(?\d(?:[ .()-]{0,2}\d){6,11}(?![.-]\d)"),
+    Shape("street", "", _STREET),
 )
 # Every shape needs one of these, and looking for them is far cheaper.
 _HINT = r"[\d@=:_-]|A[KS]IA"
@@ -57,8 +76,12 @@ GIVEN_NAMES = {
     ("Greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία",
     ("Greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Χρήστος",
 }
-# Forms of address that announce a name.
-TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra"
+# Forms of address that announce a name, by the gender that they show.
+TITLES = {
+    "female": "Frau Madame Miss Mme Mrs Ms Señora Sra Госпожа Κυρία",
+    "male": "Herr Monsieur Mr Señor Sr Господин Κύριος",
+    "either": "Dr Prof",
+}
 # Small words that may stand before a surname.
 PARTICLES = "da de del der di la le van von"
 
@@ -66,7 +89,8 @@ ALL_GIVEN_NAMES = " ".join(GIVEN_NAMES.values()).split()
 _GIVEN = f"(?:{'|'.join(ALL_GIVEN_NAMES)}) "
 _WORD_START, _WORD_END = r"(?=\p{Lu})(?<![\p{L}\d])", r"(?![\p{L}\d])"
 _SURNAME = rf"(?:Ma?c|O')?\p{{Lu}}\p{{Ll}}{{1,40}}{_WORD_END}"
-_TITLE = rf"(?:{TITLES.replace(' ', '|')})\.? "
+_TITLE_OF = {gender: rf"(?:{titles.replace(' ', '|')})\.? " for gender, titles in TITLES.items()}
+_TITLE = "|".join(_TITLE_OF.values())
 _FAMILY = rf"(?:(?:\p{{Lu}}\.|{PARTICLES.replace(' ', '|')}) ){{0,3}}{_SURNAME}(?:-{_SURNAME})?"
 _PERSON = (
     rf"{_WORD_START}(?:(?:{_TITLE}){{1,3}}+|(?={_GIVEN}{_FAMILY}))"
@@ -95,6 +119,13 @@ def mention_pattern(text: Column) -> Column:
     return F.concat_ws("", F.lit(_STRUCTURED), F.when(people != "", names))
 
 
+def titled_given_names(text: Column, gender: str) -> Column:
+    """The given names, in lower case, that stand between a title of this gender and a surname."""
+    titles = rf"{_WORD_START}{_TITLE_OF[gender]}(?:{_TITLE_OF['either']}){{0,2}}+"
+    names = F.regexp_extract_all(text, F.lit(rf"{titles}({_SURNAME}) {_FAMILY}"), 1)
+    return F.array_distinct(F.transform(names, lambda name: F.lower(name)))
+
+
 def parsed_mention(mention: Column) -> Column:
     """The `kind` of a mention, and its `cue`: the leading part that identifies nobody.
 

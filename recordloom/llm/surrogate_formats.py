@@ -6,7 +6,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recordloom.llm.entities import GIVEN_NAMES, NUMBERED_KINDS, luhn_remainder
+from recordloom.llm.entities import GIVEN_NAMES, NUMBERED_KINDS, STREET_WORDS, luhn_remainder
 
 # After this many collisions a format is taken to be full, and each further attempt lengthens it.
 ATTEMPTS_IN_FORMAT = 8
@@ -32,7 +32,7 @@ _BY_SCRIPT = {
     r"\p{L}": string.ascii_lowercase,
 }
 _HEXADECIMAL = {r"\d": string.digits, "[A-Fa-f]": "abcdef"}
-# Surnames take these in turns, so that they can be pronounced.
+# Names take these in turns, so that they can be pronounced.
 _CONSONANTS = {
     r"\p{IsCyrillic}": "бвгдзклмнпрст",
     r"\p{IsGreek}": "βγδζκλμνπρτφ",
@@ -43,10 +43,16 @@ _VOWELS = {r"\p{IsCyrillic}": "аеиоу", r"\p{IsGreek}": "αεηιο", r"\p{L
 _GENDERED_ENDING = (
     "(?<=..)(?:[eo]v[aá]?|sk(?:aya|[aiy])|[еёо]ва?|ина?|ск(?:ая|ий)|[αάηήοό]ς|ο[υύ]|[αάηή])$"
 )
+# The last letter of an invented female and of an invented male given name.
+_GIVEN_ENDINGS = {r"\p{IsCyrillic}": "ан", r"\p{IsGreek}": "ας", r"\p{L}": "ao"}
+_HOUSE_DIGITS = {r"\d": "123456789"}
 
 
-def draw_surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
-    """A canonical entity of the same kind, script and format; it depends only on the arguments."""
+def draw_surrogate(kind: Column, entity: Column, gender: Column, key: str, attempt: int) -> Column:
+    """A canonical entity of the same kind, script and format; it depends only on the arguments.
+
+    `gender` is "female" or "male" for a name that is known to be a given name, and otherwise null.
+    """
     secret = hashlib.sha256(key.encode()).hexdigest()
 
     def seed_of(*parts: Column) -> Column:
@@ -62,6 +68,7 @@ def draw_surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Colu
     hexadecimal = _scrambled(grown, seed, _HEXADECIMAL)
     ending = F.regexp_extract(entity, _GENDERED_ENDING, 0)
     stem = F.left(grown, F.length(grown) - F.length(ending))
+    surname = F.concat(_scrambled(stem, seed, _CONSONANTS, _VOWELS), ending)
     return (
         F.when(kind == "email", _address(grown, seed, seed_of(F.substring_index(entity, "@", -1))))
         .when(kind == "card", _valid_card(number))
@@ -69,7 +76,9 @@ def draw_surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Colu
         .when(kind.isin("phone", "national_id"), number)
         .when(kind == "ipv4", _dotted_quad(seed, growth))
         .when(kind == "given_name", _given_name_cycles(secret)[entity])
-        .when(kind == "surname", F.concat(_scrambled(stem, seed, _CONSONANTS, _VOWELS), ending))
+        .when(gender.isNotNull(), _invented_given_name(grown, gender, seed))
+        .when(kind == "surname", surname)
+        .when(kind == "street", _street(entity, seed, growth))
         .when(entity.rlike("^[0-9A-Fa-f:-]+$"), hexadecimal)
         .otherwise(_scrambled(grown, seed))
     )
@@ -108,7 +117,7 @@ def _scrambled(text: Column, seed: Column, *alphabets: dict[str, str]) -> Column
             for members, pool in alphabet.items()
         ]
         pool = F.coalesce(*options, character)
-        place = F.pmod(F.xxhash64(seed, at), F.length(pool)).cast("int")
+        place = F.pmod(F.xxhash64(seed, at), F.greatest(F.length(pool), F.lit(1))).cast("int")
         return F.substring(pool, place + 1, 1)
 
     characters = F.split(text, "")
@@ -121,6 +130,30 @@ def _address(address: Column, seed: Column, domain_seed: Column) -> Column:
     return F.concat(_scrambled(mailbox, seed), _scrambled(domain, domain_seed), top)
 
 
+def _street(address: Column, seed: Column, growth: int) -> Column:
+    """Another name and house number around the same words for a street."""
+    neutral = F.lit(f"(?i){STREET_WORDS}")
+    grown = F.regexp_replace(address, r"(?<=\d)(?!\d)", "0" * growth)
+    turns = _HOUSE_DIGITS | _CONSONANTS, _HOUSE_DIGITS | _VOWELS
+    parts = F.transform(
+        F.split(grown, neutral), lambda part, at: _scrambled(part, F.xxhash64(seed, at), *turns)
+    )
+    kept = F.regexp_extract_all(grown, neutral, 0)
+    return F.array_join(F.zip_with(parts, kept, lambda new, old: F.concat_ws("", new, old)), "")
+
+
+def _invented_given_name(name: Column, gender: Column, seed: Column) -> Column:
+    """A name of the same length and script, built backwards from an ending of that gender."""
+    both = F.coalesce(*[F.when(name.rlike(script), two) for script, two in _GIVEN_ENDINGS.items()])
+    ending = F.substring(both, F.when(gender == "female", 1).otherwise(2), 1)
+    stem = F.substr(F.reverse(name), F.lit(2))
+    ends_in_vowel = F.lit("".join(_VOWELS.values())).contains(ending)
+    backwards = F.when(ends_in_vowel, _scrambled(stem, seed, _CONSONANTS, _VOWELS)).otherwise(
+        _scrambled(stem, seed, _VOWELS, _CONSONANTS)
+    )
+    return F.concat(F.reverse(backwards), ending)
+
+
 def _dotted_quad(seed: Column, growth: int) -> Column:
     ranges = (223, 254, 254, 254 << growth)
     octets = [F.pmod(F.xxhash64(seed, F.lit(n)), F.lit(size)) + 1 for n, size in enumerate(ranges)]

@@ -12,28 +12,32 @@ from recordloom.llm.entities import (
     has_entities,
     mention_pattern,
     parsed_mention,
+    titled_given_names,
 )
 from recordloom.llm.surrogate_formats import draw_surrogate, spelled_like
 from recordloom.operators.execution import materialize, materialize_measuring, union_all
 from recordloom.operators.joins import lookup
 
 _ENTITY = ["kind", "entity"]
+_GENDERS = ("female", "male")
 _REPLACEMENTS = "array<struct<kind: string, surrogate: string>>"
 
 
 def replace_entities(docs: DataFrame, key: str, *, carry: Carry = DOC_ID) -> DataFrame:
     """Every `text` with surrogates for its entities, and the list of its `replacements`.
 
-    Names, e-mail and IP addresses, phone, card, account and identity numbers and secrets are
-    replaced by values of the same kind, gender, script and format. In the whole corpus, all
-    spellings of an entity get one surrogate and different entities get different ones. Except
-    for given names, which are exchanged for each other, no surrogate is an entity that was found.
+    Names, street, e-mail and IP addresses, phone, card, account and identity numbers and secrets
+    are replaced by values of the same kind, gender, script and format. In the whole corpus, all
+    spellings of an entity get one surrogate and different entities get different ones. Except for
+    listed given names, which are exchanged for each other, no surrogate is an entity that was
+    found. Any other given name has the gender that titles give it in most texts, and none in a tie.
 
     Whoever knows `key` can test guesses, and a hash that is as good shows in the query plan: guard
     Spark's logs like the corpus. Only texts with entities are shuffled; hot entities are salted.
 
     Null and empty texts, and all without an entity, are returned as they are. Texts of any length
-    are searched whole. Repeated rows get equal results, and an empty table stays empty.
+    are searched whole. Repeated rows get equal results, which replace carried columns of the same
+    name. An empty table stays empty.
     """
     texts = stow(docs, carry, F.col("text").cast("string"))
     affected = has_entities(F.col("text"))
@@ -45,15 +49,17 @@ def replace_entities(docs: DataFrame, key: str, *, carry: Carry = DOC_ID) -> Dat
             F.monotonically_increasing_id().alias("row"),
             F.split("text", F.col("pattern")).alias("gaps"),
             F.regexp_extract_all("text", "pattern", 0).alias("mentions"),
+            *[titled_given_names(F.col("text"), gender).alias(gender) for gender in _GENDERS],
         )
     )
     mentions = materialize(_mentions(cut))
-    vault = assign_surrogates(mentions.select(_ENTITY).dropna().distinct(), key)
+    vault = assign_surrogates(_entities(mentions, cut), key)
     replaced = lookup(mentions, vault, _ENTITY, spread_by=["row", "place"])
 
     spelled = spelled_like(F.col("kind"), F.col("surrogate"), F.col("value"))
     surrogate = F.coalesce(spelled, "value").alias("surrogate")
-    changes = F.sort_array(F.collect_list(F.struct("place", "kind", "cue", surrogate)))
+    kind = F.expr("if(gender IS NULL, kind, 'given_name') AS kind")
+    changes = F.sort_array(F.collect_list(F.struct("place", kind, "cue", surrogate)))
     pieces = F.zip_with(
         "gaps", "changes", lambda gap, new: F.concat_ws("", gap, new["cue"], new["surrogate"])
     )
@@ -68,12 +74,13 @@ def replace_entities(docs: DataFrame, key: str, *, carry: Carry = DOC_ID) -> Dat
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """A different `surrogate` for each distinct `kind` and canonical `entity`.
+    """A different `surrogate` for each distinct `kind` and canonical `entity`, of its `gender`.
 
     All draw at once. A draw fails if it is a real entity, was given out before, or was also drawn
     by a lesser entity, and those who failed draw again. If a format has no free value left, later
-    draws are longer, so this always ends.
+    draws are longer, so this always ends. The column `gender` is optional.
     """
+    gender = F.col("gender") if "gender" in entities.columns else F.lit(None).cast("string")
     pending = materialize(entities)
     real = pending.where("kind != 'given_name'").selectExpr("kind", "entity AS surrogate")
     given_names = [name.lower() for name in ALL_GIVEN_NAMES]
@@ -83,7 +90,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
     assigned = []
     for attempt in count():
-        draw = draw_surrogate(F.col("kind"), F.col("entity"), key, attempt)
+        draw = draw_surrogate(F.col("kind"), F.col("entity"), gender, key, attempt)
         taken = [real, *(earlier.drop("entity") for earlier in assigned)]
         claims = union_all([pending.withColumn("surrogate", draw), *taken])
         judged = claims.withColumn("free", first & ~mistakable).where("entity IS NOT NULL")
@@ -91,7 +98,27 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         assigned.append(draws.where("free").drop("free"))
         if not failures:
             return union_all(assigned)
-        pending = draws.where("NOT free").select(_ENTITY)
+        pending = draws.where("NOT free").select(entities.columns)
+
+
+def _entities(mentions: DataFrame, cut: DataFrame) -> DataFrame:
+    """The distinct entities with their `gender`.
+
+    By its spelling an unlisted given name is a surname, and it stays in that pool of values so
+    that the two never share a surrogate.
+    """
+    votes = [
+        cut.selectExpr("'surname' AS kind", f"explode({gender}) AS entity", f"{sign} AS vote")
+        for gender, sign in zip(_GENDERS, (1, -1))
+    ]
+    gender = F.when(F.sum("vote") > 0, "female").when(F.sum("vote") < 0, "male").alias("gender")
+    return (
+        union_all([mentions.select(_ENTITY).dropna(), *votes])
+        .groupBy(_ENTITY)
+        .agg(gender, F.bool_or(F.isnull("vote")).alias("mentioned"))
+        .where("mentioned")
+        .drop("mentioned")
+    )
 
 
 def _mentions(cut: DataFrame) -> DataFrame:
