@@ -44,6 +44,7 @@ def encode_texts(
     Texts are halved, wherever the middle falls, down to `leaf_size` characters. The ids do not
     depend on that size, and a very long text or word takes near-linear time. Null and empty texts
     have no ids. Repeated rows are each encoded; an empty table stays empty. Nothing is shuffled.
+    Results replace carried columns of the same name; other columns are ignored.
 
     `round_trip` adds the column that `decode_ids` would, without sending the ids to Python again.
     """

@@ -86,6 +86,7 @@ def identify_languages(
     A null host or declaration is no evidence. A null or empty text gets the language that the
     other evidence suggests, and is not kept. Ties go to `und`, then to the first code. Repeated
     rows each count towards their host, and an empty table stays empty.
+    Results replace carried columns of the same name; other columns are ignored.
     """
     place = F.coalesce(F.lower(F.col(host)), F.lit("")) if host else F.lit("")
     code = language_code(F.col(declared) if declared else F.lit(None))

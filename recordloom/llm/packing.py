@@ -57,7 +57,8 @@ def pack_documents(
 
     A null or empty text is `end_id` alone, and a very long one spans many sequences. Null ids
     come first. Rows with the same id are all packed, in an order fixed by their texts. Among
-    equally good cuts the later one wins. An empty table gives no pieces.
+    equally good cuts the later one wins. Columns other than `doc_id` and `text` are ignored,
+    whatever their names. An empty table gives no pieces.
     """
     if window < 1:
         raise ValueError("a sequence must hold at least one token")

@@ -45,7 +45,7 @@ def judge_documents(
     are kept with a null distance. Null is a language or source like any other. Null and empty
     texts have counts of 0 and fail the base rules. Length alone never makes an outlier. Repeated
     rows each count, ties at the edge of the support count in equal parts, and an empty table
-    stays empty.
+    stays empty. Results replace carried columns of the same name; other columns are ignored.
     """
     own, wider = _cohort_key(cohort).alias("own"), _cohort_key(cohort[:-1]).alias("wider")
     too_short = F.col("n_words") < max(min_words, 1)

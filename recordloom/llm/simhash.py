@@ -47,6 +47,7 @@ def group_near_duplicates(
     Null, empty and blank texts have fingerprint 0 and link like any other. Texts of any length
     are read whole. Of repeated rows one is kept. A null id loses to any other, and a component
     of only null ids has a null `component_id`. An empty table stays empty.
+    Results replace carried columns of the same name; other columns are ignored.
     """
 
     def fingerprint_all(texts: pa.Array) -> list[np.ndarray]:

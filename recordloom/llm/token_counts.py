@@ -21,6 +21,7 @@ def count_tokens(
     text takes many small calls. Only lengths leave Python, and nothing is shuffled.
 
     Null and empty texts count 0. Repeated rows are each counted; an empty table stays empty.
+    Results replace carried columns of the same name; other columns are ignored.
     """
     loaded = shared_encoder(docs.sparkSession, tokenizer_path)
 
