@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes `(spark, docs, sf_dir)`: the documents that the stage before it kept, and the
-source of tables. All but the last return the columns they were given.
+source of tables. All but the last return the columns they were given, extra ones included,
+whatever their names. Every stage reads texts of any length whole, and leaves an empty table empty.
 """
 
 import argparse
@@ -26,7 +27,11 @@ _WHOLE = ["document"]
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and outliers within their language and source."""
+    """Drop null, empty, short and repetitive texts, and outliers within their language and source.
+
+    Null is a language or source like any other, and ids are not read. Repeated rows each count
+    towards the estimates and get the same verdict.
+    """
     judged = judge_documents(_beside_document(docs, "text", "lang", "source"), carry=_WHOLE)
     return judged.where("kept").select("document.*")
 
@@ -35,7 +40,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts that are not clearly in a known language, and set `lang` to the one found.
 
     The text model is counted from the source's own documents, and `source` stands in for the host.
-    Null, empty and letterless texts are dropped.
+    Null, empty and letterless texts are dropped, and so is a tie between languages. A null source
+    is no evidence, a null `lang` is filled in, and repeated rows get the same verdict.
     """
     model = train_text_model(read_table(spark, sf_dir, "documents"))
     rows = _beside_document(docs, "text", "source")
@@ -47,7 +53,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the least id, of texts whose fingerprints are linked within three bits.
 
-    Repeated rows are such a group, and so are all texts without a word.
+    Repeated rows are such a group, and so are all null, empty and blank texts. A null id loses to
+    any other, and a hash of the text decides between equal ids.
     """
     rows = _beside_document(docs, "doc_id", "text")
     grouped = group_near_duplicates(rows, carry=_WHOLE, shingle_words=3, max_distance=3)
@@ -55,7 +62,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data, and update `n_chars` of the texts that changed."""
+    """Put surrogates in place of personal data, and update `n_chars` of the texts that changed.
+
+    No row is dropped. Null and empty texts and all other columns stay as they are, and repeated
+    rows change alike.
+    """
     replaced = replace_entities(_beside_document(docs, "text"), surrogate_key(spark), carry=_WHOLE)
     length = F.expr("if(size(replacements) > 0, length(text), document.n_chars)")
     updated = F.col("document").withField("text", F.col("text")).withField("n_chars", length)
@@ -63,7 +74,11 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of sequences of 2,048 tokens, with their ids. A null text is the end id alone."""
+    """The pieces of sequences of 2,048 tokens, with their ids, in order of `doc_id`.
+
+    A null or empty text is the end id alone. Null ids come first, and rows with equal ids are all
+    packed. Only `doc_id` and `text` are read.
+    """
     pieces = pack_documents(docs, vocabulary_path(WORD_TOKENIZER), end_id=END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
