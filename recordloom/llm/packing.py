@@ -82,7 +82,7 @@ def cut_choices(
     documents: np.ndarray, sentences: np.ndarray, window: int, penalties: Penalties
 ) -> tuple[np.ndarray, np.ndarray]:
     """The token positions at which a sequence may end, from 0, and the penalty of each."""
-    natural = np.union1d(documents, sentences)
+    natural = np.sort(np.concatenate([documents, sentences]))
     lengths = np.diff(natural)
     too_long = lengths > min(window, penalties.long_sentence)
     inside = np.where(too_long, penalties.inside_sentence, -1).astype(np.int32)
@@ -100,19 +100,20 @@ def best_cuts(positions: np.ndarray, penalty: np.ndarray, window: int) -> np.nda
     `cost[i] + i` depends on i, so a queue that keeps those sums rising has the best i in front,
     and the whole program takes linear time.
     """
-    previous = {}
+    previous = [0]
     queue = deque([(0, 0)])
     for position, charge in zip(positions[1:].tolist(), penalty[1:].tolist()):
         while queue[0][1] < position - window:
             queue.popleft()
-        best, previous[position] = queue[0]
+        best, origin = queue[0]
+        previous.append(origin)
         total = best + window + charge
         while queue and queue[-1][0] >= total:
             queue.pop()
         queue.append((total, position))
     cuts = [int(positions[-1])]
     while cuts[-1]:
-        cuts.append(previous[cuts[-1]])
+        cuts.append(previous[positions.searchsorted(cuts[-1])])
     return np.array(cuts[::-1])
 
 

@@ -32,6 +32,9 @@ _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _TRIAL_TEXT = "One of the 12 345 cases, isn't it?\n\nIn the end.\nYes!  (é) e.g. x.com 's\n x"
 # The bytes before which a text might be cut, from the most to the fewest.
 _CUT_CHOICES = (b" \t\r\n.,", b" \t\r\n", b" ", b"")
+# Such words have a safe cut at both ends, so many can be encoded as one text with dividers.
+_PLAIN_WORD = r"^ [\pL\pN\pP]{1,64}$"
+_DIVIDER = " ~"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -80,7 +83,7 @@ class WordEncoder:
         self._known = pa.array([], pa.large_string())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
         trial = " ".join([_TRIAL_TEXT, *special, _TRIAL_TEXT])
-        [expected] = encode_batch([trial])
+        expected, self._divider_ids = encode_batch([trial, _DIVIDER])
         for choice in _CUT_CHOICES:
             self._may_cut = np.isin(np.arange(256), list(choice))
             words, _ = self.split(pa.array([trial]))
@@ -135,6 +138,27 @@ class WordEncoder:
             yield ids, coded.indices
 
     def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        if not (plain.any() and self._may_cut[ord(" ")] and len(self._divider_ids) == 1):
+            return self._encode_each(words)
+        both = self._encode_joined(words.filter(plain)), self._encode_each(words.filter(~plain))
+        places = np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1
+        return pa.concat_arrays(both).take(places)
+
+    def _encode_joined(self, words: pa.Array) -> pa.ListArray:
+        """Spares the library's fixed cost for each text, unless a word has the divider's id too."""
+        calls = []
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            texts = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)
+            [ids] = self._encode_batch([_DIVIDER.join(texts) + _DIVIDER])
+            calls.append(np.array(ids, np.int32))
+        ids = np.concatenate(calls)
+        dividers = np.flatnonzero(ids == self._divider_ids[0])
+        if len(dividers) != len(words):
+            return self._encode_each(words)
+        return lists_of(np.delete(ids, dividers), offsets_of(np.diff(dividers, prepend=-1) - 1))
+
+    def _encode_each(self, words: pa.Array) -> pa.ListArray:
         calls = []
         for start in range(0, len(words), _WORDS_PER_CALL):
             texts = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)
