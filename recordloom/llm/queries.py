@@ -10,10 +10,12 @@ from recordloom.llm.language_model import train_text_model
 from recordloom.llm.packing import pack_documents
 from recordloom.llm.quality_classifier import score_documents, train_line_model
 from recordloom.llm.quality_rules import judge_documents
+from recordloom.llm.sentence_pieces import encode_pieces
 from recordloom.llm.settings import (
     BYTE_RANKS,
     BYTE_TOKENIZER,
     END_ID,
+    PIECE_MODEL,
     WORD_TOKENIZER,
     surrogate_key,
 )
@@ -113,3 +115,17 @@ def document_token_counts(
     docs = read_table(spark, source, "documents")
     counts = count_tokens(docs, vocabulary_path(BYTE_TOKENIZER, tokenizer_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def sentence_piece_round_trip(
+    spark: SparkSession, source: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode and decode every document; gives its piece count and digests of ids and text."""
+    model = vocabulary_path(PIECE_MODEL, tokenizer_dir)
+    decoded = encode_pieces(read_table(spark, source, "documents"), model, round_trip=True)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 1
 
 # Spark hides settings with "secret" in their name from its logs.
