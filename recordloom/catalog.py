@@ -28,16 +28,14 @@ def all_jobs() -> dict[str, Job]:
 
 
 def sql_for(function: Job) -> str | None:
-    """The DuckDB statement kept beside a job, or None where SQL cannot state its result.
-
-    A line `-- include: NAME` stands for the common table expressions in `sources/NAME.sql`.
-    """
+    """The DuckDB statement kept beside a job, or None where SQL cannot state its result."""
     package = function.__module__.rpartition(".")[0]
     statement = resources.files(package) / f"{function.__name__}.sql"
-    return _with_includes(statement.read_text("utf-8")) if statement.is_file() else None
+    return with_includes(statement.read_text("utf-8")) if statement.is_file() else None
 
 
-def _with_includes(statement: str) -> str:
+def with_includes(statement: str) -> str:
+    """Put the common table expressions of `sources/NAME.sql` in place of `-- include: NAME`."""
     lines = []
     for line in statement.splitlines():
         name = line.partition("-- include: ")[2]

@@ -1,0 +1,117 @@
+"""What one task of a text search does: find the best documents of a few blocks for each prompt.
+
+Once a prompt has enough hits, their scores set a bar. A block whose bounds add up to less is passed
+over. In the others, the prompt's weakest words bring in no candidates, because together they cannot
+lift a document to the bar (MaxScore; Turtle and Flood, 1995). No word is left out of any score.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from recordloom.operators.relevance import prominence
+
+FINDINGS = "id bigint, scored bigint, doc_id array<bigint>, score array<double>"
+
+# The weak words of a prompt can together add at most this share of the bar.
+_WEAK_SHARE = 0.5
+
+
+class Ranking(NamedTuple):
+    """How many hits a prompt gets, the precision at which scores tie, and the mean text length."""
+
+    limit: int
+    decimals: int
+    mean_length: float
+
+
+def best_in_blocks(prompts: pa.Table, blocks: pa.Table, ranking: Ranking) -> pa.Table:
+    """For each prompt's `terms`, its best documents in the blocks and how many were `scored`."""
+    terms = pc.list_flatten(prompts["terms"]).combine_chunks()
+    cuts = np.cumsum(pc.list_value_length(prompts["terms"]).to_numpy())[:-1]
+    searches = [_Search(worth, ranking) for worth in np.split(terms.field("worth").to_numpy(), cuts)]
+    for lists in blocks["lists"]:
+        block = _Block(lists.values, ranking.mean_length)
+        places = pc.index_in(terms.field("word"), block.words).fill_null(-1).to_numpy()
+        for search, own in zip(searches, np.split(places, cuts)):
+            search.visit(block, own)
+    return pa.table(
+        {
+            "id": prompts["id"],
+            "scored": [search.scored for search in searches],
+            "doc_id": [search.doc_ids for search in searches],
+            "score": [search.scores for search in searches],
+        }
+    )
+
+
+class _Block:
+    """The lists of a block end to end. Lists and documents are known by their places in it."""
+
+    def __init__(self, lists: pa.StructArray, mean_length: float):
+        holders, occurrences, lengths = (
+            lists.field(name).flatten().to_numpy() for name in ("doc_id", "occurrences", "doc_words")
+        )
+        self.words, self.peaks = lists.field("word"), lists.field("peak").to_numpy()
+        self.doc_ids, self._documents = np.unique(holders, return_inverse=True)
+        self._sizes = lists.field("doc_id").value_lengths().to_numpy()
+        self._ends = np.cumsum(self._sizes)
+        self._keys = self._key(np.repeat(np.arange(len(lists)), self._sizes), self._documents)
+        self._weights = prominence(occurrences, lengths, mean_length)
+
+    def accumulate(self, lists: np.ndarray, worth: np.ndarray) -> np.ndarray:
+        """What some lists add to every document."""
+        sizes = self._sizes[lists]
+        entries = np.arange(sizes.sum()) + np.repeat(self._ends[lists] - np.cumsum(sizes), sizes)
+        additions = self._weights[entries] * np.repeat(worth, sizes)
+        return np.bincount(self._documents[entries], additions, len(self.doc_ids))
+
+    def look_up(self, lists: np.ndarray, worth: np.ndarray, documents: np.ndarray) -> np.ndarray:
+        """What some lists add to a few documents."""
+        wanted = self._key(lists[:, None], documents)
+        entries = np.searchsorted(self._keys[:-1], wanted)
+        return (worth[:, None] * self._weights[entries] * (self._keys[entries] == wanted)).sum(0)
+
+    def _key(self, lists: np.ndarray, documents: np.ndarray) -> np.ndarray:
+        return lists.astype(np.int64) * len(self.doc_ids) + documents
+
+
+class _Search:
+    """One prompt's best documents so far, best first."""
+
+    def __init__(self, worth: np.ndarray, ranking: Ranking):
+        self._worth, self._limit, self._unit = worth, ranking.limit, 10.0**-ranking.decimals
+        self.doc_ids, self.scores, self.scored = np.empty(0, np.int64), np.empty(0), 0
+
+    def visit(self, block: _Block, places: np.ndarray) -> None:
+        """Take in a block, given the place of each term's list in it, or -1."""
+        lists, worth = places[places >= 0], self._worth[places >= 0]
+        ceilings, bar = worth * block.peaks[lists], self._bar(self.scores)
+        if ceilings.sum() <= bar:
+            return
+        strongest_first = np.argsort(-ceilings)
+        lists, worth = lists[strongest_first], worth[strongest_first]
+        # The most that the terms from each one on can add.
+        reserves = np.append(np.cumsum(ceilings[strongest_first][::-1])[::-1], 0)
+
+        if not bar:
+            leading = slice(len(lists) // 2 + 1)
+            promising = np.argsort(-block.accumulate(lists[leading], worth[leading]))[: self._limit]
+            bar = self._bar(block.look_up(lists, worth, promising))
+        strong = np.count_nonzero(reserves > _WEAK_SHARE * bar)
+        partial = block.accumulate(lists[:strong], worth[:strong])
+        running = np.flatnonzero(partial + reserves[strong] > bar)
+        scores = partial[running] + block.look_up(lists[strong:], worth[strong:], running)
+        self._keep_best(block.doc_ids[running], scores)
+        self.scored += np.count_nonzero(partial)
+
+    def _bar(self, scores: np.ndarray) -> float:
+        """What a hit must exceed, given some true scores. It leaves room for a tie."""
+        return max(0.0, scores.min() - 2 * self._unit) if len(scores) >= self._limit else 0.0
+
+    def _keep_best(self, doc_ids: np.ndarray, scores: np.ndarray) -> None:
+        doc_ids, scores = np.append(self.doc_ids, doc_ids), np.append(self.scores, scores)
+        best = np.lexsort((doc_ids, -np.rint(scores / self._unit)))[: self._limit]
+        self.doc_ids, self.scores = doc_ids[best], scores[best]

@@ -8,13 +8,14 @@ vectors meet; a task compares those it is given as one matrix product and emits
 import json
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.random import default_rng
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordloom.functions.arrays import ordered_list
@@ -22,6 +23,7 @@ from recordloom.operators.execution import materialize, materialize_measuring, p
 from recordloom.operators.joins import lookup
 from recordloom.operators.ranking import top_per_key
 from recordloom.operators.sampling import sample_exactly
+from recordloom.operators.tiles import TILING, Tiling, compare_in_tiles
 
 SCORE_DECIMALS = 9
 MAX_BROADCAST_VECTORS = 65_536
@@ -36,7 +38,7 @@ _TRIAL_SEARCHES = 256
 _CROWDED_SCORE = 0.95
 _ROWS_PER_TASK = 50_000
 _SCORES_IN_MEMORY = 4_000_000
-_MATCHES = "id bigint, neighbour_id bigint, score double"
+MATCHES = "id bigint, neighbour_id bigint, score double"
 
 Vectors = tuple[np.ndarray, np.ndarray]
 
@@ -55,14 +57,27 @@ def nearest(
     """
     few = searches.select("id", "vector").limit(max_broadcast + 1).toArrow()
     if few.num_rows > max_broadcast:
-        return rank_matches(_search_tiles(searches, vectors, limit, tile_size), limit)
-    shared = vectors.sparkSession.sparkContext.broadcast(_unit_vectors(few))
+        sides = (side.withColumn("group", F.lit(0)) for side in (searches, vectors))
+        return nearest_in_groups(*sides, limit, Tiling(0, tile_size, tile_size))
+    shared = vectors.sparkSession.sparkContext.broadcast(unit_vectors(few))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _best_matches(shared.value, _unit_vectors(batch), limit).to_batches()
+            yield from best_matches(shared.value, unit_vectors(batch), limit).to_batches()
 
-    return rank_matches(vectors.select("id", "vector").mapInArrow(scan, _MATCHES), limit)
+    return rank_matches(vectors.select("id", "vector").mapInArrow(scan, MATCHES), limit)
+
+
+def nearest_in_groups(
+    searches: DataFrame, vectors: DataFrame, limit: int, tiling: Tiling = TILING
+) -> DataFrame:
+    """Like `nearest`, among the vectors of a search's `group`. It may have a row for several."""
+
+    def compare(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        return best_matches(unit_vectors(asking), unit_vectors(offered), limit)
+
+    sides = (side.select("id", "vector", "group") for side in (searches, vectors))
+    return rank_matches(compare_in_tiles(*sides, compare, MATCHES, tiling), limit)
 
 
 def rank_matches(matches: DataFrame, limit: int) -> DataFrame:
@@ -115,14 +130,14 @@ def _search_in_passes(vectors: DataFrame, limit: int, recall: float, seed: int)
     trials = materialize(
         sample_exactly(vectors, "id", min(_TRIAL_SEARCHES, parts_for(total, 8)), seed)
     )
-    units = dict(zip(*_unit_vectors(trials.toArrow())))
+    units = dict(zip(*unit_vectors(trials.toArrow())))
     truth = nearest(trials, vectors, limit).where("id != neighbour_id").groupBy("id")
     bars = {trial: bar - 10**-SCORE_DECIMALS for trial, bar in truth.min("score").collect()}
     bar = f"try_element_at(map({', '.join(f'{n}L, {v}D' for n, v in bars.items())}), id)"
     is_true = f"id != neighbour_id AND score >= {bar if bars else 'NULL'}"
     hits = f"to_json(collect_list(if({is_true}, id, NULL)))"
 
-    best, listed = vectors.sparkSession.createDataFrame([], _MATCHES).limit(0), min(limit, total)
+    best, listed = vectors.sparkSession.createDataFrame([], MATCHES).limit(0), min(limit, total)
     wanted, chance, centre = Counter(dict.fromkeys(bars, listed - 1)), default_rng(abs(seed)), 0.0
     while True:
         directions = _directions(total / max(_CELL_SIZE, 3 * limit), dimensions or 1, chance)
@@ -153,24 +168,24 @@ def _search_cells(
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells, agreement = _best_cells(_unit_vectors(batch)[1] - centre, directions)
+            cells, agreement = _best_cells(unit_vectors(batch)[1] - centre, directions)
             copies = batch.take(np.repeat(np.arange(len(batch)), cells.shape[1]))
             copies = copies.append_column("cell", pa.array(cells.ravel()))
             yield copies.append_column("agreement", pa.array(agreement.ravel()))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            (ids, matrix), found = _unit_vectors(batch), []
+            (ids, matrix), found = unit_vectors(batch), []
             for start, stop in pairwise(_run_limits(batch["cell"].to_numpy(), limit)):
                 members, places = np.unique(ids[start:stop], return_index=True)
                 run = members, matrix[start + places]
-                found.append(_best_matches(run, run, limit))
+                found.append(best_matches(run, run, limit))
             yield from pa.concat_tables(found).combine_chunks().to_batches()
 
     schema = f"{vectors.schema.toDDL()}, cell bigint, agreement double"
     tasks, order = parts_for(total * _CELLS_PER_VECTOR, _ROWS_PER_TASK), ["cell", "agreement", "id"]
     in_cells = spread(vectors).mapInArrow(assign, schema).repartitionByRange(tasks, *order)
-    return in_cells.sortWithinPartitions(*order).mapInArrow(compare, _MATCHES)
+    return in_cells.sortWithinPartitions(*order).mapInArrow(compare, MATCHES)
 
 
 def _best_cells(matrix: np.ndarray, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -198,35 +213,27 @@ def _run_limits(cells: np.ndarray, limit: int) -> list[int]:
     return [*limits, len(cells)]
 
 
-def _search_tiles(searches: DataFrame, vectors: DataFrame, limit: int, tile_size: int) -> DataFrame:
-    """Match every strip of the searches with every strip of the vectors."""
-    strips = {"row": searches.count(), "column": vectors.count()}
-    strips = {name: parts_for(rows, tile_size) for name, rows in strips.items()}
-
-    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
-        # Both sides may stem from one table; new aliases let the cogroup tell their columns apart.
-        return side.select(
-            *[F.col(name).alias(name) for name in ("id", "vector")],
-            F.pmod(F.hash("id"), F.lit(strips[own])).alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(strips[other] - 1))).alias(other),
-        ).groupBy(*strips)
+def rows_as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of equal length as the rows of a matrix of doubles, with NaN for null."""
+    if not len(lists):
+        return np.empty((0, 0))
+    flat = np.asarray(pc.list_flatten(lists), np.float64)
+    return flat.reshape(len(lists), len(flat) // len(lists))
 
-    def compare(asking: pa.Table, candidates: pa.Table) -> pa.Table:
-        return _best_matches(_unit_vectors(asking), _unit_vectors(candidates), limit)
 
-    pairs = tiled(searches, "row", "column").cogroup(tiled(vectors, "column", "row"))
-    return pairs.applyInArrow(compare, _MATCHES)
+def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The vectors as rows of length one."""
+    matrix = rows_as_matrix(vectors)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _unit_vectors(rows: pa.Table | pa.RecordBatch) -> Vectors:
-    if not rows.num_rows:
-        return np.empty(0, np.int64), np.empty((0, 0))
-    flat = pa.table(rows)["vector"].combine_chunks().flatten().to_numpy()
-    matrix = flat.astype(np.float64).reshape(rows.num_rows, -1)
-    return rows["id"].to_numpy(), matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def unit_vectors(rows: pa.Table | pa.RecordBatch) -> Vectors:
+    """The ids of some rows and their `unit_rows`."""
+    return rows["id"].to_numpy(), unit_rows(rows["vector"])
 
 
-def _cosine_blocks(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+def cosine_blocks(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The products of unit rows, for as many of the left ones at a time as memory allows."""
     if not len(right):
         return
     step = max(1, _SCORES_IN_MEMORY // len(right))
@@ -235,16 +242,26 @@ def _cosine_blocks(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice,
         yield rows, left[rows] @ right.T
 
 
-def _best_matches(searches: Vectors, candidates: Vectors, limit: int) -> pa.Table:
+def best_matches(
+    searches: Vectors,
+    candidates: Vectors,
+    limit: int,
+    weight: float = 1.0,
+    passes: Callable[[slice], np.ndarray | bool] = lambda searches: True,
+) -> pa.Table:
+    """Each search's best candidates by weighted score, among those that `passes` allows it."""
     by_id = np.argsort(candidates[0])
     ids, keep = candidates[0][by_id], min(limit, len(by_id))
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    for rows, cosines in _cosine_blocks(searches[1], candidates[1][by_id]):
-        scores = (1 + cosines) / 2
+    for rows, cosines in cosine_blocks(searches[1], candidates[1][by_id]):
+        scores = (1 + cosines) * (weight / 2)
         # One integer that orders by score at the precision of ranking, and then by id.
         coarse = np.rint(scores * 10**SCORE_DECIMALS).astype(np.int64)
-        merit = coarse * len(ids) - np.arange(len(ids))
+        merit = (coarse + 1) * len(ids) - np.arange(len(ids))
+        if (allowed := passes(rows)) is not True:
+            merit *= allowed[:, by_id]
         best = np.argpartition(merit, -keep, axis=1)[:, -keep:]
-        best_scores = np.take_along_axis(scores, best, axis=1)
-        found.append((np.repeat(searches[0][rows], keep), ids[best].ravel(), best_scores.ravel()))
+        search, place = np.nonzero(np.take_along_axis(merit, best, axis=1))
+        chosen = best[search, place]
+        found.append((searches[0][rows][search], ids[chosen], scores[search, chosen]))
     return pa.table([np.concatenate(c) for c in zip(*found)], names=["id", "neighbour_id", "score"])

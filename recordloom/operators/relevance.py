@@ -1,36 +1,41 @@
-"""Full-text ranking by BM25."""
+"""Full-text relevance by BM25."""
 
 from collections.abc import Sequence
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordloom.functions.text import words
-from recordloom.operators.execution import fits_broadcast, materialize, spread, with_costly_column
-from recordloom.operators.joins import lookup
-from recordloom.operators.ranking import top_per_key
+from recordloom.operators.execution import materialize, spread, with_costly_column
 
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 SCORE_DECIMALS = 6
 
-# Scores this close to a cut-off are kept, since they may tie with it at the precision of ranking.
-_SLACK = 2 * 10**-SCORE_DECIMALS
-# The weak words of a prompt can together add at most this share of the score that a hit needs.
-_WEAK_SHARE = 0.6
-# Every document gets one posting under this non-word, from which the corpus size is read.
-_EVERY_DOCUMENT = ""
-_POSTING = ["doc_id", "word"]
-_HIT = ["prompt_id", "doc_id"]
+Numbers = TypeVar("Numbers", Column, np.ndarray)
+
+
+def rarity(holders: Column, corpus_size: int) -> Column:
+    """What a word is worth that so many of the documents hold."""
+    return F.log1p((corpus_size - holders + 0.5) / (holders + 0.5))
+
+
+def prominence(frequency: Numbers, length: Numbers, mean_length: float) -> Numbers:
+    """The share of a word's worth that a document earns by holding it so often."""
+    verbosity = 1 - LENGTH_WEIGHT + LENGTH_WEIGHT * length / mean_length
+    return frequency / (frequency + SATURATION * verbosity)
 
 
 def score_documents(documents: DataFrame, terms: Sequence[str]) -> DataFrame:
     """The `score` of each `(doc_id, text)` that holds any of a few terms. No word is shuffled."""
     terms = list(dict.fromkeys(terms))
+    worded = with_costly_column(spread(documents.select("doc_id", "text")), "words", words("text"))
     length = F.size("words")
     counts = F.array(*[length - F.size(F.array_remove("words", term)) for term in terms])
     counted = materialize(
-        _with_words(documents).select(
+        worded.where(length > 0).select(
             "doc_id", length.alias("length"), counts.cast("array<int>").alias("counts")
         )
     )
@@ -39,93 +44,8 @@ def score_documents(documents: DataFrame, terms: Sequence[str]) -> DataFrame:
         F.count("*"), F.avg("length"), *[F.count_if(frequency > 0) for frequency in frequencies]
     ).first()
     parts = (
-        _rarity(F.lit(holding), corpus_size) * _prominence(frequency, mean_length)
-        for frequency, holding in zip(frequencies, holders)
+        rarity(F.lit(holding), corpus_size) * prominence(count, F.col("length"), mean_length or 1.0)
+        for count, holding in zip(frequencies, holders)
     )
     score = sum(parts, F.lit(0.0))
     return counted.where(F.array_max("counts") > 0).select("doc_id", score.alias("score"))
-
-
-def best_documents(documents: DataFrame, prompts: DataFrame, limit: int) -> DataFrame:
-    """The best `(doc_id, text)` for each of any number of `(prompt_id, text)`, exactly.
-
-    Returns `prompt_id, doc_id, score, hit_nbr`. Joining prompts to documents by word would pair
-    nearly all of them through words like "the". So the few best documents of each word first give
-    a `bar` that a prompt's hits are sure to reach. Its weakest words, which together cannot lift a
-    document that far, then bring in no candidates: they are only looked up for the documents that
-    the strong words leave in the running. No word is left out of any score.
-    """
-    asked = prompts.select("prompt_id", F.explode(F.array_distinct(words("text"))).alias("word"))
-    postings, corpus_size = _postings(documents, asked.select("word"))
-    vocabulary = postings.groupBy("word").agg(
-        _rarity(F.count("*"), corpus_size).alias("rarity"), F.max("prominence").alias("peak")
-    )
-    terms = materialize(lookup(asked, vocabulary, "word", spread_by="prompt_id", how="inner"))
-
-    champions = top_per_key(postings, "word", [F.desc("prominence"), "doc_id"], limit, "place")
-    bars = _bars(_partial_scores(materialize(champions), terms), limit)
-    ceiling = F.col("rarity") * F.col("peak")
-    weaker = F.sum(ceiling).over(Window.partitionBy("prompt_id").orderBy(ceiling, "word"))
-    graded = terms.join(bars, "prompt_id").withColumn("weak", weaker < _WEAK_SHARE * F.col("bar"))
-    terms = materialize(graded.drop("bar"))
-
-    weak = terms.where("weak")
-    strong = materialize(_partial_scores(postings, terms.where("NOT weak")))
-    reserves = weak.groupBy("prompt_id").agg(F.sum(ceiling).alias("reserve"))
-    margins = materialize(_bars(strong, limit).join(reserves, "prompt_id", "left"))
-    judged = lookup(strong, margins, "prompt_id", spread_by="doc_id", how="inner")
-    in_reach = judged.where("score + coalesce(reserve, 0) >= bar")
-    running = materialize(in_reach.select(strong.columns))
-
-    wanted = lookup(running, weak, "prompt_id", spread_by="doc_id", how="inner")
-    held = lookup(materialize(wanted), postings, _POSTING, spread_by="prompt_id", how="inner")
-    additions = held.selectExpr(*_HIT, "rarity * prominence AS score")
-    hits = running.union(additions).groupBy(_HIT).agg(F.sum("score").alias("score"))
-    order = [F.round("score", SCORE_DECIMALS).desc(), "doc_id"]
-    return top_per_key(hits, "prompt_id", order, limit, "hit_nbr")
-
-
-def _partial_scores(postings: DataFrame, terms: DataFrame) -> DataFrame:
-    """What the given terms add to the `score` of each prompt and document through the postings."""
-    matched = lookup(postings, terms, "word", spread_by="doc_id", how="inner")
-    return matched.groupBy(_HIT).agg(F.expr("sum(rarity * prominence) AS score"))
-
-
-def _bars(partial: DataFrame, limit: int) -> DataFrame:
-    """Per prompt, a score that `limit` documents are sure to reach; 0 if there are fewer."""
-    best = top_per_key(partial, "prompt_id", [F.desc("score")], limit, "place")
-    bar = F.expr(f"if(count(*) = {limit:d}, min(score) - {_SLACK}, 0) AS bar")
-    return best.groupBy("prompt_id").agg(bar)
-
-
-def _with_words(documents: DataFrame) -> DataFrame:
-    worded = with_costly_column(spread(documents.select("doc_id", "text")), "words", words("text"))
-    return worded.where(F.size("words") > 0)
-
-
-def _postings(documents: DataFrame, wanted: DataFrame) -> tuple[DataFrame, int]:
-    """The `prominence` of each `word` in each `doc_id`, and the number of documents."""
-    occurrences = _with_words(documents).select(
-        "doc_id",
-        F.size("words").alias("length"),
-        F.array_append("words", _EVERY_DOCUMENT).alias("words"),
-    )
-    occurrences = occurrences.select("doc_id", "length", F.explode("words").alias("word"))
-    if fits_broadcast(wanted):
-        marker = documents.sparkSession.range(1, numPartitions=1).select(F.lit(_EVERY_DOCUMENT))
-        occurrences = occurrences.join(wanted.union(marker), "word", "left_semi")
-    counts = materialize(occurrences.groupBy("doc_id", "length", "word").count())
-
-    is_marker = F.col("word") == _EVERY_DOCUMENT
-    corpus_size, mean_length = counts.where(is_marker).agg(F.count("*"), F.avg("length")).first()
-    prominence = _prominence(F.col("count"), mean_length).alias("prominence")
-    return counts.where(~is_marker).select("doc_id", "word", prominence), corpus_size
-
-
-def _rarity(holders: Column, corpus_size: int) -> Column:
-    return F.log1p((corpus_size - holders + 0.5) / (holders + 0.5))
-
-
-def _prominence(frequency: Column, mean_length: float | None) -> Column:
-    verbosity = 1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / (mean_length or 1.0)
-    return frequency / (frequency + SATURATION * verbosity)

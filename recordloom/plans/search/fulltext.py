@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from recordloom.catalog import job
 from recordloom.functions.arrays import ordered_list
 from recordloom.functions.text import query_words
+from recordloom.indexes.text import TextIndex
 from recordloom.operators.execution import union_all
 from recordloom.operators.filtering import query_string_filter
 from recordloom.operators.neighbours import SCORE_DECIMALS
-from recordloom.operators.relevance import best_documents, score_documents
+from recordloom.operators.ordering import consecutive_parts
+from recordloom.operators.relevance import score_documents
 from recordloom.plans.search.vectors import DIMENSIONS, similar_documents, usable_vectors
+from recordloom.sources.store import Store
 from recordloom.sources.tables import read_table
 
 STANDARD_QUERY = "thanea attion erble"
@@ -22,14 +25,54 @@ TEXT_WEIGHT = 0.1 / 10
 VECTOR_WEIGHT = 0.9 / 40
 
 
+def text_index(spark: SparkSession, source: str, path: str | None) -> TextIndex:
+    """The index at a path. If there is none yet, it is built from the source's documents."""
+    index = TextIndex(spark, path)
+    if not index.exists():
+        index.add(read_table(spark, source, "documents"))
+    return index
+
+
+@job
+def text_index_build(
+    spark: SparkSession, source: str, *, output: str | None = None, loads: int = 3
+) -> DataFrame:
+    """Add the documents that it lacks to a stored text index, and list all its entries.
+
+    The documents are taken in order of id, in a few loads that each commit on their own.
+    """
+    index, documents = TextIndex(spark, output), read_table(spark, source, "documents")
+    for load in consecutive_parts(documents, "doc_id", loads) or [documents]:
+        index.add(load)
+    return index.entries()
+
+
 @job
 def text_search_ranked(
-    spark: SparkSession, source: str, *, prompts_table: str = "benchmark", limit: int = 5
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    index: str | None = None,
+    prompt: str | None = None,
+    prompts_table: str = "benchmark",
+    limit: int = 5,
 ) -> DataFrame:
-    """The most relevant documents for each `item_id` and `text` of a table of prompts."""
-    prompts = read_table(spark, source, prompts_table).selectExpr("item_id AS prompt_id", "text")
-    hits = best_documents(read_table(spark, source, "documents"), prompts, limit)
-    return hits.selectExpr("prompt_id AS item_id", "hit_nbr", "doc_id", "score")
+    """The most relevant documents for each `item_id` and `text` of a table of prompts.
+
+    One `prompt` takes the place of the table. With the `index` that `text_index_build` wrote, no
+    document is read. `search_log` in the `output` records what share of all pairs was scored.
+    """
+    if prompt is None:
+        prompts = read_table(spark, source, prompts_table).select("item_id", "text")
+    else:
+        prompts = spark.range(1, numPartitions=1).withColumn("text", F.lit(prompt))
+    found = text_index(spark, source, index).search(prompts.toDF("prompt_id", "text"), limit)
+    if output:
+        effort = {"pairs_scored": found.pairs_scored, "pairs": found.pairs}
+        entry = [F.lit(count).cast("bigint").alias(name) for name, count in effort.items()]
+        Store(spark, output).append("search_log", spark.range(1, numPartitions=1).select(*entry))
+    return found.hits.selectExpr("prompt_id AS item_id", "hit_nbr", "doc_id", "score")
 
 
 @job

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recordloom.catalog import job
 from recordloom.functions.arrays import ordered_list
 from recordloom.functions.vectors import has_direction, similarity
+from recordloom.indexes.vectors import VectorIndex
 from recordloom.operators.execution import materialize, union_all
 from recordloom.operators.filtering import query_string_filter
 from recordloom.operators.joins import lookup
@@ -17,6 +18,7 @@ from recordloom.operators.neighbours import (
     nearest,
     rank_matches,
 )
+from recordloom.operators.ranking import first_per_key
 from recordloom.sources.tables import read_table
 
 DIMENSIONS = 64
@@ -122,3 +124,42 @@ def vector_search_approx(
     vectors = usable_vectors(spark, source, dimensions).drop("label")
     neighbours = approximate_neighbours(vectors, limit, recall)
     return neighbours.selectExpr("id AS vec_id", "hit_nbr", "neighbour_id", "score")
+
+
+@job
+def vector_index_search(
+    spark: SparkSession,
+    source: str,
+    *,
+    index: str | None = None,
+    requests: str | DataFrame = "benchmark",
+    vector: Sequence[float] | None = None,
+    limit: int = 5,
+    budget: int | None = None,
+    dimensions: int = DIMENSIONS,
+) -> DataFrame:
+    """About the nearest stored vectors to each request, from an index that is read only in part.
+
+    The `index` is built from all embeddings unless it exists. A request has an `item_id` and a
+    `vector`. In a table without that column, it asks for the others that are most like the stored
+    vector with its id. One `vector` takes the place of the table. `budget` is the number of
+    candidates that a request may score; by default as many as a recall of 97% needs.
+    """
+    stored = VectorIndex(spark, index)
+    if not stored.exists():
+        stored.build(usable_vectors(spark, source, dimensions))
+    if vector is not None:
+        wanted = F.lit([float(element) for element in vector])
+        requests = spark.range(1, numPartitions=1).toDF("item_id").withColumn("vector", wanted)
+    elif isinstance(requests, str):
+        requests = read_table(spark, source, requests)
+    asking = requests.withColumn("id", F.col("item_id").cast("bigint")).dropna(subset="id")
+
+    if "vector" in requests.columns:
+        searches = first_per_key(asking.where(has_direction("vector", dimensions)), "id", "vector")
+        hits = stored.search(searches, limit, budget)
+    else:
+        searches = usable_vectors(spark, source, dimensions).join(asking, "id", "left_semi")
+        others = stored.search(searches, limit + 1, budget).where("id != neighbour_id")
+        hits = rank_matches(others, limit)
+    return hits.selectExpr("id AS item_id", "hit_nbr", "neighbour_id AS vec_id", "score")

@@ -66,6 +66,11 @@ class Store:
         """The id of the last stream batch that was committed; -1 before the first."""
         return self._manifest["last_batch"]
 
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._manifest["version"]
+
     def tables(self) -> list[str]:
         """The names of all tables."""
         return sorted(self._tables)

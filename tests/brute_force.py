@@ -1,6 +1,7 @@
 """Slow and obvious versions of what the operators compute."""
 
 import math
+from collections import Counter
 
 
 def components_of(edges: list[tuple]) -> list[set]:
@@ -20,3 +21,27 @@ def great_circle_m(start: tuple, end: tuple) -> float:
         return math.cos(up) * math.cos(across), math.cos(up) * math.sin(across), math.sin(up)
 
     return 2 * 6_378_100 * math.asin(min(1, math.dist(in_space(*start), in_space(*end)) / 2))
+
+
+def bm25(texts: list[str | None], prompt: str) -> dict[int, float]:
+    documents = {n: text.split() for n, text in enumerate(texts) if text}
+    mean = sum(map(len, documents.values())) / len(documents)
+    scores = Counter()
+    for word in set(prompt.split()):
+        holders = {n: words.count(word) for n, words in documents.items() if word in words}
+        rarity = math.log(1 + (len(documents) - len(holders) + 0.5) / (len(holders) + 0.5))
+        for n, f in holders.items():
+            scores[n] += rarity * f / (f + 1.2 * (0.25 + 0.75 * len(documents[n]) / mean))
+    return scores
+
+
+def closeness(left: list[float], right: list[float]) -> float:
+    """Cosine similarity, moved to the range 0 to 1."""
+    product = math.fsum(a * b for a, b in zip(left, right))
+    return (1 + product / math.hypot(*left) / math.hypot(*right)) / 2
+
+
+def best_of(scores: dict[int, float], limit: int, decimals: int = 9) -> list[tuple]:
+    """The best ids with their scores and their places from 1. Ties go to the least id."""
+    ranked = sorted(scores.items(), key=lambda hit: (-round(hit[1], decimals), hit[0]))
+    return [(*hit, place) for place, hit in enumerate(ranked[:limit], start=1)]

@@ -11,8 +11,8 @@ import pytest
 from recordloom.operators.cooccurrence import SHORT_BASKET, top_companions
 from recordloom.operators.neighbours import MAX_BROADCAST_VECTORS, approximate_neighbours, nearest
 from recordloom.operators.proximity import count_nearby
-from recordloom.operators.relevance import best_documents, score_documents
-from tests.brute_force import great_circle_m
+from recordloom.operators.relevance import score_documents
+from tests.brute_force import bm25, great_circle_m
 from tests.comparison import assert_same_rows
 from tests.tables import frame, tuples
 
@@ -65,36 +65,9 @@ def test_companions_with_a_popular_item_and_a_long_basket(spark, short_basket):
     assert tuples(found, "item", "place", "companion", "shared") == expected
 
 
-def bm25(texts: list[str | None], prompt: str) -> dict[int, float]:
-    documents = {n: text.split() for n, text in enumerate(texts) if text}
-    mean = sum(map(len, documents.values())) / len(documents)
-    scores = Counter()
-    for word in set(prompt.split()):
-        holders = {n: words.count(word) for n, words in documents.items() if word in words}
-        rarity = math.log(1 + (len(documents) - len(holders) + 0.5) / (len(holders) + 0.5))
-        for n, f in holders.items():
-            scores[n] += rarity * f / (f + 1.2 * (0.25 + 0.75 * len(documents[n]) / mean))
-    return scores
-
-
-@pytest.mark.parametrize("session", ["spark", "unbroadcast"])
-def test_pruned_ranking_equals_scoring_every_document(request, session):
-    spark = request.getfixturevalue(session)
-    chance, vocabulary = random.Random(5), [f"w{n}" for n in range(300)]
-
-    def prose(length):
-        return " ".join(chance.choices(vocabulary, [1 / (n + 1) for n in range(300)], k=length))
-
-    texts = [prose(chance.randrange(1, 80)) for _ in range(200)]
-    texts += [texts[0]] * 100 + ["lonely", "", None]
-    prompts = [prose(n) for n in range(1, 30)] + [texts[0], "w0 w1", "lonely", "absent", ""]
-    expected = []
-    for prompt_id, prompt in enumerate(prompts):
-        ranked = sorted(bm25(texts, prompt).items(), key=lambda hit: (-round(hit[1], 6), hit[0]))
-        expected += [(prompt_id, *hit, n) for n, hit in enumerate(ranked[:5], start=1)]
+def test_a_few_terms_score_every_document_that_holds_one(spark):
+    texts = ["w1 w3 w3", "w2", "lonely", "w3 w1 w2 lonely", "", None]
     documents = frame(spark, list(enumerate(texts)), "doc_id bigint, text string")
-    asked = frame(spark, list(enumerate(prompts)), "prompt_id bigint, text string")
-    assert_same_rows(tuples(best_documents(documents, asked, 5)), expected)
     scored = score_documents(documents, ["w3", "absent", "lonely"])
     assert_same_rows(tuples(scored), list(bm25(texts, "w3 absent lonely").items()))
 

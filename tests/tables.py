@@ -3,6 +3,7 @@
 import os
 import random
 import time
+from collections.abc import Iterable
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -89,15 +90,15 @@ def roughened(table: str, seed: int = 0) -> list[dict]:
     """The sample of a table with hot keys, and with nulls and empty values at every depth."""
     chance, rows = random.Random(f"{table}{seed}"), sample_rows(table)
 
-    def spoil(value, rate: float):
+    def blank(value, rate: float):
         if chance.random() < rate:
             return None
         if isinstance(value, dict):
-            return {name: spoil(inner, rate) for name, inner in value.items()}
+            return {name: blank(inner, rate) for name, inner in value.items()}
         if isinstance(value, str | list) and chance.random() < rate / 3:
             return value[:0]
         if isinstance(value, list):
-            return [spoil(inner, rate / (1 + len(value) // 16) ** 3) for inner in value]
+            return [blank(inner, rate / (1 + len(value) // 16) ** 3) for inner in value]
         return value
 
     for columns in HOT.get(table, []):
@@ -107,7 +108,7 @@ def roughened(table: str, seed: int = 0) -> list[dict]:
     versions = {}
     for row in rows:
         if row.get("file_kind") != "template":
-            row.update({n: spoil(v, 0.04) for n, v in row.items() if n not in REQUIRED[table]})
+            row.update({n: blank(v, 0.04) for n, v in row.items() if n not in REQUIRED[table]})
         row.update(versions.setdefault(row[REQUIRED[table][0]], row))
     return rows
 
@@ -144,3 +145,11 @@ def physical_plan(rows: DataFrame) -> str:
 def rows_of(columns: str, *rows: tuple, **shared) -> list[dict]:
     """Rows from tuples of the named columns, each also with the `shared` values."""
     return [shared | dict(zip(columns.split(), row)) for row in rows]
+
+
+def spoil(files: Iterable[Path]) -> int:
+    """Make files unreadable, so that a job that opens one fails. Returns their number."""
+    files = list(files)
+    for file in files:
+        file.write_text("spoilt on purpose")
+    return len(files)
