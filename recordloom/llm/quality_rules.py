@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordloom.llm.carrying import DOC_ID, Carry, named, stow, unstow, whole_text
-from recordloom.llm.robust_scatter import chi_square_quantile, fit_cohorts, with_distances
+from recordloom.llm.robust_scatter import chi_square_quantile, fit_cohorts, shrunk, with_distances
 from recordloom.llm.text_statistics import STATISTICS, with_text_statistics
 from recordloom.operators.execution import materialize
-from recordloom.operators.joins import lookup
 
 # Each transformed statistic, and the least spread that is assumed for it in any cohort.
 FEATURES = {
@@ -30,7 +29,7 @@ def judge_documents(
     max_repeat_percent: int = 50,
     support: float = 0.6,
     confidence: float = 0.9999,
-    min_cohort: int = 20,
+    half_trust: float = 8,
 ) -> DataFrame:
     """The statistics of every `text`, and `base_failed`, `kept` and the robust `distance`.
 
@@ -40,37 +39,39 @@ def judge_documents(
     is beyond the chi-square bound of `confidence`. Only built-in functions are used, each text is
     analysed once, and the estimates stay distributed.
 
-    A cohort with fewer than `min_cohort` such documents borrows the estimate of all that share
-    its columns but the last, by default its language. If those are too few as well, its documents
-    are kept with a null distance. Null is a language or source like any other. Null and empty
-    texts have counts of 0 and fail the base rules. Length alone never makes an outlier. Repeated
-    rows each count, ties at the edge of the support count in equal parts, and an empty table
-    stays empty. Results replace carried columns of the same name; other columns are ignored.
+    Every estimate is drawn towards that of all who share its columns but the last, by default its
+    language, and that one towards the corpus's. A cohort of `half_trust` documents goes half the
+    way and a large one hardly moves, so documents are judged in cohorts of any size.
+
+    Null is a language or source like any other. Null and empty texts have counts of 0, fail the
+    base rules and have no distance. Length alone never makes an outlier. Repeated rows each count,
+    ties at the edge of the support count in equal parts, and an empty table stays empty. Results
+    replace carried columns of the same name; other columns are ignored.
     """
-    own, wider = _cohort_key(cohort).alias("own"), _cohort_key(cohort[:-1]).alias("wider")
+    lineage = F.array(*[_cohort_key(cohort[:depth]) for depth in range(len(cohort) + 1)])
     too_short = F.col("n_words") < max(min_words, 1)
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     # Multiples of a power of two add up exactly, so estimates do not depend on the partitioning.
     point = [F.expr(f"rint(64 * {value} / {unit}D) / 64") for value, unit in FEATURES.items()]
     measured = materialize(
-        with_text_statistics(stow(docs, carry, own, wider, whole_text()))
+        with_text_statistics(stow(docs, carry, lineage.alias("lineage"), whole_text()))
         .withColumn("base_failed", too_short | too_repetitive)
         .withColumn("point", F.when(~F.col("base_failed"), F.array(*point)))
         .withColumn("lot", F.monotonically_increasing_id())
     )
 
-    cohorts = F.explode(F.array("own", "wider")).alias("cohort")
-    points = measured.where("NOT base_failed").select(cohorts, "point", "lot")
-    model = fit_cohorts(points, len(FEATURES), support).where(F.col("size") >= min_cohort)
-    large = lookup(measured, model.selectExpr("cohort AS own", "cohort"), "own", spread_by="lot")
-    assigned = large.withColumn("cohort", F.coalesce("cohort", "wider"))
+    passed = measured.where("NOT base_failed")
+    points = passed.select(F.explode("lineage").alias("cohort"), "point", "lot")
+    estimates = fit_cohorts(points, len(FEATURES), support)
+    model = shrunk(estimates, passed.select("lineage").distinct(), half_trust)
+    assigned = measured.withColumn("cohort", F.element_at("lineage", -1))
 
     outlier = F.col("squared_distance") > chi_square_quantile(len(FEATURES), confidence)
     return unstow(
         with_distances(assigned, model, len(FEATURES)),
         *STATISTICS,
         "base_failed",
-        (~F.col("base_failed") & ~F.coalesce(outlier, F.lit(False))).alias("kept"),
+        (~F.col("base_failed") & ~outlier).alias("kept"),
         F.sqrt("squared_distance").alias("distance"),
     )
 

@@ -13,9 +13,10 @@ task, and the nearest shells are then added up. A hot cohort thus shuffles as li
 import math
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordloom.functions.arrays import ordered_list
 from recordloom.operators.execution import materialize, materialize_measuring
 from recordloom.operators.joins import lookup
 
@@ -43,6 +44,30 @@ def fit_cohorts(
     return materialize(model.groupBy("cohort").agg(best.alias("best")).select("cohort", "best.*"))
 
 
+def shrunk(model: DataFrame, lineages: DataFrame, half_trust: float) -> DataFrame:
+    """The estimate of the last `cohort` of each `lineage`, drawn towards those before it.
+
+    A lineage lists ever narrower cohorts. Each takes the blend so far, and moves it towards its
+    own estimate by a share that is one half at a size of `half_trust` and soon nears one.
+    """
+
+    def narrowed(wider: Column, own: Column) -> Column:
+        trust = own["size"] ** 2 / (own["size"] ** 2 + half_trust**2)
+        for part in ("centre", "factor"):
+            blend = F.zip_with(wider[part], own[part], lambda far, near: far + trust * (near - far))
+            own = own.withField(part, blend)
+        return own
+
+    levels = materialize(lineages).select("lineage", F.posexplode("lineage").alias("at", "cohort"))
+    chains = (
+        lookup(levels, model, "cohort", spread_by="lineage", how="inner")
+        .groupBy(F.element_at("lineage", -1).alias("cohort"))
+        .agg(ordered_list(F.struct("size", "centre", "factor"), "at").alias("chain"))
+    )
+    blended = F.aggregate("chain", F.col("chain")[0], narrowed).alias("blended")
+    return materialize(chains.select("cohort", blended).select("cohort", "blended.*"))
+
+
 def with_distances(points: DataFrame, model: DataFrame, dimensions: int) -> DataFrame:
     """Join points to their cohort's estimates and add the squared Mahalanobis distance."""
     whitened = []

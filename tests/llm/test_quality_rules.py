@@ -73,7 +73,7 @@ def test_each_document_is_judged_within_its_cohort(spark):
         204: (prose(4, 30_000), "en", "blog", True),
         205: (prose(5), "en", "rare", True),
         206: (junk(4), "en", "rare", False),
-        207: (junk(4), None, None, True),
+        207: (junk(4), None, None, False),
         208: (prose(6, 49), "en", "blog", False),
         209: (prose(6, 50), "en", "blog", True),
         210: (None, None, None, False),
@@ -87,7 +87,16 @@ def test_each_document_is_judged_within_its_cohort(spark):
     assert len(found) == len(rows)
     assert {r["doc_id"] for r in found if not r["kept"]} == {n for n in cases if not cases[n][3]}
     assert {r["doc_id"] for r in found if r["base_failed"]} == {208, 210}
-    assert {r["doc_id"] for r in found if r["distance"] is None} == {207, 208, 210}
+    assert {r["doc_id"] for r in found if r["distance"] is None} == {208, 210}
+
+
+def test_junk_is_rejected_in_a_language_of_any_size(spark):
+    rows = [(n, prose(n), "en", "blog") for n in range(60)]
+    for size in (1, 2, 19, 20):
+        rows.append((-size, junk(4), f"language of {size}", "blog"))
+        rows += [(100 * size + n, prose(n), f"language of {size}", "blog") for n in range(1, size)]
+    rejected = judge_documents(documents(spark, rows)).where("NOT kept")
+    assert tuples(rejected, "doc_id") == [(-20,), (-19,), (-2,), (-1,)]
 
 
 def test_an_empty_table_stays_empty(spark):
