@@ -11,15 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordloom.functions.arrays import ordered_list
+from recordloom.functions.arrays import sorted_set
 from recordloom.functions.text import words
-from recordloom.indexes.block_scoring import FINDINGS, Ranking, best_in_blocks
-from recordloom.operators.execution import (
-    materialize,
-    materialize_measuring,
-    parts_for,
-    with_costly_column,
-)
+from recordloom.indexes.text_blocks import FINDINGS, LISTS, Ranking, best_in_blocks, inverted
+from recordloom.operators.execution import materialize_measuring, parts_for, with_costly_column
 from recordloom.operators.joins import lookup
 from recordloom.operators.ranking import first_per_key, top_per_key
 from recordloom.operators.relevance import SCORE_DECIMALS, prominence, rarity
@@ -35,6 +30,7 @@ _BLOCKS_PER_TASK = 32
 _MOST_FILTER_WORDS = 256
 # Every document is also listed under this non-word, which thus tells what the index holds.
 _EVERY_DOCUMENT = ""
+_BLOCK = ("load", "block")
 _ENTRY = ("doc_id", "occurrences", "doc_words")
 _COMPRESSED = Layout(options={"compression": "zstd"})
 
@@ -60,7 +56,7 @@ class TextIndex:
     def add(self, documents: DataFrame, block_documents: int = BLOCK_DOCUMENTS) -> None:
         """Load those `(doc_id, text)` whose id is new, in one commit and with one shuffle.
 
-        Null ids and texts without a word add nothing. Of several texts with one id the least counts.
+        Null ids and wordless texts add nothing. Of several texts with one id, the least counts.
         """
         fresh = documents.selectExpr("bigint(doc_id) AS doc_id", "text").dropna()
         if self.exists():
@@ -77,7 +73,7 @@ class TextIndex:
         """A row per `word` and `doc_id`, with its counts and the `score` that the word adds."""
         corpus_size, mean_length = self._statistics()
         lists = self._store.read("postings").where(F.col("word") != _EVERY_DOCUMENT)
-        counted = lookup(lists, _doc_counts(lists), "word", spread_by=["load", "block"])
+        counted = lookup(lists, _doc_counts(lists), "word", spread_by=_BLOCK)
         weight = prominence(F.col("occurrences"), F.col("doc_words"), mean_length)
         score = rarity(F.col("doc_count"), corpus_size) * weight
         return counted.select("word", _each_entry(), "doc_count").withColumn("score", score)
@@ -100,20 +96,21 @@ class TextIndex:
         if weight <= 0:
             raise ValueError("weight must be positive")
         corpus_size, mean_length = self._statistics()
-        each_word = F.explode(words("text")).alias("word")
-        identified = prompts.select(F.col("prompt_id").cast("bigint").alias("id"), each_word)
-        asked = materialize(identified.dropna().distinct())
-        lists = self._lists_of(asked.select("word").distinct())
+        identity = F.col("prompt_id").cast("bigint").alias("id")
+        worded = prompts.select(identity, F.array_distinct(words("text")).alias("words")).dropna()
+        worded, count, size = materialize_measuring(worded, "count(*)", "sum(size(words))")
+        asked = worded.select("id", F.explode("words").alias("word"))
+        lists = self._lists_of(asked.select("word"), size or 0)
 
         worth = (weight * rarity(F.col("doc_count"), corpus_size)).alias("worth")
         searches = (
             lookup(asked, _doc_counts(lists), "word", spread_by="id", how="inner")
             .groupBy("id")
-            .agg(ordered_list(F.struct("word", worth), "word").alias("terms"))
+            .agg(sorted_set(F.struct("word", worth)).alias("terms"))
         )
         most = F.col("most_occurrences")
         peak = prominence(most, most * F.col("least_spacing"), mean_length).alias("peak")
-        blocks = lists.groupBy(F.concat_ws(".", "load", "block").alias("id")).agg(
+        blocks = lists.groupBy(F.concat_ws(".", *_BLOCK).alias("id")).agg(
             F.collect_list(F.struct("word", peak, *_ENTRY)).alias("lists")
         )
 
@@ -128,8 +125,8 @@ class TextIndex:
         findings, scored = materialize_measuring(findings, "coalesce(sum(scored), 0)")
         hits = findings.selectExpr("id AS prompt_id", "inline(arrays_zip(doc_id, score))")
         order = [F.round("score", decimals).desc(), "doc_id"]
-        pairs = corpus_size * asked.select("id").distinct().count()
-        return Found(top_per_key(hits, "prompt_id", order, limit, "hit_nbr"), scored, pairs)
+        best = top_per_key(hits, "prompt_id", order, limit, "hit_nbr")
+        return Found(best, scored, count * corpus_size)
 
     def _documents(self) -> DataFrame:
         lists = self._store.read("postings").where(F.col("word") == _EVERY_DOCUMENT)
@@ -140,19 +137,16 @@ class TextIndex:
         count, mean_length = self._documents().agg(F.count("*"), F.avg("doc_words")).first()
         return count, mean_length or 1.0
 
-    def _lists_of(self, wanted: DataFrame) -> DataFrame:
-        """The lists of some words. A few words become a filter of the scan."""
-        lists, few = self._store.read("postings"), wanted.take(_MOST_FILTER_WORDS + 1)
-        if len(few) <= _MOST_FILTER_WORDS:
-            return lists.where(F.col("word").isin([row.word for row in few]))
-        return lookup(lists, wanted, "word", spread_by=["load", "block"], how="left_semi")
+    def _lists_of(self, wanted: DataFrame, count: int) -> DataFrame:
+        """The lists of `count` words. A few words become a filter of the scan."""
+        lists = self._store.read("postings")
+        if count <= _MOST_FILTER_WORDS:
+            return lists.where(F.col("word").isin([row.word for row in wanted.collect()]))
+        return lookup(lists, wanted.distinct(), "word", spread_by=_BLOCK, how="left_semi")
 
 
 def _posting_lists(documents: DataFrame, blocks: int) -> DataFrame:
-    """Texts are shuffled to their block, and all counting then stays inside its task.
-
-    The bound is kept as two figures that hold whatever the corpus's mean length becomes.
-    """
+    """Texts are shuffled to their block, and all counting then stays inside its task."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(blocks, cores), parts_for(blocks, _BLOCKS_PER_TASK))
     dealt = documents.withColumn("block", F.pmod(F.hash("doc_id"), F.lit(blocks)))
@@ -161,17 +155,9 @@ def _posting_lists(documents: DataFrame, blocks: int) -> DataFrame:
         with_costly_column(once, "words", words("text"))
         .select("block", "doc_id", "words", F.size("words").alias("doc_words"))
         .where("doc_words > 0")
-        .withColumn("word", F.explode(F.array_append("words", _EVERY_DOCUMENT)))
-        .groupBy("word", "block", "doc_id", "doc_words")
-        .agg(F.count("*").cast("int").alias("occurrences"))
-        .groupBy("word", "block")
-        .agg(
-            F.count("*").alias("holders"),
-            F.max("occurrences").alias("most_occurrences"),
-            F.expr("min(doc_words / occurrences) AS least_spacing"),
-            F.sort_array(F.collect_list(F.struct(*_ENTRY))).alias("entries"),
-        )
-        .selectExpr("* EXCEPT (entries)", *[f"entries.{name}" for name in _ENTRY])
+        .withColumn("words", F.array_append("words", _EVERY_DOCUMENT))
+        .groupBy("block")
+        .applyInArrow(inverted, LISTS)
         .sortWithinPartitions("word")
     )
 

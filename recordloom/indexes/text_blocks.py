@@ -1,4 +1,4 @@
-"""What one task of a text search does: find the best documents of a few blocks for each prompt.
+"""What a task does with blocks of the text index: list their words, and find their best documents.
 
 Once a prompt has enough hits, their scores set a bar. A block whose bounds add up to less is passed
 over. In the others, the prompt's weakest words bring in no candidates, because together they cannot
@@ -13,6 +13,10 @@ import pyarrow.compute as pc
 
 from recordloom.operators.relevance import prominence
 
+LISTS = """
+    word string, block int, holders bigint, most_occurrences int, least_spacing double,
+    doc_id array<bigint>, occurrences array<int>, doc_words array<int>
+"""
 FINDINGS = "id bigint, scored bigint, doc_id array<bigint>, score array<double>"
 
 # The weak words of a prompt can together add at most this share of the bar.
@@ -27,11 +31,39 @@ class Ranking(NamedTuple):
     mean_length: float
 
 
+def inverted(block: pa.Table) -> pa.Table:
+    """For each of the `words` of a block's documents, the list of its holders in order of id.
+
+    A list's bound is kept as two figures that hold whatever the corpus's mean length becomes.
+    """
+    block = block.sort_by("doc_id")
+    coded = pc.list_flatten(block["words"]).combine_chunks().dictionary_encode()
+    owners = pc.list_parent_indices(block["words"].combine_chunks()).to_numpy()
+    keys = coded.indices.to_numpy().astype(np.int64) * len(block) + owners
+    keys, counts = np.unique(keys, return_counts=True)
+    words, documents = np.divmod(keys, len(block))
+    offsets = np.searchsorted(words, np.arange(len(coded.dictionary) + 1)).astype(np.int32)
+    entries = {
+        "doc_id": block["doc_id"].to_numpy()[documents],
+        "occurrences": counts.astype(np.int32),
+        "doc_words": block["doc_words"].to_numpy()[documents],
+    }
+    summary = {
+        "word": coded.dictionary,
+        "block": pa.repeat(block["block"][0], len(coded.dictionary)),
+        "holders": np.diff(offsets).astype(np.int64),
+        "most_occurrences": np.maximum.reduceat(entries["occurrences"], offsets[:-1]),
+        "least_spacing": np.minimum.reduceat(entries["doc_words"] / counts, offsets[:-1]),
+    }
+    lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in entries.items()}
+    return pa.table(summary | lists)
+
+
 def best_in_blocks(prompts: pa.Table, blocks: pa.Table, ranking: Ranking) -> pa.Table:
     """For each prompt's `terms`, its best documents in the blocks and how many were `scored`."""
     terms = pc.list_flatten(prompts["terms"]).combine_chunks()
     cuts = np.cumsum(pc.list_value_length(prompts["terms"]).to_numpy())[:-1]
-    searches = [_Search(worth, ranking) for worth in np.split(terms.field("worth").to_numpy(), cuts)]
+    searches = [_Search(own, ranking) for own in np.split(terms.field("worth").to_numpy(), cuts)]
     for lists in blocks["lists"]:
         block = _Block(lists.values, ranking.mean_length)
         places = pc.index_in(terms.field("word"), block.words).fill_null(-1).to_numpy()
@@ -52,7 +84,8 @@ class _Block:
 
     def __init__(self, lists: pa.StructArray, mean_length: float):
         holders, occurrences, lengths = (
-            lists.field(name).flatten().to_numpy() for name in ("doc_id", "occurrences", "doc_words")
+            lists.field(name).flatten().to_numpy()
+            for name in ("doc_id", "occurrences", "doc_words")
         )
         self.words, self.peaks = lists.field("word"), lists.field("peak").to_numpy()
         self.doc_ids, self._documents = np.unique(holders, return_inverse=True)

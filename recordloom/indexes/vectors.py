@@ -88,7 +88,8 @@ class VectorIndex:
                 "trials": {"budget": pa.array(budgets, pa.int64())},
             }
             for name, columns in tables.items():
-                self._store.replace(name, self._spark.createDataFrame(pa.table(columns)).coalesce(1))
+                table = self._spark.createDataFrame(pa.table(columns))
+                self._store.replace(name, table.coalesce(1))
 
     def budget_for(self, recall: float) -> int:
         """The candidates per search at which that share of true neighbours is expected.
@@ -124,11 +125,11 @@ class VectorIndex:
             ]
             return pa.array(opened or [[]] * len(vectors), pa.list_(pa.int32()))
 
-        routed = materialize(searches.select("id", "vector", cells_to_open("vector").alias("cells")))
-        probes = routed.select("id", "vector", F.explode("cells").alias("group"))
+        routed = searches.select("id", "vector", cells_to_open("vector").alias("cells"))
+        probes = materialize(routed).select("id", "vector", F.explode("cells").alias("group"))
         wanted = [row.group for row in probes.select("group").distinct().collect()]
-        candidates = self._store.read("vectors").where(F.col("cell").isin(wanted))
-        return nearest_in_groups(probes, candidates.withColumnRenamed("cell", "group"), limit, tiling)
+        opened = self._store.read("vectors").where(F.col("cell").isin(wanted))
+        return nearest_in_groups(probes, opened.withColumnRenamed("cell", "group"), limit, tiling)
 
     def _cells(self) -> Cells:
         cells = self._store.read("cells").toArrow().sort_by("cell")

@@ -1,13 +1,14 @@
 """Where assets are: location files, move orders and distances."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.catalog import job
 from recordloom.functions import geo, parsing
-from recordloom.operators.execution import materialize
+from recordloom.indexes.places import PlaceIndex
+from recordloom.operators.execution import materialize, union_all
 from recordloom.operators.joins import lookup
 from recordloom.operators.ordering import number_rows
 from recordloom.operators.proximity import count_nearby, within_radius
@@ -18,6 +19,9 @@ from recordloom.sources.tables import read_table
 
 LOCATION_FIELDS = ("location_id", "name", "city", "state", "longitude", "latitude")
 MOVE_FIELDS = ("from_location_id", "to_location_id")
+# Longitude, latitude and metres: around Washington, Fiji on the date line, and the South Pole.
+STANDARD_CIRCLES = ((-76.72803, 39.00622, 160_000), (179.9, -17.5, 200_000), (0, -89, 900_000))
+_HIT_FIELDS = ("asset_id", "asset_name", "tenant_id", "distance_m")
 
 
 def current_locations(spark: SparkSession, source: str) -> DataFrame:
@@ -118,6 +122,14 @@ def asset_relocation(
     return written["assets"].select("asset_id", outcome, "location_id", *_coordinates())
 
 
+def asset_places(spark: SparkSession, source: str, path: str | None) -> PlaceIndex:
+    """The index of assets by place at a path. If there is none yet, it is built from the source."""
+    index = PlaceIndex(spark, path)
+    if not index.exists():
+        index.build(read_table(spark, source, "assets"), _asset_place(), "asset_id")
+    return index
+
+
 @job
 def asset_radius_search(
     spark: SparkSession,
@@ -127,17 +139,43 @@ def asset_radius_search(
     latitude: float = 39.00622,
     radius_m: float = 160_000,
     where: str = "",
+    index: str | None = None,
 ) -> DataFrame:
     """All assets within a distance of a point, numbered from the nearest.
 
-    `where` narrows the fleet as in `is_selected`.
+    `where` narrows the fleet as in `is_selected`. A single search scans all assets. With an `index`
+    folder, the first one stores them there by place, and later ones read only the nearby files.
+    """
+    if index:
+        found = asset_places(spark, source, index).within(longitude, latitude, radius_m)
+    else:
+        assets = read_table(spark, source, "assets")
+        found = within_radius(assets, _asset_place(), longitude, latitude, radius_m)
+    hits = materialize(found.where(is_selected(found, where)).select(*_HIT_FIELDS))
+    return number_rows(hits, [], ["distance_m", "asset_id"], "nearness")
+
+
+@job
+def asset_area_search(
+    spark: SparkSession,
+    source: str,
+    *,
+    circles: Sequence[tuple[float, float, float]] = STANDARD_CIRCLES,
+    where: str = "",
+    index: str | None = None,
+) -> DataFrame:
+    """The assets in each of a few circles, nearest first, read from an index of assets by place.
+
+    A circle is a longitude, a latitude and a radius in metres, and may hold a pole or cross the
+    date line. The `index` is built unless it exists, and shows the assets as they were then.
     """
-    assets, place = read_table(spark, source, "assets"), geo.point_from_pair("geo.coordinates")
-    assets = assets.where(is_selected(assets, where))
-    found = within_radius(assets, place, longitude, latitude, radius_m).select(
-        "asset_id", "asset_name", "tenant_id", "distance_m"
+    places = asset_places(spark, source, index)
+    found = union_all(
+        places.within(*circle).withColumn("circle_nbr", F.lit(number))
+        for number, circle in enumerate(circles, start=1)
     )
-    return number_rows(materialize(found), [], ["distance_m", "asset_id"], "nearness")
+    hits = materialize(found.where(is_selected(found, where)).select("circle_nbr", *_HIT_FIELDS))
+    return number_rows(hits, "circle_nbr", ["distance_m", "asset_id"], "nearness")
 
 
 @job
@@ -150,13 +188,17 @@ def location_nearby_assets(
         geo.point_from_pair("site.coordinates").alias("place"),
     )
     points = read_table(spark, source, "assets").select(
-        F.col("asset_id").alias("point_id"), geo.point_from_pair("geo.coordinates").alias("place")
+        F.col("asset_id").alias("point_id"), _asset_place().alias("place")
     )
     has_place = F.col("place").isNotNull()
     nearby = count_nearby(materialize(centres).where(has_place), points.where(has_place), radius_m)
     return nearby.toDF("location_id", "nearby_assets", "nearest_asset_id", "nearest_m")
 
 
+def _asset_place() -> Column:
+    return geo.point_from_pair("geo.coordinates")
+
+
 def _coordinates() -> list[Column]:
     axes = ("longitude", "latitude")
     return [F.get("geo.coordinates", index).alias(axis) for index, axis in enumerate(axes)]

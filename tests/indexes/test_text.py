@@ -11,7 +11,7 @@ from recordloom.plans.search.fulltext import text_index_build, text_search_ranke
 from recordloom.sources.store import Store
 from tests.brute_force import best_of, bm25
 from tests.comparison import assert_same_rows
-from tests.tables import frame, rows_of, spoil, tuples
+from tests.tables import frame, rows_of, spoilt, tuples
 
 DOCUMENTS, PROMPTS = "doc_id bigint, text string", "prompt_id bigint, text string"
 chance = random.Random(5)
@@ -89,10 +89,9 @@ def test_a_stored_index_grows_and_answers_without_the_earlier_texts(spark, sourc
     index, log = str(tmp_path / "index"), str(tmp_path / "log")
     folder = source(documents=rows_of("doc_id text", (0, "red fish"), (1, "blue sky")))
     text_index_build(spark, folder, output=index, loads=1)
-    assert spoil(Path(folder).glob("documents.parquet/*"))
-    TextIndex(spark, index).add(frame(spark, [(2, "red red sky")], DOCUMENTS))
-
-    hits = text_search_ranked(spark, folder, index=index, prompt="Red!", output=log)
+    with spoilt(Path(folder).glob("documents.parquet/*")):
+        TextIndex(spark, index).add(frame(spark, [(2, "red red sky")], DOCUMENTS))
+        hits = text_search_ranked(spark, folder, index=index, prompt="Red!", output=log)
     expected = best_of(bm25(["red fish", "blue sky", "red red sky"], "red"), 5)
     assert_same_rows(tuples(hits, "doc_id", "score", "hit_nbr"), expected)
     assert tuples(Store(spark, log).read("search_log")) == [(2, 3)]

@@ -11,7 +11,7 @@ from recordloom.plans.search.vectors import vector_index_search
 from recordloom.sources.store import Store
 from tests.brute_force import best_of, closeness
 from tests.comparison import assert_same_rows
-from tests.tables import frame, rows_of, sample_rows, spoil, tuples
+from tests.tables import frame, rows_of, sample_rows, spoilt, tuples
 
 VECTORS = "id bigint, vector array<double>"
 
@@ -66,9 +66,10 @@ def test_a_later_search_opens_only_the_files_of_its_cells(spark, source, output)
 
     ((cell,),) = tuples(Store(spark, output).read("vectors").where("id = 9"), "cell")
     files = Path(output).glob("data/*/cell=*/*.parquet")
-    assert spoil(file for file in files if file.parent.name != f"cell={cell}") > 20
-    assert spoil(Path(folder).glob("embeddings.parquet/*"))
-    assert tuples(vector_index_search(spark, folder, **asked)) == first
+    others = [file for file in files if file.parent.name != f"cell={cell}"]
+    assert len(others) > 20
+    with spoilt([*others, *Path(folder).glob("embeddings.parquet/*")]):
+        assert tuples(vector_index_search(spark, folder, **asked)) == first
 
 
 @pytest.mark.parametrize(

@@ -3,7 +3,8 @@
 import os
 import random
 import time
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -147,9 +148,20 @@ def rows_of(columns: str, *rows: tuple, **shared) -> list[dict]:
     return [shared | dict(zip(columns.split(), row)) for row in rows]
 
 
-def spoil(files: Iterable[Path]) -> int:
-    """Make files unreadable, so that a job that opens one fails. Returns their number."""
-    files = list(files)
-    for file in files:
-        file.write_text("spoilt on purpose")
-    return len(files)
+@contextmanager
+def spoilt(files: Iterable[Path]) -> Iterator[None]:
+    """Make some files unreadable for a block, so that a job that opens one of them fails."""
+    originals = {file: (file.read_bytes(), file.stat()) for file in files}
+    assert originals
+
+    def fill(file: Path, content: bytes) -> None:
+        file.write_bytes(content)
+        os.utime(file, ns=(originals[file][1].st_atime_ns, originals[file][1].st_mtime_ns))
+
+    for file, (content, _) in originals.items():
+        fill(file, bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, (content, _) in originals.items():
+            fill(file, content)
