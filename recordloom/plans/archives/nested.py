@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from recordloom.catalog import job
 from recordloom.functions import parsing, xml
 from recordloom.functions.arrays import sorted_set
-from recordloom.operators.execution import materialize
+from recordloom.operators.execution import materialize, with_costly_column
 from recordloom.operators.joins import lookup
 from recordloom.plans.archives.records import RECORD_KEY, valid_records
 from recordloom.sources.store import Store
@@ -58,7 +58,7 @@ def infer_shape(elements: DataFrame) -> DataFrame:
 
 
 def nest_elements(elements: DataFrame, shape: DataFrame) -> DataFrame:
-    """The `document` of each record.
+    """The document of each record, as the text `json`.
 
     Every element gives the JSON text that opens it and the text that closes it. Sorted by path,
     these enclose the element's descendants, and namesakes follow each other.
@@ -82,10 +82,10 @@ def nest_elements(elements: DataFrame, shape: DataFrame) -> DataFrame:
         for suffix, text in (("/", opening), ("0", closing))
     ]
     text = F.array_join(F.sort_array(F.flatten(F.collect_list(F.array(*parts))))["text"], "")
-    document = F.try_parse_json(F.replace(text, F.lit(f"]{_CONTINUES}"), F.lit(",")))
+    document = F.replace(text, F.lit(f"]{_CONTINUES}"), F.lit(","))
     arrays = shape.select("tags", "repeats")
     shaped = lookup(elements, arrays, "tags", spread_by=[*RECORD_KEY, "path"], how="inner")
-    return shaped.groupBy(*RECORD_KEY).agg(document.alias("document"))
+    return shaped.groupBy(*RECORD_KEY).agg(document.alias("json"))
 
 
 @job
@@ -98,14 +98,25 @@ def xml_nested_documents(
     `schema` such as `struct<Claim: struct<at: timestamp_ntz>>`, it is such a struct in both places.
     Each value is typed by itself, so one odd record changes no other's types. The inferred shape is
     written as `archive_shape`.
+
+    A record that is too deep or too large for a variant is marked `oversized`, and its whole JSON
+    text is stored in `oversized_json` instead.
     """
     elements = materialize(listed_elements(valid_records(spark, source)))
     store = Store(spark, output)
     with store.transaction():
         documents = nest_elements(elements, store.replace("archive_shape", infer_shape(elements)))
-        typed = documents.withColumn("document", F.col("document").try_cast(schema or "variant"))
+        typed = with_costly_column(documents, "parsed", F.try_parse_json("json")).select(
+            *RECORD_KEY,
+            F.col("parsed").try_cast(schema or "variant").alias("document"),
+            F.isnull("parsed").alias("oversized"),
+            F.when(F.isnull("parsed"), F.col("json")).alias("oversized_json"),
+        )
         written = store.replace("archive_documents", typed)
-    return written if schema else written.withColumn("document", F.to_json("document"))
+    if schema:
+        return written
+    as_text = F.coalesce(F.to_json("document"), "oversized_json")
+    return written.withColumn("document", as_text).drop("oversized_json")
 
 
 def _quoted(text: Column) -> Column:

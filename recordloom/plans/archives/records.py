@@ -19,26 +19,32 @@ RECORD = f"(?s){RECORD_START}.*?{RECORD_END}"
 SQL_TAIL = r"'\s*,\s*\d+\s*,\s*'[^']*'"
 
 
-def archive_records(spark: SparkSession, source: str, shear: bool = False) -> DataFrame:
-    """Every record of every archive file, with its `record_nbr`, `source_xml` and `elements`.
+def record_texts(spark: SparkSession, source: str, shear: bool = False) -> DataFrame:
+    """Every record of every archive file, with its `record_nbr` and its unchecked `xml`.
 
-    The elements are null if the record is malformed or not UTF-8. With `shear`, a file ends where
-    its SQL tail begins.
+    With `shear`, a file ends where its SQL tail begins.
     """
     if source.startswith(FOLDER_SOURCE):
-        records = _split_pieces(folder_pieces(spark, source, ["archive"], RECORD_END), shear)
-    else:
-        text = F.split("file_text", SQL_TAIL, 2)[0] if shear else F.col("file_text")
-        texts = F.posexplode(F.regexp_extract_all(text, F.lit(RECORD), 0)).alias("index", "xml")
-        pieces = landed_files(spark, source, "archive").select("file_path", texts)
-        records = spread(pieces.selectExpr("file_path", "index + 1 AS record_nbr", "xml"))
+        return _split_pieces(folder_pieces(spark, source, ["archive"], RECORD_END), shear)
+    text = F.split("file_text", SQL_TAIL, 2)[0] if shear else F.col("file_text")
+    texts = F.posexplode(F.regexp_extract_all(text, F.lit(RECORD), 0)).alias("index", "xml")
+    pieces = landed_files(spark, source, "archive").select("file_path", texts)
+    return spread(pieces.selectExpr("file_path", "index + 1 AS record_nbr", "xml"))
+
+
+def archive_records(spark: SparkSession, source: str, shear: bool = False) -> DataFrame:
+    """The `record_texts` as `source_xml`, with their `elements`.
+
+    The elements are null if the record is malformed or not UTF-8.
+    """
+    records = record_texts(spark, source, shear)
     parsed = with_costly_column(records, "elements", xml.elements_of(F.try_validate_utf8("xml")))
     return parsed.select(*RECORD_KEY, F.make_valid_utf8("xml").alias("source_xml"), "elements")
 
 
-def valid_records(spark: SparkSession, source: str) -> DataFrame:
-    """The well-formed records of all archive files."""
-    return archive_records(spark, source).where("elements IS NOT NULL")
+def valid_records(spark: SparkSession, source: str, shear: bool = False) -> DataFrame:
+    """The well-formed ones among the `archive_records`."""
+    return archive_records(spark, source, shear).where("elements IS NOT NULL")
 
 
 def _split_pieces(pieces: DataFrame, shear: bool) -> DataFrame:
@@ -83,10 +89,13 @@ def xml_archive_import(spark: SparkSession, source: str, *, output: str | None =
 
 @job
 def xml_archive_values(spark: SparkSession, source: str) -> DataFrame:
-    """Every attribute and text of every record, with its path and the type it reads as."""
+    """Every attribute and text of every record, with its path and the type it reads as.
+
+    As in the import, a file ends where its SQL tail begins.
+    """
     instant = F.when(F.col("name") != xml.TEXT_FIELD, parsing.iso_instant("value"))
     return (
-        valid_records(spark, source)
+        valid_records(spark, source, shear=True)
         .select(*RECORD_KEY, F.explode("elements").alias("element"))
         .select(*RECORD_KEY, "element.path", F.inline(xml.fields_of(F.col("element"))))
         .select(

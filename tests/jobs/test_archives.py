@@ -67,6 +67,11 @@ def test_values_with_paths_and_types(spark, archives):
     ]
 
 
+def test_no_values_come_from_beyond_a_sql_tail(spark, source):
+    folder = source(landing_files=landed("archive", {"a": f"{BARE}', 15, '2008-06-15');{FULL}"}))
+    assert tuples(xml_archive_values(spark, folder), "record_nbr", "node_path") == [(1, "")]
+
+
 def test_codes_are_counted_and_looked_up(spark, archives):
     assert tuples(xml_code_resolution(spark, archives).drop("file_path", "record_nbr")) == [
         ("o1", 2, True, "Ren|o1", "o1", "User"),
@@ -151,12 +156,22 @@ def test_documents_can_be_deep_wide_and_long(spark, source):
     long = "".join(f'<b n="{n}"/><c/>' for n in range(12))
     text = "".join(f"{OPEN}>{body}</ar:archive>" for body in (deep, wide, long, '<b n="0"/>'))
     nested = xml_nested_documents(spark, source(landing_files=landed("archive", {"f": text})))
-    deep, wide, long, short = (json.loads(text) for *_, text in tuples(nested))
+    deep, wide, long, short = (json.loads(text) for *_, text, _ in tuples(nested))
     assert reduce(dict.get, "a" * 199, deep) == {"_ns": None, "a_": 1, "a": {"_ns": None, "a": 1}}
     assert len(wide) == 10_002 and wide["tag10000"]["n"] == 10_000
     assert [b["n"] for b in long["b"]] == list(range(12)) and short["b"] == long["b"][:1]
 
 
+def test_a_record_too_deep_for_a_variant_keeps_its_content(spark, source, output):
+    deep = f"{OPEN}>{'<a>' * 1_100}core{'</a>' * 1_100}</ar:archive>"
+    folder = source(landing_files=landed("archive", {"f": deep + BARE}))
+    nested = tuples(xml_nested_documents(spark, folder, output=output))
+    whole = '{"_ns":"urn:ar"' + ',"a":{"_ns":null' * 1_100 + ',"_text":"core"' + "}" * 1_101
+    assert nested[0] == ("f", 1, whole, True) and nested[1][3] is False
+    stored = Store(spark, output).read("archive_documents")
+    assert tuples(stored, "record_nbr", "oversized_json") == [(1, whole), (2, None)]
+
+
 def test_a_stray_byte_in_a_large_file_costs_only_its_own_record(spark, tmp_path, output):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "5000")
