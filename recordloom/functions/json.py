@@ -36,6 +36,12 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _PLAIN_STRING = r'"[^"\\,:\x00-\x1f]*+"'
 _PLAIN_MEMBER = f"{_PLAIN_STRING}:(?:{_NUMBER}|{_PLAIN_STRING}|true|false|null)"
 _PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+\}}\z"
+_EXACT = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "ignoreNullFields": "false",
+    "mode": "FAILFAST",
+}
 
 
 def parse_object(text: ColumnOrName, schema: str | T.StructType) -> Column:
@@ -54,6 +60,16 @@ def parse_object(text: ColumnOrName, schema: str | T.StructType) -> Column:
     return bind(_parse_with_marker(text), decode)
 
 
+def to_exact_json(value: ColumnOrName) -> Column:
+    """A struct or array as JSON text that keeps null fields and microseconds."""
+    return F.to_json(value, _EXACT)
+
+
+def from_exact_json(text: ColumnOrName, schema: str | T.DataType) -> Column:
+    """The value that `to_exact_json` wrote. Any other text is an error."""
+    return F.from_json(text, schema, _EXACT)
+
+
 def is_object(text: ColumnOrName) -> Column:
     """Whether the text is one well-formed JSON object; never null."""
     return _is_whole(_parse_with_marker(text), text) & column(text).rlike(r"\A\s*\{")

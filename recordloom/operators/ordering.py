@@ -65,6 +65,22 @@ def with_earlier_max(
     return _run(rows, key, order, {name: scan})
 
 
+def with_running_maxima(
+    rows: DataFrame, key: Names, order: Names, values: Mapping[str, ColumnOrName]
+) -> DataFrame:
+    """Add the greatest of each named value from the group's start up to and including the row."""
+
+    def scan(value: ColumnOrName) -> _Scan:
+        return _Scan(
+            within_slice=lambda window: F.max(value).over(_so_far(window)),
+            summary=F.max(value),
+            across_slices=lambda peaks, window: F.max(peaks).over(_before(window)),
+            combine=F.greatest,
+        )
+
+    return _run(rows, key, order, {name: scan(value) for name, value in values.items()})
+
+
 def with_running_sums(
     rows: DataFrame,
     key: Names,
@@ -80,9 +96,7 @@ def with_running_sums(
 
     def scan(value: ColumnOrName, backwards: bool) -> _Scan:
         return _Scan(
-            within_slice=lambda window: or_zero(
-                F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-            ),
+            within_slice=lambda window: or_zero(F.sum(value).over(_so_far(window))),
             summary=F.sum(value),
             across_slices=lambda sums, window: F.sum(sums).over(_before(window)),
             combine=lambda total, others: total + or_zero(others),
@@ -142,6 +156,10 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _run(rows: DataFrame, key: Names, order: Names, scans: Mapping[str, _Scan]) -> DataFrame:
     keys, order = name_list(key), name_list(order)
 

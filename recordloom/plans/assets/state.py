@@ -21,8 +21,8 @@ def effective_state(entries: ColumnOrName) -> Column:
     return last_per_name(named, "field_name")
 
 
-def apply_measures(assets: DataFrame, measures: DataFrame) -> DataFrame:
-    """Merge what each device `measured` after an asset's `updated_at` into its `current_state`."""
+def with_measured_state(assets: DataFrame) -> DataFrame:
+    """Merge what was `measured` after an asset's `updated_at` into its `current_state`."""
     seen_until = F.col("updated_at")
     news = F.filter("measured", lambda entry: seen_until.isNull() | (entry["ts"] > seen_until))
     merged = effective_state(F.concat(or_empty("current_state"), "news"))
@@ -30,12 +30,7 @@ def apply_measures(assets: DataFrame, measures: DataFrame) -> DataFrame:
         "current_state": F.when(F.size("news") > 0, merged).otherwise(F.col("current_state")),
         "updated_at": F.coalesce(F.array_max("news.ts"), seen_until),
     }
-    return (
-        lookup(assets, measures, "device_id", spread_by="asset_id")
-        .withColumn("news", news)
-        .withColumns(updates)
-        .select(*assets.columns)
-    )
+    return assets.withColumn("news", news).withColumns(updates).drop("news", "measured")
 
 
 @job
@@ -44,7 +39,8 @@ def asset_state_refresh(
 ) -> DataFrame:
     """Update the table `assets` with the newest value of every measure, and list the new states."""
     readings = device_readings(spark, source).select("device_id", "ts", "reading_id", "measures")
-    assets = apply_measures(read_table(spark, source, "assets"), newest_measures(spread(readings)))
+    stored, measures = read_table(spark, source, "assets"), newest_measures(spread(readings))
+    assets = with_measured_state(lookup(stored, measures, "device_id", spread_by="asset_id"))
     return (
         Store(spark, output)
         .replace("assets", assets)

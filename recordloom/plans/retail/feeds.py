@@ -18,7 +18,7 @@ from recordloom.operators.ordering import with_running_sums
 from recordloom.operators.ranking import first_per_key
 from recordloom.plans.periods import NOW
 from recordloom.sources.landing import FILE_ORDER, delimited_records, landed_lines, newest_records
-from recordloom.sources.store import Store, keyed_by
+from recordloom.sources.store import Store
 from recordloom.sources.tables import read_table
 
 
@@ -190,7 +190,7 @@ def card_file_update(
 
     Each step commits its cards, its `quarantine` and its progress together, so a stopped run goes
     on where it was. A step takes whole files, and by default all that are waiting. After the
-    first, it reads and writes only the cards that its lines name.
+    first, it shuffles and writes only the cards that its lines name.
     """
     store, waiting = Store(spark, output), landed_lines(spark, source, *LAYOUTS)
     if store.has("applied_files"):
@@ -207,7 +207,7 @@ def card_file_update(
                 named = store.read("cards", matching=lines.select(_card_of_line()).distinct())
                 store.merge("cards", apply_feeds(materialize(named), lines, now), ONE_PER_CARD)
             else:
-                store.replace("cards", apply_feeds(cards, lines, now), keyed_by(spark, "card_nbr"))
+                store.replace("cards", apply_feeds(cards, lines, now))
             store.append_all({"quarantine": invalid_lines(lines), "applied_files": progress})
     return (store.read("cards") if store.has("cards") else cards).select(
         "card_nbr",

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -20,11 +22,18 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keyed state then lives on the executors' disks, and a batch saves only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_open_block: ContextVar[ExitStack | None] = ContextVar("open_block", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -50,12 +59,25 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder that every executor can reach. It lasts as long as the application."""
+    """Make a new folder that every executor can reach.
+
+    It lasts as long as the application, or as the `passing_scratch` block in which it is made.
+    """
     folder = Folder(spark, f"{_shared_root(spark)}/recordloom-{uuid.uuid4().hex}")
-    folder.create_until_exit()
+    remove = folder.create_until_exit()
+    if block := _open_block.get():
+        block.callback(remove)
     return folder.path
 
 
+@contextmanager
+def passing_scratch() -> Iterator[None]:
+    """Remove at the end of a block the scratch folders that this thread made in it."""
+    with ExitStack() as block:
+        block.callback(_open_block.reset, _open_block.set(block))
+        yield
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -23,14 +24,23 @@ class Folder:
         """The absolute path with its scheme, as Spark reports it for the files inside."""
         return self._files.makeQualified(self._hadoop_path(self.path)).toString()
 
-    def create_until_exit(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def create_until_exit(self) -> Callable[[], None]:
+        """Create the folder, which must be new, and have it removed when the application ends.
+
+        Returns a function that removes it sooner. There is no way to remove any other folder.
+        """
         folder = self._hadoop_path(self.path)
         if self._files.exists(folder):
             raise FileExistsError(self.path)
         self._files.mkdirs(folder)
         self._files.deleteOnExit(folder)
 
+        def remove() -> None:
+            self._files.delete(folder, True)
+            self._files.cancelDeleteOnExit(folder)
+
+        return remove
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match; none if the folder does not exist."""
         return [entry.getPath().getName() for entry in self._matching(pattern)]

@@ -16,20 +16,18 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from recordloom.operators.joins import lookup
 from recordloom.operators.merging import MergeRule, in_write_order, merge_ordered, merge_rows
-from recordloom.session import scratch_folder, shuffle_width
+from recordloom.session import scratch_folder
 from recordloom.sources.filesystem import Folder, glob_literal
 
 # This many increments of one generation are rewritten as one of the next, so that a table fed by n
 # batches is read from O(log n) folders and no batch has to rewrite all of it.
 INCREMENTS_PER_GENERATION = 8
 _CONCURRENT_WRITES = 4
-_BUCKET = "key_bucket"
 
 
 class Layout(NamedTuple):
@@ -38,19 +36,12 @@ class Layout(NamedTuple):
     file_format: str = "parquet"
     options: Mapping[str, str] = {}
     partition_by: Sequence[str] = ()
-    bucket_by: Sequence[str] = ()
-    buckets: int = 1
 
 
 PARQUET = Layout()
 Tables = Mapping[str, DataFrame]
 
 
-def keyed_by(spark: SparkSession, *key: str) -> Layout:
-    """Parquet partitioned by a hash of the key, so that a read of a few keys skips most files."""
-    return Layout(bucket_by=key, buckets=shuffle_width(spark))
-
-
 class Store:
     """The tables under `path` as last committed. Without a path they go to a scratch folder."""
 
@@ -82,20 +73,45 @@ class Store:
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """The rows of a table. Later commits do not change what this DataFrame returns.
 
-        `matching` holds distinct values of some key columns, and only their rows are returned. In
-        a table that is `keyed_by` those columns, Spark prunes the partitions of all other keys.
+        `matching` holds distinct values of some key columns, and only their rows are merged.
         """
         if not self.has(name):
             raise LookupError(f"{self.path} has no table {name}, only {self.tables()}")
         table = self._tables[name]
         return self._combine(table, table["folders"], matching)
 
+    def stream_as_replaced(self, name: str) -> DataFrame:
+        """The rows that a Parquet table was last replaced with, as a stream of a single batch."""
+        table = self._tables[name]
+        reader = self.spark.readStream.schema(T.StructType.fromJson(table["schema"]))
+        return reader.parquet(glob_literal(f"{self.path}/data/{table['folders'][0]['name']}"))
+
+    def insist_on(self, **settings: object) -> None:
+        """Have the next commit note settings that the tables rest on; others are refused then."""
+        noted = self._manifest.setdefault("settings", settings)
+        if noted != settings:
+            raise ValueError(f"{self.path} was written with {noted}, not with {settings}")
+
     def replace(self, name: str, rows: DataFrame, layout: Layout = PARQUET) -> DataFrame:
         """Make `rows` the whole table. Returns them as written."""
         with self.transaction():
             self._tables[name] = self._describe(rows, layout, None, [self._write(rows, layout, 0)])
         return self.read(name)
 
+    def exchange_partitions(
+        self, name: str, column: str, dropped: Callable[[str], bool], added: DataFrame
+    ) -> None:
+        """Drop partitions of a table by their value in `column`, and add rows beside the rest."""
+        layout, folders = Layout(partition_by=[column]), []
+        with self.transaction():
+            for folder in self._tables[name]["folders"] if self.has(name) else []:
+                kept = [part for part in folder["partitions"] if not dropped(part.split("=")[1])]
+                folders.append(folder | {"partitions": kept})
+            new = self._write(added.hint("rebalance", column), layout, 0)
+            new["partitions"] = Folder(self.spark, *self._paths(new)).names("*=*")
+            used = [folder for folder in [*folders, new] if folder["partitions"]]
+            self._tables[name] = self._describe(added, layout, None, used or [new])
+
     def append(self, name: str, rows: DataFrame, layout: Layout = PARQUET) -> DataFrame:
         """Add rows to a table, which keeps its first layout. Returns the added rows as written."""
         return self._add(name, rows, None, layout)
@@ -139,10 +155,17 @@ class Store:
             self._in_transaction = False
 
     def unused_folders(self) -> list[str]:
-        """Data folders that no table uses: replaced versions, and writes that never committed."""
-        used = {folder["name"] for table in self._tables.values() for folder in table["folders"]}
-        present = Folder(self.spark, f"{self.path}/data").names()
-        return [f"{self.path}/data/{name}" for name in present if name not in used]
+        """Folders that no table uses: replaced versions, dropped partitions and failed writes."""
+        used = {f["name"]: f for table in self._tables.values() for f in table["folders"]}
+        unused = []
+        for name in Folder(self.spark, f"{self.path}/data").names():
+            folder = Folder(self.spark, f"{self.path}/data/{name}")
+            if name not in used:
+                unused.append(folder.path)
+            elif "partitions" in used[name]:
+                dropped = set(folder.names("*=*")) - set(used[name]["partitions"])
+                unused += [f"{folder.path}/{partition}" for partition in sorted(dropped)]
+        return unused
 
     @property
     def _tables(self) -> dict[str, dict]:
@@ -184,31 +207,34 @@ class Store:
             table["folders"][-INCREMENTS_PER_GENERATION:] = [combined]
 
     def _write(self, rows: DataFrame, layout: Layout, generation: int) -> dict:
-        name, partitions = uuid.uuid4().hex, list(layout.partition_by)
-        if layout.bucket_by:
-            rows = rows.withColumn(_BUCKET, _bucket(layout, rows.schema)).hint("rebalance", _BUCKET)
-            partitions.append(_BUCKET)
+        name = uuid.uuid4().hex
         writer = rows.write.format(layout.file_format).options(**layout.options)
-        writer.partitionBy(*partitions).save(f"{self.path}/data/{name}")
+        writer.partitionBy(*layout.partition_by).save(f"{self.path}/data/{name}")
         return {"name": name, "generation": generation}
 
     def _combine(
         self, table: dict, folders: list[dict], matching: DataFrame | None = None
     ) -> DataFrame:
         layout, schema = Layout(**table["layout"]), T.StructType.fromJson(table["schema"])
-        stored = T.StructType([*schema]).add(_BUCKET, "long") if layout.bucket_by else schema
-        reader = self.spark.read.format(layout.file_format).options(**layout.options).schema(stored)
-        parts = [reader.load(f"{glob_literal(self.path)}/data/{f['name']}") for f in folders]
+        reader = self.spark.read.format(layout.file_format).options(**layout.options).schema(schema)
+        parts = [
+            reader.option("basePath", f"{self.path}/data/{folder['name']}").load(
+                [glob_literal(path) for path in self._paths(folder)]
+            )
+            for folder in folders
+        ]
         rows = in_write_order(parts)
         if matching is not None:
-            if layout.bucket_by and set(layout.bucket_by) <= set(matching.columns):
-                touched = matching.agg(F.collect_set(_bucket(layout, schema))).first()[0]
-                rows = rows.where(F.col(_BUCKET).isin(touched))
             rows = lookup(rows, matching, matching.columns, spread_by=schema.names, how="left_semi")
         if table["rule"] and len(parts) > 1:
             rows = merge_ordered(MergeRule(**table["rule"]), rows)
         return rows.select(*[f"`{name}`" for name in schema.names])
 
+    def _paths(self, folder: dict) -> list[str]:
+        """The folder, or those of its partitions that a table still uses."""
+        path = f"{self.path}/data/{folder['name']}"
+        return [f"{path}/{name}" for name in folder.get("partitions", ())] or [path]
+
     @staticmethod
     def _describe(
         rows: DataFrame, layout: Layout, rule: MergeRule | None, folders: list[dict]
@@ -219,8 +245,3 @@ class Store:
             "rule": rule and rule._asdict(),
             "folders": folders,
         }
-
-
-def _bucket(layout: Layout, schema: T.StructType) -> Column:
-    key = [F.col(name).cast(schema[name].dataType) for name in layout.bucket_by]
-    return F.pmod(F.xxhash64(*key), F.lit(layout.buckets))

@@ -27,20 +27,23 @@ _JDBC = "jdbc:"
 _STORE = "store:"
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """The table `name` of a source."""
+def read_table(
+    spark: SparkSession, source: str, name: str, schema: str | None = None
+) -> DataFrame:
+    """The table `name` of a source. With a declared `schema`, its folder may still be empty."""
     prepare(spark)
     if source.startswith(_STORE):
         path, _, fallback = source.removeprefix(_STORE).partition("|")
         store = Store(spark, path)
         if fallback and not store.has(name):
-            return read_table(spark, fallback, name)
+            return read_table(spark, fallback, name, schema)
         return store.read(name)
     if source.startswith(_CATALOG):
         return spark.table(f"{source.removeprefix(_CATALOG)}.{name}")
     if source.startswith(_JDBC):
         return _read_jdbc(spark, source, name)
-    return spark.read.parquet(f"{glob_literal(source)}/{name}.parquet")
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{glob_literal(source)}/{name}.parquet")
 
 
 def stream_table(

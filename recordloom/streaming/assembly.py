@@ -1,20 +1,28 @@
-"""Building documents from a stream of changed parent and child rows."""
+"""Building documents from a stream of changed parent and child rows.
 
-from collections.abc import Sequence
+Spark's state store keeps the newest version of each parent and child, so a child can wait there for
+its parent and a batch reads no stored table. The children of a hot parent are split over lanes.
+Each lane hears of the parent, and keeps its own part of the document.
+"""
+
+from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recordloom.catalog import job
 from recordloom.functions.times import from_epoch_micros
 from recordloom.operators.execution import cached
-from recordloom.operators.joins import lookup
 from recordloom.operators.merging import MergeRule
 from recordloom.operators.nesting import embed_many
-from recordloom.sources.changes import changed_documents
-from recordloom.sources.store import Store, keyed_by
+from recordloom.sources.changes import EVENT_SCHEMA, changed_documents
+from recordloom.sources.store import Store
+from recordloom.sources.tables import read_table
 from recordloom.streaming.changes import live_changes
+from recordloom.streaming.keyed_state import MOST_LANES, entry_of, fold_in_lanes, plan_lanes
 from recordloom.streaming.runner import CATCH_UP, Pace, run_stream
 
 # Fields with these endings arrive as microseconds since 1970; all others are strings.
@@ -61,19 +69,51 @@ def raw_rows(events: DataFrame, plan: Assembly) -> DataFrame:
     )
 
 
-def assemble(store: Store, rows: DataFrame, plan: Assembly) -> None:
-    """Rebuild the `documents` that a batch of raw rows touches.
+def assemble_part(state: dict | None, entries: Iterator[dict], _) -> tuple[dict, list[dict]]:
+    """The fold of one lane of a parent: its part of the document if that changed, and the marks."""
+    part = state or {"parent": None, "children": {}, "waiting": []}
+    arrived, changed = set(), False
+    for entry in entries:
+        version, child = [entry["seq"], entry["row"]], entry["child"]
+        versions, name = (part, "parent") if child is None else (part["children"], child)
+        if versions.get(name) is None or versions[name][0] < entry["seq"]:
+            versions[name], changed = version, True
+        if entry["own"]:
+            arrived.add(entry["seq"])
+
+    waiting, is_built = arrived.union(part["waiting"]), part["parent"] is not None
+    part["waiting"] = [] if is_built else sorted(waiting)
+    marks = {"seqs": sorted(waiting if is_built else arrived), "processed": is_built}
+    outcome = {"key": entry["key"], "part_nbr": entry["lane"] + 1} | marks
+    if is_built and changed:
+        children = [row for _, (_, row) in sorted(part["children"].items())]
+        outcome |= {"parent": part["parent"][1], "children": children}
+    return part, [outcome]
+
+
+def assembled(rows: DataFrame, plan: Assembly, lanes: dict[str, int]) -> DataFrame:
+    """The stream of what `assemble_part` makes of a stream of `raw_rows`."""
+    child, is_parent = F.col(plan.child_key), F.isnull(plan.child_key)
+    entries = rows.select(
+        F.col(plan.parent_key).alias("key"),
+        F.when(is_parent, F.col("seq") % MOST_LANES).otherwise(F.xxhash64(child)).alias("slot"),
+        F.when(is_parent, F.col("seq")).alias("rank"),
+        entry_of(seq="seq", child=child, row=F.struct(*rows.drop("seq", plan.parent_key).columns)),
+    )
+    outcome = (
+        T.DataType.fromDDL("key string, part_nbr int, seqs array<bigint>, processed boolean")
+        .add("parent", rows.select(*plan.parent_fields).schema)
+        .add("children", T.ArrayType(rows.select(child, *plan.child_fields).schema))
+    )
+    return fold_in_lanes(entries, lanes, assemble_part, outcome)
+
 
-    `latest_rows` keeps the newest version of every parent and child, so a child can wait there for
-    its parent. `raw_records` tells for each event whether it has been `processed` or still waits.
-    """
+def whole_documents(parts: DataFrame, plan: Assembly) -> DataFrame:
+    """Stored `documents` with the parts of each put together, or cut into the plan's pages."""
     key = plan.parent_key
-    newest, by_parent = MergeRule([key, plan.child_key], order=["seq"]), keyed_by(store.spark, key)
-    touched = store.merge("latest_rows", rows, newest, by_parent).select(key).distinct()
-    family, is_child = store.read("latest_rows", matching=touched), F.isnotnull(plan.child_key)
-    documents = embed_many(
-        family.where(~is_child).select(key, *plan.parent_fields),
-        family.where(is_child),
+    return embed_many(
+        parts.where("part_nbr = 1").select(key, *plan.parent_fields),
+        parts.select(key, F.inline(plan.children)),
         plan.children,
         key=key,
         child_key=key,
@@ -81,17 +121,6 @@ def assemble(store: Store, rows: DataFrame, plan: Assembly) -> None:
         order=plan.child_key,
         page_size=plan.children_per_page,
     )
-    page = [key, "page_nbr"] if plan.children_per_page else [key]
-    built = store.merge("documents", documents, MergeRule(page)).select(key).distinct()
-
-    waiting = rows.select(key, "seq")
-    if store.has("raw_records"):
-        earlier = store.read("raw_records", matching=touched).where("NOT processed")
-        waiting = waiting.union(earlier.select(key, "seq"))
-    marked = lookup(
-        waiting, built.select(key, F.lit(True).alias("processed")), key, spread_by="seq"
-    )
-    store.merge("raw_records", marked.fillna(False), MergeRule([key, "seq"]), by_parent)
 
 
 @job
@@ -102,13 +131,30 @@ def claim_cdc_assembly(
     output: str | None = None,
     pace: Pace = CATCH_UP,
     plan: Assembly = CLAIMS,
+    hot_parents: Sequence[str] = (),
 ) -> DataFrame:
-    """Assemble claim `documents` from changed claims and lines, whichever comes first."""
-    store, plan = Store(spark, output), Assembly(*plan)
-
-    def apply(batch: DataFrame) -> None:
-        with cached(batch) as rows:
-            assemble(store, rows, plan)
+    """Assemble claim `documents` from changed claims and lines, whichever comes first.
 
-    run_stream(raw_rows(live_changes(spark, source, pace), plan), store, apply, pace)
-    return store.read("documents")
+    `raw_records` tells for each event whether it has been `processed` or still waits. A document is
+    one stored row, unless its claim is hot: then each `part_nbr` has a share of the lines.
+    `hot_parents` names claims that are not busy yet but will be.
+    """
+    store, plan = Store(spark, output), Assembly(*plan)
+    present = partial(read_table, spark, source, "change_events", EVENT_SCHEMA)
+    lanes = plan_lanes(
+        store, present, lambda events: raw_rows(events, plan).select(plan.parent_key), hot_parents
+    )
+    key = F.col("key").alias(plan.parent_key)
+
+    def upsert(batch: DataFrame) -> None:
+        with cached(batch) as outcomes:
+            marks = outcomes.select(key, F.explode("seqs").alias("seq"), "processed")
+            store.merge("raw_records", marks, MergeRule([plan.parent_key, "seq"]))
+            parts = outcomes.where("children IS NOT NULL").select(
+                key, "part_nbr", "parent.*", F.col("children").alias(plan.children)
+            )
+            store.merge("documents", parts, MergeRule([plan.parent_key, "part_nbr"]))
+
+    rows = raw_rows(live_changes(spark, source, pace), plan)
+    run_stream(assembled(rows, plan, lanes), store, upsert, pace)
+    return whole_documents(store.read("documents"), plan)

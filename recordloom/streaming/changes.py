@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recordloom.catalog import job
 from recordloom.functions.json import member_name, object_members
 from recordloom.functions.text import collection_name
-from recordloom.operators.execution import cached, materialize, with_costly_column
+from recordloom.operators.execution import cached, with_costly_column
 from recordloom.operators.filtering import with_matches
 from recordloom.operators.merging import MergeRule
 from recordloom.operators.ordering import with_previous
@@ -16,13 +16,22 @@ from recordloom.plans.members.parties import PROMOTED_FIELDS
 from recordloom.plans.replication.lag import EXCLUDED_NAMESPACES
 from recordloom.plans.wellness.activities import LATEST_ACTIVITY, activity_versions
 from recordloom.sources.changes import EVENT_SCHEMA, WRITES, changed_documents
-from recordloom.sources.store import Store, keyed_by
+from recordloom.sources.store import Store
 from recordloom.sources.tables import stream_table
-from recordloom.streaming.runner import CATCH_UP, Pace, first_deliveries, recent_history, run_stream
+from recordloom.streaming.keyed_state import with_recalled
+from recordloom.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    first_deliveries,
+    run_stream,
+    with_neighbours,
+)
 
 DOCUMENT = ["ns", "document_key"]
 ONE_PER_CHANGE = MergeRule([*DOCUMENT, "seq"])
 STAMP_OFFSET = 100_000
+# The log entries that say what a document is, or that it is gone.
+_IS_STATE = "is_delete OR has_document"
 
 
 def live_changes(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
@@ -40,6 +49,19 @@ def replicated(events: DataFrame, excluded: Sequence[str]) -> DataFrame:
     ).withColumn("is_delete", operation == "delete")
 
 
+def update_replica(store: Store, events: DataFrame, excluded: Sequence[str]) -> None:
+    """Apply events to the table `replica`.
+
+    A deleted document stays as a row with `is_delete`, so that a late older write cannot revive it.
+    """
+    effects = (
+        replicated(events, excluded)
+        .where("is_delete OR full_document IS NOT NULL")
+        .select(*DOCUMENT, "full_document", "seq", "cluster_time", "is_delete")
+    )
+    store.merge("replica", effects, MergeRule(DOCUMENT, order=["seq"]))
+
+
 @job
 def change_replica_stream(
     spark: SparkSession,
@@ -49,44 +71,28 @@ def change_replica_stream(
     pace: Pace = CATCH_UP,
     excluded: Sequence[str] = EXCLUDED_NAMESPACES,
 ) -> DataFrame:
-    """Keep the table `replica` in step with all collections, and return its existing documents.
-
-    A deleted document stays as a row with `is_delete`, so that a late older write cannot revive it.
-    """
-    store = Store(spark, output)
-    effects = (
-        replicated(live_changes(spark, source, pace), excluded)
-        .where("is_delete OR full_document IS NOT NULL")
-        .select(*DOCUMENT, "full_document", "seq", "cluster_time", "is_delete")
-    )
-    newest = MergeRule(DOCUMENT, order=["seq"])
-    run_stream(effects, store, lambda batch: store.merge("replica", batch, newest), pace)
+    """Keep the table `replica` in step with all collections, and return its existing documents."""
+    store, events = Store(spark, output), live_changes(spark, source, pace)
+    run_stream(events, store, lambda batch: update_replica(store, batch, excluded), pace)
     return store.read("replica").where("NOT is_delete").drop("is_delete")
 
 
-def log_changes(store: Store, entries: DataFrame) -> None:
-    """Add entries to `audit_log`, giving each delete the document as it was before.
+def log_changes(store: Store, batch: DataFrame) -> None:
+    """Add a batch of entries to `audit_log`, giving each delete the document as it was before.
 
-    Logged deletes that follow the batch's oldest event are worked out again, because a late write
-    may have come between them and what they had taken for the document. Only the history of
-    documents with such a delete is read.
+    A logged delete is worked out again if a late entry has come directly before it.
     """
-    is_state, oldest = "is_delete OR has_document", None
-    known = entries.where(is_state)
-    if store.has("audit_log"):
-        oldest = entries.agg(F.min("seq")).first()[0]
-        recent = store.read("audit_log").where(F.col("seq") >= F.lit(oldest))
-        deleted = entries.unionByName(recent).where("is_delete").select(*DOCUMENT).distinct()
-        history = store.read("audit_log", matching=materialize(deleted)).where(is_state)
-        known = known.unionByName(recent_history(history, DOCUMENT, "seq", oldest))
-    with cached(known.dropDuplicates(["seq"])) as states:
-        chained = with_previous(states, DOCUMENT, "seq", ["is_delete", "logged_document"], "before")
-        removed = F.expr("if(NOT before.is_delete, before.logged_document, document_key)")
-        deletes = chained.where("is_delete").withColumn("logged_document", removed)
-        if oldest is not None:
-            deletes = deletes.where(F.col("seq") >= oldest)
-        logged = entries.where("NOT is_delete").unionByName(deletes.drop("before"))
-        store.merge("audit_log", logged, ONE_PER_CHANGE, keyed_by(store.spark, *DOCUMENT))
+    with cached(batch) as rows:
+        entries = with_neighbours(store, "audit_log", rows, DOCUMENT, "seq", F.expr(_IS_STATE))
+    before = ["is_delete", "logged_document", "fresh"]
+    removed = F.expr("if(NOT before.is_delete, before.logged_document, document_key)")
+    deletes = (
+        with_previous(entries.where(_IS_STATE), DOCUMENT, "seq", before, "before")
+        .where("is_delete AND (fresh OR before.fresh)")
+        .withColumn("logged_document", removed)
+    )
+    logged = entries.where("fresh AND NOT is_delete").unionByName(deletes.drop("before"))
+    store.merge("audit_log", logged.drop("fresh"), ONE_PER_CHANGE)
 
 
 @job
@@ -98,7 +104,10 @@ def change_audit_log(
     pace: Pace = CATCH_UP,
     excluded: Sequence[str] = EXCLUDED_NAMESPACES,
 ) -> DataFrame:
-    """Log every replicated change in `audit_log`; a delete shows the document that it removed."""
+    """Log every replicated change in `audit_log`; a delete shows the document that it removed.
+
+    The newest version of each document is kept in Spark's state store, not looked up in the log.
+    """
     store = Store(spark, output)
     entries = replicated(live_changes(spark, source, pace), excluded).selectExpr(
         *DOCUMENT,
@@ -108,6 +117,7 @@ def change_audit_log(
         "full_document IS NOT NULL AS has_document",
         "coalesce(full_document, 'ERROR Missing document') AS logged_document",
     )
+    entries = with_recalled(entries, DOCUMENT, F.when(F.expr(_IS_STATE), F.col("seq")))
     run_stream(entries, store, lambda batch: log_changes(store, batch), pace)
     collection = collection_name("ns").alias("collection_name")
     return store.read("audit_log").select(

@@ -5,16 +5,24 @@ from pyspark.sql import functions as F
 
 from recordloom.catalog import job
 from recordloom.functions.times import time_text
-from recordloom.operators.execution import cached, materialize, materialize_measuring
+from recordloom.operators.execution import cached, materialize, union_all
 from recordloom.operators.joins import lookup
 from recordloom.operators.merging import MergeRule
 from recordloom.operators.ordering import with_previous
+from recordloom.operators.ranking import last_per_key
 from recordloom.plans.entities import current
 from recordloom.sources.filesystem import Folder, glob_literal
 from recordloom.sources.landing import LOSSLESS_CSV
-from recordloom.sources.store import Store, keyed_by
+from recordloom.sources.store import Store
 from recordloom.sources.tables import stream_table
-from recordloom.streaming.runner import CATCH_UP, Pace, first_deliveries, recent_history, run_stream
+from recordloom.streaming.keyed_state import with_recalled
+from recordloom.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    first_deliveries,
+    run_stream,
+    with_neighbours,
+)
 
 # The fields whose changes a claim's history records, with their types.
 TRACKED_FIELDS = {
@@ -30,6 +38,7 @@ TRACKED_FIELDS = {
     "service_end_date": "timestamp_ntz",
 }
 NOTICE_SCHEMA = "update_id bigint, claim_id string, member_id string"
+WISH_SCHEMA = "id bigint, member_id string, contact_preference string"
 TRACKED_SCHEMA = ", ".join(
     [NOTICE_SCHEMA, "updated_at timestamp_ntz", *map(" ".join, TRACKED_FIELDS.items())]
 )
@@ -60,44 +69,39 @@ def field_changes(old: Column) -> Column:
 
 
 def history_entries(updates: DataFrame, claims: DataFrame) -> DataFrame:
-    """Compare each claim's updates, from its `first_fresh` one on, with the claim as it then was.
+    """Compare the `fresh` updates, and those directly after one, with the `claim` as it then was.
 
     The only field that an update changes is the sequence number, so an entry depends on just the
     update before it.
     """
-    as_loaded = F.struct(*TRACKED_FIELDS, "loaded_sequence_id").alias("claim")
-    stored = claims.select("claim_id", "first_fresh", as_loaded)
-    chained = with_previous(updates, "claim_id", "update_id", "sequence_id", "before")
-    sequence = F.expr("nvl2(before, before.sequence_id + 1L, claim.loaded_sequence_id)")
+    chained = with_previous(updates, "claim_id", "update_id", ["sequence_id", "fresh"], "before")
+    sequence = F.expr("nvl2(before, before.sequence_id + 1L, claim.sequence_id)")
     changes = field_changes(F.col("claim").withField("sequence_id", sequence))
     # All entries of a claim that is still being set up share one slot, so only the last one stays.
     slot = F.expr("if(claim.claim_status_text = 'initiating', NULL, update_id) AS slot")
     return (
-        lookup(chained, stored, "claim_id", spread_by="update_id", how="inner", sample_from=updates)
-        .where("update_id >= first_fresh")
+        lookup(chained, claims, "claim_id", spread_by="update_id", how="inner", sample_from=updates)
+        .where("fresh OR before.fresh")
         .select("claim_id", slot, "update_id", "updated_at", changes.alias("changes"))
     )
 
 
 def record_history(store: Store, batch: DataFrame) -> None:
-    """Apply a batch of updates. Entries that follow a late update are worked out again."""
-    by_claim = keyed_by(store.spark, "claim_id")
-    fresh = first_deliveries(store, "updates", batch, "update_id", by_claim)
-    per_claim = fresh.groupBy("claim_id").agg(F.min("update_id").alias("first_fresh"))
-    touched, oldest = materialize_measuring(per_claim, "min(first_fresh)")
-    claims, updates = store.read("claims", matching=touched.select("claim_id")), fresh
-    if store.has("claim_history"):
-        history = store.read("updates", matching=touched.select("claim_id"))
-        updates = materialize(recent_history(history, ["claim_id"], "update_id", oldest))
-    entries = history_entries(updates, claims.join(touched, "claim_id"))
+    """Apply a batch of updates that comes with each one's `claim` as loaded, in rows of its own."""
+    claims = batch.where("claim IS NOT NULL").select("claim_id", "claim")
+    received = batch.where("claim IS NULL").drop("claim")
+    updates = with_neighbours(store, "updates", received, ["claim_id"], "update_id", F.lit(True))
+    store.append("updates", updates.where("fresh").drop("fresh"))
+    entries = history_entries(updates, claims)
     store.merge("claim_history", entries, MergeRule(["claim_id", "slot"], order=["update_id"]))
 
     last = updates.groupBy("claim_id").agg(
         F.expr("try_add(max_by(sequence_id, update_id), 1) AS sequence_id"),
         F.expr("max_by(updated_at, update_id) AS updated_at"),
     )
-    advanced = claims.drop("sequence_id", "updated_at").join(last, "claim_id")
-    store.merge("claims", advanced.select(*claims.columns), MergeRule(["claim_id"]))
+    loaded = claims.select("claim.*")
+    advanced = loaded.drop("sequence_id", "updated_at").join(last, "claim_id")
+    store.merge("claims", advanced.select(*loaded.columns), MergeRule(["claim_id"]))
 
 
 @job
@@ -107,15 +111,23 @@ def claim_change_history(
     """Record field by field how each update differs from its claim, and list the differences.
 
     `claims` gets the new sequence number and update time. A history has no bound, so it is kept
-    beside the claims in `claim_history`, and committed with them.
+    beside the claims in `claim_history`, and committed with them. Each claim and its newest update
+    are kept in Spark's state store, so a batch looks into neither table.
     """
     store = Store(spark, output)
     if not store.has("claims"):
-        added = ["sequence_id AS loaded_sequence_id", "cast(NULL AS timestamp_ntz) AS updated_at"]
-        claims = current(spark, source, "claims").selectExpr("*", *added)
-        store.replace("claims", claims, keyed_by(spark, "claim_id"))
+        never = F.lit(None).cast("timestamp_ntz")
+        store.replace("claims", current(spark, source, "claims").withColumn("updated_at", never))
+    claims = store.stream_as_replaced("claims").selectExpr("claim_id", "struct(*) AS claim")
     updates = stream_table(spark, source, "claim_updates", TRACKED_SCHEMA, pace.files_per_batch)
-    run_stream(updates, store, lambda batch: record_history(store, batch), pace)
+    rank, is_claim = F.coalesce("update_id", "claim.id"), F.isnotnull("claim")
+
+    def apply(batch: DataFrame) -> None:
+        with cached(batch) as rows:
+            record_history(store, rows)
+
+    both = with_recalled(union_all([updates, claims]), "claim_id", rank, kind=is_claim)
+    run_stream(both, store, apply, pace)
     return (
         store.read("claim_history")
         .select("*", F.inline("changes"))
@@ -144,19 +156,25 @@ def decide_notices(updates: DataFrame, members: DataFrame) -> DataFrame:
 def claim_notice_suppression(
     spark: SparkSession, source: str, *, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Queue one notice per claim change in `sent` or `suppressed`, by the member's wish then."""
+    """Queue one notice per claim change in `sent` or `suppressed`, by the member's wish then.
+
+    The members are followed as a second stream, and each one's last wish is kept in Spark's state
+    store. So new loads of members take effect, and no batch reads the earlier ones.
+    """
     store = Store(spark, output)
+    updates = stream_table(spark, source, "claim_updates", NOTICE_SCHEMA, pace.files_per_batch)
+    wishes = stream_table(spark, source, "members", WISH_SCHEMA)
 
     def notify(batch: DataFrame) -> None:
-        with cached(batch) as updates:
-            members = current(spark, source, "members", updates.select("member_id").distinct())
-            decided = decide_notices(updates, members)
-            notices = first_deliveries(store, "notice_log", decided, "update_id")
+        rows = materialize(batch)
+        members = last_per_key(rows.where("id IS NOT NULL"), "member_id", "id")
+        decided = decide_notices(rows.where("id IS NULL").select(*updates.columns), members)
+        notices = first_deliveries(store, "notice_log", decided, "update_id")
         sent = F.col("outcome") == "sent"
         store.append_all({"sent": notices.where(sent), "suppressed": notices.where(~sent)})
 
-    updates = stream_table(spark, source, "claim_updates", NOTICE_SCHEMA, pace.files_per_batch)
-    run_stream(updates, store, notify, pace)
+    both = with_recalled(union_all([updates, wishes]), "member_id", F.col("id"))
+    run_stream(both, store, notify, pace)
     return store.read("sent").unionByName(store.read("suppressed"))
 
 

@@ -3,11 +3,14 @@
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordloom.operators.execution import materialize, materialize_measuring, union_all
+from recordloom.operators.joins import lookup
 from recordloom.operators.ranking import last_per_key
-from recordloom.sources.store import PARQUET, Layout, Store
+from recordloom.session import passing_scratch
+from recordloom.sources.store import Store
 
 
 class Pace(NamedTuple):
@@ -36,15 +39,19 @@ def run_stream(
 
     Spark saves its position only after a batch, so after a crash it offers the last one again.
     The store commits the batch's id with its writes, and a batch it already has is skipped.
-    `after_commit` runs in either case, and must do no harm when it is repeated.
+    `after_commit` runs in either case, and must do no harm when it is repeated. Whatever a batch
+    materializes is removed when it ends.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id < store.last_batch:
             raise RuntimeError(f"the stream position in {store.path} is older than its tables")
         if batch_id > store.last_batch:
-            with store.transaction(batch_id):
+            with passing_scratch(), store.transaction(batch_id):
                 apply_batch(batch)
+        else:
+            # Keyed state moves on only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
         if after_commit:
             after_commit()
 
@@ -65,25 +72,40 @@ def run_stream(
             apply_batch(store.spark.createDataFrame([], stream.schema))
 
 
-def first_deliveries(
-    store: Store, log: str, batch: DataFrame, id_column: str, layout: Layout = PARQUET
-) -> DataFrame:
-    """Append to the table `log` the rows whose id it has not seen, and return them.
-
-    Ids grow over time, so file statistics spare the look at all but the recent part of the log.
-    """
-    fresh = batch.dropDuplicates([id_column])
-    if store.has(log):
-        lowest = batch.agg(F.min(id_column)).first()[0]
-        seen = store.read(log).where(F.col(id_column) >= F.lit(lowest)).select(id_column)
-        fresh = fresh.join(seen, id_column, "left_anti").select(*batch.columns)
-    return store.append(log, fresh, layout)
+def first_deliveries(store: Store, log: str, batch: DataFrame, id_column: str) -> DataFrame:
+    """Append to the table `log` the rows whose id it has not seen, and return them."""
+    return store.append(log, _unseen(store, log, batch, id_column))
 
 
-def recent_history(history: DataFrame, key: Sequence[str], order: str, oldest: int) -> DataFrame:
-    """All of a history that rows from `oldest` on can depend on, however long a key's history is.
+def with_neighbours(
+    store: Store, log: str, batch: DataFrame, key: Sequence[str], id_column: str, chained: Column
+) -> DataFrame:
+    """The rows of a batch that are `fresh` to a log, and the logged ones next to them in their key.
 
-    That is the rows from there on, and each key's last row before them.
+    Only `chained` rows are neighbours. The batch comes `with_recalled` rows, which are all that it
+    needs as long as ids rise. The log is searched only for keys in which a row was overtaken.
     """
-    is_recent = F.col(order) >= F.lit(oldest)
-    return history.where(is_recent).union(last_per_key(history.where(~is_recent), key, order))
+    recalled = batch.where("recalled").drop("recalled")
+    fresh = _unseen(store, log, batch.where("NOT recalled").drop("recalled"), id_column)
+    newest = recalled.select(*key, F.col(id_column).alias("_newest"))
+    overtaken = f"{id_column} < _newest"
+    compared = lookup(fresh, newest, key, spread_by=id_column, sample_from=batch)
+    rows = union_all([compared.withColumn("fresh", F.lit(True)), recalled])
+    rows, oldest = materialize_measuring(rows, f"min(if({overtaken}, {id_column}, NULL))")
+    if oldest is not None:
+        late = rows.where(overtaken).select(*key).distinct()
+        history = store.read(log, matching=late).where(chained)
+        is_recent = F.col(id_column) >= oldest
+        around = [history.where(is_recent), last_per_key(history.where(~is_recent), key, id_column)]
+        rows = materialize(union_all([rows, *around]).dropDuplicates([id_column]))
+    return rows.drop("_newest").fillna({"fresh": False})
+
+
+def _unseen(store: Store, log: str, batch: DataFrame, id_column: str) -> DataFrame:
+    """Ids grow over time, so file statistics spare the look at all but the end of the log."""
+    fresh = batch.dropDuplicates([id_column])
+    if not store.has(log):
+        return fresh
+    lowest = batch.agg(F.min(id_column)).first()[0]
+    seen = store.read(log).where(F.col(id_column) >= F.lit(lowest)).select(id_column)
+    return fresh.join(seen, id_column, "left_anti").select(*batch.columns)

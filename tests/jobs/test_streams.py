@@ -18,6 +18,7 @@ from tests.tables import roughened, sample_rows, tuples, when, write_table
 # The streamed table of each job.
 STREAMS = {
     "asset_state_stream": "telemetry",
+    "device_silence_stream": "telemetry",
     "telemetry_activity_stream": "telemetry",
     "telemetry_bucket_stream": "telemetry",
     "telemetry_dedup_stream": "telemetry",
@@ -26,6 +27,7 @@ STREAMS = {
     "claim_cdc_assembly": "change_events",
     "counter_stamp_stream": "change_events",
     "party_source_change_stream": "change_events",
+    "replica_progress_stream": "change_events",
     "wellness_activity_upsert": "change_events",
     "claim_change_history": "claim_updates",
     "claim_notice_suppression": "claim_updates",

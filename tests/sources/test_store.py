@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 
 from recordloom.operators.merging import MergeRule
-from recordloom.sources.store import INCREMENTS_PER_GENERATION, Layout, Store
+from recordloom.sources.store import INCREMENTS_PER_GENERATION, Store
 from tests.tables import frame, tuples
 
 
@@ -49,18 +49,15 @@ def test_increments_are_merged_and_consolidated(spark, output):
     assert tuples(store.read("t", matching=wanted)) == [("all", batches - 1, batches)]
 
 
-def test_a_read_of_few_keys_opens_only_their_partitions(spark, output):
-    store, rule = Store(spark, output), MergeRule(["key"])
-    rows = spark.range(200_000).selectExpr("id AS key", "'loaded' AS state")
-    store.replace("t", rows, Layout(bucket_by=["key"], buckets=32))
-    store.merge("t", frame(spark, [(7, "changed")], "key long, state string"), rule)
-    files = sorted(Path(output).glob("data/*/*/*.parquet"), key=lambda file: file.stat().st_size)
-    others = [file for file in files if file.parent.name != files[0].parent.name]
-    assert len(files) - len(others) == 2 and len(others) == 31
-    for file in others:
-        file.write_text("spoilt on purpose, so that opening it fails")
-    wanted = frame(spark, [(7,)], "key int")
-    assert tuples(Store(spark, output).read("t", matching=wanted)) == [(7, "changed")]
+def test_dropped_partitions_leave_the_table_and_are_listed_as_unused(spark, output):
+    def days(*rows):
+        return frame(spark, rows, "n int, day string")
+
+    store = Store(spark, output)
+    store.exchange_partitions("t", "day", lambda day: False, days((1, "a"), (2, "b"), (3, "c")))
+    store.exchange_partitions("t", "day", lambda day: day < "c", days((4, "b")))
+    assert tuples(Store(spark, output).read("t")) == [(3, "c"), (4, "b")]
+    assert [Path(path).name for path in store.unused_folders()] == ["day=a", "day=b"]
 
 
 def test_a_second_writer_is_refused(spark, output):
