@@ -3,14 +3,14 @@
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordloom.functions.columns import Names, floor_to, name_list
+from recordloom.functions.columns import Names, floor_to, name_list, or_zero
 from recordloom.functions.times import epoch_micros, micros
 from recordloom.operators.execution import materialize
 from recordloom.operators.joins import lookup
-from recordloom.operators.ordering import with_previous, with_running_sums
+from recordloom.operators.ordering import slice_number, with_previous, with_running_sums
 
 
 def trailing_average(
@@ -21,33 +21,41 @@ def trailing_average(
     Both ends count. A range frame would sort a whole series in one task and add the frame up
     again for every row. Instead time is cut into blocks as long as the span, so that every frame
     is the end of one block plus the start of the next: two running sums, linear in the number of
-    rows however dense they are, and free of the error that subtracting totals would bring. Only
-    the totals of each key and time take part in them; the rows are joined to the means afterwards.
+    rows however dense they are, and free of the error that subtracting totals would bring.
+
+    The rows go through that one shuffle themselves. Only if a single block holds a large share of
+    all rows, they are first added up by time, so that it can be split even at one instant.
     """
-    width = micros(span)
+    width, keys = micros(span), name_list(key)
     if width < 1:
         raise ValueError("span must be positive")
-    keys, instant, is_later = name_list(key), epoch_micros(time), F.col("_in_next_block")
+    block, place = [*keys, "_block"], ["_offset", "_in_next_block"]
+    instant, is_later = epoch_micros(time), F.col("_in_next_block")
+    own = {f"_own{part}": F.when(~is_later, F.col(part)) for part in ("_sum", "_n")}
+    earlier = {f"_earlier{part}": F.when(is_later, F.col(part)) for part in ("_sum", "_n")}
+    mean = F.expr("try_divide(_own_sum + _earlier_sum, _own_n + _earlier_n)").alias(name)
+
+    def in_blocks(counted: DataFrame) -> DataFrame:
+        """What has values also stands in the next block, for the frames that reach back to it."""
+        roles = F.when(F.col("_n") > 0, F.lit([False, True])).otherwise(F.lit([False]))
+        start = floor_to(instant, width) + F.when(is_later, width).otherwise(0)
+        doubled = counted.withColumn("_in_next_block", F.explode(roles))
+        return doubled.withColumns({"_block": start, "_offset": F.pmod(instant, F.lit(width))})
+
+    if slice_number(rows.withColumn("_block", floor_to(instant, width)), block, time) is None:
+        # These are range frames, so rows with equal times count for each other.
+        rising = Window.partitionBy(*block).orderBy("_offset")
+        falling = Window.partitionBy(*block).orderBy(F.desc("_offset"))
+        sums = {total: or_zero(F.sum(part).over(rising)) for total, part in own.items()}
+        sums |= {total: or_zero(F.sum(part).over(falling)) for total, part in earlier.items()}
+        counted = rows.withColumns({"_sum": F.col(value), "_n": F.isnotnull(value).cast("int")})
+        return in_blocks(counted).withColumns(sums).where(~is_later).select(*rows.columns, mean)
+
     totals = rows.groupBy(*keys, time).agg(F.sum(value).alias("_sum"), F.count(value).alias("_n"))
-    # A time that has values also stands in the next block, for the frames that reach back to it.
-    roles = F.when(F.col("_n") > 0, F.lit([False, True])).otherwise(F.lit([False]))
-    blocks = materialize(totals).withColumn("_in_next_block", F.explode(roles))
-    blocks = blocks.withColumns(
-        {
-            "_block": floor_to(instant, width) + F.when(is_later, width).otherwise(0),
-            "_offset": F.pmod(instant, F.lit(width)),
-        }
-    )
-    summed = with_running_sums(
-        blocks,
-        [*keys, "_block"],
-        ["_offset", "_in_next_block"],
-        up_to={f"_own{part}": F.when(~is_later, F.col(part)) for part in ("_sum", "_n")},
-        onward={f"_earlier{part}": F.when(is_later, F.col(part)) for part in ("_sum", "_n")},
-    )
+    blocks = in_blocks(materialize(totals))
+    summed = with_running_sums(blocks, block, place, up_to=own, onward=earlier)
     # As a struct, keys with nulls find each other too.
     moment = F.struct(*keys, time).alias("_moment")
-    mean = F.expr("try_divide(_own_sum + _earlier_sum, _own_n + _earlier_n)").alias(name)
     means = summed.where(~is_later).select(moment, mean)
     return lookup(rows.select("*", moment), means, "_moment", spread_by=row_id).drop("_moment")
 

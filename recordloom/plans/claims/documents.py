@@ -116,11 +116,13 @@ def claim_detail_lookup(
     *,
     output: str | None = None,
     claim_ids: str | Sequence[str] | None = None,
+    lines_per_page: int = 1_000,
 ) -> DataFrame:
     """Write `claim_details` for some claims: every field, all lines, the patient with addresses.
 
     Without `claim_ids`, they are the claims that have had an update. Only the chosen claims, their
-    lines and their patients are shuffled.
+    lines and their patients are shuffled. A claim with very many lines goes on in further rows,
+    which `page_nbr` counts.
     """
     if claim_ids is None:
         chosen = read_table(spark, source, "claim_updates").select("claim_id").distinct()
@@ -146,6 +148,7 @@ def claim_detail_lookup(
         child_key="claim_id",
         item=line,
         order="id",
+        page_size=lines_per_page,
     )
     return Store(spark, output).replace("claim_details", documents)
 

@@ -48,18 +48,8 @@ def known_addresses() -> Column:
     )
 
 
-@job
-def member_profile_embed(
-    spark: SparkSession,
-    source: str,
-    *,
-    output: str | None = None,
-    claims_per_page: int | None = None,
-) -> DataFrame:
-    """Write `member_profiles`: the provider embedded in place of its id, and a list of claims.
-
-    With `claims_per_page`, a member with more claims than that continues in further rows.
-    """
+def member_profiles(spark: SparkSession, source: str, claims_per_page: int | None) -> DataFrame:
+    """Each member with the provider embedded in place of its id, and a list of claims."""
     members = embed_one(
         current(spark, source, "members"),
         read_table(spark, source, "providers"),
@@ -80,12 +70,36 @@ def member_profile_embed(
         order="claim_id",
         page_size=claims_per_page,
     )
-    pages = ["page_nbr"] if claims_per_page else []
-    return (
-        Store(spark, output)
-        .replace("member_profiles", profiles)
-        .select("member_id", *pages, "primary_provider_id", "primary_provider", "claim_summaries")
-    )
+    pages = [F.col("page_nbr").cast("int")] if claims_per_page else []
+    provider = ["primary_provider_id", "primary_provider"]
+    return profiles.select("member_id", *pages, *provider, "claim_summaries")
+
+
+@job
+def member_profile_embed(
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    claims_per_page: int | None = None,
+) -> DataFrame:
+    """Write `member_profiles`: the provider embedded in place of its id, and a list of claims.
+
+    With `claims_per_page`, a member with more claims than that continues in further rows.
+    """
+    profiles = member_profiles(spark, source, claims_per_page)
+    return Store(spark, output).replace("member_profiles", profiles)
+
+
+@job
+def member_profile_pages(
+    spark: SparkSession, source: str, *, output: str | None = None, page_size: int = 50
+) -> DataFrame:
+    """Write `profile_pages`: member profiles whose claims go on over rows of bounded size.
+
+    Every page repeats the provider. A member without claims has one page, with an empty list.
+    """
+    return Store(spark, output).replace("profile_pages", member_profiles(spark, source, page_size))
 
 
 @job

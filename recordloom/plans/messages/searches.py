@@ -20,8 +20,8 @@ from recordloom.functions.search import (
 from recordloom.functions.times import Moment, at, epoch_micros, strictly_between
 from recordloom.operators.execution import materialize, union_all, with_costly_column
 from recordloom.operators.filtering import find, with_matches
-from recordloom.operators.joins import lookup
 from recordloom.operators.nesting import with_page_numbers
+from recordloom.operators.paging import rows_of_keys
 from recordloom.operators.ranking import top_per_key
 from recordloom.plans.periods import NOW
 from recordloom.sources.landing import json_records, landed_lines
@@ -120,11 +120,7 @@ def comm_key_lookup(
     messages = read_table(spark, source, "comm_messages")
     if keys is None:
         keys = json_records(landed_lines(spark, source, "comm_topic"), f"`{key}` string")
-    if isinstance(keys, DataFrame):
-        wanted = materialize(keys.select(key).distinct())
-        found = lookup(messages, wanted, key, spread_by="message_id", how="left_semi")
-    else:
-        found = messages.where(F.col(key).isin(name_list(keys)))
+    found = rows_of_keys(messages, key, keys, spread_by=["message_id"])
     order = [f"{name}:desc" for name in RECENCY] if page_size else []
     return find(found, fields=LOOKUP_FIELDS, order=order, limit=page_size, start_after=after)
 

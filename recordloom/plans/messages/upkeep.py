@@ -1,16 +1,11 @@
-"""Keeping the stored messages and their views in order."""
-
-from datetime import timedelta
+"""Keeping the stored views of messages up to date."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.catalog import job
-from recordloom.functions.columns import holds
-from recordloom.functions.times import Moment, at, interval, time_text
 from recordloom.operators.merging import MergeRule
 from recordloom.operators.ordering import consecutive_parts
-from recordloom.plans.periods import NOW
 from recordloom.sources.store import Layout, Store
 from recordloom.sources.tables import read_table
 
@@ -69,32 +64,3 @@ def comm_non_medicaid_view(
         "activity",
         "last_updated_at",
     )
-
-
-@job
-def comm_retention(
-    spark: SparkSession,
-    source: str,
-    *,
-    output: str | None = None,
-    now: Moment = NOW,
-    days: int = 180,
-) -> DataFrame:
-    """Keep in the table `messages` only what was archived recently, and report what stays and goes.
-
-    A run judges the stored messages, and those that the source has loaded since the last run.
-    """
-    store, messages = Store(spark, output), read_table(spark, source, "comm_messages")
-    if store.has("intake"):
-        fresh = loaded_after(messages, store.read("intake"))
-        messages = store.read("messages").unionByName(fresh)
-    expired = holds(F.col("archive_date") < at(now) - interval(timedelta(days=days)))
-    with store.transaction():
-        store.replace("messages", messages.where(~expired))
-        store.append("intake", messages.agg(F.max("message_id").alias("message_id")))
-    month = F.coalesce(F.substring_index(time_text("archive_date"), "-", 2), F.lit("none"))
-    return messages.groupBy("doc_type", month.alias("archive_month")).agg(
-        F.count_if(expired).alias("expired_rows"),
-        F.count_if(~expired).alias("kept_rows"),
-        F.min(F.when(~expired, F.col("archive_date"))).alias("oldest_kept"),
-    )

@@ -6,7 +6,8 @@ import pytest
 
 from recordloom.functions.search import Compound, has_phrase
 from recordloom.plans.messages import searches
-from recordloom.plans.messages.upkeep import comm_non_medicaid_view, comm_retention, stored_view
+from recordloom.plans.messages.retention import comm_retention
+from recordloom.plans.messages.upkeep import comm_non_medicaid_view, stored_view
 from recordloom.plans.search.fulltext import hybrid_search, text_search_ranked
 from recordloom.plans.search.sentences import sentence_search_collapse, sentence_vector_search
 from recordloom.plans.search.vectors import document_vector_search, vector_search_exact

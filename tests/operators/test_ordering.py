@@ -10,6 +10,7 @@ from recordloom.operators.ordering import (
     number_rows,
     with_earlier_max,
     with_previous,
+    with_running_maxima,
     with_running_sums,
 )
 from recordloom.operators.ranking import last_per_key, top_per_key
@@ -78,6 +79,11 @@ def test_earlier_maximum(rows, values):
     assert tuples(with_earlier_max(rows, "key", ORDER, "value", "m"), "id", "m") == expected
 
 
+def test_running_maximum(rows, values):
+    expected = by_brute_force(values, lambda group, i: [max(known(group[: i + 1]), default=None)])
+    assert tuples(with_running_maxima(rows, "key", ORDER, {"m": "value"}), "id", "m") == expected
+
+
 def test_running_sums_both_ways(rows, values):
     summed = with_running_sums(rows, "key", ORDER, up_to={"a": "value"}, onward={"b": "value"})
     expected = by_brute_force(values, lambda g, i: [sum(known(g[: i + 1])), sum(known(g[i:]))])
@@ -105,8 +111,9 @@ def test_consecutive_parts_cover_the_table_in_order(rows, order):
     assert [row for part in parts for row in part] == tuples(rows, *order)
 
 
-def test_trailing_average_includes_both_ends(rows, values):
-    span = timedelta(minutes=33)
+@pytest.mark.parametrize("minutes", [1, 33, 10**7])
+def test_trailing_average_includes_both_ends(rows, values, minutes):
+    span = timedelta(minutes=minutes)
 
     def mean(key, time):
         inside = known(
