@@ -18,7 +18,37 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 # Country calling codes are prefix-free: two have one digit, these have two, the rest three.
 _CALLING_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})[ .-]?"
-_SECRET_CUE = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
+_SECRET_NAME = "(?i:password|passwd|pwd|secret|token|api[_-]?key)"
+_SECRET = r"""[^\s"',;]{5,}[A-Za-z0-9]"""
+# A bare colon also occurs in prose. After it, a plain word counts only if it ends its line.
+_ASSIGNED = r"""(?:["']? ?= ?["']?|["'] ?: ?["']?| ?: ?["'])"""
+_UNLIKE_PROSE = r"(?!\p{L}[\p{Ll}-]*+(?:[,;]|[.!?:)]++(?!\S)| ++\S))"
+# The length of an IBAN by country (ISO 13616).
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB GE IE ME RS",
+    23: "AE GI IL",
+    24: "AD CZ ES MD PK RO SA SE SK TN",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "AL CY HU PL",
+    29: "BR EG UA",
+    31: "MT",
+}
+_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_LENGTHS.items()
+)
+# Numbers as they are dialled at home, after the trunk prefix 0: French, British and German.
+_NATIONAL = r"[1-9](?:(?:[ .-]\d\d){4}|\d{1,3} \d{3,4} \d{4}|\d{1,3}[ /-]\d{6,8})"
+# Spanish ones have no prefix, and must not be part of a longer number.
+_SPANISH = r"(?<!\d[ .,])[6-9]\d\d(?:(?: \d{3}){2}|(?: \d\d){3})(?![ .,]\d)"
 _MAILBOX = r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}"
 
 # Words for a street that end its name, as a word or a suffix, and those that open it.
@@ -41,10 +71,11 @@ _STREET = (
 
 # Where several shapes fit at one place, the first counts.
 SHAPES = (
-    Shape("secret", _SECRET_CUE, r"""[^\s"',;]{5,}[A-Za-z0-9]"""),
+    Shape("secret", rf"{_SECRET_NAME}(?:{_ASSIGNED}| ?: ?+{_UNLIKE_PROSE})", _SECRET),
     Shape("email", "", _MAILBOX),
     Shape("secret", "A[KS]IA", "[A-Z0-9]{16}"),
     Shape("secret", "gh[opsur]_|sk-|xox[abp]-", "[A-Za-z0-9_-]{19,}[A-Za-z0-9]"),
+    Shape("iban", r"(?=[A-Z]{2}\d)", _IBAN),
     Shape("iban", "", r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
     Shape("card", "", r"\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"),
     Shape("national_id", "", r"\d{3}-\d\d-\d{4}"),
@@ -52,6 +83,8 @@ SHAPES = (
     Shape("ipv6", "", rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}"),
     Shape("phone", f"(?:{_CALLING_CODE})?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
     Shape("phone", _CALLING_CODE, r"\(?\d(?:[ .()-]{0,2}\d){6,11}(?![.-]\d)"),
+    Shape("phone", "0", _NATIONAL),
+    Shape("phone", "", _SPANISH),
     Shape("street", "", _STREET),
 )
 # Every shape needs one of these, and looking for them is far cheaper.
@@ -87,14 +120,15 @@ PARTICLES = "da de del der di la le van von"
 
 ALL_GIVEN_NAMES = " ".join(GIVEN_NAMES.values()).split()
 _GIVEN = f"(?:{'|'.join(ALL_GIVEN_NAMES)}) "
-_WORD_START, _WORD_END = r"(?=\p{Lu})(?<![\p{L}\d])", r"(?![\p{L}\d])"
-_SURNAME = rf"(?:Ma?c|O')?\p{{Lu}}\p{{Ll}}{{1,40}}{_WORD_END}"
+WORD_START, _WORD_END = r"(?=\p{Lu})(?<![\p{L}\d])", r"(?![\p{L}\d])"
+NAME_WORD = rf"(?:Ma?c|O')?\p{{Lu}}\p{{Ll}}{{1,40}}{_WORD_END}"
 _TITLE_OF = {gender: rf"(?:{titles.replace(' ', '|')})\.? " for gender, titles in TITLES.items()}
 _TITLE = "|".join(_TITLE_OF.values())
-_FAMILY = rf"(?:(?:\p{{Lu}}\.|{PARTICLES.replace(' ', '|')}) ){{0,3}}{_SURNAME}(?:-{_SURNAME})?"
+INFIXES = rf"(?:(?:\p{{Lu}}\.|{PARTICLES.replace(' ', '|')}) ){{0,3}}"
+_FAMILY = rf"{INFIXES}{NAME_WORD}(?:-{NAME_WORD})?"
 _PERSON = (
-    rf"{_WORD_START}(?:(?:{_TITLE}){{1,3}}+|(?={_GIVEN}{_FAMILY}))"
-    rf"((?:{_SURNAME} ){{0,2}}{_FAMILY})"
+    rf"{WORD_START}(?:(?:{_TITLE}){{1,3}}+|(?={_GIVEN}{_FAMILY}))"
+    rf"((?:{NAME_WORD} ){{0,2}}{_FAMILY})"
 )
 _ANY_SHAPE = "|".join(f"(?:{shape.cue})(?:{shape.value})" for shape in SHAPES)
 _STRUCTURED = f"(?<![A-Za-z0-9])(?:{_ANY_SHAPE})(?![A-Za-z0-9])"
@@ -106,40 +140,50 @@ def has_entities(text: Column) -> Column:
     return F.coalesce(found, F.lit(False))
 
 
-def mention_pattern(text: Column) -> Column:
+def announced_names(text: Column) -> Column:
+    """The distinct words of the names that follow a title or start with a listed given name."""
+    people = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 1), " ")
+    return F.array_distinct(F.regexp_extract_all(people, F.lit(NAME_WORD), 0))
+
+
+def mention_pattern(text: Column, learned_names: Column) -> Column:
     """A pattern for all mentions in this text.
 
-    A person is recognised by a title or a known given name before a capitalised word. Each word of
-    that name then counts wherever it stands in the text, also alone or in capitals. Initials stay.
+    Each word of a name that is announced or was learned counts wherever it stands in the text, also
+    alone or in capitals. Initials stay.
     """
-    people = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 1), " ")
-    words = F.array_join(F.array_distinct(F.regexp_extract_all(people, F.lit(_SURNAME), 0)), "|")
+    words = F.concat_ws("|", announced_names(text), learned_names)
     spellings = F.concat_ws("|", words, F.upper(words))
-    names = F.concat(F.lit(f"|{_WORD_START}(?:"), spellings, F.lit(f"){_WORD_END}"))
-    return F.concat_ws("", F.lit(_STRUCTURED), F.when(people != "", names))
+    names = F.concat(F.lit(f"|{WORD_START}(?:"), spellings, F.lit(f"){_WORD_END}"))
+    return F.concat_ws("", F.lit(_STRUCTURED), F.when(words != "", names))
 
 
 def titled_given_names(text: Column, gender: str) -> Column:
     """The given names, in lower case, that stand between a title of this gender and a surname."""
-    titles = rf"{_WORD_START}{_TITLE_OF[gender]}(?:{_TITLE_OF['either']}){{0,2}}+"
-    names = F.regexp_extract_all(text, F.lit(rf"{titles}({_SURNAME}) {_FAMILY}"), 1)
+    titles = rf"{WORD_START}{_TITLE_OF[gender]}(?:{_TITLE_OF['either']}){{0,2}}+"
+    names = F.regexp_extract_all(text, F.lit(rf"{titles}({NAME_WORD}) {_FAMILY}"), 1)
     return F.array_distinct(F.transform(names, lambda name: F.lower(name)))
 
 
 def parsed_mention(mention: Column) -> Column:
     """The `kind` of a mention, and its `cue`: the leading part that identifies nobody.
 
-    The kind is null for a number that has the shape of a card but not its check digit.
+    The kind is null for what has the shape of a card but not its check digit, and for what has that
+    of an account but neither its check digits nor enough digits to be a mistyped one.
     """
 
     def parsed(kind: Column, cue: Column) -> Column:
         return F.struct(kind.alias("kind"), cue.alias("cue"))
 
+    checks = {
+        "card": luhn_remainder(mention) == 0,
+        "iban": (iban_remainder(mention) == 1) | (F.regexp_count(mention, F.lit(r"\d")) >= 10),
+    }
     choices = []
     for shape in SHAPES:
         whole = rf"\A({shape.cue})(?:{shape.value})\z"
         cue = F.regexp_extract(mention, whole, 1)
-        is_genuine = luhn_remainder(mention) == 0 if shape.kind == "card" else F.lit(True)
+        is_genuine = checks.get(shape.kind, F.lit(True))
         choices.append(F.when(mention.rlike(whole), parsed(F.when(is_genuine, shape.kind), cue)))
     given = F.lower(mention).isin([name.lower() for name in ALL_GIVEN_NAMES])
     return F.coalesce(*choices, parsed(F.when(given, "given_name").otherwise("surname"), F.lit("")))
@@ -153,6 +197,17 @@ def luhn_remainder(number: Column) -> Column:
     return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10
 
 
+def iban_remainder(account: Column) -> Column:
+    """1 if the check digits of an account are right (ISO 7064)."""
+
+    def append(remainder: Column, character: Column) -> Column:
+        value = F.conv(character, 36, 10).cast("int")
+        return (remainder * F.when(value > 9, 100).otherwise(10) + value) % 97
+
+    rotated = F.concat(F.substr(account, F.lit(5)), F.left(account, F.lit(4)))
+    return F.aggregate(F.regexp_extract_all(rotated, F.lit("[A-Z0-9]"), 0), F.lit(0), append)
+
+
 def canonical(kind: Column, value: Column) -> Column:
     """The same for all spellings of an entity: no layout in numbers, no case except in secrets."""
     return (

@@ -6,10 +6,19 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recordloom.llm.entities import GIVEN_NAMES, NUMBERED_KINDS, STREET_WORDS, luhn_remainder
+from recordloom.functions.columns import bind
+from recordloom.llm.entities import (
+    GIVEN_NAMES,
+    NUMBERED_KINDS,
+    STREET_WORDS,
+    iban_remainder,
+    luhn_remainder,
+)
 
 # After this many collisions a format is taken to be full, and each further attempt lengthens it.
 ATTEMPTS_IN_FORMAT = 8
+# A listed given name tries this many other listed ones before a name is invented for it.
+ATTEMPTS_IN_LIST = 4
 
 
 def _span(first: str, last: str) -> str:
@@ -48,7 +57,9 @@ _GIVEN_ENDINGS = {r"\p{IsCyrillic}": "ан", r"\p{IsGreek}": "ας", r"\p{L}": "
 _HOUSE_DIGITS = {r"\d": "123456789"}
 
 
-def draw_surrogate(kind: Column, entity: Column, gender: Column, key: str, attempt: int) -> Column:
+def draw_surrogate(
+    kind: Column, entity: Column, gender: Column, key: str, attempt: Column
+) -> Column:
     """A canonical entity of the same kind, script and format; it depends only on the arguments.
 
     `gender` is "female" or "male" for a name that is known to be a given name, and otherwise null.
@@ -59,8 +70,8 @@ def draw_surrogate(kind: Column, entity: Column, gender: Column, key: str, attem
         inner = F.sha2(F.concat_ws("\n", F.lit(secret), *parts), 256)
         return F.sha2(F.concat(F.lit(secret), inner), 256)
 
-    seed = seed_of(kind, F.lit(attempt), entity)
-    growth = max(0, attempt - ATTEMPTS_IN_FORMAT + 1)
+    seed = seed_of(kind, attempt, entity)
+    growth = F.greatest(attempt - ATTEMPTS_IN_FORMAT + 1, F.lit(0))
     grown = F.concat(F.repeat(F.regexp_extract(entity, r"[\p{L}\d]", 0), growth), entity)
 
     # The first digit tells a card's network or a trunk prefix.
@@ -69,13 +80,14 @@ def draw_surrogate(kind: Column, entity: Column, gender: Column, key: str, attem
     ending = F.regexp_extract(entity, _GENDERED_ENDING, 0)
     stem = F.left(grown, F.length(grown) - F.length(ending))
     surname = F.concat(_scrambled(stem, seed, _CONSONANTS, _VOWELS), ending)
+    listed = F.get(F.split(_given_name_cycles(secret)[entity], " "), attempt)
     return (
         F.when(kind == "email", _address(grown, seed, seed_of(F.substring_index(entity, "@", -1))))
         .when(kind == "card", _valid_card(number))
         .when(kind == "iban", _account(entity, seed, growth))
         .when(kind.isin("phone", "national_id"), number)
         .when(kind == "ipv4", _dotted_quad(seed, growth))
-        .when(kind == "given_name", _given_name_cycles(secret)[entity])
+        .when((kind == "given_name") & (attempt < ATTEMPTS_IN_LIST), listed)
         .when(gender.isNotNull(), _invented_given_name(grown, gender, seed))
         .when(kind == "surname", surname)
         .when(kind == "street", _street(entity, seed, growth))
@@ -110,18 +122,20 @@ def _scrambled(text: Column, seed: Column, *alphabets: dict[str, str]) -> Column
     """Replace each character that has an alphabet, keeping its case. Alphabets take turns."""
     turns = alphabets or [_BY_SCRIPT]
 
-    def replaced(character: Column, at: Column) -> Column:
+    def replaced(character: Column, at: Column, drawn: Column) -> Column:
         options = [
             F.when((at % len(turns) == turn) & character.rlike(members), pool)
             for turn, alphabet in enumerate(turns)
             for members, pool in alphabet.items()
         ]
         pool = F.coalesce(*options, character)
-        place = F.pmod(F.xxhash64(seed, at), F.greatest(F.length(pool), F.lit(1))).cast("int")
+        place = F.pmod(F.xxhash64(drawn, at), F.greatest(F.length(pool), F.lit(1))).cast("int")
         return F.substring(pool, place + 1, 1)
 
     characters = F.split(text, "")
-    return F.array_join(F.zip_with(F.transform(characters, replaced), characters, _cased_like), "")
+    # The seed is a hash of the whole text, and must not be taken again for every character.
+    others = bind(seed, lambda drawn: F.transform(characters, lambda c, at: replaced(c, at, drawn)))
+    return F.array_join(F.zip_with(others, characters, _cased_like), "")
 
 
 def _address(address: Column, seed: Column, domain_seed: Column) -> Column:
@@ -130,10 +144,10 @@ def _address(address: Column, seed: Column, domain_seed: Column) -> Column:
     return F.concat(_scrambled(mailbox, seed), _scrambled(domain, domain_seed), top)
 
 
-def _street(address: Column, seed: Column, growth: int) -> Column:
+def _street(address: Column, seed: Column, growth: Column) -> Column:
     """Another name and house number around the same words for a street."""
     neutral = F.lit(f"(?i){STREET_WORDS}")
-    grown = F.regexp_replace(address, r"(?<=\d)(?!\d)", "0" * growth)
+    grown = F.regexp_replace(address, r"(?<=\d)(?!\d)", F.repeat(F.lit("0"), growth))
     turns = _HOUSE_DIGITS | _CONSONANTS, _HOUSE_DIGITS | _VOWELS
     parts = F.transform(
         F.split(grown, neutral), lambda part, at: _scrambled(part, F.xxhash64(seed, at), *turns)
@@ -154,8 +168,8 @@ def _invented_given_name(name: Column, gender: Column, seed: Column) -> Column:
     return F.concat(F.reverse(backwards), ending)
 
 
-def _dotted_quad(seed: Column, growth: int) -> Column:
-    ranges = (223, 254, 254, 254 << growth)
+def _dotted_quad(seed: Column, growth: Column) -> Column:
+    ranges = (223, 254, 254, 254 * F.pow(F.lit(2), growth).cast("bigint"))
     octets = [F.pmod(F.xxhash64(seed, F.lit(n)), F.lit(size)) + 1 for n, size in enumerate(ranges)]
     return F.concat_ws(".", *octets)
 
@@ -166,24 +180,20 @@ def _valid_card(number: Column) -> Column:
     return F.concat(body, last.cast("string"))
 
 
-def _account(iban: Column, seed: Column, growth: int) -> Column:
+def _account(iban: Column, seed: Column, growth: Column) -> Column:
     """An account of the same country, with right ISO 7064 check digits."""
     country = F.left(iban, F.lit(2))
-    domestic = _scrambled(F.concat(F.substr(iban, F.lit(5)), F.lit("0" * growth)), seed)
-
-    def append(remainder: Column, character: Column) -> Column:
-        value = F.conv(character, 36, 10).cast("int")
-        return (remainder * F.when(value > 9, 100).otherwise(10) + value) % 97
-
-    remainder = F.aggregate(F.split(F.concat(domestic, country, F.lit("00")), ""), F.lit(0), append)
+    domestic = _scrambled(F.concat(F.substr(iban, F.lit(5)), F.repeat(F.lit("0"), growth)), seed)
+    remainder = iban_remainder(F.concat(country, F.lit("00"), domestic))
     return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), domestic)
 
 
 def _given_name_cycles(secret: str) -> Column:
-    """Each name to the next of its script and gender in a keyed order: one to one, none fixed."""
-    successors = {}
+    """Each name to the next few of its script and gender in a keyed order, divided by spaces."""
+    entries = []
     for names in GIVEN_NAMES.values():
         order = names.lower().split()
         order.sort(key=lambda name: hashlib.sha256(f"{name}{secret}".encode()).digest())
-        successors |= zip(order, [*order[1:], order[0]])
-    return F.str_to_map(F.lit(",".join(f"{name}:{other}" for name, other in successors.items())))
+        for after, name in enumerate(order, start=1):
+            entries.append(f"{name}:{' '.join((2 * order)[after : after + ATTEMPTS_IN_LIST])}")
+    return F.str_to_map(F.lit(",".join(entries)))

@@ -5,15 +5,17 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordloom.llm.carrying import DOC_ID, Carry, stow, unstow
+from recordloom.llm.carrying import DOC_ID, Carry, attach, stow, unstow
 from recordloom.llm.entities import (
     ALL_GIVEN_NAMES,
+    GIVEN_NAMES,
     canonical,
     has_entities,
     mention_pattern,
     parsed_mention,
     titled_given_names,
 )
+from recordloom.llm.names import find_names, may_hold_names
 from recordloom.llm.surrogate_formats import draw_surrogate, spelled_like
 from recordloom.operators.execution import materialize, materialize_measuring, union_all
 from recordloom.operators.joins import lookup
@@ -23,37 +25,55 @@ _GENDERS = ("female", "male")
 _REPLACEMENTS = "array<struct<kind: string, surrogate: string>>"
 
 
-def replace_entities(docs: DataFrame, key: str, *, carry: Carry = DOC_ID) -> DataFrame:
+def replace_entities(
+    docs: DataFrame, key: str, *, carry: Carry = DOC_ID, names: DataFrame | None = None
+) -> DataFrame:
     """Every `text` with surrogates for its entities, and the list of its `replacements`.
 
     Names, street, e-mail and IP addresses, phone, card, account and identity numbers and secrets
     are replaced by values of the same kind, gender, script and format. In the whole corpus, all
-    spellings of an entity get one surrogate and different entities get different ones. Except for
-    listed given names, which are exchanged for each other, no surrogate is an entity that was
-    found. Any other given name has the gender that titles give it in most texts, and none in a tie.
+    spellings of an entity get one surrogate and different entities get different ones. No surrogate
+    is an entity that was found, or a capitalised word that was considered and stays.
+
+    Names are told by titles, by a short built-in list, and by how the corpus uses each word. A
+    table `names` of any size adds to the list, with a `name` and optionally a `gender`, female or
+    male. Any other given name has the gender that titles give it in most texts, and none in a tie.
 
     Whoever knows `key` can test guesses, and a hash that is as good shows in the query plan: guard
-    Spark's logs like the corpus. Only texts with entities are shuffled; hot entities are salted.
+    Spark's logs like the corpus. Only texts that may hold entities are shuffled; hot entities are
+    salted.
 
     Null and empty texts, and all without an entity, are returned as they are. Texts of any length
     are searched whole. Repeated rows get equal results, which replace carried columns of the same
     name. An empty table stays empty.
     """
-    texts = stow(docs, carry, F.col("text").cast("string"))
-    affected = has_entities(F.col("text"))
+    texts, text = stow(docs, carry, F.col("text").cast("string")), F.col("text")
+    if names is not None:
+        gender = F.col("gender") if "gender" in names.columns else F.lit(None).cast("string")
+        names = names.select(F.lower("name").alias("word"), gender.alias("gender"))
+    suspect = may_hold_names(text) | has_entities(text)
+    noted = materialize(
+        texts.where(suspect).withColumns(
+            {"row": F.monotonically_increasing_id(), "certain": has_entities(text)}
+        )
+    )
+    learned, capitalised = find_names(noted, texts, names)
+    noted = attach(noted, learned, "row", spread_by="row")
+    affected = F.col("certain") | F.isnotnull("names")
     cut = materialize(
-        texts.where(affected)
-        .withColumn("pattern", mention_pattern(F.col("text")))
+        noted.where(affected)
+        .withColumn("pattern", mention_pattern(text, F.col("names")))
         .select(
             "carried",
-            F.monotonically_increasing_id().alias("row"),
+            "row",
             F.split("text", F.col("pattern")).alias("gaps"),
             F.regexp_extract_all("text", "pattern", 0).alias("mentions"),
-            *[titled_given_names(F.col("text"), gender).alias(gender) for gender in _GENDERS],
+            *[titled_given_names(text, gender).alias(gender) for gender in _GENDERS],
         )
     )
     mentions = materialize(_mentions(cut))
-    vault = assign_surrogates(_entities(mentions, cut), key)
+    reserved = capitalised.selectExpr("'surname' AS kind", "word AS surrogate")
+    vault = assign_surrogates(_entities(mentions, cut, names), key, reserved)
     replaced = lookup(mentions, vault, _ENTITY, spread_by=["row", "place"])
 
     spelled = spelled_like(F.col("kind"), F.col("surrogate"), F.col("value"))
@@ -69,30 +89,36 @@ def replace_entities(docs: DataFrame, key: str, *, carry: Carry = DOC_ID) -> Dat
         F.array_join(pieces, "").alias("text"),
         F.transform(genuine, lambda new: new.dropFields("place", "cue")).alias("replacements"),
     )
-    untouched = texts.where(~affected).withColumn("replacements", F.array().cast(_REPLACEMENTS))
+    clean = texts.where(~suspect).union(noted.where(~affected).select(texts.columns))
+    untouched = clean.withColumn("replacements", F.array().cast(_REPLACEMENTS))
     return unstow(untouched.unionByName(rewritten), "text", "replacements")
 
 
-def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
+def assign_surrogates(
+    entities: DataFrame, key: str, reserved: DataFrame | None = None
+) -> DataFrame:
     """A different `surrogate` for each distinct `kind` and canonical `entity`, of its `gender`.
 
-    All draw at once. A draw fails if it is a real entity, was given out before, or was also drawn
-    by a lesser entity, and those who failed draw again. If a format has no free value left, later
-    draws are longer, so this always ends. The column `gender` is optional.
+    All draw at once. A draw fails if it is a real entity or a `reserved` surrogate, was given out
+    before, or was also drawn by a lesser entity, and those who failed draw again. Given names and
+    surnames draw from one pool. If a format has no free value left, later draws are longer, so this
+    always ends. The column `gender` is optional.
     """
     gender = F.col("gender") if "gender" in entities.columns else F.lit(None).cast("string")
     pending = materialize(entities)
-    real = pending.where("kind != 'given_name'").selectExpr("kind", "entity AS surrogate")
+    real = [pending.selectExpr("kind", "entity AS surrogate"), *filter(None, [reserved])]
     given_names = [name.lower() for name in ALL_GIVEN_NAMES]
     mistakable = (F.col("kind") == "surname") & F.col("surrogate").isin(given_names)
     # Values that are taken have no entity, and so come first.
-    first = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("entity")) == 1
+    pool = F.expr("if(kind = 'given_name', 'surname', kind)")
+    first = F.row_number().over(Window.partitionBy(pool, "surrogate").orderBy("entity")) == 1
 
+    draw = draw_surrogate(F.col("kind"), F.col("entity"), gender, key, F.col("attempt"))
     assigned = []
     for attempt in count():
-        draw = draw_surrogate(F.col("kind"), F.col("entity"), gender, key, attempt)
-        taken = [real, *(earlier.drop("entity") for earlier in assigned)]
-        claims = union_all([pending.withColumn("surrogate", draw), *taken])
+        drawn = pending.withColumn("attempt", F.lit(attempt)).withColumn("surrogate", draw)
+        taken = [*real, *(earlier.drop("entity") for earlier in assigned)]
+        claims = union_all([drawn.drop("attempt"), *taken])
         judged = claims.withColumn("free", first & ~mistakable).where("entity IS NOT NULL")
         draws, failures = materialize_measuring(judged, "count_if(NOT free)")
         assigned.append(draws.where("free").drop("free"))
@@ -101,17 +127,22 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         pending = draws.where("NOT free").select(entities.columns)
 
 
-def _entities(mentions: DataFrame, cut: DataFrame) -> DataFrame:
-    """The distinct entities with their `gender`.
+def _entities(mentions: DataFrame, cut: DataFrame, names: DataFrame | None) -> DataFrame:
+    """The distinct entities with their `gender`. A list outweighs any number of titles.
 
-    By its spelling an unlisted given name is a surname, and it stays in that pool of values so
-    that the two never share a surrogate.
+    By its spelling, a given name that is not built in is of the kind surname.
     """
-    votes = [
-        cut.selectExpr("'surname' AS kind", f"explode({gender}) AS entity", f"{sign} AS vote")
-        for gender, sign in zip(_GENDERS, (1, -1))
-    ]
-    gender = F.when(F.sum("vote") > 0, "female").when(F.sum("vote") < 0, "male").alias("gender")
+    votes = []
+    for gender, sign in zip(_GENDERS, (1, -1)):
+        votes.append(cut.select(F.explode(gender).alias("entity"), F.lit(sign).alias("vote")))
+        if names is not None:
+            listed = names.where(F.col("gender") == gender)
+            votes.append(listed.selectExpr("word AS entity", f"{sign << 32} AS vote"))
+    votes = [each.withColumn("kind", F.lit("surname")) for each in votes]
+    women = " ".join(own for (_, gender), own in GIVEN_NAMES.items() if gender == "female")
+    built_in = F.when(F.col("entity").isin(women.lower().split()), 1).otherwise(-1)
+    total = F.when(F.col("kind") == "given_name", built_in).otherwise(F.sum("vote"))
+    gender = F.when(total > 0, "female").when(total < 0, "male").alias("gender")
     return (
         union_all([mentions.select(_ENTITY).dropna(), *votes])
         .groupBy(_ENTITY)
