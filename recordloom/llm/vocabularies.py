@@ -1,8 +1,9 @@
 """Published tokenizer files, and encoding many texts with them a word at a time."""
 
 import os
+import unicodedata
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 from typing import TypeVar
 
@@ -21,6 +22,8 @@ BatchEncoder = Callable[[list[str]], list[list[int]]]
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 _WORDS_PER_STEP = 1 << 21
 _WORDS_PER_CALL = 1 << 8
+_BYTES_PER_CALL = 1 << 16
+_LONG_WORD_BYTES = 1 << 10
 _REMEMBERED_BYTES = 48 << 20
 
 # The white space beyond ASCII. The last two bytes of a character are enough to rule these out.
@@ -30,11 +33,13 @@ _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # Tokenizers whose tokens span words, or that mark the start of a text, encode this differently
 # once it is cut.
 _TRIAL_TEXT = "One of the 12 345 cases, isn't it?\n\nIn the end.\nYes!  (é) e.g. x.com 's\n x"
+_UNSPACED_TRIAL = "日本語、中文。a/b-c's_1:2（é）"
 # The bytes before which a text might be cut, from the most to the fewest.
 _CUT_CHOICES = (b" \t\r\n.,", b" \t\r\n", b" ", b"")
 # Such words have a safe cut at both ends, so many can be encoded as one text with dividers.
 _PLAIN_WORD = r"^ [\pL\pN\pP]{1,64}$"
 _DIVIDER = " ~"
+_OTHER, _ALPHANUMERIC, _PUNCTUATION = range(3)
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -72,9 +77,10 @@ class WordEncoder:
     """Cuts texts where no token can span the cut, and batch-encodes each distinct word once.
 
     A safe cut lies before white space that follows a visible character, or before a full stop or
-    comma that follows an ASCII letter. Which of these a tokenizer and its `special` strings allow
-    is tried when it is loaded; if none, texts are encoded whole. The ids of recent words are
-    remembered, up to a fixed amount of memory.
+    comma that follows an ASCII letter. A stretch that is still long, as in scripts without spaces,
+    is also cut before any punctuation that follows a letter or digit. Which of these a tokenizer
+    and its `special` strings allow is tried when it is loaded; if none, texts are encoded whole.
+    The ids of recent words are remembered, up to a fixed amount of memory.
     """
 
     def __init__(self, encode_batch: BatchEncoder, adds_space: bool, special: Sequence[str] = ()):
@@ -82,13 +88,20 @@ class WordEncoder:
         self._adds_space = adds_space
         self._known = pa.array([], pa.large_string())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
-        trial = " ".join([_TRIAL_TEXT, *special, _TRIAL_TEXT])
+        self._classes = np.array([_character_class(code) for code in range(1 << 16)], np.uint8)
+        trial = " ".join([_TRIAL_TEXT, *special, _UNSPACED_TRIAL, _TRIAL_TEXT])
         expected, self._divider_ids = encode_batch([trial, _DIVIDER])
+
+        def changes_nothing(long_word_bytes: float) -> bool:
+            self._long_word_bytes = long_word_bytes
+            words, _ = self.split(pa.array([trial]))
+            return self._encode_new(words).flatten().to_pylist() == expected
+
         for choice in _CUT_CHOICES:
             self._may_cut = np.isin(np.arange(256), list(choice))
-            words, _ = self.split(pa.array([trial]))
-            if self._encode_new(words).flatten().to_pylist() == expected:
+            if changes_nothing(np.inf):
                 break
+        self._long_word_bytes = _LONG_WORD_BYTES if changes_nothing(0) else np.inf
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All words, each with the white space before it, and the offsets of the texts' words."""
@@ -106,6 +119,10 @@ class WordEncoder:
             safe &= (data[cuts + 1] > 0x20) & ~starts[cuts + 1]
         starts[cuts[safe]] = True
         edges = np.flatnonzero(starts)
+        if (long := np.flatnonzero(np.diff(edges) > self._long_word_bytes)).size:
+            for start, stop in zip(edges[long], edges[long + 1]):
+                starts[start + self._punctuation_cuts(data[start:stop])] = True
+            edges = np.flatnonzero(starts)
         buffers = pa.py_buffer(edges), pa.py_buffer(data)
         words = pa.LargeStringArray.from_buffers(len(edges) - 1, *buffers)
         return words, np.searchsorted(edges, bounds)
@@ -120,6 +137,13 @@ class WordEncoder:
         steps = [ids.take(at) for ids, at in self._distinct_ids(words)]
         return pa.chunked_array(steps, self._known_ids.type).combine_chunks()
 
+    def _punctuation_cuts(self, word: np.ndarray) -> np.ndarray:
+        """The places in a word's bytes at which punctuation follows a letter or digit."""
+        codes = np.frombuffer(word.tobytes().decode().encode("utf-32-le"), "<u4")
+        classes = self._classes.take(codes, mode="clip")
+        places = np.flatnonzero(word & 0xC0 != 0x80)[1:]
+        return places[(classes[:-1] == _ALPHANUMERIC) & (classes[1:] == _PUNCTUATION)]
+
     def _distinct_ids(self, words: pa.Array) -> Iterator[tuple[pa.ListArray, pa.Array]]:
         """For each stretch of words: the ids of its distinct words, and which is which."""
         for start in range(0, len(words), _WORDS_PER_STEP):
@@ -159,15 +183,22 @@ class WordEncoder:
         return lists_of(np.delete(ids, dividers), offsets_of(np.diff(dividers, prepend=-1) - 1))
 
     def _encode_each(self, words: pa.Array) -> pa.ListArray:
+        weights = pc.binary_length(words).to_numpy() + _BYTES_PER_CALL // _WORDS_PER_CALL
+        firsts = np.flatnonzero(np.diff(weights.cumsum() // _BYTES_PER_CALL, prepend=-1))
         calls = []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            texts = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)
-            encoded = self._encode_batch(texts.tolist())
+        for start, stop in pairwise([*firsts, len(words)]):
+            encoded = self._encode_batch(words[start:stop].to_numpy(zero_copy_only=False).tolist())
             ids = np.fromiter(chain.from_iterable(encoded), np.int32)
             calls.append(lists_of(ids, offsets_of(list(map(len, encoded)))))
         return pa.chunked_array(calls, self._known_ids.type).combine_chunks()
 
 
+def _character_class(code: int) -> int:
+    """Libraries know different versions of Unicode, so an old and the present one must agree."""
+    kinds = {tables.category(chr(code))[0] for tables in (unicodedata, unicodedata.ucd_3_2_0)}
+    return _ALPHANUMERIC if kinds <= set("LN") else _PUNCTUATION if kinds == {"P"} else _OTHER
+
+
 def _tokenizers_encoder(content: bytes) -> WordEncoder:
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -1,3 +1,5 @@
+import random
+
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -45,6 +47,19 @@ def test_safe_cuts_and_forgotten_words_change_no_id(spark, monkeypatch, name):
     assert found == library_ids(vocabulary_path(name), texts)
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_long_texts_without_spaces_are_cut_at_their_punctuation(spark, name):
+    chance = random.Random(0)
+    parts = [*"语言模型数据。，、「」'sé́1９-_/🙂", "<|endoftext|>"]
+    texts = ["".join(chance.choices(parts, k=size)) for size in (30_000, 500, 3)]
+    encoder = shared_encoder(spark, vocabulary_path(name))()
+    words, offsets = encoder.split(pa.array(texts))
+    assert max(map(len, words.to_pylist())) <= 1_024 or name.endswith(".model")
+    ids = encoder.ids(words)
+    found = [ids[start:stop].flatten().to_pylist() for start, stop in zip(offsets, offsets[1:])]
+    assert found == library_ids(vocabulary_path(name), texts)
+
+
 def test_a_tokenizer_without_safe_cuts_sees_whole_untruncated_texts(spark, tmp_path):
     tokenizer = Tokenizer.from_file(vocabulary_path(TOKENIZERS[0]))
     tokenizer.normalizer = normalizers.Prepend("Text: ")
