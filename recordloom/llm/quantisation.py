@@ -13,7 +13,8 @@ SUBSPACE_WIDTH = 8
 _CODES = 256
 _POINTS_PER_CENTROID = 8
 _LLOYD_STEPS = 10
-_TRIAL_PAIRS = 4_000
+_TRIAL_PAIRS = 2_000
+_HELD_OUT_ONE_IN = 8
 _ROWS_PER_STEP = 2_048
 
 
@@ -68,22 +69,28 @@ class Quantiser:
 def train_quantiser(units: np.ndarray, lists: int, cosine: float, recall: float) -> Quantiser:
     """Fit about that many lists to a sample of unit vectors, and find how many to probe.
 
-    Sample vectors are turned in random directions until their cosine is just `cosine`, the
-    hardest case. Probes are added until that share of these partners is reached.
+    Some of the sample is kept out of the fit. Those vectors are turned until their cosine is just
+    `cosine`, the hardest case: at random, towards any other vector, and towards their nearest one.
+    Probes are added until that share of partners is reached in each of the three ways.
     """
     chance = np.random.default_rng(0)
-    points = _fit_width(units, SUBSPACE_WIDTH * math.ceil(units.shape[1] / SUBSPACE_WIDTH))
+    sample = _fit_width(units, SUBSPACE_WIDTH * math.ceil(units.shape[1] / SUBSPACE_WIDTH))
+    held_out, points = np.split(sample, [len(sample) // _HELD_OUT_ONE_IN])
     centroids = math.ceil(math.sqrt(lists))
     index = Quantiser(_codebooks(points, 2, centroids, chance), np.empty(0), probes=1)
     residuals = index.residuals(points, index.nearest_lists(points)[:, 0])
     fine = _codebooks(residuals, points.shape[1] // SUBSPACE_WIDTH, _CODES, chance)
 
-    queries = points[chance.integers(len(points), size=_TRIAL_PAIRS)]
+    queries = chance.choice(held_out if len(held_out) else points, _TRIAL_PAIRS)
     noise = chance.standard_normal(queries.shape)
-    sideways = unit_vectors(noise - np.sum(noise * queries, 1, keepdims=True) * queries)
-    partners = index.nearest_lists(cosine * queries + math.sqrt(1 - cosine**2) * sideways)
-    while (index.nearest_lists(queries) == partners).any(1).mean() < recall:
-        index = replace(index, probes=math.ceil(1.25 * index.probes))
+    for aim in (noise, chance.choice(points, _TRIAL_PAIRS), points[_nearest(queries, points)]):
+        # A trace of noise gives a way to turn even where the aim is the vector itself.
+        aim = aim + 1e-6 * noise
+        sideways = unit_vectors(aim - np.sum(aim * queries, 1, keepdims=True) * queries)
+        partners = cosine * queries + math.sqrt(1 - cosine**2) * sideways
+        homes = index.nearest_lists(np.vstack([partners, queries]))[:, :1]
+        while (index.nearest_lists(np.vstack([queries, partners])) == homes).any(1).mean() < recall:
+            index = replace(index, probes=math.ceil(1.25 * index.probes))
     return replace(index, fine=fine)
 
 

@@ -10,17 +10,18 @@ from recordloom.llm.quantisation import (
     train_quantiser,
     unit_vectors,
 )
+from recordloom.llm.queries import embedding_components
 from tests.brute_force import components_of
 from tests.llm.corpus import with_clashes
-from tests.tables import frame, tuples
+from tests.tables import frame, sample_rows, tuples
 
 
 def vectors(spark, rows):
     return with_clashes(frame(spark, rows, "vec_id long, embedding array<float>").coalesce(2))
 
 
-def turned(units: np.ndarray, cosine: float, chance) -> np.ndarray:
-    noise = chance.normal(size=units.shape)
+def turned(units: np.ndarray, cosine: float, chance, spread: np.ndarray | int = 1) -> np.ndarray:
+    noise = chance.normal(size=units.shape) * spread
     sideways = unit_vectors(noise - np.sum(noise * units, 1, keepdims=True) * units)
     return cosine * units + math.sqrt(1 - cosine**2) * sideways
 
@@ -57,6 +58,26 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert (links <= expected).all() and links.sum() >= 0.95 * expected.sum() > 0
 
 
+@pytest.mark.parametrize("lists", [240, 4_000])
+@pytest.mark.parametrize("clusters", [0, 50])
+def test_probes_suffice_for_unseen_vectors_of_uneven_spread(lists, clusters):
+    chance, spread = np.random.default_rng(4), np.arange(1, 65) ** -0.5
+    centres = chance.normal(size=(clusters, 64)) if clusters else np.zeros((1, 64))
+    drawn = (chance.choice(centres, 12_000) + chance.normal(size=(12_000, 64))) * spread
+    unseen, sample = np.split(unit_vectors(drawn), [2_000])
+    quantiser = train_quantiser(sample, lists, cosine=0.95, recall=0.98)
+    homes = quantiser.nearest_lists(turned(unseen, 0.951, chance, spread))[:, :1]
+    assert (quantiser.nearest_lists(unseen) == homes).any(1).mean() >= 0.96
+    assert quantiser.probes < lists / 2
+
+
+def test_the_sample_has_the_links_of_comparing_all_pairs(spark, tiny):
+    rows = sorted(sample_rows("embeddings"), key=lambda row: row["vec_id"])
+    links = true_links(np.array([row["embedding"] for row in rows])).sum(1)
+    found = tuples(embedding_components(spark, tiny), "vec_id", "n_links")
+    assert found == [(row["vec_id"], count) for row, count in zip(rows, links)]
+
+
 def test_pairs_that_their_sketches_would_misjudge_are_decided_exactly(spark):
     chance = np.random.default_rng(3)
     originals = unit_vectors(chance.normal(size=(400, 16)))
