@@ -36,7 +36,7 @@ def read_arc(files: DataFrame) -> DataFrame:
     Nothing is dropped silently: a record cut off by the end of its file has the `problem`
     "truncated", and each stretch of unreadable lines gives a row with "malformed header", after
     which reading resumes. Null and empty files and an empty table give no rows, repeated files are
-    each read, and columns other than `path` and `content` are ignored.
+    each read, and columns that `archive_files` does not give are ignored.
     """
     return parse_files(files, _arc_records, _COLUMNS)
 
@@ -50,6 +50,7 @@ def to_warc_records(arc_records: DataFrame) -> DataFrame:
 
     A record with an impossible date takes that of its version block, so its content survives. Rows
     without a header or without any usable date have a null `record_id`. `problem` reports them all.
+    Repeated rows give equal records, other columns are ignored, and an empty table stays empty.
     """
     url, is_http = F.col("url"), F.length("http_headers") > 0
     date = F.coalesce(_warc_date("date"), _warc_date("file_date"))

@@ -6,9 +6,12 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -18,12 +21,22 @@ from recordloom.sources.filesystem import glob_literal
 _SHARED_COLUMNS = "http_headers binary, payload binary, problem string"
 _END_OF_HEADERS = re.compile(rb"\n\r?\n|\Z")
 _READ_BYTES = 1 << 24
+_BUFFER_BYTES = 1 << 20
 
 
-def archive_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The `path` and `content` of the files in a folder. A task holds one file at a time."""
+def archive_files(
+    spark: SparkSession, folder: str, pattern: str = "*", whole_bytes: int = 64 << 20
+) -> DataFrame:
+    """The `path` and `content` of the files in a folder.
+
+    A file of more than `whole_bytes` is not loaded but marked `streamed`. The task that parses it
+    opens it through PyArrow and holds only a few records at a time, so it may have any size.
+    """
     reader = spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-    return reader.load(glob_literal(folder)).select("path", "content")
+    files = reader.load(glob_literal(folder))
+    small = files.where(F.col("length") <= whole_bytes).select("path", "content", F.lit(False))
+    large = files.where(F.col("length") > whole_bytes).select("path", F.lit(None), F.lit(True))
+    return small.union(large).toDF("path", "content", "streamed")
 
 
 def parse_files(
@@ -37,17 +50,19 @@ def parse_files(
     schema = T.DataType.fromDDL(f"path string, offset long, {columns}, {_SHARED_COLUMNS}")
     arrow_schema = to_arrow_schema(schema)
 
-    def records_of(content: bytes) -> Iterator[dict]:
-        stream, is_compressed = io.BytesIO(content), content.startswith(b"\x1f\x8b")
-        try:
-            yield from parse(gzip.GzipFile(fileobj=stream) if is_compressed else stream)
-        except (EOFError, gzip.BadGzipFile, zlib.error):
-            yield {"problem": "broken compression"}
+    def records_of(file: dict) -> Iterator[dict]:
+        source = _opened(file["path"]) if file["streamed"] else io.BytesIO(file["content"] or b"")
+        with io.BufferedReader(source, _BUFFER_BYTES) as stream:
+            is_compressed = stream.peek(2).startswith(b"\x1f\x8b")
+            try:
+                yield from parse(gzip.GzipFile(fileobj=stream) if is_compressed else stream)
+            except (EOFError, gzip.BadGzipFile, zlib.error):
+                yield {"problem": "broken compression"}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for file in (row for batch in batches for row in batch.to_pylist()):
-            for record in records_of(file["content"] or b""):
+            for record in records_of(file):
                 held.append(record | {"path": file["path"]})
                 size += 256 + len(record.get("payload", b""))
                 if size >= BATCH_BYTES:
@@ -56,7 +71,15 @@ def parse_files(
         yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
     limit_transfers(files.sparkSession)
-    return files.select("path", "content").mapInArrow(run, schema)
+    streamed = F.col("streamed") if ("streamed", "boolean") in files.dtypes else F.lit(False)
+    return files.select("path", "content", streamed.alias("streamed")).mapInArrow(run, schema)
+
+
+def _opened(path: str) -> pa.NativeFile:
+    """Spark reports a path with its scheme but unescaped, and has a scheme of its own for S3."""
+    address = quote(re.sub("^s3[an]:", "s3:", path), safe="/:@")
+    files, inside = FileSystem.from_uri(address)
+    return files.open_input_file(inside)
 
 
 def read_block(stream: BinaryIO, length: int, may_be_http: bool) -> dict:

@@ -4,6 +4,7 @@ import base64
 import gzip
 import re
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -37,6 +38,7 @@ FIELDS = {
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _COLUMNS = (*FIELDS, "http_headers", "payload", "problem")
 _DIGESTS = ("payload_digest", "block_digest")
+_CONCURRENT_RENAMES = 16
 _BASE32_SHA1 = re.compile("sha1:([A-Z2-7]{32})")
 
 
@@ -49,6 +51,10 @@ def mark_revisits(
     A revisit keeps its HTTP headers and payload digest, drops the payload, and refers to that
     response. Truncated records are left alone. Responses are chosen by a partial aggregate over
     digests, and hot payloads are salted in the join. `records` is read twice.
+
+    A record with a null type, id, payload or digest stays as it is. Repeated rows have one id, and
+    stay or become revisits together. Only the columns of a record are returned, and an empty table
+    stays empty.
     """
     whole = (F.col("record_type") == "response") & F.isnull("truncated")
     key = F.when(whole & (F.length("payload") >= min_bytes), F.col("payload_digest"))
@@ -76,11 +82,15 @@ def mark_revisits(
     return joined.withColumns(changes).drop("shared", "original")
 
 
-def write_warc(records: DataFrame, folder: str, *, compression_level: int = 1) -> None:
-    """Write each partition as a `.warc.gz` file, a gzip member per record, into a new folder.
+def write_warc(
+    records: DataFrame, folder: str, *, compression_level: int = 1, records_per_file: int = 50_000
+) -> None:
+    """Write each partition as `.warc.gz` files, a gzip member per record, into a new folder.
 
-    Rows without a `record_id` are not records and are left out, as are null fields. Spark's own
-    writer commits the files, so any file system works and a retried task leaves no duplicates.
+    Rows without a `record_id` are not records and are left out, as are null fields and columns that
+    stand for no field. Repeated rows are each written, and an empty table gives an empty archive.
+    Spark's own writer commits the files, so any file system works and a retried task leaves no
+    duplicates.
     """
 
     @F.arrow_udf("binary")
@@ -91,17 +101,20 @@ def write_warc(records: DataFrame, folder: str, *, compression_level: int = 1) -
 
     limit_transfers(records.sparkSession)
     members = _serialised(records).select(compressed("record").cast("string"))
-    members.write.text(folder, compression="none", lineSep="\0")
+    writer = members.write.option("maxRecordsPerFile", records_per_file)
+    writer.text(folder, compression="none", lineSep="\0")
     written = Folder(records.sparkSession, folder)
-    for name in written.names("part-*.txt"):
-        written.rename(name, name.removesuffix(".txt") + ".warc.gz")
+    names = written.names("part-*.txt")
+    with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
+        list(pool.map(written.rename, names, [n.removesuffix("txt") + "warc.gz" for n in names]))
 
 
 def read_warc(files: DataFrame) -> DataFrame:
     """A row for each record in the `content` of WARC files, plain or gzipped, with its FIELDS.
 
     SHA-1 digests are given in hexadecimal. `problem` reports a block that is cut off or differs
-    from its digest, and stretches that are no record. Null and empty files give no rows.
+    from its digest, and stretches that are no record. Null and empty files give no rows, repeated
+    files are each read, and columns that `archive_files` does not give are ignored.
     """
     records = parse_files(files, _warc_records, ", ".join(f"{name} string" for name in FIELDS))
     stated = F.col("block_digest")

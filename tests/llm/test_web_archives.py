@@ -167,6 +167,23 @@ def test_reading_reports_damaged_records(spark, content, problem):
     assert tuples(read_warc(files(spark, content)), "problem") == [(problem,)]
 
 
+def test_large_files_are_streamed_and_give_the_same_records(spark, tmp_path):
+    crawl, out = tmp_path / "odd %20 #name", tmp_path / "out"
+    crawl.mkdir()
+    parts = [FIRST, *(page(str(n), LOOKALIKE * n) for n in range(40))]
+    (crawl / "plain.arc").write_bytes(b"".join(parts))
+    (crawl / "cut é.arc.gz").write_bytes(b"".join(map(gzip.compress, parts))[:-30])
+    (crawl / "small.arc").write_bytes(FIRST)
+    mixed = archive_files(spark, str(crawl), whole_bytes=len(FIRST))
+    assert tuples(mixed, "streamed", "content") == [(False, FIRST), (True, None), (True, None)]
+    assert tuples(read_arc(mixed)) == tuples(read_arc(archive_files(spark, str(crawl))))
+
+    write_warc(to_warc_records(read_arc(mixed)), str(out), records_per_file=10)
+    read_back = read_warc(archive_files(spark, str(out), "*.warc.gz", whole_bytes=0))
+    sizes = [size for _, size in tuples(read_back.where("problem IS NULL").groupBy("path").count())]
+    assert (max(sizes), sum(sizes)) == (10, 2 * len(parts))
+
+
 def test_no_files_make_an_empty_archive(spark, tmp_path):
     write_warc(mark_revisits(to_warc_records(read_arc(files(spark)))), str(tmp_path / "out"))
     assert read_warc(archive_files(spark, str(tmp_path / "out"))).count() == 0
