@@ -15,7 +15,7 @@ from recordloom.llm.language import identify_languages
 from recordloom.llm.language_model import train_text_model
 from recordloom.llm.packing import pack_documents
 from recordloom.llm.quality_rules import judge_documents
-from recordloom.llm.settings import END_ID, WORD_TOKENIZER, surrogate_key
+from recordloom.llm.settings import END_ID, KEY_SETTING, TRIAL_KEY, WORD_TOKENIZER, surrogate_key
 from recordloom.llm.simhash import group_near_duplicates
 from recordloom.llm.surrogates import replace_entities
 from recordloom.llm.vocabularies import vocabulary_path
@@ -110,7 +110,10 @@ def _main() -> None:
     parser.add_argument("source", help="where the table of documents is")
     parser.add_argument("output", help="a new folder for the packed pieces, as Parquet")
     arguments = parser.parse_args()
-    run(build_session(), arguments.source).write.parquet(arguments.output)
+    spark = build_session()
+    if surrogate_key(spark) in ("", TRIAL_KEY):
+        parser.error(f"set {KEY_SETTING} to a secret key; anybody can test guesses without one")
+    run(spark, arguments.source).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
