@@ -18,7 +18,7 @@ def archive(*bodies: str) -> list[dict]:
 
 
 def flattened(node: dict | str, path: tuple = ()) -> dict:
-    """The values below a typed element by node path and field name. Tags are known by their case."""
+    """The values below a typed element by node path and field name. Plain tags have capitals."""
     values = {}
     for name, value in ({"_text": node} if isinstance(node, str) else node).items():
         if isinstance(value, list | dict) or (name[0].isupper() and value):
