@@ -64,7 +64,8 @@ def decode_ids(encoded: DataFrame, ranks_path: str, *, leaf_size: int = LEAF_SIZ
     """Add, or replace, the column `decoded`: the bytes that the token `ids` stand for.
 
     They are bytes because a slice of ids may end inside a character. They are null where the ids
-    are null, or hold a null or an id that the vocabulary lacks.
+    are null, or hold a null or an id that the vocabulary lacks. An empty list gives no bytes. Each
+    row is decoded by itself, however long or often repeated, and an empty table stays empty.
     """
     spark = encoded.sparkSession
     loaded = shared_file(spark, ranks_path, lambda ranks: TreeCodec(ranks, leaf_size))

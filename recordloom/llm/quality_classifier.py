@@ -59,10 +59,10 @@ def train_line_model(
 def score_documents(docs: DataFrame, model: LineModel, *, carry: Carry = DOC_ID) -> DataFrame:
     """The quality `score` of every `text`: its lines' marginals, weighted by their lengths.
 
-    `line_scores` holds the marginal of each line and `good_lines` its label; both are null for a
-    blank line. Only the text is read, and nothing is shuffled. Null, empty and blank texts score
-    0. Texts of any length are scored whole, repeated rows alike, and an empty table stays empty.
-    Results replace carried columns of the same name; other columns are ignored.
+    `line_scores` holds the marginal of each line and `good_lines` its label, which is good in a tie
+    at 0.5; both are null for a blank line. Only the text is read, and nothing is shuffled. Null,
+    empty and blank texts score 0. Texts of any length are scored whole, repeated rows alike, and an
+    empty table stays empty. Results replace carried columns of the same name; others are ignored.
     """
 
     def score(texts: pa.Array) -> list:

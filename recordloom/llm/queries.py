@@ -28,7 +28,10 @@ from recordloom.sources.tables import read_table
 
 
 def document_quality_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Score every document with a line model that never saw the labels of a `held_out` third."""
+    """Score every document with a line model that never saw the labels of a `held_out` third.
+
+    A document is `predicted` to be good from a score of exactly 0.5 on.
+    """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     docs = read_table(spark, source, "documents")
     model = train_line_model(docs, read_table(spark, source, "labels").where(~held_out))

@@ -1,10 +1,10 @@
 """Minimum-covariance-determinant estimates for any number of cohorts, in DataFrame operations.
 
 The estimate of a cohort is the mean and covariance of the share of its points whose covariance
-has the least determinant. It is found by concentration steps (Rousseeuw and Van Driessen, 1999)
-from two fixed starts, the mean and the coordinate-wise median. The identity is added to every
-covariance (compare Boudt et al., 2020), so a feature that is constant in a cohort does no harm;
-features should be scaled so that 1 is the least spread worth believing.
+has the least determinant. Concentration steps (Rousseeuw and Van Driessen, 1999) lead to a local
+minimum from two fixed starts, the mean and the coordinate-wise median. The identity is added to
+every covariance (compare Boudt et al., 2020), so a feature that is constant in a cohort does no
+harm; features should be scaled so that 1 is the least spread worth believing.
 
 A step needs no sort: points are summed up in thin shells of equal distance, first inside each
 task, and the nearest shells are then added up. A hot cohort thus shuffles as little as any other.

@@ -19,6 +19,7 @@ PLANTED = [
     (106, prose(106, 120, "de"), None, None),
     (107, prose(107, 20_000)),
     (None, prose(108)),
+    (109, ""),
     CLEAN[1],
 ]
 
@@ -39,7 +40,7 @@ def outputs(spark, tmp_path_factory):
 def test_each_filter_drops_its_own_cases_and_nothing_else(outputs):
     ids = [[row["doc_id"] for row in table] for table in outputs[:-1]]
     dropped = [set(before) - set(after) for before, after in zip(ids, ids[1:])]
-    assert dropped == [{100, 101, 102}, {103}, {104}, set()]
+    assert dropped == [{100, 101, 102, 109}, {103}, {104}, set()]
     assert [each.count(1) for each in ids] == [2, 2, 2, 1, 1]
 
 

@@ -1,9 +1,12 @@
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from recordloom.llm.language import identify_languages, page_evidence
-from recordloom.llm.language_model import train_text_model
+from recordloom.llm.language_model import TextModel, train_text_model
 from recordloom.llm.queries import corpus_languages
+from tests.comparison import assert_same_rows
 from tests.llm.corpus import SYLLABLES, documents, prose, with_clashes
 from tests.tables import dicts, frame, sample_rows, tuples
 
@@ -66,6 +69,48 @@ def test_unsure_foreign_and_letterless_texts_are_not_kept(found):
     assert not any(row["kept"] for row in cases)
 
 
+def test_posteriors_are_those_of_bayes_rule_row_by_row(spark, model):
+    rows = [
+        ("the", "a.site.de", "en"),
+        ("ung", "a.site.de", "de"),
+        ("ll", "b.site.de", "de"),
+        ("er", "other.de", None),
+        ("que", "blog.com", "fr"),
+        (NEUTRAL, "a.site.de", "fr"),
+        (NEUTRAL, "new.com", None),
+    ]
+
+    def shares(weights: np.ndarray) -> np.ndarray:
+        return weights / weights.sum(0)
+
+    def votes(chosen) -> np.ndarray:
+        return sum((beliefs[n] for n, row in enumerate(rows) if chosen(n, *row[1:])), np.zeros(4))
+
+    beliefs = shares(np.exp(model.log_likelihoods(pa.array([row[0] for row in rows]))).T).T
+    claims = np.array([votes(lambda n, host, tag: tag == code) for code in model.languages])
+    reliability = dict(zip(model.languages, shares(claims + 10 * (0.8 * np.eye(4) + 0.05))))
+    expected = []
+    for number, (_, site, markup) in enumerate(rows):
+        prior, labels = shares(1 + beliefs.sum(0)), site.split(".")
+        if labels[-1] == "de":
+            prior = 0.3 * prior + 0.7 * (np.array(model.languages) == "de")
+        for level in (slice(-1, None), slice(-2, None), slice(None)):
+            alike = votes(lambda n, at, _: n != number and at.split(".")[level] == labels[level])
+            prior = shares(alike + 10 * prior)
+        posterior = shares(beliefs[number] * prior * reliability.get(markup, 1))
+        expected.append((number, model.languages[posterior.argmax()], float(posterior.max())))
+
+    evidence = frame(spark, [(n, *row) for n, row in enumerate(rows)], EVIDENCE)
+    fused = identify_languages(evidence, model, host="site", declared="markup")
+    assert_same_rows(tuples(fused, "doc_id", "language", "confidence"), expected)
+
+
+def test_ties_go_to_no_language_and_then_to_the_first_code(spark, model):
+    twins = TextModel(("und", "aa", "bb"), model.log_ratios[[0, 2, 2]])
+    tied = identify_languages(documents(spark, [prose(1), "123"]), twins)
+    assert tuples(tied, "doc_id", "text_language", "kept") == [(0, "aa", False), (1, "und", False)]
+
+
 def test_only_wanted_languages_are_kept(spark, model):
     docs = documents(spark, [prose(1), prose(2, 99, "de")])
     chosen = identify_languages(docs, model, wanted=["de"])

@@ -1,11 +1,14 @@
+import math
+import re
 import zlib
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from recordloom.llm.chain_field import marginals, negative_log_likelihood
-from recordloom.llm.line_features import with_neighbours
+from recordloom.llm.line_features import describe_lines, with_neighbours
 from recordloom.llm.quality_classifier import score_documents, train_line_model
 from recordloom.llm.queries import document_quality_scores
 from tests.llm.corpus import AWKWARD_TEXTS, documents, junk, prose
@@ -19,6 +22,32 @@ def chain_score(labels, evidence, cohesion) -> float:
     return np.dot(labels, evidence) + cohesion * np.sum(np.diff(labels) == 0)
 
 
+def plain_features(text: str) -> list[list[float]]:
+    """The features of each line that is not blank, a line and a word at a time."""
+    rows, lines, pairs = [], set(), set()
+    for line in filter(None, (line.strip(" \t\r\x0b\x0c") for line in text.split("\n"))):
+        words, repeats = line.encode().split(), 0
+        for pair in zip([None, *words], words):
+            repeats += pair in pairs
+            pairs.add(pair)
+        kinds = ["[A-Z]", "[0-9]", "[.,;:]", "[!?]", r"[#$%&*+/<=>@\[\\\]^_`{}~]", r"[|\t]"]
+        stutters = sum(before == word for before, word in zip(words, words[1:]))
+        counts = sum(len(word) <= 3 for word in words), stutters, repeats
+        rows.append(
+            [
+                math.log(len(line)),
+                *(math.sqrt(len(re.findall(kind, line)) / len(line)) for kind in kinds),
+                "A" <= line[0] <= "Z",
+                line[-1] in '.?"',
+                line in lines,
+                math.log(len(line) / len(words)),
+                *(count / len(words) for count in counts),
+            ]
+        )
+        lines.add(line)
+    return rows
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [prose(n) for n in range(60)] + [f"{prose(n, 9)}\n{junk(n)}" for n in range(60, 90)]
@@ -104,3 +133,21 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, tiny, source):
     anonymous = [row | {"lang": None, "source": None} for row in sample_rows("documents")]
     for row in dicts(document_quality_scores(spark, source(documents=anonymous, labels=flipped))):
         assert row["score"] == pytest.approx(scores[row["doc_id"]]["score"])
+
+
+def test_line_features_equal_those_taken_line_by_line():
+    texts = [*AWKWARD_TEXTS[1:], prose(1), junk(0), junk(1), "a a b\na a b\n\nb a a!"] * 2
+    expected = [row for text in texts for row in plain_features(text)]
+    assert describe_lines(pa.array(texts)).features == pytest.approx(np.array(expected), abs=1e-5)
+
+
+def test_a_score_equals_summing_over_every_labelling_of_the_lines(spark, model):
+    lines = [prose(1, 9), junk(0, 6), "ok", prose(2, 7).upper()]
+    lines = [line.replace("\n", " ") for line in lines]
+    standard = (np.array(plain_features("\n".join(lines))) - model.centre) / model.scale
+    evidence = with_neighbours(standard, np.array([0, 4])) @ model.weights
+    labellings = np.array(list(product([0, 1], repeat=4)))
+    weights = np.exp([chain_score(labels, evidence, model.cohesion) for labels in labellings])
+    expected = np.average(weights @ labellings / weights.sum(), weights=list(map(len, lines)))
+    scored = score_documents(documents(spark, ["\n\n".join(lines)]), model)
+    assert tuples(scored, "score") == [(pytest.approx(expected, abs=1e-4),)]

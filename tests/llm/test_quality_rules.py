@@ -1,5 +1,6 @@
 import re
 from importlib import resources
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from recordloom.llm.robust_scatter import (
     chi_square_quantile,
     consistency_factor,
     fit_cohorts,
+    shrunk,
     with_distances,
 )
 from recordloom.llm.text_statistics import with_text_statistics
@@ -59,6 +61,39 @@ def test_a_third_of_identical_outliers_does_not_move_the_estimate(unbroadcast):
     assert [distance for _, distance in found] == pytest.approx(expected)
 
 
+def test_the_estimate_is_that_of_plain_steps_and_near_the_best_of_all_subsets(spark):
+    chance = np.random.default_rng(3)
+    cloud = np.vstack([chance.normal(0, [9, 3], (9, 2)), chance.normal([70, -40], 25, (6, 2))])
+
+    def estimate(subset: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return subset.mean(0), consistency_factor(2, 0.6) * np.cov(subset.T, bias=True) + np.eye(2)
+
+    def distances(centre: np.ndarray, scatter: np.ndarray) -> np.ndarray:
+        return np.sum((cloud - centre) @ np.linalg.inv(scatter) * (cloud - centre), 1)
+
+    ends = [(cloud.mean(0), np.cov(cloud.T, bias=True)), (np.median(cloud, 0), np.eye(2))]
+    for _ in range(20):
+        ends = [estimate(cloud[np.argsort(distances(*end))[:9]]) for end in ends]
+    reached = min(ends, key=lambda end: np.linalg.det(end[1]))
+    least = min(np.linalg.det(estimate(np.array(subset))[1]) for subset in combinations(cloud, 9))
+    assert np.linalg.det(reached[1]) <= 1.05 * least
+
+    rows = [(1, point, n) for n, point in enumerate(cloud.tolist())]
+    points = frame(spark, rows, "cohort long, point array<double>, lot long").coalesce(1)
+    measured = with_distances(points, fit_cohorts(points, 2, support=0.6), 2)
+    found = np.array([distance for _, distance in tuples(measured, "lot", "squared_distance")])
+    assert found == pytest.approx(distances(*reached))
+    assert (found[:9] < chi_square_quantile(2, 0.9999)).all()
+
+
+def test_an_estimate_is_drawn_towards_the_wider_ones_by_its_size(spark):
+    estimates = [(1, 999, [0.0], [1.0]), (2, 8, [10.0], [3.0]), (3, 4, [30.0], [7.0])]
+    schema = "cohort long, size long, centre array<double>, factor array<double>"
+    model = frame(spark, estimates, schema)
+    lineages = frame(spark, [([1, 2],), ([1, 2, 3],)], "lineage array<long>")
+    assert tuples(shrunk(model, lineages, half_trust=8)) == [(2, 8, [5], [2]), (3, 4, [10], [3])]
+
+
 def test_each_document_is_judged_within_its_cohort(spark):
     def table(seed: int) -> str:
         return prose(seed).replace(" ", " | ")
