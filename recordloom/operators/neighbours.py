@@ -28,15 +28,16 @@ from recordloom.operators.tiles import TILING, Tiling, compare_in_tiles
 SCORE_DECIMALS = 9
 MAX_BROADCAST_VECTORS = 65_536
 TILE_SIZE = 16_384
+RECALL = 0.93
 
 # In one pass a vector is in a few cells, and a crowded cell is cut into runs of bounded size.
 _CELLS_PER_VECTOR = 8
-_CELL_SIZE = 20
-_RUN_SIZE = 48
+_CELL_SIZES = (20, 2_048)
+_RUN_IN_CELLS = 3
+_FRUITLESS_PASSES = 6
 _MOST_DIRECTIONS = 256
 _TRIAL_SEARCHES = 256
 _CROWDED_SCORE = 0.95
-_ROWS_PER_TASK = 50_000
 _SCORES_IN_MEMORY = 4_000_000
 MATCHES = "id bigint, neighbour_id bigint, score double"
 
@@ -87,15 +88,16 @@ def rank_matches(matches: DataFrame, limit: int) -> DataFrame:
 
 
 def approximate_neighbours(
-    vectors: DataFrame, limit: int, recall: float = 0.75, seed: int = 0
+    vectors: DataFrame, limit: int, recall: float = RECALL, seed: int = 0
 ) -> DataFrame:
     """About the `limit` nearest others of every vector, with their true scores.
 
     Locality-sensitive filtering (Becker, Ducas, Gama and Laarhoven, 2016): a cell is a sum of a few
     random directions, every vector enters the cells it agrees with most, and only the vectors of
-    one cell are compared. Cells grow in number with the vectors, so a pass scores a bounded
-    number of candidates per vector. Passes with new directions follow until exact searches for a
-    small sample show that `recall` of the true neighbours are found. Equal vectors count once.
+    one cell are compared. Passes with new directions follow until exact searches for a small
+    sample show that `recall` of the true neighbours are found. Cells grow with the square root of
+    the table, up to a bound, since a larger product costs far less than a further shuffle. If the
+    passes stop gaining, the search is finished exactly. Equal vectors count once.
     """
     twins = ordered_list("id", "id").alias("twins")
     distinct = materialize(
@@ -139,9 +141,11 @@ def _search_in_passes(vectors: DataFrame, limit: int, recall: float, seed: int)
 
     best, listed = vectors.sparkSession.createDataFrame([], MATCHES).limit(0), min(limit, total)
     wanted, chance, centre = Counter(dict.fromkeys(bars, listed - 1)), default_rng(abs(seed)), 0.0
-    while True:
-        directions = _directions(total / max(_CELL_SIZE, 3 * limit), dimensions or 1, chance)
-        found = _search_cells(vectors, total, centre, directions, limit)
+    cell_size = max(int(np.clip(math.isqrt(total), *_CELL_SIZES)), 3 * limit)
+    outcomes = Counter()
+    while max(outcomes.values(), default=0) <= _FRUITLESS_PASSES:
+        directions = _directions(total / cell_size, dimensions or 1, chance)
+        found = _search_cells(vectors, cell_size, centre, directions, limit)
         merged = best.union(found).groupBy("id", "neighbour_id").agg(F.max("score").alias("score"))
         ranked = rank_matches(merged, limit).drop("hit_nbr")
         best, rows, reached = materialize_measuring(ranked, "count(*)", hits)
@@ -151,6 +155,8 @@ def _search_in_passes(vectors: DataFrame, limit: int, recall: float, seed: int)
         # A tight crowd falls into the same cells in every pass, unless it is seen from inside.
         trial = chance.choice(missing) if missing else None
         centre = units[trial] if bars.get(trial, 0) > _CROWDED_SCORE else 0.0
+        outcomes[rows, len(missing)] += 1
+    return nearest(vectors, vectors, limit).drop("hit_nbr")
 
 
 def _directions(full_cells: float, dimensions: int, chance: np.random.Generator) -> np.ndarray:
@@ -162,9 +168,9 @@ def _directions(full_cells: float, dimensions: int, chance: np.random.Generator)
 
 
 def _search_cells(
-    vectors: DataFrame, total: int, centre: np.ndarray | float, directions: np.ndarray, limit: int
+    vectors: DataFrame, size: int, centre: np.ndarray | float, directions: np.ndarray, limit: int
 ) -> DataFrame:
-    """One pass. The range shuffle splits a crowded cell, keeping alike vectors together."""
+    """One pass over cells of about `size`. A crowded one is split, and sorted by likeness."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,16 +182,16 @@ def _search_cells(
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             (ids, matrix), found = unit_vectors(batch), []
-            for start, stop in pairwise(_run_limits(batch["cell"].to_numpy(), limit)):
+            limits = _run_limits(batch["cell"].to_numpy(), limit, _RUN_IN_CELLS * size)
+            for start, stop in pairwise(limits):
                 members, places = np.unique(ids[start:stop], return_index=True)
                 run = members, matrix[start + places]
                 found.append(best_matches(run, run, limit))
             yield from pa.concat_tables(found).combine_chunks().to_batches()
 
     schema = f"{vectors.schema.toDDL()}, cell bigint, agreement double"
-    tasks, order = parts_for(total * _CELLS_PER_VECTOR, _ROWS_PER_TASK), ["cell", "agreement", "id"]
-    in_cells = spread(vectors).mapInArrow(assign, schema).repartitionByRange(tasks, *order)
-    return in_cells.sortWithinPartitions(*order).mapInArrow(compare, MATCHES)
+    in_cells = spread(vectors).mapInArrow(assign, schema).hint("rebalance", "cell")
+    return in_cells.sortWithinPartitions("cell", "agreement", "id").mapInArrow(compare, MATCHES)
 
 
 def _best_cells(matrix: np.ndarray, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -202,12 +208,12 @@ def _best_cells(matrix: np.ndarray, directions: np.ndarray) -> tuple[np.ndarray,
     return cells, sums
 
 
-def _run_limits(cells: np.ndarray, limit: int) -> list[int]:
+def _run_limits(cells: np.ndarray, limit: int, longest: int) -> list[int]:
     """Cut sorted rows into their cells; long ones are cut again, and short ones join the next."""
     starts = [0, *np.flatnonzero(np.diff(cells)) + 1, len(cells)]
     limits = [0]
     for start, stop in pairwise(starts):
-        for cut in range(start, stop, max(_RUN_SIZE, 2 * limit)):
+        for cut in range(start, stop, longest):
             if limits[-1] + limit <= cut <= len(cells) - limit:
                 limits.append(cut)
     return [*limits, len(cells)]

@@ -13,6 +13,7 @@ from recordloom.operators.execution import materialize, union_all
 from recordloom.operators.filtering import query_string_filter
 from recordloom.operators.joins import lookup
 from recordloom.operators.neighbours import (
+    RECALL,
     SCORE_DECIMALS,
     approximate_neighbours,
     nearest,
@@ -117,7 +118,7 @@ def vector_search_approx(
     source: str,
     *,
     limit: int = 5,
-    recall: float = 0.75,
+    recall: float = RECALL,
     dimensions: int = DIMENSIONS,
 ) -> DataFrame:
     """About the nearest neighbours of every stored vector, without comparing all pairs."""

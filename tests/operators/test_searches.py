@@ -8,6 +8,7 @@ from itertools import permutations
 import numpy as np
 import pytest
 
+from recordloom.operators import neighbours
 from recordloom.operators.cooccurrence import SHORT_BASKET, top_companions
 from recordloom.operators.neighbours import MAX_BROADCAST_VECTORS, approximate_neighbours, nearest
 from recordloom.operators.proximity import count_nearby
@@ -112,4 +113,12 @@ def test_approximate_neighbours_have_true_scores_and_good_recall(spark, count, c
     assert hits == sorted(hits, key=lambda hit: (hit[0], -hit[3], hit[2]))
     assert all(math.isclose(score, true[n, other]) for n, _, other, score in hits)
     fifth_best = np.sort(true, axis=1)[:, -wanted]
-    assert sum(score >= fifth_best[n] - 1e-9 for n, _, _, score in hits) >= 0.7 * len(hits)
+    assert sum(score >= fifth_best[n] - 1e-9 for n, _, _, score in hits) >= 0.9 * len(hits)
+
+
+def test_passes_that_gain_nothing_end_in_an_exact_search(spark, monkeypatch):
+    nothing = frame(spark, [], neighbours.MATCHES)
+    monkeypatch.setattr(neighbours, "_search_cells", lambda *_: nothing)
+    monkeypatch.setattr(neighbours, "_FRUITLESS_PASSES", 1)
+    found = approximate_neighbours(vector_rows(spark, np.array([[1, 0], [1, 1], [-1, 9.0]])), 1)
+    assert tuples(found, "id", "neighbour_id") == [(0, 1), (1, 0), (2, 1)]
