@@ -18,38 +18,37 @@ from recordloom.sources.store import Store
 _CONTINUES = "\x01"
 
 
-def listed_elements(records: DataFrame) -> DataFrame:
-    """A row per element, with its `fields`, its `path`, and as `tags` that path without positions.
+def described_records(records: DataFrame) -> DataFrame:
+    """Records whose `elements` have their `fields`, and as `tags` their path without positions.
 
     A field that is named like a child gets a trailing underscore.
     """
 
     def described(element: Column) -> Column:
-        children = F.transform(element["children"], lambda at: F.get("elements", at)["name"])
-        return element.withField("children", F.array_distinct(children))
-
-    def renamed(field: Column) -> Column:
-        is_taken = F.array_contains("element.children", field["name"])
-        return field.withField("name", F.concat_ws("", field["name"], F.when(is_taken, "_")))
-
-    element = F.explode(F.transform("elements", described)).alias("element")
-    return records.select(*RECORD_KEY, element).select(
-        *RECORD_KEY,
-        "element.path",
-        "element.name",
-        "element.namespace",
-        F.regexp_replace("element.path", r"\[\d+\]", "").alias("tags"),
-        F.transform(xml.fields_of(F.col("element")), renamed).alias("fields"),
-    )
+        def renamed(field: Column) -> Column:
+            is_taken = F.exists(element["children"], lambda at: name_at(at) == field["name"])
+            return field.withField("name", F.concat_ws("", field["name"], F.when(is_taken, "_")))
+
+        return F.struct(
+            *[element[name].alias(name) for name in ("path", "name", "namespace")],
+            F.regexp_replace(element["path"], r"\[\d+\]", "").alias("tags"),
+            F.transform(xml.fields_of(element), renamed).alias("fields"),
+        )
+
+    def name_at(place: Column) -> Column:
+        return F.get("elements", place)["name"]
 
+    return records.select(*RECORD_KEY, F.transform("elements", described).alias("elements"))
 
-def infer_shape(elements: DataFrame) -> DataFrame:
+
+def infer_shape(records: DataFrame) -> DataFrame:
     """Per `tags`: whether the element ever `repeats`, and a map of the `types` seen per field."""
     repeats = ((F.col("path") != "") & ~F.col("path").endswith("[1]")).alias("repeats")
     field_types = sorted_set(_type_of(F.col("name"), F.col("value"))).alias("type")
     types = F.expr("map_from_entries(collect_list(nvl2(name, struct(name, type), NULL))) AS types")
     return (
-        elements.select("tags", repeats, F.inline_outer("fields"))
+        records.select(F.inline("elements"))
+        .select("tags", repeats, F.inline_outer("fields"))
         .groupBy("tags", "name")
         .agg(F.max("repeats").alias("repeats"), field_types)
         .groupBy("tags")
@@ -57,35 +56,21 @@ def infer_shape(elements: DataFrame) -> DataFrame:
     )
 
 
-def nest_elements(elements: DataFrame, shape: DataFrame) -> DataFrame:
-    """The document of each record, as the text `json`.
+def nest_records(records: DataFrame, shape: DataFrame) -> DataFrame:
+    """The document of each record, as the text `json`, built inside its row.
 
-    Every element gives the JSON text that opens it and the text that closes it. Sorted by path,
-    these enclose the element's descendants, and namesakes follow each other.
+    Records with the same tags have one `outline`, and only the distinct outlines meet the shape.
     """
-    repeats, is_first = F.col("repeats"), F.col("path").endswith("[1]")
-    label = F.concat_ws("", F.lit(","), _quoted(F.col("name")), F.lit(":"), F.when(repeats, "["))
-    opening = F.concat_ws(
-        "",
-        F.when(is_first, label).when(repeats, _CONTINUES),
-        F.lit(f'{{"{xml.NAMESPACE_FIELD}":'),
-        _quoted(F.col("namespace")),
-        F.transform("fields", _member),
-    )
-    closing = F.when(repeats, "}]").otherwise("}")
-    # Positions get ten digits, so that paths sort as text; "0" is the character after "/".
-    widened = F.replace("path", F.lit("["), F.lit("[" + "0" * 9))
-    padded = F.regexp_replace(widened, r"\[\d*(\d{10})", "[$1")
-    place = F.concat_ws("/", F.lit(""), F.nullif(padded, F.lit("")))
-    parts = [
-        F.struct(F.concat(place, F.lit(suffix)).alias("place"), text.alias("text"))
-        for suffix, text in (("/", opening), ("0", closing))
-    ]
-    text = F.array_join(F.sort_array(F.flatten(F.collect_list(F.array(*parts))))["text"], "")
-    document = F.replace(text, F.lit(f"]{_CONTINUES}"), F.lit(","))
-    arrays = shape.select("tags", "repeats")
-    shaped = lookup(elements, arrays, "tags", spread_by=[*RECORD_KEY, "path"], how="inner")
-    return shaped.groupBy(*RECORD_KEY).agg(document.alias("json"))
+    tags = F.sort_array(F.array_distinct("elements.tags"))
+    outlined = records.withColumn("outline", F.sha2(F.to_json(tags), 256))
+    outlines = outlined.select("outline", F.explode(tags).alias("tags")).distinct()
+    own = lookup(outlines, shape.where("repeats"), "tags", spread_by="outline", how="left_semi")
+    arrays = materialize(own.groupBy("outline").agg(F.collect_list("tags").alias("arrays")))
+
+    pieces = F.sort_array(F.flatten(F.transform("elements", _opening_and_closing)))
+    text = F.replace(F.array_join(pieces["text"], ""), F.lit(f"]{_CONTINUES}"), F.lit(","))
+    shaped = lookup(outlined, arrays, "outline", spread_by=RECORD_KEY)
+    return shaped.select(*RECORD_KEY, text.alias("json"))
 
 
 @job
@@ -102,10 +87,10 @@ def xml_nested_documents(
     A record that is too deep or too large for a variant is marked `oversized`, and its whole JSON
     text is stored in `oversized_json` instead.
     """
-    elements = materialize(listed_elements(valid_records(spark, source)))
+    records = materialize(described_records(valid_records(spark, source)))
     store = Store(spark, output)
     with store.transaction():
-        documents = nest_elements(elements, store.replace("archive_shape", infer_shape(elements)))
+        documents = nest_records(records, store.replace("archive_shape", infer_shape(records)))
         typed = with_costly_column(documents, "parsed", F.try_parse_json("json")).select(
             *RECORD_KEY,
             F.col("parsed").try_cast(schema or "variant").alias("document"),
@@ -119,6 +104,33 @@ def xml_nested_documents(
     return written.withColumn("document", as_text).drop("oversized_json")
 
 
+def _opening_and_closing(element: Column) -> Column:
+    """The JSON text that opens an element and the text that closes it.
+
+    Sorted by `place`, these enclose the element's descendants, and namesakes follow each other.
+    """
+    repeats, path = F.array_contains("arrays", element["tags"]), element["path"]
+    label = F.concat_ws("", F.lit(","), _quoted(element["name"]), F.lit(":"), F.when(repeats, "["))
+    opening = F.concat_ws(
+        "",
+        F.when(path.endswith("[1]"), label).when(repeats, _CONTINUES),
+        F.lit(f'{{"{xml.NAMESPACE_FIELD}":'),
+        _quoted(element["namespace"]),
+        F.transform(element["fields"], _member),
+    )
+    closing = F.when(repeats, "}]").otherwise("}")
+    # Positions get ten digits, so that paths sort as text; "0" is the character after "/".
+    widened = F.replace(path, F.lit("["), F.lit("[" + "0" * 9))
+    padded = F.regexp_replace(widened, r"\[\d*(\d{10})", "[$1")
+    place = F.concat_ws("/", F.lit(""), F.when(path != "", padded))
+    return F.array(
+        *[
+            F.struct(F.concat(place, F.lit(suffix)).alias("place"), text.alias("text"))
+            for suffix, text in (("/", opening), ("0", closing))
+        ]
+    )
+
+
 def _quoted(text: Column) -> Column:
     return F.regexp_replace(F.to_json(F.array(text)), r"\A\[|\]\z", "")
 
