@@ -54,18 +54,24 @@ class TextIndex:
         return self._store.has("postings")
 
     def add(self, documents: DataFrame, block_documents: int = BLOCK_DOCUMENTS) -> None:
-        """Load those `(doc_id, text)` whose id is new, in one commit and with one shuffle.
+        """Load those `(doc_id, text)` whose id is new, in one commit.
 
-        Null ids and wordless texts add nothing. Of several texts with one id, the least counts.
+        They are told by their ids alone, so files with only earlier documents yield no text. Null
+        ids and wordless texts add no entry. Of several texts with one id, the least counts.
         """
-        fresh = documents.selectExpr("bigint(doc_id) AS doc_id", "text").dropna()
+        doc_id, span = F.col("doc_id"), (F.count("*"), F.min("doc_id"), F.max("doc_id"))
+        fresh = given = documents.select(doc_id.cast("bigint"), "text").dropna(subset="doc_id")
+        count, low, high = given.agg(*span).first()
         if self.exists():
-            low, high = fresh.agg(F.min("doc_id"), F.max("doc_id")).first()
-            known = self._documents().where(F.col("doc_id").between(low, high))
-            fresh = fresh.join(known.select("doc_id"), "doc_id", "left_anti")
-        count, size = fresh.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+            known = self._documents().where(doc_id.between(low, high)).select(doc_id)
+            known, overlap = materialize_measuring(known, "count(*)")
+            if overlap:
+                fresh = given.join(known, "doc_id", "left_anti")
+                count, low, high = fresh.agg(*span).first()
+                fresh, given = (rows.where(doc_id.between(low, high)) for rows in (fresh, given))
         if count or not self.exists():
-            blocks = max(parts_for(count, block_documents), parts_for(size or 0, BLOCK_BYTES))
+            size = count * (given.agg(F.avg(F.octet_length("text"))).first()[0] or 0)
+            blocks = max(parts_for(count, block_documents), parts_for(size, BLOCK_BYTES))
             lists = _posting_lists(fresh, blocks).withColumn("load", F.lit(self._store.version))
             self._store.append("postings", lists, _COMPRESSED)
 
@@ -133,8 +139,9 @@ class TextIndex:
         return lists.select(_each_entry())
 
     def _statistics(self) -> tuple[int, float]:
-        """The number of documents and their mean length, over all loads."""
-        count, mean_length = self._documents().agg(F.count("*"), F.avg("doc_words")).first()
+        """The number of documents with a word and their mean length, over all loads."""
+        worded = self._documents().where("doc_words > 0")
+        count, mean_length = worded.agg(F.count("*"), F.avg("doc_words")).first()
         return count, mean_length or 1.0
 
     def _lists_of(self, wanted: DataFrame, count: int) -> DataFrame:
@@ -154,7 +161,6 @@ def _posting_lists(documents: DataFrame, blocks: int) -> DataFrame:
     return (
         with_costly_column(once, "words", words("text"))
         .select("block", "doc_id", "words", F.size("words").alias("doc_words"))
-        .where("doc_words > 0")
         .withColumn("words", F.array_append("words", _EVERY_DOCUMENT))
         .groupBy("block")
         .applyInArrow(inverted, LISTS)

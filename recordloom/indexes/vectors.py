@@ -21,7 +21,7 @@ from recordloom.operators.neighbours import (
     rows_as_matrix,
     unit_rows,
 )
-from recordloom.operators.sampling import sample_exactly
+from recordloom.operators.sampling import sample_exactly, sample_fraction
 from recordloom.operators.tiles import TILING, Tiling
 from recordloom.sources.store import Layout, Store
 
@@ -67,8 +67,10 @@ class VectorIndex:
         total = vectors.count()
         count = min(math.isqrt(total) * 2, MOST_CELLS)
         held_out = min(_TRIAL_SEARCHES, total // 4)
-        drawn = sample_exactly(vectors, "id", held_out + count * SAMPLES_PER_CELL, seed)
-        sample = drawn.select("id", "vector").toArrow()
+        size = held_out + count * SAMPLES_PER_CELL
+        # Thinning comes first, or every partition would send a whole sample to one task.
+        thinned = sample_fraction(vectors, "id", min(1, 2 * size / max(total, 1)), seed + 1)
+        sample = sample_exactly(thinned, "id", size, seed).select("id", "vector").toArrow()
         centres = train_centres(unit_rows(sample["vector"][held_out:]), count, seed)
 
         filed = spread(vectors).select("id", "vector", self._nearest_cell(centres).alias("cell"))
