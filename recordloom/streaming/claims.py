@@ -168,7 +168,7 @@ def claim_notice_suppression(
     def notify(batch: DataFrame) -> None:
         rows = materialize(batch)
         members = last_per_key(rows.where("id IS NOT NULL"), "member_id", "id")
-        decided = decide_notices(rows.where("id IS NULL").select(*updates.columns), members)
+        decided = decide_notices(rows.dropna(subset="update_id").select(*updates.columns), members)
         notices = first_deliveries(store, "notice_log", decided, "update_id")
         sent = F.col("outcome") == "sent"
         store.append_all({"sent": notices.where(sent), "suppressed": notices.where(~sent)})

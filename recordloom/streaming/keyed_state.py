@@ -2,7 +2,7 @@
 
 Spark hands all of a key's rows to one task. There are two ways here to keep a hot key from that:
 
-* `with_recalled` is for state that is just the newest row. Each partition sends only its own.
+* `with_recalled` is for state that is just the newest row. Older ones stop before the shuffle.
 * `fold_in_lanes` is for state that grows. A hot key is split over sub-keys, called lanes, which
   tell each other the little that they all need to know.
 
@@ -66,7 +66,7 @@ def with_recalled(
     """Add to each batch, marked `recalled`, the newest earlier row of every key that is in it.
 
     Newest is by the bigint `rank`, and a row without one is never recalled. A key keeps one row of
-    each `kind`, and no task sees more of a key than that from each partition.
+    each `kind`, and no more than that leaves any Arrow batch of the input.
     """
 
     def exchange(state: dict | None, entries: Iterator[dict], _: GroupState) -> tuple:
@@ -89,7 +89,8 @@ def with_recalled(
         for batch in batches:
             yield from _highest_per_slot(pa.table(batch)).to_batches()
 
-    earlier = fold_by_key(ranked.mapInArrow(combine, ranked.schema), exchange, "row string")
+    newest = ranked.mapInArrow(combine, ranked.schema).select("key", "entry")
+    earlier = fold_by_key(newest, exchange, "row string")
     recalled = earlier.select(F.inline(F.array(from_exact_json("row", stream.schema))), F.lit(True))
     return stream.withColumn("recalled", F.lit(False)).union(recalled)
 

@@ -3,18 +3,12 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.catalog import job
-from recordloom.functions.times import (
-    epoch_micros,
-    floor_time,
-    from_epoch_micros,
-    interval,
-    seconds_crossed,
-)
-from recordloom.operators.execution import cached, materialize
+from recordloom.functions.times import at, floor_time, interval, seconds_crossed
+from recordloom.operators.execution import cached, materialize, union_all
 from recordloom.operators.merging import MergeRule
 from recordloom.operators.ordering import with_running_maxima
 from recordloom.plans.replication.lag import EXCLUDED_NAMESPACES
@@ -40,11 +34,11 @@ def is_consumed() -> Column:
 
 
 def intake_measures() -> list[Column]:
-    """Aggregates: the events consumed, their greatest `seq`, and their newest time since 1970."""
+    """Aggregates: the events consumed, their greatest `seq`, and their newest time."""
     return [
         F.count_if(is_consumed()).alias("events"),
         F.max(F.when(is_consumed(), F.col("seq"))).alias("position"),
-        F.max(F.when(is_consumed(), epoch_micros("cluster_time"))).alias("replica_time"),
+        F.max(F.when(is_consumed(), F.col("cluster_time"))).alias("replica_time"),
     ]
 
 
@@ -65,26 +59,24 @@ def period_shares(events: DataFrame, period: timedelta, excluded: Sequence[str])
     return events.select(F.inline(F.array_compact(shares)))
 
 
-def note_progress(store: Store, intake: dict, source_events: DataFrame) -> None:
+def note_progress(store: Store, fresh: DataFrame, source_events: DataFrame) -> None:
     """Add a row to `progress`: where a batch left the replica, and how far the source is ahead.
 
-    The source is asked only for what is newer than last time, which its file statistics answer.
+    The source is asked only for what is newer than last time, so file statistics spare the rest.
     """
-    reached = F.max("position"), *(F.max(epoch_micros(t)) for t in ("replica_time", "source_time"))
-    before = store.read("progress").agg(*reached).first() if store.has("progress") else [None] * 3
-    position, replica_time, source_time = (F.lit(value).cast("bigint") for value in before)
-    if before[2] is not None:
-        source_events = source_events.where(F.col("cluster_time") > from_epoch_micros(source_time))
-    entry = {
-        "batch_id": F.lit(store.last_batch + 1).cast("bigint"),
-        "events": F.lit(intake["events"]).cast("bigint"),
-        "position": F.greatest(position, F.lit(intake["position"])),
-        "replica_time": from_epoch_micros(F.greatest(replica_time, F.lit(intake["replica_time"]))),
-        "source_time": F.greatest(from_epoch_micros(source_time), F.max("cluster_time")),
-    }
-    row = source_events.agg(*[value.alias(name) for name, value in entry.items()])
+    reached = ["position", "replica_time", "source_time"]
+    marks = [fresh.agg(*intake_measures())]
+    if store.has("progress"):
+        marks.append(store.read("progress").select(*reached))
+        if seen_until := marks[-1].agg(F.max("source_time").cast("string")).first()[0]:
+            source_events = source_events.where(F.col("cluster_time") > at(seen_until))
+    marks.append(source_events.select(F.col("cluster_time").alias("source_time")))
+    entry = union_all(marks).agg(
+        F.lit(store.last_batch + 1).cast("bigint").alias("batch_id"),
+        *[F.max(name).alias(name) for name in ["events", *reached]],
+    )
     lag = seconds_crossed("replica_time", "source_time")
-    store.append("progress", row.withColumn("lag_seconds", lag))
+    store.append("progress", entry.dropna(subset="source_time").withColumn("lag_seconds", lag))
 
 
 @job
@@ -111,9 +103,8 @@ def replica_progress_stream(
         with cached(batch) as received:
             update_replica(store, received.where(is_consumed()), excluded)
             fresh = first_deliveries(store, "receipts", received.select(*_TIMING), "seq")
-        measured = fresh.observe(intake := Observation(), *intake_measures())
-        store.merge("periods", period_shares(measured, period, excluded), _PERIOD_TOTALS)
-        note_progress(store, intake.get, read_table(spark, source, "change_events", EVENT_SCHEMA))
+        store.merge("periods", period_shares(fresh, period, excluded), _PERIOD_TOTALS)
+        note_progress(store, fresh, read_table(spark, source, "change_events", EVENT_SCHEMA))
 
     events = stream_table(spark, source, "change_events", _RECEIVED_EVENT, pace.files_per_batch)
     run_stream(events.observe(INTAKE_METRICS, *intake_measures()), store, apply, pace)

@@ -7,7 +7,7 @@ import pytest
 
 from recordloom.plans.claims import reports
 from recordloom.plans.claims.documents import claim_detail_lookup, claim_document_build
-from recordloom.plans.claims.history import claim_status_sets
+from recordloom.plans.claims.history import claim_status_sets, claim_timeline
 from recordloom.plans.members import profiles
 from recordloom.plans.members.parties import party_address_book
 from recordloom.plans.policies.migration import policy_coverage_migration, policy_expiry_rule_counts
@@ -105,6 +105,49 @@ def test_the_rich_document_of_chosen_claims(spark, source, clinic):
     ]
 
 
+def test_the_lines_of_a_looked_up_claim_go_on_over_pages(spark, clinic):
+    pages = claim_detail_lookup(spark, clinic, claim_ids="a", lines_per_page=1)
+    assert tuples(pages, "page_nbr", "claim_lines.claimline_id") == [(1, ["paid"]), (2, ["open"])]
+
+
+def test_a_profile_has_its_provider_or_else_keeps_the_id(spark, source):
+    claims = rows_of("id claim_id patient_id", (1, "b", "M-2"), (2, "b", "M-1"), (3, "a", "M-1"))
+    folder = source(members=MEMBERS, providers=PROVIDERS, claims=claims)
+    shown = ("primary_provider_id", "primary_provider.last_name", "claim_summaries.claim_id")
+    assert tuples(profiles.member_profile_embed(spark, folder), "member_id", *shown) == [
+        ("M-1", None, "Ash", ["a", "b"]),
+        ("M-2", "gone", None, []),
+        ("M-3", None, None, []),
+    ]
+
+
+def test_a_timeline_goes_by_time_and_then_by_id_and_names_each_status(spark, source):
+    early, late = when("2025-06-01"), when("2025-06-02")
+    rows = [(1, "a", late, "800"), (3, "a", early, "123"), (2, "a", early, "500"), (4, "b", late)]
+    updates = rows_of("update_id claim_id updated_at claim_status", *rows, rows[0])
+    steps = claim_timeline(spark, source(claim_updates=updates))
+    assert tuples(steps, "update_id", "step_nbr", "is_header", "status_label") == [
+        (1, 3, False, "800-approved"),
+        (2, 1, True, "500-submitted"),
+        (3, 2, False, "123-unknown"),
+        (4, 1, True, None),
+    ]
+
+
+def test_a_person_scores_a_point_for_each_detail_that_fits(spark, source):
+    members = rows_of(
+        "id last_name first_name birth_date address2_zipcode",
+        (1, " MARROWEN-Ash", "Tavi ", date(1980, 1, 1), "00417"),
+        (2, "Marrowens", "tavi", None, "417"),
+        (3, "Marrowén", None, date(1980, 1, 2)),
+    )
+    found = profiles.member_person_search(spark, source(members=members))
+    assert tuples(found, "id", "score", "matched") == [
+        (1, 4, ["last_name", "birth_date", "first_name", "zipcode"]),
+        (2, 1, ["first_name"]),
+    ]
+
+
 def test_a_third_of_the_lines_on_a_known_and_on_an_unknown_claim(unbroadcast, source):
     owners = {n: ["hot", "unknown", f"c{n % 30}"][n % 3] for n in range(900)}
     lines = rows_of(

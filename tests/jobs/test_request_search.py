@@ -105,10 +105,11 @@ def test_both_branches_are_numbered_together(spark, folder):
     assert_same_rows(tuples(found), expected)
 
 
-def test_the_vector_branch_runs_alone(spark, folder):
+def test_the_vector_branch_runs_alone_and_reads_no_text(spark, folder):
     table = frame(spark, [(7, VECTORS[1], "lang=de")], SEARCH).withColumnRenamed("id", "item_id")
     alone = {"branches": BY_VECTOR, "dimensions": 4, "vector_weight": 1}
     found = hybrid_batch_search(spark, folder, requests=table, **alone)
+    assert "ReadSchema: struct<doc_id:bigint,lang:string>" in physical_plan(found)
     expected = nearest_passing(VECTORS[1], "lang=de", 1)
     assert_same_rows(tuples(found, "doc_id", "score", "hit_nbr"), expected)
 

@@ -58,3 +58,7 @@ def test_checks_and_batches_show_how_far_the_replica_trails(spark, source, outpu
     ]
     assert tuples(store.read("replica"), "document_key") == [("k1",), ("k5",), ("k6",)]
     assert [monitor.positions.get(timeout=30) for _ in range(3)] == [2, 1, 6]
+
+    replica_progress_stream(spark, source(change_events=[event(5, "12.1", "45")]), output=output)
+    *_, redelivery = tuples(Store(spark, output).read("progress"))
+    assert redelivery == (3, 0, 6, noon("12.1"), noon("20"), 8)
