@@ -58,8 +58,8 @@ def comm_recipient_history(
     either may be None; messages without a time then come last. Returns all pages unless `page`
     names one. The recipients and the period are filters of the scan.
     """
-    if page_size < 1:
-        raise ValueError("page_size must be at least 1")
+    if page_size < 1 or not requests:
+        raise ValueError("there must be a request, and room for a message on a page")
     if isinstance(requests, str):
         requests = [HistoryRequest(requests)]
     asked = [HistoryRequest(*each) for each in requests]
@@ -72,9 +72,9 @@ def comm_recipient_history(
 
     clauses = {str(number): each.matches() for number, each in enumerate(asked, start=1)}
     request = F.col("request_nbr").cast("int")
-    hits, totals = materialize_measuring(
+    hits, *totals = materialize_measuring(
         with_matches(messages, "request_nbr", clauses).select(request, "message_id", *_SHOWN),
-        f"to_json(array(count(*){''.join(f', count_if(request_nbr = {n})' for n in clauses)}))",
+        *[f"count_if(request_nbr = {number})" for number in clauses],
     )
     if page is None:
         newest_first = {
@@ -93,6 +93,6 @@ def comm_recipient_history(
         "message_id",
         (floor_div(before, page_size) + 1).cast("int").alias("page_nbr"),
         (before % page_size + 1).cast("int").alias("hit_nbr"),
-        F.from_json(F.lit(totals), "array<bigint>")[request].alias("total_hits"),
+        F.element_at(F.lit(totals), request).cast("bigint").alias("total_hits"),
         *_SHOWN,
     )

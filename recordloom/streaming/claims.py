@@ -9,7 +9,6 @@ from recordloom.operators.execution import cached, materialize, union_all
 from recordloom.operators.joins import lookup
 from recordloom.operators.merging import MergeRule
 from recordloom.operators.ordering import with_previous
-from recordloom.operators.ranking import last_per_key
 from recordloom.plans.entities import current
 from recordloom.sources.filesystem import Folder, glob_literal
 from recordloom.sources.landing import LOSSLESS_CSV
@@ -163,18 +162,25 @@ def claim_notice_suppression(
     """
     store = Store(spark, output)
     updates = stream_table(spark, source, "claim_updates", NOTICE_SCHEMA, pace.files_per_batch)
-    wishes = stream_table(spark, source, "members", WISH_SCHEMA)
+    loads = stream_table(spark, source, "members", WISH_SCHEMA)
+    # An update changes no wish, but it has the aggregate put out that of its member.
+    wishes = (
+        union_all([updates.select("member_id"), loads])
+        .groupBy("member_id")
+        .agg(F.max(F.struct("id", "contact_preference")).alias("last_load"))
+        .where("last_load.id IS NOT NULL")
+        .select("member_id", "last_load.*")
+    )
 
     def notify(batch: DataFrame) -> None:
         rows = materialize(batch)
-        members = last_per_key(rows.where("id IS NOT NULL"), "member_id", "id")
-        decided = decide_notices(rows.dropna(subset="update_id").select(*updates.columns), members)
+        changes = rows.dropna(subset="update_id").select(*updates.columns)
+        decided = decide_notices(changes, rows.dropna(subset="id"))
         notices = first_deliveries(store, "notice_log", decided, "update_id")
         sent = F.col("outcome") == "sent"
         store.append_all({"sent": notices.where(sent), "suppressed": notices.where(~sent)})
 
-    both = with_recalled(union_all([updates, wishes]), "member_id", F.col("id"))
-    run_stream(both, store, notify, pace)
+    run_stream(union_all([updates, wishes]), store, notify, pace)
     return store.read("sent").unionByName(store.read("suppressed"))
 
 

@@ -55,7 +55,7 @@ def fold_by_key(
 
     timeout = GroupStateTimeout.EventTimeTimeout if timers else GroupStateTimeout.NoTimeout
     folded = entries.groupBy("key").applyInPandasWithState(
-        advance, "row string", "state string", "append", timeout
+        advance, "row string", "state string", "update", timeout
     )
     return folded.select(F.inline(F.array(from_exact_json("row", result))))
 

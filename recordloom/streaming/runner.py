@@ -58,6 +58,7 @@ def run_stream(
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(apply_once)
+        .outputMode("update")
         .trigger(**trigger)
         .option("checkpointLocation", f"{store.path}/position")
         .start()
