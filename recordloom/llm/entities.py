@@ -123,21 +123,20 @@ _GIVEN = f"(?:{'|'.join(ALL_GIVEN_NAMES)}) "
 WORD_START, _WORD_END = r"(?=\p{Lu})(?<![\p{L}\d])", r"(?![\p{L}\d])"
 NAME_WORD = rf"(?:Ma?c|O')?\p{{Lu}}\p{{Ll}}{{1,40}}{_WORD_END}"
 _TITLE_OF = {gender: rf"(?:{titles.replace(' ', '|')})\.? " for gender, titles in TITLES.items()}
-_TITLE = "|".join(_TITLE_OF.values())
+TITLE = "|".join(_TITLE_OF.values())
 INFIXES = rf"(?:(?:\p{{Lu}}\.|{PARTICLES.replace(' ', '|')}) ){{0,3}}"
 _FAMILY = rf"{INFIXES}{NAME_WORD}(?:-{NAME_WORD})?"
 _PERSON = (
-    rf"{WORD_START}(?:(?:{_TITLE}){{1,3}}+|(?={_GIVEN}{_FAMILY}))"
+    rf"{WORD_START}(?:(?:{TITLE}){{1,3}}+|(?={_GIVEN}{_FAMILY}))"
     rf"((?:{NAME_WORD} ){{0,2}}{_FAMILY})"
 )
 _ANY_SHAPE = "|".join(f"(?:{shape.cue})(?:{shape.value})" for shape in SHAPES)
 _STRUCTURED = f"(?<![A-Za-z0-9])(?:{_ANY_SHAPE})(?![A-Za-z0-9])"
 
 
-def has_entities(text: Column) -> Column:
-    """Whether a text holds anything shaped like an entity. False for null."""
-    found = (text.rlike(_HINT) & text.rlike(_STRUCTURED)) | text.rlike(_PERSON)
-    return F.coalesce(found, F.lit(False))
+def has_shaped_entities(text: Column) -> Column:
+    """Whether a text holds anything of one of the SHAPES. False for null."""
+    return F.coalesce(text.rlike(_HINT) & text.rlike(_STRUCTURED), F.lit(False))
 
 
 def announced_names(text: Column) -> Column:
@@ -146,13 +145,12 @@ def announced_names(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(people, F.lit(NAME_WORD), 0))
 
 
-def mention_pattern(text: Column, learned_names: Column) -> Column:
-    """A pattern for all mentions in this text.
+def mention_pattern(name_words: Column) -> Column:
+    """A pattern for all mentions in a text that has names of these words.
 
-    Each word of a name that is announced or was learned counts wherever it stands in the text, also
-    alone or in capitals. Initials stay.
+    Each of the words counts wherever it stands in the text, also alone or in capitals.
     """
-    words = F.concat_ws("|", announced_names(text), learned_names)
+    words = F.concat_ws("|", name_words)
     spellings = F.concat_ws("|", words, F.upper(words))
     names = F.concat(F.lit(f"|{WORD_START}(?:"), spellings, F.lit(f"){_WORD_END}"))
     return F.concat_ws("", F.lit(_STRUCTURED), F.when(words != "", names))

@@ -14,6 +14,7 @@ from recordloom.llm.entities import (
     ALL_GIVEN_NAMES,
     INFIXES,
     NAME_WORD,
+    TITLE,
     TITLES,
     WORD_START,
     announced_names,
@@ -50,17 +51,17 @@ GIVEN_NAME_PARTNERS = 3
 _LISTED = f"(?:{'|'.join(ALL_GIVEN_NAMES)})(?![\\p{{L}}\\d])"
 _RUN = rf"{NAME_WORD}(?:(?: {INFIXES}|-){NAME_WORD}){{1,30}}+"
 _INVERTED = rf"{NAME_WORD}, {NAME_WORD}(?! \p{{Lu}})"
-_PHRASE = rf"{WORD_START}(?:{_RUN}|{_INVERTED}|(?<=[\p{{Ll}},] ){NAME_WORD}|{_LISTED})"
+_PHRASE = rf"(?:{_RUN}|{_INVERTED}|(?<=[\p{{Ll}},] ){NAME_WORD}|{_LISTED})"
 _MAILBOX = r"(?<![\p{L}\d._])(\p{L}{2,30}+[._]\p{L}{2,30}+)\d{0,4}@"
-_AFTER_ARTICLE = rf"(?<![\p{{L}}\d])(?i:{ARTICLES.replace(' ', '|')}) ({NAME_WORD})"
-_LOWER_CASE = r"(?<![^\s(\"])\p{Ll}{2,41}+(?![\p{L}\d@]|[._][\p{L}\d])"
+_AFTER_ARTICLE = rf" (?=\p{{Lu}})(?<=(?<!\p{{L}})(?i:{ARTICLES.replace(' ', '|')}) )({NAME_WORD})"
+_PUNCTUATION = ".,;:!?()\"'\r\t"
 # More capitalised words in a row than this are a headline.
 _LONGEST_NAME = 5
 
 
 def may_hold_names(text: Column) -> Column:
     """Whether a text has a capital where a name could explain it. False for null."""
-    return F.coalesce(text.rlike(_PHRASE), F.lit(False))
+    return F.coalesce(text.rlike(f"{WORD_START}(?:{_PHRASE}|{TITLE})"), F.lit(False))
 
 
 def find_names(
@@ -70,10 +71,20 @@ def find_names(
 
     All texts of the `corpus` count as evidence. `listed` has further names in the column `word`.
     """
-    phrases = F.array_distinct(F.regexp_extract_all("text", F.lit(_PHRASE), 0))
-    mailboxes = F.concat_ws(".", F.regexp_extract_all("text", F.lit(_MAILBOX), 1))
-    hinted = F.concat(announced_names(F.col("text")), F.split(mailboxes, "[._]"))
-    found = materialize(noted.select("row", phrases.alias("phrases"), hinted.alias("hinted")))
+
+    def matches(pattern: str, group: int) -> Column:
+        return F.array_distinct(F.regexp_extract_all("text", F.lit(pattern), group))
+
+    mailboxes = F.when(F.col("text").contains("@"), matches(_MAILBOX, 1))
+    found = materialize(
+        noted.select(
+            "row",
+            matches(WORD_START + _PHRASE, 0).alias("phrases"),
+            matches(_AFTER_ARTICLE, 1).alias("nouns"),
+            announced_names(F.col("text")).alias("announced"),
+            F.split(F.concat_ws(".", mailboxes), "[._]").alias("addressed"),
+        )
+    )
     pairs = materialize(_pairs(found))
     words = materialize(_judged_words(pairs, found, corpus, listed))
 
@@ -88,7 +99,9 @@ def find_names(
         ELSE first_is.vouched OR first_is.proper AND second_is.proper
     END""")
     people = with_verdict(with_verdict(pairs, "first"), "second").where(is_person)
-    each = people.select("row", F.explode(F.array("first", "second")).alias("name"))
+    each = people.select("row", F.explode(F.array("first", "second")).alias("name")).union(
+        found.select("row", F.explode("announced"))
+    )
     return each.groupBy("row").agg(F.collect_set("name").alias("names")), words.select("word")
 
 
@@ -120,23 +133,25 @@ def _pairs(found: DataFrame) -> DataFrame:
 def _judged_words(
     pairs: DataFrame, found: DataFrame, corpus: DataFrame, listed: DataFrame | None
 ) -> DataFrame:
-    """Whether each capitalised `word` is `proper` and `vouched` for. A text has one vote."""
+    """Whether each capitalised `word` is `proper` and `vouched` for."""
     first = F.lower("first").alias("word")
     capitalised = materialize(pairs.groupBy(first).agg(F.count_distinct("row").alias("support")))
 
-    plain_uses = F.concat(
-        F.regexp_extract_all("text", F.lit(_LOWER_CASE), 0),
-        F.regexp_extract_all("text", F.lit(_AFTER_ARTICLE), 1),
+    against = F.lit(-PROPER_ODDS).alias("support")
+    # Judged words are in lower case, so only such a spelling counts against them.
+    spellings = F.array_distinct(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " "))
+    uses = corpus.select(F.explode(spellings).alias("spelling")).select(
+        F.btrim("spelling", F.lit(_PUNCTUATION)).alias("word"), against
     )
-    uses = corpus.select(F.explode(F.array_distinct(plain_uses)).alias("use"))
-    uses = uses.select(F.lower("use").alias("word"), F.lit(-PROPER_ODDS).alias("support"))
     if fits_broadcast(capitalised):
         uses = uses.join(capitalised, "word", "left_semi")
-    hints = found.select(F.explode("hinted").alias("hint")).selectExpr(
-        "lower(hint) AS word", "1 AS support", "true AS hinted"
+    nouns = found.select(F.explode("nouns").alias("first")).select(first, against)
+    hints = found.select(F.explode(F.concat("announced", "addressed")).alias("first")).select(
+        first, F.lit(1).alias("support"), F.lit(True).alias("hinted")
     )
     built_in = F.col("word").isin([name.lower() for name in ALL_GIVEN_NAMES])
-    evidence = [capitalised.withColumns({"seen": F.lit(True), "listed": built_in}), uses, hints]
+    seen = capitalised.withColumns({"seen": F.lit(True), "listed": built_in})
+    evidence = [seen, uses, nouns, hints]
     if listed is not None:
         evidence.append(listed.select("word", F.lit(True).alias("listed")))
 

@@ -10,7 +10,7 @@ from recordloom.llm.entities import (
     ALL_GIVEN_NAMES,
     GIVEN_NAMES,
     canonical,
-    has_entities,
+    has_shaped_entities,
     mention_pattern,
     parsed_mention,
     titled_given_names,
@@ -51,24 +51,22 @@ def replace_entities(
     if names is not None:
         gender = F.col("gender") if "gender" in names.columns else F.lit(None).cast("string")
         names = names.select(F.lower("name").alias("word"), gender.alias("gender"))
-    suspect = may_hold_names(text) | has_entities(text)
-    noted = materialize(
-        texts.where(suspect).withColumns(
-            {"row": F.monotonically_increasing_id(), "certain": has_entities(text)}
-        )
-    )
+    suspect = may_hold_names(text) | has_shaped_entities(text)
+    marks = {"row": F.monotonically_increasing_id(), "shaped": has_shaped_entities(text)}
+    noted = materialize(texts.where(suspect).withColumns(marks))
     learned, capitalised = find_names(noted, texts, names)
     noted = attach(noted, learned, "row", spread_by="row")
-    affected = F.col("certain") | F.isnotnull("names")
+    affected = F.col("shaped") | F.isnotnull("names")
+    named_text = F.when(F.isnotnull("names"), text)
     cut = materialize(
         noted.where(affected)
-        .withColumn("pattern", mention_pattern(text, F.col("names")))
+        .withColumn("pattern", mention_pattern(F.col("names")))
         .select(
             "carried",
             "row",
             F.split("text", F.col("pattern")).alias("gaps"),
             F.regexp_extract_all("text", "pattern", 0).alias("mentions"),
-            *[titled_given_names(text, gender).alias(gender) for gender in _GENDERS],
+            *[titled_given_names(named_text, gender).alias(gender) for gender in _GENDERS],
         )
     )
     mentions = materialize(_mentions(cut))
