@@ -1,9 +1,9 @@
 """A stored full-text index that grows load by load, and ranks by BM25 without the texts.
 
-The documents of a load are dealt into blocks of bounded size. The index is one table with a row per
+The documents of a load are dealt into blocks of bounded size. The table `postings` has a row per
 word and block: the documents that hold the word, and a bound on what it can add to their scores.
 So a common word is never gathered in one place, and a load changes no earlier row. Files are sorted
-by word, which lets a search skip the pages of all other words.
+by word, which lets a search skip the pages of all other words. `loads` has the totals of each load.
 """
 
 from typing import NamedTuple
@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from recordloom.functions.arrays import sorted_set
 from recordloom.functions.text import words
 from recordloom.indexes.text_blocks import FINDINGS, LISTS, Ranking, best_in_blocks, inverted
-from recordloom.operators.execution import materialize_measuring, parts_for, with_costly_column
+from recordloom.operators.execution import (
+    materialize,
+    materialize_measuring,
+    parts_for,
+    with_costly_column,
+)
 from recordloom.operators.joins import lookup
 from recordloom.operators.ranking import first_per_key, top_per_key
 from recordloom.operators.relevance import SCORE_DECIMALS, prominence, rarity
@@ -32,6 +37,12 @@ _MOST_FILTER_WORDS = 256
 _EVERY_DOCUMENT = ""
 _BLOCK = ("load", "block")
 _ENTRY = ("doc_id", "occurrences", "doc_words")
+_TOTALS = (
+    "min(doc_id) AS low",
+    "max(doc_id) AS high",
+    "count_if(doc_words > 0) AS documents",
+    "sum(doc_words) AS words",
+)
 _COMPRESSED = Layout(options={"compression": "zstd"})
 
 
@@ -62,18 +73,21 @@ class TextIndex:
         doc_id, span = F.col("doc_id"), (F.count("*"), F.min("doc_id"), F.max("doc_id"))
         fresh = given = documents.select(doc_id.cast("bigint"), "text").dropna(subset="doc_id")
         count, low, high = given.agg(*span).first()
-        if self.exists():
-            known = self._documents().where(doc_id.between(low, high)).select(doc_id)
-            known, overlap = materialize_measuring(known, "count(*)")
-            if overlap:
-                fresh = given.join(known, "doc_id", "left_anti")
-                count, low, high = fresh.agg(*span).first()
-                fresh, given = (rows.where(doc_id.between(low, high)) for rows in (fresh, given))
-        if count or not self.exists():
-            size = count * (given.agg(F.avg(F.octet_length("text"))).first()[0] or 0)
-            blocks = max(parts_for(count, block_documents), parts_for(size, BLOCK_BYTES))
-            lists = _posting_lists(fresh, blocks).withColumn("load", F.lit(self._store.version))
-            self._store.append("postings", lists, _COMPRESSED)
+        overlaps = (F.col("low") <= high) & (F.col("high") >= low)
+        if self.exists() and not self._store.read("loads").where(overlaps).isEmpty():
+            known = _documents(self._store.read("postings")).where(doc_id.between(low, high))
+            fresh = given.join(materialize(known.select(doc_id)), "doc_id", "left_anti")
+            count, low, high = fresh.agg(*span).first()
+            fresh, given = (rows.where(doc_id.between(low, high)) for rows in (fresh, given))
+        if self.exists() and not count:
+            return
+
+        size = count * (given.agg(F.avg(F.octet_length("text"))).first()[0] or 0)
+        blocks = max(parts_for(count, block_documents), parts_for(size, BLOCK_BYTES))
+        lists = _posting_lists(fresh, blocks).withColumn("load", F.lit(self._store.version))
+        with self._store.transaction():
+            added = _documents(self._store.append("postings", lists, _COMPRESSED))
+            self._store.append("loads", added.selectExpr(*_TOTALS))
 
     def entries(self) -> DataFrame:
         """A row per `word` and `doc_id`, with its counts and the `score` that the word adds."""
@@ -134,15 +148,10 @@ class TextIndex:
         best = top_per_key(hits, "prompt_id", order, limit, "hit_nbr")
         return Found(best, scored, count * corpus_size)
 
-    def _documents(self) -> DataFrame:
-        lists = self._store.read("postings").where(F.col("word") == _EVERY_DOCUMENT)
-        return lists.select(_each_entry())
-
     def _statistics(self) -> tuple[int, float]:
         """The number of documents with a word and their mean length, over all loads."""
-        worded = self._documents().where("doc_words > 0")
-        count, mean_length = worded.agg(F.count("*"), F.avg("doc_words")).first()
-        return count, mean_length or 1.0
+        count, length = self._store.read("loads").agg(F.sum("documents"), F.sum("words")).first()
+        return count, length / count if count else 1.0
 
     def _lists_of(self, wanted: DataFrame, count: int) -> DataFrame:
         """The lists of `count` words. A few words become a filter of the scan."""
@@ -168,6 +177,10 @@ def _posting_lists(documents: DataFrame, blocks: int) -> DataFrame:
     )
 
 
+def _documents(lists: DataFrame) -> DataFrame:
+    return lists.where(F.col("word") == _EVERY_DOCUMENT).select(_each_entry())
+
+
 def _doc_counts(lists: DataFrame) -> DataFrame:
     return lists.groupBy("word").agg(F.sum("holders").alias("doc_count"))
 
