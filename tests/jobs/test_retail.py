@@ -8,7 +8,8 @@ import pytest
 
 from recordloom.catalog import sql_for
 from recordloom.plans.messages.searches import comm_campaign_search, comm_query_batch
-from recordloom.plans.messages.upkeep import comm_non_medicaid_view, comm_retention, refresh_views
+from recordloom.plans.messages.retention import comm_retention
+from recordloom.plans.messages.upkeep import comm_non_medicaid_view, refresh_views
 from recordloom.plans.monitoring.samples import collection_growth_alerts
 from recordloom.plans.retail import feeds
 from recordloom.plans.retail.affinity import AffinityModel, sku_affinity_model

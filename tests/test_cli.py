@@ -35,7 +35,7 @@ def test_running_a_job_and_looking_into_its_output(run, spark, tiny, output, tmp
         saved,
     )
     assert spark.read.parquet(saved).where("expired_rows > 0").count() > 0
-    assert run("tables", output).split() == ["intake", "messages"]
+    assert run("tables", output).split() == ["daily_counts", "intake", "messages"]
     assert run("unused", output).split() == []
     found = run(
         "find", "claims", "--source", tiny, "--where", "claim_type=Dental", "--fields", "claim_type"
