@@ -115,11 +115,12 @@ class VectorIndex:
         than `limit`. Candidates get their true scores. The default budget is that for `RECALL`.
         """
         budget = max(limit, self.budget_for(RECALL) if budget is None else budget)
-        shared = self._spark.sparkContext.broadcast(self._cells())
+        # A broadcast can hold only types that the executors are able to import.
+        shared = self._spark.sparkContext.broadcast(tuple(self._cells()))
 
         @F.arrow_udf("array<int>")
         def cells_to_open(vectors: pa.Array) -> pa.Array:
-            cells = shared.value
+            cells = Cells(*shared.value)
             opened = [
                 np.flatnonzero(cells.budgets_to_reach(cosines) <= budget)
                 for _, block in cosine_blocks(unit_rows(vectors), cells.centres)
