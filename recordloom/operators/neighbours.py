@@ -28,7 +28,7 @@ from recordloom.operators.tiles import TILING, Tiling, compare_in_tiles
 SCORE_DECIMALS = 9
 MAX_BROADCAST_VECTORS = 65_536
 TILE_SIZE = 16_384
-RECALL = 0.93
+RECALL = 0.92
 
 # In one pass a vector is in a few cells, and a crowded cell is cut into runs of bounded size.
 _CELLS_PER_VECTOR = 8
@@ -141,7 +141,7 @@ def _search_in_passes(vectors: DataFrame, limit: int, recall: float, seed: int)
 
     best, listed = vectors.sparkSession.createDataFrame([], MATCHES).limit(0), min(limit, total)
     wanted, chance, centre = Counter(dict.fromkeys(bars, listed - 1)), default_rng(abs(seed)), 0.0
-    cell_size = max(int(np.clip(math.isqrt(total), *_CELL_SIZES)), 3 * limit)
+    cell_size = max(int(np.clip(math.isqrt(total) // 2, *_CELL_SIZES)), 3 * limit)
     outcomes = Counter()
     while max(outcomes.values(), default=0) <= _FRUITLESS_PASSES:
         directions = _directions(total / cell_size, dimensions or 1, chance)
