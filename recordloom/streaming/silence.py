@@ -130,7 +130,8 @@ def device_silence_stream(
     store, length = Store(spark, output), micros(timedelta(hours=hours))
     end = None if now is None else micros(datetime.fromisoformat(str(now)) - datetime(1970, 1, 1))
     told = Folder(spark, f"{store.path}/clock")
-    if length < 1 or (end is not None and any(int(name) > end for name in told.names("[-0-9]*"))):
+    told_ends = [int(name.partition("_")[0]) for name in told.names("[-0-9]*")]
+    if length < 1 or (end is not None and end < max(told_ends, default=end)):
         raise ValueError("hours must be positive, and now cannot be earlier than in the last run")
     store.insist_on(hours=hours)
 
@@ -150,10 +151,12 @@ def device_silence_stream(
     rule = MergeRule(["device_id", "last_heard_ts"])
     follow = partial(run_stream, changes, store, lambda batch: store.merge("silences", batch, rule))
 
-    if end is not None and not told.names(str(end)):
+    if end is not None:
         # A backlog of several batches comes first, or it would raise alarms only to withdraw them.
-        if pace.files_per_batch:
+        if pace.files_per_batch and end not in told_ends:
             follow(Pace(pace.files_per_batch))
-        told.publish_text(str(end), str(end))
+        # Every run tells the time, since Spark fires no timers after a restart until it has input.
+        if not told.names(name := f"{end}_{store.version}"):
+            told.publish_text(name, str(end))
     follow(pace)
     return store.read("silences").where("NOT withdrawn").drop("withdrawn")

@@ -56,3 +56,10 @@ def test_now_counts_to_the_microsecond_and_later_readings_wait(spark, source, ou
         as_of("10", hours=2)
     with pytest.raises(ValueError, match="was written with"):
         as_of("12", hours=3)
+
+
+def test_timers_fire_after_a_stop_directly_behind_the_last_input(spark, source, output):
+    folder, stopping = source(telemetry=[heard("a", "01")]), spark.newSession()
+    stopping.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    assert spells(device_silence_stream(stopping, folder, output=output)) == []
+    assert spells(device_silence_stream(spark, folder, output=output)) == listed(("a", "01", None))
