@@ -82,8 +82,9 @@ def to_warc_records(arc_records: DataFrame) -> DataFrame:
     )
 
 
-def _arc_records(stream: BinaryIO) -> Iterator[dict]:
-    version, file, offset, lost = None, {}, 0, False
+def _arc_records(stream: BinaryIO, declared: list) -> Iterator[dict]:
+    version, file = declared[-1] if declared else (None, {})
+    offset, lost = stream.tell(), False
     while line := stream.readline():
         start, offset = offset, offset + len(line)
         text = header_text(line)
@@ -97,6 +98,7 @@ def _arc_records(stream: BinaryIO) -> Iterator[dict]:
             if opens_file:
                 version = layout = {b"1 ": 1, b"2 ": 2}.get(block["payload"][:2], layout)
                 file = {"file_offset": start, "file_date": header["date"]}
+                declared.append((version, file))
             yield {"offset": start, "arc_version": layout, **file, **header.groupdict(), **block}
             lost = False
         elif text and not lost:

@@ -1,69 +1,70 @@
 """What ARC and WARC files share: optional gzip, records of declared length, and HTTP blocks."""
 
-import gzip
-import io
 import re
-import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from recordloom.llm.archive_ranges import ArchiveFile, Parser
 from recordloom.llm.batches import BATCH_BYTES, limit_transfers
+from recordloom.operators.execution import materialize, union_all
 from recordloom.sources.filesystem import glob_literal
 
 _SHARED_COLUMNS = "http_headers binary, payload binary, problem string"
+_CUT_COLUMNS = "path string, start long, stop long, inflated long"
 _END_OF_HEADERS = re.compile(rb"\n\r?\n|\Z")
 _READ_BYTES = 1 << 24
-_BUFFER_BYTES = 1 << 20
 
 
 def archive_files(
-    spark: SparkSession, folder: str, pattern: str = "*", whole_bytes: int = 64 << 20
+    spark: SparkSession,
+    folder: str,
+    pattern: str = "*",
+    whole_bytes: int = 64 << 20,
+    range_bytes: int = 64 << 20,
 ) -> DataFrame:
     """The `path` and `content` of the files in a folder.
 
-    A file of more than `whole_bytes` is not loaded but marked `streamed`. The task that parses it
-    opens it through PyArrow and holds only a few records at a time, so it may have any size.
+    A file of more than `whole_bytes` is not loaded but marked `streamed`, to be read as `n_ranges`
+    of about `range_bytes`. Each task opens it through PyArrow and holds only a few records at a
+    time, so it may have any size.
     """
     reader = spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-    files = reader.load(glob_literal(folder))
-    small = files.where(F.col("length") <= whole_bytes).select("path", "content", F.lit(False))
-    large = files.where(F.col("length") > whole_bytes).select("path", F.lit(None), F.lit(True))
-    return small.union(large).toDF("path", "content", "streamed")
+    files, length = reader.load(glob_literal(folder)), F.col("length")
+    n_ranges = F.ceil(length / range_bytes).cast("int")
+    small = files.where(length <= whole_bytes).select("path", "content", F.lit(False), F.lit(1))
+    large = files.where(length > whole_bytes).select("path", F.lit(None), F.lit(True), n_ranges)
+    return small.union(large).toDF("path", "content", "streamed", "n_ranges")
 
 
-def parse_files(
-    files: DataFrame, parse: Callable[[BinaryIO], Iterator[dict]], columns: str
-) -> DataFrame:
+def parse_files(files: DataFrame, parse: Parser, columns: str) -> DataFrame:
     """The records that `parse` finds in each file, with their `path`, in batches of even size.
 
     Compressed files are inflated as they are read. Broken compression ends a file with a row that
-    names the `problem`, after the records before it. A null file holds no records.
+    names the `problem`, after the records before it. A null file holds no records. A file gives the
+    same records and offsets whether it is loaded or read in ranges.
     """
     schema = T.DataType.fromDDL(f"path string, offset long, {columns}, {_SHARED_COLUMNS}")
     arrow_schema = to_arrow_schema(schema)
 
-    def records_of(file: dict) -> Iterator[dict]:
-        source = _opened(file["path"]) if file["streamed"] else io.BytesIO(file["content"] or b"")
-        with io.BufferedReader(source, _BUFFER_BYTES) as stream:
-            is_compressed = stream.peek(2).startswith(b"\x1f\x8b")
-            try:
-                yield from parse(gzip.GzipFile(fileobj=stream) if is_compressed else stream)
-            except (EOFError, gzip.BadGzipFile, zlib.error):
-                yield {"problem": "broken compression"}
+    def records_of(part: dict) -> Iterator[dict]:
+        content = part["content"]
+        with _opened(part["path"]) if content is None else pa.BufferReader(content) as source:
+            file = ArchiveFile(source, parse)
+            yield from file.records(part["start"], part.get("stop") or file.size, part["offset"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for file in (row for batch in batches for row in batch.to_pylist()):
-            for record in records_of(file):
-                held.append(record | {"path": file["path"]})
+        for part in (row for batch in batches for row in batch.to_pylist()):
+            for record in records_of(part):
+                held.append(record | {"path": part["path"]})
                 size += 256 + len(record.get("payload", b""))
                 if size >= BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(held, arrow_schema)
@@ -71,8 +72,56 @@ def parse_files(
         yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
     limit_transfers(files.sparkSession)
-    streamed = F.col("streamed") if ("streamed", "boolean") in files.dtypes else F.lit(False)
-    return files.select("path", "content", streamed.alias("streamed")).mapInArrow(run, schema)
+    return _parts(files, parse).mapInArrow(run, schema)
+
+
+def _parts(files: DataFrame, parse: Parser) -> DataFrame:
+    """The loaded files, and about one range per task of the others, which have no `content`."""
+    whole = "path", "coalesce(content, X'') AS content", "0L AS start", "0L AS offset"
+    if not {("streamed", "boolean"), ("n_ranges", "int")} <= set(files.dtypes):
+        return files.selectExpr(*whole)
+    loaded, large = files.where("NOT streamed").selectExpr(*whole), files.where("streamed")
+    if not (tasks := large.agg(F.sum("n_ranges")).first()[0]):
+        return loaded
+    ranges = materialize(large.select("path").join(_proved_ranges(large, parse, tasks), "path"))
+    return union_all([loaded, ranges.repartitionByRange(tasks, "path", "start")])
+
+
+def _proved_ranges(files: DataFrame, parse: Parser, tasks: int) -> DataFrame:
+    """The `start`, `stop` and inflated `offset` of ranges; the last of a file has no `stop`.
+
+    Each task guesses the first cut in an even stretch of a file and the first after it, and proves
+    the second from the first. The start of a file is a true cut, and so are all up to the first
+    that is refuted. The range before that one runs to the end of the file.
+    """
+    schema = to_arrow_schema(T.DataType.fromDDL(_CUT_COLUMNS))
+
+    def cuts_of(path: str, number: int, n_ranges: int) -> list[dict]:
+        with _opened(path) as source:
+            file = ArchiveFile(source, parse)
+            first, end = (file.size * n // n_ranges for n in (number, number + 1))
+            if (start := file.guess_cut(first, end)) is None:
+                return []
+            stop = file.guess_cut(end, file.size)
+            inflated = None if stop is None else file.prove_cut(start, stop)
+            return [{"path": path, "start": start, "stop": stop, "inflated": inflated}]
+
+    def try_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in (row for batch in batches for row in batch.to_pylist()):
+            yield pa.RecordBatch.from_pylist(cuts_of(**stretch), schema)
+
+    number = F.explode(F.sequence(F.lit(0), F.col("n_ranges") - 1))
+    stretches = files.select("path", "n_ranges").distinct().withColumn("number", number)
+    cuts = stretches.repartition(tasks, "path", "number").mapInArrow(try_cuts, _CUT_COLUMNS)
+    before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    chained = cuts.select(
+        "path",
+        "start",
+        F.when(F.isnotnull("inflated"), F.col("stop")).alias("stop"),
+        F.coalesce(F.sum("inflated").over(before), F.lit(0)).alias("offset"),
+        F.count_if(F.isnull("inflated")).over(before).alias("refuted"),
+    )
+    return chained.where("refuted = 0").drop("refuted")
 
 
 def _opened(path: str) -> pa.NativeFile:

@@ -185,7 +185,7 @@ def _open_member(record: bytes, level: int) -> bytes:
     return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
 
 
-def _warc_records(stream: BinaryIO) -> Iterator[dict]:
+def _warc_records(stream: BinaryIO, _: list) -> Iterator[dict]:
     lost = False
     while line := stream.readline():
         if not line.strip():

@@ -2,11 +2,13 @@
 
 import base64
 import gzip
+import random
 import uuid
 import zlib
 from hashlib import sha1
 
 import pytest
+from pyspark.sql import functions as F
 
 from recordloom.llm.arc import read_arc, to_warc_records
 from recordloom.llm.archive_files import archive_files
@@ -184,6 +186,51 @@ def test_large_files_are_streamed_and_give_the_same_records(spark, tmp_path):
     assert (max(sizes), sum(sizes)) == (10, 2 * len(parts))
 
 
+def tasks_by_file(records) -> dict[str, int]:
+    placed = records.select(F.substring_index("path", "/", -1), F.spark_partition_id())
+    return dict(tuples(placed.toDF("file", "task").groupBy("file").agg(F.count_distinct("task"))))
+
+
+def test_several_tasks_share_a_file_and_find_the_records_of_one(spark, tmp_path):
+    crawl, out, chance = tmp_path / "crawl", str(tmp_path / "out"), random.Random(0)
+    crawl.mkdir()
+    parts = [FIRST, *(page(str(n), chance.randbytes(n * 7 % 300)) for n in range(60))]
+    parts[20:20] = [page("long", chance.randbytes(9_000)), b"noise\n"]
+    (crawl / "plain.arc").write_bytes(b"".join(parts))
+    (crawl / "members.arc.gz").write_bytes(b"".join(map(gzip.compress, parts)))
+    whole = read_arc(archive_files(spark, str(crawl)))
+    large = archive_files(spark, str(crawl), whole_bytes=0, range_bytes=4_000)
+    ranged = read_arc(large)
+    assert tuples(ranged) == tuples(whole)
+    assert min(tasks_by_file(ranged).values()) >= 4
+    assert read_arc(large.union(large)).count() == 4 * len(parts)
+
+    write_warc(to_warc_records(whole).coalesce(1), out)
+    ranged = read_warc(archive_files(spark, out, whole_bytes=0, range_bytes=16_000))
+    assert tuples(ranged) == tuples(read_warc(archive_files(spark, out)))
+    assert min(tasks_by_file(ranged).values()) >= 4
+
+
+def test_false_cuts_and_damage_change_no_record(spark, tmp_path):
+    chance = random.Random(1)
+    pages = [page(str(n), chance.randbytes(100)) for n in range(20)]
+    members = b"".join(map(gzip.compress, [FIRST, *pages]))
+    plain = b"".join([FIRST, *pages])
+    later = record("http://b.test/ - 19970101000000 text/html 200 - - 99 two.arc", HTTP)
+    contents = {
+        "nested.arc": plain + page("inner", b"".join(pages)) + b"".join(pages),
+        "nested.arc.gz": members + gzip.compress(page("inner", members), 0) + members,
+        "joined.arc": plain + SECOND + later * 60,
+        "damaged.arc.gz": members[:4_000] + bytes(9) + members[4_009:] + members,
+        "solid.arc.gz": gzip.compress(plain * 2, 0),
+        "blocks.arc.gz": b"".join(gzip.compress(plain[at:][:50]) for at in range(0, 5_000, 50)),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    ranged = read_arc(archive_files(spark, str(tmp_path), whole_bytes=0, range_bytes=3_000))
+    assert tuples(ranged) == tuples(read_arc(archive_files(spark, str(tmp_path))))
+
+
 def test_no_files_make_an_empty_archive(spark, tmp_path):
     write_warc(mark_revisits(to_warc_records(read_arc(files(spark)))), str(tmp_path / "out"))
     assert read_warc(archive_files(spark, str(tmp_path / "out"))).count() == 0
