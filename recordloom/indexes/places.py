@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from recordloom.functions import geo
 from recordloom.functions.columns import any_of
+from recordloom.indexes.entries import DIGEST, Entries, with_digest
 from recordloom.operators.proximity import within_radius
-from recordloom.sources.store import Layout, Store
+from recordloom.sources.store import Store
 
 # Bits per axis: a step of the key is a few metres, and there are 64 folders at most.
 _BITS = 24
@@ -30,22 +31,27 @@ class PlaceIndex:
     """The index in the store at `path`. Without a path it lasts as long as the application."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
-        self._store = Store(spark, path)
+        self._entries = Entries(Store(spark, path), "places", ["region", "place_key"], _along_curve)
 
     def exists(self) -> bool:
         """Whether the index was ever built."""
-        return self._store.has("places")
-
-    def build(self, rows: DataFrame, place: Column, row_id: str) -> None:
-        """Store the rows that have a `place`. The id lets a crowded spot be split over tasks."""
-        keyed = rows.withColumn("place", place).dropna(subset="place")
-        keyed = keyed.withColumn("place_key", _place_key(F.col("place")))
-        ordered = (
-            keyed.withColumn("region", F.shiftright("place_key", _FOLDER_SHIFT))
-            .repartitionByRange("place_key", row_id)
-            .sortWithinPartitions("region", "place_key")
-        )
-        self._store.replace("places", ordered, Layout(partition_by=["region"]))
+        return self._entries.exists()
+
+    def build(self, rows: DataFrame, place: Column) -> None:
+        """Store the rows that have a `place`, instead of any earlier ones."""
+        self._entries.replace(_keyed(rows, place))
+
+    def refresh(self, rows: DataFrame, place: Column) -> None:
+        """Like `build`, but write only the rows that are new, changed or gone, in one commit."""
+        changes = self._entries.changes(_keyed(rows, place))
+        if changes is None:
+            self.build(rows, place)
+        elif changes.size:
+            self._entries.apply(changes.added, changes.retired)
+
+    def entries(self) -> DataFrame:
+        """The stored rows with their `place` and `place_key`."""
+        return self._entries.read().drop("region")
 
     def within(self, longitude: float, latitude: float, radius_m: float) -> DataFrame:
         """The stored rows at most `radius_m` from a centre, with their `distance_m`."""
@@ -56,7 +62,7 @@ class PlaceIndex:
             for region in range(first >> _FOLDER_SHIFT, (last >> _FOLDER_SHIFT) + 1)
         }
         in_range = any_of(F.col("place_key").between(first, last) for first, last in ranges)
-        near = self._store.read("places").where(F.col("region").isin(sorted(regions)) & in_range)
+        near = self._entries.read(F.col("region").isin(sorted(regions)) & in_range)
         found = within_radius(near, F.col("place"), longitude, latitude, radius_m)
         return found.drop("place", "place_key", "region")
 
@@ -101,6 +107,17 @@ def _squares(longitudes: Span, latitudes: Span) -> list[tuple[int, int]]:
     return [(square * 4**shift, (square + 1) * 4**shift - 1) for square in squares]
 
 
+def _keyed(rows: DataFrame, place: Column) -> DataFrame:
+    placed = with_digest(rows.withColumn("place", place).dropna(subset="place"))
+    keyed = placed.withColumn("place_key", _place_key(F.col("place")))
+    return keyed.withColumn("region", F.shiftright("place_key", _FOLDER_SHIFT))
+
+
+def _along_curve(keyed: DataFrame) -> DataFrame:
+    """The digest lets a crowded spot be split over tasks."""
+    return keyed.repartitionByRange("place_key", DIGEST).sortWithinPartitions("region", "place_key")
+
+
 def _place_key(place: Column) -> Column:
     def spaced_bits(axis: str, extent: int) -> Column:
         step = F.floor((place[axis] + extent) / (2 * extent) * 2**_BITS)

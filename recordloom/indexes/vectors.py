@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordloom.indexes.entries import Entries, with_digest
 from recordloom.operators.execution import materialize, spread
 from recordloom.operators.neighbours import (
     cosine_blocks,
@@ -23,7 +24,7 @@ from recordloom.operators.neighbours import (
 )
 from recordloom.operators.sampling import sample_exactly, sample_fraction
 from recordloom.operators.tiles import TILING, Tiling
-from recordloom.sources.store import Layout, Store
+from recordloom.sources.store import Store
 
 # These two bound the centres that are broadcast, and the sample that is fetched to train them.
 MOST_CELLS = 8_192
@@ -57,41 +58,43 @@ class VectorIndex:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self._spark, self._store = spark, Store(spark, path)
+        self._entries = Entries(self._store, "vectors", ["cell"], _by_cell)
 
     def exists(self) -> bool:
         """Whether the index was ever built."""
-        return self._store.has("vectors")
+        return self._entries.exists()
 
     def build(self, vectors: DataFrame, seed: int = 0) -> None:
         """Train the cells, file every vector and measure the budgets, in one commit."""
         total = vectors.count()
-        count = min(math.isqrt(total) * 2, MOST_CELLS)
-        held_out = min(_TRIAL_SEARCHES, total // 4)
-        size = held_out + count * SAMPLES_PER_CELL
-        # Thinning comes first, or every partition would send a whole sample to one task.
-        thinned = sample_fraction(vectors, "id", min(1, 2 * size / max(total, 1)), seed + 1)
-        sample = sample_exactly(thinned, "id", size, seed).select("id", "vector").toArrow()
-        centres = train_centres(unit_rows(sample["vector"][held_out:]), count, seed)
-
-        filed = spread(vectors).select("id", "vector", self._nearest_cell(centres).alias("cell"))
+        trials, sample = _trials_and_sample(vectors, total, seed)
+        centres = train_centres(unit_rows(sample["vector"]), _cell_count(total), seed)
+        digested = with_digest(spread(vectors).select("id", "vector"))
         with self._store.transaction():
-            # A crowded cell is split over several tasks and files.
-            layout = Layout(partition_by=["cell"])
-            stored = self._store.replace("vectors", filed.hint("rebalance", "cell"), layout)
-            sizes = dict(stored.groupBy("cell").count().collect())
-            cells = Cells(centres, np.array([sizes.get(n, 0) for n in range(len(centres))], int))
-            budgets = _trial_budgets(cells, sample[:held_out], stored) if held_out else []
-            tables = {
-                "cells": {
-                    "cell": pa.array(range(len(centres)), pa.int32()),
-                    "centre": pa.array(list(centres), pa.list_(pa.float64())),
-                    "size": cells.sizes,
-                },
-                "trials": {"budget": pa.array(budgets, pa.int64())},
-            }
-            for name, columns in tables.items():
-                table = self._spark.createDataFrame(pa.table(columns))
-                self._store.replace(name, table.coalesce(1))
+            self._entries.replace(digested.withColumn("cell", self._nearest_cell(centres)))
+            self._measure(centres, trials)
+
+    def refresh(self, vectors: DataFrame, seed: int = 0) -> None:
+        """Like `build`, but keep the cells and write only vectors that are new, changed or gone.
+
+        Budgets are measured again on trials from the present vectors, so recall holds even where
+        new ones suit the cells badly. Once more has changed than the cells were trained for, they
+        are trained anew.
+        """
+        changes = self._entries.changes(with_digest(vectors.select("id", "vector")))
+        if changes is None:
+            self.build(vectors, seed)
+        elif changes.size:
+            centres = self._cells().centres
+            trials, _ = _trials_and_sample(vectors, vectors.count(), seed)
+            added = changes.added.withColumn("cell", self._nearest_cell(centres))
+            with self._store.transaction():
+                self._entries.apply(added, changes.retired)
+                self._measure(centres, trials)
+
+    def entries(self) -> DataFrame:
+        """The `id`, `vector` and `cell` of every stored vector."""
+        return self._entries.read()
 
     def budget_for(self, recall: float) -> int:
         """The candidates per search at which that share of true neighbours is expected.
@@ -131,9 +134,26 @@ class VectorIndex:
         routed = searches.select("id", "vector", cells_to_open("vector").alias("cells"))
         probes = materialize(routed).select("id", "vector", F.explode("cells").alias("group"))
         wanted = [row.group for row in probes.select("group").distinct().collect()]
-        opened = self._store.read("vectors").where(F.col("cell").isin(wanted))
+        opened = self._entries.read(F.col("cell").isin(wanted))
         return nearest_in_groups(probes, opened.withColumnRenamed("cell", "group"), limit, tiling)
 
+    def _measure(self, centres: np.ndarray, trials: pa.Table) -> None:
+        """Store the cells with their sizes, and the budgets that the trial searches need."""
+        stored = self.entries()
+        sizes = dict(stored.groupBy("cell").count().collect())
+        cells = Cells(centres, np.array([sizes.get(n, 0) for n in range(len(centres))], int))
+        budgets = _trial_budgets(cells, trials, stored) if len(trials) else []
+        tables = {
+            "cells": {
+                "cell": pa.array(range(len(centres)), pa.int32()),
+                "centre": pa.array(list(centres), pa.list_(pa.float64())),
+                "size": cells.sizes,
+            },
+            "trials": {"budget": pa.array(budgets, pa.int64())},
+        }
+        for name, columns in tables.items():
+            self._store.replace(name, self._spark.createDataFrame(pa.table(columns)).coalesce(1))
+
     def _cells(self) -> Cells:
         cells = self._store.read("cells").toArrow().sort_by("cell")
         return Cells(rows_as_matrix(cells["centre"]), cells["size"].to_numpy())
@@ -162,6 +182,25 @@ def train_centres(sample: np.ndarray, count: int, seed: int) -> np.ndarray:
     return centres
 
 
+def _by_cell(filed: DataFrame) -> DataFrame:
+    """A crowded cell is split over several tasks and files."""
+    return filed.hint("rebalance", "cell")
+
+
+def _cell_count(total: int) -> int:
+    return min(math.isqrt(total) * 2, MOST_CELLS)
+
+
+def _trials_and_sample(vectors: DataFrame, total: int, seed: int) -> tuple[pa.Table, pa.Table]:
+    """A few vectors to search for, and others to train on. A hash of the id picks both."""
+    held_out = min(_TRIAL_SEARCHES, total // 4)
+    size = held_out + _cell_count(total) * SAMPLES_PER_CELL
+    # Thinning comes first, or every partition would send a whole sample to one task.
+    thinned = sample_fraction(vectors, "id", min(1, 2 * size / max(total, 1)), seed + 1)
+    sample = sample_exactly(thinned, "id", size, seed).select("id", "vector").toArrow()
+    return sample[:held_out], sample[held_out:]
+
+
 def _assign(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     cells = np.empty(len(points), np.int32)
     for rows, cosines in cosine_blocks(points, centres):

@@ -126,10 +126,21 @@ def asset_places(spark: SparkSession, source: str, path: str | None) -> PlaceInd
     """The index of assets by place at a path. If there is none yet, it is built from the source."""
     index = PlaceIndex(spark, path)
     if not index.exists():
-        index.build(read_table(spark, source, "assets"), _asset_place(), "asset_id")
+        index.build(read_table(spark, source, "assets"), _asset_place())
     return index
 
 
+@job
+def asset_index_build(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
+    """Bring the stored index of assets by place in line with the source, and list its entries.
+
+    Run it after assets were added, moved or removed. Only those are written.
+    """
+    index = PlaceIndex(spark, output)
+    index.refresh(read_table(spark, source, "assets"), _asset_place())
+    return index.entries().select("asset_id", "place.longitude", "place.latitude", "place_key")
+
+
 @job
 def asset_radius_search(
     spark: SparkSession,
@@ -167,7 +178,7 @@ def asset_area_search(
     """The assets in each of a few circles, nearest first, read from an index of assets by place.
 
     A circle is a longitude, a latitude and a radius in metres, and may hold a pole or cross the
-    date line. The `index` is built unless it exists, and shows the assets as they were then.
+    date line. The `index` is built unless it exists; `asset_index_build` keeps it current.
     """
     places = asset_places(spark, source, index)
     found = union_all(

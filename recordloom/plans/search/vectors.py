@@ -127,6 +127,19 @@ def vector_search_approx(
     return neighbours.selectExpr("id AS vec_id", "hit_nbr", "neighbour_id", "score")
 
 
+@job
+def vector_index_build(
+    spark: SparkSession, source: str, *, output: str | None = None, dimensions: int = DIMENSIONS
+) -> DataFrame:
+    """Bring a stored vector index in line with the embeddings, and list the cell of each.
+
+    Run it after embeddings were added, replaced or removed. Only those are written.
+    """
+    index = VectorIndex(spark, output)
+    index.refresh(usable_vectors(spark, source, dimensions))
+    return index.entries().selectExpr("id AS vec_id", "cell")
+
+
 @job
 def vector_index_search(
     spark: SparkSession,

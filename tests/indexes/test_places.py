@@ -6,9 +6,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from recordloom.indexes.places import key_ranges
-from recordloom.plans.assets.locations import asset_area_search, asset_radius_search
+from recordloom.plans.assets.locations import (
+    asset_area_search,
+    asset_index_build,
+    asset_radius_search,
+)
 from tests.brute_force import great_circle_m
-from tests.tables import spoilt, tuples
+from tests.tables import spoilt, tuples, write_table
 
 chance = random.Random(2)
 POINTS = [(chance.uniform(-180, 180), chance.uniform(-90, 90)) for _ in range(1_500)]
@@ -66,3 +70,18 @@ def test_a_later_search_skips_the_files_of_other_regions(spark, source, output):
     assert len(far) >= 48 and len(scanned) > 10
     with spoilt([*far, *Path(folder).glob("assets.parquet/*")]):
         assert tuples(asset_radius_search(spark, folder, index=output, **circle)) == scanned
+
+
+def test_a_refreshed_index_finds_assets_where_they_are_now(spark, source, output, tmp_path):
+    fleet = assets()
+    asset_index_build(spark, source(assets=fleet), output=output)
+    fleet[0]["geo"], fleet[1_600]["geo"] = {"coordinates": (-180, 0)}, None
+    fleet[1_601]["tenant_id"] = "renamed"
+    write_table(tmp_path / "later", "assets", fleet[:1_500] + fleet[1_550:])
+    later = str(tmp_path / "later")
+
+    asset_index_build(spark, later, output=output)
+    circle = {"longitude": 180, "latitude": 0, "radius_m": 90_000}
+    found = tuples(asset_radius_search(spark, later, index=output, **circle))
+    assert found == tuples(asset_radius_search(spark, later, **circle))
+    assert found[0][0] == "a0000"

@@ -7,7 +7,7 @@ import pytest
 
 from recordloom.indexes.vectors import VectorIndex
 from recordloom.operators.tiles import Tiling
-from recordloom.plans.search.vectors import vector_index_search
+from recordloom.plans.search.vectors import vector_index_build, vector_index_search
 from recordloom.sources.store import Store
 from tests.brute_force import best_of, closeness
 from tests.comparison import assert_same_rows
@@ -97,3 +97,35 @@ def test_recall_on_the_sample(spark, tiny):
     found = tuples(vector_index_search(spark, tiny), "item_id", "vec_id")
     assert len(found) == len(truth) > 0
     assert len(truth & set(found)) >= 0.9 * len(truth)
+
+
+def test_a_refresh_keeps_the_cells_and_the_recall_when_new_topics_arrive(spark, output):
+    index, held = VectorIndex(spark, output), dict(enumerate(clustered(900, seed=5)))
+    index.build(frame(spark, list(held.items()), VECTORS))
+    centres = tuples(Store(spark, output).read("cells"), "cell", "centre")
+
+    # These replace the last hundred vectors and add three hundred. The first hundred go.
+    strays = np.random.default_rng(6).normal(size=(430, 16)).tolist()
+    held = {n: held[n] for n in range(100, 800)} | dict(enumerate(strays[30:], start=800))
+    index.refresh(frame(spark, list(held.items()), VECTORS))
+    assert tuples(Store(spark, output).read("cells"), "cell", "centre") == centres
+    assert index.size() == len(held)
+
+    asked = list(enumerate(strays[:30] + clustered(30, seed=7)))
+    truth = [
+        (number, *hit)
+        for number, wanted in asked
+        for hit in best_of({n: closeness(wanted, vector) for n, vector in held.items()}, 5)
+    ]
+    searches = frame(spark, asked, VECTORS)
+    assert_same_rows(tuples(index.search(searches, 5, budget=len(held))), truth)
+    found = tuples(index.search(searches, 5), "id", "neighbour_id")
+    assert len({hit[:2] for hit in truth} & set(found)) >= 0.9 * len(truth)
+
+
+def test_an_index_that_began_empty_takes_in_later_embeddings(spark, source, output):
+    loads = [[], [(1, [1, 0]), (2, [0, 1]), (3, None)], [(4, [9, 1])]]
+    for load in loads:
+        folder = source(embeddings=rows_of("vec_id embedding", *load))
+        cells = dict(tuples(vector_index_build(spark, folder, output=output, dimensions=2)))
+    assert list(cells) == [1, 2, 4] and cells[4] == cells[1] != cells[2]
