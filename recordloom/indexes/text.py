@@ -4,6 +4,9 @@ The documents of a load are dealt into blocks of bounded size. The table `postin
 word and block: the documents that hold the word, and a bound on what it can add to their scores.
 So a common word is never gathered in one place, and a load changes no earlier row. Files are sorted
 by word, which lets a search skip the pages of all other words. `loads` has the totals of each load.
+
+Documents that were taken out are noted in `removed`, and struck from the lists that a search reads.
+The bounds of those lists still hold, and all counts are of the documents that remain.
 """
 
 from typing import NamedTuple
@@ -75,7 +78,7 @@ class TextIndex:
         count, low, high = given.agg(*span).first()
         overlaps = (F.col("low") <= high) & (F.col("high") >= low)
         if self.exists() and not self._store.read("loads").where(overlaps).isEmpty():
-            known = _documents(self._store.read("postings")).where(doc_id.between(low, high))
+            known = self.documents().where(doc_id.between(low, high))
             fresh = given.join(materialize(known.select(doc_id)), "doc_id", "left_anti")
             count, low, high = fresh.agg(*span).first()
             fresh, given = (rows.where(doc_id.between(low, high)) for rows in (fresh, given))
@@ -89,10 +92,37 @@ class TextIndex:
             added = _documents(self._store.append("postings", lists, _COMPRESSED))
             self._store.append("loads", added.selectExpr(*_TOTALS))
 
+    def remove(self, documents: DataFrame) -> None:
+        """Take out the documents with these values of `doc_id`, in one commit.
+
+        Hits and scores are then as if they had never been loaded, and they may be loaded again.
+        Null and unknown ids change nothing. No list is rewritten, so their words stay on disk.
+        """
+        if not self.exists():
+            return
+        named = documents.select(F.col("doc_id").cast("bigint")).distinct()
+        held = self.documents().join(named, "doc_id", "left_semi")
+        gone, count = materialize_measuring(held, "count(*)")
+        if count:
+            less = {name: -F.col(name) for name in ("documents", "words")}
+            with self._store.transaction():
+                self._store.append("removed", gone.select(*_BLOCK, "doc_id"))
+                self._store.append("loads", gone.selectExpr(*_TOTALS).withColumns(less))
+
+    def replace(self, documents: DataFrame, block_documents: int = BLOCK_DOCUMENTS) -> None:
+        """Like `add`, but a document takes the place of an earlier one with its id."""
+        with self._store.transaction():
+            self.remove(documents)
+            self.add(documents, block_documents)
+
+    def documents(self) -> DataFrame:
+        """The `doc_id` and `doc_words` of each document in the index, with its load and block."""
+        return _documents(self._remaining(self._store.read("postings").where(_is_roll())))
+
     def entries(self) -> DataFrame:
         """A row per `word` and `doc_id`, with its counts and the `score` that the word adds."""
         corpus_size, mean_length = self._statistics()
-        lists = self._store.read("postings").where(F.col("word") != _EVERY_DOCUMENT)
+        lists = self._remaining(self._store.read("postings").where(~_is_roll()))
         counted = lookup(lists, _doc_counts(lists), "word", spread_by=_BLOCK)
         weight = prominence(F.col("occurrences"), F.col("doc_words"), mean_length)
         score = rarity(F.col("doc_count"), corpus_size) * weight
@@ -120,7 +150,7 @@ class TextIndex:
         worded = prompts.select(identity, F.array_distinct(words("text")).alias("words")).dropna()
         worded, count, size = materialize_measuring(worded, "count(*)", "sum(size(words))")
         asked = worded.select("id", F.explode("words").alias("word"))
-        lists = self._lists_of(asked.select("word"), size or 0)
+        lists = self._remaining(self._lists_of(asked.select("word"), size or 0))
 
         worth = (weight * rarity(F.col("doc_count"), corpus_size)).alias("worth")
         searches = (
@@ -160,6 +190,24 @@ class TextIndex:
             return lists.where(F.col("word").isin([row.word for row in wanted.collect()]))
         return lookup(lists, wanted.distinct(), "word", spread_by=_BLOCK, how="left_semi")
 
+    def _remaining(self, lists: DataFrame) -> DataFrame:
+        """Lists without the removed documents, which are gathered per block and so bounded."""
+        if not self._store.has("removed"):
+            return lists
+        by_block = self._store.read("removed").groupBy(*_BLOCK)
+        gone = by_block.agg(F.collect_list("doc_id").alias("gone"))
+        left = F.filter(
+            F.arrays_zip(*_ENTRY),
+            lambda entry: F.isnull("gone") | ~F.array_contains("gone", entry["doc_id"]),
+        )
+        shortened = {name: F.col("left")[name] for name in _ENTRY}
+        return (
+            with_costly_column(lists.join(gone, list(_BLOCK), "left"), "left", left)
+            .withColumns(shortened | {"holders": F.size("left").cast("bigint")})
+            .where("holders > 0")
+            .drop("gone", "left")
+        )
+
 
 def _posting_lists(documents: DataFrame, blocks: int) -> DataFrame:
     """Texts are shuffled to their block, and all counting then stays inside its task."""
@@ -177,8 +225,13 @@ def _posting_lists(documents: DataFrame, blocks: int) -> DataFrame:
     )
 
 
+def _is_roll() -> Column:
+    """Whether a list is that of all documents in its block."""
+    return F.col("word") == _EVERY_DOCUMENT
+
+
 def _documents(lists: DataFrame) -> DataFrame:
-    return lists.where(F.col("word") == _EVERY_DOCUMENT).select(_each_entry())
+    return lists.where(_is_roll()).select(*_BLOCK, _each_entry()).drop("occurrences")
 
 
 def _doc_counts(lists: DataFrame) -> DataFrame:

@@ -35,15 +35,23 @@ def text_index(spark: SparkSession, source: str, path: str | None) -> TextIndex:
 
 @job
 def text_index_build(
-    spark: SparkSession, source: str, *, output: str | None = None, loads: int = 3
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    loads: int = 3,
+    prune: bool = False,
 ) -> DataFrame:
     """Add the documents that it lacks to a stored text index, and list all its entries.
 
-    The documents are taken in order of id, in a few loads that each commit on their own.
+    The documents are taken in order of id, in a few loads that each commit on their own. With
+    `prune`, those that the source no longer has are then taken out.
     """
     index, documents = TextIndex(spark, output), read_table(spark, source, "documents")
     for load in consecutive_parts(documents, "doc_id", loads) or [documents]:
         index.add(load)
+    if prune:
+        index.remove(index.documents().join(documents.select("doc_id"), "doc_id", "left_anti"))
     return index.entries()
 
 

@@ -11,7 +11,7 @@ from recordloom.plans.search.fulltext import text_index_build, text_search_ranke
 from recordloom.sources.store import Store
 from tests.brute_force import best_of, bm25
 from tests.comparison import assert_same_rows
-from tests.tables import frame, rows_of, spoilt, tuples
+from tests.tables import frame, rows_of, spoilt, tuples, write_table
 
 DOCUMENTS, PROMPTS = "doc_id bigint, text string", "prompt_id bigint, text string"
 chance = random.Random(5)
@@ -95,3 +95,33 @@ def test_a_stored_index_grows_and_answers_without_the_earlier_texts(spark, sourc
     expected = best_of(bm25(["red fish", "blue sky", "red red sky"], "red"), 5)
     assert_same_rows(tuples(hits, "doc_id", "score", "hit_nbr"), expected)
     assert tuples(Store(spark, log).read("search_log")) == [(2, 3)]
+
+
+def test_removed_and_replaced_documents_leave_no_trace_in_scores(unbroadcast):
+    index, texts = TextIndex(unbroadcast), list(TEXTS)
+    index.add(frame(unbroadcast, list(enumerate(texts)), DOCUMENTS), block_documents=16)
+    gone = [*range(0, len(texts), 3), 301]
+    index.remove(frame(unbroadcast, [(n,) for n in [*gone, 0, None, -1]], "doc_id bigint"))
+    rewritten = {0: "lonely again", 1: "w0 w1 w1", 2: None}
+    index.replace(frame(unbroadcast, list(rewritten.items()), DOCUMENTS))
+    for n, text in (dict.fromkeys(gone) | rewritten).items():
+        texts[n] = text
+
+    expected = [
+        (number, *hit)
+        for number, prompt in enumerate(ASKED)
+        for hit in best_of(bm25(texts, prompt), 5, decimals=6)
+    ]
+    found = index.search(frame(unbroadcast, list(enumerate(ASKED)), PROMPTS), 5)
+    assert_same_rows(tuples(found.hits), expected)
+
+
+def test_a_pruned_index_equals_one_built_from_what_is_left(spark, source, output, tmp_path):
+    rows = rows_of("doc_id text", (0, "red fish"), (1, "blue sky"), (2, "red sky sky"))
+    text_index_build(spark, source(documents=rows), output=output, loads=1)
+    write_table(tmp_path / "later", "documents", rows[1:])
+    pruned, anew = (
+        text_index_build(spark, str(tmp_path / "later"), output=path, loads=1, prune=True)
+        for path in (output, None)
+    )
+    assert_same_rows(tuples(pruned), tuples(anew))
