@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordloom.sources.landing import FILE_ORDER, landed_csv
@@ -20,10 +21,20 @@ FIELD_TYPES = {
 
 
 def read_template(spark: SparkSession, source: str, root: str) -> T.StructType:
-    """The schema that template files, CSV of `property,type`, declare for `root` documents."""
+    """The schema that template files, CSV of `property,type`, declare for `root` documents.
+
+    A path's first line gives its place and its last line its type. Only those two are fetched, so
+    their number follows the schema and not the files.
+    """
     records = landed_csv(spark, source, "template", ["property", "type"])
-    ordered = records.where("property IS NOT NULL").orderBy(*FILE_ORDER).select("property", "type")
-    return schema_from_paths(ordered.collect(), root)
+    line = F.struct(*FILE_ORDER, "type")
+    ends = (
+        records.where(F.col("property").startswith(f"{root}."))
+        .groupBy("property")
+        .agg(F.array(F.min(line), F.max(line)).alias("ends"))
+        .select("property", F.inline("ends"))
+    )
+    return schema_from_paths(ends.orderBy(*FILE_ORDER).select("property", "type").collect(), root)
 
 
 def schema_from_paths(properties: Iterable[tuple[str, str]], root: str) -> T.StructType:

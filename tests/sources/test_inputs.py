@@ -6,7 +6,7 @@ from recordloom.session import CHECKPOINT_SETTING, scratch_folder
 from recordloom.sources.landing import landed_csv, landed_files, landed_lines
 from recordloom.sources.store import Store
 from recordloom.sources.tables import range_conditions, read_table, stream_table
-from recordloom.sources.templates import schema_from_paths
+from recordloom.sources.templates import read_template, schema_from_paths
 from recordloom.sources.topics import kafka_options
 from tests.tables import landed, sample_rows, tuples
 
@@ -99,6 +99,15 @@ def test_templates_nest_and_skip_control_lines():
         schema_from_paths([("p.id", "blob")], "p")
 
 
+def test_a_repeated_template_path_keeps_its_first_place_and_last_type(spark, source):
+    texts = {
+        "a.csv": "property,type\np.size,string\nq.other,blob\n,text\np.name,text",
+        "b.csv": "property,type\np.open,boolean\n" + "p.size,blob\n" * 50 + "p.size,double",
+    }
+    declared = read_template(spark, source(landing_files=landed("template", texts)), "p")
+    assert declared.simpleString() == "struct<size:double,name:string,open:boolean>"
+
+
 def test_a_kafka_address_gives_connector_options():
     assert kafka_options("kafka://a.example:9092,b.example:9092/sent", "subscribe") == {
         "kafka.bootstrap.servers": "a.example:9092,b.example:9092",
