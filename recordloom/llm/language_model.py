@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from recordloom.llm.batches import limit_transfers, run_sums, utf8_bytes
 from recordloom.llm.carrying import whole_text
+from recordloom.operators.execution import materialize
 
 UNDETERMINED = "und"
 _BUCKET_BITS = 16
@@ -51,24 +52,37 @@ def language_code(tag: Column) -> Column:
     return F.when(~code.isin("", UNDETERMINED), code)
 
 
-def train_text_model(labelled: DataFrame) -> TextModel:
+def train_text_model(labelled: DataFrame, max_languages: int = 256) -> TextModel:
     """Count the trigrams of every whole `text` that has a `lang`.
 
-    The model takes 128 KB per language, however large the corpus. Without any labelled text it
-    knows only UNDETERMINED.
+    The model takes 128 KB per language, however large the corpus, and no more than that is fetched.
+    Of more than `max_languages` codes it knows those with the most text, the first codes among
+    equals. Without any labelled text it knows only UNDETERMINED.
     """
     texts = labelled.select(language_code(F.col("lang")).alias("language"), whole_text())
     limit_transfers(labelled.sparkSession)
     partial = texts.dropna().mapInArrow(_count_trigrams, "language string, bucket long, seen long")
-    counts = partial.groupBy("language", "bucket").agg(F.sum("seen").alias("seen")).toArrow()
+    counts = materialize(partial.groupBy("language", "bucket").agg(F.sum("seen").alias("seen")))
+
+    totals = counts.groupBy("language").agg(F.sum("seen").alias("seen"))
+    largest = totals.orderBy(F.desc("seen"), "language").take(max_languages)
+    languages = sorted(row.language for row in largest)
+    known = counts.where(F.col("language").isin(languages)).groupBy("language")
+    tables = dict(known.applyInArrow(_log_ratios, "language string, ratios binary").collect())
 
-    languages, rows = np.unique(counts["language"].to_numpy(), return_inverse=True)
-    seen = np.zeros((len(languages), _BUCKETS))
-    seen[rows, counts["bucket"].to_numpy()] = counts["seen"].to_numpy()
-    ratios = np.log((1 - _NOISE) * _BUCKETS * seen / seen.sum(1, keepdims=True) + _NOISE)
     # A row of zeros for UNDETERMINED, and a column of zeros for the bucket of separators.
-    padded = np.pad(np.rint(_UNIT * ratios).astype(np.int16), [(1, 0), (0, 1)])
-    return TextModel((UNDETERMINED, *languages), padded)
+    log_ratios = np.zeros((1 + len(languages), _BUCKETS + 1), np.int16)
+    for row, language in enumerate(languages, start=1):
+        log_ratios[row, :_BUCKETS] = np.frombuffer(tables[language], "<i2")
+    return TextModel((UNDETERMINED, *languages), log_ratios)
+
+
+def _log_ratios(counts: pa.Table) -> pa.Table:
+    """One language's row of the model, from its count of each bucket."""
+    seen = np.bincount(counts["bucket"].to_numpy(), counts["seen"].to_numpy(), _BUCKETS)
+    ratios = np.log((1 - _NOISE) * _BUCKETS * seen / seen.sum() + _NOISE)
+    packed = np.rint(_UNIT * ratios).astype("<i2").tobytes()
+    return pa.table({"language": counts["language"][:1], "ratios": [packed]})
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

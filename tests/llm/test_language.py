@@ -50,6 +50,14 @@ def test_only_labelled_texts_with_letters_make_a_language(model):
     assert model.languages == ("und", "de", "en", "fr")
 
 
+def test_stray_codes_cannot_grow_the_model(spark):
+    rows = [(n, prose(n, 500, lang), lang) for n, lang in enumerate(SYLLABLES)]
+    strays = [(None, "same", f"x{letter}") for letter in "zyxwv"]
+    bounded = train_text_model(documents(spark, rows + strays), max_languages=4)
+    assert bounded.languages == ("und", "de", "en", "fr", "xv")
+    assert (bounded.log_ratios[:4] == train_text_model(documents(spark, rows)).log_ratios).all()
+
+
 @pytest.mark.parametrize(
     ("case", "language"),
     [("nothing", "en"), ("markup", "de"), ("suffix", "de"), ("domain", "fr"), ("host", "de")],
