@@ -1,52 +1,125 @@
 """The items most often found in the same baskets."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordloom.functions.arrays import length_of, sorted_set
-from recordloom.operators.execution import materialize, materialize_measuring, spread, union_all
+from recordloom.operators.execution import materialize, materialize_measuring, parts_for, union_all
 from recordloom.operators.joins import lookup
 from recordloom.operators.ranking import top_per_key
+from recordloom.session import shuffle_width
 
 SHORT_BASKET = 256
+# About how many pairs are counted at once, and how many such tiles a task sorts without spilling.
+TILE_PAIRS = 1 << 20
+_TILES_PER_TASK = 8
 _PAIR = ["item", "companion"]
 _BEST_FIRST = ("-shared", "companion")
 
 
-def top_companions(baskets: DataFrame, limit: int, short_basket: int = SHORT_BASKET) -> DataFrame:
+def top_companions(
+    baskets: DataFrame, limit: int, short_basket: int = SHORT_BASKET, tile_pairs: int = TILE_PAIRS
+) -> DataFrame:
     """Per item, the `limit` others that share the most baskets with it; ties go to the least.
 
-    `baskets` has `items`, an array of distinct non-null values. The result has `item, companion,
-    shared, place` and is exact.
+    `baskets` has `items`, an array of distinct non-null ids, as numbers or text. The result has
+    `item, companion, shared, place` and is exact.
 
-    Pairs are counted directly, and summed before the shuffle, only in baskets of `short_basket`
-    items or fewer, so each entry costs a bounded amount. In longer baskets, items that lie in the
-    very same ones are interchangeable, and only the least few of each such kind are paired.
+    Pairs are counted directly only in baskets of `short_basket` items or fewer, so each entry costs
+    a bounded amount. In longer baskets, items that lie in the very same ones are interchangeable,
+    and only the least few of each such kind are paired.
     """
     numbered = baskets.select("items", F.monotonically_increasing_id().alias("basket"))
     is_long = f"size(items) > {short_basket:d}"
-    baskets, long_baskets = materialize_measuring(numbered, f"count_if({is_long})")
-    pairs = (
-        spread(baskets.where(f"NOT {is_long}"))
-        .selectExpr("explode(items) AS item", "items")
-        .selectExpr("item", "explode(items) AS companion", "1L AS shared")
+    baskets, long_baskets, pairs = materialize_measuring(
+        numbered.where("size(items) > 1"),
+        f"count_if({is_long})",
+        f"coalesce(sum(if({is_long}, 0, bigint(size(items)) * size(items))), 0)",
     )
-    long_ones = baskets.where(is_long)
-    counts = _with_long_baskets(pairs, long_ones, limit) if long_baskets else _sum(pairs)
+    tiles = parts_for(pairs, tile_pairs)
+    tasks = max(parts_for(tiles, _TILES_PER_TASK), min(tiles, shuffle_width(baskets.sparkSession)))
+    short_ones = baskets.where(f"NOT {is_long}").repartition(tasks, "basket")
+    counts = _best_in_tiles(_deal(short_ones, tiles, tile_pairs).repartition(tasks, "tile"), limit)
+    if long_baskets:
+        # Long baskets only raise counts, so a pair that gains nothing from them cannot move up.
+        raised = _with_long_baskets(short_ones, baskets.where(is_long), limit)
+        counts = union_all([counts, raised]).groupBy(_PAIR).agg(F.max("shared").alias("shared"))
     return top_per_key(counts, "item", list(map(F.expr, _BEST_FIRST)), limit, "place")
 
 
+def _entries(baskets: DataFrame) -> DataFrame:
+    return baskets.selectExpr("basket", "explode(items) AS item")
+
+
 def _sum(pairs: DataFrame) -> DataFrame:
     return pairs.where("item != companion").groupBy(_PAIR).agg(F.sum("shared").alias("shared"))
 
 
-def _with_long_baskets(pairs: DataFrame, baskets: DataFrame, limit: int) -> DataFrame:
-    """Whole counts of the pairs from short baskets and of the best pairs from long ones.
+def _deal(baskets: DataFrame, tiles: int, tile_pairs: int) -> DataFrame:
+    """Each item with the `items` of each of its baskets, and the `tile` that counts them.
 
-    No other pair can win: it shares only long baskets, and `limit` companions do better in those.
+    Most pairs occur once, so summing them before a shuffle saves little. As arrays they take a
+    fraction of the space of rows. An item with more pairs than fill a tile `is_split` by basket.
     """
-    entries = baskets.selectExpr("basket", "explode(items) AS item")
-    kinds = materialize(entries.groupBy("item").agg(sorted_set("basket").alias("kind")))
+    # Less than one row per tile.
+    popular = (
+        baskets.selectExpr("size(items) AS pairs", "explode(items) AS item")
+        .groupBy("item")
+        .agg(F.ceil(F.sum("pairs") / tile_pairs).alias("parts"))
+        .where("parts > 1")
+    )
+    part = F.pmod(F.xxhash64("basket"), "parts")
+    tile = F.pmod(F.xxhash64("item", part), F.lit(tiles))
+    return (
+        baskets.withColumn("item", F.explode("items"))
+        .join(F.broadcast(materialize(popular)), "item", "left")
+        .select(tile.alias("tile"), "item", "items", F.isnotnull("parts").alias("is_split"))
+    )
+
+
+def _best_in_tiles(dealt: DataFrame, limit: int) -> DataFrame:
+    """Counts of the `limit` best pairs of each item, and of all pairs of one that is split."""
+
+    def count(tile: pa.Table) -> pa.Table:
+        met = pc.list_flatten(tile["items"]).combine_chunks().dictionary_encode()
+        # Items are numbered in ascending order, so that sorting by number settles the ties.
+        known = met.dictionary.sort()
+        others = pc.index_in(met.dictionary, known).take(met.indices).to_numpy()
+        owners = pc.index_in(tile["item"], known).to_numpy().astype(np.int64)
+        codes = np.repeat(owners * len(known), pc.list_value_length(tile["items"])) + others
+        codes, shared = np.unique(codes, return_counts=True)
+        item, companion = np.divmod(codes, len(known))
+        order = np.lexsort((-shared, item))
+        order = order[(item != companion)[order]]
+        ranked = item[order]
+        place = np.arange(len(ranked)) - np.searchsorted(ranked, ranked)
+        kept = order[(place < limit) | np.isin(ranked, owners[tile["is_split"].to_numpy()])]
+        columns = [known.take(item[kept]), known.take(companion[kept]), shared[kept]]
+        return pa.table(columns, [*_PAIR, "shared"])
+
+    result = dealt.selectExpr("item", "item AS companion", "0L AS shared")
+    declared = ", ".join(map(" ".join, result.dtypes))
+    return _sum(dealt.groupBy("tile").applyInArrow(count, declared))
+
+
+def _with_long_baskets(short_ones: DataFrame, long_ones: DataFrame, limit: int) -> DataFrame:
+    """Whole counts among the items of long baskets: of pairs in short ones, and the best in long.
+
+    No other such pair can win: it shares only long baskets, where `limit` companions do better.
+    """
+    kinds = materialize(_entries(long_ones).groupBy("item").agg(sorted_set("basket").alias("kind")))
+    entries = materialize(_entries(short_ones))
+    pairs = (
+        lookup(entries, kinds.select("item"), "item", spread_by="basket", how="left_semi")
+        .repartition(shuffle_width(kinds.sparkSession), "basket")
+        .groupBy("basket")
+        .agg(F.collect_list("item").alias("items"))
+        .selectExpr("explode(items) AS item", "items")
+        .selectExpr("item", "explode(items) AS companion", "1L AS shared")
+    )
     counts = materialize(_sum(union_all([pairs, _best_by_kind(kinds, limit + 1)])))
     with_kinds = counts
     for end, other in (_PAIR, _PAIR[::-1]):

@@ -8,7 +8,7 @@ from itertools import permutations
 import numpy as np
 import pytest
 
-from recordloom.operators import neighbours
+from recordloom.operators import cooccurrence, neighbours
 from recordloom.operators.cooccurrence import SHORT_BASKET, top_companions
 from recordloom.operators.neighbours import MAX_BROADCAST_VECTORS, approximate_neighbours, nearest
 from recordloom.operators.proximity import count_nearby
@@ -66,6 +66,43 @@ def test_companions_with_a_popular_item_and_a_long_basket(spark, short_basket):
     assert tuples(found, "item", "place", "companion", "shared") == expected
 
 
+@pytest.mark.parametrize("short_basket", [8, SHORT_BASKET])
+@pytest.mark.parametrize(("name", "data_type"), [(int, "bigint"), (str, "string")])
+def test_companions_of_items_that_are_split_over_tiles(spark, name, data_type, short_basket):
+    chance = random.Random(5)
+    drawn = [{-1, 2**60, *chance.sample(range(90), chance.randrange(6))} for _ in range(300)]
+    baskets = [list(map(name, basket)) for basket in [*drawn, range(70, 99), range(-1, 75, 5)]]
+    shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+    expected = []
+    for item in sorted({one for one, _ in shared}):
+        others = sorted((-count, other) for (one, other), count in shared.items() if one == item)
+        expected += [(item, n, other, -count) for n, (count, other) in enumerate(others[:4], 1)]
+    rows = frame(spark, list(zip([*baskets, None])), f"items array<{data_type}>")
+    found = top_companions(rows, 4, short_basket, tile_pairs=100)
+    assert tuples(found, "item", "place", "companion", "shared") == expected
+
+
+@pytest.mark.parametrize("long_baskets", [[], [list(range(SHORT_BASKET + 1))]])
+def test_companions_are_found_without_shuffling_a_row_per_pair(spark, long_baskets, monkeypatch):
+    shuffled, add_up = [], cooccurrence._sum
+
+    def spy(pairs):
+        shuffled.append(pairs.distinct().count())
+        return add_up(pairs)
+
+    monkeypatch.setattr(cooccurrence, "_sum", spy)
+    chance = random.Random(6)
+    baskets = [chance.sample(range(4_000), 100) for _ in range(50)]
+    rows = frame(spark, list(zip(baskets + long_baskets)), "items array<int>")
+    assert top_companions(rows, 1).count() == len(set().union(*baskets, *long_baskets))
+    assert 0 < sum(shuffled) < sum(len(basket) ** 2 for basket in baskets) / 50
+
+
+@pytest.mark.parametrize("baskets", [[], [None, [], [1]]])
+def test_baskets_without_pairs_give_no_companions(spark, baskets):
+    assert tuples(top_companions(frame(spark, list(zip(baskets)), "items array<int>"), 3)) == []
+
+
 def test_a_few_terms_score_every_document_that_holds_one(spark):
     texts = ["w1 w3 w3", "w2", "lonely", "w3 w1 w2 lonely", "", None]
     documents = frame(spark, list(enumerate(texts)), "doc_id bigint, text string")
