@@ -1,6 +1,7 @@
 """Following a database's change stream. Events may come twice and in any order."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from recordloom.plans.replication.lag import EXCLUDED_NAMESPACES
 from recordloom.plans.wellness.activities import LATEST_ACTIVITY, activity_versions
 from recordloom.sources.changes import EVENT_SCHEMA, WRITES, changed_documents
 from recordloom.sources.store import Store
-from recordloom.sources.tables import stream_table
-from recordloom.streaming.keyed_state import with_recalled
+from recordloom.sources.tables import read_table, stream_table
+from recordloom.streaming.keyed_state import plan_key_groups, with_recalled
 from recordloom.streaming.runner import (
     CATCH_UP,
     Pace,
@@ -117,7 +118,9 @@ def change_audit_log(
         "full_document IS NOT NULL AS has_document",
         "coalesce(full_document, 'ERROR Missing document') AS logged_document",
     )
-    entries = with_recalled(entries, DOCUMENT, F.when(F.expr(_IS_STATE), F.col("seq")))
+    rank = F.when(F.expr(_IS_STATE), F.col("seq"))
+    present = partial(read_table, spark, source, "change_events", EVENT_SCHEMA)
+    entries = with_recalled(entries, DOCUMENT, rank, groups=plan_key_groups(store, present))
     run_stream(entries, store, lambda batch: log_changes(store, batch), pace)
     collection = collection_name("ns").alias("collection_name")
     return store.read("audit_log").select(

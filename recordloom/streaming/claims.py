@@ -14,7 +14,7 @@ from recordloom.sources.filesystem import Folder, glob_literal
 from recordloom.sources.landing import LOSSLESS_CSV
 from recordloom.sources.store import Store
 from recordloom.sources.tables import stream_table
-from recordloom.streaming.keyed_state import with_recalled
+from recordloom.streaming.keyed_state import plan_key_groups, with_recalled
 from recordloom.streaming.runner import (
     CATCH_UP,
     Pace,
@@ -125,7 +125,8 @@ def claim_change_history(
         with cached(batch) as rows:
             record_history(store, rows)
 
-    both = with_recalled(union_all([updates, claims]), "claim_id", rank, kind=is_claim)
+    groups = plan_key_groups(store, lambda: store.read("claims"))
+    both = with_recalled(union_all([updates, claims]), "claim_id", rank, is_claim, groups)
     run_stream(both, store, apply, pace)
     return (
         store.read("claim_history")

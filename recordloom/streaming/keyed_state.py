@@ -11,6 +11,7 @@ Rows and states cross into Python as JSON, which keeps nulls, bigints and remote
 
 import json
 import math
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -24,13 +25,17 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from recordloom.functions.columns import ColumnOrName, Names, name_list
 from recordloom.functions.json import from_exact_json, to_exact_json
-from recordloom.operators.execution import sample_about
+from recordloom.operators.execution import parts_for, sample_about
 from recordloom.session import shuffle_width
 from recordloom.sources.store import Store
 
 # From a key's state, or None, and its new entries to its next state and the rows to put out.
 Fold = Callable[[dict | None, Iterator[dict], GroupState], tuple[dict | None, list[dict]]]
 
+KEYS_PER_GROUP = 64
+LEAST_GROUPS = 16_384
+_RANKED = ("key", "slot", "rank", "row")
+
 MOST_LANES = 256
 _LANES_PER_TASK = 4
 _SAMPLES_PER_LANE = 32
@@ -60,37 +65,70 @@ def fold_by_key(
     return folded.select(F.inline(F.array(from_exact_json("row", result))))
 
 
+def plan_key_groups(store: Store, present: Callable[[], DataFrame]) -> int:
+    """The number of groups for `with_recalled`. It is fixed when a store is first used.
+
+    It follows the number of rows `present` by then, each taken for a key, and leaves a stream that
+    starts small room to grow. The table `key_groups` keeps it.
+    """
+    if not store.has("key_groups"):
+        groups = max(LEAST_GROUPS, parts_for(present().count(), KEYS_PER_GROUP))
+        store.replace("key_groups", store.spark.createDataFrame(pa.table({"groups": [groups]})))
+    return store.read("key_groups").first()["groups"]
+
+
 def with_recalled(
-    stream: DataFrame, key: Names, rank: Column, kind: Column | None = None
+    stream: DataFrame,
+    key: Names,
+    rank: Column,
+    kind: Column | None = None,
+    groups: int = LEAST_GROUPS,
 ) -> DataFrame:
     """Add to each batch, marked `recalled`, the newest earlier row of every key that is in it.
 
     Newest is by the bigint `rank`, and a row without one is never recalled. A key keeps one row of
     each `kind`, and no more than that leaves any Arrow batch of the input.
+
+    A call into Python costs far more than a row does. So keys are hashed into `groups`, each with
+    one compressed state and at most one call per batch. Their number must not change on a restart.
     """
 
-    def exchange(state: dict | None, entries: Iterator[dict], _: GroupState) -> tuple:
-        earlier, newest = state or {}, dict(state or {})
-        for entry in (entry for entry in entries if entry["rank"] is not None):
-            rival = newest.get(entry["kind"], entry)
-            newest[entry["kind"]] = max(rival, entry, key=lambda each: each["rank"])
-        return newest or None, [{"row": entry["row"]} for entry in earlier.values()]
+    def exchange(_: tuple, frames: Iterator[pd.DataFrame], group: GroupState) -> Iterator:
+        state = json.loads(zlib.decompress(group.get[0])) if group.exists else {}
+        earlier, changed = {}, False
+        for frame in frames:
+            for name, slot, place, row in zip(*(frame[field].tolist() for field in _RANKED)):
+                newest = state.get(name, {})
+                earlier.setdefault(name, newest)
+                if row and (slot not in newest or place > newest[slot][0]):
+                    state[name], changed = newest | {slot: (place, row)}, True
+        if changed:
+            group.update((zlib.compress(json.dumps(state).encode(), zlib.Z_BEST_SPEED),))
+        if rows := [row for slots in earlier.values() for _, row in slots.values()]:
+            yield pd.DataFrame({"row": rows})
 
     kind = F.lit(0) if kind is None else kind.cast("bigint")
-    row = to_exact_json(F.struct(*stream.columns))
     ranked = stream.select(
-        to_exact_json(F.struct(*name_list(key))).alias("key"),
-        kind.alias("slot"),
-        rank.cast("bigint").alias("rank"),
-        entry_of(kind=kind.cast("string"), rank=rank, row=row),
-    )
+        to_exact_json(F.struct(*name_list(key))),
+        kind.cast("string"),
+        rank.cast("bigint"),
+        F.when(rank.isNotNull(), to_exact_json(F.struct(*stream.columns))),
+    ).toDF(*_RANKED)
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _highest_per_slot(pa.table(batch)).to_batches()
 
-    newest = ranked.mapInArrow(combine, ranked.schema).select("key", "entry")
-    earlier = fold_by_key(newest, exchange, "row string")
+    earlier = (
+        ranked.mapInArrow(combine, ranked.schema)
+        # Beside a null, pandas would round ranks to doubles.
+        .fillna({"slot": "", "rank": 0, "row": ""})
+        .withColumn("group", F.pmod(F.xxhash64("key"), F.lit(groups)))
+        .groupBy("group")
+        .applyInPandasWithState(
+            exchange, "row string", "state binary", "update", GroupStateTimeout.NoTimeout
+        )
+    )
     recalled = earlier.select(F.inline(F.array(from_exact_json("row", stream.schema))), F.lit(True))
     return stream.withColumn("recalled", F.lit(False)).union(recalled)
 

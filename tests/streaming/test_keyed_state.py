@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from recordloom.operators.execution import materialize
 from recordloom.sources.store import Store
@@ -15,6 +16,12 @@ from recordloom.streaming.assembly import Assembly, claim_cdc_assembly
 from recordloom.streaming.asset_state import asset_state_stream, follow_lane
 from recordloom.streaming.changes import change_audit_log
 from recordloom.streaming.claims import claim_change_history, claim_notice_suppression
+from recordloom.streaming.keyed_state import (
+    KEYS_PER_GROUP,
+    LEAST_GROUPS,
+    plan_key_groups,
+    with_recalled,
+)
 from recordloom.streaming.runner import run_stream
 from tests.tables import dicts, rows_of, spoilt, tuples, when
 
@@ -162,6 +169,40 @@ def test_each_update_is_compared_with_its_claim(spark, source, output):
     assert tuples(stored, "claim_id", "sequence_id", "plan_id") == [("c", 3, "p"), ("new", 3, "p")]
 
 
+def test_many_claims_share_a_state_and_each_is_found_in_it(spark, source, output):
+    claims = [(n, f"c{n}", n) for n in range(40_000)]
+    source(claims=rows_of("id claim_id sequence_id", *claims))
+    for updates in (claims[:500], [(1_000 + n, f"c{n}", -1) for n in range(1_000)]):
+        folder = source(claim_updates=rows_of("update_id claim_id sequence_id", *updates))
+        found = claim_change_history(spark, folder, output=output)
+    expected = [(1_000 + n, str(n + (n < 500)), "-1") for n in range(1_000)]
+    assert tuples(found, "update_id", "old_value", "new_value") == expected
+    assert spark.read.format("statestore").load(f"{output}/position").count() < len(claims) / 2
+
+
+def test_keys_of_one_group_recall_only_their_own_earlier_rows(spark, source, output):
+    def recalled_by(*rows: tuple) -> list[tuple]:
+        folder, store = source(claims=rows_of("claim_id id", *rows)), Store(spark, output)
+        stream = stream_table(spark, folder, "claims", "claim_id string, id bigint")
+        both = with_recalled(stream, "claim_id", F.nullif("id", F.lit(-1)), groups=1)
+        run_stream(both, store, lambda batch: store.replace("last", batch))
+        return tuples(store.read("last").where("recalled"), "claim_id", "id")
+
+    # Neighbouring ids of this size are equal as doubles. The id -1 has no rank.
+    large = 2**60
+    assert recalled_by(("a", large), ("a", 1), ("b", -7), ("c", -1), ("quiet", 3)) == []
+    assert recalled_by(("a", large + 1), ("b", -1), ("c", 0)) == [("a", large), ("b", -7)]
+    assert recalled_by(("a", 2), ("b", 9), ("c", -1)) == [("a", large + 1), ("b", -7), ("c", 0)]
+    assert recalled_by(("a", -1), ("quiet", 4)) == [("a", large + 1), ("quiet", 3)]
+
+
+def test_key_groups_grow_with_the_first_input_and_then_stay(spark, output):
+    many = spark.range(3 * LEAST_GROUPS * KEYS_PER_GROUP)
+    assert plan_key_groups(Store(spark), lambda: spark.range(0)) == LEAST_GROUPS
+    assert plan_key_groups(Store(spark, output), lambda: many) == 3 * LEAST_GROUPS
+    assert plan_key_groups(Store(spark, output), lambda: spark.range(0)) == 3 * LEAST_GROUPS
+
+
 def test_notices_follow_a_changed_wish_without_reading_members_again(spark, source, output):
     wishes = [(1, "m", "mail"), (2, "m", "sms"), (3, "quiet", "none"), (4, "vague", "SMS")]
     folder = source(
