device_silence_stream: fold devices in groups

Symptom: device_silence_stream spent over 90% of its CPU in Python, although little is done for each device.
Evidence: On 1 million readings the two stateful stages took 41 and 38 task seconds, the second without any input row: Spark builds pandas frames once per device and again per timer.
Fix: Devices are hashed into groups that share a call and a stored row, and each keeps its own state and timer. The number of groups follows input size and shuffle width. Outputs begun earlier go on with a state per device.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1511 -> 560 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7524 -> 1032 s, shuffle 0.45 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 69 -> 72 MB; with hot keys, at 1 GB of input CPU 1528 -> 589 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -92,6 +92,13 @@ class Store:
         if noted != settings:
             raise ValueError(f"{self.path} was written with {noted}, not with {settings}")
 
+    def fixed(self, name: str, choose: Callable[[], object]) -> object:
+        """A JSON value that is chosen and committed when it is first asked for, and then stays."""
+        if name not in self._manifest.get("fixed", {}):
+            with self.transaction():
+                self._manifest.setdefault("fixed", {})[name] = choose()
+        return self._manifest["fixed"][name]
+
     def replace(self, name: str, rows: DataFrame, layout: Layout = PARQUET) -> DataFrame:
         """Make `rows` the whole table. Returns them as written."""
         with self.transaction():

@@ -13,11 +13,13 @@ import json
 import math
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,13 +27,17 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from recordloom.functions.columns import ColumnOrName, Names, name_list
 from recordloom.functions.json import from_exact_json, to_exact_json
-from recordloom.operators.execution import parts_for, sample_about
+from recordloom.operators.execution import estimated_bytes, parts_for, sample_about
 from recordloom.session import shuffle_width
 from recordloom.sources.store import Store
 
 # From a key's state, or None, and its new entries to its next state and the rows to put out.
 Fold = Callable[[dict | None, Iterator[dict], GroupState], tuple[dict | None, list[dict]]]
 
+INPUT_BYTES_PER_GROUP = 1 << 16
+_GROUPS_PER_TASK = 32
+_compact_json = json.JSONEncoder(separators=(",", ":")).encode
+
 KEYS_PER_GROUP = 64
 LEAST_GROUPS = 16_384
 _RANKED = ("key", "slot", "rank", "row")
@@ -42,29 +48,58 @@ _SAMPLES_PER_LANE = 32
 
 
 def fold_by_key(
-    entries: DataFrame, fold: Fold, result: str | T.StructType, timers: bool = False
+    entries: DataFrame,
+    fold: Fold,
+    result: str | T.StructType,
+    timers: bool = False,
+    groups: int | None = None,
 ) -> DataFrame:
     """Run a fold over the JSON `entry` of each text `key`. Its rows are read with schema `result`.
 
     With `timers`, a fold may ask to be called again, without entries, at some event time.
+
+    A call from Spark into Python costs far more than most folds do. With `groups`, the keys, none
+    of which may be null, are hashed into that many groups that each share a call and a stored row.
+    Every key keeps its own state and timer. The number must not change on a restart.
     """
+    advance_keys = _advance_group if groups else _advance_key
 
     def advance(_: tuple, frames: Iterator[pd.DataFrame], group: GroupState) -> Iterator:
-        before = group.get[0] if group.exists else "null"
-        fresh = (json.loads(text) for frame in frames for text in frame["entry"])
-        state, rows = fold(json.loads(before), () if group.hasTimedOut else fresh, group)
-        if (after := json.dumps(state, separators=(",", ":"))) != before:
-            group.update((after,))
-        if rows:
+        if rows := advance_keys(fold, () if group.hasTimedOut else frames, group):
             yield pd.DataFrame({"row": [json.dumps(row) for row in rows]})
 
+    if groups:
+        keyed = entries.withColumn("group", F.pmod(F.xxhash64("key"), groups)).groupBy("group")
+        state = "states map<string, string>, timers map<string, bigint>"
+    else:
+        keyed, state = entries.groupBy("key"), "state string"
     timeout = GroupStateTimeout.EventTimeTimeout if timers else GroupStateTimeout.NoTimeout
-    folded = entries.groupBy("key").applyInPandasWithState(
-        advance, "row string", "state string", "update", timeout
-    )
+    folded = keyed.applyInPandasWithState(advance, "row string", state, "update", timeout)
     return folded.select(F.inline(F.array(from_exact_json("row", result))))
 
 
+def plan_fold_groups(store: Store, present: Callable[[], DataFrame]) -> int | None:
+    """The number of groups for `fold_by_key`. It is fixed when a store is first used.
+
+    It follows the size of the input `present` by then, and the width of the shuffle, which leaves a
+    stream that starts small room to grow. A stream that began without groups goes on without.
+    """
+
+    def choose() -> int | None:
+        if store.last_batch >= 0:
+            return None
+        least = _GROUPS_PER_TASK * shuffle_width(store.spark)
+        try:
+            return max(least, parts_for(estimated_bytes(present()), INPUT_BYTES_PER_GROUP))
+        except AnalysisException as error:
+            # A stream may start before its folder exists.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return least
+
+    return store.fixed("fold_groups", choose)
+
+
 def plan_key_groups(store: Store, present: Callable[[], DataFrame]) -> int:
     """The number of groups for `with_recalled`. It is fixed when a store is first used.
 
@@ -195,6 +230,52 @@ def fold_in_lanes(
     return fold_by_key(addressed, in_lane, result)
 
 
+def _advance_key(fold: Fold, frames: Iterator[pd.DataFrame], group: GroupState) -> list[dict]:
+    before = group.get[0] if group.exists else "null"
+    fresh = (json.loads(text) for frame in frames for text in frame["entry"])
+    state, rows = fold(json.loads(before), fresh, group)
+    if (after := _compact_json(state)) != before:
+        group.update((after,))
+    return rows
+
+
+def _advance_group(fold: Fold, frames: Iterator[pd.DataFrame], group: GroupState) -> list[dict]:
+    """Fold the keys that have entries or are due. The group's timer is the earliest of its keys."""
+    before = group.get if group.exists else ({}, {})
+    states, timers = map(dict, before)
+    woken = {key: [] for key, due in timers.items() if due < group.getCurrentWatermarkMs()}
+    for frame in frames:
+        for key, text in zip(frame["key"].tolist(), frame["entry"].tolist()):
+            woken.setdefault(key, []).append(text)
+
+    rows = []
+    for key, texts in woken.items():
+        timers.pop(key, None)
+        state = json.loads(states.get(key, "null"))
+        state, more = fold(state, map(json.loads, texts), _KeyTimer(key, timers, group))
+        states[key] = _compact_json(state)
+        rows += more
+    if (states, timers) != before:
+        group.update((states, timers))
+    if timers:
+        group.setTimeoutTimestamp(min(timers.values()))
+    return rows
+
+
+class _KeyTimer(NamedTuple):
+    """Stands in for the `GroupState` of a key that shares it with others."""
+
+    key: str
+    timers: dict[str, int]
+    group: GroupState
+
+    def getCurrentWatermarkMs(self) -> int:
+        return self.group.getCurrentWatermarkMs()
+
+    def setTimeoutTimestamp(self, due: int) -> None:
+        self.timers[self.key] = due
+
+
 def _with_notices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A partition, and after it a copy of the highest entry in each slot of a key with lanes."""
     highest = []

@@ -25,9 +25,10 @@ from recordloom.operators.merging import MergeRule
 from recordloom.plans.periods import NOW
 from recordloom.sources.filesystem import Folder, glob_literal
 from recordloom.sources.store import Store
-from recordloom.streaming.keyed_state import entry_of, fold_by_key
+from recordloom.sources.tables import read_table
+from recordloom.streaming.keyed_state import entry_of, fold_by_key, plan_fold_groups
 from recordloom.streaming.runner import CATCH_UP, Pace, run_stream
-from recordloom.streaming.telemetry import live_readings
+from recordloom.streaming.telemetry import READING_SCHEMA, live_readings
 
 # Times are microseconds here, but Spark's watermark and timers count milliseconds.
 _MILLISECOND = 1_000
@@ -136,11 +137,13 @@ def device_silence_stream(
     store.insist_on(hours=hours)
 
     readings = live_readings(spark, source, pace)
+    present = partial(read_table, spark, source, "telemetry", READING_SCHEMA)
     changes = fold_by_key(
         _with_clock(_spell_entries(readings, length), readings, told, end),
         partial(watch_device, length=length, now=end),
         "device_id string, last_heard bigint, resumed bigint, withdrawn boolean",
         timers=True,
+        groups=plan_fold_groups(store, present),
     ).select(
         "device_id",
         from_epoch_micros("last_heard").alias("last_heard_ts"),

@@ -17,8 +17,10 @@ from recordloom.streaming.asset_state import asset_state_stream, follow_lane
 from recordloom.streaming.changes import change_audit_log
 from recordloom.streaming.claims import claim_change_history, claim_notice_suppression
 from recordloom.streaming.keyed_state import (
+    INPUT_BYTES_PER_GROUP,
     KEYS_PER_GROUP,
     LEAST_GROUPS,
+    plan_fold_groups,
     plan_key_groups,
     with_recalled,
 )
@@ -203,6 +205,19 @@ def test_key_groups_grow_with_the_first_input_and_then_stay(spark, output):
     assert plan_key_groups(Store(spark, output), lambda: spark.range(0)) == 3 * LEAST_GROUPS
 
 
+def test_fold_groups_grow_with_the_first_input_and_then_stay(spark, output):
+    bigints = spark.range(5_000 * INPUT_BYTES_PER_GROUP // 8)
+    assert 1 < plan_fold_groups(Store(spark), lambda: spark.range(0)) < 5_000
+    assert plan_fold_groups(Store(spark, output), lambda: bigints) == 5_000
+    assert plan_fold_groups(Store(spark, output), lambda: spark.range(0)) == 5_000
+
+
+def test_a_stream_that_began_without_fold_groups_gets_none(spark, output):
+    with Store(spark, output).transaction(batch_id=0):
+        pass
+    assert plan_fold_groups(Store(spark, output), lambda: spark.range(0)) is None
+
+
 def test_notices_follow_a_changed_wish_without_reading_members_again(spark, source, output):
     wishes = [(1, "m", "mail"), (2, "m", "sms"), (3, "quiet", "none"), (4, "vague", "SMS")]
     folder = source(

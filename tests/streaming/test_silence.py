@@ -2,6 +2,7 @@
 
 import pytest
 
+from recordloom.sources.store import Store
 from recordloom.streaming.runner import Pace
 from recordloom.streaming.silence import device_silence_stream
 from tests.tables import tuples, when
@@ -63,3 +64,32 @@ def test_timers_fire_after_a_stop_directly_behind_the_last_input(spark, source,
     stopping.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     assert spells(device_silence_stream(stopping, folder, output=output)) == []
     assert spells(device_silence_stream(spark, folder, output=output)) == listed(("a", "01", None))
+
+
+def test_many_devices_share_few_states(spark, source, output):
+    devices = [f"d{n:04d}" for n in range(2_000)]
+    folder = source(telemetry=[heard(device, "01") for device in devices])
+    found = device_silence_stream(spark, folder, output=output)
+    assert spells(found) == listed(*[(device, "01", None) for device in devices])
+    assert spark.read.format("statestore").load(f"{output}/position").count() < len(devices) / 10
+
+
+@pytest.mark.parametrize("groups", [1, None])
+def test_each_device_has_its_own_timer_with_and_without_groups(spark, source, output, groups):
+    def catch_up(*readings: dict) -> list[tuple]:
+        folder = source(telemetry=list(readings))
+        return spells(device_silence_stream(spark, folder, output=output, now=None))
+
+    Store(spark, output).fixed("fold_groups", lambda: groups)
+    odd = [heard(None, "01"), heard("timeless", None, "01"), heard("", "01"), heard("", "01")]
+    later = [heard("b", "01 18:00"), heard("c", "02 06:00")]
+    assert catch_up(*odd, *later) == listed(("", "01", None))
+    assert catch_up(heard("c", "03")) == listed(("", "01", None), ("b", "01 18:00", None))
+    assert catch_up(heard("", "02", "03")) == listed(("b", "01 18:00", None))
+
+
+def test_the_stream_may_start_before_its_table_exists(spark, source, output):
+    folder = source(assets=[{"asset_id": "a"}])
+    assert spells(device_silence_stream(spark, folder, output=output)) == []
+    source(telemetry=[heard("a", "01")])
+    assert spells(device_silence_stream(spark, folder, output=output)) == listed(("a", "01", None))
