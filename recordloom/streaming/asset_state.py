asset_state_stream: fold lanes in groups

Symptom: asset_state_stream spent more CPU in Python than in the JVM, even on devices that sent nothing.
Evidence: On 1 million readings and 40,000 assets the stateful stage took 46 task seconds, only 4 of them in the JVM: Spark builds pandas frames once per device.
Fix: Lanes are hashed into groups that share a call and a stored row, and their entries are parsed a few hundred at a time. The lanes of a busy device still spread over tasks. Outputs begun earlier go on with a state per lane.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1459 -> 862 s, shuffle 1.07 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 32 -> 23 s, peak JVM execution memory of a task 69 -> 71 MB; at 6 GB of input CPU 6264 -> 2733 s, shuffle 6.27 -> 6.32 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.29 GB, longest task 61 -> 40 s, peak JVM execution memory of a task 185 -> 201 MB; with hot keys, at 1 GB of input CPU 1462 -> 827 s, shuffle 1.07 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 69 -> 75 MB.

@@ -25,7 +25,7 @@ from recordloom.operators.merging import MergeRule
 from recordloom.plans.assets.state import with_measured_state
 from recordloom.sources.store import Store
 from recordloom.sources.tables import read_table
-from recordloom.streaming.keyed_state import entry_of, fold_in_lanes, plan_lanes
+from recordloom.streaming.keyed_state import entry_of, fold_in_lanes, plan_fold_groups, plan_lanes
 from recordloom.streaming.runner import CATCH_UP, Pace, run_stream
 from recordloom.streaming.telemetry import READING_SCHEMA, live_readings
 
@@ -185,11 +185,12 @@ def asset_state_stream(
         store.replace("assets", read_table(spark, source, "assets").withColumns(counts))
     present = partial(read_table, spark, source, "telemetry", READING_SCHEMA)
     lanes = plan_lanes(store, present, lambda rows: rows.select("device_id"), hot_devices)
+    groups = plan_fold_groups(store, present)
 
     assets = store.stream_as_replaced("assets")
     entries = _reading_entries(live_readings(spark, source, pace)).union(_asset_entries(assets))
     span = None if settle_hours is None else round(settle_hours * _HOUR)
-    shares = fold_in_lanes(entries, lanes, partial(follow_lane, settle_after=span), _SHARE)
+    shares = fold_in_lanes(entries, lanes, partial(follow_lane, settle_after=span), _SHARE, groups)
 
     def upsert(batch: DataFrame) -> None:
         store.merge("assets", _advanced_assets(batch, assets.schema), MergeRule(["asset_id"]))

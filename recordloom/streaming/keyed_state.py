@@ -36,6 +36,7 @@ Fold = Callable[[dict | None, Iterator[dict], GroupState], tuple[dict | None, li
 
 INPUT_BYTES_PER_GROUP = 1 << 16
 _GROUPS_PER_TASK = 32
+_ENTRIES_PER_PARSE = 256
 _compact_json = json.JSONEncoder(separators=(",", ":")).encode
 
 KEYS_PER_GROUP = 64
@@ -198,7 +199,11 @@ def plan_lanes(
 
 
 def fold_in_lanes(
-    entries: DataFrame, lanes: dict[str, int], fold: Fold, result: str | T.StructType
+    entries: DataFrame,
+    lanes: dict[str, int],
+    fold: Fold,
+    result: str | T.StructType,
+    groups: int | None = None,
 ) -> DataFrame:
     """Like `fold_by_key`, with a state for each lane of a key.
 
@@ -227,7 +232,7 @@ def fold_in_lanes(
     def in_lane(state: dict | None, pairs: Iterator[list], group: GroupState) -> tuple:
         return fold(state, (entry | address for address, entry in pairs), group)
 
-    return fold_by_key(addressed, in_lane, result)
+    return fold_by_key(addressed, in_lane, result, groups=groups)
 
 
 def _advance_key(fold: Fold, frames: Iterator[pd.DataFrame], group: GroupState) -> list[dict]:
@@ -252,7 +257,7 @@ def _advance_group(fold: Fold, frames: Iterator[pd.DataFrame], group: GroupState
     for key, texts in woken.items():
         timers.pop(key, None)
         state = json.loads(states.get(key, "null"))
-        state, more = fold(state, map(json.loads, texts), _KeyTimer(key, timers, group))
+        state, more = fold(state, _drained(texts), _KeyTimer(key, timers, group))
         states[key] = _compact_json(state)
         rows += more
     if (states, timers) != before:
@@ -262,6 +267,14 @@ def _advance_group(fold: Fold, frames: Iterator[pd.DataFrame], group: GroupState
     return rows
 
 
+def _drained(texts: list[str]) -> Iterator[dict]:
+    """Parse entries in order and take them off the list, so that a busy key is not held twice."""
+    texts.reverse()
+    while texts:
+        some = [texts.pop() for _ in range(min(len(texts), _ENTRIES_PER_PARSE))]
+        yield from json.loads(f"[{','.join(some)}]")
+
+
 class _KeyTimer(NamedTuple):
     """Stands in for the `GroupState` of a key that shares it with others."""
 

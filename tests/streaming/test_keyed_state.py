@@ -109,6 +109,24 @@ def test_a_hot_device_is_split_and_a_late_file_reads_no_stored_table(spark, sour
     assert (whole["vendor"], names) == ("v", ["mode", "x", "air_temp", "power"])
 
 
+def test_many_devices_share_few_states_and_keep_their_own_readings(spark, source, output):
+    names = [f"d{n:04d}" for n in range(2_000)]
+    source(assets=[{"asset_id": name, "device_id": name} for name in names])
+    source(assets=[{"asset_id": "unequipped"}])
+    first = [reading(n, 2, 10, mode=name) | {"device_id": name} for n, name in enumerate(names)]
+    odd = [first[0], first[1] | {"device_id": None}, first[2] | {"measures": None}]
+    asset_state_stream(spark, source(telemetry=first + odd), output=output)
+
+    early = [reading(5_000 + n, 1, 11, power=n) | {"device_id": names[1]} for n in range(600)]
+    assert tuples(asset_state_stream(spark, source(telemetry=early), output=output)) == [
+        (names[0], when("2025-06-10"), 1, 1, None, None, names[0]),
+        (names[1], when("2025-06-11"), 1, 600, None, "0", None),
+        *[(name, when("2025-06-10"), 1, 0, None, None, name) for name in names[2:]],
+        ("unequipped", None, 0, 0, None, None, None),
+    ]
+    assert spark.read.format("statestore").load(f"{output}/position").count() < len(names) / 10
+
+
 def test_a_hot_parent_is_stored_in_parts_and_a_batch_reads_no_stored_table(spark, source, output):
     items = [change(n, order_id="hot", item_id=f"i{n:03d}", colour="red") for n in range(10, 210)]
     first = claim_cdc_assembly(spark, source(change_events=items), output=output, plan=ORDERS)
