asset_state_stream: pass plain payloads on without taking them apart

Symptom: Half of the remaining CPU of asset_state_stream went into preparing readings before the shuffle.
Evidence: That stage took 20 JVM seconds for 1 million readings. Every payload was split into members, decoded member by member in interpreted lambdas, put into a map and written as JSON again.
Fix: A flat, compact payload now gets its values quoted by one replacement and goes into the entry as it is. All other payloads are decoded as before. Nulls and repeated names count as they did.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1459 -> 862 s, shuffle 1.07 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 32 -> 23 s, peak JVM execution memory of a task 69 -> 71 MB; at 6 GB of input CPU 6264 -> 2733 s, shuffle 6.27 -> 6.32 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.29 GB, longest task 61 -> 40 s, peak JVM execution memory of a task 185 -> 201 MB; with hot keys, at 1 GB of input CPU 1462 -> 827 s, shuffle 1.07 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 69 -> 75 MB.

@@ -137,6 +137,26 @@ def member_fields(member: ColumnOrName) -> dict[str, Column]:
     return {"field_name": member_name(member), "field_type": field_type, "field_value": value}
 
 
+def member_values(text: ColumnOrName) -> Column:
+    """An object written anew, with the `field_value` of each member as a JSON string or null.
+
+    Null if the text is not a well-formed object. A name may still be repeated, and the last counts.
+    """
+
+    def pair(member: Column) -> Column:
+        fields = member_fields(member)
+        return F.struct(fields["field_name"].alias("name"), fields["field_value"].alias("value"))
+
+    quoted = F.regexp_replace(text, ':(?!"|null)([^,}]++)', ':"$1"')
+    general = to_exact_json(F.map_from_entries(F.transform(object_members(text), pair)))
+    return F.when(_is_plain(text), quoted).otherwise(general)
+
+
+def with_member(text: ColumnOrName, name: str, value: ColumnOrName) -> Column:
+    """Add to a struct that `to_exact_json` wrote a member whose `value` is JSON text already."""
+    return F.concat(F.lit(f'{{"{name}":'), value, F.lit(","), F.substr(text, F.lit(2)))
+
+
 def _is_plain(text: ColumnOrName) -> Column:
     return column(text).rlike(_PLAIN_OBJECT)
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from recordloom.catalog import job
 from recordloom.functions.columns import floor_div
-from recordloom.functions.json import from_exact_json, member_fields, object_members, to_exact_json
+from recordloom.functions.json import from_exact_json, member_values, to_exact_json, with_member
 from recordloom.functions.times import epoch_micros, from_epoch_micros, micros
 from recordloom.operators.execution import with_costly_column
 from recordloom.operators.merging import MergeRule
@@ -61,7 +61,7 @@ class Lane:
                 self.assets[entry["asset_id"]] = [entry["asset"], entry["updated_at"], 0]
             else:
                 self.received += entry["own"]
-                fields = entry["fields"] if entry["own"] else None
+                fields = _given(entry["fields"]) if entry["own"] else None
                 readings.append(Reading(entry["arrival"], entry["reading_id"], entry["ts"], fields))
         self.advancing, last = [], self.settled
         for reading in sorted(readings, key=lambda each: (each.arrival, each.reading_id)):
@@ -112,19 +112,19 @@ def follow_lane(state: dict | None, entries: Iterator[dict], _, settle_after: in
     return vars(lane), lane.shares() if lane.received else []
 
 
-def _reading_entries(readings: DataFrame) -> DataFrame:
-    def pair(member: Column) -> Column:
-        fields = member_fields(member)
-        return F.struct(fields["field_name"].alias("name"), fields["field_value"].alias("value"))
+def _given(fields: dict[str, str | None]) -> dict[str, str]:
+    return {name: value for name, value in fields.items() if value is not None}
+
 
-    parsed = with_costly_column(readings, "members", object_members("measures"))
-    given = F.filter(F.transform("members", pair), lambda field: field["value"].isNotNull())
+def _reading_entries(readings: DataFrame) -> DataFrame:
+    parsed = with_costly_column(readings, "fields", member_values("measures"))
     arrival, ts = epoch_micros("arrival_ts"), epoch_micros("ts")
-    return parsed.dropna(subset=["members", "ts", "arrival_ts", "reading_id"]).select(
+    entry = entry_of(arrival=arrival, reading_id="reading_id", ts=ts)
+    return parsed.dropna(subset=["fields", "ts", "arrival_ts", "reading_id"]).select(
         F.col("device_id").alias("key"),
         floor_div(arrival, _HOUR).alias("slot"),
         ts.alias("rank"),
-        entry_of(arrival=arrival, reading_id="reading_id", ts=ts, fields=F.map_from_entries(given)),
+        with_member(entry, "fields", "fields").alias("entry"),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from recordloom.functions.json import (
     is_object,
     member_fields,
+    member_values,
     number_member,
     object_members,
     parse_object,
@@ -122,6 +123,26 @@ def test_compact_texts_read_like_spaced_ones(spark):
     assert read(":") == read(" : ")
 
 
+def test_member_values_agree_with_the_members(spark):
+    names = ['"a"', '"a"', '"b"', '"\\u0061"', '""', '"}"', '"$1"', '"é"']
+    values = '1 -0.50 1E+3 01 null true false "null" "}" "$1" "" ":1" "," "\\"" [1] {"a":1}'.split()
+    chance = random.Random(0)
+    objects = [
+        [f"{chance.choice(names)}:{chance.choice(values)}" for _ in range(chance.randrange(4))]
+        for _ in range(2000)
+    ]
+    texts = NOT_OBJECTS + ["{" + ",".join(members) + "}" for members in objects]
+    assert [text and json.loads(text) for text in evaluate(spark, member_values, texts)] == [
+        None if members is None else {each["field_name"]: each["field_value"] for each in members}
+        for members in evaluate(spark, described, texts)
+    ]
+
+
+def test_member_values_do_not_take_a_plain_text_apart(spark):
+    found = evaluate(spark, member_values, ['{"a":1.50,"b":null,"a":true}'])
+    assert found == ['{"a":"1.50","b":null,"a":"true"}']
+
+
 def test_long_values(spark):
     long_text = json.dumps({"a": 'x"\\' * 100_000, "b": list(range(50_000))})
     assert evaluate(spark, lambda text: F.array_size(object_members(text)), [long_text]) == [2]

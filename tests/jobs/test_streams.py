@@ -141,6 +141,22 @@ def test_a_file_that_is_overtaken_is_still_applied_in_order_of_arrival(spark, so
     assert tuples(found) == [("a", when("2025-06-21"), 2, 1, "5.0", "1", deep)]
 
 
+def test_null_fields_leave_the_state_and_broken_measures_are_skipped(spark, source):
+    # The odd and broken payloads are made up for this test.
+    payloads = [
+        '{"air_temp":1.50,"power":true,"mode":"null"}',
+        '{"air_temp":2,"air_temp":null,"mode":null}',
+        '{"power": null}',
+        "{}",
+        '{"power":9',
+        None,
+    ]
+    source(assets=[{"asset_id": "a", "device_id": "d"}])
+    readings = [reading(day, str(day), str(day), text) for day, text in enumerate(payloads, 10)]
+    found = all_jobs()["asset_state_stream"](spark, source(telemetry=readings))
+    assert tuples(found) == [("a", when("2025-06-13"), 4, 0, "1.50", "true", "null")]
+
+
 def test_readings_that_turn_up_days_late_count_in_their_window(spark, source):
     for number, arrived in enumerate(["20 10:00", "29 00:00", "29 00:59", "20 10:30"]):
         folder = source(telemetry=[reading(number, arrived, arrived[:2])])
