claim_change_history: read the updates of a batch twice, not five times

Symptom: claim_change_history read 1,630,628 rows for an input of 271,756.
Evidence: The updates of a batch went to a scratch table that was scanned five times: to copy it into the log, for two samples of hot claims, and for the two outputs. The first batch was also sampled and joined with earlier rows that cannot exist.
Fix: A first batch goes straight into the log and is read from there; change_audit_log skips that join too. The aggregate per claim, needed anyway, now counts updates, and the samples are drawn only if it shows a hot claim.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 914 -> 835 s, shuffle 1.49 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 1.98 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 2377 -> 2198 s, shuffle 9.44 -> 7.96 GB, spill 0.00 -> 0.00 GB, read 29.47 -> 11.66 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 944 -> 870 s, shuffle 1.49 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 1.97 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.functions.columns import Names, name_list
@@ -49,6 +49,11 @@ def lookup(
     return rows.join(dimension, keys, how).selectExpr(*[f"`{name}`" for name in result_columns])
 
 
+def is_hot(spark: SparkSession, key_rows: int, all_rows: int) -> bool:
+    """Whether a key that has so many of a table's rows is worth splitting over tasks."""
+    return key_rows > max(_SAMPLES_PER_SALT, all_rows / (_SALTS_PER_TASK * shuffle_width(spark)))
+
+
 def _salts_per_key(rows: DataFrame, keys: list[str]) -> Column | None:
     """An expression for the number of salts of a row's key; None if no key needs more than one."""
     key_hash = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])

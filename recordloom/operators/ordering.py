@@ -40,8 +40,13 @@ def number_rows(rows: DataFrame, key: Names, order: Names, name: str) -> DataFra
     return _run(rows, key, order, {name: scan})
 
 
-def with_previous(rows: DataFrame, key: Names, order: Names, fields: Names, name: str) -> DataFrame:
-    """Add a struct with the `fields` of the row directly before; null for a group's first row."""
+def with_previous(
+    rows: DataFrame, key: Names, order: Names, fields: Names, name: str, *, skewed: bool = True
+) -> DataFrame:
+    """Add a struct with the `fields` of the row directly before; null for a group's first row.
+
+    Rows that are known not to be `skewed` are not searched for large groups, and so read only once.
+    """
     value = F.struct(*name_list(fields))
     scan = _Scan(
         within_slice=lambda window: F.lag(value).over(window),
@@ -49,7 +54,9 @@ def with_previous(rows: DataFrame, key: Names, order: Names, fields: Names, name
         across_slices=lambda last_rows, window: F.lag(last_rows).over(window),
         combine=F.coalesce,
     )
-    return _run(rows, key, order, {name: scan})
+    if skewed:
+        return _run(rows, key, order, {name: scan})
+    return rows.withColumn(name, scan.within_slice(scan.window(name_list(key), name_list(order))))
 
 
 def with_earlier_max(

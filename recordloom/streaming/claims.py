@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from recordloom.catalog import job
 from recordloom.functions.times import time_text
-from recordloom.operators.execution import cached, materialize, union_all
-from recordloom.operators.joins import lookup
+from recordloom.operators.execution import cached, materialize, materialize_measuring, union_all
+from recordloom.operators.joins import is_hot, lookup
 from recordloom.operators.merging import MergeRule
 from recordloom.operators.ordering import with_previous
 from recordloom.plans.entities import current
@@ -67,19 +67,22 @@ def field_changes(old: Column) -> Column:
     return F.array_compact(F.array(*changes))
 
 
-def history_entries(updates: DataFrame, claims: DataFrame) -> DataFrame:
+def history_entries(updates: DataFrame, claims: DataFrame, skewed: bool = True) -> DataFrame:
     """Compare the `fresh` updates, and those directly after one, with the `claim` as it then was.
 
     The only field that an update changes is the sequence number, so an entry depends on just the
-    update before it.
+    update before it. Only `skewed` updates are searched for hot claims, which takes further scans.
     """
-    chained = with_previous(updates, "claim_id", "update_id", ["sequence_id", "fresh"], "before")
+    sampled = updates if skewed else updates.limit(0)
+    chained = with_previous(
+        updates, "claim_id", "update_id", ["sequence_id", "fresh"], "before", skewed=skewed
+    )
     sequence = F.expr("nvl2(before, before.sequence_id + 1L, claim.sequence_id)")
     changes = field_changes(F.col("claim").withField("sequence_id", sequence))
     # All entries of a claim that is still being set up share one slot, so only the last one stays.
     slot = F.expr("if(claim.claim_status_text = 'initiating', NULL, update_id) AS slot")
     return (
-        lookup(chained, claims, "claim_id", spread_by="update_id", how="inner", sample_from=updates)
+        lookup(chained, claims, "claim_id", spread_by="update_id", how="inner", sample_from=sampled)
         .where("fresh OR before.fresh")
         .select("claim_id", slot, "update_id", "updated_at", changes.alias("changes"))
     )
@@ -89,15 +92,18 @@ def record_history(store: Store, batch: DataFrame) -> None:
     """Apply a batch of updates that comes with each one's `claim` as loaded, in rows of its own."""
     claims = batch.where("claim IS NOT NULL").select("claim_id", "claim")
     received = batch.where("claim IS NULL").drop("claim")
-    updates = with_neighbours(store, "updates", received, ["claim_id"], "update_id", F.lit(True))
-    store.append("updates", updates.where("fresh").drop("fresh"))
-    entries = history_entries(updates, claims)
-    store.merge("claim_history", entries, MergeRule(["claim_id", "slot"], order=["update_id"]))
-
-    last = updates.groupBy("claim_id").agg(
+    updates = with_neighbours(
+        store, "updates", received, ["claim_id"], "update_id", F.lit(True), append=True
+    )
+    per_claim = updates.groupBy("claim_id").agg(
         F.expr("try_add(max_by(sequence_id, update_id), 1) AS sequence_id"),
         F.expr("max_by(updated_at, update_id) AS updated_at"),
+        F.expr("count(*) AS _updates"),
     )
+    last, most, total = materialize_measuring(per_claim, "max(_updates)", "sum(_updates)")
+    entries = history_entries(updates, claims, skewed=is_hot(store.spark, most or 0, total or 0))
+    store.merge("claim_history", entries, MergeRule(["claim_id", "slot"], order=["update_id"]))
+
     loaded = claims.select("claim.*")
     advanced = loaded.drop("sequence_id", "updated_at").join(last, "claim_id")
     store.merge("claims", advanced.select(*loaded.columns), MergeRule(["claim_id"]))

@@ -79,15 +79,30 @@ def first_deliveries(store: Store, log: str, batch: DataFrame, id_column: str) -
 
 
 def with_neighbours(
-    store: Store, log: str, batch: DataFrame, key: Sequence[str], id_column: str, chained: Column
+    store: Store,
+    log: str,
+    batch: DataFrame,
+    key: Sequence[str],
+    id_column: str,
+    chained: Column,
+    *,
+    append: bool = False,
 ) -> DataFrame:
     """The rows of a batch that are `fresh` to a log, and the logged ones next to them in their key.
 
     Only `chained` rows are neighbours. The batch comes `with_recalled` rows, which are all that it
     needs as long as ids rise. The log is searched only for keys in which a row was overtaken.
+
+    With `append`, the fresh rows are also added to the log as they are.
     """
-    recalled = batch.where("recalled").drop("recalled")
     fresh = _unseen(store, log, batch.where("NOT recalled").drop("recalled"), id_column)
+    if not store.has(log):
+        # The first batch, often a whole backlog, has no earlier rows to be joined with.
+        written = store.append(log, fresh) if append else materialize(fresh)
+        # The store reads in its own session, but the batch has to keep the stream's settings.
+        return fresh.limit(0).union(written).withColumn("fresh", F.lit(True))
+
+    recalled = batch.where("recalled").drop("recalled")
     newest = recalled.select(*key, F.col(id_column).alias("_newest"))
     overtaken = f"{id_column} < _newest"
     compared = lookup(fresh, newest, key, spread_by=id_column, sample_from=batch)
@@ -99,7 +114,10 @@ def with_neighbours(
         is_recent = F.col(id_column) >= oldest
         around = [history.where(is_recent), last_per_key(history.where(~is_recent), key, id_column)]
         rows = materialize(union_all([rows, *around]).dropDuplicates([id_column]))
-    return rows.drop("_newest").fillna({"fresh": False})
+    rows = rows.drop("_newest").fillna({"fresh": False})
+    if append:
+        store.append(log, rows.where("fresh").drop("fresh"))
+    return rows
 
 
 def _unseen(store: Store, log: str, batch: DataFrame, id_column: str) -> DataFrame:

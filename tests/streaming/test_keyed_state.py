@@ -5,11 +5,12 @@ import random
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from recordloom.operators.execution import materialize
+from recordloom.operators.execution import materialize, sample_about
 from recordloom.sources.store import Store
 from recordloom.sources.tables import stream_table
 from recordloom.streaming.assembly import Assembly, claim_cdc_assembly
@@ -24,7 +25,7 @@ from recordloom.streaming.keyed_state import (
     plan_key_groups,
     with_recalled,
 )
-from recordloom.streaming.runner import run_stream
+from recordloom.streaming.runner import run_stream, with_neighbours
 from tests.tables import dicts, rows_of, spoilt, tuples, when
 
 ORDERS = Assembly("shop.raw", "order_id", ["state"], "items", "item_id", ["colour"])
@@ -189,6 +190,46 @@ def test_each_update_is_compared_with_its_claim(spark, source, output):
     assert tuples(stored, "claim_id", "sequence_id", "plan_id") == [("c", 3, "p"), ("new", 3, "p")]
 
 
+@pytest.mark.parametrize("claims", [1, 200])
+def test_updates_are_sampled_only_if_a_claim_is_hot(unbroadcast, source, monkeypatch, claims):
+    scanned = []
+
+    def spy(rows, size):
+        scanned.append(rows.count())
+        return sample_about(rows, size)
+
+    for module in ("joins", "ordering"):
+        monkeypatch.setattr(f"recordloom.operators.{module}.sample_about", spy)
+    source(claims=rows_of("id claim_id sequence_id", *[(n, f"c{n}", 1) for n in range(claims)]))
+    updates = [(n, f"c{n % claims}", 0) for n in range(400)]
+    folder = source(claim_updates=rows_of("update_id claim_id sequence_id", *updates))
+    found = claim_change_history(unbroadcast, folder)
+    assert tuples(found, "update_id", "old_value") == [(n, "1") for n in range(400)]
+    assert sum(scanned) == (800 if claims == 1 else 0)
+
+
+def test_a_first_batch_is_read_back_from_its_log_and_not_from_a_copy(spark, output):
+    store, rows = Store(spark, output), [(1, "a", False), (1, "a", False), (2, None, False)]
+    batch = spark.newSession().createDataFrame(rows, "id bigint, key string, recalled boolean")
+    found = with_neighbours(store, "log", batch, ["key"], "id", F.lit(True), append=True)
+    assert tuples(found) == [(1, "a", True), (2, None, True)]
+    assert set(found.inputFiles()) == set(store.read("log").inputFiles())
+    assert found.sparkSession is batch.sparkSession
+
+
+@pytest.mark.parametrize("starts_empty", [False, True])
+def test_repeated_keyless_and_blank_updates(spark, source, output, starts_empty):
+    source(claims=rows_of("id claim_id sequence_id", (1, "c", 1), (2, None, 1), (3, "quiet", 1)))
+    if starts_empty:
+        assert claim_change_history(spark, source(claim_updates=[]), output=output).count() == 0
+    updates = [(1, "c", 5), (1, "c", 5), (2, None, 5), (3, "unknown", 5), (4, "c", None)]
+    folder = source(claim_updates=rows_of("update_id claim_id sequence_id", *updates))
+    found, store = claim_change_history(spark, folder, output=output), Store(spark, output)
+    assert tuples(found, "update_id", "old_value", "new_value") == [(1, "1", "5"), (4, "6", None)]
+    assert tuples(store.read("updates"), "update_id") == [(1,), (2,), (3,), (4,)]
+    assert tuples(store.read("claims"), "id", "sequence_id") == [(1, None), (2, 1), (3, 1)]
+
+
 def test_many_claims_share_a_state_and_each_is_found_in_it(spark, source, output):
     claims = [(n, f"c{n}", n) for n in range(40_000)]
     source(claims=rows_of("id claim_id sequence_id", *claims))
