claim_change_history: join only the tracked fields of a claim

Symptom: claim_change_history sent every claim of a batch through two shuffles whole, though its history compares only ten fields.
Evidence: For 120,000 claims the history join shuffled 26 MB and the rewrite of the claims 24 MB. Spark does not prune the claim struct below the history join.
Fix: The struct is cut to the tracked fields before that join. The stored claims keep all their fields.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 914 -> 835 s, shuffle 1.49 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 1.98 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 2377 -> 2198 s, shuffle 9.44 -> 7.96 GB, spill 0.00 -> 0.00 GB, read 29.47 -> 11.66 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 944 -> 870 s, shuffle 1.49 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 1.97 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -77,6 +77,8 @@ def history_entries(updates: DataFrame, claims: DataFrame, skewed: bool = True)
     chained = with_previous(
         updates, "claim_id", "update_id", ["sequence_id", "fresh"], "before", skewed=skewed
     )
+    # Spark does not prune this struct by itself, and would shuffle and sort whole claims.
+    claims = claims.withColumn("claim", F.struct(*[f"claim.{name}" for name in TRACKED_FIELDS]))
     sequence = F.expr("nvl2(before, before.sequence_id + 1L, claim.sequence_id)")
     changes = field_changes(F.col("claim").withField("sequence_id", sequence))
     # All entries of a claim that is still being set up share one slot, so only the last one stays.

@@ -16,7 +16,12 @@ from recordloom.sources.tables import stream_table
 from recordloom.streaming.assembly import Assembly, claim_cdc_assembly
 from recordloom.streaming.asset_state import asset_state_stream, follow_lane
 from recordloom.streaming.changes import change_audit_log
-from recordloom.streaming.claims import claim_change_history, claim_notice_suppression
+from recordloom.streaming.claims import (
+    UPDATE_SCHEMA,
+    claim_change_history,
+    claim_notice_suppression,
+    history_entries,
+)
 from recordloom.streaming.keyed_state import (
     INPUT_BYTES_PER_GROUP,
     KEYS_PER_GROUP,
@@ -208,6 +213,17 @@ def test_updates_are_sampled_only_if_a_claim_is_hot(unbroadcast, source, monkeyp
     assert sum(scanned) == (800 if claims == 1 else 0)
 
 
+def test_only_the_tracked_fields_of_a_claim_are_joined_to_its_updates(spark):
+    updates = spark.createDataFrame([], f"{UPDATE_SCHEMA}, fresh boolean")
+    claims = spark.createDataFrame([], f"claim_id string, claim struct<{UPDATE_SCHEMA}>")
+    plan = history_entries(updates, claims, skewed=False)._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.child()
+    joined = plan.right().schema().catalogString()
+    assert "plan_id" in joined
+    assert "notes" not in joined
+
+
 def test_a_first_batch_is_read_back_from_its_log_and_not_from_a_copy(spark, output):
     store, rows = Store(spark, output), [(1, "a", False), (1, "a", False), (2, None, False)]
     batch = spark.newSession().createDataFrame(rows, "id bigint, key string, recalled boolean")
